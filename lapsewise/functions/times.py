@@ -28,7 +28,7 @@ _ISO_TEXT = (
     r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
     rf"(?:[T ]{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})?)?\z"
 )
-_ZONE_SUFFIX = r"(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def add_days(time: Column | str, days: Column | int) -> Column:
@@ -76,10 +76,7 @@ def from_wall_time(zoneless: Column) -> Column:
 
 def from_epoch(epoch: Column) -> Column:
     """Read epoch seconds or milliseconds, deciding value by value; null outside the valid years."""
-    is_millis = (epoch > EPOCH_MILLIS_ABOVE) & (epoch < VALID_UNTIL * 1000)
-    is_seconds = (epoch >= VALID_FROM) & (epoch < VALID_UNTIL)
-    micros = F.when(is_millis, epoch * 1000).when(is_seconds, epoch * SECOND)
-    return F.timestamp_micros(F.round(micros).cast("long"))
+    return _if_valid(_epoch_micros(epoch))
 
 
 def from_text(text: Column) -> Column:
@@ -88,9 +85,8 @@ def from_text(text: Column) -> Column:
     Outer spaces are ignored, a missing zone means UTC and a missing time means midnight.
     """
     text = F.trim(text)
-    return F.when(text.rlike(_ISO_TEXT), _from_iso(text)).when(
-        text.rlike(r"\A[0-9]+\z"), from_epoch(text.try_cast("long"))
-    )
+    micros = F.when(text.rlike(_ISO_TEXT), _iso_micros(text))
+    return _if_valid(micros.when(text.rlike(_DIGITS), _epoch_micros(text.try_cast("long"))))
 
 
 def from_formatted_text(text: Column, pattern: str) -> Column:
@@ -115,16 +111,29 @@ def to_utc(time: Column, data_type: T.DataType, pattern: str | None = None) -> C
         case T.IntegralType() | T.NullType():
             return from_epoch(time.cast("long"))
         case T.FractionalType():
-            return from_epoch(time.cast("double"))
+            return _if_valid(F.rint(_epoch_micros(time.cast("double"))).cast("long"))
     raise InputError(f"a column of type {data_type.simpleString()} cannot hold times")
 
 
-def _from_iso(text: Column) -> Column:
-    wall_time = from_wall_time(F.regexp_replace(text, _ZONE_SUFFIX, "").try_cast("timestamp_ntz"))
-    sign = F.when(F.length(text) > len("YYYY-MM-DD"), F.substring(text, -6, 1))
-    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.right(text, F.lit(2)).try_cast("long")
-    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
-    return _if_valid(F.unix_micros(wall_time) - offset * (60 * SECOND))
+def _epoch_micros(epoch: Column) -> Column:
+    is_seconds = epoch.between(-EPOCH_MILLIS_ABOVE, EPOCH_MILLIS_ABOVE)
+    is_millis = epoch.between(EPOCH_MILLIS_ABOVE, VALID_UNTIL * 1000)
+    return F.when(is_seconds, epoch * SECOND).when(is_millis, epoch * 1000)
+
+
+def _iso_micros(text: Column) -> Column:
+    length, sign = F.length(text), F.substring(text, -6, 1)
+    is_date = length == len("YYYY-MM-DD")
+    has_offset = ~is_date & sign.isin("+", "-")
+    wall_time = (
+        F.when(is_date, F.concat(text, F.lit(" 00:00:00")))
+        .when(has_offset, F.left(text, length - len("+HH:MM")))
+        .otherwise(F.rtrim(text, F.lit("Z")))
+    )
+    hours, minutes = (F.substring(text, start, 2).cast("long") for start in (-5, -2))
+    offset = F.when(sign == "-", -60 * SECOND).otherwise(60 * SECOND) * (hours * 60 + minutes)
+    as_if_utc = F.concat(wall_time, F.lit("Z")).try_cast("timestamp")
+    return F.unix_micros(as_if_utc) - F.when(has_offset, offset).otherwise(0)
 
 
 def _if_valid(micros: Column) -> Column:

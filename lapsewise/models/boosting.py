@@ -83,24 +83,31 @@ def fit_trees_with_early_stopping(
 ) -> tuple[Trees, LossCurve]:
     """Boost until ``patience`` trees bring no new lowest validation loss; keep the best prefix.
 
-    MLlib can neither wait out a plateau nor continue a fit. A short fit settles most cases; only
-    when it is still improving is the full one run, whose first trees are the same.
+    MLlib can neither wait out a plateau nor continue a fit. So a pilot runs up to the first tree
+    without a gain, and its size sets the budget of the real fit. In the rare case that this budget
+    ends before the patience does, a longer fit follows, whose first trees are the same.
     """
     if valid.isEmpty():
         raise TrainingError("early stopping needs validation rows, but there are none")
     rows = _training_rows(train, preparation, boosting)
-    valid_rows = preparation.assemble(valid, VECTOR).withColumn("weight", F.lit(1.0))
+    valid_rows = _training_rows(valid, preparation, boosting)
 
-    def losses(trees: Trees, examples: DataFrame) -> Sequence[float]:
+    def losses(trees: Trees, examples: DataFrame) -> list[float]:
         if boosting.loss == "squared":
             return trees.evaluateEachIteration(examples, "squared")
         return trees.evaluateEachIteration(examples)
 
-    for n_trees in sorted({min(2 * patience, boosting.n_trees), boosting.n_trees}):
-        trees = replace(boosting, n_trees=n_trees).estimator().fit(rows)
+    both = rows.withColumn("valid", F.lit(False)).union(valid_rows.withColumn("valid", F.lit(True)))
+    pilot = boosting.estimator().setParams(validationIndicatorCol="valid", validationTol=0.0)
+    best_size = pilot.fit(both).getNumTrees
+    while True:
+        budget = min(2 * best_size + patience, boosting.n_trees)
+        trees = replace(boosting, n_trees=budget).estimator().fit(rows)
         valid_losses = losses(trees, valid_rows)
-        if stop := stopping_point(valid_losses, patience):
+        stop = stopping_point(valid_losses, patience)
+        if stop or budget == boosting.n_trees:
             break
+        best_size = valid_losses.index(min(valid_losses)) + 1
     curve = LossCurve(tuple(losses(trees, rows)[:stop]), tuple(valid_losses[:stop]))
     return _first_trees(trees, curve.best_size), curve
 
@@ -136,8 +143,15 @@ def _training_rows(train: DataFrame, preparation: Preparation, boosting: Boostin
 
 
 def _first_trees(trees: Trees, size: int) -> Trees:
-    """The ensemble's first trees, through the model's JVM constructor, which PySpark does not wrap."""
+    """The ensemble's first trees, through a JVM constructor that PySpark does not wrap."""
     whole = trees._java_obj
     constructor = trees._new_java_obj
-    prefix = constructor(whole.getClass().getName(), trees.uid, whole.trees()[:size], whole.treeWeights()[:size])
-    return type(trees)(prefix)._resetUid(trees.uid).setFeaturesCol(VECTOR).setPredictionCol("_prediction")
+    prefix = constructor(
+        whole.getClass().getName(), trees.uid, whole.trees()[:size], whole.treeWeights()[:size]
+    )
+    return (
+        type(trees)(prefix)
+        ._resetUid(trees.uid)
+        .setFeaturesCol(VECTOR)
+        .setPredictionCol("_prediction")
+    )

@@ -17,7 +17,7 @@ from lapsewise.operators import calibration
 from lapsewise.operators.columns import per_column
 from lapsewise.operators.metrics import DECISION_THRESHOLD, predicted
 from lapsewise.sources import files
-from lapsewise.sources.tables import local_table
+from lapsewise.sources.reports import local_table
 
 DESCRIPTION_FILE = "model.json"
 FEATURE_LIST_FILE = "feature_list.json"
@@ -78,7 +78,7 @@ class ChurnModel:
         return self.preparation.names
 
     def score(self, table: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
-        """Add ``member_scores``, their mean ``score`` and ``predicted``. Works on a stream as well."""
+        """Add ``member_scores``, their mean ``score`` and ``predicted``, to a table or a stream."""
         rows = self.preparation.assemble(table, VECTOR).drop("score")
         names = [f"_score_{index}" for index in range(len(self.members))]
         for member, name in zip(self.members, names):
@@ -94,7 +94,9 @@ class ChurnModel:
         """
         members = [
             {
-                "kind": "regressor" if isinstance(member.trees, GBTRegressionModel) else "classifier",
+                "kind": "regressor"
+                if isinstance(member.trees, GBTRegressionModel)
+                else "classifier",
                 "folder": files.unique_name("trees"),
                 "curve": member.curve and vars(member.curve),
             }
@@ -132,12 +134,16 @@ def feature_importance(spark: SparkSession, path: str) -> DataFrame:
     nodes = spark.read.parquet(
         *(files.join(path, entry["folder"], "data") for entry in description["members"])
     )
-    splits = nodes.where("nodeData.leftChild >= 0").selectExpr("nodeData.split.featureIndex AS position")
+    splits = nodes.where("nodeData.leftChild >= 0").selectExpr(
+        "nodeData.split.featureIndex AS position"
+    )
     names = Preparation.from_json(description["features"]).names
     counts = per_column(splits, names, F.count("*").alias("n_splits")).fillna(0)
     rank = F.row_number().over(Window.orderBy(F.desc("n_splits"), "column_name"))
     return counts.select(
-        F.col("column_name").alias("feature"), "n_splits", rank.cast("long").alias("importance_rank")
+        F.col("column_name").alias("feature"),
+        "n_splits",
+        rank.cast("long").alias("importance_rank"),
     )
 
 

@@ -55,7 +55,9 @@ class Preparation:
         which get 0. A column without spread is only centred. One quantile search serves it all.
         """
         require_columns(train, features, source="the training set")
-        zeroed = [name for name in features if impute == "zero" or name.startswith(ZERO_FILLED_PREFIXES)]
+        zeroed = [
+            name for name in features if impute == "zero" or name.startswith(ZERO_FILLED_PREFIXES)
+        ]
         learnt = [name for name in features if scale or name not in zeroed]
         prepared = {name: PreparedFeature(name) for name in features}
         if not learnt:
@@ -92,7 +94,9 @@ class Preparation:
     def assemble(self, table: DataFrame, vector: str) -> DataFrame:
         """Add the prepared values as one MLlib vector, leaving the feature columns as they are."""
         require_columns(table, self.names)
-        inputs = {f"{vector}_{index}": feature.column for index, feature in enumerate(self.features)}
+        inputs = {
+            f"{vector}_{index}": feature.column for index, feature in enumerate(self.features)
+        }
         assembler = VectorAssembler(inputCols=list(inputs), outputCol=vector)
         return assembler.transform(table.withColumns(inputs)).drop(*inputs)
 

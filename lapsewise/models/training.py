@@ -16,7 +16,11 @@ from lapsewise.models.preparation import Preparation
 from lapsewise.operators.calibration import ISOTONIC_MIN_POSITIVES
 from lapsewise.operators.columns import require_columns
 from lapsewise.operators.metrics import roc_auc
-from lapsewise.operators.selection import drop_leaky_features, drop_near_constant, partition_features
+from lapsewise.operators.selection import (
+    drop_leaky_features,
+    drop_near_constant,
+    partition_features,
+)
 from lapsewise.operators.splits import (
     FOLDS,
     ClassCounts,
@@ -26,8 +30,8 @@ from lapsewise.operators.splits import (
     stratified_split,
 )
 from lapsewise.session import in_parallel
+from lapsewise.sources.reports import local_table
 from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 
@@ -48,11 +52,20 @@ class CalibratedFit:
     holdout: Holdout
 
 
-def screen_features(examples: DataFrame, features: Sequence[str]) -> tuple[list[str], dict[str, str]]:
-    """The features that are neither near-constant nor leaking, and why each other one was dropped."""
+def screen_features(
+    examples: DataFrame, features: Sequence[str]
+) -> tuple[list[str], dict[str, str]]:
+    """The features that are neither near-constant nor leaking, and why the others were dropped."""
     varying, flat = partition_features(drop_near_constant(examples, features), features)
-    leaks = dict(drop_leaky_features(examples, varying).where("dropped").select("feature", "verdict").collect())
-    reasons = dict.fromkeys(flat, "near_constant") | {name: f"leak_by_{how}" for name, how in leaks.items()}
+    leaks = dict(
+        drop_leaky_features(examples, varying)
+        .where("dropped")
+        .select("feature", "verdict")
+        .collect()
+    )
+    reasons = dict.fromkeys(flat, "near_constant") | {
+        name: f"leak_by_{how}" for name, how in leaks.items()
+    }
     for name, reason in reasons.items():
         logger.info("dropping feature %s: %s", name, reason)
     kept = [name for name in varying if name not in leaks]
@@ -92,7 +105,7 @@ def calibrate_by_folds(
     boosting: Boosting = CLASSIFIER_BOOSTING,
     n_folds: int = FOLDS,
 ) -> ChurnModel:
-    """Calibrate without a holdout: per fold, trees from the other folds and a sigmoid from its own."""
+    """Calibrate without a holdout: per fold, trees from the others and a sigmoid from its own."""
     columns = map(quoted, dict.fromkeys([*order, "label", *preparation.names]))
     folded = materialize(stratified_folds(train.select(*columns), order, n_folds))
     counts = ClassCounts.of(folded)
@@ -167,7 +180,9 @@ def time_series_cv(
         trees = fit_trees(placed.where(position < test.start), preparation, boosting)
         tested = placed.where(position.between(test.start, test.stop - 1))
         scores = ChurnModel(preparation, [Member(trees)]).score(tested)
-        return materialize(scores.selectExpr(f"{fold}L AS fold", f"{test.start}L AS n_train", "score", "label"))
+        return materialize(
+            scores.selectExpr(f"{fold}L AS fold", f"{test.start}L AS n_train", "score", "label")
+        )
 
     scores = in_parallel(spark, *(partial(test_fold, *fold) for fold in enumerate(tests)))
     return roc_auc(reduce(DataFrame.unionByName, scores), by=["fold", "n_train"]).select(

@@ -57,8 +57,9 @@ def fit_isotonic(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the non-decreasing least-squares curve as arrays of ``knots`` and ``levels``.
 
     Adjacent violators may be pooled in any order. So each block of the score order is pooled on its
-    own, and only the few steps that survive meet in their group's final pooling. Steps have strictly
-    rising fractions as levels, so a block of m rows leaves at most about m ** (2/3) of them.
+    own, and only the few steps that survive meet in their group's final pooling. Steps have
+    strictly rising fractions as levels, so a block of m rows leaves at most about m ** (2/3) of
+    them.
     """
     rows = usable_rows(scores).select(*by, F.col("score").cast("double"), "label")
     points = rows.groupBy(*by, "score").agg(
@@ -73,8 +74,12 @@ def fit_isotonic(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.explode(F.array_distinct(F.array("low", "high"))).alias("knot"),
         (F.col("positives") / F.col("rows")).alias("level"),
     )
-    curves = ends.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("knot", "level"))).alias("ends"))
-    return curves.select(*by, F.col("ends.knot").alias("knots"), F.col("ends.level").alias("levels"))
+    curves = ends.groupBy(*by).agg(
+        F.sort_array(F.collect_list(F.struct("knot", "level"))).alias("ends")
+    )
+    return curves.select(
+        *by, F.col("ends.knot").alias("knots"), F.col("ends.level").alias("levels")
+    )
 
 
 def apply_isotonic(scores: DataFrame, curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -134,7 +139,9 @@ def _next_newton_step(rows: DataFrame, state: Sequence[str]) -> DataFrame:
             "x": x,
             "error": logistic(margin) - target,
             "weight": logistic(margin) * logistic(-margin),
-            "entropy": F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin,
+            "entropy": F.greatest(margin, F.lit(0.0))
+            + F.log1p(F.exp(-F.abs(margin)))
+            - target * margin,
         }
     )
     tried = terms.groupBy(*state).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lapsewise.errors import InputError
-from lapsewise.functions.numbers import constant, number
+from lapsewise.functions.numbers import constant, number, quoted
 
 
 def require_columns(table: DataFrame, names: Sequence[str], source: str = "the table") -> None:
@@ -42,6 +42,15 @@ def dedupe_column_names(table: DataFrame) -> DataFrame:
     return table.toDF(*names)
 
 
+def with_computed_once(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column in such a way that later filters use it instead of computing it again.
+
+    Spark inlines a column's definition into every filter that it pushes down, but it does not push
+    a filter through the generator that yields the column.
+    """
+    return table.withColumn(name, value).withColumn(name, F.explode(F.array(quoted(name))))
+
+
 def stack_numbers(table: DataFrame, names: Sequence[str], *keep: Column | str) -> DataFrame:
     """One row per input row and named column: its ``position`` in ``names`` and its ``value``.
 

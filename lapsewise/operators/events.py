@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lapsewise.functions.features import flag
 from lapsewise.functions.numbers import number
 from lapsewise.functions.times import to_utc
-from lapsewise.operators.columns import first_present, require_columns
+from lapsewise.operators.columns import first_present, require_columns, with_computed_once
 
 EVENT_COLUMNS = ("user_id", "event_ts", "is_purchase", "order_value")
 
@@ -25,16 +26,15 @@ def normalize_events(raw: DataFrame, time_pattern: str | None = None) -> DataFra
     require_columns(raw, ["user_id"], source="the event log")
     user = F.coalesce(F.col("user_id").cast("long"), F.raise_error("an event has no user_id"))
     amount = number("order_value") if "order_value" in raw.columns else F.lit(None).cast("double")
-    typed = raw.withColumns(
-        {"user_id": user, "event_ts": event_time(raw, time_pattern), "order_value": amount}
-    )
+    timed = _with_utc_time(raw, "event_ts", first_present(raw, TIME_NAMES), time_pattern)
+    typed = timed.withColumns({"user_id": user, "order_value": amount})
     return infer_purchases(typed).select(*EVENT_COLUMNS)
 
 
-def event_time(raw: DataFrame, time_pattern: str | None = None) -> Column:
-    """A raw log's time as a UTC timestamp; null where it cannot be read."""
-    name = first_present(raw, TIME_NAMES)
-    return to_utc(F.col(name), raw.schema[name].dataType, time_pattern)
+def unreadable_rows(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
+    """The rows of a raw log, unchanged, whose time is missing or cannot be read."""
+    timed = _with_utc_time(raw, "_time", first_present(raw, TIME_NAMES), time_pattern)
+    return timed.where("_time IS NULL").drop("_time")
 
 
 def infer_purchases(events: DataFrame) -> DataFrame:
@@ -76,9 +76,9 @@ def repair_timestamps(
 ) -> DataFrame:
     """Turn epoch numbers, text, dates and zoneless times in the named columns into UTC times."""
     require_columns(table, columns)
-    return table.withColumns(
-        {name: to_utc(F.col(name), table.schema[name].dataType, time_pattern) for name in columns}
-    )
+    for name in columns:
+        table = _with_utc_time(table, name, name, time_pattern)
+    return table
 
 
 def drop_invalid_timestamps(table: DataFrame, time: str = "event_ts") -> DataFrame:
@@ -115,3 +115,11 @@ def lifetime_rollup(events: DataFrame) -> DataFrame:
         F.avg("order_value").alias("avg_order_value"),
         F.max("event_ts").alias("last_order_ts"),
     )
+
+
+def _with_utc_time(table: DataFrame, name: str, source: str, pattern: str | None) -> DataFrame:
+    stored_as = table.schema[source].dataType
+    time = to_utc(F.col(source), stored_as, pattern)
+    if isinstance(stored_as, StringType):
+        return with_computed_once(table, name, time)
+    return table.withColumn(name, time)

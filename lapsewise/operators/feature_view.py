@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType, Tim
 
 from lapsewise.errors import InputError
 from lapsewise.functions.numbers import number
-from lapsewise.functions.times import add_days, instant, to_utc
+from lapsewise.functions.times import add_days, days_between, instant, to_utc, utc_month
 from lapsewise.operators.columns import require_columns
 from lapsewise.operators.events import drop_invalid_timestamps
 from lapsewise.operators.ordering import greatest
@@ -37,8 +37,8 @@ class FeatureView:
     def precedence(self) -> Column:
         """A snapshot as a struct whose greatest value wins.
 
-        Later snapshots win. Ties go to the greater fields in their declared order, null being least,
-        so the choice never depends on the order in which rows arrive.
+        Later snapshots win. Ties go to the greater fields in their declared order, null being
+        least, so the choice never depends on the order in which rows arrive.
         """
         return F.struct(self.time, *self.fields.names)
 
@@ -73,7 +73,8 @@ USER_STATS = FeatureView(
 def conform_to_view(table: DataFrame, view: FeatureView = USER_STATS) -> DataFrame:
     """Convert those of the view's columns that are present to its types. Keeps every row.
 
-    Times may be epoch numbers, ISO text or zoneless; NaN becomes null. Converting twice is harmless.
+    Times may be epoch numbers, ISO text or zoneless; NaN becomes null. Converting twice is
+    harmless.
     """
     require_columns(table, [view.time])
     converted = {}
@@ -93,7 +94,9 @@ def conform_to_view(table: DataFrame, view: FeatureView = USER_STATS) -> DataFra
 def valid_snapshots(source: DataFrame, view: FeatureView = USER_STATS) -> DataFrame:
     """The view's columns of a checked source, without NaN and without rows that lack a time."""
     view.check(source)
-    return drop_invalid_timestamps(conform_to_view(source, view), view.time).select(*view.schema.names)
+    return drop_invalid_timestamps(conform_to_view(source, view), view.time).select(
+        *view.schema.names
+    )
 
 
 def distinct_snapshots(source: DataFrame, view: FeatureView = USER_STATS) -> DataFrame:
@@ -123,13 +126,8 @@ def snapshots_as_of(
     anchors: DataFrame, source: DataFrame, view: FeatureView = USER_STATS
 ) -> DataFrame:
     """Per distinct anchor, the newest snapshot in ``[as_of_ts - ttl, as_of_ts]``, or nulls."""
-    newest = greatest("snapshot", F.when(F.col(view.time).isNotNull(), view.precedence))
-    found = around_anchors(
-        valid_snapshots(source, view), anchors, before=[newest], key=view.key, time=view.time
-    )
-    snapshot = F.col("snapshot_before")
-    alive = F.when(snapshot[view.time] >= add_days("as_of_ts", -view.ttl_days), snapshot)
-    return found.select(
+    alive = F.when(F.col("is_alive"), F.col("snapshot"))
+    return _newest_before(anchors, source, view).select(
         view.key,
         "as_of_ts",
         alive[view.time].alias("snapshot_ts"),
@@ -145,6 +143,37 @@ def point_in_time_lookup(
     return entities.join(snapshots_as_of(entities, source, view), [view.key, "as_of_ts"], "left")
 
 
+def lookup_coverage(
+    anchors: DataFrame, source: DataFrame, view: FeatureView = USER_STATS
+) -> DataFrame:
+    """Per UTC month, how many distinct anchors find a live snapshot, an expired one, or none.
+
+    A lookup gives nulls in both of the last cases; this tells a short lifetime from missing data.
+    """
+    age = days_between(F.col("snapshot")[view.time], "as_of_ts")
+    return (
+        _newest_before(anchors, source, view)
+        .groupBy(utc_month("as_of_ts").alias("month"))
+        .agg(
+            F.count("*").alias("n_anchors"),
+            F.expr("count_if(is_alive) AS n_served"),
+            F.expr("count_if(NOT is_alive) AS n_expired"),
+            F.expr("count_if(is_alive IS NULL) AS n_without_snapshot"),
+            F.avg(F.when(F.col("is_alive"), age)).alias("mean_age_days"),
+        )
+    )
+
+
+def _newest_before(anchors: DataFrame, source: DataFrame, view: FeatureView) -> DataFrame:
+    """Each distinct anchor's newest ``snapshot`` of any age, and whether it still ``is_alive``."""
+    newest = greatest("snapshot", F.when(F.col(view.time).isNotNull(), view.precedence))
+    found = around_anchors(
+        valid_snapshots(source, view), anchors, before=[newest], key=view.key, time=view.time
+    ).withColumnRenamed("snapshot_before", "snapshot")
+    expiry = add_days(F.col("snapshot")[view.time], view.ttl_days)
+    return found.withColumn("is_alive", F.col("as_of_ts") <= expiry)
+
+
 def _winners(snapshots: DataFrame, by: Sequence[str], view: FeatureView) -> DataFrame:
     best = snapshots.groupBy(*by).agg(F.max(view.precedence).alias("best"))
     return best.select(view.key, "best.*")

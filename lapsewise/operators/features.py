@@ -129,7 +129,9 @@ def _strict_features(summary: DataFrame, big_spend: Callable[[], float | None])
     threshold, means = in_parallel(
         summary.sparkSession,
         big_spend,
-        lambda: distributions(summary, ["recent_mean", "avg_amount_60d"], edges, median_filled=True),
+        lambda: distributions(
+            summary, ["recent_mean", "avg_amount_60d"], edges, median_filled=True
+        ),
     )
     filled = derive.filled_average("recent_mean", default=means["recent_mean"].quantile(0.5))
     bins = Bins.from_quantiles([means["recent_mean"].median_filled_quantile(q) for q in edges])

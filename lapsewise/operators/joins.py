@@ -56,7 +56,9 @@ def attach_to_groups(
     if not by:
         only = figures.first()
         literals = {
-            field.name: constant([only and only[field.name]], f"array<{field.dataType.simpleString()}>")[0]
+            field.name: constant(
+                [only and only[field.name]], f"array<{field.dataType.simpleString()}>"
+            )[0]
             for field in figures.schema
         }
         return rows.withColumns(literals)

@@ -60,7 +60,9 @@ def labelled_users(
 
     Anchor, aggregates and label all come from the same shuffle of the log.
     """
-    return with_label(summarize_users(with_anchor(drop_invalid_timestamps(events), n)), horizon_days)
+    return with_label(
+        summarize_users(with_anchor(drop_invalid_timestamps(events), n)), horizon_days
+    )
 
 
 def known_label(observed_until: int | None, horizon_days: int = CHURN_HORIZON_DAYS) -> Column:

@@ -68,7 +68,9 @@ def threshold_leak_scan(
     spread = distributions(table, features, PERCENTILES)
     spread = {name: values for name, values in spread.items() if values.n_values}
     thresholds = {name: map(values.quantile, PERCENTILES) for name, values in spread.items()}
-    thresholds |= _few_values(table, {name: values.ranked.values() for name, values in spread.items()})
+    thresholds |= _few_values(
+        table, {name: values.ranked.values() for name, values in spread.items()}
+    )
     return _best_rules(table, thresholds, label, min_accuracy)
 
 
@@ -94,14 +96,16 @@ def approx_threshold_leak_scan(
 
 
 def _few_values(table: DataFrame, seen: Mapping[str, Iterable[float]]) -> dict[str, list[float]]:
-    """All values of the features that have few. Those already ``seen`` to have many are not read."""
+    """All values of the features that have few. Those ``seen`` to have many are not read."""
     names = [name for name, values in seen.items() if len(set(values)) <= FEW_VALUES]
     if not names:
         return {}
     place = F.row_number().over(Window.partitionBy("position").orderBy("value"))
     distinct = stack_numbers(table, names).dropna().distinct()
     lowest: dict[str, list[float]] = {}
-    for row in distinct.withColumn("place", place).where(F.col("place") <= FEW_VALUES + 1).collect():
+    for row in distinct.withColumn("place", place).where(
+        F.col("place") <= FEW_VALUES + 1
+    ).collect():
         lowest.setdefault(names[row.position], []).append(row.value)
     return {name: values for name, values in lowest.items() if len(values) <= FEW_VALUES}
 

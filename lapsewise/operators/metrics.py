@@ -58,7 +58,9 @@ def brier() -> Column:
 def confusion_counts(threshold: float = DECISION_THRESHOLD) -> list[Column]:
     """Aggregates: ``tn``, ``fp``, ``fn`` and ``tp``."""
     cell = F.col("label") * 2 + predicted(threshold=threshold)
-    return [F.count_if(cell == code).alias(name) for code, name in enumerate(("tn", "fp", "fn", "tp"))]
+    return [
+        F.count_if(cell == code).alias(name) for code, name in enumerate(("tn", "fp", "fn", "tp"))
+    ]
 
 
 def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -79,7 +81,7 @@ def approx_roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rows = with_count_below(rows, "bin", F.col("edges"), score, AUC_BINS + 1)
     on_edge = score.eqNullSafe(F.get("edges", "bin")).alias("on_edge")
     bins = rows.groupBy(*by, "bin", on_edge).agg(
-        *(measure.collapse.alias(measure.name) for measure in _class_tallies())
+        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     )
     so_far = F.sum("negatives").over(Window.partitionBy(*by).orderBy("bin", "on_edge"))
     ranked = bins.withColumn("negatives_before", so_far - F.col("negatives"))
@@ -171,7 +173,9 @@ def model_quality(
             F.coalesce(n_rows, F.lit(0)).alias("n_rows"),
             (F.sum(positives) / n_rows).alias("churn_rate"),
             _auc().alias("auc"),
-            (F.sum(F.when(score >= threshold, positives).otherwise(negatives)) / n_rows).alias("accuracy"),
+            (F.sum(F.when(score >= threshold, positives).otherwise(negatives)) / n_rows).alias(
+                "accuracy"
+            ),
             (
                 F.sum(F.when(is_probability(), errors))
                 / F.sum(F.when(is_probability(), positives + negatives))
@@ -180,13 +184,10 @@ def model_quality(
     )
 
 
-def _class_tallies() -> list:
-    return [tally("positives", F.col("label") == 1), tally("negatives", F.col("label") == 0)]
-
-
 def _ranked_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per distinct score, its rows of each class and the negatives with a lower score."""
-    positives, negatives = _class_tallies()
+    label = F.col("label")
+    positives, negatives = tally("positives", label == 1), tally("negatives", label == 0)
     rows = usable_rows(scores).select(*by, "score", "label")
     return running_aggregates(rows, by, ["score"], own=[positives], before=[negatives])
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import constant
+from lapsewise.operators.columns import with_computed_once
 
 BLOCK = "_block"
 BLOCKS_PER_PARTITION = 4
@@ -27,17 +28,19 @@ _SIDE = "_side"
 class Measure:
     """An aggregate that can be computed in parts.
 
-    ``collapse`` aggregates input rows into a column called ``name``, and ``merge`` combines such
-    partial results over a window frame.
+    Each row contributes ``value`` to a column called ``name``. ``collapse`` aggregates that column
+    over rows, and ``merge`` combines such partial results over a window frame.
     """
 
     name: str
+    value: Column
     collapse: Column
     merge: Callable[[WindowSpec], Column]
 
 
 def total(name: str, value: Column) -> Measure:
-    return Measure(name, F.sum(value), lambda frame: F.coalesce(F.sum(name).over(frame), F.lit(0)))
+    summed = F.sum(name)
+    return Measure(name, value, summed, lambda frame: F.coalesce(summed.over(frame), F.lit(0)))
 
 
 def tally(name: str, condition: Column) -> Measure:
@@ -45,24 +48,26 @@ def tally(name: str, condition: Column) -> Measure:
 
 
 def least(name: str, value: Column) -> Measure:
-    return Measure(name, F.min(value), F.min(name).over)
+    return Measure(name, value, F.min(name), F.min(name).over)
 
 
 def greatest(name: str, value: Column) -> Measure:
-    return Measure(name, F.max(value), F.max(name).over)
+    return Measure(name, value, F.max(name), F.max(name).over)
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Fixed cut points that divide a sort order into blocks of similar size.
+    """Fixed cut points that divide large ordered groups into blocks of similar size.
 
     The cuts come from a bounded sample. They balance the work and never affect a result.
+    ``has_heavy_ties`` says that the sample met so many copies of a place that no cut can part them.
     """
 
     place: Column
     cuts: Column
     n_cuts: int
     in_cut_group: Column
+    has_heavy_ties: bool
 
     @classmethod
     def choose(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Blocks":
@@ -74,37 +79,38 @@ class Blocks:
         wanted = min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS, n_rows // MIN_BLOCK_ROWS)
         place = F.struct(*by, *order)
         if wanted < 2:
-            return cls(place, F.lit(None), 0, F.lit(False))
+            return cls(place, F.lit(None), 0, F.lit(False), False)
 
         probes = rows.select(*by, *order).sample(wanted * PROBES_PER_BLOCK / n_rows, seed=0)
-        spaced = F.filter(
-            F.sort_array(F.collect_list(place)), lambda _, at: (at + 1) % PROBES_PER_BLOCK == 0
+        spaced = probes.agg(F.sort_array(F.collect_list(place)).alias("probes")).selectExpr(
+            f"filter(probes, (probe, index) -> (index + 1) % {PROBES_PER_BLOCK} = 0) AS cuts"
         )
-        cuts = probes.agg(F.array_distinct(spaced).alias("cuts"))
-        text, groups = cuts.select(
-            F.to_json("cuts"),
-            F.transform("cuts", lambda cut: F.hash(F.lit(0), *(cut[name] for name in by))),
+        cuts = F.array_distinct("cuts")
+        text, groups, has_heavy_ties = spaced.select(
+            F.to_json(cuts),
+            F.transform(cuts, lambda cut: F.hash(F.lit(0), *(cut[name] for name in by))),
+            F.size(cuts) < F.size("cuts"),
         ).first()
-        literal = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType))
-        return cls(place, literal, len(groups), F.hash(F.lit(0), *by).isin(sorted(set(groups))))
+        literal = F.sort_array(F.from_json(F.lit(text), spaced.schema["cuts"].dataType))
+        in_cut_group = F.hash(F.lit(0), *by).isin(sorted(set(groups)))
+        return cls(place, literal, len(groups), in_cut_group, has_heavy_ties)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the number of each row's block. Rows that tie in the order share a block."""
-        return with_count_below(rows, BLOCK, self.cuts, self.place, self.n_cuts)
+        """Add each row's block number. Tied rows share a block, and so does an uncut group."""
+        place = F.when(self.in_cut_group, self.place)
+        return with_count_below(rows, BLOCK, self.cuts, place, self.n_cuts)
 
 
 def with_count_below(
     rows: DataFrame, name: str, ascending: Column, value: Column, max_length: int
 ) -> DataFrame:
     """Add how many elements of a sorted array lie strictly below ``value``, by binary search."""
-    rows, found = rows.withColumn(name, F.lit(0)), F.col(name)
+    rows = rows.withColumns({name: F.lit(0), "_ascending": ascending, "_sought": value})
     for power in reversed(range(max_length.bit_length())):
-        step = 2**power
-        is_below = F.get(ascending, found + (step - 1)) < value
-        rows = rows.withColumn(name, found + F.when(is_below, step).otherwise(0))
-    # The generator keeps later filters from being pushed through the steps, each of which would
-    # double the size of their condition.
-    return rows.withColumn(name, F.explode(F.array(found)))
+        further = f"{name} + {2**power}"
+        step = f"IF(_sought > get(_ascending, {further} - 1), {further}, {name})"
+        rows = rows.withColumn(name, F.expr(step))
+    return with_computed_once(rows.drop("_ascending", "_sought"), name, F.col(name))
 
 
 def running_aggregates(
@@ -119,28 +125,34 @@ def running_aggregates(
     """One row per distinct place (``by`` and ``order``), with aggregates of its group around it.
 
     Every measure gives a column with its value at the place itself. Those in ``before`` also give
-    ``<name>_before`` over the strictly earlier places, those in ``after`` ``<name>_after``. Tied
-    rows are merged ahead of the shuffle, so copies of one row cannot overload a task either.
+    ``<name>_before`` over the strictly earlier places, those in ``after`` ``<name>_after``.
 
-    ``rows`` is scanned several times; materialise it first if it is costly to compute.
+    The rows are shuffled once; twice if a place has so many copies that they must be merged first.
+    They are scanned several times, so materialise them beforehand if they are costly to compute.
     """
     blocks = Blocks.choose(rows, by, order)
     measures = {measure.name: measure for measure in (*own, *before, *after)}
+    values = [measure.value.alias(name) for name, measure in measures.items()]
     collapsed = [measure.collapse.alias(name) for name, measure in measures.items()]
-    places = blocks.assign(rows.groupBy(*by, *order).agg(*collapsed)).withColumn(_SIDE, F.lit(0))
-    block_totals = blocks.assign(rows.where(blocks.in_cut_group)).groupBy(*by, BLOCK).agg(*collapsed)
+    rows = blocks.assign(rows).select(*by, BLOCK, F.lit(0).alias(_SIDE), *order, *values)
+    block_totals = rows.where(blocks.in_cut_group).groupBy(*by, BLOCK).agg(*collapsed)
 
     running = {}
-    for suffix, wanted, side, direction in (("before", before, -1, F.asc), ("after", after, 1, F.desc)):
+    sides = (("before", before, -1, F.asc), ("after", after, 1, F.desc))
+    for suffix, wanted, side, direction in sides:
         if not wanted:
             continue
         across = _preceding(by, [direction(BLOCK)])
         carried = [measure.merge(across).alias(measure.name) for measure in wanted]
         outside = block_totals.select(*by, BLOCK, F.lit(side).alias(_SIDE), *carried)
-        places = places.unionByName(outside, allowMissingColumns=True)
+        rows = rows.unionByName(outside, allowMissingColumns=True)
         within = _preceding([*by, BLOCK], [direction(name) for name in (_SIDE, *order)])
         running |= {f"{measure.name}_{suffix}": measure.merge(within) for measure in wanted}
-    return places.withColumns(running).where(F.col(_SIDE) == 0).drop(BLOCK, _SIDE)
+
+    if not blocks.has_heavy_ties:
+        rows = rows.repartition(*by, BLOCK)
+    places = rows.groupBy(*by, BLOCK, _SIDE, *order).agg(*collapsed)
+    return places.withColumns(running).where(f"{_SIDE} = 0").drop(BLOCK, _SIDE)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
@@ -150,7 +162,7 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[
     blocks = Blocks.choose(keyed, [], list(keys))
     blocked = blocks.assign(keyed)
     sizes = dict(blocked.groupBy(BLOCK).count().collect())
-    starts = list(accumulate((sizes.get(block, 0) for block in range(blocks.n_cuts + 1)), initial=0))
+    starts = [0, *accumulate(sizes.get(block, 0) for block in range(blocks.n_cuts + 1))]
     within = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*keys)) - 1
     position = F.get(constant(starts, "array<long>"), F.col(BLOCK)) + within
     return blocked.withColumn(name, position).drop(BLOCK, *keys), starts[-1]

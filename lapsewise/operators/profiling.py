@@ -3,21 +3,27 @@
 NaN counts as null. Shares divide by all rows, and a null is not a zero.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapsewise.errors import InputError
 from lapsewise.functions.numbers import quoted
-from lapsewise.operators.columns import name_at_position, numeric_columns, require_columns
+from lapsewise.operators.columns import name_at_position, require_columns
+from lapsewise.sources.reports import local_table
 
 MOSTLY_NULL_FRAC = 0.9
 
 # 2**16 sketch buckets give distinct counts a standard error of 0.4%.
 DISTINCT_SKETCH_BITS = 16
 
+_DESCRIPTION_SCHEMA = "position int, column_name string, is_numeric boolean"
+
 
 @dataclass(frozen=True)
 class SparsityLimits:
@@ -41,31 +47,31 @@ INCLUSIVE_LIMITS = SparsityLimits(zero_frac=0.9, null_frac=0.5, min_unique=0)
 
 
 def column_profile(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Counts and shares of every column from one scan that shuffles only per-column totals.
+    """Counts and shares of every column. Each is read once, and only its totals are shuffled.
 
     Gives ``position``, ``column_name``, ``is_numeric``, ``n_rows``, ``n_values``, ``null_frac``,
     ``zero_frac`` (numeric columns only), ``varies`` (two or more non-null values), ``is_constant``
     (one value, null being a value) and ``mostly_null``.
     """
-    names = table.columns if columns is None else list(columns)
-    return _profile(table, names, _cells(table, names))
+    return _profile(table, columns, count_distinct=False).drop("n_distinct")
 
 
 def exact_column_profile(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column_profile`` plus ``n_distinct`` non-null values, at the cost of shuffling them."""
-    names = table.columns if columns is None else list(columns)
-    values = _cells(table, names).groupBy("position", "real", "whole", "text")
-    values = values.agg(F.sum("copies").alias("copies"))
-    return _profile(table, names, values, F.count_if(_is_present()).alias("n_distinct"))
+    return _profile(table, columns, count_distinct=True)
 
 
 def approx_column_profile(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column_profile`` plus ``approx_distinct`` non-null values from a HyperLogLog sketch."""
-    names = table.columns if columns is None else list(columns)
-    identity = F.when(_is_present(), F.xxhash64("real", "whole", "text"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(identity, DISTINCT_SKETCH_BITS))
-    capped = F.least(estimate, F.count_if(_is_present())).alias("approx_distinct")
-    return _profile(table, names, _cells(table, names), capped)
+    estimates = []
+    for field in _fields(table, columns):
+        _, value = _comparable(field)
+        identity = F.expr(f"IF({value} IS NULL, NULL, xxhash64({value}))")
+        estimates.append(F.hll_sketch_estimate(F.hll_sketch_agg(identity, DISTINCT_SKETCH_BITS)))
+    sketched = table.agg(F.array(*estimates).alias("estimates"))
+    sketched = sketched.select(F.posexplode("estimates").alias("position", "approx_distinct"))
+    profile = column_profile(table, columns).join(F.broadcast(sketched), "position")
+    return profile.withColumn("approx_distinct", F.least("approx_distinct", "n_values"))
 
 
 def feature_diagnostics(table: DataFrame, limits: SparsityLimits = STRICT_LIMITS) -> DataFrame:
@@ -109,62 +115,65 @@ def _total(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
 
-def _is_present() -> Column:
-    return F.expr("real IS NOT NULL OR whole IS NOT NULL OR text IS NOT NULL")
+def _fields(table: DataFrame, columns: Sequence[str] | None) -> list[T.StructField]:
+    names = table.columns if columns is None else columns
+    if not names:
+        raise InputError("there is no column to profile")
+    require_columns(table, names)
+    return [table.schema[name] for name in names]
 
 
-def _cell(field: T.StructField) -> Column:
-    """A value in whichever of three slots holds it without loss; doubles would blur long ids."""
-    name, real, whole, text = quoted(field.name), "NULL", "NULL", "NULL"
+def _comparable(field: T.StructField) -> tuple[str, str]:
+    """A type that holds a column without loss (doubles would blur long ids), and its value."""
+    name = quoted(field.name)
     match field.dataType:
         case T.IntegralType():
-            whole = name
-        case T.NumericType():
-            real = f"nanvl(double({name}), NULL)"
+            return "bigint", name
+        case T.FloatType() | T.DoubleType():
+            return "double", f"nanvl({name}, NULL)"
         case T.TimestampType():
-            whole = f"unix_micros({name})"
-        case _:
-            text = name
-    return F.expr(f"struct(double({real}) AS real, bigint({whole}) AS whole, string({text}) AS text)")
-
-
-def _cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per cell, plus a weightless one per column so that an empty table is profiled too."""
-    require_columns(table, names)
-    row = F.array(*(_cell(table.schema[name]) for name in names))
-    row = row.cast("array<struct<real: double, whole: long, text: string>>")
-    cells = table.select(F.posexplode(row).alias("position", "cell"))
-    placeholders = table.sparkSession.range(len(names), numPartitions=1)
-    return cells.select("position", "cell.*", F.lit(1).alias("copies")).unionByName(
-        placeholders.selectExpr("int(id) AS position", "0 AS copies"), allowMissingColumns=True
+            return "bigint", f"unix_micros({name})"
+    return "string", f"string({name})"
+
+
+def _profile(table: DataFrame, columns: Sequence[str] | None, count_distinct: bool) -> DataFrame:
+    """Columns of like type are stacked, which is several times faster than one wide aggregate."""
+    fields = _fields(table, columns)
+    stacks: dict[str, dict[str, str]] = defaultdict(dict)
+    for field in fields:
+        kind, value = _comparable(field)
+        stacks[kind][field.name] = f"{kind}({value})"
+
+    totals = []
+    for kind, values in stacks.items():
+        stacked = f"posexplode(array({', '.join(values.values())})) AS (position, value)"
+        cells = table.selectExpr(stacked, "1L AS count")
+        if count_distinct:
+            cells = cells.groupBy("position", "value").count()
+        is_zero = "false" if kind == "string" else "value = 0"
+        counted = cells.groupBy("position").agg(
+            F.expr("sum(count) AS n_rows"),
+            F.expr("sum(IF(value IS NULL, 0, count)) AS n_values"),
+            F.expr(f"sum(IF({is_zero}, count, 0)) AS n_zeros"),
+            F.expr("count(value) AS n_distinct"),
+            F.expr("min(value) < max(value) AS varies"),
+        )
+        totals.append(counted.withColumn("column_name", name_at_position(list(values))))
+
+    described = [
+        {"position": at, "column_name": f.name, "is_numeric": isinstance(f.dataType, T.NumericType)}
+        for at, f in enumerate(fields)
+    ]
+    counts = reduce(DataFrame.union, totals).drop("position")
+    return (
+        local_table(table.sparkSession, described, _DESCRIPTION_SCHEMA)
+        .join(F.broadcast(counts), "column_name", "left")
+        .fillna({"n_rows": 0, "n_values": 0, "n_distinct": 0, "varies": False})
+        .selectExpr(
+            "* EXCEPT (n_zeros)",
+            "try_divide(n_rows - n_values, n_rows) AS null_frac",
+            "IF(is_numeric, try_divide(n_zeros, n_rows), NULL) AS zero_frac",
+            "n_rows > 0 AND NOT varies AND n_values IN (0, n_rows) AS is_constant",
+        )
+        .withColumn("mostly_null", F.expr(f"coalesce(null_frac > {MOSTLY_NULL_FRAC}, false)"))
     )
-
-
-def _profile(table: DataFrame, names: Sequence[str], cells: DataFrame, *extra: Column) -> DataFrame:
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
-    # Text is compared by a 64-bit hash, which keeps the aggregate on Spark's fixed-width fast path.
-    discrete = F.coalesce("whole", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
-    varies = (F.min("real") < F.max("real")) | (F.min(discrete) < F.max(discrete))
-    counts = cells.groupBy("position").agg(
-        F.sum("copies").alias("n_rows"),
-        rows_where(_is_present()).alias("n_values"),
-        rows_where(F.expr("real = 0 OR whole = 0")).alias("n_zeros"),
-        F.coalesce(varies, F.lit(False)).alias("varies"),
-        *extra,
-    )
-    n_rows, n_values = F.col("n_rows"), F.col("n_values")
-    is_numeric = name_at_position(names).isin(numeric_columns(table))
-    null_frac = F.try_divide(n_rows - n_values, n_rows)
-    is_uniform = ~F.col("varies") & ((n_values == 0) | (n_values == n_rows))
-    return counts.withColumns(
-        {
-            "column_name": name_at_position(names),
-            "is_numeric": is_numeric,
-            "null_frac": null_frac,
-            "zero_frac": F.when(is_numeric, F.try_divide("n_zeros", n_rows)),
-            "is_constant": is_uniform & (n_rows > 0),
-            "mostly_null": F.coalesce(null_frac > MOSTLY_NULL_FRAC, F.lit(False)),
-        }
-    ).drop("n_zeros")

@@ -6,25 +6,25 @@ only bucket counts. For groups we use running counts. Null and NaN are skipped t
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lapsewise.functions.numbers import constant, floor_div, quoted
 from lapsewise.operators.columns import stack_numbers
 from lapsewise.operators.ordering import running_aggregates, total
-from lapsewise.sources.tables import local_table
+from lapsewise.sources.reports import local_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 # A sketch of this accuracy misplaces a quantile by at most 1/10,000 of the values.
 SKETCH_ACCURACY = 10_000
 
-CELLS_PER_DOUBLING = 32
+CELLS_PER_LOG_UNIT = 48
 SLICES_PER_PASS = 2**17
 MIN_SLICES_PER_SPAN = 2**12
 
@@ -92,28 +92,32 @@ def order_statistics(
     """Find each column's values at the ranks that ``ranks(name, n_values, n_missing)`` asks for.
 
     The first scan counts values in cells of a fixed logarithmic grid. Each further scan slices the
-    spans that still hide a wanted rank at least 4,096 ways, so even 64-bit values need at most five.
+    spans that still hide a wanted rank at least 4,096 ways, so even 64-bit values need at most
+    five.
     """
-    values = _stack(table, columns, weight)
-    cells = values.groupBy("position", "cell").agg(*_span_measures()).collect()
-    cells_of: dict[int, dict] = {position: {} for position in range(len(columns))}
-    for row in cells:
-        cells_of[row.position][row.cell] = row
-
-    found, spans = [], []
-    for position, name in enumerate(columns):
-        missing = cells_of[position].pop(None, None)
-        n_values = sum(row.size for row in cells_of[position].values())
-        found.append(Distribution(n_values, missing.size if missing else 0))
-        wanted = tuple(ranks(name, n_values, found[-1].n_missing)) if n_values else ()
+    if not columns:
+        return {}
+    all_integers = all(isinstance(table.schema[name].dataType, IntegralType) for name in columns)
+    values = _stack(table, columns, weight, "long" if all_integers else "double")
+    grid = values.groupBy("position", "cell").agg(*_span_measures())
+    cells_of: dict[str, dict] = {name: {} for name in columns}
+    for row in grid.collect():
+        cells_of[columns[row.position]][row.cell] = row
+
+    found, spans = {}, []
+    for name, cells in cells_of.items():
+        n_missing = cells.pop(None).size if None in cells else 0
+        n_values = sum(row.size for row in cells.values())
+        found[name] = Distribution(n_values, n_missing)
+        wanted = tuple(ranks(name, n_values, n_missing)) if n_values else ()
         below = 0
-        for cell, (*_, size, low, high) in sorted(cells_of[position].items()):
-            spans.append(_Span(position, cell, low, high, below, size, wanted))
-            below += size
+        for cell, row in sorted(cells.items()):
+            spans.append(_Span(name, cell, row.low, row.high, below, row.size, wanted))
+            below += row.size
 
     while spans := _settle(spans, found):
-        spans = _narrow(values, spans)
-    return dict(zip(columns, found))
+        spans = _narrow(table, spans, weight)
+    return found
 
 
 def grouped_quantiles(
@@ -165,7 +169,7 @@ def as_fraction(share: float) -> Fraction:
 class _Span:
     """``size`` values from ``low`` to ``high`` that follow ``below`` smaller ones in a column."""
 
-    position: int
+    column: str
     cell: int
     low: float | int
     high: float | int
@@ -174,34 +178,34 @@ class _Span:
     ranks: tuple[int, ...]
 
 
-def _stack(table: DataFrame, columns: Sequence[str], weight: str | None) -> DataFrame:
+def _stack(table: DataFrame, columns: Sequence[str], weight: str | None, kind: str) -> DataFrame:
     copies = (F.col(weight) if weight else F.lit(1)).alias("copies")
-    if columns and all(isinstance(table.schema[name].dataType, IntegralType) for name in columns):
+    if kind == "long":
         integers = F.array(*(F.col(quoted(name)).cast("long") for name in columns))
         values = table.select(copies, F.posexplode(integers).alias("position", "value"))
     else:
         values = stack_numbers(table, columns, copies)
-    value = F.col("value").cast("double")
-    # The least positive double is 2**-1074, so this is positive and rises with the magnitude.
-    magnitude = F.floor((F.log2(F.abs(value)) + 1076) * CELLS_PER_DOUBLING)
-    cell = F.when(value > 0, magnitude).when(value < 0, -magnitude).when(value == 0, 0)
-    return values.withColumn("cell", cell)
+    # No double lies closer to zero than exp(-745), so this is positive and rises with the size.
+    magnitude = f"floor((ln(abs(double(value))) + 746) * {CELLS_PER_LOG_UNIT})"
+    return values.withColumn("cell", F.expr(f"IF(value = 0, 0, bigint(sign(value)) * {magnitude})"))
 
 
 def _span_measures() -> list[Column]:
-    return [F.sum("copies").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+    return [
+        F.expr(sql) for sql in ("sum(copies) AS size", "min(value) AS low", "max(value) AS high")
+    ]
 
 
-def _settle(spans: Iterable[_Span], found: Sequence[Distribution]) -> list[_Span]:
+def _settle(spans: Iterable[_Span], found: Mapping[str, Distribution]) -> list[_Span]:
     """Record the ranks that the ends of the spans answer; return the spans that hide others."""
     unsettled = []
     for span in spans:
         first, last, hidden = span.below, span.below + span.size - 1, []
         for rank in span.ranks:
             if rank == last:
-                found[span.position].ranked[rank] = span.high
+                found[span.column].ranked[rank] = span.high
             elif rank == first or (first < rank < last and span.low == span.high):
-                found[span.position].ranked[rank] = span.low
+                found[span.column].ranked[rank] = span.low
             elif first < rank < last:
                 hidden.append(rank)
         if hidden:
@@ -209,29 +213,30 @@ def _settle(spans: Iterable[_Span], found: Sequence[Distribution]) -> list[_Span
     return unsettled
 
 
-def _narrow(values: DataFrame, spans: Sequence[_Span]) -> list[_Span]:
-    """Slice each span evenly and return the slices that hold a wanted rank, at most one per rank."""
-    kind = values.schema["value"].dataType.simpleString()
+def _narrow(table: DataFrame, spans: Sequence[_Span], weight: str | None) -> list[_Span]:
+    """Slice each span evenly and return the slices with a wanted rank, at most one per rank."""
+    columns = sorted({span.column for span in spans})
+    kind = "long" if isinstance(spans[0].low, int) else "double"
     bounds = local_table(
-        values.sparkSession,
-        [{"span": index, **vars(span)} for index, span in enumerate(spans)],
+        table.sparkSession,
+        [
+            {"span": index, "position": columns.index(span.column), **vars(span)}
+            for index, span in enumerate(spans)
+        ],
         f"span int, position int, cell long, low {kind}, high {kind}",
     )
     n_slices = max(SLICES_PER_PASS // len(spans), MIN_SLICES_PER_SPAN)
     offsets = [[rank - span.below for rank in span.ranks] for span in spans]
-    value, low, high, before, size = map(F.col, ("value", "low", "high", "before", "size"))
     hits = (
-        values.join(F.broadcast(bounds), ["position", "cell"])
-        .where(value.between(low, high))
-        .groupBy("span", F.floor((value - low) / (high - low) * n_slices).alias("slice"))
+        _stack(table, columns, weight, kind)
+        .join(F.broadcast(bounds), ["position", "cell"])
+        .where("value >= low AND value <= high")
+        .groupBy("span", F.expr(f"floor((value - low) / (high - low) * {n_slices}) AS slice"))
         .agg(*_span_measures())
-        .withColumn("before", F.sum(size).over(Window.partitionBy("span").orderBy("slice")) - size)
-        .where(
-            F.exists(
-                F.get(constant(offsets, "array<array<long>>"), F.col("span")),
-                lambda offset: (offset >= before) & (offset < before + size),
-            )
-        )
+        .withColumn("before", F.expr("sum(size) OVER (PARTITION BY span ORDER BY slice) - size"))
+        .withColumn("offsets", constant(offsets, "array<array<long>>"))
+        .where("exists(offsets[span], wanted -> wanted >= before AND wanted < before + size)")
+        .drop("offsets")
         .collect()
     )
     return [

@@ -33,7 +33,9 @@ class ClassCounts:
     def of(cls, examples: DataFrame) -> "ClassCounts":
         """Count the classes of ``label``, failing if a row belongs to neither."""
         label = F.col("label")
-        rows, *classes = examples.agg(F.count("*"), F.count_if(label == 0), F.count_if(label == 1)).first()
+        rows, *classes = examples.agg(
+            F.count("*"), F.count_if(label == 0), F.count_if(label == 1)
+        ).first()
         if rows != sum(classes):
             raise InputError(f"{rows - sum(classes)} row(s) have a label other than 0 and 1")
         return cls(*classes)
@@ -53,7 +55,7 @@ class ClassCounts:
 
 @dataclass(frozen=True)
 class TemporalSplit:
-    """Training rows lie at or before a cutoff time, validation rows after it, null times in neither.
+    """Training rows lie at or before a cutoff, validation rows after it, null times in neither.
 
     ``cutoff`` is exact, in epoch microseconds, and None if no row has a time.
     """
@@ -102,7 +104,9 @@ def sample_entities(anchors: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEE
 def temporal_split(table: DataFrame, time: str, share: float = TRAIN_SHARE) -> TemporalSplit:
     """Split at the interpolated ``share`` quantile of time, so equal times are never separated."""
     times = table.select(F.unix_micros(time).alias("micros"))
-    return TemporalSplit(time, distributions(times, ["micros"], [share])["micros"].exact_quantile(share))
+    return TemporalSplit(
+        time, distributions(times, ["micros"], [share])["micros"].exact_quantile(share)
+    )
 
 
 def stratified_split(
@@ -185,7 +189,7 @@ def time_series_folds(table: DataFrame, order: Sequence[str], n_folds: int = FOL
 
 
 def label_balance(examples: DataFrame, subsets: dict[str, Column]) -> DataFrame:
-    """Class counts, a one-class warning and the class weight for each named subset, even if empty."""
+    """Class counts, a one-class warning and the class weight per named subset, even if empty."""
     rows = []
     for name, member in subsets.items():
         positives = F.count_if(member & (F.col("label") == 1))

@@ -7,7 +7,6 @@ anchors plus events, and a heavy user's timeline is split over many tasks.
 
 from collections.abc import Sequence
 from itertools import combinations
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +18,10 @@ from lapsewise.operators.events import drop_invalid_timestamps, is_purchase, pur
 from lapsewise.operators.ordering import Measure, greatest, least, running_aggregates, tally, total
 from lapsewise.operators.windows import WINDOWS
 
+# What describes the purchases in a stretch of time: how many there are, how many have an amount,
+# the amounts' sum and their squared deviations from the mean, the dates covered, the latest time.
+_PART_FIELDS = ("orders", "valued", "amount", "squares", "dates", "latest")
+
 
 def around_anchors(
     facts: DataFrame,
@@ -34,13 +37,11 @@ def around_anchors(
     ``<name>_before`` covers the key's facts at or before ``as_of_ts`` and ``<name>_after`` those
     strictly after it. Anchor rows reach the measures with nulls in all fact columns.
     """
-    timed_facts = drop_invalid_timestamps(facts, time)
-    timed_anchors = drop_invalid_timestamps(anchors.select(key, "as_of_ts"), "as_of_ts")
-    timeline = timed_facts.withColumns({"as_of_ts": F.col(time), "is_anchor": F.lit(False)})
-    timeline = timeline.unionByName(
-        timed_anchors.withColumn("is_anchor", F.lit(True)), allowMissingColumns=True
-    )
-    places = running_aggregates(timeline, [key], ["as_of_ts", "is_anchor"], before=before, after=after)
+    facts = drop_invalid_timestamps(facts, time).withColumn("as_of_ts", F.col(time))
+    anchors = drop_invalid_timestamps(anchors.select(key, "as_of_ts"), "as_of_ts")
+    timeline = _tagged_union(anchors, facts, "is_anchor")
+    order = ["as_of_ts", "is_anchor"]
+    places = running_aggregates(timeline, [key], order, before=before, after=after)
     return places.where("is_anchor").select(
         key,
         "as_of_ts",
@@ -52,8 +53,8 @@ def around_anchors(
 def history_summary(events: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per distinct anchor, the user's event count and first and last order through that moment."""
     time = F.col("event_ts")
-    order_time = F.when(is_purchase(), time)
-    measures = [tally("n", time.isNotNull()), least("first", order_time), greatest("last", order_time)]
+    ordered = F.when(is_purchase(), time)
+    measures = [tally("n", time.isNotNull()), least("first", ordered), greatest("last", ordered)]
     return around_anchors(events, anchors, before=measures).toDF(
         *ANCHOR_KEY, "n_events_total", "first_order_ts", "last_order_ts"
     )
@@ -70,93 +71,81 @@ def trailing_aggregates(
     """
     # Times are whole microseconds, so (t - W, t] is the strict window that ends at t + 1.
     shift = int(inclusive)
-    ends = drop_invalid_timestamps(anchors, "as_of_ts").select(
-        "user_id", (F.unix_micros("as_of_ts") + shift).alias("at")
-    )
-    orders = purchases(events).select("user_id", F.unix_micros("event_ts").alias("at"), "order_value")
-    parts = _partial_days(orders, ends, windows).transform(_with_day)
+    timed = drop_invalid_timestamps(anchors, "as_of_ts")
+    ends = timed.selectExpr("user_id", f"unix_micros(as_of_ts) + {shift} AS at")
+    orders = purchases(events).selectExpr("user_id", "unix_micros(event_ts) AS at", "order_value")
+    ends, orders = _with_day(ends), _with_day(orders)
+    parts = _with_day(_partial_days(orders, ends, windows))
     parts = parts.join(_whole_days(orders, ends, windows), ["user_id", "day"], "left")
+    measures = [
+        f"{formula} AS {name}_{days}d"
+        for days in windows
+        for name, formula in _merged(f"edge_{days}", f"whole_{days}", "edge_0").items()
+    ]
+    return parts.selectExpr("user_id", f"timestamp_micros(at - {shift}) AS as_of_ts", *measures)
 
-    columns = [F.col("user_id"), F.timestamp_micros(F.col("at") - shift).alias("as_of_ts")]
-    closing = _Part.read("edge_0")
-    for days in windows:
-        merged = _merge([_Part.read(f"edge_{days}"), _Part.read(f"whole_{days}"), closing])
-        columns += [value.alias(f"{name}_{days}d") for name, value in merged.items()]
-    return parts.select(*columns)
-
-
-class _Part(NamedTuple):
-    """The purchases in a stretch of time. ``squares`` sums squared deviations from their mean."""
-
-    orders: Column
-    valued: Column
-    amount: Column
-    squares: Column
-    dates: Column
-    latest: Column
-
-    def aliased(self, prefix: str) -> list[Column]:
-        return [value.alias(f"{prefix}_{name}") for name, value in self._asdict().items()]
 
-    @classmethod
-    def read(cls, prefix: str) -> "_Part":
-        sums = (F.expr(f"coalesce({prefix}_{name}, 0)") for name in cls._fields[:-1])
-        return cls(*sums, F.col(f"{prefix}_latest"))
+def _tagged_union(tagged: DataFrame, others: DataFrame, tag: str) -> DataFrame:
+    return tagged.withColumn(tag, F.lit(True)).unionByName(
+        others.withColumn(tag, F.lit(False)), allowMissingColumns=True
+    )
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", floor_div(F.col("at"), DAY))
 
 
-def _purchase_measures(is_order: Column) -> list[Measure]:
-    value, valued, amount = F.col("order_value"), F.col("valued"), F.col("amount")
-
+def _purchase_measures() -> list[Measure]:
     def merge_squares(frame: WindowSpec) -> Column:
         # Each row adds its own squares and those due to its distance from the mean so far.
-        seen = F.sum(valued).over(frame)
-        gap = F.try_divide(amount, valued) - F.try_divide(F.sum(amount).over(frame), seen)
+        valued, seen = F.col("valued"), F.sum("valued").over(frame)
+        gap = F.try_divide("amount", valued) - F.try_divide(F.sum("amount").over(frame), seen)
         between = F.coalesce(F.try_divide(gap * gap * valued * seen, valued + seen), F.lit(0.0))
         return F.sum(F.col("squares") + between).over(frame)
 
+    collapse_squares = F.expr("sum(squares) + var_pop(amount) * count(amount)")
     return [
-        tally("orders", is_order),
-        tally("valued", value.isNotNull()),
-        total("amount", value),
-        Measure("squares", F.var_pop(value) * F.count(value), merge_squares),
-        greatest("latest", F.when(is_order, F.col("at"))),
+        total("orders", F.expr("int(is_order)")),
+        total("valued", F.expr("int(order_value IS NOT NULL)")),
+        total("amount", F.col("order_value")),
+        Measure("squares", F.lit(0.0), collapse_squares, merge_squares),
+        greatest("latest", F.expr("IF(is_order, at, NULL)")),
     ]
 
 
 def _partial_days(orders: DataFrame, ends: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Per window end: its own day up to it (``edge_0``) and each opening day (``edge_<days>``)."""
-    at, reach, is_order = F.col("at"), F.col("reach"), F.col("is_order")
-    edges = ends.withColumn("reach", F.explode(F.lit([0, *windows])))
-    edges = edges.withColumns({"at": at - reach * DAY, "is_order": F.lit(False)})
-    timeline = orders.withColumn("is_order", F.lit(True)).unionByName(edges, allowMissingColumns=True)
-
-    # An edge sorts ahead of the orders at its instant, so they count as after it.
-    measures = _purchase_measures(is_order)
+    """Per window end: its own day up to it (``edge_0``) and each opening day (``edge_<days>``).
+
+    Every day is laid out twice, along the clock and against it, so that both kinds of part are
+    simply what comes before an edge. Edges sort ahead of the orders that share their ``step``.
+    """
+    orders = orders.withColumn("backward", F.expr("explode(array(false, true))"))
+    orders = orders.withColumn("step", F.expr("IF(backward, -at, at)"))
+    edges = ends.withColumn("reach", F.explode(F.lit([0, *windows]))).selectExpr(
+        "user_id",
+        "reach",
+        "day - reach AS day",
+        "reach > 0 AS backward",
+        f"IF(reach > 0, 1 - (at - reach * {DAY}), at) AS step",
+    )
+    measures = _purchase_measures()
     places = running_aggregates(
-        _with_day(timeline),
-        ["user_id", "day"],
-        ["at", "is_order", "reach"],
+        _tagged_union(orders, edges, "is_order"),
+        by=["user_id", "day", "backward"],
+        order=["step", "is_order", "reach"],
         before=measures,
-        after=measures,
     )
-    inward = [
-        F.expr(f"IF(reach = 0, {measure.name}_before, {measure.name}_after) AS {measure.name}")
-        for measure in measures
-    ]
-    parts = (
-        places.where(~is_order)
-        .select("user_id", (at + reach * DAY).alias("at"), reach, *inward)
-        .withColumn("dates", F.least("orders", F.lit(1)))
-        .where((reach == 0) | (F.col("orders") > 0))
+    parts = places.where("reach = 0 OR reach > 0 AND orders_before > 0").selectExpr(
+        "user_id",
+        "reach",
+        f"IF(backward, 1 - step + reach * {DAY}, step) AS at",
+        "least(orders_before, 1) AS dates",
+        *(f"{measure.name}_before AS {measure.name}" for measure in measures),
     )
     side_by_side = [
-        F.expr(f"max(IF(reach = {days}, {name}, NULL)) AS edge_{days}_{name}")
+        F.expr(f"max(IF(reach = {days}, {field}, NULL)) AS edge_{days}_{field}")
         for days in (0, *windows)
-        for name in _Part._fields
+        for field in _PART_FIELDS
     ]
     return parts.groupBy("user_id", "at").agg(*side_by_side)
 
@@ -164,72 +153,71 @@ def _partial_days(orders: DataFrame, ends: DataFrame, windows: Sequence[int]) ->
 def _whole_days(orders: DataFrame, ends: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Per user and day with a window end: the whole days inside each window (``whole_<days>``).
 
-    A user has at most one row per calendar day here, and each looks back over fewer rows than the
+    A user has at most one row per calendar day here, and each looks back over no more rows than the
     longest window has days.
     """
-    is_order = F.col("is_order")
-    measures = _purchase_measures(is_order)
-    timeline = orders.withColumn("is_order", F.lit(True)).unionByName(
-        ends.withColumn("is_order", F.lit(False)), allowMissingColumns=True
-    )
-    daily = _with_day(timeline).groupBy("user_id", "day")
-    daily = daily.agg(
-        F.bool_or(~is_order).alias("has_end"),
+    measures = _purchase_measures()
+    rows = _tagged_union(orders, ends, "is_order")
+    rows = rows.withColumns({measure.name: measure.value for measure in measures})
+    daily = rows.groupBy("user_id", "day").agg(
+        F.expr("bool_or(NOT is_order) AS has_end"),
         *(measure.collapse.alias(measure.name) for measure in measures),
     )
 
-    valued, amount = F.col("valued"), F.col("amount")
     by_day = Window.partitionBy("user_id").orderBy("day")
-    summary = F.struct(F.col("day").alias("order_day"), *(measure.name for measure in measures))
-    earlier_days = F.collect_list(F.when(F.col("orders") > 0, summary))
+    summary = f"struct(day AS order_day, {', '.join(measure.name for measure in measures)})"
+    earlier_days = F.expr(f"collect_list(IF(orders > 0, {summary}, NULL))")
     # The latest daily mean lies inside every window that holds an amount. Measuring the other
     # means from it, instead of from zero, keeps their squares from cancelling.
-    origin = F.last(F.try_divide(amount, valued), ignorenulls=True)
+    origin = F.expr("last(try_divide(amount, valued), true)")
     looked_back = (
-        daily.select(
-            "user_id",
-            "day",
-            "has_end",
-            origin.over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("origin"),
-            earlier_days.over(by_day.rangeBetween(-max(windows), -1)).alias("earlier_days"),
+        daily.withColumns(
+            {
+                "origin": origin.over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+                "earlier_days": earlier_days.over(by_day.rangeBetween(-max(windows), -1)),
+            }
         )
         .where("has_end")
-        .select("user_id", "day", "origin", F.inline("earlier_days"))
-        .withColumn("gap", F.try_divide(amount, valued) - F.col("origin"))
+        .selectExpr("user_id", "day", "origin", "inline(earlier_days)")
+        .selectExpr("*", "day - order_day AS age", "try_divide(amount, valued) - origin AS gap")
     )
 
-    columns = []
-    for days in windows:
-
-        def summed(term: str, days: int = days) -> Column:
-            return F.expr(f"sum(IF(day - order_day < {days}, {term}, NULL))")
-
-        drift = F.try_divide(summed("gap * valued") ** 2, summed("valued"))
-        columns += _Part(
-            orders=summed("orders"),
-            valued=summed("valued"),
-            amount=summed("amount"),
-            squares=summed("squares + gap * gap * valued") - drift,
-            dates=summed("1"),
-            latest=F.expr(f"max(IF(day - order_day < {days}, latest, NULL))"),
-        ).aliased(f"whole_{days}")
-    return looked_back.groupBy("user_id", "day").agg(*columns)
-
-
-def _merge(parts: Sequence[_Part]) -> dict[str, Column]:
-    """The measures of a window from its parts; deviations merge by the formula of Chan et al."""
-    *summable, latest = zip(*parts)
-    orders, valued, amount, squares, dates = (sum(terms[1:], terms[0]) for terms in summable)
-    for one, other in combinations(parts, 2):
-        gap = F.try_divide(one.amount, one.valued) - F.try_divide(other.amount, other.valued)
-        between = F.try_divide(gap**2 * one.valued * other.valued, valued)
-        squares += F.coalesce(between, F.lit(0.0))
-    deviation = F.when((valued > 1) & (squares > 0), F.sqrt(squares / (valued - 1)))
+    def part(days: int) -> list[Column]:
+        def summed(term: str) -> str:
+            return f"sum(IF(age < {days}, {term}, NULL))"
+
+        drift = f"try_divide(pow({summed('gap * valued')}, 2), {summed('valued')})"
+        fields = {
+            "orders": summed("orders"),
+            "valued": summed("valued"),
+            "amount": summed("amount"),
+            "squares": f"{summed('squares + gap * gap * valued')} - {drift}",
+            "dates": summed("1"),
+            "latest": f"max(IF(age < {days}, latest, NULL))",
+        }
+        return [F.expr(f"{formula} AS whole_{days}_{name}") for name, formula in fields.items()]
+
+    return looked_back.groupBy("user_id", "day").agg(*(c for days in windows for c in part(days)))
+
+
+def _merged(*parts: str) -> dict[str, str]:
+    """A window's measures from its parts' columns; deviations merge as in Chan et al. (1979)."""
+
+    def summed(field: str) -> str:
+        return "(" + " + ".join(f"coalesce({part}_{field}, 0)" for part in parts) + ")"
+
+    def between(one: str, other: str) -> str:
+        gap = f"try_divide({one}_amount, {one}_valued) - try_divide({other}_amount, {other}_valued)"
+        return f"coalesce(pow({gap}, 2) * {one}_valued * {other}_valued, 0)"
+
+    valued, latest = summed("valued"), ", ".join(f"{part}_latest" for part in parts)
+    pairs = " + ".join(between(*pair) for pair in combinations(parts, 2))
+    squares = f"greatest({summed('squares')} + ({pairs}) / {valued}, 0)"
     return {
-        "num_orders": orders,
-        "sum_amount": amount,
-        "avg_amount": F.try_divide(amount, valued),
-        "std_amount": deviation.otherwise(0.0),
-        "active_days": dates,
-        "last_order": F.timestamp_micros(F.greatest(*latest)),
+        "num_orders": summed("orders"),
+        "sum_amount": summed("amount"),
+        "avg_amount": f"try_divide({summed('amount')}, {valued})",
+        "std_amount": f"IF({valued} > 1, sqrt({squares} / ({valued} - 1)), 0)",
+        "active_days": summed("dates"),
+        "last_order": f"timestamp_micros(greatest({latest}))",
     }

@@ -6,7 +6,7 @@ For any number of anchors per user, ``timeline`` gives the same columns.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.times import DAY, epoch_day
@@ -37,27 +37,26 @@ def summarize_users(
     ``num_orders``, ``sum_amount``, ``avg_amount``, ``std_amount``, ``active_days``, ``last_order``.
     Spark computes only the columns that the caller goes on to use.
     """
-    time, age = F.col("event_ts"), F.col("age")
-    order_time = F.when(is_purchase() & (age >= 0), time)
+    order_time = "IF(is_order AND age >= 0, event_ts, NULL)"
     measures = [
-        F.count_if(age >= 0).alias("n_events_total"),
-        F.min(order_time).alias("first_order_ts"),
-        F.max(order_time).alias("last_order_ts"),
-        F.count_if(age < 0).alias("n_events_later"),
-        F.min(F.when(is_purchase() & (age < 0), time)).alias("next_purchase_ts"),
+        "count_if(age >= 0) AS n_events_total",
+        f"min({order_time}) AS first_order_ts",
+        f"max({order_time}) AS last_order_ts",
+        "count_if(age < 0) AS n_events_later",
+        "min(IF(is_order AND age < 0, event_ts, NULL)) AS next_purchase_ts",
     ]
     for days in windows:
         inside = _in_window(days, inclusive)
-        amount = F.when(inside, F.col("order_value"))
+        amount = f"IF({inside}, order_value, NULL)"
         measures += [
-            F.count_if(inside).alias(f"num_orders_{days}d"),
-            F.coalesce(F.sum(amount), F.lit(0.0)).alias(f"sum_amount_{days}d"),
-            F.try_divide(F.sum(amount), F.count(amount)).alias(f"avg_amount_{days}d"),
-            F.coalesce(F.stddev_samp(amount), F.lit(0.0)).alias(f"std_amount_{days}d"),
-            _count_dates(inside, days).alias(f"active_days_{days}d"),
-            F.max(F.when(inside, time)).alias(f"last_order_{days}d"),
+            f"count_if({inside}) AS num_orders_{days}d",
+            f"coalesce(sum({amount}), 0) AS sum_amount_{days}d",
+            f"try_divide(sum({amount}), count({amount})) AS avg_amount_{days}d",
+            f"coalesce(stddev_samp({amount}), 0) AS std_amount_{days}d",
+            f"{_count_dates(inside, days)} AS active_days_{days}d",
+            f"max(IF({inside}, event_ts, NULL)) AS last_order_{days}d",
         ]
-    return _with_age(anchored).groupBy(*ANCHOR_KEY).agg(*measures)
+    return _with_age(anchored).groupBy(*ANCHOR_KEY).agg(*map(F.expr, measures))
 
 
 def attach_aggregates(anchors: DataFrame, *aggregates: DataFrame) -> DataFrame:
@@ -73,61 +72,59 @@ def attach_aggregates(anchors: DataFrame, *aggregates: DataFrame) -> DataFrame:
 
 def one_row_per_window(aggregates: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Turn the suffixed columns of each window into a row with ``window_days``."""
-    measures = ("num_orders", "sum_amount", "avg_amount", "std_amount", "active_days")
     rows = [
-        F.struct(
-            F.lit(days).cast("long").alias("window_days"),
-            *(F.col(f"{measure}_{days}d").alias(measure) for measure in measures),
-            F.col(f"last_order_{days}d").alias("last_order_ts"),
-        )
+        f"""struct(
+            {days}L AS window_days, num_orders_{days}d AS num_orders,
+            sum_amount_{days}d AS sum_amount, avg_amount_{days}d AS avg_amount,
+            std_amount_{days}d AS std_amount, active_days_{days}d AS active_days,
+            last_order_{days}d AS last_order_ts)"""
         for days in windows
     ]
-    return aggregates.select(*ANCHOR_KEY, F.inline(F.array(*rows)))
+    return aggregates.select(*ANCHOR_KEY, F.inline(F.array(*map(F.expr, rows))))
 
 
 def compare_window_profiles(anchored: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Per window length, how far the strict and the inclusive window disagree over all users."""
-    per_user, rows = [], []
+    per_user, totals = [], []
     for days in windows:
         for profile in ("strict", "inclusive"):
             inside = _in_window(days, inclusive=profile == "inclusive")
             per_user += [
-                F.count_if(inside).alias(f"{profile}_orders_{days}"),
-                F.sum(F.when(inside, F.col("order_value"))).alias(f"{profile}_amount_{days}"),
+                f"count_if({inside}) AS {profile}_orders_{days}",
+                f"sum(IF({inside}, order_value, NULL)) AS {profile}_amount_{days}",
             ]
-        differs = F.col(f"strict_orders_{days}") != F.col(f"inclusive_orders_{days}")
-        totals = ("strict_orders", "inclusive_orders", "strict_amount", "inclusive_amount")
-        rows.append(
-            F.struct(
-                F.lit(days).cast("long").alias("window_days"),
-                F.count("*").alias("n_users"),
-                F.count_if(differs).alias("n_users_differing"),
-                *(F.coalesce(F.sum(f"{name}_{days}"), F.lit(0)).alias(name) for name in totals),
-            )
+        totals.append(
+            f"""struct(
+                {days}L AS window_days, count(*) AS n_users,
+                count_if(strict_orders_{days} <> inclusive_orders_{days}) AS n_users_differing,
+                coalesce(sum(strict_orders_{days}), 0) AS strict_orders,
+                coalesce(sum(inclusive_orders_{days}), 0) AS inclusive_orders,
+                coalesce(sum(strict_amount_{days}), 0) AS strict_amount,
+                coalesce(sum(inclusive_amount_{days}), 0) AS inclusive_amount)"""
         )
-    users = _with_age(anchored).groupBy("user_id").agg(*per_user)
-    return users.agg(F.array(*rows).alias("windows")).select(F.inline("windows"))
+    users = _with_age(anchored).groupBy("user_id").agg(*map(F.expr, per_user))
+    return users.agg(F.array(*map(F.expr, totals)).alias("windows")).select(F.inline("windows"))
 
 
 def _with_age(anchored: DataFrame) -> DataFrame:
     return anchored.withColumns(
         {
+            "is_order": is_purchase(),
             "age": F.unix_micros("as_of_ts") - F.unix_micros("event_ts"),
-            "dates_back": epoch_day("as_of_ts") - epoch_day("event_ts"),
+            "dates_back": (epoch_day("as_of_ts") - epoch_day("event_ts")).cast("int"),
         }
     )
 
 
-def _in_window(days: int, inclusive: bool) -> Column:
+def _in_window(days: int, inclusive: bool) -> str:
     youngest = 0 if inclusive else 1
-    return is_purchase() & F.col("age").between(youngest, youngest + days * DAY - 1)
+    return f"is_order AND age >= {youngest} AND age < {youngest + days * DAY}"
 
 
-def _count_dates(inside: Column, days: int) -> Column:
+def _count_dates(inside: str, days: int) -> str:
     """Aggregate: distinct dates in a window, kept as one bit per date so that no set is built."""
-    dates_back, counts = F.col("dates_back"), []
+    counts = []
     for start in range(0, days + 1, _WORD_BITS):
-        in_word = inside & dates_back.between(start, start + _WORD_BITS - 1)
-        bit = F.expr(f"shiftleft(1L, CAST(dates_back - {start} AS INT))")
-        counts.append(F.bit_count(F.bit_or(F.when(in_word, bit).otherwise(0))))
-    return sum(counts[1:], counts[0]).cast("long")
+        in_word = f"{inside} AND dates_back >= {start} AND dates_back < {start + _WORD_BITS}"
+        counts.append(f"bit_count(bit_or(IF({in_word}, shiftleft(1L, dates_back - {start}), 0)))")
+    return f"bigint({' + '.join(counts)})"

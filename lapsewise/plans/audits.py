@@ -13,8 +13,9 @@ from lapsewise.operators.profiling import exact_column_profile
 from lapsewise.operators.selection import with_standard_label
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
+from lapsewise.sources.reports import local_table
 from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import local_table, read_table
+from lapsewise.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +65,9 @@ def audit_saved_model(spark: SparkSession, examples_path: str, model_path: str)
     if not ChurnModel.is_saved(spark, model_path):
         logger.warning("there is no saved model at %s", model_path)
         return JobResult(local_table(spark, [], _MODEL_AUDIT_SCHEMA), {"model_found": False})
-    scores = materialize(ChurnModel.load(spark, model_path).score(examples).select("score", "label"))
+    scores = materialize(
+        ChurnModel.load(spark, model_path).score(examples).select("score", "label")
+    )
     spread, ranking = in_parallel(
         spark, lambda: score_distribution(scores).first(), lambda: roc_auc(scores).first()
     )

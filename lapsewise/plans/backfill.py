@@ -16,8 +16,9 @@ from lapsewise.operators.quantiles import grouped_quantiles
 from lapsewise.plans.events import read_events
 from lapsewise.plans.result import JobResult
 from lapsewise.sources import files
+from lapsewise.sources.parquet import microsecond_times, write_table
+from lapsewise.sources.reports import local_table
 from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import local_table, microsecond_times, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +64,9 @@ def backfill_monthly_snapshots(
             writer = snapshots.hint("rebalance", "month").write.partitionBy("month")
             writer.option("partitionOverwriteMode", "dynamic").parquet(snapshots_path, "overwrite")
         # A dynamic overwrite passes over a month without rows, which could leave a stale folder.
-        for month in set(batch) - {row.month for row in snapshots.select("month").distinct().collect()}:
+        for month in set(batch) - {
+            row.month for row in snapshots.select("month").distinct().collect()
+        }:
             write_table(local_table(spark, [], SNAPSHOT_SCHEMA), folder(month))
         record = files.join(progress_dir, files.unique_name("months") + ".json")
         files.publish_json(spark, [str(month) for month in batch], record)

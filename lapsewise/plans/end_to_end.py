@@ -13,12 +13,18 @@ from lapsewise.models.boosting import Boosting
 from lapsewise.models.churn_model import ChurnModel
 from lapsewise.operators.anchors import ANCHOR_KEY, LAST, PENULTIMATE
 from lapsewise.plans.features import build_feature_table
-from lapsewise.plans.models import CALIBRATED_MODEL, CLASSIFIER_MODEL, fit_calibrated_model, split_examples
+from lapsewise.plans.models import (
+    CALIBRATED_MODEL,
+    CLASSIFIER_MODEL,
+    fit_calibrated_model,
+    split_examples,
+)
 from lapsewise.plans.result import JobResult
 from lapsewise.plans.training_sets import TRAINING_FEATURES, TRAINING_SET, build_training_dataset
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
-from lapsewise.sources.tables import first_existing, read_table, write_table
+from lapsewise.sources.parquet import write_table
+from lapsewise.sources.tables import first_existing, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +42,9 @@ def churn_end_to_end(
     Screening, trees and calibration see only the earlier four fifths of the users. After a stop,
     the same call resumes at the first unfinished stage; another log or other settings start afresh.
     """
-    dataset_path, scores_path = (files.join(output_dir, name) for name in (TRAINING_SET, PROBABILITIES))
+    dataset_path, scores_path = (
+        files.join(output_dir, name) for name in (TRAINING_SET, PROBABILITIES)
+    )
 
     def fit_model() -> None:
         examples, split = split_examples(spark, dataset_path, "as_of_ts")
@@ -48,7 +56,9 @@ def churn_end_to_end(
         examples, split = split_examples(spark, dataset_path, "as_of_ts")
         scored = ChurnModel.load(spark, files.join(output_dir, CALIBRATED_MODEL)).score(examples)
         probability = F.col("score").alias("churn_probability")
-        write_table(scored.select(*ANCHOR_KEY, "label", split.name.alias("split"), probability), scores_path)
+        write_table(
+            scored.select(*ANCHOR_KEY, "label", split.name.alias("split"), probability), scores_path
+        )
 
     stages = {
         "features": lambda: build_feature_table(spark, events_path, output_dir, PENULTIMATE),
@@ -56,7 +66,10 @@ def churn_end_to_end(
         "model": fit_model,
         "probabilities": write_probabilities,
     }
-    inputs = {"log": files.fingerprint(spark, first_existing(spark, [events_path])), **asdict(boosting)}
+    inputs = {
+        "log": files.fingerprint(spark, first_existing(spark, [events_path])),
+        **asdict(boosting),
+    }
     ran = run_stages(spark, stages, inputs, files.join(output_dir, "_progress"))
     return JobResult(read_table(spark, scores_path), {"stages_run": ran})
 
@@ -67,7 +80,7 @@ def score_current_users(
     output_dir: str,
     boosting: Boosting = training.CLASSIFIER_BOOSTING,
 ) -> JobResult:
-    """Learn from all penultimate-event rows, then overwrite ``current_scores`` for all users as of now."""
+    """Learn from all penultimate-event rows, then overwrite ``current_scores`` for every user."""
 
     def learn() -> ChurnModel:
         build_feature_table(spark, events_path, output_dir, PENULTIMATE)
@@ -75,12 +88,16 @@ def score_current_users(
         features = files.read_json(spark, files.join(output_dir, TRAINING_FEATURES))
         return training.train_classifier(examples, features, boosting)
 
-    model, current = in_parallel(spark, learn, lambda: build_feature_table(spark, events_path, output_dir, LAST))
+    model, current = in_parallel(
+        spark, learn, lambda: build_feature_table(spark, events_path, output_dir, LAST)
+    )
     model.save(spark, files.join(output_dir, CLASSIFIER_MODEL))
     scores = model.score(current.table).select(
         *ANCHOR_KEY, "num_orders_90d", F.col("score").alias("churn_probability"), "predicted"
     )
-    return JobResult(write_table(scores, files.join(output_dir, "current_scores")), {"features": model.features})
+    return JobResult(
+        write_table(scores, files.join(output_dir, "current_scores")), {"features": model.features}
+    )
 
 
 def run_stages(

@@ -11,16 +11,17 @@ from lapsewise.errors import InputError
 from lapsewise.operators.events import (
     count_invalid_timestamps,
     drop_invalid_timestamps,
-    event_time,
     events_by_rule,
     lifetime_rollup,
     normalize_events,
     repair_timestamps,
+    unreadable_rows,
 )
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
-from lapsewise.sources.tables import microsecond_times, read_table, write_table
+from lapsewise.sources.parquet import write_table
+from lapsewise.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ def read_typed_events(spark: SparkSession, path: str, purchase_rule: Column) ->
     events = events_by_rule(
         raw, purchase_rule, user="user_id", time="ts", amount="value", keep=["event_id"]
     )
-    n_dropped = raw.where(F.col("user_id").isNull() | event_time(raw).isNull()).count()
+    n_dropped = raw.count() - events.count()
     logger.info("%s: leaving out %d row(s) without a user or a time", path, n_dropped)
     return JobResult(events, {"n_dropped": n_dropped})
 
@@ -64,21 +65,22 @@ def read_typed_events(spark: SparkSession, path: str, purchase_rule: Column) ->
 def ingest_event_feed(
     spark: SparkSession, feed_path: str, output_dir: str, time_pattern: str | None = None
 ) -> JobResult:
-    """Write a raw feed to ``events``, and its rows with unreadable times, unchanged, to ``rejected``."""
+    """Write a raw feed to ``events``, and its unreadable rows, unchanged, to ``rejected``."""
     raw = read_table(spark, feed_path, ["user_id"])
-    time = event_time(raw, time_pattern)
-    n_input, n_users_known, n_clean = raw.agg(F.count("*"), F.count("user_id"), F.count(time)).first()
-    if n_users_known < n_input:
-        raise InputError(f"{feed_path} has {n_input - n_users_known} row(s) without a user_id")
+    if n_anonymous := raw.where(F.col("user_id").isNull()).count():
+        raise InputError(f"{feed_path} has {n_anonymous} row(s) without a user_id")
+
+    def write(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+        written = write_table(rows, files.join(output_dir, name))
+        return written, written.count()
 
     events = drop_invalid_timestamps(normalize_events(raw, time_pattern)).fillna(0, ["is_purchase"])
-    with microsecond_times(spark):
-        clean, _ = in_parallel(
-            spark,
-            lambda: write_table(events, files.join(output_dir, "events")),
-            lambda: write_table(raw.where(time.isNull()), files.join(output_dir, "rejected")),
-        )
-    report = {"n_input": n_input, "n_clean": n_clean, "n_rejected": n_input - n_clean}
+    (clean, n_clean), (_, n_rejected) = in_parallel(
+        spark,
+        lambda: write(events, "events"),
+        lambda: write(unreadable_rows(raw, time_pattern), "rejected"),
+    )
+    report = {"n_clean": n_clean, "n_rejected": n_rejected}
     logger.info("ingested %s: %s", feed_path, report)
     files.write_json(spark, report, files.join(output_dir, "ingest_report.json"))
     return JobResult(clean, report)

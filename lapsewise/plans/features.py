@@ -21,7 +21,7 @@ from lapsewise.plans.events import read_anchors, read_events, report_untimed
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
-from lapsewise.sources.tables import write_table
+from lapsewise.sources.parquet import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +30,9 @@ _FLAGS = ("high_zero", "nan_heavy", "low_unique")
 
 def feature_table_name(n: int) -> str:
     """The name under which the strict table at the n-th event from the end is stored."""
-    return "user_features_" + {LAST: "last_event", PENULTIMATE: "penultimate"}.get(n, f"{n}_from_last")
+    return "user_features_" + {LAST: "last_event", PENULTIMATE: "penultimate"}.get(
+        n, f"{n}_from_last"
+    )
 
 
 def build_feature_table(
@@ -71,11 +73,13 @@ def build_feature_table(
 def build_inclusive_feature_table(
     spark: SparkSession, events_path: str, output_dir: str, with_sample: bool = False
 ) -> JobResult:
-    """Write ``user_features_inclusive`` and its metadata, which counts rows that leak the future."""
+    """Write ``user_features_inclusive`` and its metadata, which counts leaks from the future."""
     path = files.join(output_dir, "user_features_inclusive")
     table = write_table(user_features_inclusive(read_events(spark, events_path)), path)
     summary, leaks = in_parallel(
-        spark, lambda: feature_table_summary(table, INCLUSIVE_LIMITS), future_leak_check(table).first
+        spark,
+        lambda: feature_table_summary(table, INCLUSIVE_LIMITS),
+        future_leak_check(table).first,
     )
     if leaks.n_leaking:
         logger.warning("%d feature row(s) know of an order after their anchor", leaks.n_leaking)
@@ -99,8 +103,10 @@ def write_entity_sample(anchors: DataFrame, output_dir: str) -> DataFrame:
     return write_table(sample_entities(anchors), files.join(output_dir, "entity_sample"))
 
 
-def feature_table_summary(features: DataFrame, limits: SparsityLimits = STRICT_LIMITS) -> dict[str, Any]:
-    """A feature table's metadata: its size, its suspect columns in table order, and the settings."""
+def feature_table_summary(
+    features: DataFrame, limits: SparsityLimits = STRICT_LIMITS
+) -> dict[str, Any]:
+    """A feature table's metadata: its size, its suspect columns in table order, the settings."""
     columns, n_users = in_parallel(
         features.sparkSession,
         feature_diagnostics(features, limits).collect,

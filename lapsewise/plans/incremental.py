@@ -40,7 +40,9 @@ class IncrementalFeatures:
         self.features.upsert(changed, load, n_loads=number)
 
         if self.purchases.is_fragmented:
-            self.purchases.replace(self._purchases_in_reach(self.features.read(), "left").drop("as_of_ts"))
+            self.purchases.replace(
+                self._purchases_in_reach(self.features.read(), "left").drop("as_of_ts")
+            )
 
     def read(self) -> DataFrame:
         """The features, with what the latest load did to each row: inserted, updated or kept."""

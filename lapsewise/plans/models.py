@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewise.errors import TrainingError
 from lapsewise.models import training
 from lapsewise.models.boosting import Boosting
-from lapsewise.models.churn_model import ChurnModel, feature_importance
+from lapsewise.models.churn_model import FEATURE_LIST_FILE, ChurnModel, feature_importance
 from lapsewise.models.preparation import Preparation
 from lapsewise.operators import metrics
 from lapsewise.operators.events import repair_timestamps
@@ -27,8 +27,10 @@ from lapsewise.operators.splits import TemporalSplit, label_balance, temporal_sp
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
+from lapsewise.sources.parquet import write_table
+from lapsewise.sources.reports import records
 from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import read_table, records, write_table
+from lapsewise.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +75,9 @@ def prepare_features(
     """
     examples, split = split_examples(spark, examples_path, time)
     features = candidate_features(examples)
-    preparation = Preparation.fit(examples.where(split.is_train), features, impute="median", scale=scale)
+    preparation = Preparation.fit(
+        examples.where(split.is_train), features, impute="median", scale=scale
+    )
     files.write_json(spark, preparation.to_json(), files.join(output_dir, "preparation.json"))
     prepared = examples.where(F.col(time).isNotNull()).select(
         "user_id",
@@ -140,7 +144,7 @@ def train_classifier(
     time: str = EXAMPLE_TIME,
     boosting: Boosting = training.CLASSIFIER_BOOSTING,
 ) -> JobResult:
-    """Save ``classifier_model``, fitted on the training rows; returns the scored validation rows."""
+    """Save ``classifier_model``, fitted on the training rows; returns scored validation rows."""
     examples, split = split_examples(spark, examples_path, time)
     model = training.train_classifier(examples.where(split.is_train), features, boosting)
     model.save(spark, files.join(output_dir, CLASSIFIER_MODEL))
@@ -158,7 +162,9 @@ def calibrate_cross_validated(
     """Save five calibrated fold models as ``calibrated_model``; returns scored validation rows."""
     examples, split = split_examples(spark, examples_path, time)
     train = examples.where(split.is_train)
-    model = training.calibrate_by_folds(train, Preparation.fit(train, features), [time, "user_id"], boosting)
+    model = training.calibrate_by_folds(
+        train, Preparation.fit(train, features), [time, "user_id"], boosting
+    )
     model.save(spark, files.join(output_dir, CALIBRATED_MODEL))
     return JobResult(model.score(examples.where(split.is_valid)))
 
@@ -167,14 +173,20 @@ def calibrate_churn_model(
     spark: SparkSession,
     examples_path: str,
     output_dir: str,
-    saved_features: Sequence[str] | DataFrame = (),
+    saved_features: Sequence[str] | DataFrame | None = None,
     time: str = EXAMPLE_TIME,
     boosting: Boosting = training.CLASSIFIER_BOOSTING,
 ) -> JobResult:
     """Fit and calibrate a classifier on a saved feature list, less the features that are too flat.
 
-    Saves ``calibrated_model`` and ``calibration_report.json``; returns the validation scores.
+    The list defaults to that of the baseline model in ``output_dir``, and to the seven default
+    features if it matches nothing. Saves ``calibrated_model`` and ``calibration_report.json``, and
+    returns the validation scores.
     """
+    if saved_features is None:
+        baseline_list = files.join(output_dir, BASELINE_MODEL, FEATURE_LIST_FILE)
+        has_baseline = files.exists(spark, baseline_list)
+        saved_features = files.read_json(spark, baseline_list) if has_baseline else []
     examples, split = split_examples(spark, examples_path, time)
     train, listed = examples.where(split.is_train), listed_features(examples, saved_features)
     (features, dropped), profile = in_parallel(
@@ -183,7 +195,12 @@ def calibrate_churn_model(
         exact_column_profile(train, listed).collect,
     )
     for column in profile:
-        logger.info("%s: %d distinct, null share %s", column.column_name, column.n_distinct, column.null_frac)
+        logger.info(
+            "%s: %d distinct, null share %s",
+            column.column_name,
+            column.n_distinct,
+            column.null_frac,
+        )
     if not features:
         raise TrainingError(f"all features are too flat to train on: {', '.join(dropped)}")
     return fit_calibrated_model(examples, split, features, dropped, output_dir, boosting)
@@ -199,7 +216,9 @@ def fit_calibrated_model(
 ) -> JobResult:
     """Train and calibrate on the training rows, judge on the validation rows, and save both."""
     spark, valid = examples.sparkSession, examples.where(split.is_valid)
-    fit = training.train_calibrated(examples.where(split.is_train), features, [split.time, "user_id"], boosting)
+    fit = training.train_calibrated(
+        examples.where(split.is_train), features, [split.time, "user_id"], boosting
+    )
 
     def judge(model: ChurnModel) -> tuple[DataFrame, Any]:
         scores = materialize(model.score(valid).select("user_id", "label", "score"))
@@ -244,7 +263,9 @@ def cross_validate(
     return JobResult(folds, {"folds": records(folds, order="fold")})
 
 
-def score_table(spark: SparkSession, table_path: str, model_path: str, output_dir: str) -> JobResult:
+def score_table(
+    spark: SparkSession, table_path: str, model_path: str, output_dir: str
+) -> JobResult:
     """Overwrite ``predictions`` with a saved model's score and decision for every row."""
     scored = ChurnModel.load(spark, model_path).score(read_table(spark, table_path, ["user_id"]))
     predictions = scored.select("user_id", "score", "predicted")

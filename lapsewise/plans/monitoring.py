@@ -17,8 +17,10 @@ from lapsewise.plans.events import read_events
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
+from lapsewise.sources.parquet import write_table
+from lapsewise.sources.reports import write_report
 from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import read_table, write_report, write_table
+from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import VersionedTable
 
 BY_MODEL = ["model_name"]
@@ -36,7 +38,7 @@ def read_scores(spark: SparkSession, path: str, *required: str) -> DataFrame:
 def calibrate_scores(
     spark: SparkSession, scores_path: str, output_dir: str, method: Literal["sigmoid", "isotonic"]
 ) -> JobResult:
-    """Save each model's curve to ``<method>_curves``; returns every score, labelled or not, calibrated."""
+    """Save each model's curve to ``<method>_curves`` and calibrate all scores, labelled or not."""
     fit, apply = _METHODS[method]
     scores = scored_rows(read_scores(spark, scores_path))
     curves = write_table(fit(scores, BY_MODEL), files.join(output_dir, f"{method}_curves"))
@@ -44,8 +46,10 @@ def calibrate_scores(
 
 
 def recalibration_report(spark: SparkSession, scores_path: str, output_dir: str) -> JobResult:
-    """Per model, whether a curve fitted on its earlier scores lowers the Brier score of later ones."""
-    scores = drop_invalid_timestamps(usable_rows(read_scores(spark, scores_path, "scored_ts")), "scored_ts")
+    """Per model, whether a curve fitted on earlier scores lowers the Brier score of later ones."""
+    scores = drop_invalid_timestamps(
+        usable_rows(read_scores(spark, scores_path, "scored_ts")), "scored_ts"
+    )
     scores = scores.select(*BY_MODEL, "score", "label", F.unix_micros("scored_ts").alias("at"))
     cutoffs = grouped_quantiles(scores, BY_MODEL, "at", {"cutoff": TRAIN_SHARE}).drop("n_values")
     is_early = F.col("at") <= F.col("cutoff")
@@ -58,7 +62,9 @@ def recalibration_report(spark: SparkSession, scores_path: str, output_dir: str)
         (fit, apply), rows = _METHODS[method], scores.where(F.col("method") == method)
         return apply(rows, materialize(fit(rows.where(is_early), BY_MODEL)), BY_MODEL)
 
-    isotonic, sigmoid = in_parallel(spark, lambda: calibrated_by("isotonic"), lambda: calibrated_by("sigmoid"))
+    isotonic, sigmoid = in_parallel(
+        spark, lambda: calibrated_by("isotonic"), lambda: calibrated_by("sigmoid")
+    )
     report = (
         isotonic.unionByName(sigmoid)
         .groupBy(*BY_MODEL, "method")
@@ -87,7 +93,9 @@ def settle_score_outcomes(
 
     scores = settled.read()
     unlabelled = scores.where(F.col("label").isNull()).withColumn("as_of_ts", F.col("scored_ts"))
-    found, log_end = in_parallel(spark, lambda: next_purchase(events, unlabelled), lambda: latest_time(events))
+    found, log_end = in_parallel(
+        spark, lambda: next_purchase(events, unlabelled), lambda: latest_time(events)
+    )
     label = known_label(log_end).cast(scores.schema["label"].dataType)
     outcomes = materialize(unlabelled.join(found, ANCHOR_KEY, "left").withColumn("label", label))
     decided = outcomes.where(F.col("label").isNotNull()).select(*scores.columns)

@@ -23,8 +23,9 @@ from lapsewise.plans.features import feature_table_name
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
+from lapsewise.sources.parquet import write_table
 from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import first_existing, read_table, write_table
+from lapsewise.sources.tables import first_existing, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +59,9 @@ def build_training_dataset(
     if not usable:
         raise TrainingError(f"{source} has no usable feature")
 
-    dataset = dedupe_column_names(labelled.select(*ANCHOR_KEY, *map(quoted, usable), *OUTCOME_COLUMNS))
+    dataset = dedupe_column_names(
+        labelled.select(*ANCHOR_KEY, *map(quoted, usable), *OUTCOME_COLUMNS)
+    )
     write_table(dataset, files.join(output_dir, TRAINING_SET))
     if feature_table_name(PENULTIMATE) in source:
         write_table(dataset, files.join(output_dir, f"{TRAINING_SET}_penultimate"))
@@ -98,7 +101,9 @@ def training_set_summary(
         counts.first,
     )
     if not (totals.n_positive and totals.n_negative):
-        logger.warning("all labels are equal; anchors need later events, as the penultimate ones have")
+        logger.warning(
+            "all labels are equal; anchors need later events, as the penultimate ones have"
+        )
     return usable, {**totals.asDict(), "n_features": len(usable), "churn_window_days": horizon_days}
 
 
@@ -125,7 +130,9 @@ def build_feature_view_training_set(
     spark: SparkSession, anchors_path: str, snapshots_path: str, events_path: str, output_dir: str
 ) -> JobResult:
     """Write, per distinct anchor, the stored features as of then, the label and the time split."""
-    anchors, path = read_anchors(spark, anchors_path), files.join(output_dir, "feature_view_training_set")
+    anchors, path = read_anchors(spark, anchors_path), files.join(
+        output_dir, "feature_view_training_set"
+    )
     features, labels = in_parallel(
         spark,
         lambda: snapshots_as_of(anchors, read_table(spark, snapshots_path)),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators import leakage, profiling, selection
+from lapsewise.operators.columns import numeric_columns
 from lapsewise.operators.selection import candidate_features
 from lapsewise.plans import audits as jobs
 from lapsewise.plans.training_sets import TRAINING_FEATURES
@@ -20,7 +21,9 @@ def audit_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse, null-heavy and uninformative columns, under the strict and the inclusive limits."""
     n_distinct = F.when(F.col("is_numeric"), F.col("n_distinct"))
-    flags, inclusive = (limits.flags(n_distinct) for limits in (profiling.STRICT_LIMITS, profiling.INCLUSIVE_LIMITS))
+    flags, inclusive = (
+        limits.flags(n_distinct) for limits in (profiling.STRICT_LIMITS, profiling.INCLUSIVE_LIMITS)
+    )
     flags |= {f"{name}_inclusive": inclusive[name] for name in ("high_zero", "nan_heavy")}
     return profiling.exact_column_profile(data.examples(spark, data_dir)).select(
         "column_name",
@@ -38,8 +41,16 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty numeric columns that correlate most with the label, nulls counting as 0."""
+    examples = data.examples(spark, data_dir)
+    relations = leakage.label_correlations(examples, numeric_columns(examples, exclude=["label"]))
+    strongest = leakage.rank_correlations(relations).where("corr_rank IS NOT NULL")
+    return strongest.selectExpr("corr_rank", "column_name", "corr_zero_filled AS label_corr")
+
+
 def threshold_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's best one-threshold rule for the label, flagged if it is nearly always right."""
+    """Each feature's best one-threshold rule for the label, flagged if nearly always right."""
     examples = data.examples(spark, data_dir)
     return leakage.threshold_leak_scan(examples, candidate_features(examples)).drop("n_values")
 
@@ -56,7 +67,9 @@ def select_informative_features(spark: SparkSession, data_dir: str) -> DataFrame
     candidates = sorted(candidate_features(examples))
     verdicts = materialize(selection.select_informative(examples, candidates))
     selected, _ = selection.partition_features(verdicts, candidates)
-    files.write_json(spark, selected, files.join(scratch_path(spark, "selection"), TRAINING_FEATURES))
+    files.write_json(
+        spark, selected, files.join(scratch_path(spark, "selection"), TRAINING_FEATURES)
+    )
     return verdicts.drop("dropped")
 
 
@@ -79,4 +92,6 @@ def drop_low_variance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = profiling.exact_column_profile(train, features).select(
         F.col("column_name").alias("feature"), "n_distinct", "null_frac"
     )
-    return profile.join(F.broadcast(selection.drop_low_variance(train, features)), "feature").drop("dropped")
+    return profile.join(F.broadcast(selection.drop_low_variance(train, features)), "feature").drop(
+        "dropped"
+    )

@@ -40,11 +40,15 @@ AUDIT_TRAINING_SET = f"""
                    AS place
         FROM ({_PROFILE}))"""
 
+LABEL_CORRELATIONS = f"""
+    SELECT corr_rank, column_name, label_corr FROM ({AUDIT_TRAINING_SET}) WHERE corr_rank > 0"""
+
 FEATURE_DIAGNOSTICS = f"""
     SELECT column_name, null_frac, zero_frac, IF(is_numeric, n_distinct, NULL) AS n_distinct,
            is_numeric AND zero_frac > 0.95 AS high_zero, null_frac > 0.6 AS nan_heavy,
            is_numeric AND n_distinct < 2 AS low_unique,
-           is_numeric AND zero_frac > 0.9 AS high_zero_inclusive, null_frac > 0.5 AS nan_heavy_inclusive
+           is_numeric AND zero_frac > 0.9 AS high_zero_inclusive,
+           null_frac > 0.5 AS nan_heavy_inclusive
     FROM ({_PROFILE})"""
 
 THRESHOLD_LEAK_SCAN = f"""
@@ -64,10 +68,12 @@ THRESHOLD_LEAK_SCAN = f"""
                    / count(*) AS accuracy
         FROM candidates JOIN cells USING (feature) GROUP BY feature, threshold)
     SELECT feature, accuracy, threshold, direction, accuracy >= 0.995 AS is_leak FROM rules
-    QUALIFY row_number() OVER (PARTITION BY feature ORDER BY accuracy DESC, threshold, direction) = 1"""
+    QUALIFY row_number()
+        OVER (PARTITION BY feature ORDER BY accuracy DESC, threshold, direction) = 1"""
 
 SELECT_INFORMATIVE_FEATURES = f"""
-    SELECT *, IF(selected, row_number() OVER (PARTITION BY selected ORDER BY feature), NULL) AS list_order
+    SELECT *, IF(selected, row_number() OVER (PARTITION BY selected ORDER BY feature), NULL)
+                  AS list_order
     FROM (
         SELECT *, IF(bool_or(varies) OVER (), varies, n_values > 0) AS selected
         FROM (
@@ -81,9 +87,10 @@ DROP_NEAR_CONSTANT_FEATURES = f"""
 
 DROP_LEAKY_FEATURES = f"""
     SELECT feature, accuracy, correlation,
-           CASE WHEN accuracy >= 0.999 THEN 'threshold' WHEN abs(correlation) > 0.8 THEN 'correlation'
+           CASE WHEN accuracy >= 0.999 THEN 'threshold'
+                WHEN abs(correlation) > 0.8 THEN 'correlation'
                 ELSE 'keep' END AS verdict
-    FROM (SELECT feature, {_correlation("x")} AS correlation FROM ({_cells(FEATURES)}) GROUP BY feature)
+    FROM (SELECT feature, {_correlation("x")} AS correlation FROM ({_cells(FEATURES)}) GROUP BY 1)
     LEFT JOIN ({THRESHOLD_LEAK_SCAN}) USING (feature)"""
 
 DROP_LOW_VARIANCE_FEATURES = f"""

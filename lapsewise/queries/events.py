@@ -30,7 +30,7 @@ SPEND_PERCENTILES = (20, 40, 50, 60, 80, 90)
 
 
 def normalize_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A feed with text times and no purchase flag as a standard log; unreadable rows are set aside."""
+    """A feed with text times and no purchase flag as a standard log, less its unreadable rows."""
     output_dir = scratch_path(spark, "ingest")
     return jobs.ingest_event_feed(spark, data.path(data_dir, "event_feed"), output_dir).table
 

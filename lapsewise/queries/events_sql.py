@@ -39,13 +39,15 @@ FEED_LOG = f"""
     SELECT user_id, t, (order_value IS NOT NULL)::BIGINT AS is_purchase, order_value
     FROM (
         SELECT user_id, order_value,
-               coalesce({epoch_micros("digits")}, {valid_instant("wall - zone_minutes * 60000000")}) AS t
+               coalesce({epoch_micros("digits")},
+                        {valid_instant("wall - zone_minutes * 60000000")}) AS t
         FROM (
             SELECT user_id, {number("order_value")} AS order_value, trim(ts, ' ') AS text,
                    {_ISO_PARTS} AS iso,
                    IF(regexp_full_match(text, '[0-9]+'), try_cast(text AS BIGINT), NULL) AS digits,
                    epoch_us(try_cast(trim(iso['day'] || ' ' || iso['clock']) AS TIMESTAMP)) AS wall,
-                   coalesce(try_cast(iso['hours'] AS BIGINT) * 60 + try_cast(iso['minutes'] AS BIGINT), 0)
+                   coalesce(try_cast(iso['hours'] AS BIGINT) * 60
+                                + try_cast(iso['minutes'] AS BIGINT), 0)
                        * IF(iso['sign'] = '-', -1, 1) AS zone_minutes
             FROM event_feed))
     WHERE t IS NOT NULL"""

@@ -10,12 +10,17 @@ from lapsewise.operators import profiling
 from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.columns import dedupe_column_names
 from lapsewise.operators.events import lifetime_rollup
-from lapsewise.operators.feature_view import USER_STATS, latest_snapshot, point_in_time_lookup
+from lapsewise.operators.feature_view import (
+    USER_STATS,
+    latest_snapshot,
+    lookup_coverage,
+    point_in_time_lookup,
+)
 from lapsewise.plans import feature_store as jobs
 from lapsewise.plans.backfill import backfill_monthly_snapshots
 from lapsewise.queries import data_folder as data
+from lapsewise.sources.parquet import write_table
 from lapsewise.sources.scratch import scratch_path
-from lapsewise.sources.tables import write_table
 
 # Each pair of neighbours bounds one load of the serving table.
 LOAD_BOUNDS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (1, 4, 6))
@@ -30,14 +35,20 @@ def repair_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_export_into_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots with the repaired export upserted: one row per user and time."""
     export, snapshots = data.path(data_dir, "stat_exports"), data.path(data_dir, "stat_snapshots")
-    return jobs.merge_export_into_snapshots(spark, export, snapshots, scratch_path(spark, "snapshots")).table
+    return (
+        jobs.merge_export_into_snapshots(
+            spark, export, snapshots, scratch_path(spark, "snapshots")
+        ).table
+    )
 
 
 def materialize_feature_view(
     spark: SparkSession, data_dir: str, bounds: Sequence[datetime] = LOAD_BOUNDS
 ) -> DataFrame:
     """The serving table after loading each user's newest snapshot, one time range after another."""
-    serving, snapshots = jobs.ServingTable(spark, scratch_path(spark, "serving")), data.snapshots(spark, data_dir)
+    serving, snapshots = jobs.ServingTable(spark, scratch_path(spark, "serving")), data.snapshots(
+        spark, data_dir
+    )
     for start, end in pairwise(bounds):
         serving.materialize(snapshots, start, end)
     return serving.read()
@@ -49,6 +60,11 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_in_time_lookup(entities, data.snapshots(spark, data_dir))
 
 
+def feature_view_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the anchors that the view serves and those with an expired snapshot or none."""
+    return lookup_coverage(data.anchors(spark, data_dir), data.snapshots(spark, data_dir))
+
+
 def monthly_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot per recent buyer and month, made from the event log."""
     log = data.path(data_dir, "activity_log")
@@ -56,7 +72,7 @@ def monthly_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_beside_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's lifetime rollup, then their newest snapshot, whose like-named fields get a suffix."""
+    """Each user's lifetime rollup, then their newest snapshot, whose field names get a suffix."""
     newest = latest_snapshot(data.snapshots(spark, data_dir)).drop(USER_STATS.time)
     both = lifetime_rollup(data.events(spark, data_dir)).join(newest, "user_id", "left")
     return write_table(dedupe_column_names(both), scratch_path(spark, "comparison"))

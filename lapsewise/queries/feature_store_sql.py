@@ -52,6 +52,17 @@ POINT_IN_TIME_FEATURES = f"""
         ON s.user_id = e.user_id AND event_ts BETWEEN as_of_ts - INTERVAL 90 DAY AND as_of_ts
     QUALIFY row_number() OVER (PARTITION BY id {BEST_FIRST}) = 1"""
 
+FEATURE_VIEW_COVERAGE = f"""
+    SELECT date_trunc('month', make_timestamp(a))::DATE AS month, count(*) AS n_anchors,
+           count(*) FILTER (age <= 90) AS n_served, count(*) FILTER (age > 90) AS n_expired,
+           count(*) - count(age) AS n_without_snapshot, avg(age) FILTER (age <= 90) AS mean_age_days
+    FROM (
+        SELECT e.user_id, epoch_us(as_of_ts) AS a, (a - max(epoch_us(event_ts))) / {DAY} AS age
+        FROM entity_anchors e
+        LEFT JOIN stat_snapshots s ON s.user_id = e.user_id AND event_ts <= as_of_ts
+        WHERE as_of_ts IS NOT NULL GROUP BY 1, 2)
+    GROUP BY month"""
+
 MONTHLY_FEATURE_BACKFILL = f"""
     WITH log AS ({TIMED_LOG}),
     months AS (

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import number
 from lapsewise.functions.times import instant
+from lapsewise.operators import timeline
 from lapsewise.operators.anchors import ANCHOR_KEY, LAST, PENULTIMATE, with_anchor
 from lapsewise.operators.buckets import equal_width_bucket, quantile_bucket
 from lapsewise.operators.events import drop_invalid_timestamps, normalize_events
-from lapsewise.operators.timeline import trailing_aggregates
 from lapsewise.operators.windows import compare_window_profiles, one_row_per_window, window_columns
 from lapsewise.plans import features as jobs
 from lapsewise.plans.incremental import IncrementalFeatures
 from lapsewise.queries import data_folder as data
+from lapsewise.sources.reports import local_table
 from lapsewise.sources.scratch import scratch_path
-from lapsewise.sources.tables import local_table, read_table
+from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import Load
 
 SECOND_LOAD_FROM = datetime(2025, 6, 1, tzinfo=UTC)
@@ -49,7 +50,9 @@ def user_features_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_features_at_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 39-column feature table at every supplied anchor."""
     log, anchors = data.path(data_dir, "activity_log"), data.path(data_dir, "entity_anchors")
-    return jobs.build_features_at_anchors(spark, log, anchors, scratch_path(spark, "features")).table
+    return (
+        jobs.build_features_at_anchors(spark, log, anchors, scratch_path(spark, "features")).table
+    )
 
 
 def feature_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,16 +62,21 @@ def feature_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, [report], _SUMMARY_SCHEMA)
 
 
+def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event count and the first and last order through each supplied anchor."""
+    return timeline.history_summary(data.events(spark, data_dir), data.anchors(spark, data_dir))
+
+
 def trailing_windows_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase aggregates over the five windows that end just before each supplied anchor."""
     events, anchors = data.events(spark, data_dir), data.anchors(spark, data_dir)
-    return one_row_per_window(trailing_aggregates(events, anchors))
+    return one_row_per_window(timeline.trailing_aggregates(events, anchors))
 
 
 def trailing_windows_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase aggregates over the five windows that include each supplied anchor; none is null."""
     events, anchors = data.events(spark, data_dir), data.anchors(spark, data_dir)
-    windows = one_row_per_window(trailing_aggregates(events, anchors, inclusive=True))
+    windows = one_row_per_window(timeline.trailing_aggregates(events, anchors, inclusive=True))
     return windows.drop("active_days", "last_order_ts").fillna(0.0, ["avg_amount"])
 
 
@@ -88,7 +96,11 @@ def incremental_feature_refresh(
     features.load(normalize_events(log.where(~is_recent | F.isnull("received_ts"))), Load("first"))
     features.load(normalize_events(log.where(is_recent)), Load("second"))
     return features.read().select(
-        *ANCHOR_KEY, "last_order_ts", "n_events_total", *window_columns("num_orders", "sum_amount"), "action"
+        *ANCHOR_KEY,
+        "last_order_ts",
+        "n_events_total",
+        *window_columns("num_orders", "sum_amount"),
+        "action",
     )
 
 

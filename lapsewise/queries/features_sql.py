@@ -5,7 +5,8 @@ from lapsewise.queries.events_sql import DAY, TIMED_LOG, WHOLE_LOG, nth_anchor,
 WINDOWS = (7, 14, 30, 60, 90)
 
 SUPPLIED_ANCHORS = """
-    SELECT DISTINCT user_id, epoch_us(as_of_ts) AS a FROM entity_anchors WHERE as_of_ts IS NOT NULL"""
+    SELECT DISTINCT user_id, epoch_us(as_of_ts) AS a
+    FROM entity_anchors WHERE as_of_ts IS NOT NULL"""
 
 
 def per_window(template: str, separator: str = ", ") -> str:
@@ -54,8 +55,8 @@ def _bins(edges: str, include_lowest: bool) -> str:
             SELECT edge, row_number() OVER (ORDER BY edge) - 1 AS bin
             FROM (SELECT DISTINCT edge FROM ({edges}) WHERE edge IS NOT NULL)),
         rounded AS (
-            SELECT *, (digits - IF(abs(edge) < 1 AND edge <> 0, floor(log10(abs(edge))) + 1, 0))::INT
-                          AS places,
+            SELECT *, IF(abs(edge) < 1 AND edge <> 0, -floor(log10(abs(edge))) - 1, 0) AS zeros,
+                   (digits + zeros)::INT AS places,
                    round_even(edge * pow(10, places), 0) / pow(10, places) AS rounded
             FROM (SELECT *, unnest(range(3, 20)) AS digits FROM edges)),
         shown AS (
@@ -71,7 +72,9 @@ def _bins(edges: str, include_lowest: bool) -> str:
 
 
 def _quintiles(table: str, value: str) -> str:
-    edges = f"SELECT unnest(quantile_cont({value}, [0, 0.2, 0.4, 0.6, 0.8, 1])) AS edge FROM {table}"
+    edges = (
+        f"SELECT unnest(quantile_cont({value}, [0, 0.2, 0.4, 0.6, 0.8, 1])) AS edge FROM {table}"
+    )
     return _join_bins(_bins(edges, include_lowest=True), value)
 
 
@@ -84,7 +87,8 @@ def strict_features(anchors: str) -> str:
         WITH users AS ({aggregates(anchors)}),
         spend AS (
             SELECT quantile_cont(order_value, 0.9) AS big
-            FROM ({TIMED_LOG}) JOIN (SELECT user_id, max(a) AS a FROM users GROUP BY 1) USING (user_id)
+            FROM ({TIMED_LOG})
+            JOIN (SELECT user_id, max(a) AS a FROM users GROUP BY 1) USING (user_id)
             WHERE is_purchase = 1 AND t <= a),
         filled AS (
             SELECT *, coalesce(avg_amount_60d, median(avg_amount_60d) OVER ()) AS avg_order_value,
@@ -97,7 +101,8 @@ def strict_features(anchors: str) -> str:
                {per_window("num_orders_$Wd, sum_amount_$Wd, avg_amount_$Wd, std_amount_$Wd")},
                num_orders_30d - num_orders_60d AS delta_orders_30_60,
                avg_amount_7d - avg_amount_30d AS value_slope_7_30,
-               coalesce(avg_amount_7d >= (SELECT big FROM spend), false)::BIGINT AS recent_big_spender,
+               coalesce(avg_amount_7d >= (SELECT big FROM spend), false)::BIGINT
+                   AS recent_big_spender,
                sudden_drop_flag,
                num_orders_30d / (nullif(num_orders_60d, 0) + 1e-9) AS freq_ratio_30_60,
                avg_amount_7d / (nullif(avg_amount_60d, 0) + 1e-9) AS value_ratio_7_60,
@@ -132,6 +137,39 @@ USER_FEATURES_INCLUSIVE = f"""
            bin_label AS avg_amount_30d_q
     FROM filled {_quintiles("filled", "avg_amount_30d")}"""
 
+_TEXT_AND_TIMES = (
+    "as_of_ts last_order_ts first_order_ts recency_bucket avg_amount_30d_q".split()
+)
+
+FEATURE_TABLE_SUMMARY = f"""
+    WITH features AS MATERIALIZED ({USER_FEATURES_PENULTIMATE}),
+    cells AS (
+        SELECT unnest(names) AS name, unnest(range(len(names))) AS place, unnest(texts) AS text
+        FROM (
+            SELECT list_value(UNPACK(alias(COLUMNS(*)))) AS names,
+                   list_value(UNPACK(COLUMNS(*)::VARCHAR)) AS texts
+            FROM features)),
+    profile AS (
+        SELECT name, place, NOT list_contains({_TEXT_AND_TIMES}, name) AS is_numeric,
+               count(*) FILTER (try_cast(text AS DOUBLE) = 0) / count(*) AS zeros,
+               avg((text IS NULL)::INT) AS nulls, count(DISTINCT text) AS n_distinct
+        FROM cells GROUP BY name, place)
+    SELECT (SELECT count(*) FROM features) AS n_rows,
+           (SELECT count(DISTINCT user_id) FROM features) AS n_users,
+           count(*) FILTER (is_numeric) AS n_numeric,
+           coalesce(list(name ORDER BY place) FILTER (is_numeric AND zeros > 0.95), [])
+               AS high_zero,
+           coalesce(list(name ORDER BY place) FILTER (nulls > 0.6), []) AS nan_heavy,
+           coalesce(list(name ORDER BY place) FILTER (is_numeric AND n_distinct < 2), [])
+               AS low_unique,
+           {list(WINDOWS)}::BIGINT[] AS windows_days, 0.95::DOUBLE AS drop_zero_frac,
+           0.6::DOUBLE AS drop_nan_frac, 2::BIGINT AS nth_from_last
+    FROM profile"""
+
+HISTORY_SUMMARY = f"""
+    SELECT user_id, as_of_ts, n_events_total, first_order_ts, last_order_ts
+    FROM ({aggregates(SUPPLIED_ANCHORS)})"""
+
 TRAILING_WINDOWS_STRICT = f"WITH wide AS ({aggregates(SUPPLIED_ANCHORS)})" + per_window(
     """
     SELECT user_id, as_of_ts, $W::BIGINT AS window_days, num_orders_$Wd AS num_orders,
@@ -141,7 +179,9 @@ TRAILING_WINDOWS_STRICT = f"WITH wide AS ({aggregates(SUPPLIED_ANCHORS)})" + per
     " UNION ALL ",
 )
 
-TRAILING_WINDOWS_INCLUSIVE = f"WITH wide AS ({aggregates(SUPPLIED_ANCHORS, inclusive=True)})" + per_window(
+_INCLUSIVE_AGGREGATES = aggregates(SUPPLIED_ANCHORS, inclusive=True)
+
+TRAILING_WINDOWS_INCLUSIVE = f"WITH wide AS ({_INCLUSIVE_AGGREGATES})" + per_window(
     """
     SELECT user_id, as_of_ts, $W::BIGINT AS window_days, num_orders_$Wd AS num_orders,
            sum_amount_$Wd AS sum_amount, coalesce(avg_amount_$Wd, 0) AS avg_amount,
@@ -170,7 +210,8 @@ INCREMENTAL_FEATURE_REFRESH = f"""
                CASE WHEN bool_and(late) THEN 'inserted' WHEN bool_or(late) THEN 'updated'
                     ELSE 'kept' END AS action
         FROM (
-            SELECT user_id, coalesce(received_ts >= TIMESTAMPTZ '2025-06-01 00:00:00+00', false) AS late
+            SELECT user_id,
+                   coalesce(received_ts >= TIMESTAMPTZ '2025-06-01 00:00:00+00', false) AS late
             FROM activity_log WHERE event_ts IS NOT NULL)
         GROUP BY user_id)
     SELECT user_id, as_of_ts, last_order_ts, n_events_total,
@@ -193,10 +234,12 @@ _EQUAL_WIDTH_EDGES = """
            IF(step = 5, high + widening, inner_edge) AS edge
     FROM (
         SELECT min(filled_value) AS low, max(filled_value) AS high,
-               CASE WHEN low < high THEN 0 WHEN low = 0 THEN 0.001 ELSE abs(low) * 0.001 END AS widening,
+               CASE WHEN low < high THEN 0 WHEN low = 0 THEN 0.001 ELSE abs(low) * 0.001 END
+                   AS widening,
                unnest(range(6)) AS step
         FROM filled)"""
 
 SPEND_EQUAL_WIDTH_BUCKETS = f"""
     WITH filled AS ({_FILLED_SPEND})
-    SELECT * FROM filled {_join_bins(_bins(_EQUAL_WIDTH_EDGES, include_lowest=False), "filled_value")}"""
+    SELECT * FROM filled
+    {_join_bins(_bins(_EQUAL_WIDTH_EDGES, include_lowest=False), "filled_value")}"""

@@ -7,7 +7,14 @@ from lapsewise.functions.features import recency_bucket, recency_days, sudden_dr
 from lapsewise.operators.anchors import ANCHOR_KEY, PENULTIMATE
 from lapsewise.operators.events import events_by_rule, latest_time
 from lapsewise.operators.features import user_features
-from lapsewise.operators.labels import censoring_report, churn_labels, churn_rate_by, labelled_users, with_label, OUTCOME_COLUMNS
+from lapsewise.operators.labels import (
+    OUTCOME_COLUMNS,
+    censoring_report,
+    churn_labels,
+    churn_rate_by,
+    labelled_users,
+    with_label,
+)
 from lapsewise.operators.leakage import LEAK_CORRELATION, label_correlations
 from lapsewise.operators.windows import WINDOWS, window_columns
 from lapsewise.plans import training_sets as jobs
@@ -15,8 +22,9 @@ from lapsewise.plans.events import combine_logs
 from lapsewise.plans.features import build_feature_table
 from lapsewise.queries import data_folder as data
 from lapsewise.sources import files
+from lapsewise.sources.reports import local_table
 from lapsewise.sources.scratch import scratch_path
-from lapsewise.sources.tables import local_table, read_table
+from lapsewise.sources.tables import read_table
 
 PENDING_ORDER = "P"
 
@@ -80,12 +88,18 @@ def purchase_level_training_set(spark: SparkSession, data_dir: str) -> DataFrame
 
 def feature_view_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training row at every supplied anchor, with the stored features that were valid then."""
-    inputs = (data.path(data_dir, name) for name in ("entity_anchors", "stat_snapshots", "activity_log"))
-    return jobs.build_feature_view_training_set(spark, *inputs, scratch_path(spark, "training-set")).table
+    inputs = (
+        data.path(data_dir, name) for name in ("entity_anchors", "stat_snapshots", "activity_log")
+    )
+    return (
+        jobs.build_feature_view_training_set(
+            spark, *inputs, scratch_path(spark, "training-set")
+        ).table
+    )
 
 
 def label_censoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn rate at five horizons, and the churn labels that the log is too short to confirm."""
+    """The churn rate at five horizons, and the labels that the log is too short to confirm."""
     events = data.events(spark, data_dir)
     return censoring_report(labelled_users(events), latest_time(events), horizons=WINDOWS)
 

@@ -15,6 +15,7 @@ LOG_END = "(SELECT max(epoch_us(event_ts)) FROM activity_log)"
 
 _OUTCOME = "next_purchase_ts, days_to_next, label"
 _USERS = aggregates(nth_anchor(2))
+_PURCHASES = f"{TIMED_LOG} AND is_purchase = 1"
 
 _NUMERIC_FEATURES = sorted(
     f"""recency_days n_events_total pct_active_60d
@@ -36,11 +37,14 @@ COMBINED_LOG_CHURN_LABELS = f"""
     SELECT user_id, as_of_ts, n_events_total, num_orders_30d, sum_amount_30d, label
     FROM ({aggregates(nth_anchor(2), f"{TIMED_LOG} UNION ALL {FEED_LOG}")})"""
 
-CHURN_LABELS_AT_ANCHORS = f"SELECT user_id, as_of_ts, {_OUTCOME} FROM ({aggregates(SUPPLIED_ANCHORS)})"
+CHURN_LABELS_AT_ANCHORS = (
+    f"SELECT user_id, as_of_ts, {_OUTCOME} FROM ({aggregates(SUPPLIED_ANCHORS)})"
+)
 
 BUILD_TRAINING_DATASET = f"""
     SELECT user_id, as_of_ts, {", ".join(_NUMERIC_FEATURES)}, {_OUTCOME}
-    FROM ({USER_FEATURES_PENULTIMATE}) JOIN (SELECT user_id, {_OUTCOME} FROM ({_USERS})) USING (user_id)"""
+    FROM ({USER_FEATURES_PENULTIMATE})
+    JOIN (SELECT user_id, {_OUTCOME} FROM ({_USERS})) USING (user_id)"""
 
 TRAINING_SET_SUMMARY = f"""
     SELECT n_rows,
@@ -50,13 +54,14 @@ TRAINING_SET_SUMMARY = f"""
     FROM (
         SELECT count(*) AS n_rows, count(*) FILTER (label = 1) AS n_positive,
                count(*) - count(next_purchase_ts) AS n_no_next,
-               [{", ".join(f"count(DISTINCT {name})" for name in _NUMERIC_FEATURES)}] AS distinct_counts
+               [{", ".join(f"count(DISTINCT {name})" for name in _NUMERIC_FEATURES)}]
+                   AS distinct_counts
         FROM ({BUILD_TRAINING_DATASET}))"""
 
 PURCHASE_LEVEL_TRAINING_SET = f"""
     SELECT user_id, as_of_ts, {per_window("num_orders_$Wd, avg_amount_$Wd")},
            pct_active_60d, days_to_next, label
-    FROM ({aggregates("SELECT DISTINCT user_id, t AS a FROM log WHERE is_purchase = 1", f"{TIMED_LOG} AND is_purchase = 1")})"""
+    FROM ({aggregates("SELECT DISTINCT user_id, t AS a FROM log", _PURCHASES)})"""
 
 FEATURE_VIEW_TRAINING_SET = f"""
     SELECT DISTINCT user_id, as_of_ts, {FIELDS}, label,
@@ -77,7 +82,8 @@ LABEL_CENSORING_REPORT = f"WITH users AS ({_USERS})" + per_window(
 )
 
 CHURN_RATE_BY_RECENCY = f"""
-    SELECT {recency_bucket("recency_days")} AS recency_bucket, sudden_drop_flag, count(*) AS n_users,
+    SELECT {recency_bucket("recency_days")} AS recency_bucket, sudden_drop_flag,
+           count(*) AS n_users,
            sum(label)::BIGINT AS n_churned, avg(label) AS churn_rate
     FROM ({_USERS}) GROUP BY 1, 2"""
 
@@ -88,5 +94,10 @@ OUTCOME_LEAK_AUDIT = f"WITH users AS ({_USERS})" + " UNION ALL ".join(
            {number(f"corr({name}, label)")} AS corr_present,
            coalesce(abs(corr_present) > 0.8, false) AS suspect
     FROM users"""
-    for name in ("n_events_total", "recency_days", "days_to_next", *per_window("num_orders_$Wd", " ").split())
+    for name in (
+        "n_events_total",
+        "recency_days",
+        "days_to_next",
+        *per_window("num_orders_$Wd", " ").split(),
+    )
 )

@@ -9,8 +9,8 @@ from lapsewise.plans import models as jobs
 from lapsewise.plans.result import JobResult
 from lapsewise.queries import data_folder as data
 from lapsewise.sources import files
+from lapsewise.sources.reports import local_table
 from lapsewise.sources.scratch import scratch_path
-from lapsewise.sources.tables import local_table
 
 _LOSS_CURVE_SCHEMA = """
     boost_round long, n_train long, n_valid long, train_loss double, valid_loss double,
@@ -43,7 +43,9 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
             "valid_loss": valid_loss,
             "is_best": size == report["best_size"],
         }
-        for size, (train_loss, valid_loss) in enumerate(zip(report["loss"]["train"], report["loss"]["valid"]), 1)
+        for size, (train_loss, valid_loss) in enumerate(
+            zip(report["loss"]["train"], report["loss"]["valid"]), 1
+        )
     ]
     return local_table(spark, rows, _LOSS_CURVE_SCHEMA)
 
@@ -68,7 +70,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation probabilities from a classifier on the default features, without early stopping."""
+    """Validation probabilities from a classifier on the default features, with all its trees."""
     examples, output_dir = data.path(data_dir, "churn_examples"), scratch_path(spark, "model")
     return jobs.train_classifier(spark, examples, output_dir).table.select(
         "user_id", "label", F.col("score").alias("churn_probability"), "predicted"
@@ -78,7 +80,9 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on a classifier that is fitted on the saved feature list and then calibrated."""
     examples, output_dir = data.path(data_dir, "churn_examples"), scratch_path(spark, "model")
-    calibrated = jobs.calibrate_churn_model(spark, examples, output_dir, data.feature_list(spark, data_dir))
+    calibrated = jobs.calibrate_churn_model(
+        spark, examples, output_dir, data.feature_list(spark, data_dir)
+    )
     return local_table(spark, [calibrated.report], _CALIBRATION_SCHEMA)
 
 

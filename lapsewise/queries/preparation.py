@@ -21,7 +21,9 @@ _TIME_ORDER = [EXAMPLE_TIME, "user_id"]
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's side of the time cutoff that leaves the latest fifth for validation."""
     examples, split = split_examples(spark, data.path(data_dir, "churn_examples"))
-    return examples.select("user_id", split.name.alias("split"), instant(split.cutoff_time).alias("cutoff_ts"))
+    return examples.select(
+        "user_id", split.name.alias("split"), instant(split.cutoff_time).alias("cutoff_ts")
+    )
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +37,14 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     train = data.training_rows(spark, data_dir)
     holdout = splits.stratified_split(train)
     logger.info("holding out %s and keeping %s", holdout.held_out, holdout.rest)
-    quota = F.when(F.col("label") == 1, holdout.held_out.positives).otherwise(holdout.held_out.negatives)
+    quota = F.when(F.col("label") == 1, holdout.held_out.positives).otherwise(
+        holdout.held_out.negatives
+    )
     return train.select(
-        "user_id", "label", quota.cast("long").alias("class_quota"), holdout.is_held_out.alias("held_out")
+        "user_id",
+        "label",
+        quota.cast("long").alias("class_quota"),
+        holdout.is_held_out.alias("held_out"),
     )
 
 
@@ -54,7 +61,7 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each example's label and input values, in the order of a saved list that may be out of date."""
+    """Each example's label and input values, in the order of a saved list that may be stale."""
     examples = read_table(spark, data.path(data_dir, "churn_examples"), ["user_id"])
     examples = selection.with_standard_label(examples)
     features = selection.listed_features(examples, data.feature_list(spark, data_dir))

@@ -13,9 +13,10 @@ FEATURES = """
 
 
 def cutoff(times: str) -> str:
-    """The 0.8 quantile of a query's column ``t``, in fifths of a microsecond so that it is exact."""
+    """The exact 0.8 quantile of a query's column ``t``, in fifths of a microsecond."""
     return f"""(
-        SELECT 5 * times[fifths // 5 + 1] + (times[(fifths + 4) // 5 + 1] - times[fifths // 5 + 1]) * (fifths % 5)
+        SELECT 5 * times[fifths // 5 + 1]
+               + (times[(fifths + 4) // 5 + 1] - times[fifths // 5 + 1]) * (fifths % 5)
         FROM (
             SELECT list(t ORDER BY t) AS times, 4 * (count(*) - 1) AS fifths
             FROM ({times}) WHERE t IS NOT NULL))"""
@@ -31,7 +32,8 @@ SPLIT_EXAMPLES = f"""
 TRAINING_ROWS = f"SELECT * FROM ({SPLIT_EXAMPLES}) WHERE split = 'train'"
 
 TEMPORAL_SPLIT = f"""
-    SELECT user_id, split, make_timestamp(({_CUTOFF} + 2) // 5) AS cutoff_ts FROM ({SPLIT_EXAMPLES})"""
+    SELECT user_id, split, make_timestamp(({_CUTOFF} + 2) // 5) AS cutoff_ts
+    FROM ({SPLIT_EXAMPLES})"""
 
 LABEL_BALANCE = f"WITH examples AS ({SPLIT_EXAMPLES})" + " UNION ALL ".join(
     f"""
@@ -46,7 +48,8 @@ STRATIFIED_FOLDS = f"""
     WITH train AS ({TRAINING_ROWS}),
     leader AS (SELECT label FROM train ORDER BY event_timestamp, user_id LIMIT 1),
     dealt AS (
-        SELECT label, (row_number() OVER (ORDER BY label <> (SELECT label FROM leader)) - 1) % 5 AS fold
+        SELECT label,
+               (row_number() OVER (ORDER BY label <> (SELECT label FROM leader)) - 1) % 5 AS fold
         FROM train)
     SELECT user_id, label, fold
     FROM (
@@ -56,12 +59,14 @@ STRATIFIED_FOLDS = f"""
         USING (label, place)"""
 
 TIME_SERIES_FOLDS = """
-    SELECT fold, user_id, row_position, IF(row_position < n - (5 - fold) * m, 'train', 'test') AS role
+    SELECT fold, user_id, row_position,
+           IF(row_position < n - (5 - fold) * m, 'train', 'test') AS role
     FROM (
         SELECT *, n // 6 AS m, unnest(range(5)) AS fold
         FROM (
             SELECT user_id, count(*) OVER () AS n,
-                   row_number() OVER (ORDER BY event_timestamp NULLS LAST, user_id) - 1 AS row_position
+                   row_number() OVER (ORDER BY event_timestamp NULLS LAST, user_id) - 1
+                       AS row_position
             FROM churn_examples))
     WHERE m > 0 AND row_position < n - (4 - fold) * m"""
 
@@ -81,12 +86,15 @@ MODEL_FRAME = f"""
 
 def _imputed(name: str) -> str:
     median = f"median({number(name)}) FILTER (split = 'train') OVER ()"
-    return f"coalesce({number(name)}, {'0' if name[:4] in ('num_', 'pct_') else median}, 0) AS {name}"
+    return (
+        f"coalesce({number(name)}, {'0' if name[:4] in ('num_', 'pct_') else median}, 0) AS {name}"
+    )
 
 
 def _scaled(name: str) -> str:
     q25, median, q75 = (
-        f"(SELECT quantile_cont({name}, {q}) FROM filled WHERE split = 'train')" for q in (0.25, 0.5, 0.75)
+        f"(SELECT quantile_cont({name}, {q}) FROM filled WHERE split = 'train')"
+        for q in (0.25, 0.5, 0.75)
     )
     return f"({name} - {median}) / coalesce(nullif({q75} - {q25}, 0), 1) AS {name}"
 

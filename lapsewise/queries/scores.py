@@ -49,7 +49,9 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's churn rate, AUC, accuracy and Brier score per UTC month."""
     scores = drop_invalid_timestamps(data.scores(spark, data_dir), "scored_ts")
-    return metrics.model_quality(scores.withColumn("month", utc_month("scored_ts")), [*BY_MODEL, "month"])
+    return metrics.model_quality(
+        scores.withColumn("month", utc_month("scored_ts")), [*BY_MODEL, "month"]
+    )
 
 
 def calibrate_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ USABLE_SCORES = """
     FROM score_log WHERE label IN (0, 1) AND NOT isnan(score)"""
 
 DECISION_COUNTS = """
-    count(*) FILTER (label = 0 AND predicted = 0) AS tn, count(*) FILTER (label = 0 AND predicted = 1) AS fp,
-    count(*) FILTER (label = 1 AND predicted = 0) AS fn, count(*) FILTER (label = 1 AND predicted = 1) AS tp"""
+    count(*) FILTER (label = 0 AND predicted = 0) AS tn,
+    count(*) FILTER (label = 0 AND predicted = 1) AS fp,
+    count(*) FILTER (label = 1 AND predicted = 0) AS fn,
+    count(*) FILTER (label = 1 AND predicted = 1) AS tp"""
 
 # The Mann-Whitney statistic, from each row's mean rank among its ties.
 _AUC = """
@@ -50,7 +52,8 @@ CLASSIFICATION_REPORT = f"""
     FROM classes GROUP BY model_name
     UNION ALL
     SELECT model_name, 'weighted', sum("precision" * support) / sum(support),
-           sum(recall * support) / sum(support), sum(f1 * support) / sum(support), sum(support)::BIGINT
+           sum(recall * support) / sum(support), sum(f1 * support) / sum(support),
+           sum(support)::BIGINT
     FROM classes GROUP BY model_name"""
 
 BRIER_SCORE = f"""
@@ -80,9 +83,11 @@ MONTHLY_MODEL_QUALITY = f"""
 
 SETTLE_SCORE_OUTCOMES = f"""
     SELECT score_id, make_timestamp(bought) AS next_purchase_ts,
-           CASE WHEN bought <= deadline THEN 0 WHEN deadline <= {LOG_END} THEN 1 END::BIGINT AS label
+           CASE WHEN bought <= deadline THEN 0 WHEN deadline <= {LOG_END} THEN 1 END::BIGINT
+               AS label
     FROM (
-        SELECT score_id, epoch_us(scored_ts) + 30 * {DAY} AS deadline, min(epoch_us(event_ts)) AS bought
+        SELECT score_id, epoch_us(scored_ts) + 30 * {DAY} AS deadline,
+               min(epoch_us(event_ts)) AS bought
         FROM score_log s LEFT JOIN (SELECT * FROM activity_log WHERE is_purchase = 1) e
             ON e.user_id = s.user_id AND event_ts > scored_ts
         WHERE s.label IS NULL GROUP BY 1, 2)"""

@@ -43,14 +43,18 @@ def stream_ingest_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lifetime_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the all-time purchase count, mean amount and latest event."""
     path = scratch_path(spark, "rollup")
-    events.maintain_lifetime_rollup(spark, data.path(data_dir, "activity_log"), path).awaitTermination()
+    events.maintain_lifetime_rollup(
+        spark, data.path(data_dir, "activity_log"), path
+    ).awaitTermination()
     return VersionedTable(spark, path).read()
 
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's trailing-window features at their latest event."""
     path = scratch_path(spark, "features")
-    events.maintain_user_features(spark, data.path(data_dir, "activity_log"), path).awaitTermination()
+    events.maintain_user_features(
+        spark, data.path(data_dir, "activity_log"), path
+    ).awaitTermination()
     return IncrementalFeatures(spark, path).read().select(
         *ANCHOR_KEY,
         recency_days().alias("recency_days"),
@@ -71,20 +75,26 @@ def stream_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a buyer went 30 days without a purchase, and when they returned."""
     path = scratch_path(spark, "alerts")
-    alerts.maintain_lapse_alerts(spark, data.path(data_dir, "activity_log"), path).awaitTermination()
+    alerts.maintain_lapse_alerts(
+        spark, data.path(data_dir, "activity_log"), path
+    ).awaitTermination()
     return alerts.LapseAlerts(spark, path).read()
 
 
 def stream_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest snapshot, marked if it has expired."""
     path = scratch_path(spark, "serving")
-    serving.maintain_serving_table(spark, data.path(data_dir, "stat_snapshots"), path).awaitTermination()
+    serving.maintain_serving_table(
+        spark, data.path(data_dir, "stat_snapshots"), path
+    ).awaitTermination()
     return ServingTable(spark, path).read_with_expiry()
 
 
 def stream_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity row with the features that were valid at its time, and their age."""
-    anchors, snapshots = data.path(data_dir, "entity_anchors"), data.path(data_dir, "stat_snapshots")
+    anchors, snapshots = data.path(data_dir, "entity_anchors"), data.path(
+        data_dir, "stat_snapshots"
+    )
     path = scratch_path(spark, "lookup")
     serving.look_up_features(spark, anchors, snapshots, path).awaitTermination()
     return VersionedTable(spark, path).read().drop("snapshot_ts")

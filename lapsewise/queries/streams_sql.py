@@ -16,7 +16,8 @@ CURRENT_USER_FEATURES = f"""
     FROM ({aggregates(nth_anchor(1))})"""
 
 DECIDED_CHURN_LABELS = f"""
-    SELECT user_id, as_of_ts, IF(label = 0, next_purchase_ts, as_of_ts + INTERVAL 30 DAY) AS decided_ts,
+    SELECT user_id, as_of_ts,
+           IF(label = 0, next_purchase_ts, as_of_ts + INTERVAL 30 DAY) AS decided_ts,
            label
     FROM ({CHURN_LABELS_AT_ANCHORS}) WHERE epoch_us(decided_ts) <= {LOG_END}"""
 

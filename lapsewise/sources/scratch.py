@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.sources import files
-from lapsewise.sources.tables import write_table
+from lapsewise.sources.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 100_000

@@ -1,22 +1,14 @@
-"""Parquet tables and JSON reports."""
+"""Finding and opening a job's input tables."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
-from typing import Any
-from urllib.parse import unquote, urlsplit
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from lapsewise.errors import InputError
-from lapsewise.functions.numbers import floor_div, quoted
 from lapsewise.operators.columns import require_columns
-from lapsewise.session import session_setting
 from lapsewise.sources import files
+from lapsewise.sources.parquet import read_parquet
+from lapsewise.sources.versioned import VersionedTable
 
 
 def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -29,75 +21,11 @@ def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
 def read_table(
     spark: SparkSession, paths: str | Sequence[str], required: Sequence[str] = ()
 ) -> DataFrame:
-    """Read the first of the Parquet paths that exists, and check its required columns."""
+    """Read the first path that exists, plain Parquet or versioned, and check required columns."""
     path = first_existing(spark, paths if isinstance(paths, list | tuple) else [paths])
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException as error:
-        if "TIMESTAMP(NANOS" not in str(error):
-            raise
-        table = _read_nanosecond_table(spark, path)
+    if not files.is_file(spark, path) and (versioned := VersionedTable(spark, path)).exists:
+        table = versioned.read()
+    else:
+        table = read_parquet(spark, path)
     require_columns(table, required, source=path)
     return table
-
-
-def write_table(table: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table, with times as UTC microseconds, and return what was written.
-
-    Refuses a path that ``table`` reads from: Spark would clear it before reading it.
-    """
-    spark, path = table.sparkSession, str(path)
-    if files.exists(spark, path) and _reads_from(table, path):
-        raise InputError(f"cannot overwrite {path} with rows that are read from it")
-    with microsecond_times(spark):
-        table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
-def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Overwrite a folder of JSON lines, nulls spelt out, and return what was written."""
-    report.write.json(str(path), mode="overwrite", ignoreNullFields=False)
-    return report.sparkSession.read.schema(report.schema).json(str(path))
-
-
-def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A handful of records, such as one per column, as a DataFrame of known size."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
-
-
-def records(report: DataFrame, order: str | None = None) -> list[dict[str, Any]]:
-    """The rows of a report whose size does not depend on the data, ready to be written as JSON."""
-    rows = [row.asDict() for row in report.collect()]
-    return sorted(rows, key=lambda row: row[order]) if order else rows
-
-
-def microsecond_times(spark: SparkSession) -> AbstractContextManager[None]:
-    """Make Parquet writers store standard UTC timestamps instead of the legacy INT96 form."""
-    return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-
-
-def _reads_from(table: DataFrame, path: str) -> bool:
-    def place(uri: str) -> str:
-        parts = urlsplit(uri)
-        return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
-
-    target = place(files.absolute_uri(table.sparkSession, path))
-    return any(place(source).startswith(target) for source in table.inputFiles())
-
-
-def _read_nanosecond_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table with nanosecond times, as pandas writes them, cutting them to microseconds.
-
-    Spark reads such columns only as plain integers, so a file footer has to say which they are.
-    The setting stays on because the scan runs later.
-    """
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    table = spark.read.parquet(path)
-    system, location = files.locate(spark, unquote(table.inputFiles()[0]))
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-    fields = reader.readFooter(system.getConf(), location).getFileMetaData().getSchema().getFields()
-    names = [field.getName() for field in fields if "TIMESTAMP(NANOS" in field.toString()]
-    return table.withColumns(
-        {name: F.timestamp_micros(floor_div(F.col(quoted(name)), 1000)) for name in names}
-    )

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from lapsewise.errors import InputError
 from lapsewise.sources import files
-from lapsewise.sources.tables import write_table
+from lapsewise.sources.parquet import write_table
 
 MAX_PARTS = 16
 
@@ -30,13 +30,15 @@ class Load(NamedTuple):
 
 
 class VersionedTable:
-    """The newest published state of the table at ``path``. With ``keys`` it holds one row per key."""
+    """The newest published state of the table at ``path``. With ``keys``, each key has one row."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark, self.path = spark, str(path)
         self.version = self._newest_version()
         empty = {"keys": list(keys), "parts": [], "loads": {}, "properties": {}}
-        self._manifest = files.read_json(spark, self._manifest_path(self.version)) if self.version else empty
+        self._manifest = (
+            files.read_json(spark, self._manifest_path(self.version)) if self.version else empty
+        )
 
     @property
     def exists(self) -> bool:
@@ -75,7 +77,9 @@ class VersionedTable:
         )
         newest_first = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
         changed = changes.withColumn("_age", newest_first).where(f"_age = 1 AND {_DELETED} IS NULL")
-        untouched = self.spark.read.schema(schema).parquet(base).join(changes, self.keys, "left_anti")
+        untouched = (
+            self.spark.read.schema(schema).parquet(base).join(changes, self.keys, "left_anti")
+        )
         return untouched.unionByName(changed.drop("_age", _DELETED)).select(*schema.names)
 
     def replace(self, rows: DataFrame, load: Load | None = None, **properties: Any) -> None:
@@ -111,7 +115,10 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written parts, which may be removed once no reader needs them."""
-        names = set(files.list_names(self.spark, self.path)) - {"_versions", *self._manifest["parts"]}
+        names = set(files.list_names(self.spark, self.path)) - {
+            "_versions",
+            *self._manifest["parts"],
+        }
         return [files.join(self.path, name) for name in sorted(names) if name.startswith("part-")]
 
     def _commit(
@@ -127,7 +134,9 @@ class VersionedTable:
         if kept_parts:
             stored = StructType.fromJson(self._manifest["schema"])
             if {f.simpleString() for f in stored} != {f.simpleString() for f in schema}:
-                raise InputError(f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}")
+                raise InputError(
+                    f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}"
+                )
             schema = stored
         part = files.unique_name(f"part-{self.version + 1:010d}")
         write_table(rows, files.join(self.path, part))

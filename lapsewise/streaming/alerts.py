@@ -19,12 +19,15 @@ class LapseAlerts:
     """One alert per purchase that no other follows within the horizon.
 
     Time is cut into periods as long as the horizon. No lapse fits inside a period, so only each
-    period's first and last purchase are remembered, and even the busiest user has a few rows a year.
+    period's first and last purchase are remembered, and even the busiest user has a few rows a
+    year.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon_days: int = CHURN_HORIZON_DAYS):
         self.horizon_days = horizon_days
-        self.alerts = VersionedTable(spark, files.join(path, "alerts"), ["user_id", "last_order_ts"])
+        self.alerts = VersionedTable(
+            spark, files.join(path, "alerts"), ["user_id", "last_order_ts"]
+        )
         self.periods = VersionedTable(spark, files.join(path, "periods"))
 
     def load(self, events: DataFrame, load: Load) -> None:
@@ -47,7 +50,9 @@ class LapseAlerts:
             return
 
         previous_clock = instant(self.alerts.properties["clock"])
-        now_due = periods.where(add_days("last_order_ts", self.horizon_days).between(previous_clock, instant(clock)))
+        now_due = periods.where(
+            add_days("last_order_ts", self.horizon_days).between(previous_clock, instant(clock))
+        )
         users = materialize(orders.select("user_id").union(now_due.select("user_id")).distinct())
         current = materialize(self._lapses(periods.join(users, "user_id", "left_semi"), clock))
         stored = self.alerts.read().join(users, "user_id", "left_semi")
@@ -55,7 +60,7 @@ class LapseAlerts:
         self.alerts.upsert(current.subtract(stored), load, deletions=withdrawn, clock=clock)
 
     def read(self) -> DataFrame:
-        """``user_id``, ``last_order_ts``, ``lapsed_ts`` and, once they buy again, ``returned_ts``."""
+        """``user_id``, ``last_order_ts``, ``lapsed_ts`` and, after a return, ``returned_ts``."""
         return self.alerts.read()
 
     def _lapses(self, periods: DataFrame, clock: int | None) -> DataFrame:
@@ -80,5 +85,6 @@ def maintain_lapse_alerts(
 
 def _merge_periods(periods: DataFrame) -> DataFrame:
     return periods.groupBy("user_id", "period").agg(
-        F.min("first_order_ts").alias("first_order_ts"), F.max("last_order_ts").alias("last_order_ts")
+        F.min("first_order_ts").alias("first_order_ts"),
+        F.max("last_order_ts").alias("last_order_ts"),
     )

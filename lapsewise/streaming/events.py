@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewise.functions.times import utc_date
-from lapsewise.operators.events import drop_invalid_timestamps, event_time, lifetime_rollup, normalize_events
+from lapsewise.operators.events import (
+    drop_invalid_timestamps,
+    lifetime_rollup,
+    normalize_events,
+    unreadable_rows,
+)
 from lapsewise.plans.incremental import IncrementalFeatures
 from lapsewise.sources.versioned import VersionedTable
 from lapsewise.streaming import io
@@ -15,14 +20,14 @@ from lapsewise.streaming.io import CATCH_UP, Pace
 def ingest_event_feed(
     spark: SparkSession, feed_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append clean events to ``events``, and rows with unreadable times, unchanged, to ``rejected``.
+    """Append clean events to ``events``, and unreadable rows, unchanged, to ``rejected``.
 
     The second query reports each batch's ``n_rows`` as the observed metric ``rejected``.
     """
     raw = io.arriving_files(spark, feed_dir, io.FEED_SCHEMA, pace)
     clean = drop_invalid_timestamps(normalize_events(raw))
     clean = clean.withColumn("event_day", utc_date("event_ts"))
-    rejected = raw.where(event_time(raw).isNull()).observe("rejected", F.count("*").alias("n_rows"))
+    rejected = unreadable_rows(raw).observe("rejected", F.count("*").alias("n_rows"))
     return (
         io.append_to_parquet(clean, output_dir, "events", pace),
         io.append_to_parquet(rejected, output_dir, "rejected", pace),

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from lapsewise.operators.events import latest_time
 from lapsewise.sources import files
-from lapsewise.sources.tables import first_existing, microsecond_times
+from lapsewise.sources.parquet import microsecond_times
+from lapsewise.sources.tables import first_existing
 from lapsewise.sources.versioned import Load, VersionedTable
 
 # The declared schemas of arriving files. Further columns in a file are ignored.
@@ -34,7 +35,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def arriving_files(spark: SparkSession, path: str, schema: StructType | str, pace: Pace) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, path: str, schema: StructType | str, pace: Pace
+) -> DataFrame:
     """A stream of the Parquet files in a folder, or of a single file."""
     path = first_existing(spark, [path])
     if files.is_file(spark, path):
@@ -50,7 +53,9 @@ def arriving_files(spark: SparkSession, path: str, schema: StructType | str, pac
 def append_to_parquet(stream: DataFrame, output_dir: str, name: str, pace: Pace) -> StreamingQuery:
     """Append a stream exactly once to the Parquet table ``name`` in the output folder."""
     with microsecond_times(stream.sparkSession):
-        return _writer(stream, output_dir, name, pace).start(files.join(output_dir, name), "parquet")
+        return _writer(stream, output_dir, name, pace).start(
+            files.join(output_dir, name), "parquet"
+        )
 
 
 def upsert_aggregate(aggregate: DataFrame, table: VersionedTable, pace: Pace) -> StreamingQuery:
@@ -68,13 +73,15 @@ def for_each_batch(
 
 
 def advance_clock(table: VersionedTable, events: DataFrame) -> int | None:
-    """The latest event time so far, in epoch microseconds: the table's ``clock`` or a later event."""
+    """The latest event time so far, in epoch microseconds: the table's ``clock`` or a later one."""
     times = (table.properties.get("clock"), latest_time(events))
     return max((time for time in times if time is not None), default=None)
 
 
 def _writer(stream: DataFrame, output_dir: str, name: str, pace: Pace) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", files.join(output_dir, "_checkpoints", name))
+    writer = stream.writeStream.option(
+        "checkpointLocation", files.join(output_dir, "_checkpoints", name)
+    )
     if pace.interval:
         return writer.trigger(processingTime=pace.interval)
     return writer.trigger(availableNow=True)

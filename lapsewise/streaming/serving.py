@@ -26,13 +26,19 @@ def maintain_serving_table(
     """Keep a ``ServingTable`` current. A replayed or late snapshot never replaces a newer one."""
     serving = ServingTable(spark, table_path, view)
     snapshots = io.arriving_files(spark, snapshots_dir, view.schema, pace)
-    return io.for_each_batch(snapshots, lambda batch, _: serving.materialize(batch), table_path, pace)
+    return io.for_each_batch(
+        snapshots, lambda batch, _: serving.materialize(batch), table_path, pace
+    )
 
 
 def look_up_features(
-    spark: SparkSession, anchors_dir: str, snapshots_path: str, table_path: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    anchors_dir: str,
+    snapshots_path: str,
+    table_path: str,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Append entity rows to a ``VersionedTable`` with their features and the features' ``age_days``."""
+    """Append entity rows to a ``VersionedTable`` with their features and those features' age."""
     snapshots, enriched = read_table(spark, snapshots_path), VersionedTable(spark, table_path)
     USER_STATS.check(snapshots)
 
@@ -53,8 +59,12 @@ def score_rows(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Append a saved model's ``score`` and decision for every arriving row to ``predictions``."""
-    scored = ChurnModel.load(spark, model_path).score(io.arriving_files(spark, rows_dir, schema, pace))
-    return io.append_to_parquet(scored.select("user_id", "score", "predicted"), output_dir, "predictions", pace)
+    scored = ChurnModel.load(spark, model_path).score(
+        io.arriving_files(spark, rows_dir, schema, pace)
+    )
+    return io.append_to_parquet(
+        scored.select("user_id", "score", "predicted"), output_dir, "predictions", pace
+    )
 
 
 def maintain_model_quality(

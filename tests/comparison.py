@@ -13,7 +13,9 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             source = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{source}')")
+            connection.execute(
+                f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{source}')"
+            )
         return pa.table(connection.sql(sql))
 
 
