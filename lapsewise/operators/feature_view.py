@@ -46,8 +46,8 @@ class FeatureView:
         """Fail unless the source has the view's columns in the view's types."""
         require_columns(source, self.schema.names, source=f"the source of view {self.name}")
         for declared in self.schema:
-            found = source.schema[declared.name].dataType
-            if found != declared.dataType:
+            found = source.schema[declared.name]
+            if found.dataType != declared.dataType:
                 raise InputError(
                     f"view {self.name} declares {declared.simpleString()},"
                     f" but its source has {found.simpleString()}"

@@ -61,8 +61,8 @@ def backfill_monthly_snapshots(
     for batch in batched(pending, months_per_write):
         snapshots = monthly_snapshots(events, log_end, batch)
         with microsecond_times(spark):
-            writer = snapshots.hint("rebalance", "month").write.partitionBy("month")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(snapshots_path, "overwrite")
+            writer = snapshots.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(str(snapshots_path), mode="overwrite", partitionBy="month")
         # A dynamic overwrite passes over a month without rows, which could leave a stale folder.
         for month in set(batch) - {
             row.month for row in snapshots.select("month").distinct().collect()

@@ -47,7 +47,7 @@ def arrow_table(schema: str, rows: Sequence[Sequence]) -> pa.Table:
 
 
 def table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def write_rows(path: Path, schema: str, rows: Sequence[Sequence]) -> str:
