@@ -1,5 +1,6 @@
 """Fitting MLlib's gradient-boosted trees, with and without early stopping."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -15,6 +16,8 @@ from lapsewise.models.preparation import Preparation
 from lapsewise.operators.splits import SEED, ClassCounts
 from lapsewise.sources.scratch import checkpoint
 
+logger = logging.getLogger(__name__)
+
 Trees = GBTClassificationModel | GBTRegressionModel
 
 VECTOR = "_features"
@@ -27,6 +30,9 @@ MAX_ROWS_PER_TASK = 2_000_000
 FEW_POSITIVES = 10
 FEW_FEATURES = 3
 
+# Validation loss is noisy: its lowest point may lie a few times further out than its first rise.
+PILOT_FACTOR = 4
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -70,8 +76,8 @@ class LossCurve:
 
     @property
     def best_size(self) -> int:
-        """The least number of trees that reaches the lowest validation loss."""
-        return self.valid.index(min(self.valid)) + 1
+        """The least number of trees with the lowest validation loss; all if there is none."""
+        return _best_size(self.valid) if self.valid else len(self.train)
 
 
 def fit_trees(train: DataFrame, preparation: Preparation, boosting: Boosting) -> Trees:
@@ -84,30 +90,33 @@ def fit_trees_with_early_stopping(
     """Boost until ``patience`` trees bring no new lowest validation loss; keep the best prefix.
 
     MLlib can neither wait out a plateau nor continue a fit. So a pilot runs up to the first tree
-    without a gain, and its size sets the budget of the real fit. In the rare case that this budget
+    without a gain, and its size sets the budget of the real fit. If this budget
     ends before the patience does, a longer fit follows, whose first trees are the same.
     """
-    if valid.isEmpty():
-        raise TrainingError("early stopping needs validation rows, but there are none")
     rows = _training_rows(train, preparation, boosting)
-    valid_rows = _training_rows(valid, preparation, boosting)
 
     def losses(trees: Trees, examples: DataFrame) -> list[float]:
         if boosting.loss == "squared":
             return trees.evaluateEachIteration(examples, "squared")
         return trees.evaluateEachIteration(examples)
 
+    if valid.isEmpty():
+        logger.warning("there are no validation rows, so boosting cannot stop early")
+        trees = boosting.estimator().fit(rows)
+        return trees, LossCurve(tuple(losses(trees, rows)), ())
+
+    valid_rows = _training_rows(valid, preparation, boosting)
     both = rows.withColumn("valid", F.lit(False)).union(valid_rows.withColumn("valid", F.lit(True)))
     pilot = boosting.estimator().setParams(validationIndicatorCol="valid", validationTol=0.0)
-    best_size = pilot.fit(both).getNumTrees
+    expected_size = PILOT_FACTOR * pilot.fit(both).getNumTrees
     while True:
-        budget = min(2 * best_size + patience, boosting.n_trees)
+        budget = min(expected_size + patience, boosting.n_trees)
         trees = replace(boosting, n_trees=budget).estimator().fit(rows)
         valid_losses = losses(trees, valid_rows)
         stop = stopping_point(valid_losses, patience)
         if stop or budget == boosting.n_trees:
             break
-        best_size = valid_losses.index(min(valid_losses)) + 1
+        expected_size = PILOT_FACTOR * _best_size(valid_losses)
     curve = LossCurve(tuple(losses(trees, rows)[:stop]), tuple(valid_losses[:stop]))
     return _first_trees(trees, curve.best_size), curve
 
@@ -123,6 +132,10 @@ def stopping_point(losses: Sequence[float], patience: int) -> int | None:
     return None
 
 
+def _best_size(losses: Sequence[float]) -> int:
+    return losses.index(min(losses)) + 1
+
+
 def _training_rows(train: DataFrame, preparation: Preparation, boosting: Boosting) -> DataFrame:
     """Label and vector in a layout that follows from their values alone, so fits are repeatable."""
     counts = ClassCounts.of(train)

@@ -138,7 +138,11 @@ def snapshots_as_of(
 def point_in_time_lookup(
     entities: DataFrame, source: DataFrame, view: FeatureView = USER_STATS
 ) -> DataFrame:
-    """Add ``snapshot_ts`` and the view's fields as of ``as_of_ts`` to every entity row."""
+    """Add ``snapshot_ts`` and the view's fields as of ``as_of_ts`` to every entity row.
+
+    Each distinct anchor is looked up once. The final join has one match per row, so adaptive
+    execution can split it wherever one anchor has very many copies.
+    """
     require_columns(entities, [view.key, "as_of_ts"], source="the entity table")
     return entities.join(snapshots_as_of(entities, source, view), [view.key, "as_of_ts"], "left")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions import features as derive
 from lapsewise.functions.bins import Bins
-from lapsewise.operators.anchors import ANCHOR_KEY, LAST, with_anchor
+from lapsewise.operators.anchors import ANCHOR_KEY, LAST, PENULTIMATE, with_anchor
 from lapsewise.operators.buckets import even_quantiles
 from lapsewise.operators.events import drop_invalid_timestamps, purchases
 from lapsewise.operators.joins import join_by_key
@@ -74,12 +74,14 @@ def user_features(events: DataFrame, n: int = LAST, keep: Sequence[str] = ()) ->
     ``keep`` appends further columns of ``summarize_users``, which cost no extra pass.
     """
     summary = summarize_users(with_anchor(drop_invalid_timestamps(events), n))
-    summary = materialize(summary.select(*_SUMMARY_COLUMNS, *keep))
+    summary = materialize(summary.select(*_SUMMARY_COLUMNS, "largest_later_amount", *keep))
 
     def big_spend() -> float | None:
-        if n == LAST:
-            return quantile(purchases(events), "order_value", BIG_SPENDER_QUANTILE)
-        return _big_spend_through(events, summary.select(*ANCHOR_KEY))
+        if n > PENULTIMATE:
+            return _big_spend(_amounts_through(events, summary.select(*ANCHOR_KEY)))
+        # At most one event follows each anchor, so taking it back out spares a join with the log.
+        everything = purchases(events).selectExpr("order_value", "1 AS copies")
+        return _big_spend(everything.union(summary.selectExpr("largest_later_amount", "-1")))
 
     return _strict_features(summary, big_spend).select(*STRICT_COLUMNS, *keep)
 
@@ -93,7 +95,7 @@ def user_features_at(events: DataFrame, anchors: DataFrame) -> DataFrame:
     )
     summary = materialize(history.join(trailing, ANCHOR_KEY).select(*_SUMMARY_COLUMNS))
     latest = summary.groupBy("user_id").agg(F.max("as_of_ts").alias("as_of_ts"))
-    features = _strict_features(summary, lambda: _big_spend_through(events, latest))
+    features = _strict_features(summary, lambda: _big_spend(_amounts_through(events, latest)))
     return features.select(*STRICT_COLUMNS)
 
 
@@ -159,8 +161,14 @@ def _shared_features(mean_30d: Column, bins: Bins) -> dict[str, Column]:
     }
 
 
-def _big_spend_through(events: DataFrame, anchors: DataFrame) -> float | None:
-    """The big-spender threshold over all purchases up to their user's single anchor."""
+def _amounts_through(events: DataFrame, anchors: DataFrame) -> DataFrame:
+    """One copy of the amount of every purchase up to its user's single anchor."""
     anchored = join_by_key(purchases(events), anchors, "user_id")
-    amounts = anchored.where(F.col("event_ts") <= F.col("as_of_ts")).groupBy("order_value").count()
-    return quantile(materialize(amounts), "order_value", BIG_SPENDER_QUANTILE, weight="count")
+    return anchored.where("event_ts <= as_of_ts").selectExpr("order_value", "1 AS copies")
+
+
+def _big_spend(amounts: DataFrame) -> float | None:
+    """The big-spender threshold. Amounts repeat a lot, so the search runs on their counts."""
+    counted = amounts.groupBy("order_value").agg(F.sum("copies").alias("copies"))
+    counted = materialize(counted.where("order_value IS NOT NULL AND copies > 0"))
+    return quantile(counted, "order_value", BIG_SPENDER_QUANTILE, weight="copies")

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import constant
+from lapsewise.functions.times import instant
 from lapsewise.sources.scratch import MAX_PINNED_ROWS, pin
 
 PROBE_FRACTION = 0.01
@@ -15,14 +16,15 @@ MAX_HEAVY_KEYS = 4096
 
 
 def heavy_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The most frequent keys, estimated from a 1% probe of the key column.
+    """The keys that hold thousands of rows and at least 1/4096 of the table, so 4,096 at most.
 
-    A key that is not listed has at most a few thousand rows or about 1/4096 of the table. The
-    list only decides which of two exact routes a key takes, so it never changes a result.
+    They are estimated from a 1% probe of the key column. The list only decides which of two exact
+    routes a key takes, so it never changes a result.
     """
     hits = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0).groupBy(key).count()
-    heaviest = hits.where(F.col("count") >= MIN_PROBE_HITS).orderBy(F.desc("count"), key)
-    return [row[key] for row in heaviest.take(MAX_HEAVY_KEYS)]
+    fair_share = hits.agg(F.sum("count") / MAX_HEAVY_KEYS).scalar()
+    heavy = hits.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_PROBE_HITS)))
+    return sorted(row[key] for row in heavy.collect())
 
 
 def split_by_keys(rows: DataFrame, key: str, keys: Sequence[Any]) -> tuple[DataFrame, DataFrame]:
@@ -45,6 +47,20 @@ def join_by_key(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return other_rows.join(lookup, key, how).unionByName(heavy_rows.join(heavy_lookup, key, how))
 
 
+def within_reach(
+    rows: DataFrame, time: str, others: DataFrame, start: Column, end: Column, key: str = "user_id"
+) -> DataFrame:
+    """The rows whose time lies between the least ``start`` and the greatest ``end`` of their key.
+
+    This narrows a large table to what a small batch of ``others`` can touch. The overall bounds
+    reach the scan, so files that lie wholly outside them are skipped.
+    """
+    reach = others.groupBy(key).agg(F.min(start).alias("_start"), F.max(end).alias("_end"))
+    first, last = others.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
+    nearby = join_by_key(rows.where(F.col(time).between(instant(first), instant(last))), reach, key)
+    return nearby.where(F.col(time).between(F.col("_start"), F.col("_end"))).drop("_start", "_end")
+
+
 def attach_to_groups(
     rows: DataFrame, figures: DataFrame, by: Sequence[str], max_broadcast: int = MAX_PINNED_ROWS
 ) -> DataFrame:

@@ -33,9 +33,9 @@ def summarize_users(
     """Reduce events that carry their user's anchor to one row per anchor, in a single aggregate.
 
     Through the anchor: ``n_events_total``, ``first_order_ts`` and ``last_order_ts``. After it:
-    ``n_events_later`` and ``next_purchase_ts``. For each window, suffixed like ``_7d``:
-    ``num_orders``, ``sum_amount``, ``avg_amount``, ``std_amount``, ``active_days``, ``last_order``.
-    Spark computes only the columns that the caller goes on to use.
+    ``n_events_later``, ``next_purchase_ts`` and ``largest_later_amount``. For each window, suffixed
+    like ``_7d``: ``num_orders``, ``sum_amount``, ``avg_amount``, ``std_amount``, ``active_days``,
+    ``last_order``. Spark computes only the columns that the caller goes on to use.
     """
     order_time = "IF(is_order AND age >= 0, event_ts, NULL)"
     measures = [
@@ -44,6 +44,7 @@ def summarize_users(
         f"max({order_time}) AS last_order_ts",
         "count_if(age < 0) AS n_events_later",
         "min(IF(is_order AND age < 0, event_ts, NULL)) AS next_purchase_ts",
+        "max(IF(is_order AND age < 0, order_value, NULL)) AS largest_later_amount",
     ]
     for days in windows:
         inside = _in_window(days, inclusive)

@@ -4,6 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.models import churn_model
+from lapsewise.models.boosting import Boosting
+from lapsewise.models.training import (
+    BASELINE_BOOSTING,
+    CLASSIFIER_BOOSTING,
+    CROSS_VALIDATION_BOOSTING,
+)
 from lapsewise.plans import audits, end_to_end
 from lapsewise.plans import models as jobs
 from lapsewise.plans.result import JobResult
@@ -24,16 +30,20 @@ _CALIBRATION_SCHEMA = """
 """
 
 
-def train_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_baseline_model(
+    spark: SparkSession, data_dir: str, boosting: Boosting = BASELINE_BOOSTING
+) -> DataFrame:
     """The early-stopped baseline model's score and decision for each validation row."""
-    trained, _ = _train_baseline(spark, data_dir)
+    trained, _ = _train_baseline(spark, data_dir, boosting)
     n_features = F.lit(len(trained.report["features"])).cast("long").alias("n_features")
     return trained.table.select("user_id", "label", n_features, "score", "predicted")
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, boosting: Boosting = BASELINE_BOOSTING
+) -> DataFrame:
     """The baseline's training and validation loss after each tree, and where it is best."""
-    report = _train_baseline(spark, data_dir)[0].report
+    report = _train_baseline(spark, data_dir, boosting)[0].report
     rows = [
         {
             "boost_round": size,
@@ -50,46 +60,59 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, _LOSS_CURVE_SCHEMA)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, boosting: Boosting = BASELINE_BOOSTING
+) -> DataFrame:
     """The baseline's features, ranked by how often its trees split on them."""
-    _, model_path = _train_baseline(spark, data_dir)
+    _, model_path = _train_baseline(spark, data_dir, boosting)
     return churn_model.feature_importance(spark, model_path)
 
 
-def audit_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_saved_model(
+    spark: SparkSession, data_dir: str, boosting: Boosting = BASELINE_BOOSTING
+) -> DataFrame:
     """The spread and the AUC of the reloaded baseline's scores over all examples."""
-    _, model_path = _train_baseline(spark, data_dir)
+    _, model_path = _train_baseline(spark, data_dir, boosting)
     return audits.audit_saved_model(spark, data.path(data_dir, "churn_examples"), model_path).table
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, boosting: Boosting = BASELINE_BOOSTING
+) -> DataFrame:
     """The reloaded baseline's score and decision for every example."""
-    _, model_path = _train_baseline(spark, data_dir)
+    _, model_path = _train_baseline(spark, data_dir, boosting)
     examples, output_dir = data.path(data_dir, "churn_examples"), scratch_path(spark, "scores")
     return jobs.score_table(spark, examples, model_path, output_dir).table
 
 
-def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_classifier(
+    spark: SparkSession, data_dir: str, boosting: Boosting = CLASSIFIER_BOOSTING
+) -> DataFrame:
     """Validation probabilities from a classifier on the default features, with all its trees."""
     examples, output_dir = data.path(data_dir, "churn_examples"), scratch_path(spark, "model")
-    return jobs.train_classifier(spark, examples, output_dir).table.select(
+    return jobs.train_classifier(spark, examples, output_dir, boosting=boosting).table.select(
         "user_id", "label", F.col("score").alias("churn_probability"), "predicted"
     )
 
 
-def calibrate_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_churn_model(
+    spark: SparkSession, data_dir: str, boosting: Boosting = CLASSIFIER_BOOSTING
+) -> DataFrame:
     """The report on a classifier that is fitted on the saved feature list and then calibrated."""
     examples, output_dir = data.path(data_dir, "churn_examples"), scratch_path(spark, "model")
     calibrated = jobs.calibrate_churn_model(
-        spark, examples, output_dir, data.feature_list(spark, data_dir)
+        spark, examples, output_dir, data.feature_list(spark, data_dir), boosting=boosting
     )
     return local_table(spark, [calibrated.report], _CALIBRATION_SCHEMA)
 
 
-def calibrate_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_cross_validated(
+    spark: SparkSession, data_dir: str, boosting: Boosting = CLASSIFIER_BOOSTING
+) -> DataFrame:
     """Validation probabilities from five calibrated fold models, and their mean."""
     examples, output_dir = data.path(data_dir, "churn_examples"), scratch_path(spark, "model")
-    return jobs.calibrate_cross_validated(spark, examples, output_dir).table.select(
+    scored = jobs.calibrate_cross_validated(spark, examples, output_dir, boosting=boosting).table
+    return scored.select(
         "user_id",
         "label",
         F.col("member_scores").alias("fold_probabilities"),
@@ -97,24 +120,33 @@ def calibrate_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def time_series_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_series_cross_validation(
+    spark: SparkSession, data_dir: str, boosting: Boosting = CROSS_VALIDATION_BOOSTING
+) -> DataFrame:
     """The AUC of boosted trees on each of five expanding time folds."""
-    return jobs.cross_validate(spark, data.path(data_dir, "churn_examples")).table
+    examples = data.path(data_dir, "churn_examples")
+    return jobs.cross_validate(spark, examples, boosting=boosting).table
 
 
-def churn_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_end_to_end(
+    spark: SparkSession, data_dir: str, boosting: Boosting = CLASSIFIER_BOOSTING
+) -> DataFrame:
     """Each user's calibrated churn probability at their penultimate event, from the log alone."""
     log, output_dir = data.path(data_dir, "activity_log"), scratch_path(spark, "churn")
-    return end_to_end.churn_end_to_end(spark, log, output_dir).table
+    return end_to_end.churn_end_to_end(spark, log, output_dir, boosting).table
 
 
-def score_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_current_users(
+    spark: SparkSession, data_dir: str, boosting: Boosting = CLASSIFIER_BOOSTING
+) -> DataFrame:
     """Each user's churn probability as of their latest event, from the log alone."""
     log, output_dir = data.path(data_dir, "activity_log"), scratch_path(spark, "churn")
-    return end_to_end.score_current_users(spark, log, output_dir).table
+    return end_to_end.score_current_users(spark, log, output_dir, boosting).table
 
 
-def _train_baseline(spark: SparkSession, data_dir: str) -> tuple[JobResult, str]:
-    output_dir = scratch_path(spark, "model")
-    trained = jobs.train_baseline_model(spark, data.path(data_dir, "churn_examples"), output_dir)
+def _train_baseline(
+    spark: SparkSession, data_dir: str, boosting: Boosting
+) -> tuple[JobResult, str]:
+    examples, output_dir = data.path(data_dir, "churn_examples"), scratch_path(spark, "model")
+    trained = jobs.train_baseline_model(spark, examples, output_dir, boosting=boosting)
     return trained, files.join(output_dir, jobs.BASELINE_MODEL)

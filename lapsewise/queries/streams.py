@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.features import active_day_share, recency_days, sudden_drop_flag
+from lapsewise.models.boosting import Boosting
+from lapsewise.models.training import CLASSIFIER_BOOSTING
 from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.windows import window_columns
 from lapsewise.plans.feature_store import ServingTable
@@ -100,10 +102,12 @@ def stream_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return VersionedTable(spark, path).read().drop("snapshot_ts")
 
 
-def stream_score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_examples(
+    spark: SparkSession, data_dir: str, boosting: Boosting = CLASSIFIER_BOOSTING
+) -> DataFrame:
     """Every example's churn probability from a classifier that is trained and saved beforehand."""
     examples, output_dir = data.path(data_dir, "churn_examples"), scratch_path(spark, "scores")
-    train_classifier(spark, examples, output_dir)
+    train_classifier(spark, examples, output_dir, boosting=boosting)
     model_path = files.join(output_dir, CLASSIFIER_MODEL)
     serving.score_rows(spark, examples, EXAMPLE_SCHEMA, model_path, output_dir).awaitTermination()
     return read_table(spark, files.join(output_dir, "predictions")).select(

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,10 +17,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overrides: dict[tuple[SparkSession, str, str], tuple[str, int]] = {}
+_overrides_lock = Lock()
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,20 +41,34 @@ def create_session(
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a ``with`` block."""
-    previous = spark.conf.get(key)
-    if previous == value:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Give a session setting another value for the length of a ``with`` block.
+
+    Threads may ask for the same value at the same time; the last one to leave restores the old one.
+    """
+    override = (spark, key, value)
+    with _overrides_lock:
+        previous, n_users = _overrides.get(override) or (spark.conf.get(key), 0)
+        _overrides[override] = (previous, n_users + 1)
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        with _overrides_lock:
+            previous, n_users = _overrides.pop(override)
+            if n_users > 1:
+                _overrides[override] = (previous, n_users - 1)
+            else:
+                spark.conf.set(key, previous)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    Each inherits the caller's job group, scheduler pool and context variables.
+    """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

@@ -1,7 +1,9 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from lapsewise.sources.parquet import write_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 100_000
 
+_RUN_FOLDER = files.unique_name("lapsewise")
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which also becomes the checkpoint folder.
@@ -30,9 +35,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet. It is removed when the application ends."""
-    root = _application_folder(spark, shared_folder(spark))
-    return files.join(root, files.unique_name(purpose))
+    """An unused path, which lasts until the application or its ``scratch_scope`` ends."""
+    folder = _scope_folder.get()
+    if folder is None:
+        folder = files.join(shared_folder(spark), _RUN_FOLDER)
+        system, location = files.locate(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return files.join(folder, files.unique_name(purpose))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder of its own, and remove that folder when the block ends.
+
+    Without this, a stream that runs for months would keep the intermediate tables of every batch.
+    """
+    own_folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        system, location = files.locate(spark, own_folder)
+        system.delete(location, True)
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -58,12 +84,3 @@ def pin(lookup: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     if head.num_rows > max_rows:
         return materialize(lookup)
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
-
-
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    folder = files.join(parent, files.unique_name("lapsewise"))
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from lapsewise.operators.events import latest_time
 from lapsewise.sources import files
 from lapsewise.sources.parquet import microsecond_times
+from lapsewise.sources.scratch import scratch_scope
 from lapsewise.sources.tables import first_existing
 from lapsewise.sources.versioned import Load, VersionedTable
 
@@ -68,8 +69,12 @@ def for_each_batch(
     stream: DataFrame, process: Callable[[DataFrame, Load], None], output_dir: str, pace: Pace
 ) -> StreamingQuery:
     """Hand each batch to a function, with the ``Load`` by which tables recognise a replay."""
-    writer = _writer(stream, output_dir, "batches", pace)
-    return writer.foreachBatch(lambda batch, number: process(batch, Load("stream", number))).start()
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            process(batch, Load("stream", number))
+
+    return _writer(stream, output_dir, "batches", pace).foreachBatch(run).start()
 
 
 def advance_clock(table: VersionedTable, events: DataFrame) -> int | None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsewise.functions.times import add_days, instant
 from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.events import drop_invalid_timestamps, purchases
-from lapsewise.operators.joins import join_by_key
+from lapsewise.operators.joins import within_reach
 from lapsewise.operators.labels import CHURN_HORIZON_DAYS, known_label, next_purchase
 from lapsewise.sources import files
 from lapsewise.sources.scratch import materialize
@@ -36,12 +36,14 @@ class ChurnLabels:
         anchors = drop_invalid_timestamps(arrivals, "as_of_ts").select(*ANCHOR_KEY)
         clock = io.advance_clock(self.labels, arrivals)
         self.purchases.append(orders, load)
+        if self.purchases.is_fragmented:
+            self.purchases.compact()
 
         relevant = self.purchases.read()
         if self.labels.exists:
             anchors = materialize(anchors.unionByName(self._anchors_to_revisit(orders, clock)))
             relevant = materialize(
-                _near(relevant, "event_ts", anchors, F.col("as_of_ts"), self._deadline)
+                within_reach(relevant, "event_ts", anchors, F.col("as_of_ts"), self._deadline)
             )
         outcomes = next_purchase(relevant, anchors)
         label = known_label(clock, self.horizon_days)
@@ -61,7 +63,7 @@ class ChurnLabels:
         stored = self.labels.read()
         now_due = stored.where(F.col("label").isNull() & (self._deadline <= instant(clock)))
         horizon_start = add_days("event_ts", -self.horizon_days)
-        preceding = _near(stored, "as_of_ts", orders, horizon_start, F.col("event_ts"))
+        preceding = within_reach(stored, "as_of_ts", orders, horizon_start, F.col("event_ts"))
         return now_due.unionByName(preceding).select(*ANCHOR_KEY)
 
 
@@ -73,10 +75,3 @@ def maintain_churn_labels(
     events = io.arriving_files(spark, events_dir, io.EVENT_SCHEMA, pace)
     arrivals = events.unionByName(anchors, allowMissingColumns=True)
     return io.for_each_batch(arrivals, ChurnLabels(spark, output_dir).load, output_dir, pace)
-
-
-def _near(rows: DataFrame, time: str, others: DataFrame, start: Column, end: Column) -> DataFrame:
-    """The rows whose time lies within the stretch that the same user's ``others`` span."""
-    stretches = others.groupBy("user_id").agg(F.min(start).alias("start"), F.max(end).alias("end"))
-    inside = F.col(time).between(F.col("start"), F.col("end"))
-    return join_by_key(rows, stretches, "user_id").where(inside).drop("start", "end")

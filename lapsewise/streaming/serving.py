@@ -1,20 +1,26 @@
 """Streaming jobs around serving: online features, lookups, scoring and model quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lapsewise.functions.times import days_between, utc_date
+from lapsewise.functions.times import add_days, days_between, utc_date
 from lapsewise.models.churn_model import ChurnModel
 from lapsewise.operators.events import drop_invalid_timestamps
 from lapsewise.operators.feature_view import USER_STATS, FeatureView, point_in_time_lookup
+from lapsewise.operators.joins import within_reach
 from lapsewise.operators.metrics import brier, confusion_counts, usable_rows
 from lapsewise.plans.feature_store import ServingTable
+from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import Load, VersionedTable
 from lapsewise.streaming import io
 from lapsewise.streaming.io import CATCH_UP, Pace
 
+# A batch with fewer rows than this share of the snapshots first picks out those it can match.
+SMALL_BATCH_SHARE = 0.25
+
 
 def maintain_serving_table(
     spark: SparkSession,
@@ -41,9 +47,16 @@ def look_up_features(
     """Append entity rows to a ``VersionedTable`` with their features and those features' age."""
     snapshots, enriched = read_table(spark, snapshots_path), VersionedTable(spark, table_path)
     USER_STATS.check(snapshots)
+    n_snapshots = snapshots.count()
 
     def enrich(entities: DataFrame, load: Load) -> None:
-        rows = point_in_time_lookup(entities, snapshots)
+        source = snapshots
+        if entities.count() < n_snapshots * SMALL_BATCH_SHARE:
+            oldest = add_days("as_of_ts", -USER_STATS.ttl_days)
+            source = materialize(
+                within_reach(source, "event_ts", entities, oldest, F.col("as_of_ts"))
+            )
+        rows = point_in_time_lookup(entities, source)
         enriched.append(rows.withColumn("age_days", days_between("snapshot_ts", "as_of_ts")), load)
 
     entities = io.arriving_files(spark, anchors_dir, io.ANCHOR_SCHEMA, pace)

@@ -154,3 +154,13 @@ def test_estimated_quartiles_come_from_the_training_rows(spark, odd_dir):
         for quartile, q in {"q25": 0.25, "median": 0.5, "q75": 0.75}.items():
             assert_near_quantile(found[quartile], values, q)
         assert found["divisor"] == (found["q75"] - found["q25"] or 1)
+
+
+def test_the_estimated_profile_query_agrees_with_pandas(spark, odd_dir):
+    examples = pd.read_parquet(f"{odd_dir}/churn_examples.parquet")
+    profile = by_key(audits.approx_column_profile(spark, odd_dir), "column_name")
+    assert profile.keys() == set(examples.columns)
+    for name, found in profile.items():
+        assert found["approx_distinct"] == pytest.approx(examples[name].nunique(), rel=0.02)
+        assert found["null_frac"] == pytest.approx(examples[name].isna().mean())
+        assert found["is_constant"] == (examples[name].nunique(dropna=False) == 1)

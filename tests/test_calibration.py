@@ -3,7 +3,8 @@ import pandas as pd
 import pytest
 
 from lapsewise.operators import calibration
-from lapsewise.plans.monitoring import calibrate_scores, recalibration_report, settle_score_outcomes
+from lapsewise.plans.monitoring import calibrate_scores, settle_score_outcomes
+from lapsewise.queries.scores import calibrate_isotonic, calibrate_sigmoid, recalibration_report
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import VersionedTable
 from tests.tables import EVENTS, NOON, by_key, day, rows_of, table, write_rows
@@ -72,10 +73,11 @@ def test_the_sigmoid_settles_when_a_full_newton_step_overshoots(spark):
 
 @pytest.mark.parametrize("folder", ["shop_dir", "odd_dir"])
 @pytest.mark.parametrize("method", BRUTE_FORCE)
-def test_every_model_gets_the_brute_force_curve(spark, request, tmp_path, method, folder):
-    path = f"{request.getfixturevalue(folder)}/score_log.parquet"
-    scored = pd.read_parquet(path).dropna(subset="score")
-    found = by_key(calibrate_scores(spark, path, tmp_path, method).table, "score_id")
+def test_every_model_gets_the_brute_force_curve(spark, request, method, folder):
+    data_dir = request.getfixturevalue(folder)
+    scored = pd.read_parquet(f"{data_dir}/score_log.parquet").dropna(subset="score")
+    query = calibrate_sigmoid if method == "sigmoid" else calibrate_isotonic
+    found = by_key(query(spark, data_dir), "score_id")
     assert found.keys() == set(scored.score_id)
     for _, rows in scored.groupby("model_name"):
         usable = rows.dropna(subset="label")
@@ -85,13 +87,19 @@ def test_every_model_gets_the_brute_force_curve(spark, request, tmp_path, method
         assert [found[key]["calibrated"] for key in rows.score_id] == pytest.approx(
             expected, abs=1e-8
         )
-    saved = pd.read_parquet(tmp_path / f"{method}_curves")
-    assert sorted(saved.model_name) == sorted(set(scored.dropna(subset="label").model_name))
 
 
-def test_recalibration_fits_on_earlier_scores_and_tests_on_later_ones(spark, odd_dir, tmp_path):
+def test_curves_are_saved_per_model(spark, tmp_path):
+    rows = [("trees", *row) for row in WORKED]
+    path = write_rows(tmp_path / "scores.parquet", f"model_name string, {SCORES}", rows)
+    calibrate_scores(spark, path, tmp_path, "isotonic")
+    saved = read_table(spark, tmp_path / "isotonic_curves")
+    assert rows_of(saved) == [("trees", [0.1, 0.4, 0.8, 0.9], [0, 0.5, 0.5, 1])]
+
+
+def test_recalibration_fits_on_earlier_scores_and_tests_on_later_ones(spark, odd_dir):
     path = f"{odd_dir}/score_log.parquet"
-    found = by_key(recalibration_report(spark, path, tmp_path).table, "model_name")
+    found = by_key(recalibration_report(spark, odd_dir), "model_name")
     models = pd.read_parquet(path).dropna().groupby("model_name")
     assert found.keys() == models.groups.keys()
     assert {row["method"] for row in found.values()} == set(BRUTE_FORCE)

@@ -10,9 +10,12 @@ from lapsewise.operators.labels import churn_labels, labelled_users
 from lapsewise.operators.profiling import SparsityLimits
 from lapsewise.operators.timeline import trailing_aggregates
 from lapsewise.operators.windows import WINDOWS, summarize_users
+from lapsewise.plans.events import read_events
 from lapsewise.plans.features import build_feature_table, build_inclusive_feature_table
 from lapsewise.plans.training_sets import build_training_dataset
-from tests.comparison import assert_same_table
+from lapsewise.queries.events_sql import nth_anchor
+from lapsewise.queries.features_sql import strict_features
+from tests.comparison import assert_same_table, run_sql
 from tests.tables import ANCHORS, EVENTS, MICROSECOND, NOON, by_key, day, rows_of, table, write_rows
 
 # Five users whose penultimate event is at NOON.
@@ -174,3 +177,8 @@ def test_training_set_needs_a_usable_feature(spark, log_path, tmp_path):
     )
     with pytest.raises(TrainingError, match="no usable feature"):
         build_training_dataset(spark, log_path, tmp_path, given)
+
+
+def test_features_at_the_third_event_from_the_end(spark, odd_dir):
+    features = user_features(read_events(spark, f"{odd_dir}/activity_log.parquet"), n=3)
+    assert_same_table(features, run_sql(strict_features(nth_anchor(3)), odd_dir))

@@ -1,6 +1,9 @@
 import pytest
 
 from lapsewise.operators import metrics
+from lapsewise.queries.scores import approx_roc_auc
+from lapsewise.queries.scores_sql import ROC_AUC
+from tests.comparison import run_sql
 from tests.tables import NAN, by_key, rows_of, table
 
 SCORES = "score double, label long"
@@ -61,3 +64,9 @@ def test_estimated_auc_holds_for_clustered_tied_and_lopsided_scores(spark):
     for shape in shapes:
         assert estimated[shape]["approx_auc"] == pytest.approx(exact[shape]["auc"], abs=0.002)
         assert estimated[shape]["n_positive"] == exact[shape]["n_positive"]
+
+
+def test_the_estimated_auc_query_stays_close_on_odd_scores(spark, odd_dir):
+    exact = run_sql(ROC_AUC, odd_dir).sort_by("model_name").to_pylist()
+    estimated = rows_of(approx_roc_auc(spark, odd_dir))
+    assert estimated == [pytest.approx(tuple(row.values()), abs=0.002) for row in exact]

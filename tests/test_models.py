@@ -280,3 +280,17 @@ def test_current_users_who_buy_seldom_are_likelier_to_churn(spark, tmp_path):
     )
     assert seldom > weekly + 0.3
     assert ChurnModel.is_saved(spark, tmp_path / "classifier_model")
+
+
+@pytest.mark.parametrize("has_validation", [True, False])
+def test_early_stopping_with_logistic_loss_and_without_validation_rows(
+    spark, examples_path, has_validation
+):
+    examples = jobs.read_examples(spark, examples_path)
+    train, valid = examples.where("user_id >= 500"), examples.where(
+        f"user_id < 500 AND {has_validation}"
+    )
+    model, curve = training.train_baseline(train, valid, ["signal"], SMALL)
+    assert (len(curve.train), len(curve.valid)) == (3, 3 * has_validation)
+    assert model.members[0].trees.getNumTrees == curve.best_size
+    assert model.score(examples).where("score > 0 AND score < 1").count() == 3000

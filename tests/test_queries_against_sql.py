@@ -1,5 +1,7 @@
 """Every query that SQL can state must agree with DuckDB, on shop data and on odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lapsewise.queries import (
@@ -93,8 +95,21 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("folder", ["shop_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request, shop_dir, odd_dir):
+    """The selected comparisons, run a few at a time: on small tables Spark mostly waits."""
+    folders = {"shop": shop_dir, "odd": odd_dir}
+
+    def compare(query, folder):
+        assert_same_table(query(spark, folders[folder]), run_sql(EXPECTED[query], folders[folder]))
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["query"], case["folder"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["shop", "odd"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_agrees_with_sql(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_table(query(spark, data_dir), run_sql(EXPECTED[query], data_dir))
+def test_query_agrees_with_sql(comparisons, query, folder):
+    comparisons[query, folder].result()

@@ -70,7 +70,7 @@ def largest_task(frame) -> int:
 
 
 def test_heavy_users_are_found(events):
-    assert heavy_keys(events, "user_id") == [GUEST, CLOCKLESS]
+    assert heavy_keys(events, "user_id") == [CLOCKLESS, GUEST]
 
 
 @pytest.mark.usefixtures("nothing_is_small")

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pandas as pd
@@ -5,7 +6,8 @@ import pytest
 
 from lapsewise.errors import InputError
 from lapsewise.operators.columns import dedupe_column_names
-from lapsewise.sources import scratch, versioned
+from lapsewise.session import in_parallel, session_setting
+from lapsewise.sources import files, scratch, versioned
 from lapsewise.sources.parquet import write_table
 from lapsewise.sources.reports import write_report
 from lapsewise.sources.tables import read_table
@@ -117,3 +119,22 @@ def test_other_schemas_and_second_writers_are_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.append(table(spark, PAIRS, [(2, "b")]))
     assert rows_of(read_table(spark, tmp_path)) == [(1, "a")]
+
+
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        [inside] = in_parallel(spark, lambda: scratch.materialize(spark.range(3)))
+        assert inside.count() == 3
+    assert not any(files.exists(spark, name) for name in inside.inputFiles())
+    assert outside.count() == 3
+
+
+def test_overlapping_users_of_a_setting_keep_it_until_the_last_one_leaves(spark):
+    key, usual = "spark.sql.parquet.compression.codec", "snappy"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(session_setting(spark, key, "zstd"))
+        second.enter_context(session_setting(spark, key, "zstd"))
+        first.close()
+        assert spark.conf.get(key) == "zstd"
+    assert spark.conf.get(key) == usual

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from lapsewise.errors import InputError, TrainingError
 from lapsewise.operators import splits
 from lapsewise.operators.splits import ClassCounts
+from lapsewise.queries import events, events_sql, preparation, preparation_sql
+from tests.comparison import assert_same_table, run_sql
 from tests.tables import NOON, day, rows_of, table
 
 
@@ -86,3 +88,16 @@ def test_the_entity_sample_is_exact_in_size_repeatable_and_even(spark):
     assert users == [user for user, _ in rows_of(splits.sample_entities(anchors.repartition(5)))]
     assert max(abs(user / 20_000 - place / 1000) for place, user in enumerate(users)) < 0.06
     assert splits.sample_entities(anchors.where("user_id < 7")).count() == 7
+
+
+def test_the_holdout_query_fills_each_quota_from_the_training_rows(spark, odd_dir):
+    rows = preparation.stratified_holdout(spark, odd_dir).toArrow().to_pandas()
+    train = run_sql(preparation_sql.TRAINING_ROWS, odd_dir)
+    assert sorted(rows.user_id) == sorted(train["user_id"].to_pylist())
+    assert rows.held_out.sum() == -(-len(rows) // 5)
+    assert rows.groupby("label").held_out.transform("sum").equals(rows.class_quota)
+
+
+def test_the_sample_query_takes_everyone_when_there_are_few_users(spark, odd_dir):
+    everyone = f"SELECT user_id, as_of_ts FROM ({events_sql.NTH_FROM_LAST_ANCHORS}) WHERE n = 1"
+    assert_same_table(events.sample_entities(spark, odd_dir), run_sql(everyone, odd_dir))
