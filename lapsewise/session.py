@@ -25,7 +25,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_overrides: dict[tuple[SparkSession, str, str], tuple[str, int]] = {}
+_overrides: dict[tuple[SparkSession, str, str], tuple[str | None, int]] = {}
 _overrides_lock = Lock()
 
 
@@ -47,7 +47,7 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
     """
     override = (spark, key, value)
     with _overrides_lock:
-        previous, n_users = _overrides.get(override) or (spark.conf.get(key), 0)
+        previous, n_users = _overrides.get(override) or (spark.conf.get(key, None), 0)
         _overrides[override] = (previous, n_users + 1)
         spark.conf.set(key, value)
     try:
@@ -57,6 +57,8 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             previous, n_users = _overrides.pop(override)
             if n_users > 1:
                 _overrides[override] = (previous, n_users - 1)
+            elif previous is None:
+                spark.conf.unset(key)
             else:
                 spark.conf.set(key, previous)
 
