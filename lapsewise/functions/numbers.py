@@ -21,7 +21,7 @@ def number(name: str) -> Column:
 
 
 def constant(value: Any, data_type: str) -> Column:
-    """A literal array of any length or nesting, built in one call and folded by the optimiser."""
+    """A literal array or record of any size, built in one call and folded by the optimiser."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

@@ -55,7 +55,6 @@ class Boosting:
     def estimator(self) -> GBTClassifier | GBTRegressor:
         learner = {"logistic": GBTClassifier, "squared": GBTRegressor}[self.loss](
             featuresCol=VECTOR,
-            predictionCol="_prediction",
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
@@ -90,8 +89,8 @@ def fit_trees_with_early_stopping(
     """Boost until ``patience`` trees bring no new lowest validation loss; keep the best prefix.
 
     MLlib can neither wait out a plateau nor continue a fit. So a pilot runs up to the first tree
-    without a gain, and its size sets the budget of the real fit. If this budget
-    ends before the patience does, a longer fit follows, whose first trees are the same.
+    without a gain, and its size sets the budget of the real fit. If this budget ends before the
+    patience does, a longer fit follows, whose first trees are the same.
     """
     rows = _training_rows(train, preparation, boosting)
 
@@ -158,13 +157,6 @@ def _training_rows(train: DataFrame, preparation: Preparation, boosting: Boostin
 def _first_trees(trees: Trees, size: int) -> Trees:
     """The ensemble's first trees, through a JVM constructor that PySpark does not wrap."""
     whole = trees._java_obj
-    constructor = trees._new_java_obj
-    prefix = constructor(
-        whole.getClass().getName(), trees.uid, whole.trees()[:size], whole.treeWeights()[:size]
-    )
-    return (
-        type(trees)(prefix)
-        ._resetUid(trees.uid)
-        .setFeaturesCol(VECTOR)
-        .setPredictionCol("_prediction")
-    )
+    members, weights = whole.trees()[:size], whole.treeWeights()[:size]
+    prefix = trees._new_java_obj(whole.getClass().getName(), trees.uid, members, weights)
+    return type(trees)(prefix).setFeaturesCol(VECTOR)

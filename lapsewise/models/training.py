@@ -57,18 +57,12 @@ def screen_features(
 ) -> tuple[list[str], dict[str, str]]:
     """The features that are neither near-constant nor leaking, and why the others were dropped."""
     varying, flat = partition_features(drop_near_constant(examples, features), features)
-    leaks = dict(
-        drop_leaky_features(examples, varying)
-        .where("dropped")
-        .select("feature", "verdict")
-        .collect()
-    )
-    reasons = dict.fromkeys(flat, "near_constant") | {
-        name: f"leak_by_{how}" for name, how in leaks.items()
-    }
+    reasons = dict.fromkeys(flat, "near_constant")
+    for leak in drop_leaky_features(examples, varying).where("dropped").collect():
+        reasons[leak.feature] = f"leak_by_{leak.verdict}"
     for name, reason in reasons.items():
         logger.info("dropping feature %s: %s", name, reason)
-    kept = [name for name in varying if name not in leaks]
+    kept = [name for name in varying if name not in reasons]
     if not kept:
         raise TrainingError(f"no feature is left after screening: {reasons}")
     return kept, reasons
@@ -166,7 +160,10 @@ def time_series_cv(
     boosting: Boosting = CROSS_VALIDATION_BOOSTING,
     n_folds: int = FOLDS,
 ) -> DataFrame:
-    """Each expanding fold's sizes and test AUC, and the mean AUC. No fold trains on later rows."""
+    """Each expanding fold's sizes and test AUC, and the mean AUC. No fold trains on later rows.
+
+    The mean is a window over the result's few rows, one per fold.
+    """
     spark, names = examples.sparkSession, list(dict.fromkeys([*order, "label", *features]))
     require_columns(examples, names, source="the training set")
     placed, tests = expanding_folds(examples.select(*map(quoted, names)), order, n_folds)
@@ -179,10 +176,8 @@ def time_series_cv(
     def test_fold(fold: int, test: range) -> DataFrame:
         trees = fit_trees(placed.where(position < test.start), preparation, boosting)
         tested = placed.where(position.between(test.start, test.stop - 1))
-        scores = ChurnModel(preparation, [Member(trees)]).score(tested)
-        return materialize(
-            scores.selectExpr(f"{fold}L AS fold", f"{test.start}L AS n_train", "score", "label")
-        )
+        scores = ChurnModel(preparation, [Member(trees)]).score(tested).select("score", "label")
+        return materialize(scores.selectExpr("*", f"{fold}L AS fold", f"{test.start}L AS n_train"))
 
     scores = in_parallel(spark, *(partial(test_fold, *fold) for fold in enumerate(tests)))
     return roc_auc(reduce(DataFrame.unionByName, scores), by=["fold", "n_train"]).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.times import days_between, utc_date
 from lapsewise.operators.events import drop_invalid_timestamps
-from lapsewise.operators.joins import heavy_keys, join_by_key, split_by_keys
+from lapsewise.operators.joins import has_heavy_key, join_by_key
 
 ANCHOR_KEY = ["user_id", "as_of_ts"]
 LAST, PENULTIMATE = 1, 2
@@ -63,10 +63,10 @@ def with_anchor(events: DataFrame, n: int) -> DataFrame:
     anchor = F.coalesce(
         F.nth_value("event_ts", n).over(whole_history), F.first("event_ts").over(whole_history)
     )
-    heavy = heavy_keys(events, "user_id")
-    if not heavy:
+    is_heavy = has_heavy_key(events, ["user_id"])
+    if is_heavy is None:
         return events.withColumn("as_of_ts", anchor)
-    heavy_events, other_events = split_by_keys(events, "user_id", heavy)
+    heavy_events, other_events = events.where(is_heavy), events.where(~is_heavy)
     heavy_anchors = nth_from_last_anchors(heavy_events, [n]).select(*ANCHOR_KEY)
     return other_events.withColumn("as_of_ts", anchor).unionByName(
         heavy_events.join(F.broadcast(heavy_anchors), "user_id", "left")
@@ -81,7 +81,7 @@ def history_as_of(events: DataFrame, anchors: DataFrame | int) -> DataFrame:
     if isinstance(anchors, int):
         anchored = with_anchor(drop_invalid_timestamps(events), anchors)
     else:
-        anchored = join_by_key(events, anchors.select(*ANCHOR_KEY), "user_id")
+        anchored = join_by_key(events, anchors.select(*ANCHOR_KEY), ["user_id"])
     return anchored.where(F.col("event_ts") <= F.col("as_of_ts")).select(
         *ANCHOR_KEY,
         "event_ts",

@@ -25,6 +25,7 @@ ISOTONIC_MIN_POSITIVES = 200
 
 MAX_NEWTON_STEPS = 100
 NEWTON_TOLERANCE = 1e-6
+LONGEST_FIRST_STEP = 4
 MAX_BROADCAST_KNOTS = 1_000_000
 
 
@@ -126,7 +127,7 @@ def _first_newton_step(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         "step_a": step,
         "step_b": F.lit(0.0),
     }
-    return moments.where(n > 0).withColumns(state).select(*by, *state)
+    return _with_limited_step(moments.where(n > 0).withColumns(state).select(*by, *state))
 
 
 def _next_newton_step(rows: DataFrame, state: Sequence[str]) -> DataFrame:
@@ -165,7 +166,13 @@ def _next_newton_step(rows: DataFrame, state: Sequence[str]) -> DataFrame:
         name: F.expr(f"IF(new_loss <= loss * (1 + 1e-9), {taken}, {not_taken})")
         for name, (taken, not_taken) in taken_or_not.items()
     }
-    return tried.withColumns(updates).select(*state)
+    return _with_limited_step(tried.withColumns(updates).select(*state))
+
+
+def _with_limited_step(state: DataFrame) -> DataFrame:
+    """Where the curve is saturated, a Newton step is vast, and halving it would take many scans."""
+    excess = F.expr(f"greatest(1, hypot(step_a, step_b) / ({LONGEST_FIRST_STEP} + abs(a)))")
+    return state.withColumns({name: F.col(name) / excess for name in ("step_a", "step_b")})
 
 
 def _pool_violators(steps: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from lapsewise.functions.numbers import number
 from lapsewise.functions.times import add_days, days_between, instant, to_utc, utc_month
 from lapsewise.operators.columns import require_columns
 from lapsewise.operators.events import drop_invalid_timestamps
+from lapsewise.operators.joins import join_by_key
 from lapsewise.operators.ordering import greatest
 from lapsewise.operators.timeline import around_anchors
 
@@ -138,13 +139,10 @@ def snapshots_as_of(
 def point_in_time_lookup(
     entities: DataFrame, source: DataFrame, view: FeatureView = USER_STATS
 ) -> DataFrame:
-    """Add ``snapshot_ts`` and the view's fields as of ``as_of_ts`` to every entity row.
-
-    Each distinct anchor is looked up once. The final join has one match per row, so adaptive
-    execution can split it wherever one anchor has very many copies.
-    """
+    """Add ``snapshot_ts`` and the view's fields as of ``as_of_ts`` to every entity row."""
     require_columns(entities, [view.key, "as_of_ts"], source="the entity table")
-    return entities.join(snapshots_as_of(entities, source, view), [view.key, "as_of_ts"], "left")
+    found = snapshots_as_of(entities, source, view)
+    return join_by_key(entities, found, [view.key, "as_of_ts"], "left", is_costly=True)
 
 
 def lookup_coverage(

@@ -163,7 +163,7 @@ def _shared_features(mean_30d: Column, bins: Bins) -> dict[str, Column]:
 
 def _amounts_through(events: DataFrame, anchors: DataFrame) -> DataFrame:
     """One copy of the amount of every purchase up to its user's single anchor."""
-    anchored = join_by_key(purchases(events), anchors, "user_id")
+    anchored = join_by_key(purchases(events), anchors, ["user_id"])
     return anchored.where("event_ts <= as_of_ts").selectExpr("order_value", "1 AS copies")
 
 

@@ -1,64 +1,68 @@
 """Equi-joins that stay balanced when a few keys hold much of a table."""
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import constant
 from lapsewise.functions.times import instant
-from lapsewise.sources.scratch import MAX_PINNED_ROWS, pin
+from lapsewise.sources.scratch import MAX_PINNED_ROWS, materialize, pin
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 20
 MAX_HEAVY_KEYS = 4096
 
 
-def heavy_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The keys that hold thousands of rows and at least 1/4096 of the table, so 4,096 at most.
+def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that picks out the table's heavy keys, or None if it has none.
 
-    They are estimated from a 1% probe of the key column. The list only decides which of two exact
-    routes a key takes, so it never changes a result.
+    A key is heavy if it has thousands of rows and 1/4096 of the table, so there are 4,096 at most.
+    They are estimated from a 1% probe of the key columns. The estimate only decides which of two
+    exact routes a key takes, so it never changes a result.
     """
-    hits = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0).groupBy(key).count()
+    identity = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hits = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(identity.alias("key")).count()
     fair_share = hits.agg(F.sum("count") / MAX_HEAVY_KEYS).scalar()
-    heavy = hits.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_PROBE_HITS)))
-    return sorted(row[key] for row in heavy.collect())
+    heavy = hits.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_PROBE_HITS))).collect()
+    return identity.isin(sorted(row.key for row in heavy)) if heavy else None
 
 
-def split_by_keys(rows: DataFrame, key: str, keys: Sequence[Any]) -> tuple[DataFrame, DataFrame]:
-    """The rows that have one of the keys, and all the others."""
-    listed = F.col(key).isin(list(keys))
-    return rows.where(listed), rows.where(~listed | F.col(key).isNull())
-
-
-def join_by_key(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_by_key(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    is_costly: bool = False,
+) -> DataFrame:
     """Inner or left join of a skewed table to a lookup that has few rows per key.
 
-    Rows of heavy keys stay where they were read and meet their few lookup rows by broadcast;
-    only the evenly spread rest is shuffled.
+    Rows of heavy keys stay where they were read and meet their few lookup rows by broadcast; only
+    the evenly spread rest is shuffled. That reads the lookup twice, so one that ``is_costly`` to
+    compute is written down first.
     """
-    heavy = heavy_keys(rows, key)
-    if not heavy:
-        return rows.join(lookup, key, how)
-    heavy_rows, other_rows = split_by_keys(rows, key, heavy)
-    heavy_lookup = pin(lookup.where(F.col(key).isin(heavy)))
-    return other_rows.join(lookup, key, how).unionByName(heavy_rows.join(heavy_lookup, key, how))
+    is_heavy = has_heavy_key(rows, keys)
+    if is_heavy is None:
+        return rows.join(lookup, list(keys), how)
+    if is_costly:
+        lookup = materialize(lookup)
+    heavy = rows.where(is_heavy).join(pin(lookup.where(is_heavy)), list(keys), how)
+    return rows.where(~is_heavy).join(lookup, list(keys), how).unionByName(heavy)
 
 
 def within_reach(
-    rows: DataFrame, time: str, others: DataFrame, start: Column, end: Column, key: str = "user_id"
+    rows: DataFrame, time: str, others: DataFrame, start: Column, end: Column
 ) -> DataFrame:
-    """The rows whose time lies between the least ``start`` and the greatest ``end`` of their key.
+    """The rows whose time lies between the least ``start`` and the greatest ``end`` of their user.
 
     This narrows a large table to what a small batch of ``others`` can touch. The overall bounds
     reach the scan, so files that lie wholly outside them are skipped.
     """
-    reach = others.groupBy(key).agg(F.min(start).alias("_start"), F.max(end).alias("_end"))
+    reach = others.groupBy("user_id").agg(F.min(start).alias("_start"), F.max(end).alias("_end"))
     first, last = others.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
-    nearby = join_by_key(rows.where(F.col(time).between(instant(first), instant(last))), reach, key)
-    return nearby.where(F.col(time).between(F.col("_start"), F.col("_end"))).drop("_start", "_end")
+    rows = rows.where(F.col(time).between(instant(first), instant(last)))
+    is_inside = F.col(time).between(F.col("_start"), F.col("_end"))
+    return join_by_key(rows, reach, ["user_id"]).where(is_inside).drop("_start", "_end")
 
 
 def attach_to_groups(
@@ -70,14 +74,9 @@ def attach_to_groups(
     in ``groupBy``, null is a key like any other, and without keys all rows form one group.
     """
     if not by:
-        only = figures.first()
-        literals = {
-            field.name: constant(
-                [only and only[field.name]], f"array<{field.dataType.simpleString()}>"
-            )[0]
-            for field in figures.schema
-        }
-        return rows.withColumns(literals)
+        values = figures.first() or [None] * len(figures.columns)
+        record = constant(dict(zip(figures.columns, values)), figures.schema.toDDL())
+        return rows.withColumns({name: record[name] for name in figures.columns})
     renamed = {name: f"_group_{name}" for name in by}
     same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     lookup = pin(figures.withColumnsRenamed(renamed), max_broadcast)

@@ -68,10 +68,8 @@ def threshold_leak_scan(
     spread = distributions(table, features, PERCENTILES)
     spread = {name: values for name, values in spread.items() if values.n_values}
     thresholds = {name: map(values.quantile, PERCENTILES) for name, values in spread.items()}
-    thresholds |= _few_values(
-        table, {name: values.ranked.values() for name, values in spread.items()}
-    )
-    return _best_rules(table, thresholds, label, min_accuracy)
+    seen = {name: values.ranked.values() for name, values in spread.items()}
+    return _best_rules(table, thresholds | _few_values(table, seen), label, min_accuracy)
 
 
 def approx_threshold_leak_scan(

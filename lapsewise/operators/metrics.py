@@ -164,22 +164,18 @@ def model_quality(
 ) -> DataFrame:
     """Churn rate, AUC, accuracy and Brier score, all from the one table of ranked scores."""
     score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-    n_rows = F.sum(positives + negatives)
-    errors = positives * (1 - score) ** 2 + negatives * score**2
+    rows = positives + negatives
+    right = F.when(score >= threshold, positives).otherwise(negatives)
+    errors = F.when(is_probability(), positives * (1 - score) ** 2 + negatives * score**2)
     return (
         _ranked_scores(scores, by)
         .groupBy(*by)
         .agg(
-            F.coalesce(n_rows, F.lit(0)).alias("n_rows"),
-            (F.sum(positives) / n_rows).alias("churn_rate"),
+            F.coalesce(F.sum(rows), F.lit(0)).alias("n_rows"),
+            (F.sum(positives) / F.sum(rows)).alias("churn_rate"),
             _auc().alias("auc"),
-            (F.sum(F.when(score >= threshold, positives).otherwise(negatives)) / n_rows).alias(
-                "accuracy"
-            ),
-            (
-                F.sum(F.when(is_probability(), errors))
-                / F.sum(F.when(is_probability(), positives + negatives))
-            ).alias("brier"),
+            (F.sum(right) / F.sum(rows)).alias("accuracy"),
+            (F.sum(errors) / F.sum(F.when(is_probability(), rows))).alias("brier"),
         )
     )
 

@@ -104,9 +104,8 @@ def sample_entities(anchors: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEE
 def temporal_split(table: DataFrame, time: str, share: float = TRAIN_SHARE) -> TemporalSplit:
     """Split at the interpolated ``share`` quantile of time, so equal times are never separated."""
     times = table.select(F.unix_micros(time).alias("micros"))
-    return TemporalSplit(
-        time, distributions(times, ["micros"], [share])["micros"].exact_quantile(share)
-    )
+    cutoff = distributions(times, ["micros"], [share])["micros"].exact_quantile(share)
+    return TemporalSplit(time, cutoff)
 
 
 def stratified_split(
@@ -122,7 +121,8 @@ def stratified_split(
     have one class.
     """
     counts = ClassCounts.of(examples)
-    counts.require_both("the training rows")
+    if not counts.rows:
+        return Holdout(F.lit(False), counts, counts)
     size = math.ceil(as_fraction(share) * counts.rows)
     positives = math.floor(Fraction(size * counts.positives, counts.rows) + Fraction(1, 2))
     held_out = ClassCounts(size - positives, positives)

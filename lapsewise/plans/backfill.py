@@ -51,8 +51,7 @@ def backfill_monthly_snapshots(
         for month in files.read_json(spark, files.join(progress_dir, name))
     }
     if months is None:
-        covered = _with_months(purchases(events), log_end).select("month").distinct()
-        months = {row.month for row in covered.collect()} - finished
+        months = _covered_months(events, log_end) - finished
     pending = sorted({month.replace(day=1) for month in months})
 
     def folder(month: date) -> str:
@@ -64,9 +63,7 @@ def backfill_monthly_snapshots(
             writer = snapshots.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(str(snapshots_path), mode="overwrite", partitionBy="month")
         # A dynamic overwrite passes over a month without rows, which could leave a stale folder.
-        for month in set(batch) - {
-            row.month for row in snapshots.select("month").distinct().collect()
-        }:
+        for month in set(batch) - _months_of(snapshots):
             write_table(local_table(spark, [], SNAPSHOT_SCHEMA), folder(month))
         record = files.join(progress_dir, files.unique_name("months") + ".json")
         files.publish_json(spark, [str(month) for month in batch], record)
@@ -105,6 +102,17 @@ def monthly_snapshots(events: DataFrame, log_end: Column, months: Sequence[date]
     )
 
 
+def _covered_months(events: DataFrame, log_end: Column) -> set[date]:
+    """The months with a snapshot. A month's first and last purchase reach as far as any other."""
+    extremes = F.array(F.min("event_ts"), F.max("event_ts")).alias("extremes")
+    by_month = purchases(events).groupBy(utc_month("event_ts")).agg(extremes)
+    return _months_of(_with_months(by_month.selectExpr("explode(extremes) AS event_ts"), log_end))
+
+
+def _months_of(rows: DataFrame) -> set[date]:
+    return {row.month for row in rows.select("month").distinct().collect()}
+
+
 def _with_months(orders: DataFrame, log_end: Column) -> DataFrame:
     """Repeat each purchase for the month starts, four at most, that lie within its lifetime."""
     reach = F.least(add_days("event_ts", USER_STATS.ttl_days), log_end)

@@ -42,9 +42,8 @@ def churn_end_to_end(
     Screening, trees and calibration see only the earlier four fifths of the users. After a stop,
     the same call resumes at the first unfinished stage; another log or other settings start afresh.
     """
-    dataset_path, scores_path = (
-        files.join(output_dir, name) for name in (TRAINING_SET, PROBABILITIES)
-    )
+    dataset_path = files.join(output_dir, TRAINING_SET)
+    scores_path = files.join(output_dir, PROBABILITIES)
 
     def fit_model() -> None:
         examples, split = split_examples(spark, dataset_path, "as_of_ts")
@@ -56,9 +55,8 @@ def churn_end_to_end(
         examples, split = split_examples(spark, dataset_path, "as_of_ts")
         scored = ChurnModel.load(spark, files.join(output_dir, CALIBRATED_MODEL)).score(examples)
         probability = F.col("score").alias("churn_probability")
-        write_table(
-            scored.select(*ANCHOR_KEY, "label", split.name.alias("split"), probability), scores_path
-        )
+        rows = scored.select(*ANCHOR_KEY, "label", split.name.alias("split"), probability)
+        write_table(rows, scores_path)
 
     stages = {
         "features": lambda: build_feature_table(spark, events_path, output_dir, PENULTIMATE),
@@ -95,9 +93,8 @@ def score_current_users(
     scores = model.score(current.table).select(
         *ANCHOR_KEY, "num_orders_90d", F.col("score").alias("churn_probability"), "predicted"
     )
-    return JobResult(
-        write_table(scores, files.join(output_dir, "current_scores")), {"features": model.features}
-    )
+    written = write_table(scores, files.join(output_dir, "current_scores"))
+    return JobResult(written, {"features": model.features})
 
 
 def run_stages(
@@ -113,19 +110,22 @@ def run_stages(
     """
     published = [name for name in files.list_names(spark, progress_dir) if name.endswith(".json")]
     latest = files.read_json(spark, files.join(progress_dir, published[-1])) if published else {}
+    is_resumed = latest.get("inputs") == inputs
+    finished = latest["finished"] if is_resumed else []
 
-    def record(finished: list[str]) -> None:
+    def record_progress() -> None:
         published.append(f"{len(published):010d}.json")
         progress = {"inputs": inputs, "finished": finished}
         files.publish_json(spark, progress, files.join(progress_dir, published[-1]))
 
-    if latest.get("inputs") == inputs:
-        finished = latest["finished"]
+    if is_resumed:
         logger.info("resuming after the stages %s", finished)
     else:
-        record(finished := [])
+        # The earlier run's stages must stop counting before their files are overwritten.
+        record_progress()
     pending = [name for name in stages if name not in finished]
     for name in pending:
         stages[name]()
-        record(finished := [*finished, name])
+        finished.append(name)
+        record_progress()
     return pending

@@ -40,9 +40,8 @@ class IncrementalFeatures:
         self.features.upsert(changed, load, n_loads=number)
 
         if self.purchases.is_fragmented:
-            self.purchases.replace(
-                self._purchases_in_reach(self.features.read(), "left").drop("as_of_ts")
-            )
+            still_needed = self._purchases_in_reach(self.features.read(), "left")
+            self.purchases.replace(still_needed.drop("as_of_ts"))
 
     def read(self) -> DataFrame:
         """The features, with what the latest load did to each row: inserted, updated or kept."""
@@ -73,6 +72,6 @@ class IncrementalFeatures:
 
     def _purchases_in_reach(self, users: DataFrame, how: str = "inner") -> DataFrame:
         """Stored purchases with their anchor. Anchors only advance, so older ones are done with."""
-        anchored = join_by_key(self.purchases.read(), users.select(*ANCHOR_KEY), "user_id", how)
+        anchored = join_by_key(self.purchases.read(), users.select(*ANCHOR_KEY), ["user_id"], how)
         too_old = F.col("event_ts") < add_days("as_of_ts", -max(WINDOWS))
         return anchored.where(~too_old.eqNullSafe(True))

@@ -74,10 +74,8 @@ def prepare_features(
     The statistics go to ``preparation.json``, which ``Preparation.from_json`` reads.
     """
     examples, split = split_examples(spark, examples_path, time)
-    features = candidate_features(examples)
-    preparation = Preparation.fit(
-        examples.where(split.is_train), features, impute="median", scale=scale
-    )
+    train, features = examples.where(split.is_train), candidate_features(examples)
+    preparation = Preparation.fit(train, features, impute="median", scale=scale)
     files.write_json(spark, preparation.to_json(), files.join(output_dir, "preparation.json"))
     prepared = examples.where(F.col(time).isNotNull()).select(
         "user_id",
@@ -162,9 +160,8 @@ def calibrate_cross_validated(
     """Save five calibrated fold models as ``calibrated_model``; returns scored validation rows."""
     examples, split = split_examples(spark, examples_path, time)
     train = examples.where(split.is_train)
-    model = training.calibrate_by_folds(
-        train, Preparation.fit(train, features), [time, "user_id"], boosting
-    )
+    preparation = Preparation.fit(train, features)
+    model = training.calibrate_by_folds(train, preparation, [time, "user_id"], boosting)
     model.save(spark, files.join(output_dir, CALIBRATED_MODEL))
     return JobResult(model.score(examples.where(split.is_valid)))
 
@@ -189,18 +186,13 @@ def calibrate_churn_model(
         saved_features = files.read_json(spark, baseline_list) if has_baseline else []
     examples, split = split_examples(spark, examples_path, time)
     train, listed = examples.where(split.is_train), listed_features(examples, saved_features)
-    (features, dropped), profile = in_parallel(
+    profile = exact_column_profile(train, listed)
+    (features, dropped), measures = in_parallel(
         spark,
         lambda: partition_features(drop_low_variance(train, listed), listed),
-        exact_column_profile(train, listed).collect,
+        lambda: records(profile.select("column_name", "n_distinct", "null_frac"), "column_name"),
     )
-    for column in profile:
-        logger.info(
-            "%s: %d distinct, null share %s",
-            column.column_name,
-            column.n_distinct,
-            column.null_frac,
-        )
+    logger.info("the features on the training rows: %s", measures)
     if not features:
         raise TrainingError(f"all features are too flat to train on: {', '.join(dropped)}")
     return fit_calibrated_model(examples, split, features, dropped, output_dir, boosting)
@@ -215,10 +207,9 @@ def fit_calibrated_model(
     boosting: Boosting,
 ) -> JobResult:
     """Train and calibrate on the training rows, judge on the validation rows, and save both."""
-    spark, valid = examples.sparkSession, examples.where(split.is_valid)
-    fit = training.train_calibrated(
-        examples.where(split.is_train), features, [split.time, "user_id"], boosting
-    )
+    spark = examples.sparkSession
+    train, valid = examples.where(split.is_train), examples.where(split.is_valid)
+    fit = training.train_calibrated(train, features, [split.time, "user_id"], boosting)
 
     def judge(model: ChurnModel) -> tuple[DataFrame, Any]:
         scores = materialize(model.score(valid).select("user_id", "label", "score"))

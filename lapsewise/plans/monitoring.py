@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewise.operators import calibration
 from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.events import drop_invalid_timestamps, latest_time
-from lapsewise.operators.joins import attach_to_groups
+from lapsewise.operators.joins import attach_to_groups, join_by_key
 from lapsewise.operators.labels import known_label, next_purchase
 from lapsewise.operators.metrics import scored_rows, squared_error, usable_rows
 from lapsewise.operators.quantiles import grouped_quantiles
@@ -47,9 +47,8 @@ def calibrate_scores(
 
 def recalibration_report(spark: SparkSession, scores_path: str, output_dir: str) -> JobResult:
     """Per model, whether a curve fitted on earlier scores lowers the Brier score of later ones."""
-    scores = drop_invalid_timestamps(
-        usable_rows(read_scores(spark, scores_path, "scored_ts")), "scored_ts"
-    )
+    scores = usable_rows(read_scores(spark, scores_path, "scored_ts"))
+    scores = drop_invalid_timestamps(scores, "scored_ts")
     scores = scores.select(*BY_MODEL, "score", "label", F.unix_micros("scored_ts").alias("at"))
     cutoffs = grouped_quantiles(scores, BY_MODEL, "at", {"cutoff": TRAIN_SHARE}).drop("n_values")
     is_early = F.col("at") <= F.col("cutoff")
@@ -97,7 +96,8 @@ def settle_score_outcomes(
         spark, lambda: next_purchase(events, unlabelled), lambda: latest_time(events)
     )
     label = known_label(log_end).cast(scores.schema["label"].dataType)
-    outcomes = materialize(unlabelled.join(found, ANCHOR_KEY, "left").withColumn("label", label))
+    outcomes = join_by_key(unlabelled, found, ANCHOR_KEY, "left", is_costly=True)
+    outcomes = materialize(outcomes.withColumn("label", label))
     decided = outcomes.where(F.col("label").isNotNull()).select(*scores.columns)
     if n_decided := decided.count():
         settled.upsert(decided)

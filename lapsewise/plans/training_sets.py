@@ -59,9 +59,8 @@ def build_training_dataset(
     if not usable:
         raise TrainingError(f"{source} has no usable feature")
 
-    dataset = dedupe_column_names(
-        labelled.select(*ANCHOR_KEY, *map(quoted, usable), *OUTCOME_COLUMNS)
-    )
+    columns = [*ANCHOR_KEY, *map(quoted, usable), *OUTCOME_COLUMNS]
+    dataset = dedupe_column_names(labelled.select(*columns))
     write_table(dataset, files.join(output_dir, TRAINING_SET))
     if feature_table_name(PENULTIMATE) in source:
         write_table(dataset, files.join(output_dir, f"{TRAINING_SET}_penultimate"))
@@ -101,9 +100,7 @@ def training_set_summary(
         counts.first,
     )
     if not (totals.n_positive and totals.n_negative):
-        logger.warning(
-            "all labels are equal; anchors need later events, as the penultimate ones have"
-        )
+        logger.warning("all labels are equal; do the anchors leave later events to label from?")
     return usable, {**totals.asDict(), "n_features": len(usable), "churn_window_days": horizon_days}
 
 
@@ -130,9 +127,7 @@ def build_feature_view_training_set(
     spark: SparkSession, anchors_path: str, snapshots_path: str, events_path: str, output_dir: str
 ) -> JobResult:
     """Write, per distinct anchor, the stored features as of then, the label and the time split."""
-    anchors, path = read_anchors(spark, anchors_path), files.join(
-        output_dir, "feature_view_training_set"
-    )
+    anchors = read_anchors(spark, anchors_path)
     features, labels = in_parallel(
         spark,
         lambda: snapshots_as_of(anchors, read_table(spark, snapshots_path)),
@@ -142,6 +137,7 @@ def build_feature_view_training_set(
     rows = features.join(labels, ANCHOR_KEY).select(
         *ANCHOR_KEY, *USER_STATS.fields.names, "label", split.name.alias("split")
     )
+    path = files.join(output_dir, "feature_view_training_set")
     table = write_table(rows, path)
     report = {"splits": [row.asDict() for row in label_balance(table, split.subsets).collect()]}
     files.write_json(spark, report, f"{path}.json")

@@ -35,10 +35,10 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark, self.path = spark, str(path)
         self.version = self._newest_version()
-        empty = {"keys": list(keys), "parts": [], "loads": {}, "properties": {}}
-        self._manifest = (
-            files.read_json(spark, self._manifest_path(self.version)) if self.version else empty
-        )
+        if self.exists:
+            self._manifest = files.read_json(spark, self._manifest_path(self.version))
+        else:
+            self._manifest = {"keys": list(keys), "parts": [], "loads": {}, "properties": {}}
 
     @property
     def exists(self) -> bool:
@@ -77,9 +77,8 @@ class VersionedTable:
         )
         newest_first = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
         changed = changes.withColumn("_age", newest_first).where(f"_age = 1 AND {_DELETED} IS NULL")
-        untouched = (
-            self.spark.read.schema(schema).parquet(base).join(changes, self.keys, "left_anti")
-        )
+        original = self.spark.read.schema(schema).parquet(base)
+        untouched = original.join(changes, self.keys, "left_anti")
         return untouched.unionByName(changed.drop("_age", _DELETED)).select(*schema.names)
 
     def replace(self, rows: DataFrame, load: Load | None = None, **properties: Any) -> None:
@@ -115,10 +114,7 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written parts, which may be removed once no reader needs them."""
-        names = set(files.list_names(self.spark, self.path)) - {
-            "_versions",
-            *self._manifest["parts"],
-        }
+        names = set(files.list_names(self.spark, self.path)) - set(self._manifest["parts"])
         return [files.join(self.path, name) for name in sorted(names) if name.startswith("part-")]
 
     def _commit(

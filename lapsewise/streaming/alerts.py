@@ -14,6 +14,8 @@ from lapsewise.sources.versioned import Load, VersionedTable
 from lapsewise.streaming import io
 from lapsewise.streaming.io import CATCH_UP, Pace
 
+ALERT_KEY = ["user_id", "last_order_ts"]
+
 
 class LapseAlerts:
     """One alert per purchase that no other follows within the horizon.
@@ -25,9 +27,7 @@ class LapseAlerts:
 
     def __init__(self, spark: SparkSession, path: str, horizon_days: int = CHURN_HORIZON_DAYS):
         self.horizon_days = horizon_days
-        self.alerts = VersionedTable(
-            spark, files.join(path, "alerts"), ["user_id", "last_order_ts"]
-        )
+        self.alerts = VersionedTable(spark, files.join(path, "alerts"), keys=ALERT_KEY)
         self.periods = VersionedTable(spark, files.join(path, "periods"))
 
     def load(self, events: DataFrame, load: Load) -> None:

@@ -42,9 +42,8 @@ class ChurnLabels:
         relevant = self.purchases.read()
         if self.labels.exists:
             anchors = materialize(anchors.unionByName(self._anchors_to_revisit(orders, clock)))
-            relevant = materialize(
-                within_reach(relevant, "event_ts", anchors, F.col("as_of_ts"), self._deadline)
-            )
+            horizons = F.col("as_of_ts"), self._deadline
+            relevant = materialize(within_reach(relevant, "event_ts", anchors, *horizons))
         outcomes = next_purchase(relevant, anchors)
         label = known_label(clock, self.horizon_days)
         decided = F.when(label == 0, F.col("next_purchase_ts")).when(label == 1, self._deadline)

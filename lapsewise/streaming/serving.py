@@ -52,10 +52,8 @@ def look_up_features(
     def enrich(entities: DataFrame, load: Load) -> None:
         source = snapshots
         if entities.count() < n_snapshots * SMALL_BATCH_SHARE:
-            oldest = add_days("as_of_ts", -USER_STATS.ttl_days)
-            source = materialize(
-                within_reach(source, "event_ts", entities, oldest, F.col("as_of_ts"))
-            )
+            lifetimes = add_days("as_of_ts", -USER_STATS.ttl_days), F.col("as_of_ts")
+            source = materialize(within_reach(source, "event_ts", entities, *lifetimes))
         rows = point_in_time_lookup(entities, source)
         enriched.append(rows.withColumn("age_days", days_between("snapshot_ts", "as_of_ts")), load)
 
@@ -72,12 +70,9 @@ def score_rows(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Append a saved model's ``score`` and decision for every arriving row to ``predictions``."""
-    scored = ChurnModel.load(spark, model_path).score(
-        io.arriving_files(spark, rows_dir, schema, pace)
-    )
-    return io.append_to_parquet(
-        scored.select("user_id", "score", "predicted"), output_dir, "predictions", pace
-    )
+    rows = io.arriving_files(spark, rows_dir, schema, pace)
+    scored = ChurnModel.load(spark, model_path).score(rows).select("user_id", "score", "predicted")
+    return io.append_to_parquet(scored, output_dir, "predictions", pace)
 
 
 def maintain_model_quality(

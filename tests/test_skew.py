@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.operators.anchors import last_event_anchor, with_anchor
-from lapsewise.operators.joins import attach_to_groups, heavy_keys, join_by_key
+from lapsewise.operators.feature_view import point_in_time_lookup
+from lapsewise.operators.joins import attach_to_groups, has_heavy_key, join_by_key
 from lapsewise.plans.events import read_events
 from lapsewise.queries import (
     feature_store,
@@ -18,7 +19,7 @@ from lapsewise.queries import (
 from lapsewise.session import session_setting
 from lapsewise.sources.parquet import write_table
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import rows_of, table
+from tests.tables import NOON, SNAPSHOTS, day, rows_of, table
 
 GUEST, CLOCKLESS = 0, -1
 N_EVENTS = 60_000
@@ -61,22 +62,34 @@ def plan_of(frame, capsys) -> str:
 
 
 def largest_task(frame) -> int:
-    return (
-        frame.groupBy(F.spark_partition_id())
-        .agg(F.count("as_of_ts").alias("n"))
-        .agg(F.max("n"))
-        .first()[0]
-    )
+    """The most rows in one task. Hashing all columns keeps Spark from pruning a join away."""
+    tasks = frame.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(F.hash("*")))
+    return max(task.n for task in tasks.collect())
 
 
 def test_heavy_users_are_found(events):
-    assert heavy_keys(events, "user_id") == [CLOCKLESS, GUEST]
+    heavy = events.where(has_heavy_key(events, ["user_id"])).select("user_id").distinct()
+    assert rows_of(heavy) == [(CLOCKLESS,), (GUEST,)]
+    assert has_heavy_key(events.where("user_id > 0"), ["user_id"]) is None
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_copies_of_one_entity_row_are_all_served_and_by_many_tasks(spark):
+    users = spark.range(N_EVENTS, numPartitions=8).selectExpr(
+        "int(IF(id % 3 = 0, 0, id)) AS user_id"
+    )
+    snapshots = table(spark, SNAPSHOTS, [(user, day(-1), 2.0, None, None) for user in (GUEST, 1)])
+    served = point_in_time_lookup(users.withColumn("as_of_ts", F.lit(NOON)), snapshots)
+    assert rows_of(served.agg(F.count("*"), F.count("orders_30d"))) == [
+        (N_EVENTS, N_EVENTS / 3 + 1)
+    ]
+    assert largest_task(served) < N_EVENTS / 8
 
 
 @pytest.mark.usefixtures("nothing_is_small")
 def test_no_task_gets_a_heavy_users_events(events):
     assert largest_task(with_anchor(events, 2)) < N_EVENTS / 8
-    assert largest_task(join_by_key(events, last_event_anchor(events), "user_id")) < N_EVENTS / 8
+    assert largest_task(join_by_key(events, last_event_anchor(events), ["user_id"])) < N_EVENTS / 8
 
 
 @pytest.mark.usefixtures("nothing_is_small")
