@@ -11,6 +11,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lapsewise.functions.numbers import constant
 from lapsewise.operators.columns import with_computed_once
@@ -19,7 +20,7 @@ BLOCK = "_block"
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 4096
 MIN_BLOCK_ROWS = 128
-PROBES_PER_BLOCK = 32
+DRAWS_PER_BLOCK = 32
 
 _SIDE = "_side"
 
@@ -81,9 +82,9 @@ class Blocks:
         if wanted < 2:
             return cls(place, F.lit(None), 0, F.lit(False), False)
 
-        probes = rows.select(*by, *order).sample(wanted * PROBES_PER_BLOCK / n_rows, seed=0)
-        spaced = probes.agg(F.sort_array(F.collect_list(place)).alias("probes")).selectExpr(
-            f"filter(probes, (probe, index) -> (index + 1) % {PROBES_PER_BLOCK} = 0) AS cuts"
+        draws = rows.select(*by, *order).sample(wanted * DRAWS_PER_BLOCK / n_rows, seed=0)
+        spaced = draws.agg(F.sort_array(F.collect_list(place)).alias("draws")).selectExpr(
+            f"filter(draws, (draw, index) -> (index + 1) % {DRAWS_PER_BLOCK} = 0) AS cuts"
         )
         cuts = F.array_distinct("cuts")
         text, groups, has_heavy_ties = spaced.select(
@@ -91,9 +92,11 @@ class Blocks:
             F.transform(cuts, lambda cut: F.hash(F.lit(0), *(cut[name] for name in by))),
             F.size(cuts) < F.size("cuts"),
         ).first()
-        literal = F.sort_array(F.from_json(F.lit(text), spaced.schema["cuts"].dataType))
+        # Giving both sides the very same type spares each step of the search a cast of its own.
+        place_type = spaced.schema["cuts"].dataType.elementType.toNullable()
+        literal = F.sort_array(F.from_json(F.lit(text), ArrayType(place_type)))
         in_cut_group = F.hash(F.lit(0), *by).isin(sorted(set(groups)))
-        return cls(place, literal, len(groups), in_cut_group, has_heavy_ties)
+        return cls(place.cast(place_type), literal, len(groups), in_cut_group, has_heavy_ties)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's block number. Tied rows share a block, and so does an uncut group."""
@@ -121,11 +124,14 @@ def running_aggregates(
     own: Sequence[Measure] = (),
     before: Sequence[Measure] = (),
     after: Sequence[Measure] = (),
+    probes: Column | None = None,
 ) -> DataFrame:
     """One row per distinct place (``by`` and ``order``), with aggregates of its group around it.
 
     Every measure gives a column with its value at the place itself. Those in ``before`` also give
     ``<name>_before`` over the strictly earlier places, those in ``after`` ``<name>_after``.
+    ``probes``, a condition on the order columns, marks rows that add nothing to any measure and
+    limits the result to their places, which spares the other rows from being merged.
 
     The rows are shuffled once; twice if a place has so many copies that they must be merged first.
     They are scanned several times, so materialise them beforehand if they are costly to compute.
@@ -149,10 +155,15 @@ def running_aggregates(
         within = _preceding([*by, BLOCK], [direction(name) for name in (_SIDE, *order)])
         running |= {f"{measure.name}_{suffix}": measure.merge(within) for measure in wanted}
 
-    if not blocks.has_heavy_ties:
-        rows = rows.repartition(*by, BLOCK)
-    places = rows.groupBy(*by, BLOCK, _SIDE, *order).agg(*collapsed)
-    return places.withColumns(running).where(f"{_SIDE} = 0").drop(BLOCK, _SIDE)
+    place = [*by, BLOCK, _SIDE, *order]
+    if blocks.has_heavy_ties:
+        rows = rows.groupBy(*place).agg(*collapsed)
+    elif probes is None:
+        rows = rows.repartition(*by, BLOCK).groupBy(*place).agg(*collapsed)
+    rows = rows.withColumns(running).where(f"{_SIDE} = 0")
+    if probes is not None:
+        rows = rows.where(probes).drop(*measures).distinct()
+    return rows.drop(BLOCK, _SIDE)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:

@@ -40,9 +40,9 @@ def around_anchors(
     facts = drop_invalid_timestamps(facts, time).withColumn("as_of_ts", F.col(time))
     anchors = drop_invalid_timestamps(anchors.select(key, "as_of_ts"), "as_of_ts")
     timeline = _tagged_union(anchors, facts, "is_anchor")
-    order = ["as_of_ts", "is_anchor"]
-    places = running_aggregates(timeline, [key], order, before=before, after=after)
-    return places.where("is_anchor").select(
+    order, probes = ["as_of_ts", "is_anchor"], F.col("is_anchor")
+    places = running_aggregates(timeline, [key], order, before=before, after=after, probes=probes)
+    return places.select(
         key,
         "as_of_ts",
         *(f"{measure.name}_before" for measure in before),
@@ -134,8 +134,9 @@ def _partial_days(orders: DataFrame, ends: DataFrame, windows: Sequence[int]) ->
         by=["user_id", "day", "backward"],
         order=["step", "is_order", "reach"],
         before=measures,
+        probes=~F.col("is_order"),
     )
-    parts = places.where("reach = 0 OR reach > 0 AND orders_before > 0").selectExpr(
+    parts = places.where("reach = 0 OR orders_before > 0").selectExpr(
         "user_id",
         "reach",
         f"IF(backward, 1 - step + reach * {DAY}, step) AS at",

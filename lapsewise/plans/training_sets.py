@@ -1,6 +1,7 @@
 """Jobs that put features and churn labels together into training sets."""
 
 import logging
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from lapsewise.operators.anchors import ANCHOR_KEY, LAST, PENULTIMATE
 from lapsewise.operators.columns import dedupe_column_names
 from lapsewise.operators.events import drop_invalid_timestamps, purchases
 from lapsewise.operators.feature_view import USER_STATS, snapshots_as_of
-from lapsewise.operators.labels import CHURN_HORIZON_DAYS, OUTCOME_COLUMNS, churn_labels
+from lapsewise.operators.labels import CHURN_HORIZON_DAYS, churn_labels
 from lapsewise.operators.selection import candidate_features, partition_features, select_informative
 from lapsewise.operators.splits import label_balance, temporal_split
 from lapsewise.operators.timeline import trailing_aggregates
@@ -44,64 +45,56 @@ def build_training_dataset(
 
     Without ``features_path``, the penultimate table in ``output_dir`` is read, or else the
     last-event one. A training set from the penultimate table gets a second copy under its own name.
-    The returned table has all candidate features, usable or not.
     """
     stored = [files.join(output_dir, feature_table_name(n)) for n in (PENULTIMATE, LAST)]
     source = first_existing(spark, [features_path] if features_path else stored)
     features, events = read_anchors(spark, source), read_events(spark, events_path)
-    labelled, n_untimed_rows, n_untimed_events = in_parallel(
+    timed = drop_invalid_timestamps(features, "as_of_ts")
+    usable, labels, n_untimed_rows, n_untimed_events = in_parallel(
         spark,
-        lambda: materialize(training_dataset(features, events, horizon_days)),
+        lambda: usable_features(timed),
+        lambda: churn_labels(events, timed, horizon_days),
         lambda: report_untimed(features, source, "as_of_ts"),
         lambda: report_untimed(events, events_path),
     )
-    usable, summary = training_set_summary(labelled, horizon_days)
     if not usable:
         raise TrainingError(f"{source} has no usable feature")
 
-    columns = [*ANCHOR_KEY, *map(quoted, usable), *OUTCOME_COLUMNS]
-    dataset = dedupe_column_names(labelled.select(*columns))
-    write_table(dataset, files.join(output_dir, TRAINING_SET))
+    labelled = timed.select(*ANCHOR_KEY, *map(quoted, usable)).join(labels, ANCHOR_KEY)
+    dataset = write_table(dedupe_column_names(labelled), files.join(output_dir, TRAINING_SET))
     if feature_table_name(PENULTIMATE) in source:
         write_table(dataset, files.join(output_dir, f"{TRAINING_SET}_penultimate"))
-    report = summary | {
+    report = training_set_summary(dataset, usable, horizon_days) | {
         "feature_source": source,
         "n_untimed_feature_rows": n_untimed_rows,
         "n_untimed_events": n_untimed_events,
     }
     files.write_json(spark, usable, files.join(output_dir, TRAINING_FEATURES))
     files.write_json(spark, report, files.join(output_dir, f"{TRAINING_SET}.json"))
-    return JobResult(labelled, report)
+    return JobResult(dataset, report)
 
 
-def training_dataset(
-    features: DataFrame, events: DataFrame, horizon_days: int = CHURN_HORIZON_DAYS
-) -> DataFrame:
-    """Each timed feature row's anchor, its numeric features in name order, and its outcome."""
-    rows = drop_invalid_timestamps(features, "as_of_ts")
-    rows = rows.select(*ANCHOR_KEY, *map(quoted, sorted(candidate_features(features))))
-    return rows.join(churn_labels(events, rows, horizon_days), ANCHOR_KEY)
+def usable_features(table: DataFrame) -> list[str]:
+    """The informative numeric columns that are neither keys nor outcomes, in name order."""
+    candidates = sorted(candidate_features(table))
+    if not candidates:
+        return []
+    return partition_features(select_informative(table, candidates), candidates)[0]
 
 
 def training_set_summary(
-    labelled: DataFrame, horizon_days: int = CHURN_HORIZON_DAYS
-) -> tuple[list[str], dict[str, Any]]:
-    """A training set's usable features in name order, and its metadata. Warns about one class."""
-    candidates = sorted(candidate_features(labelled))
+    labelled: DataFrame, features: Sequence[str], horizon_days: int = CHURN_HORIZON_DAYS
+) -> dict[str, Any]:
+    """A training set's metadata: its row, class and feature counts. Warns if it has one class."""
     counts = labelled.agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("label") == 1).alias("n_positive"),
         F.count_if(F.col("label") == 0).alias("n_negative"),
         F.count_if(F.col("next_purchase_ts").isNull()).alias("n_no_next"),
-    )
-    (usable, _), totals = in_parallel(
-        labelled.sparkSession,
-        lambda: partition_features(select_informative(labelled, candidates), candidates),
-        counts.first,
-    )
-    if not (totals.n_positive and totals.n_negative):
+    ).first()
+    if not (counts.n_positive and counts.n_negative):
         logger.warning("all labels are equal; do the anchors leave later events to label from?")
-    return usable, {**totals.asDict(), "n_features": len(usable), "churn_window_days": horizon_days}
+    return {**counts.asDict(), "n_features": len(features), "churn_window_days": horizon_days}
 
 
 def build_purchase_level_training_set(

@@ -16,6 +16,7 @@ from lapsewise.operators.labels import (
     with_label,
 )
 from lapsewise.operators.leakage import LEAK_CORRELATION, label_correlations
+from lapsewise.operators.selection import candidate_features
 from lapsewise.operators.windows import WINDOWS, window_columns
 from lapsewise.plans import training_sets as jobs
 from lapsewise.plans.events import combine_logs
@@ -65,16 +66,23 @@ def churn_labels_at_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The penultimate-event features with their outcome: the training set, one row per user."""
+    """The penultimate-event features with their outcome: the training set, one row per user.
+
+    The written set leaves out uninformative features; here they are shown as well.
+    """
     log, output_dir = data.path(data_dir, "activity_log"), scratch_path(spark, "training-set")
-    build_feature_table(spark, log, output_dir, PENULTIMATE)
-    return jobs.build_training_dataset(spark, log, output_dir).table
+    features = build_feature_table(spark, log, output_dir, PENULTIMATE).table
+    dataset = jobs.build_training_dataset(spark, log, output_dir).table
+    names = sorted(candidate_features(features))
+    if left_out := [name for name in names if name not in dataset.columns]:
+        dataset = dataset.join(features.select("user_id", *left_out), "user_id")
+    return dataset.select(*ANCHOR_KEY, *names, *OUTCOME_COLUMNS)
 
 
 def training_set_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata record of that training set: rows, usable features and class counts."""
     features = user_features(data.events(spark, data_dir), PENULTIMATE, keep=["next_purchase_ts"])
-    _, summary = jobs.training_set_summary(with_label(features))
+    summary = jobs.training_set_summary(with_label(features), jobs.usable_features(features))
     record_path = files.join(scratch_path(spark, "training-set"), f"{jobs.TRAINING_SET}.json")
     files.write_json(spark, summary, record_path)
     return local_table(spark, [summary], _SUMMARY_SCHEMA)
