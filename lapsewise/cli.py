@@ -34,8 +34,21 @@ from lapsewise.session import create_session
 from lapsewise.sources import files
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import Load
+from lapsewise.streaming.alerts import maintain_lapse_alerts
+from lapsewise.streaming.events import (
+    ingest_event_feed,
+    maintain_lifetime_rollup,
+    maintain_user_features,
+)
+from lapsewise.streaming.io import Pace, await_all
+from lapsewise.streaming.labels import maintain_churn_labels
+from lapsewise.streaming.serving import (
+    look_up_features,
+    maintain_model_quality,
+    maintain_serving_table,
+)
 
-Job = Callable[[SparkSession, argparse.Namespace], JobResult]
+Job = Callable[[SparkSession, argparse.Namespace], JobResult | None]
 AddCommand = Callable[..., argparse.ArgumentParser]
 
 PATH_HELP = {
@@ -59,9 +72,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (InputError, TrainingError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if args.show:
+    if result and args.show:
         result.table.show(args.show, truncate=False)
-    if result.report:
+    if result and result.report:
         print(json.dumps(result.report, indent=2))
     return 0
 
@@ -91,6 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_feature_store_commands(add)
     _add_model_commands(add)
     _add_monitoring_commands(add)
+    _add_streaming_commands(add)
     return parser
 
 
@@ -143,6 +157,22 @@ def _add_feature_commands(add: AddCommand) -> None:
     command.add_argument("--features", help="the feature table (default: the one in --out)")
     command.add_argument("--horizon", type=_positive, default=CHURN_HORIZON_DAYS, metavar="DAYS")
 
+    add(
+        "purchase-training-set",
+        "make a training row at every purchase",
+        "events out",
+        lambda spark, a: training_sets.build_purchase_level_training_set(spark, a.events, a.out),
+    )
+
+    add(
+        "view-training-set",
+        "make a training row at every anchor from the feature view",
+        "anchors snapshots events out",
+        lambda spark, a: training_sets.build_feature_view_training_set(
+            spark, a.anchors, a.snapshots, a.events, a.out
+        ),
+    )
+
 
 def _add_feature_store_commands(add: AddCommand) -> None:
     add(
@@ -264,6 +294,27 @@ def _add_monitoring_commands(add: AddCommand) -> None:
     )
 
 
+def _add_streaming_commands(add: AddCommand) -> None:
+    def add_stream(name: str, summary: str, paths: str, start: Callable) -> None:
+        def run(spark: SparkSession, args: argparse.Namespace) -> None:
+            folders = [getattr(args, path) for path in paths.split()]
+            started = start(spark, *folders, pace=Pace(args.every, args.max_files))
+            await_all(*(started if isinstance(started, tuple) else [started]))
+
+        command = add(f"stream-{name}", summary, paths, run)
+        command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+        command.add_argument("--max-files", type=_positive, help="the most files in one batch")
+
+    add_stream("ingest", "clean a feed as it arrives", "events out", ingest_event_feed)
+    add_stream("rollup", "keep the lifetime rollup current", "events out", maintain_lifetime_rollup)
+    add_stream("features", "keep window features current", "events out", maintain_user_features)
+    add_stream("labels", "label arriving anchors", "anchors events out", maintain_churn_labels)
+    add_stream("alerts", "raise alerts for lapsed buyers", "events out", maintain_lapse_alerts)
+    add_stream("serving", "keep the serving table current", "snapshots out", maintain_serving_table)
+    add_stream("lookup", "add features to arriving rows", "anchors snapshots out", look_up_features)
+    add_stream("quality", "keep daily model quality current", "scores out", maintain_model_quality)
+
+
 def _build_features(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     limits = SparsityLimits(args.zero_frac, args.null_frac)
     return features.build_feature_table(

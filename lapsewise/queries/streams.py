@@ -19,6 +19,7 @@ from lapsewise.sources.scratch import scratch_path
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import VersionedTable
 from lapsewise.streaming import alerts, events, labels, serving
+from lapsewise.streaming.io import await_all
 
 logger = logging.getLogger(__name__)
 
@@ -33,8 +34,7 @@ def stream_ingest_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed as a standard log with each event's UTC date; logs the rows set aside."""
     output_dir = scratch_path(spark, "ingest")
     clean, rejected = events.ingest_event_feed(spark, data.path(data_dir, "event_feed"), output_dir)
-    clean.awaitTermination()
-    rejected.awaitTermination()
+    await_all(clean, rejected)
     n_rejected = read_table(spark, files.join(output_dir, "rejected")).count()
     logger.info("set aside %d row(s) with an unreadable time", n_rejected)
     return read_table(spark, files.join(output_dir, "events")).select(

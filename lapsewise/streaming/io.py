@@ -21,6 +21,8 @@ FEED_SCHEMA = "user_id long, ts string, event_type string, order_value double"
 ANCHOR_SCHEMA = "user_id long, as_of_ts timestamp"
 SCORE_SCHEMA = "model_name string, scored_ts timestamp, score double, label long"
 
+POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -77,6 +79,17 @@ def for_each_batch(
     return _writer(stream, output_dir, "batches", pace).foreachBatch(run).start()
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for queries that belong together. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def advance_clock(table: VersionedTable, events: DataFrame) -> int | None:
     """The latest event time so far, in epoch microseconds: the table's ``clock`` or a later one."""
     times = (table.properties.get("clock"), latest_time(events))

@@ -3,7 +3,9 @@ import json
 import pytest
 
 from lapsewise.cli import main
+from lapsewise.queries.streams_sql import DAILY_MODEL_QUALITY
 from lapsewise.sources.tables import read_table
+from tests.comparison import assert_same_table, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,3 +56,8 @@ def test_merged_snapshots_feed_the_serving_table(spark, run, tmp_path):
     run("materialize --snapshots {out}/merged --out {out}/serving --start 1960-01-01")
     users = read_table(spark, tmp_path / "merged").select("user_id").distinct()
     assert read_table(spark, tmp_path / "serving").count() == users.count()
+
+
+def test_a_stream_command_catches_up_and_stops(spark, run, odd_dir, tmp_path):
+    run("stream-quality --scores {data}/score_log.parquet --out {out}")
+    assert_same_table(read_table(spark, tmp_path), run_sql(DAILY_MODEL_QUALITY, odd_dir))

@@ -3,11 +3,11 @@
 Whatever happened, the final table must be what SQL gives over all rows.
 """
 
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lapsewise.operators.labels import labelled_users
 from lapsewise.plans.events import read_events
@@ -17,10 +17,10 @@ from lapsewise.queries import events_sql, streams_sql
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import Load
 from lapsewise.streaming import alerts, events, labels, serving
-from lapsewise.streaming.io import Pace
+from lapsewise.streaming.io import FEED_SCHEMA, Pace, await_all
 from tests.comparison import assert_same_table, run_sql
 from tests.stops import stopped_at
-from tests.tables import EVENTS, MICROSECOND, NOON, day, rows_of, table
+from tests.tables import EVENTS, MICROSECOND, NOON, day, rows_of, table, write_rows
 
 FILE_BY_FILE = Pace(max_files=1)
 N_PARTS = 3
@@ -38,9 +38,10 @@ class Deliveries:
 
     def deliver(self, name: str, part: int) -> None:
         rows = pq.read_table(f"{self.data_dir}/{name}.parquet")
-        start, stop = list(pairwise(len(rows) * n // N_PARTS for n in range(N_PARTS + 1)))[part]
-        Path(self.inbox(name)).mkdir(exist_ok=True)
-        pq.write_table(rows[start:stop], f"{self.inbox(name)}/{part}.parquet")
+        start, stop = (len(rows) * n // N_PARTS for n in (part, part + 1))
+        pq.write_table(rows[start:stop], self.folder / "in_transit")
+        (self.folder / name).mkdir(exist_ok=True)
+        (self.folder / "in_transit").rename(self.folder / name / f"{part}.parquet")
 
     def run(self, start, *names: str, last_table: str = "output") -> None:
         """Run on the first part, stop midway through the second, and resume with the rest."""
@@ -177,3 +178,27 @@ def test_an_alert_is_raised_notes_the_return_and_is_withdrawn(spark, tmp_path):
     for number, (event, expected) in enumerate(steps):
         stored.load(table(spark, EVENTS, [event]), Load("test", number))
         assert rows_of(stored.read()) == expected
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, post):
+    post.deliver("activity_log", 0)
+    inbox, pace = post.inbox("activity_log"), Pace(interval="100 milliseconds")
+    query = events.maintain_lifetime_rollup(spark, inbox, post.output, pace)
+    try:
+        for part in range(1, N_PARTS):
+            query.processAllAvailable()
+            post.deliver("activity_log", part)
+        # The first wait can end on a listing that was made just before the last delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    post.assert_result(read_table(spark, post.output), events_sql.LIFETIME_ROLLUP)
+
+
+def test_a_failed_half_of_the_ingestion_stops_the_other(spark, tmp_path):
+    write_rows(tmp_path / "inbox/0.parquet", FEED_SCHEMA, [(None, "2024-01-01", "order", 1.0)])
+    queries = events.ingest_event_feed(spark, tmp_path / "inbox", tmp_path, Pace("1 second"))
+    with pytest.raises(StreamingQueryException, match="no user_id"):
+        await_all(*queries)
+    assert not any(query.isActive for query in queries)
