@@ -232,7 +232,7 @@ def _add_model_commands(add: AddCommand) -> None:
 
     add_training(
         "cross-validate",
-        "judge boosted trees on five expanding time folds",
+        "evaluate boosted trees on five expanding time folds",
         "examples",
         lambda spark, a: models.cross_validate(spark, a.examples, a.features, a.time, _trees(a)),
         training.CROSS_VALIDATION_BOOSTING,

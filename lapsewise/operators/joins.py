@@ -11,13 +11,13 @@ from lapsewise.sources.scratch import MAX_PINNED_ROWS, materialize, pin
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 20
-MAX_HEAVY_KEYS = 4096
+MAX_HEAVY_KEYS = 32_768
 
 
 def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that picks out the table's heavy keys, or None if it has none.
 
-    A key is heavy if it has thousands of rows and 1/4096 of the table, so there are 4,096 at most.
+    A key is heavy if it has thousands of rows and 1/32,768 of the table, which bounds their number.
     They are estimated from a 1% probe of the key columns. The estimate only decides which of two
     exact routes a key takes, so it never changes a result.
     """

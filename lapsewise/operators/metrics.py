@@ -72,7 +72,7 @@ def approx_roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The AUC within 0.002, from two scans and without shuffling the scores.
 
     Bins are cut at quantiles of the positives, and each edge is a bin of its own. Only pairs that
-    share an open bin can be misjudged, and such a bin holds about 1/500 of the positives.
+    share an open bin can be misordered, and such a bin holds about 1/500 of the positives.
     """
     rows, score = usable_rows(scores).select(*by, "score", "label"), F.col("score")
     edges = approx_quantiles(F.when(F.col("label") == 1, score), even_quantiles(AUC_BINS))

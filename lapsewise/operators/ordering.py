@@ -18,7 +18,7 @@ from lapsewise.operators.columns import with_computed_once
 
 BLOCK = "_block"
 BLOCKS_PER_PARTITION = 4
-MAX_BLOCKS = 4096
+MAX_BLOCKS = 32_768
 MIN_BLOCK_ROWS = 128
 DRAWS_PER_BLOCK = 32
 
@@ -99,20 +99,34 @@ class Blocks:
         return cls(place.cast(place_type), literal, len(groups), in_cut_group, has_heavy_ties)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's block number. Tied rows share a block, and so does an uncut group."""
-        place = F.when(self.in_cut_group, self.place)
-        return with_count_below(rows, BLOCK, self.cuts, place, self.n_cuts)
+        """Add each row's block number. Tied rows share a block, and so does an uncut group.
+
+        The binary search is a loop, because unrolling it would copy all cuts into every step.
+        """
+        if not self.n_cuts:
+            return with_computed_once(rows, BLOCK, F.lit(0))
+
+        def advance(found: Column, step: Column) -> Column:
+            is_beyond = F.col("_place") > F.get(self.cuts, found + step - 1)
+            return F.when(is_beyond, found + step).otherwise(found)
+
+        steps = constant(_halving_steps(self.n_cuts), "array<int>")
+        block = F.when(F.isnull("_place"), 0).otherwise(F.aggregate(steps, F.lit(0), advance))
+        placed = rows.withColumn("_place", F.when(self.in_cut_group, self.place))
+        return placed.withColumn(BLOCK, block).drop("_place")
 
 
 def with_count_below(
     rows: DataFrame, name: str, ascending: Column, value: Column, max_length: int
 ) -> DataFrame:
-    """Add how many elements of a sorted array lie strictly below ``value``, by binary search."""
+    """Add how many elements of a sorted array lie strictly below ``value``, by binary search.
+
+    The steps are unrolled, so they run as generated code that reads a joined array in place.
+    """
     rows = rows.withColumns({name: F.lit(0), "_ascending": ascending, "_sought": value})
-    for power in reversed(range(max_length.bit_length())):
-        further = f"{name} + {2**power}"
-        step = f"IF(_sought > get(_ascending, {further} - 1), {further}, {name})"
-        rows = rows.withColumn(name, F.expr(step))
+    for step in _halving_steps(max_length):
+        is_beyond = f"_sought > get(_ascending, {name} + {step} - 1)"
+        rows = rows.withColumn(name, F.expr(f"IF({is_beyond}, {name} + {step}, {name})"))
     return with_computed_once(rows.drop("_ascending", "_sought"), name, F.col(name))
 
 
@@ -179,5 +193,9 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[
     return blocked.withColumn(name, position).drop(BLOCK, *keys), starts[-1]
 
 
+def _halving_steps(length: int) -> list[int]:
+    return [2**power for power in reversed(range(length.bit_length()))]
+
+
 def _preceding(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ only bucket counts. For groups we use running counts. Null and NaN are skipped t
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
@@ -92,8 +93,7 @@ def order_statistics(
     """Find each column's values at the ranks that ``ranks(name, n_values, n_missing)`` asks for.
 
     The first scan counts values in cells of a fixed logarithmic grid. Each further scan slices the
-    spans that still hide a wanted rank at least 4,096 ways, so even 64-bit values need at most
-    five.
+    spans that still hide a wanted rank at least 4,096 ways, so five suffice even for 64 bits.
     """
     if not columns:
         return {}
@@ -109,7 +109,7 @@ def order_statistics(
         n_missing = cells.pop(None).size if None in cells else 0
         n_values = sum(row.size for row in cells.values())
         found[name] = Distribution(n_values, n_missing)
-        wanted = tuple(ranks(name, n_values, n_missing)) if n_values else ()
+        wanted = tuple(sorted(ranks(name, n_values, n_missing))) if n_values else ()
         below = 0
         for cell, row in sorted(cells.items()):
             spans.append(_Span(name, cell, row.low, row.high, below, row.size, wanted))
@@ -201,12 +201,12 @@ def _settle(spans: Iterable[_Span], found: Mapping[str, Distribution]) -> list[_
     unsettled = []
     for span in spans:
         first, last, hidden = span.below, span.below + span.size - 1, []
-        for rank in span.ranks:
+        for rank in span.ranks[bisect_left(span.ranks, first) : bisect_right(span.ranks, last)]:
             if rank == last:
                 found[span.column].ranked[rank] = span.high
-            elif rank == first or (first < rank < last and span.low == span.high):
+            elif rank == first or span.low == span.high:
                 found[span.column].ranked[rank] = span.low
-            elif first < rank < last:
+            else:
                 hidden.append(rank)
         if hidden:
             unsettled.append(replace(span, ranks=tuple(hidden)))

@@ -80,11 +80,11 @@ def select_informative(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     profile = column_profile(table, features).withColumnRenamed("column_name", "feature")
     any_varies = F.bool_or("varies").over(Window.partitionBy())
-    judged = profile.withColumn(
+    decided = profile.withColumn(
         "selected", F.when(any_varies, F.col("varies")).otherwise(F.col("n_values") > 0)
     )
     place = F.row_number().over(Window.partitionBy("selected").orderBy("feature"))
-    return judged.select(
+    return decided.select(
         "feature",
         "n_values",
         "varies",

@@ -22,6 +22,9 @@ from lapsewise.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+# A user counts as a recent buyer for as long as the view would serve a snapshot.
+BUYER_DAYS = USER_STATS.ttl_days
+
 MONTHS_PER_WRITE = 24
 SNAPSHOT_SCHEMA = (
     "user_id long, snapshot_ts timestamp, orders_30d double, avg_order_value double,"
@@ -80,7 +83,9 @@ def monthly_snapshots(events: DataFrame, log_end: Column, months: Sequence[date]
     A missing 60-day mean takes the median of its own month, so later events never change a row.
     """
     age = F.unix_micros(utc_midnight(F.col("month"))) - F.unix_micros("event_ts")
-    reaching = _with_months(purchases(events), log_end).where(F.col("month").isin(list(months)))
+    first, last = (utc_midnight(F.lit(month)) for month in (min(months), max(months)))
+    orders = purchases(events).where(F.col("event_ts").between(add_days(first, -BUYER_DAYS), last))
+    reaching = _with_months(orders, log_end).where(F.col("month").isin(list(months)))
     snapshots = materialize(
         reaching.groupBy("user_id", "month")
         .agg(
@@ -115,7 +120,7 @@ def _months_of(rows: DataFrame) -> set[date]:
 
 def _with_months(orders: DataFrame, log_end: Column) -> DataFrame:
     """Repeat each purchase for the month starts, four at most, that lie within its lifetime."""
-    reach = F.least(add_days("event_ts", USER_STATS.ttl_days), log_end)
-    ahead = orders.withColumn("ahead", F.explode(F.lit(list(range(USER_STATS.ttl_days // 28 + 2)))))
+    reach = F.least(add_days("event_ts", BUYER_DAYS), log_end)
+    ahead = orders.withColumn("ahead", F.explode(F.lit(list(range(BUYER_DAYS // 28 + 2)))))
     monthly = ahead.withColumn("month", F.add_months(utc_month("event_ts"), F.col("ahead")))
     return monthly.where(utc_midnight(F.col("month")).between(F.col("event_ts"), reach))

@@ -206,19 +206,19 @@ def fit_calibrated_model(
     output_dir: str,
     boosting: Boosting,
 ) -> JobResult:
-    """Train and calibrate on the training rows, judge on the validation rows, and save both."""
+    """Train and calibrate on the training rows, evaluate on the validation rows, save both."""
     spark = examples.sparkSession
     train, valid = examples.where(split.is_train), examples.where(split.is_valid)
     fit = training.train_calibrated(train, features, [split.time, "user_id"], boosting)
 
-    def judge(model: ChurnModel) -> tuple[DataFrame, Any]:
+    def evaluate(model: ChurnModel) -> tuple[DataFrame, Any]:
         scores = materialize(model.score(valid).select("user_id", "label", "score"))
         return scores, metrics.model_quality(scores).first()
 
     (_, before), (scores, after), _ = in_parallel(
         spark,
-        lambda: judge(fit.uncalibrated),
-        lambda: judge(fit.model),
+        lambda: evaluate(fit.uncalibrated),
+        lambda: evaluate(fit.model),
         lambda: fit.model.save(spark, files.join(output_dir, CALIBRATED_MODEL)),
     )
     curve = records(metrics.calibration_curve(scores), order="bin")
@@ -248,7 +248,7 @@ def cross_validate(
     time: str = EXAMPLE_TIME,
     boosting: Boosting = training.CROSS_VALIDATION_BOOSTING,
 ) -> JobResult:
-    """Judge boosted trees on five expanding time folds."""
+    """Evaluate boosted trees on five expanding time folds."""
     examples = read_examples(spark, examples_path, time)
     folds = materialize(training.time_series_cv(examples, features, [time, "user_id"], boosting))
     return JobResult(folds, {"folds": records(folds, order="fold")})

@@ -1,4 +1,4 @@
-"""The model queries on the odd tables, judged on held-out rows.
+"""The model queries on the odd tables, evaluated on held-out rows.
 
 The odd examples have a planted signal in ``orders_30d`` and ``visit_trend``, and three leaks.
 """
