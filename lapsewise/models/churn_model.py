@@ -128,7 +128,8 @@ class ChurnModel:
 def feature_importance(spark: SparkSession, path: str) -> DataFrame:
     """Rank a saved model's features by how many tree nodes split on them, ties going by name.
 
-    This is a count, read from the saved nodes; MLlib's ``featureImportances`` measures gain.
+    This is a count, read from the saved nodes; MLlib's ``featureImportances`` measures gain. The
+    ranking window spans one row per feature.
     """
     description = _read_description(spark, path)
     nodes = spark.read.parquet(

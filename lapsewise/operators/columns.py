@@ -71,4 +71,9 @@ def per_column(stacked: DataFrame, names: Sequence[str], *measures: Column) -> D
     named = positions.selectExpr("int(id) AS position").withColumn(
         "column_name", name_at_position(names)
     )
-    return named.join(F.broadcast(stacked.groupBy("position").agg(*measures)), "position", "left")
+    return join_per_column(named, stacked.groupBy("position").agg(*measures), "position")
+
+
+def join_per_column(report: DataFrame, more: DataFrame, on: str) -> DataFrame:
+    """Left-join two reports with a row per column. The table's width bounds the broadcast."""
+    return report.join(F.broadcast(more), on, "left")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import constant
 from lapsewise.functions.times import instant
-from lapsewise.sources.scratch import MAX_PINNED_ROWS, materialize, pin
+from lapsewise.session import even_share_count
+from lapsewise.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_small, materialize, pin
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 20
 MAX_HEAVY_KEYS = 32_768
+MAX_SALTS = 2048
 
 
 def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -50,6 +52,23 @@ def join_by_key(
     return rows.where(~is_heavy).join(lookup, list(keys), how).unionByName(heavy)
 
 
+def salted_left_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_heavy: Column | None, spread_by: str
+) -> DataFrame:
+    """Left join that deals each heavy key's rows to many tasks and copies its lookup rows to all.
+
+    Unlike ``join_by_key`` it reads both sides once, but it needs a column, ``spread_by``, in which
+    the rows of a key differ. The salt is a hash of that column, so a retried task deals alike.
+    """
+    if is_heavy is None:
+        return rows.join(lookup, list(keys), "left")
+    n_salts = min(even_share_count(rows.sparkSession), MAX_SALTS)
+    last_salt = F.when(is_heavy, n_salts - 1).otherwise(0)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), last_salt + 1))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
+
+
 def within_reach(
     rows: DataFrame, time: str, others: DataFrame, start: Column, end: Column
 ) -> DataFrame:
@@ -66,7 +85,7 @@ def within_reach(
 
 
 def attach_to_groups(
-    rows: DataFrame, figures: DataFrame, by: Sequence[str], max_broadcast: int = MAX_PINNED_ROWS
+    rows: DataFrame, figures: DataFrame, by: Sequence[str], max_broadcast: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Give each row the figures of its group, or nulls. ``figures`` has one row per group.
 
@@ -77,7 +96,9 @@ def attach_to_groups(
         values = figures.first() or [None] * len(figures.columns)
         record = constant(dict(zip(figures.columns, values)), figures.schema.toDDL())
         return rows.withColumns({name: record[name] for name in figures.columns})
-    renamed = {name: f"_group_{name}" for name in by}
-    same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    lookup = pin(figures.withColumnsRenamed(renamed), max_broadcast)
-    return rows.join(lookup, same_group, "left").drop(*renamed.values())
+    group = F.struct(*by)
+    rows, figures = rows.withColumn("_group", group), figures.withColumn("_group", group).drop(*by)
+    small = broadcast_if_small(figures, max_broadcast)
+    if small is None:
+        return join_by_key(rows, materialize(figures), ["_group"], "left").drop("_group")
+    return rows.join(small, "_group", "left").drop("_group")

@@ -99,11 +99,10 @@ def _few_values(table: DataFrame, seen: Mapping[str, Iterable[float]]) -> dict[s
     if not names:
         return {}
     place = F.row_number().over(Window.partitionBy("position").orderBy("value"))
-    distinct = stack_numbers(table, names).dropna().distinct()
+    ranked = stack_numbers(table, names).dropna().distinct().withColumn("place", place)
     lowest: dict[str, list[float]] = {}
-    for row in distinct.withColumn("place", place).where(
-        F.col("place") <= FEW_VALUES + 1
-    ).collect():
+    # Spark applies the rank limit in every task, ahead of the window's shuffle.
+    for row in ranked.where(F.col("place") <= FEW_VALUES + 1).collect():
         lowest.setdefault(names[row.position], []).append(row.value)
     return {name: values for name, values in lowest.items() if len(values) <= FEW_VALUES}
 

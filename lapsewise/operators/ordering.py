@@ -15,9 +15,9 @@ from pyspark.sql.types import ArrayType
 
 from lapsewise.functions.numbers import constant
 from lapsewise.operators.columns import with_computed_once
+from lapsewise.session import even_share_count
 
 BLOCK = "_block"
-BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 32_768
 MIN_BLOCK_ROWS = 128
 DRAWS_PER_BLOCK = 32
@@ -72,12 +72,8 @@ class Blocks:
 
     @classmethod
     def choose(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Blocks":
-        spark, n_rows = rows.sparkSession, rows.count()
-        partitions = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-        )
-        wanted = min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS, n_rows // MIN_BLOCK_ROWS)
+        n_rows = rows.count()
+        wanted = min(even_share_count(rows.sparkSession), MAX_BLOCKS, n_rows // MIN_BLOCK_ROWS)
         place = F.struct(*by, *order)
         if wanted < 2:
             return cls(place, F.lit(None), 0, F.lit(False), False)

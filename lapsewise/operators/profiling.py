@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from lapsewise.errors import InputError
 from lapsewise.functions.numbers import quoted
-from lapsewise.operators.columns import name_at_position, require_columns
+from lapsewise.operators.columns import join_per_column, name_at_position, require_columns
 from lapsewise.sources.reports import local_table
 
 MOSTLY_NULL_FRAC = 0.9
@@ -70,7 +70,7 @@ def approx_column_profile(table: DataFrame, columns: Sequence[str] | None = None
         estimates.append(F.hll_sketch_estimate(F.hll_sketch_agg(identity, DISTINCT_SKETCH_BITS)))
     sketched = table.agg(F.array(*estimates).alias("estimates"))
     sketched = sketched.select(F.posexplode("estimates").alias("position", "approx_distinct"))
-    profile = column_profile(table, columns).join(F.broadcast(sketched), "position")
+    profile = join_per_column(column_profile(table, columns), sketched, "position")
     return profile.withColumn("approx_distinct", F.least("approx_distinct", "n_values"))
 
 
@@ -165,9 +165,9 @@ def _profile(table: DataFrame, columns: Sequence[str] | None, count_distinct: bo
         for at, f in enumerate(fields)
     ]
     counts = reduce(DataFrame.union, totals).drop("position")
+    descriptions = local_table(table.sparkSession, described, _DESCRIPTION_SCHEMA)
     return (
-        local_table(table.sparkSession, described, _DESCRIPTION_SCHEMA)
-        .join(F.broadcast(counts), "column_name", "left")
+        join_per_column(descriptions, counts, "column_name")
         .fillna({"n_rows": 0, "n_values": 0, "n_distinct": 0, "varies": False})
         .selectExpr(
             "* EXCEPT (n_zeros)",

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.functions.numbers import number, quoted, sample_std
-from lapsewise.operators.columns import first_present, numeric_columns, per_column, stack_numbers
+from lapsewise.operators.columns import (
+    first_present,
+    join_per_column,
+    numeric_columns,
+    per_column,
+    stack_numbers,
+)
 from lapsewise.operators.labels import OUTCOME_COLUMNS
 from lapsewise.operators.leakage import LEAK_CORRELATION, label_correlations, threshold_leak_scan
 from lapsewise.operators.profiling import column_profile
@@ -167,7 +173,7 @@ def drop_leaky_features(
         .when(F.abs("correlation") > correlation, "correlation")
         .otherwise("keep")
     )
-    return relations.join(F.broadcast(rules), "feature", "left").select(
+    return join_per_column(relations, rules, "feature").select(
         "feature",
         "accuracy",
         "correlation",

@@ -15,8 +15,10 @@ from lapsewise.functions.numbers import floor_div
 from lapsewise.functions.times import DAY
 from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.events import drop_invalid_timestamps, is_purchase, purchases
+from lapsewise.operators.joins import has_heavy_key, salted_left_join
 from lapsewise.operators.ordering import Measure, greatest, least, running_aggregates, tally, total
 from lapsewise.operators.windows import WINDOWS
+from lapsewise.session import in_parallel
 
 # What describes the purchases in a stretch of time: how many there are, how many have an amount,
 # the amounts' sum and their squared deviations from the mean, the dates covered, the latest time.
@@ -75,8 +77,13 @@ def trailing_aggregates(
     ends = timed.selectExpr("user_id", f"unix_micros(as_of_ts) + {shift} AS at")
     orders = purchases(events).selectExpr("user_id", "unix_micros(event_ts) AS at", "order_value")
     ends, orders = _with_day(ends), _with_day(orders)
-    parts = _with_day(_partial_days(orders, ends, windows))
-    parts = parts.join(_whole_days(orders, ends, windows), ["user_id", "day"], "left")
+    partial, whole, is_heavy = in_parallel(
+        events.sparkSession,
+        lambda: _with_day(_partial_days(orders, ends, windows)),
+        lambda: _whole_days(orders, ends, windows),
+        lambda: has_heavy_key(ends, ["user_id", "day"]),
+    )
+    parts = salted_left_join(partial, whole, ["user_id", "day"], is_heavy, spread_by="at")
     measures = [
         f"{formula} AS {name}_{days}d"
         for days in windows

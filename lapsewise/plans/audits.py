@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.models.churn_model import ChurnModel
-from lapsewise.operators.columns import numeric_columns
+from lapsewise.operators.columns import join_per_column, numeric_columns
 from lapsewise.operators.leakage import label_correlations, rank_correlations
 from lapsewise.operators.metrics import SCORE_QUANTILES, roc_auc, score_distribution
 from lapsewise.operators.profiling import exact_column_profile
@@ -40,10 +40,8 @@ def audit_training_set(spark: SparkSession, examples_path: str) -> JobResult:
     logger.info("%s: %s", examples_path, report)
 
     relations = label_correlations(examples, numeric_columns(examples, exclude=["label"]))
-    columns = exact_column_profile(examples).join(
-        F.broadcast(rank_correlations(relations)), "column_name", "left"
-    )
-    audit = columns.select(
+    profile = exact_column_profile(examples)
+    audit = join_per_column(profile, rank_correlations(relations), "column_name").select(
         "column_name",
         F.expr("n_distinct + IF(n_values < n_rows, 1, 0) AS n_distinct"),
         "is_constant",

@@ -24,7 +24,9 @@ class IncrementalFeatures:
 
     def __init__(self, spark: SparkSession, path: str):
         self.features = VersionedTable(spark, files.join(path, "features"), keys=["user_id"])
-        self.purchases = VersionedTable(spark, files.join(path, "recent_purchases"))
+        self.purchases = VersionedTable(
+            spark, files.join(path, "recent_purchases"), condense=self._without_old_purchases
+        )
 
     def load(self, events: DataFrame, load: Load) -> None:
         """Add standard events. Repeating a load, also after a stop midway, counts nothing twice."""
@@ -35,14 +37,10 @@ class IncrementalFeatures:
 
         number = self.features.properties.get("n_loads", 0) + 1
         users = materialize(self._running_totals(events).withColumn("load_number", F.lit(number)))
-        windows = summarize_users(self._purchases_in_reach(users))
+        windows = summarize_users(_in_reach(self.purchases.read(), users, "inner"))
         changed = attach_aggregates(users, windows.select(*ANCHOR_KEY, *window_columns(*_MEASURES)))
         self.features.upsert(changed, load, n_loads=number)
 
-        if self.purchases.is_fragmented:
-            still_needed = self._purchases_in_reach(self.features.read(), "left")
-            self.purchases.replace(still_needed.drop("as_of_ts"))
-
     def read(self) -> DataFrame:
         """The features, with what the latest load did to each row: inserted, updated or kept."""
         in_latest_load = F.col("load_number") == self.features.properties.get("n_loads")
@@ -70,8 +68,15 @@ class IncrementalFeatures:
             )
         )
 
-    def _purchases_in_reach(self, users: DataFrame, how: str = "inner") -> DataFrame:
-        """Stored purchases with their anchor. Anchors only advance, so older ones are done with."""
-        anchored = join_by_key(self.purchases.read(), users.select(*ANCHOR_KEY), ["user_id"], how)
-        too_old = F.col("event_ts") < add_days("as_of_ts", -max(WINDOWS))
-        return anchored.where(~too_old.eqNullSafe(True))
+    def _without_old_purchases(self, orders: DataFrame) -> DataFrame:
+        """Anchors only advance, so a purchase that has left its user's windows is done with."""
+        if not self.features.exists:
+            return orders
+        return _in_reach(orders, self.features.read(), "left").drop("as_of_ts")
+
+
+def _in_reach(orders: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    """Purchases with their user's anchor, less those that precede its longest window."""
+    anchored = join_by_key(orders, users.select(*ANCHOR_KEY), ["user_id"], how)
+    too_old = F.col("event_ts") < add_days("as_of_ts", -max(WINDOWS))
+    return anchored.where(~too_old.eqNullSafe(True))

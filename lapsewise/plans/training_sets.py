@@ -25,6 +25,7 @@ from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
+from lapsewise.sources.reports import records
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import first_existing, read_table
 
@@ -132,6 +133,6 @@ def build_feature_view_training_set(
     )
     path = files.join(output_dir, "feature_view_training_set")
     table = write_table(rows, path)
-    report = {"splits": [row.asDict() for row in label_balance(table, split.subsets).collect()]}
+    report = {"splits": records(label_balance(table, split.subsets))}
     files.write_json(spark, report, f"{path}.json")
     return JobResult(table, report)

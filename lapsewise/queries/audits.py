@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators import leakage, profiling, selection
-from lapsewise.operators.columns import numeric_columns
+from lapsewise.operators.columns import join_per_column, numeric_columns
 from lapsewise.operators.selection import candidate_features
 from lapsewise.plans import audits as jobs
 from lapsewise.plans.training_sets import TRAINING_FEATURES
@@ -21,9 +21,8 @@ def audit_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse, null-heavy and uninformative columns, under the strict and the inclusive limits."""
     n_distinct = F.when(F.col("is_numeric"), F.col("n_distinct"))
-    flags, inclusive = (
-        limits.flags(n_distinct) for limits in (profiling.STRICT_LIMITS, profiling.INCLUSIVE_LIMITS)
-    )
+    flags = profiling.STRICT_LIMITS.flags(n_distinct)
+    inclusive = profiling.INCLUSIVE_LIMITS.flags(n_distinct)
     flags |= {f"{name}_inclusive": inclusive[name] for name in ("high_zero", "nan_heavy")}
     return profiling.exact_column_profile(data.examples(spark, data_dir)).select(
         "column_name",
@@ -67,9 +66,8 @@ def select_informative_features(spark: SparkSession, data_dir: str) -> DataFrame
     candidates = sorted(candidate_features(examples))
     verdicts = materialize(selection.select_informative(examples, candidates))
     selected, _ = selection.partition_features(verdicts, candidates)
-    files.write_json(
-        spark, selected, files.join(scratch_path(spark, "selection"), TRAINING_FEATURES)
-    )
+    output_dir = scratch_path(spark, "selection")
+    files.write_json(spark, selected, files.join(output_dir, TRAINING_FEATURES))
     return verdicts.drop("dropped")
 
 
@@ -92,6 +90,5 @@ def drop_low_variance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = profiling.exact_column_profile(train, features).select(
         F.col("column_name").alias("feature"), "n_distinct", "null_frac"
     )
-    return profile.join(F.broadcast(selection.drop_low_variance(train, features)), "feature").drop(
-        "dropped"
-    )
+    verdicts = selection.drop_low_variance(train, features).drop("dropped")
+    return join_per_column(profile, verdicts, "feature")

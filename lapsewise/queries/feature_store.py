@@ -35,20 +35,16 @@ def repair_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_export_into_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots with the repaired export upserted: one row per user and time."""
     export, snapshots = data.path(data_dir, "stat_exports"), data.path(data_dir, "stat_snapshots")
-    return (
-        jobs.merge_export_into_snapshots(
-            spark, export, snapshots, scratch_path(spark, "snapshots")
-        ).table
-    )
+    merged_path = scratch_path(spark, "snapshots")
+    return jobs.merge_export_into_snapshots(spark, export, snapshots, merged_path).table
 
 
 def materialize_feature_view(
     spark: SparkSession, data_dir: str, bounds: Sequence[datetime] = LOAD_BOUNDS
 ) -> DataFrame:
     """The serving table after loading each user's newest snapshot, one time range after another."""
-    serving, snapshots = jobs.ServingTable(spark, scratch_path(spark, "serving")), data.snapshots(
-        spark, data_dir
-    )
+    serving = jobs.ServingTable(spark, scratch_path(spark, "serving"))
+    snapshots = data.snapshots(spark, data_dir)
     for start, end in pairwise(bounds):
         serving.materialize(snapshots, start, end)
     return serving.read()

@@ -50,9 +50,8 @@ def user_features_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_features_at_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 39-column feature table at every supplied anchor."""
     log, anchors = data.path(data_dir, "activity_log"), data.path(data_dir, "entity_anchors")
-    return (
-        jobs.build_features_at_anchors(spark, log, anchors, scratch_path(spark, "features")).table
-    )
+    output_dir = scratch_path(spark, "features")
+    return jobs.build_features_at_anchors(spark, log, anchors, output_dir).table
 
 
 def feature_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ def early_stopping_curve(
 ) -> DataFrame:
     """The baseline's training and validation loss after each tree, and where it is best."""
     report = _train_baseline(spark, data_dir, boosting)[0].report
+    losses = zip(report["loss"]["train"], report["loss"]["valid"])
     rows = [
         {
             "boost_round": size,
@@ -53,9 +54,7 @@ def early_stopping_curve(
             "valid_loss": valid_loss,
             "is_best": size == report["best_size"],
         }
-        for size, (train_loss, valid_loss) in enumerate(
-            zip(report["loss"]["train"], report["loss"]["valid"]), 1
-        )
+        for size, (train_loss, valid_loss) in enumerate(losses, start=1)
     ]
     return local_table(spark, rows, _LOSS_CURVE_SCHEMA)
 

@@ -37,9 +37,8 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     train = data.training_rows(spark, data_dir)
     holdout = splits.stratified_split(train)
     logger.info("holding out %s and keeping %s", holdout.held_out, holdout.rest)
-    quota = F.when(F.col("label") == 1, holdout.held_out.positives).otherwise(
-        holdout.held_out.negatives
-    )
+    quotas = holdout.held_out
+    quota = F.when(F.col("label") == 1, quotas.positives).otherwise(quotas.negatives)
     return train.select(
         "user_id",
         "label",

@@ -44,20 +44,17 @@ def stream_ingest_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lifetime_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the all-time purchase count, mean amount and latest event."""
-    path = scratch_path(spark, "rollup")
-    events.maintain_lifetime_rollup(
-        spark, data.path(data_dir, "activity_log"), path
-    ).awaitTermination()
+    log, path = data.path(data_dir, "activity_log"), scratch_path(spark, "rollup")
+    events.maintain_lifetime_rollup(spark, log, path).awaitTermination()
     return VersionedTable(spark, path).read()
 
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's trailing-window features at their latest event."""
-    path = scratch_path(spark, "features")
-    events.maintain_user_features(
-        spark, data.path(data_dir, "activity_log"), path
-    ).awaitTermination()
-    return IncrementalFeatures(spark, path).read().select(
+    log, path = data.path(data_dir, "activity_log"), scratch_path(spark, "features")
+    events.maintain_user_features(spark, log, path).awaitTermination()
+    features = IncrementalFeatures(spark, path).read()
+    return features.select(
         *ANCHOR_KEY,
         recency_days().alias("recency_days"),
         *window_columns("num_orders", "avg_amount"),
@@ -76,28 +73,22 @@ def stream_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a buyer went 30 days without a purchase, and when they returned."""
-    path = scratch_path(spark, "alerts")
-    alerts.maintain_lapse_alerts(
-        spark, data.path(data_dir, "activity_log"), path
-    ).awaitTermination()
+    log, path = data.path(data_dir, "activity_log"), scratch_path(spark, "alerts")
+    alerts.maintain_lapse_alerts(spark, log, path).awaitTermination()
     return alerts.LapseAlerts(spark, path).read()
 
 
 def stream_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest snapshot, marked if it has expired."""
-    path = scratch_path(spark, "serving")
-    serving.maintain_serving_table(
-        spark, data.path(data_dir, "stat_snapshots"), path
-    ).awaitTermination()
+    snapshots, path = data.path(data_dir, "stat_snapshots"), scratch_path(spark, "serving")
+    serving.maintain_serving_table(spark, snapshots, path).awaitTermination()
     return ServingTable(spark, path).read_with_expiry()
 
 
 def stream_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity row with the features that were valid at its time, and their age."""
-    anchors, snapshots = data.path(data_dir, "entity_anchors"), data.path(
-        data_dir, "stat_snapshots"
-    )
-    path = scratch_path(spark, "lookup")
+    anchors, path = data.path(data_dir, "entity_anchors"), scratch_path(spark, "lookup")
+    snapshots = data.path(data_dir, "stat_snapshots")
     serving.look_up_features(spark, anchors, snapshots, path).awaitTermination()
     return VersionedTable(spark, path).read().drop("snapshot_ts")
 
@@ -117,6 +108,6 @@ def stream_score_examples(
 
 def stream_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and the Brier score per model and UTC day."""
-    path = scratch_path(spark, "quality")
-    serving.maintain_model_quality(spark, data.path(data_dir, "score_log"), path).awaitTermination()
+    scores, path = data.path(data_dir, "score_log"), scratch_path(spark, "quality")
+    serving.maintain_model_quality(spark, scores, path).awaitTermination()
     return VersionedTable(spark, path).read()

@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHARES_PER_PARTITION = 4
+
 _overrides: dict[tuple[SparkSession, str, str], tuple[str | None, int]] = {}
 _overrides_lock = Lock()
 
@@ -63,6 +65,12 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
                 spark.conf.set(key, previous)
 
 
+def even_share_count(spark: SparkSession) -> int:
+    """Into how many shares to divide rows so that a shuffle deals them evenly to its tasks."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return SHARES_PER_PARTITION * max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

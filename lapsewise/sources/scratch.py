@@ -12,7 +12,7 @@ from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_PINNED_ROWS = 100_000
+MAX_BROADCAST_ROWS = 100_000
 
 _RUN_FOLDER = files.unique_name("lapsewise")
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -75,12 +75,15 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def pin(lookup: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
-    """Compute the lookup side of a join once, and broadcast it only if it proves small.
-
-    A lookup of more than ``max_rows`` rows is written whole and joined by a shuffle instead.
-    """
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The lookup, computed and marked for broadcast; None if it has over ``max_rows`` rows."""
     head = lookup.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return materialize(lookup)
+        return None
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+
+
+def pin(lookup: DataFrame) -> DataFrame:
+    """Compute the lookup side of a join now: broadcast if it proves small, else written whole."""
+    small = broadcast_if_small(lookup)
+    return materialize(lookup) if small is None else small

@@ -5,7 +5,7 @@ published. An upsert therefore costs what it changes, not what the table holds,
 is ever rewritten or removed. One writer at a time may change a table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -17,7 +17,10 @@ from lapsewise.errors import InputError
 from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
 
+# At this many parts the changes are folded into one. They are folded into the first part, which
+# rewrites the table, only once they have grown to this share of its size.
 MAX_PARTS = 16
+REWRITE_SHARE = 0.25
 
 _DELETED = "_deleted"
 
@@ -30,10 +33,19 @@ class Load(NamedTuple):
 
 
 class VersionedTable:
-    """The newest published state of the table at ``path``. With ``keys``, each key has one row."""
+    """The newest published state of the table at ``path``. With ``keys``, each key has one row.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
-        self.spark, self.path = spark, str(path)
+    ``condense`` may merge or drop rows that are no longer needed whenever the table is rewritten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spark, self.path, self._condense = spark, str(path), condense
         self.version = self._newest_version()
         if self.exists:
             self._manifest = files.read_json(spark, self._manifest_path(self.version))
@@ -53,11 +65,6 @@ class VersionedTable:
         """Small values that were committed together with the rows."""
         return self._manifest["properties"]
 
-    @property
-    def is_fragmented(self) -> bool:
-        """Whether the table has so many parts that it is time to ``compact`` it."""
-        return len(self._manifest["parts"]) >= MAX_PARTS
-
     def has(self, load: Load | None) -> bool:
         return load is not None and self._manifest["loads"].get(load.name, -1) >= load.number
 
@@ -65,30 +72,25 @@ class VersionedTable:
         """The current rows. Later changes do not affect the returned DataFrame."""
         if not self.exists:
             raise InputError(f"no table at {self.path}")
-        schema = StructType.fromJson(self._manifest["schema"])
-        base, *later = (files.join(self.path, part) for part in self._manifest["parts"])
-        if not (self.keys and later):
-            return self.spark.read.schema(schema).parquet(base, *later)
-
-        with_flag = self.spark.read.schema(StructType([*schema]).add(_DELETED, "boolean"))
-        changes = reduce(
-            DataFrame.unionByName,
-            (with_flag.parquet(part).withColumn("_age", F.lit(-n)) for n, part in enumerate(later)),
-        )
-        newest_first = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
-        changed = changes.withColumn("_age", newest_first).where(f"_age = 1 AND {_DELETED} IS NULL")
-        original = self.spark.read.schema(schema).parquet(base)
-        untouched = original.join(changes, self.keys, "left_anti")
-        return untouched.unionByName(changed.drop("_age", _DELETED)).select(*schema.names)
-
-    def replace(self, rows: DataFrame, load: Load | None = None, **properties: Any) -> None:
+        first, *later = self._folders
+        original = self.spark.read.schema(self._schema).parquet(first)
+        if not later:
+            return original
+        changes = self._changes()
+        if self.keys:
+            original = original.join(changes, self.keys, "left_anti")
+            changes = changes.where(F.col(_DELETED).isNull()).drop(_DELETED)
+        return changes.unionByName(original)
+
+    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._commit(rows, rows.schema, [], load, properties)
+        self._commit(rows, [], load)
 
-    def append(self, rows: DataFrame, load: Load | None = None, **properties: Any) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
         if self.keys:
             raise ValueError("a table with keys takes upserts, not appends")
-        self._commit(rows, rows.schema, self._manifest["parts"], load, properties)
+        self._commit(rows, self._manifest["parts"], load)
+        self._compact_if_due()
 
     def upsert(
         self,
@@ -100,40 +102,60 @@ class VersionedTable:
         """Insert or replace ``rows``, and take out the keys in ``deletions``. No key may repeat."""
         if not self.keys:
             raise ValueError("a table without keys takes appends, not upserts")
-        changes = rows
         if deletions is not None and self.exists:
             marks = deletions.select(*self.keys, F.lit(True).alias(_DELETED))
-            changes = rows.unionByName(marks, allowMissingColumns=True)
-        self._commit(changes, rows.schema, self._manifest["parts"], load, properties)
-        if self.is_fragmented:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold all parts into one, which makes reading a plain scan again."""
-        self.replace(self.read())
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        self._commit(rows, self._manifest["parts"], load, **properties)
+        self._compact_if_due()
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written parts, which may be removed once no reader needs them."""
         names = set(files.list_names(self.spark, self.path)) - set(self._manifest["parts"])
         return [files.join(self.path, name) for name in sorted(names) if name.startswith("part-")]
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._manifest["schema"])
+
+    @property
+    def _folders(self) -> list[str]:
+        return [files.join(self.path, part) for part in self._manifest["parts"]]
+
+    def _changes(self) -> DataFrame:
+        """What followed the first part: appended rows, or each key's last upsert or deletion."""
+        later = self._folders[1:]
+        if not self.keys:
+            return self.spark.read.schema(self._schema).parquet(*later)
+        reader = self.spark.read.schema(self._schema.add(_DELETED, "boolean"))
+        parts = [reader.parquet(part).withColumn("_part", F.lit(n)) for n, part in enumerate(later)]
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
+        numbered = reduce(DataFrame.unionByName, parts).withColumn("_place", place)
+        return numbered.where("_place = 1").drop("_part", "_place")
+
+    def _compact_if_due(self) -> None:
+        if len(self._folders) < MAX_PARTS:
+            return
+        first, *later = (files.fingerprint(self.spark, part)["bytes"] for part in self._folders)
+        if sum(later) < first * REWRITE_SHARE:
+            self._commit(self._changes(), self._manifest["parts"][:1])
+        else:
+            self.replace(self._condense(self.read()))
+
     def _commit(
         self,
         rows: DataFrame,
-        schema: StructType,
         kept_parts: Sequence[str],
-        load: Load | None,
-        properties: Mapping[str, Any],
+        load: Load | None = None,
+        **properties: Any,
     ) -> None:
         if self.has(load):
             return
-        if kept_parts:
-            stored = StructType.fromJson(self._manifest["schema"])
-            if {f.simpleString() for f in stored} != {f.simpleString() for f in schema}:
-                raise InputError(
-                    f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}"
-                )
-            schema = stored
+        given = rows.drop(_DELETED).schema
+        schema = self._schema if kept_parts else given
+        if {field.simpleString() for field in schema} != {field.simpleString() for field in given}:
+            raise InputError(
+                f"{self.path} holds {schema.simpleString()}, not {given.simpleString()}"
+            )
         part = files.unique_name(f"part-{self.version + 1:010d}")
         write_table(rows, files.join(self.path, part))
         manifest = {

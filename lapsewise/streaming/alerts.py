@@ -28,7 +28,7 @@ class LapseAlerts:
     def __init__(self, spark: SparkSession, path: str, horizon_days: int = CHURN_HORIZON_DAYS):
         self.horizon_days = horizon_days
         self.alerts = VersionedTable(spark, files.join(path, "alerts"), keys=ALERT_KEY)
-        self.periods = VersionedTable(spark, files.join(path, "periods"))
+        self.periods = VersionedTable(spark, files.join(path, "periods"), condense=_merge_periods)
 
     def load(self, events: DataFrame, load: Load) -> None:
         """Raise the alerts that are now due, note returns, and withdraw disproved alerts."""
@@ -42,8 +42,6 @@ class LapseAlerts:
         )
         clock = io.advance_clock(self.alerts, events)
         self.periods.append(_merge_periods(orders), load)
-        if self.periods.is_fragmented:
-            self.periods.replace(_merge_periods(self.periods.read()))
         periods = self.periods.read()
         if not self.alerts.exists:
             self.alerts.upsert(self._lapses(periods, clock), load, clock=clock)

@@ -36,8 +36,6 @@ class ChurnLabels:
         anchors = drop_invalid_timestamps(arrivals, "as_of_ts").select(*ANCHOR_KEY)
         clock = io.advance_clock(self.labels, arrivals)
         self.purchases.append(orders, load)
-        if self.purchases.is_fragmented:
-            self.purchases.compact()
 
         relevant = self.purchases.read()
         if self.labels.exists:

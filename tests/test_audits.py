@@ -94,10 +94,8 @@ def test_keys_and_outcomes_are_never_features(spark):
     )
     frame = selection.with_standard_label(table(spark, schema, []))
     assert selection.candidate_features(frame) == ["orders_30d", "x"]
-    assert selection.listed_features(frame, ["x", "X", "label", "orders_30d"]) == [
-        "x",
-        "orders_30d",
-    ]
+    saved = ["x", "X", "label", "orders_30d"]
+    assert selection.listed_features(frame, saved) == ["x", "orders_30d"]
     assert selection.listed_features(frame, ["gone"]) == ["orders_30d"]
     with pytest.raises(InputError):
         selection.listed_features(frame.drop("orders_30d"))
@@ -143,9 +141,8 @@ def test_estimated_spend_quantiles_are_within_their_rank_error(spark, odd_dir):
 def test_estimated_quartiles_come_from_the_training_rows(spark, odd_dir):
     examples = pd.read_parquet(f"{odd_dir}/churn_examples.parquet")
     train = examples[examples.event_timestamp <= examples.event_timestamp.quantile(0.8, "lower")]
-    for name, found in by_key(
-        preparation.approx_scaler_statistics(spark, odd_dir), "feature"
-    ).items():
+    statistics = by_key(preparation.approx_scaler_statistics(spark, odd_dir), "feature")
+    for name, found in statistics.items():
         values = train[name].dropna().to_numpy(np.float64)
         assert found["n_values"] == len(values)
         if not len(values):

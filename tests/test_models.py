@@ -63,12 +63,7 @@ def baseline(spark, examples_path, tmp_path_factory):
 
 def test_default_settings():
     for boosting in (training.BASELINE_BOOSTING, training.CLASSIFIER_BOOSTING):
-        assert (boosting.n_trees, boosting.max_depth, boosting.min_leaf_rows, boosting.seed) == (
-            300,
-            6,
-            5,
-            42,
-        )
+        assert boosting == replace(boosting, n_trees=300, max_depth=6, min_leaf_rows=5, seed=42)
     assert (training.CROSS_VALIDATION_BOOSTING.n_trees, training.PATIENCE) == (200, 50)
     assert Boosting().relaxed_for(ClassCounts(100, 10), 4).min_leaf_rows == 5
     assert Boosting().relaxed_for(ClassCounts(100, 9), 4).min_leaf_rows == 1
@@ -111,13 +106,8 @@ def test_preparation_interpolates_and_only_centres_a_column_without_spread(spark
         (0, 0, 1),
         (0, 0, 3),
     ]
-    assert rows_of(Preparation.from_json(preparation.to_json()).transform(train))[-1] == (
-        2.6,
-        9,
-        0,
-        0,
-        0,
-    )
+    reloaded = Preparation.from_json(preparation.to_json())
+    assert rows_of(reloaded.transform(train))[-1] == (2.6, 9, 0, 0, 0)
 
 
 def test_the_baseline_screens_learns_and_reports(baseline):
@@ -170,11 +160,8 @@ def test_calibrated_models_work_saved_and_on_a_stream(spark, tmp_path, n_rows, m
         spark, path, tmp_path, ["flat", "signal", "gone"], boosting=SMALL
     )
     report = json.loads((tmp_path / "calibration_report.json").read_text())
-    assert (report["method"], report["features_used"], report["dropped_features"]) == (
-        method,
-        ["signal"],
-        ["flat"],
-    )
+    assert report["method"] == method
+    assert (report["features_used"], report["dropped_features"]) == (["signal"], ["flat"])
     assert min(report["auc_before"], report["auc_after"]) > 0.75 and report["brier_after"] < 0.2
     assert report["prob_pred"] == sorted(report["prob_pred"])
 
@@ -287,9 +274,8 @@ def test_early_stopping_with_logistic_loss_and_without_validation_rows(
     spark, examples_path, has_validation
 ):
     examples = jobs.read_examples(spark, examples_path)
-    train, valid = examples.where("user_id >= 500"), examples.where(
-        f"user_id < 500 AND {has_validation}"
-    )
+    train = examples.where("user_id >= 500")
+    valid = examples.where(f"user_id < 500 AND {has_validation}")
     model, curve = training.train_baseline(train, valid, ["signal"], SMALL)
     assert (len(curve.train), len(curve.valid)) == (3, 3 * has_validation)
     assert model.members[0].trees.getNumTrees == curve.best_size

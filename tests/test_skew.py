@@ -1,11 +1,13 @@
 """One user holds a third of the log here. Results must stay whole and plans must stay scalable."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.operators.anchors import last_event_anchor, with_anchor
 from lapsewise.operators.feature_view import point_in_time_lookup
 from lapsewise.operators.joins import attach_to_groups, has_heavy_key, join_by_key
+from lapsewise.operators.timeline import trailing_aggregates
 from lapsewise.plans.events import read_events
 from lapsewise.queries import (
     feature_store,
@@ -148,3 +150,29 @@ def test_labels_scan_only_purchases_and_only_the_columns_they_need(spark, odd_di
     plan = plan_of(labels.churn_labels_at_anchors(spark, odd_dir), capsys)
     assert "EqualTo(is_purchase,1)" in plan
     assert "order_value" not in plan and "received_ts" not in plan
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_one_users_burst_within_a_minute_is_split_and_stays_exact(spark):
+    n_burst = N_EVENTS // 3
+    events = spark.range(N_EVENTS, numPartitions=8).selectExpr(
+        f"IF(id < {n_burst}, {GUEST}, id) AS user_id",
+        "timestamp_millis(IF(id = 0, -3 * 86400000, id)) AS event_ts",
+        "1L AS is_purchase",
+        "double(id) AS order_value",
+    )
+    windows = trailing_aggregates(events, events.withColumnRenamed("event_ts", "as_of_ts"), [7])
+    assert largest_task(windows) < N_EVENTS / 5
+
+    found = windows.toArrow().to_pandas()
+    burst = found[found.user_id == GUEST].sort_values("as_of_ts")[2:]
+    earlier = np.arange(2, n_burst)
+    assert len(found) == N_EVENTS and np.array_equal(burst.num_orders_7d, earlier)
+    assert np.allclose(burst.std_amount_7d, np.sqrt(earlier * (earlier + 1) / 12), rtol=1e-10)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hot_group_stays_spread_when_there_are_too_many_groups_to_broadcast(events):
+    anchored = attach_to_groups(events, last_event_anchor(events), ["user_id"], max_broadcast=10)
+    assert largest_task(anchored) < N_EVENTS / 8
+    assert anchored.where("event_ts <= as_of_ts").count() == events.dropna().count()

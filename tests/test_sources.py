@@ -96,6 +96,25 @@ def test_upserts_deletions_and_compaction(spark, tmp_path, monkeypatch):
     )
 
 
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_small_changes_are_folded_together_without_rewriting_the_table(
+    spark, tmp_path, monkeypatch, keys
+):
+    monkeypatch.setattr(versioned, "MAX_PARTS", 3)
+    stored = VersionedTable(spark, tmp_path, keys)
+    stored.replace(spark.range(100_000))
+    original_files = set(stored.read().inputFiles())
+    for step in range(1, 5):
+        added, taken_out = (table(spark, "id long", [[key]]) for key in (-step, step))
+        if keys:
+            stored.upsert(added, deletions=taken_out)
+        else:
+            stored.append(added)
+    assert stored.unused_folders() and original_files < set(stored.read().inputFiles())
+    expected = [-4, -3, -2, -1, 0] + ([] if keys else [1, 2, 3, 4])
+    assert [key for (key,) in rows_of(stored.read().where("id < 5"))] == expected
+
+
 def test_a_stopped_load_is_invisible_and_a_repeated_one_is_ignored(spark, tmp_path):
     def deliver(number):
         VersionedTable(spark, tmp_path).append(

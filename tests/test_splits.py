@@ -17,10 +17,8 @@ def test_the_cutoff_is_interpolated_and_null_times_are_in_no_split(spark):
     frame = table(spark, "time timestamp", [[day(n)] for n in range(1, 6)] + [[None]])
     split = splits.temporal_split(frame, "time")
     assert split.cutoff_time == day(4.2)
-    assert [name for _, name in rows_of(frame.select("time", split.name))] == ["train"] * 4 + [
-        "valid",
-        None,
-    ]
+    names = [name for _, name in rows_of(frame.select("time", split.name))]
+    assert names == ["train", "train", "train", "train", "valid", None]
 
 
 def test_without_times_there_is_no_cutoff(spark):
