@@ -15,6 +15,7 @@ from lapsewise.models.churn_model import ChurnModel, Curve, Member
 from lapsewise.models.preparation import Preparation
 from lapsewise.operators.calibration import ISOTONIC_MIN_POSITIVES
 from lapsewise.operators.columns import require_columns
+from lapsewise.operators.leakage import LEAK_ACCURACY
 from lapsewise.operators.metrics import roc_auc
 from lapsewise.operators.selection import (
     drop_leaky_features,
@@ -58,8 +59,11 @@ def screen_features(
     """The features that are neither near-constant nor leaking, and why the others were dropped."""
     varying, flat = partition_features(drop_near_constant(examples, features), features)
     reasons = dict.fromkeys(flat, "near_constant")
-    for leak in drop_leaky_features(examples, varying).where("dropped").collect():
-        reasons[leak.feature] = f"leak_by_{leak.verdict}"
+    for row in drop_leaky_features(examples, varying).collect():
+        if row.dropped:
+            reasons[row.feature] = f"leak_by_{row.verdict}"
+        elif row.accuracy >= LEAK_ACCURACY:
+            logger.warning("keeping %s, a likely leak: accuracy %.4f", row.feature, row.accuracy)
     for name, reason in reasons.items():
         logger.info("dropping feature %s: %s", name, reason)
     kept = [name for name in varying if name not in reasons]

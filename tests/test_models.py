@@ -280,3 +280,11 @@ def test_early_stopping_with_logistic_loss_and_without_validation_rows(
     assert (len(curve.train), len(curve.valid)) == (3, 3 * has_validation)
     assert model.members[0].trees.getNumTrees == curve.best_size
     assert model.score(examples).where("score > 0 AND score < 1").count() == 3000
+
+
+def test_a_leak_that_nulls_hide_from_the_screen_is_kept_with_a_warning(spark, caplog):
+    examples = spark.range(1000).selectExpr(
+        "id % 2 AS label", "CASE WHEN id > 5 THEN label * IF(id = 7, 999, 1) END AS stage"
+    )
+    assert training.screen_features(examples, ["stage"]) == (["stage"], {})
+    assert "keeping stage, a likely leak: accuracy 0.9970" in caplog.text
