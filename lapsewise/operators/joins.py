@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.numbers import constant
 from lapsewise.functions.times import instant
 from lapsewise.session import even_share_count
-from lapsewise.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_small, materialize, pin
+from lapsewise.sources.scratch import MAX_BROADCAST_ROWS, materialize, small_copy
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 20
@@ -48,7 +48,10 @@ def join_by_key(
         return rows.join(lookup, list(keys), how)
     if is_costly:
         lookup = materialize(lookup)
-    heavy = rows.where(is_heavy).join(pin(lookup.where(is_heavy)), list(keys), how)
+    heavy_lookup = lookup.where(is_heavy)
+    if (small := small_copy(heavy_lookup)) is not None:
+        heavy_lookup = F.broadcast(small)
+    heavy = rows.where(is_heavy).join(heavy_lookup, list(keys), how)
     return rows.where(~is_heavy).join(lookup, list(keys), how).unionByName(heavy)
 
 
@@ -98,7 +101,7 @@ def attach_to_groups(
         return rows.withColumns({name: record[name] for name in figures.columns})
     group = F.struct(*by)
     rows, figures = rows.withColumn("_group", group), figures.withColumn("_group", group).drop(*by)
-    small = broadcast_if_small(figures, max_broadcast)
+    small = small_copy(figures, max_broadcast)
     if small is None:
         return join_by_key(rows, materialize(figures), ["_group"], "left").drop("_group")
-    return rows.join(small, "_group", "left").drop("_group")
+    return rows.join(F.broadcast(small), "_group", "left").drop("_group")

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
@@ -75,15 +74,15 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """The lookup, computed and marked for broadcast; None if it has over ``max_rows`` rows."""
-    head = lookup.limit(max_rows + 1).toArrow()
+def small_copy(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """An in-memory copy that is safe to broadcast; None if the table has over ``max_rows`` rows."""
+    head = table.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return None
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    return table.sparkSession.createDataFrame(head, table.schema)
 
 
-def pin(lookup: DataFrame) -> DataFrame:
-    """Compute the lookup side of a join now: broadcast if it proves small, else written whole."""
-    small = broadcast_if_small(lookup)
-    return materialize(lookup) if small is None else small
+def pin(table: DataFrame) -> DataFrame:
+    """Compute a table now and cut its lineage: in memory if it proves small, else written whole."""
+    small = small_copy(table)
+    return materialize(table) if small is None else small
