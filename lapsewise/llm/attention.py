@@ -6,19 +6,36 @@ matrix without loss, so the embeddings themselves serve as keys and values.
 """
 
 from dataclasses import dataclass
-from math import prod
+from math import log, prod
 from typing import NamedTuple
 
 import numpy as np
 
-from lapsewise.llm.batches import offsets_of, ranges
+from lapsewise.llm.batches import offsets_of, ranges, remainder
 
 WINDOWS_PER_BATCH = 384
 LEARNING_RATE = 0.2
 
 _INITIAL_SPREAD = 0.3
-# Attention scores are clipped here, which keeps their exponentials finite and above zero.
-_SCORE_LIMIT = 30.0
+# Exponents are clipped here, which keeps every weight of a softmax finite and above zero.
+_EXPONENT_LIMIT = 30.0
+_MANTISSA_BITS = 23
+_BITS_OF_ONE = np.float32(1).view(np.int32)
+
+
+def rough_exp(exponents: np.ndarray) -> np.ndarray:
+    """Overwrite 32-bit floats with their exponentials, to about one percent.
+
+    Adding to the bits of 1.0 interpolates between powers of two, and in the quotient of two such
+    values most of the error cancels. This takes a quarter of the time of the exact function, and a
+    softmax that is built on it still sums to one.
+    """
+    exponents.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=exponents)
+    exponents *= (1 << _MANTISSA_BITS) / (2 * log(2))
+    half = exponents.astype(np.int32)
+    np.add(_BITS_OF_ONE, half, out=exponents.view(np.int32))
+    exponents /= np.subtract(_BITS_OF_ONE, half, out=half).view(np.float32)
+    return exponents
 
 
 @dataclass(frozen=True)
@@ -97,18 +114,20 @@ class Attention:
         for first in range(0, len(windows), WINDOWS_PER_BATCH):
             forward = self._forward(windows[first : first + WINDOWS_PER_BATCH])
             picked.append(forward.probabilities.take(forward.targets))
-        floor = np.finfo(self.parameters.dtype).tiny
-        return np.log(np.concatenate(picked) + floor).reshape(len(windows), -1)
+        return np.log(np.concatenate(picked)).reshape(len(windows), -1)
 
     def learn(self, windows: np.ndarray, squares: np.ndarray) -> None:
         """Take Adagrad steps over the windows. ``squares`` sums each parameter's past gradients."""
         history = self._views(squares)
         for first in range(0, len(windows), WINDOWS_PER_BATCH):
             ids, gradients = self.gradients(windows[first : first + WINDOWS_PER_BATCH])
-            for weight, past, gradient in zip(self._weights, history, gradients):
-                rows = ids if weight is self._weights.embedding else slice(None)
-                past[rows] = total = past[rows] + gradient * gradient
-                weight[rows] -= LEARNING_RATE * gradient / np.sqrt(1 + total)
+            for weight, past, gradient in zip(self._weights[1:], history[1:], gradients[1:]):
+                _adagrad_step(weight, past, gradient)
+            tables = self._weights.embedding, history.embedding
+            used = [table.take(ids, axis=0) for table in tables]
+            _adagrad_step(*used, gradients.embedding)
+            for table, rows in zip(tables, used):
+                _as_records(table)[ids] = _as_records(rows)
 
     def gradients(self, windows: np.ndarray) -> tuple[np.ndarray, _Weights]:
         """The ids in the windows, and the loss's gradients; for the embedding, only their rows."""
@@ -150,7 +169,7 @@ class Attention:
         queries = (own @ weights.query).reshape(len(windows), shape.stride, shape.width)
         attention = queries @ keys.mT
         attention += weights.position
-        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
+        attention = rough_exp(attention)
         attention *= self._is_visible
         attention *= 1 / self._row_sums(attention)
         context = (attention @ keys).reshape(own.shape)
@@ -158,10 +177,9 @@ class Attention:
         logits = weights.from_own @ own.T
         logits += weights.from_context @ context.T
         logits += weights.bias
-        logits -= logits.max(axis=0)
-        probabilities = np.exp(logits, out=logits)
+        probabilities = rough_exp(logits)
         probabilities *= 1 / probabilities.sum(axis=0)
-        classes = windows[:, -shape.stride :].ravel() % shape.n_classes
+        classes = remainder(windows[:, -shape.stride :].ravel(), shape.n_classes)
         targets = classes * len(own) + np.arange(len(own))
         return _Forward(keys, own, queries, attention, context, probabilities, targets)
 
@@ -171,3 +189,13 @@ class Attention:
     def _views(self, flat: np.ndarray) -> _Weights:
         parts = np.split(flat, np.cumsum([prod(shape) for shape in self._layout])[:-1])
         return _Weights(*(part.reshape(shape) for part, shape in zip(parts, self._layout)))
+
+
+def _adagrad_step(weights: np.ndarray, squares: np.ndarray, gradients: np.ndarray) -> None:
+    squares += gradients * gradients
+    weights -= LEARNING_RATE * gradients / np.sqrt(1 + squares)
+
+
+def _as_records(matrix: np.ndarray) -> np.ndarray:
+    """A view with one element per row, which NumPy scatters much faster than short rows."""
+    return matrix.view(f"V{matrix.strides[0]}").ravel()

@@ -45,6 +45,18 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, none of them negative, in ascending order, and how often each occurs."""
+    values = np.sort(values)
+    firsts = np.flatnonzero(np.diff(values, prepend=values.dtype.type(-1)) > 0)
+    return values[firsts], np.diff(firsts, append=len(values))
+
+
+def remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``, by way of division, which NumPy vectorises."""
+    return values - values // divisor * divisor
+
+
 def spans(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Ranges of whole segments that hold at most ``size`` values plus one segment each."""
     firsts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))

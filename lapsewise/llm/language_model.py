@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.attention import Architecture, Attention
-from lapsewise.llm.batches import segment_sums, slices
+from lapsewise.llm.batches import remainder, segment_sums, slices, tally
 from lapsewise.llm.frames import per_text, share_count, whole_text
 from lapsewise.llm.subwords import Subwords
 from lapsewise.operators.joins import has_heavy_key
@@ -79,10 +79,10 @@ class LanguageModel:
         squares, lessons = self.squares.copy(), []
         for some in slices(texts):
             windows, _ = self.windows(some)
-            layer.learn(windows[np.random.default_rng(0).permutation(len(windows))], squares)
+            order = np.random.default_rng(0).permutation(len(windows))
+            layer.learn(windows.take(order, axis=0), squares)
             is_real = windows[:, -self.shape.stride :] != self.padding
-            counts = pc.value_counts(self._pairs_in(windows)[is_real])
-            lessons.append(_lesson(_PAIR, *(field.to_numpy() for field in counts.flatten())))
+            lessons.append(_lesson(_PAIR, *tally(self._pairs_in(windows)[is_real])))
         changed = np.flatnonzero(layer.parameters != self.parameters)
         steps, gained = layer.parameters - self.parameters, squares - self.squares
         lessons.append(_lesson(_STEP, changed, np.rint(steps[changed] / _WEIGHT_UNIT)))
@@ -102,7 +102,7 @@ class LanguageModel:
         )
 
     def _pairs_in(self, windows: np.ndarray) -> np.ndarray:
-        before = windows[:, self.shape.overlap : -1] % N_CONTEXTS
+        before = remainder(windows[:, self.shape.overlap : -1].copy(), N_CONTEXTS)
         return windows[:, -self.shape.stride :] * N_CONTEXTS + before
 
     @cached_property
@@ -113,8 +113,8 @@ class LanguageModel:
         overall = np.bincount(ids, self.pair_counts, self.padding) + SMOOTHING
         table = np.zeros((self.padding + 1, N_CONTEXTS), np.float32)
         table[ids, contexts] = self.pair_counts
-        for remainder in range(n_classes):
-            counts, prior = table[remainder:-1:n_classes], overall[remainder::n_classes]
+        for first in range(n_classes):
+            counts, prior = table[first:-1:n_classes], overall[first::n_classes]
             counts += np.outer(prior / prior.sum(), np.maximum((counts > 0).sum(axis=0), 1))
             counts[:] = np.log(counts / counts.sum(axis=0, dtype=np.float64))
         return table

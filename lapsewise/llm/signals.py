@@ -13,6 +13,7 @@ from lapsewise.llm.batches import (
     owners,
     ranges,
     segment_sums,
+    tally,
     window_hashes,
 )
 from lapsewise.llm.frames import as_struct, per_text, with_fields
@@ -107,10 +108,9 @@ def _keys(parts: Parts) -> np.ndarray:
 
 def _variety(parts: Parts) -> tuple[np.ndarray, np.ndarray]:
     """For each text, how many different parts it has, and how often the commonest occurs."""
-    keys = np.sort(_keys(parts))
-    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-    text, most = keys[firsts] >> 32, np.zeros_like(parts.counts)
-    np.maximum.at(most, text, np.diff(firsts, append=len(keys)))
+    keys, counts = tally(_keys(parts))
+    text, most = keys >> 32, np.zeros_like(parts.counts)
+    np.maximum.at(most, text, counts)
     return np.bincount(text, minlength=len(most)), most
 
 
