@@ -7,7 +7,7 @@ unexplained.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -69,14 +69,15 @@ class _Booster:
         layouts = {term: self._cells(term) for term in terms}
         for _ in range(n_cycles):
             for term, (cells, shape) in layouts.items():
-                _, leaves = self._tree(self._histogram(cells, shape, self._residuals()))
+                _, leaves = self._tree(self._histogram(cells, shape, self._residuals()), depth=2)
                 step = self._settings.learning_rate * leaves
                 self._model.tables[term] = self._model.tables.get(term, 0) + step
                 self._log_odds += step.take(cells)
 
     def strongest(self, pairs: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
         residuals = self._residuals()
-        gains = [self._tree(self._histogram(*self._cells(pair), residuals))[0] for pair in pairs]
+        histograms = (self._histogram(*self._cells(pair), residuals) for pair in pairs)
+        gains = [self._tree(histogram, depth=1)[0] for histogram in histograms]
         ranking = np.argsort(np.negative(gains), kind="stable")
         return [pairs[place] for place in ranking[: self._settings.n_pairs]]
 
@@ -96,25 +97,32 @@ class _Booster:
         sums = [np.bincount(cells, values, np.prod(shape)) for values in residuals]
         return np.reshape(sums, (2, *shape))
 
-    def _tree(self, histogram: np.ndarray, depth: int = 2) -> tuple[float, np.ndarray]:
-        """The gain of a greedy tree over the bins, and the value of each bin's leaf."""
-        shrinkage = self._settings.shrinkage
+    def _tree(self, histogram: np.ndarray, depth: int) -> tuple[float, np.ndarray]:
+        """The gain of a greedy tree over the bins, and the value of each bin's leaf.
+
+        A pair is cut on both features at once, since neither cut alone need gain anything.
+        """
         slope, curvature = histogram.reshape(2, -1).sum(axis=1)
-        value = slope / (curvature + shrinkage)
-        best_gain, split = slope * value, None
-        for axis in range(1, histogram.ndim if depth else 1):
-            per_bin = np.moveaxis(histogram, axis, 1).reshape(2, histogram.shape[axis], -1)
-            left_slope, left_curvature = per_bin.sum(axis=2).cumsum(axis=1)[:, :-1]
-            gains = left_slope**2 / (left_curvature + shrinkage)
-            gains += (slope - left_slope) ** 2 / (curvature - left_curvature + shrinkage)
-            if gains.max(initial=0) > best_gain:
-                best_gain, split = gains.max(), (gains.argmax() + 1, axis)
-        if split is None:
-            return best_gain, np.full(histogram.shape[1:], value)
-        place, axis = split
-        sides = [self._tree(side, depth - 1) for side in np.split(histogram, [place], axis)]
-        gains, leaves = zip(*sides)
-        return sum(gains), np.concatenate(leaves, axis - 1)
+        value = slope / (curvature + self._settings.shrinkage)
+        corners = [histogram] if depth else []
+        for axis in range(1, histogram.ndim):
+            corners = [side for corner in corners for side in _sums_beside_cuts(corner, axis)]
+        gains = sum(slopes**2 / (curves + self._settings.shrinkage) for slopes, curves in corners)
+        if np.max(gains, initial=0) <= slope * value:
+            return slope * value, np.full(histogram.shape[1:], value)
+
+        cuts = np.unravel_index(gains.argmax(), gains.shape)
+        total, leaves = 0.0, np.empty(histogram.shape[1:])
+        for corner in product(*((slice(cut + 1), slice(cut + 1, None)) for cut in cuts)):
+            gain, leaves[corner] = self._tree(histogram[:, *corner], depth - 1)
+            total += gain
+        return total, leaves
+
+
+def _sums_beside_cuts(histogram: np.ndarray, axis: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every cut between two bins of an axis, the sums before it and after it."""
+    before, whole = np.split(histogram.cumsum(axis), [-1], axis)
+    return before, whole - before
 
 
 def _edges(values: np.ndarray, n_bins: int) -> np.ndarray:
