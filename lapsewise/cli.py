@@ -14,6 +14,7 @@ from lapsewise.errors import InputError, TrainingError
 from lapsewise.models import training
 from lapsewise.models.boosting import Boosting
 from lapsewise.operators.anchors import PENULTIMATE
+from lapsewise.operators.feature_view import USER_STATS
 from lapsewise.operators.labels import CHURN_HORIZON_DAYS
 from lapsewise.operators.profiling import STRICT_LIMITS, SparsityLimits
 from lapsewise.plans import (
@@ -31,7 +32,6 @@ from lapsewise.plans.incremental import IncrementalFeatures
 from lapsewise.plans.result import JobResult
 from lapsewise.queries.labels import orders_churn_entry
 from lapsewise.session import create_session
-from lapsewise.sources import files
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import Load
 from lapsewise.streaming.alerts import maintain_lapse_alerts
@@ -194,6 +194,14 @@ def _add_feature_store_commands(add: AddCommand) -> None:
     command = add("materialize", "load the serving table", "snapshots out", _materialize)
     command.add_argument("--start", type=datetime.fromisoformat)
     command.add_argument("--end", type=datetime.fromisoformat)
+    _add_view_time(command)
+
+    add(
+        "serve-from-log",
+        "publish monthly snapshots of the log and serve them to entity rows",
+        "events anchors out",
+        lambda spark, a: feature_store.serve_features_from_log(spark, a.events, a.anchors, a.out),
+    )
 
     add(
         "backfill",
@@ -222,13 +230,21 @@ def _add_model_commands(add: AddCommand) -> None:
         training.BASELINE_BOOSTING,
     )
 
+    add_training(
+        "train-from-log",
+        "go from the log to the baseline model",
+        "events out",
+        lambda spark, a: end_to_end.baseline_from_log(spark, a.events, a.out, _trees(a)),
+        training.BASELINE_BOOSTING,
+    )
+
     add_training(
         "calibrate",
         "train and calibrate a classifier on a saved feature list",
         "examples out",
         _calibrate,
         training.CLASSIFIER_BOOSTING,
-    ).add_argument("--feature-list", help="a JSON list of names (default: the baseline's in --out)")
+    ).add_argument("--feature-list", help="a .json list or a table (default: the baseline's)")
 
     add_training(
         "cross-validate",
@@ -278,6 +294,25 @@ def _add_monitoring_commands(add: AddCommand) -> None:
         lambda spark, a: audits.audit_saved_model(spark, a.examples, a.model),
     )
 
+    command = add(
+        "drift",
+        "measure how the listed features shift from training to validation rows",
+        "examples",
+        lambda spark, a: audits.feature_drift_report(spark, a.examples, a.feature_list, a.time),
+        show=1000,
+    )
+    command.add_argument("--feature-list", required=True, help="a .json list of names, or a table")
+    command.add_argument("--time", default=models.EXAMPLE_TIME, help="the time column")
+
+    command = add(
+        "skew",
+        "compare published snapshots with what the log gives",
+        "snapshots events",
+        lambda spark, a: audits.training_serving_skew(spark, a.snapshots, a.events, a.view),
+        show=1000,
+    )
+    _add_view_time(command)
+
     add(
         "settle",
         "fill in the outcomes of served scores, in a copy of their log",
@@ -298,12 +333,15 @@ def _add_streaming_commands(add: AddCommand) -> None:
     def add_stream(name: str, summary: str, paths: str, start: Callable) -> None:
         def run(spark: SparkSession, args: argparse.Namespace) -> None:
             folders = [getattr(args, path) for path in paths.split()]
-            started = start(spark, *folders, pace=Pace(args.every, args.max_files))
+            options = {"view": args.view} if "view" in args else {}
+            started = start(spark, *folders, pace=Pace(args.every, args.max_files), **options)
             await_all(*(started if isinstance(started, tuple) else [started]))
 
         command = add(f"stream-{name}", summary, paths, run)
         command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
         command.add_argument("--max-files", type=_positive, help="the most files in one batch")
+        if "snapshots" in paths:
+            _add_view_time(command)
 
     add_stream("ingest", "clean a feed as it arrives", "events out", ingest_event_feed)
     add_stream("rollup", "keep the lifetime rollup current", "events out", maintain_lifetime_rollup)
@@ -315,6 +353,17 @@ def _add_streaming_commands(add: AddCommand) -> None:
     add_stream("quality", "keep daily model quality current", "scores out", maintain_model_quality)
 
 
+def _add_view_time(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--time",
+        dest="view",
+        type=USER_STATS.timed_by,
+        default=USER_STATS.time,
+        metavar="COLUMN",
+        help="the snapshots' time column (default: %(default)s; backfill writes snapshot_ts)",
+    )
+
+
 def _build_features(spark: SparkSession, args: argparse.Namespace) -> JobResult:
     limits = SparsityLimits(args.zero_frac, args.null_frac)
     return features.build_feature_table(
@@ -329,13 +378,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 
 
 def _materialize(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    table = feature_store.ServingTable(spark, args.out)
+    table = feature_store.ServingTable(spark, args.out, args.view)
     table.materialize(read_table(spark, args.snapshots), args.start, args.end)
     return JobResult(table.read())
 
 
 def _calibrate(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    saved = files.read_json(spark, args.feature_list) if args.feature_list else None
+    saved = models.read_feature_list(spark, args.feature_list) if args.feature_list else None
     return models.calibrate_churn_model(
         spark, args.examples, args.out, saved, args.time, _trees(args)
     )

@@ -22,17 +22,16 @@ Trees = GBTClassificationModel | GBTRegressionModel
 
 VECTOR = "_features"
 
-# Every tree level is a Spark job over all rows, so small inputs are kept in few tasks.
+# Every tree level is a Spark job over all rows. Tasks stay small until there are enough of them
+# to keep a cluster busy, and then grow.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
+ENOUGH_TASKS = 512
 
 # With fewer positives, or no more features, than this a leaf may hold a single row.
 FEW_POSITIVES = 10
 FEW_FEATURES = 3
 
-# Validation loss is noisy: its lowest point may lie a few times further out than its first rise.
-PILOT_FACTOR = 4
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -88,9 +87,8 @@ def fit_trees_with_early_stopping(
 ) -> tuple[Trees, LossCurve]:
     """Boost until ``patience`` trees bring no new lowest validation loss; keep the best prefix.
 
-    MLlib can neither wait out a plateau nor continue a fit. So a pilot runs up to the first tree
-    without a gain, and its size sets the budget of the real fit. If this budget ends before the
-    patience does, a longer fit follows, whose first trees are the same.
+    MLlib can neither wait out a plateau nor continue a fit. So it first fits twice the patience.
+    Only if the loss is still falling then does a full fit follow, whose first trees are the same.
     """
     rows = _training_rows(train, preparation, boosting)
 
@@ -105,17 +103,11 @@ def fit_trees_with_early_stopping(
         return trees, LossCurve(tuple(losses(trees, rows)), ())
 
     valid_rows = _training_rows(valid, preparation, boosting)
-    both = rows.withColumn("valid", F.lit(False)).union(valid_rows.withColumn("valid", F.lit(True)))
-    pilot = boosting.estimator().setParams(validationIndicatorCol="valid", validationTol=0.0)
-    expected_size = PILOT_FACTOR * pilot.fit(both).getNumTrees
-    while True:
-        budget = min(expected_size + patience, boosting.n_trees)
+    for budget in sorted({min(2 * patience, boosting.n_trees), boosting.n_trees}):
         trees = replace(boosting, n_trees=budget).estimator().fit(rows)
         valid_losses = losses(trees, valid_rows)
-        stop = stopping_point(valid_losses, patience)
-        if stop or budget == boosting.n_trees:
+        if stop := stopping_point(valid_losses, patience):
             break
-        expected_size = PILOT_FACTOR * _best_size(valid_losses)
     curve = LossCurve(tuple(losses(trees, rows)[:stop]), tuple(valid_losses[:stop]))
     return _first_trees(trees, curve.best_size), curve
 
@@ -136,13 +128,15 @@ def _best_size(losses: Sequence[float]) -> int:
 
 
 def _training_rows(train: DataFrame, preparation: Preparation, boosting: Boosting) -> DataFrame:
-    """Label and vector in a layout that follows from their values alone, so fits are repeatable."""
+    """Label and vector in a layout that follows from their values alone.
+
+    MLlib's fit depends on the partitions, so their number must not depend on the cluster.
+    """
     counts = ClassCounts.of(train)
     if not counts.rows:
         raise TrainingError("there are no training rows")
-    cores = train.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(
-        min(math.ceil(counts.rows / MIN_ROWS_PER_TASK), cores),
+        min(math.ceil(counts.rows / MIN_ROWS_PER_TASK), ENOUGH_TASKS),
         math.ceil(counts.rows / MAX_ROWS_PER_TASK),
     )
     layout = F.xxhash64(*sorted({"user_id", "as_of_ts", "label"} & set(train.columns)), VECTOR)

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewise.errors import InputError
+from lapsewise.errors import InputError, TrainingError
 from lapsewise.models.boosting import VECTOR, Trees
 from lapsewise.models.preparation import Preparation
 from lapsewise.operators import calibration
@@ -19,7 +19,7 @@ from lapsewise.operators.metrics import DECISION_THRESHOLD, predicted
 from lapsewise.sources import files
 from lapsewise.sources.reports import local_table
 
-DESCRIPTION_FILE = "model.json"
+DESCRIPTION_FOLDER = "descriptions"
 FEATURE_LIST_FILE = "feature_list.json"
 
 _TREE_KINDS = {"classifier": GBTClassificationModel, "regressor": GBTRegressionModel}
@@ -34,8 +34,13 @@ class Curve:
 
     @classmethod
     def fit(cls, scores: DataFrame, method: Literal["sigmoid", "isotonic"]) -> "Curve":
-        fit = calibration.fit_sigmoid if method == "sigmoid" else calibration.fit_isotonic
-        return cls(method, fit(scores).first().asDict())
+        if method == "sigmoid":
+            return cls(method, calibration.fit_sigmoid(scores).first().asDict())
+        limit = calibration.MAX_BROADCAST_KNOTS
+        curve = calibration.fit_isotonic(scores).where(F.size("knots") <= limit).first()
+        if curve is None:
+            raise TrainingError(f"the isotonic curve has over {limit} knots, too many for a model")
+        return cls(method, curve.asDict())
 
     def apply(self, scores: DataFrame) -> DataFrame:
         if self.method == "sigmoid":
@@ -88,9 +93,10 @@ class ChurnModel:
         return rows.withColumn("predicted", predicted(threshold=threshold)).drop(VECTOR, *names)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the trees to folders of their own, then the description that names them.
+        """Write the trees to folders of their own, then publish a description that names them.
 
-        A save that stops midway thus leaves an earlier model at ``path`` whole.
+        The newest description counts, so a save that stops midway leaves an earlier model whole.
+        The feature list is a copy for other jobs; loading does not need it.
         """
         members = [
             {
@@ -104,13 +110,13 @@ class ChurnModel:
         ]
         for member, entry in zip(self.members, members):
             member.trees.save(files.join(path, entry["folder"]))
-        files.write_json(spark, self.features, files.join(path, FEATURE_LIST_FILE))
         description = {"features": self.preparation.to_json(), "members": members}
-        files.write_json(spark, description, files.join(path, DESCRIPTION_FILE))
+        files.publish_next(spark, description, files.join(path, DESCRIPTION_FOLDER))
+        files.write_json(spark, self.features, files.join(path, FEATURE_LIST_FILE))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        return files.exists(spark, files.join(path, DESCRIPTION_FILE))
+        return files.read_newest(spark, files.join(path, DESCRIPTION_FOLDER)) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
@@ -149,6 +155,7 @@ def feature_importance(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_description(spark: SparkSession, path: str) -> dict[str, Any]:
-    if not ChurnModel.is_saved(spark, path):
+    description = files.read_newest(spark, files.join(path, DESCRIPTION_FOLDER))
+    if description is None:
         raise InputError(f"no saved model at {path}")
-    return files.read_json(spark, files.join(path, DESCRIPTION_FILE))
+    return description

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.times import days_between, utc_date
+from lapsewise.operators.census import LogCensus
 from lapsewise.operators.events import drop_invalid_timestamps
 from lapsewise.operators.joins import has_heavy_key, join_by_key
 
@@ -48,11 +49,12 @@ def nth_from_last_anchors(events: DataFrame, places: Sequence[int]) -> DataFrame
     )
 
 
-def with_anchor(events: DataFrame, n: int) -> DataFrame:
+def with_anchor(events: DataFrame, n: int, census: LogCensus | None = None) -> DataFrame:
     """Give every event its user's n-th from last anchor; null for a user without any time.
 
     Ordinary users are shuffled once, which also serves a later aggregate by user. The events of
     heavy users are not shuffled at all: their anchors, one per heavy key, are broadcast to them.
+    A ``census`` of the log spares the scan that finds them.
     """
     _check_places([n])
     whole_history = (
@@ -63,7 +65,7 @@ def with_anchor(events: DataFrame, n: int) -> DataFrame:
     anchor = F.coalesce(
         F.nth_value("event_ts", n).over(whole_history), F.first("event_ts").over(whole_history)
     )
-    is_heavy = has_heavy_key(events, ["user_id"])
+    is_heavy = census.is_heavy if census else has_heavy_key(events, ["user_id"])
     if is_heavy is None:
         return events.withColumn("as_of_ts", anchor)
     heavy_events, other_events = events.where(is_heavy), events.where(~is_heavy)

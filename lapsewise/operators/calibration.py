@@ -4,7 +4,6 @@ A fit takes rows with ``score`` and ``label`` and returns a table of curves. App
 column ``calibrated``, which is null for a group without a curve.
 """
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,14 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.errors import TrainingError
 from lapsewise.functions.numbers import logistic
 from lapsewise.operators.joins import attach_to_groups
 from lapsewise.operators.metrics import usable_rows
 from lapsewise.operators.ordering import BLOCK, Blocks, with_count_below
 from lapsewise.sources.scratch import pin
 
-logger = logging.getLogger(__name__)
-
 # An isotonic curve needs this many positives; with fewer, a sigmoid is the safer choice.
 ISOTONIC_MIN_POSITIVES = 200
 
@@ -34,6 +32,7 @@ def fit_sigmoid(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The curve minimises cross-entropy against the targets (P + 1) / (P + 2) and 1 / (N + 2), which
     keeps it finite even for separable scores. Each Newton step is one aggregate over all groups.
+    A fit that does not settle raises ``TrainingError``.
     """
     rows = usable_rows(scores).select(*by, "score", "label")
     state = pin(_first_newton_step(rows, by))
@@ -42,7 +41,7 @@ def fit_sigmoid(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             break
         state = pin(_next_newton_step(attach_to_groups(rows, state, by), state.columns))
     else:
-        logger.warning("a sigmoid fit had not settled after %d steps", MAX_NEWTON_STEPS)
+        raise TrainingError(f"a sigmoid fit had not settled after {MAX_NEWTON_STEPS} steps")
     slope = F.expr("(a + step_a) * inverse_spread")
     intercept = F.expr("b + step_b") - slope * F.col("centre")
     return state.select(*by, slope.alias("slope"), intercept.alias("intercept"))

@@ -10,6 +10,7 @@ from lapsewise.functions.features import flag
 from lapsewise.functions.numbers import number
 from lapsewise.functions.times import to_utc
 from lapsewise.operators.columns import first_present, require_columns, with_computed_once
+from lapsewise.sources.scratch import materialize
 
 EVENT_COLUMNS = ("user_id", "event_ts", "is_purchase", "order_value")
 
@@ -24,7 +25,9 @@ def normalize_events(raw: DataFrame, time_pattern: str | None = None) -> DataFra
     purchase flag is inferred from the amount. A null ``user_id`` fails the job that meets it.
     """
     require_columns(raw, ["user_id"], source="the event log")
-    user = F.coalesce(F.col("user_id").cast("long"), F.raise_error("an event has no user_id"))
+    # Checking in a filter leaves the column as it is, so that filters on it reach the scan.
+    user = F.col("user_id").cast("long")
+    raw = raw.where(F.when(user.isNull(), F.raise_error("an event has no user_id")).otherwise(True))
     amount = number("order_value") if "order_value" in raw.columns else F.lit(None).cast("double")
     timed = _with_utc_time(raw, "event_ts", first_present(raw, TIME_NAMES), time_pattern)
     typed = timed.withColumns({"user_id": user, "order_value": amount})
@@ -99,6 +102,13 @@ def purchases(events: DataFrame) -> DataFrame:
     return drop_invalid_timestamps(events).where(is_purchase()).select(*EVENT_COLUMNS)
 
 
+def stored_purchases(events: DataFrame, with_amounts: bool = True) -> DataFrame:
+    """The purchases, written down once for operators that read their input several times."""
+    if not with_amounts:
+        events = events.withColumn("order_value", F.lit(None).cast("double"))
+    return materialize(purchases(events))
+
+
 def latest_time(table: DataFrame, time: str = "event_ts") -> int | None:
     """The latest time in a table, in epoch microseconds: how far a log has been observed."""
     return table.agg(F.unix_micros(F.max(time))).first()[0]

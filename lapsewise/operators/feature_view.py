@@ -1,7 +1,7 @@
 """Feature views: typed snapshots of an entity's features that stay valid for a limited time."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,10 @@ class FeatureView:
     time: str
     fields: StructType
     ttl_days: int
-    tags: Mapping[str, str] = field(default_factory=dict)
+
+    def timed_by(self, time: str) -> "FeatureView":
+        """The same view over a source whose time column has another name."""
+        return replace(self, time=time)
 
     @property
     def schema(self) -> StructType:
@@ -67,7 +70,6 @@ USER_STATS = FeatureView(
         ]
     ),
     ttl_days=90,
-    tags={"team": "churn"},
 )
 
 

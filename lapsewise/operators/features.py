@@ -16,7 +16,8 @@ from lapsewise.functions import features as derive
 from lapsewise.functions.bins import Bins
 from lapsewise.operators.anchors import ANCHOR_KEY, LAST, PENULTIMATE, with_anchor
 from lapsewise.operators.buckets import even_quantiles
-from lapsewise.operators.events import drop_invalid_timestamps, purchases
+from lapsewise.operators.census import LogCensus
+from lapsewise.operators.events import drop_invalid_timestamps, purchases, stored_purchases
 from lapsewise.operators.joins import join_by_key
 from lapsewise.operators.quantiles import distributions, quantile
 from lapsewise.operators.timeline import history_summary, trailing_aggregates
@@ -68,40 +69,47 @@ _STRICT_ONLY = ("first_order_ts", "orders_30d", "avg_order_value", "avg_amount_3
 INCLUSIVE_COLUMNS = [name for name in STRICT_COLUMNS if name not in _STRICT_ONLY]
 
 
-def user_features(events: DataFrame, n: int = LAST, keep: Sequence[str] = ()) -> DataFrame:
+def user_features(
+    events: DataFrame, n: int = LAST, keep: Sequence[str] = (), census: LogCensus | None = None
+) -> DataFrame:
     """The strict table at each user's n-th event from the end.
 
-    ``keep`` appends further columns of ``summarize_users``, which cost no extra pass.
+    ``keep`` appends further columns of ``summarize_users``, which cost no extra pass. Pass the
+    log's ``census`` if you have taken it already.
     """
-    summary = summarize_users(with_anchor(drop_invalid_timestamps(events), n))
+    census = census or LogCensus.take(events)
+    summary = summarize_users(with_anchor(drop_invalid_timestamps(events), n, census))
     summary = materialize(summary.select(*_SUMMARY_COLUMNS, "largest_later_amount", *keep))
 
     def big_spend() -> float | None:
         if n > PENULTIMATE:
             return _big_spend(_amounts_through(events, summary.select(*ANCHOR_KEY)))
         # At most one event follows each anchor, so taking it back out spares a join with the log.
-        everything = purchases(events).selectExpr("order_value", "1 AS copies")
-        return _big_spend(everything.union(summary.selectExpr("largest_later_amount", "-1")))
+        later = summary.selectExpr("largest_later_amount", "-1")
+        return _big_spend(census.purchase_amounts.union(later))
 
     return _strict_features(summary, big_spend).select(*STRICT_COLUMNS, *keep)
 
 
 def user_features_at(events: DataFrame, anchors: DataFrame) -> DataFrame:
     """The strict table at every distinct supplied anchor, also for users without events."""
+    orders = stored_purchases(events)
     history, trailing = in_parallel(
         events.sparkSession,
         lambda: history_summary(events, anchors),
-        lambda: trailing_aggregates(events, anchors),
+        lambda: trailing_aggregates(orders, anchors),
     )
     summary = materialize(history.join(trailing, ANCHOR_KEY).select(*_SUMMARY_COLUMNS))
     latest = summary.groupBy("user_id").agg(F.max("as_of_ts").alias("as_of_ts"))
-    features = _strict_features(summary, lambda: _big_spend(_amounts_through(events, latest)))
+    features = _strict_features(summary, lambda: _big_spend(_amounts_through(orders, latest)))
     return features.select(*STRICT_COLUMNS)
 
 
 def user_features_inclusive(events: DataFrame) -> DataFrame:
     """The inclusive table at each user's last event. A user without any time keeps a row."""
-    summary = summarize_users(with_anchor(events, LAST), inclusive=True).select(*_SUMMARY_COLUMNS)
+    census = LogCensus.take(events)
+    summary = summarize_users(with_anchor(events, LAST, census), inclusive=True)
+    summary = summary.select(*_SUMMARY_COLUMNS)
     # The slope is taken before unknown means become 0, and everything else after.
     summary = summary.withColumns(derive.trend_features()).fillna(0.0, window_columns("avg_amount"))
     summary = materialize(summary)
@@ -109,7 +117,7 @@ def user_features_inclusive(events: DataFrame) -> DataFrame:
     edges = even_quantiles(SPEND_BINS)
     threshold, means = in_parallel(
         events.sparkSession,
-        lambda: quantile(events, "order_value", BIG_SPENDER_QUANTILE),
+        lambda: quantile(census.amounts, "order_value", BIG_SPENDER_QUANTILE, weight="copies"),
         lambda: distributions(summary, ["avg_amount_30d"], edges)["avg_amount_30d"],
     )
     bins = Bins.from_quantiles([means.quantile(q) for q in edges])

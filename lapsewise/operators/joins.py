@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lapsewise.functions.numbers import constant
 from lapsewise.functions.times import instant
 from lapsewise.session import even_share_count
-from lapsewise.sources.scratch import MAX_BROADCAST_ROWS, materialize, small_copy
+from lapsewise.sources.scratch import MAX_BROADCAST_ROWS, key_filter, materialize, small_copy
 
+HITS = "_hits"
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 20
 MAX_HEAVY_KEYS = 32_768
@@ -23,11 +25,27 @@ def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     They are estimated from a 1% probe of the key columns. The estimate only decides which of two
     exact routes a key takes, so it never changes a result.
     """
-    identity = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hits = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(identity.alias("key")).count()
-    fair_share = hits.agg(F.sum("count") / MAX_HEAVY_KEYS).scalar()
-    heavy = hits.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_PROBE_HITS))).collect()
-    return identity.isin(sorted(row.key for row in heavy)) if heavy else None
+    hits = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys)
+    return heavy_by_hits(hits.agg(F.count("*").alias(HITS)), keys)
+
+
+def heavy_by_hits(hits: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition of ``has_heavy_key``, from how often a probe has met each key.
+
+    A single integer key is compared as it is, so that the condition can reach a Parquet scan.
+    """
+    fair_share = hits.agg(F.sum(HITS) / MAX_HEAVY_KEYS).scalar()
+    heavy = hits.where(F.col(HITS) >= F.greatest(fair_share, F.lit(MIN_PROBE_HITS)))
+    types = [hits.schema.toNullable()[key].dataType for key in keys]
+    if len(keys) == 1 and isinstance(types[0], IntegralType):
+        identity = F.col(keys[0])
+    else:
+        identity = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in zip(keys, types)))
+    values = {value for (value,) in heavy.select(identity).collect()}
+    if not values:
+        return None
+    is_listed = identity.isin(sorted(values - {None}))
+    return identity.isNull() | is_listed if None in values else identity.isNotNull() & is_listed
 
 
 def join_by_key(
@@ -36,40 +54,46 @@ def join_by_key(
     keys: Sequence[str],
     how: str = "inner",
     is_costly: bool = False,
+    max_broadcast: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Inner or left join of a skewed table to a lookup that has few rows per key.
 
-    Rows of heavy keys stay where they were read and meet their few lookup rows by broadcast; only
-    the evenly spread rest is shuffled. That reads the lookup twice, so one that ``is_costly`` to
-    compute is written down first.
+    Rows of heavy keys stay where they were read and meet their lookup rows by broadcast; only the
+    evenly spread rest is shuffled. If those lookup rows number over ``max_broadcast``, heavy keys
+    are salted instead. The lookup is read twice, so one that ``is_costly`` is written down first.
     """
     is_heavy = has_heavy_key(rows, keys)
     if is_heavy is None:
         return rows.join(lookup, list(keys), how)
     if is_costly:
         lookup = materialize(lookup)
-    heavy_lookup = lookup.where(is_heavy)
-    if (small := small_copy(heavy_lookup)) is not None:
-        heavy_lookup = F.broadcast(small)
-    heavy = rows.where(is_heavy).join(heavy_lookup, list(keys), how)
+    small = small_copy(lookup.where(is_heavy), max_broadcast)
+    if small is None:
+        return salted_join(rows, lookup, keys, is_heavy, F.spark_partition_id(), how)
+    heavy = rows.where(is_heavy).join(F.broadcast(small), list(keys), how)
     return rows.where(~is_heavy).join(lookup, list(keys), how).unionByName(heavy)
 
 
-def salted_left_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_heavy: Column | None, spread_by: str
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    is_heavy: Column | None,
+    spread_by: Column | str,
+    how: str = "left",
 ) -> DataFrame:
-    """Left join that deals each heavy key's rows to many tasks and copies its lookup rows to all.
+    """A join that deals each heavy key's rows to many tasks and copies its lookup rows to all.
 
     Unlike ``join_by_key`` it reads both sides once, but it needs a column, ``spread_by``, in which
     the rows of a key differ. The salt is a hash of that column, so a retried task deals alike.
     """
     if is_heavy is None:
-        return rows.join(lookup, list(keys), "left")
+        return rows.join(lookup, list(keys), how)
     n_salts = min(even_share_count(rows.sparkSession), MAX_SALTS)
     last_salt = F.when(is_heavy, n_salts - 1).otherwise(0)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), last_salt + 1))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def within_reach(
@@ -83,6 +107,7 @@ def within_reach(
     reach = others.groupBy("user_id").agg(F.min(start).alias("_start"), F.max(end).alias("_end"))
     first, last = others.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
     rows = rows.where(F.col(time).between(instant(first), instant(last)))
+    rows = key_filter(others, ["user_id"])(rows)
     is_inside = F.col(time).between(F.col("_start"), F.col("_end"))
     return join_by_key(rows, reach, ["user_id"]).where(is_inside).drop("_start", "_end")
 
@@ -103,5 +128,7 @@ def attach_to_groups(
     rows, figures = rows.withColumn("_group", group), figures.withColumn("_group", group).drop(*by)
     small = small_copy(figures, max_broadcast)
     if small is None:
-        return join_by_key(rows, materialize(figures), ["_group"], "left").drop("_group")
+        stored = materialize(figures)
+        joined = join_by_key(rows, stored, ["_group"], "left", max_broadcast=max_broadcast)
+        return joined.drop("_group")
     return rows.join(F.broadcast(small), "_group", "left").drop("_group")

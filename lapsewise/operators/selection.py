@@ -4,6 +4,7 @@ Each screen returns one verdict row per feature, with a boolean ``dropped``. Onl
 ever collected; ``partition_features`` turns them into name lists.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -22,6 +23,8 @@ from lapsewise.operators.labels import OUTCOME_COLUMNS
 from lapsewise.operators.leakage import LEAK_CORRELATION, label_correlations, threshold_leak_scan
 from lapsewise.operators.profiling import column_profile
 
+logger = logging.getLogger(__name__)
+
 # Names under which a training set may hold its label, in order of preference.
 LABEL_NAMES = ("label", "churn", "target")
 
@@ -62,9 +65,11 @@ def listed_features(table: DataFrame, saved: Sequence[str] | DataFrame = ()) ->
         matching = saved.where(F.col("feature_name").isin(candidates))
         places = matching.groupBy("feature_name").agg(F.min("list_order")).collect()
         saved = [name for name, _ in sorted(places, key=lambda row: (row[1], row[0]))]
-    for names in (saved, DEFAULT_FEATURES):
-        if features := [name for name in dict.fromkeys(names) if name in candidates]:
-            return features
+    if features := [name for name in dict.fromkeys(saved) if name in candidates]:
+        return features
+    logger.warning("no saved feature is a column of the table, so the defaults are used")
+    if features := [name for name in DEFAULT_FEATURES if name in candidates]:
+        return features
     raise InputError("the table has none of the saved or default features")
 
 

@@ -3,6 +3,9 @@
 Joining anchors to events would pair every anchor of a user with every one of their events. Instead
 the anchors are placed on the user's timeline and read running aggregates, so the work grows with
 anchors plus events, and a heavy user's timeline is split over many tasks.
+
+These operators read their inputs several times. Those that need only purchases are best given
+``events.stored_purchases``, so that the log itself is read once.
 """
 
 from collections.abc import Sequence
@@ -15,7 +18,7 @@ from lapsewise.functions.numbers import floor_div
 from lapsewise.functions.times import DAY
 from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.events import drop_invalid_timestamps, is_purchase, purchases
-from lapsewise.operators.joins import has_heavy_key, salted_left_join
+from lapsewise.operators.joins import has_heavy_key, salted_join
 from lapsewise.operators.ordering import Measure, greatest, least, running_aggregates, tally, total
 from lapsewise.operators.windows import WINDOWS
 from lapsewise.session import in_parallel
@@ -83,7 +86,7 @@ def trailing_aggregates(
         lambda: _whole_days(orders, ends, windows),
         lambda: has_heavy_key(ends, ["user_id", "day"]),
     )
-    parts = salted_left_join(partial, whole, ["user_id", "day"], is_heavy, spread_by="at")
+    parts = salted_join(partial, whole, ["user_id", "day"], is_heavy, spread_by="at")
     measures = [
         f"{formula} AS {name}_{days}d"
         for days in windows

@@ -1,4 +1,4 @@
-"""Jobs that look for what is wrong with a training set or a saved model. They change nothing."""
+"""Jobs that look for what is wrong with features, labels or a saved model. They change nothing."""
 
 import logging
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from lapsewise.models.churn_model import ChurnModel
 from lapsewise.operators.columns import join_per_column, numeric_columns
+from lapsewise.operators.drift import feature_drift, serving_skew
+from lapsewise.operators.feature_view import USER_STATS, FeatureView
 from lapsewise.operators.leakage import label_correlations, rank_correlations
 from lapsewise.operators.metrics import SCORE_QUANTILES, roc_auc, score_distribution
 from lapsewise.operators.profiling import exact_column_profile
-from lapsewise.operators.selection import with_standard_label
+from lapsewise.operators.selection import listed_features, with_standard_label
+from lapsewise.plans.events import read_events
+from lapsewise.plans.models import EXAMPLE_TIME, read_feature_list, split_examples
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources.reports import local_table
@@ -71,3 +75,29 @@ def audit_saved_model(spark: SparkSession, examples_path: str, model_path: str)
     )
     report = {"model_found": True, **spread.asDict(), **ranking.asDict()}
     return JobResult(local_table(spark, [report], _MODEL_AUDIT_SCHEMA), report)
+
+
+def feature_drift_report(
+    spark: SparkSession, examples_path: str, feature_list_path: str, time: str = EXAMPLE_TIME
+) -> JobResult:
+    """How each feature of a saved list shifts from the training rows to the validation rows.
+
+    If the list is missing, unreadable or matches nothing, the default features are measured.
+    """
+    examples, split = split_examples(spark, examples_path, time)
+    features = listed_features(examples, read_feature_list(spark, feature_list_path))
+    sizes = examples.agg(
+        F.count_if(split.is_train).alias("n_train"), F.count_if(split.is_valid).alias("n_valid")
+    )
+    cutoff = split.cutoff_time and split.cutoff_time.isoformat()
+    report = {"cutoff": cutoff, **sizes.first().asDict(), "features": features}
+    logger.info("%s: %s", examples_path, report)
+    return JobResult(feature_drift(examples, features, split), report)
+
+
+def training_serving_skew(
+    spark: SparkSession, snapshots_path: str, events_path: str, view: FeatureView = USER_STATS
+) -> JobResult:
+    """Recompute every published snapshot from the event log and compare, month by month."""
+    snapshots, events = read_table(spark, snapshots_path), read_events(spark, events_path)
+    return JobResult(serving_skew(snapshots, events, view))

@@ -22,6 +22,9 @@ from lapsewise.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+# The feature view over the backfilled snapshots.
+MONTHLY_USER_STATS = USER_STATS.timed_by("snapshot_ts")
+
 # A user counts as a recent buyer for as long as the view would serve a snapshot.
 BUYER_DAYS = USER_STATS.ttl_days
 

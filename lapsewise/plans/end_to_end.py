@@ -18,6 +18,7 @@ from lapsewise.plans.models import (
     CLASSIFIER_MODEL,
     fit_calibrated_model,
     split_examples,
+    train_baseline_model,
 )
 from lapsewise.plans.result import JobResult
 from lapsewise.plans.training_sets import TRAINING_FEATURES, TRAINING_SET, build_training_dataset
@@ -72,6 +73,23 @@ def churn_end_to_end(
     return JobResult(read_table(spark, scores_path), {"stages_run": ran})
 
 
+def baseline_from_log(
+    spark: SparkSession,
+    events_path: str,
+    output_dir: str,
+    boosting: Boosting = training.BASELINE_BOOSTING,
+) -> JobResult:
+    """Penultimate features, training set and early-stopped baseline, in one output folder.
+
+    Returns the validation rows' scores with their anchors, and the baseline's report.
+    """
+    build_feature_table(spark, events_path, output_dir, PENULTIMATE)
+    dataset = build_training_dataset(spark, events_path, output_dir).table
+    dataset_path = files.join(output_dir, TRAINING_SET)
+    trained = train_baseline_model(spark, dataset_path, output_dir, "as_of_ts", boosting)
+    return JobResult(dataset.select(*ANCHOR_KEY).join(trained.table, "user_id"), trained.report)
+
+
 def score_current_users(
     spark: SparkSession,
     events_path: str,
@@ -108,15 +126,12 @@ def run_stages(
     Progress is a series of records, each published whole. A stage counts only once a record lists
     it, so what a stopped stage left behind is overwritten and never read.
     """
-    published = [name for name in files.list_names(spark, progress_dir) if name.endswith(".json")]
-    latest = files.read_json(spark, files.join(progress_dir, published[-1])) if published else {}
+    latest = files.read_newest(spark, progress_dir) or {}
     is_resumed = latest.get("inputs") == inputs
     finished = latest["finished"] if is_resumed else []
 
     def record_progress() -> None:
-        published.append(f"{len(published):010d}.json")
-        progress = {"inputs": inputs, "finished": finished}
-        files.publish_json(spark, progress, files.join(progress_dir, published[-1]))
+        files.publish_next(spark, {"inputs": inputs, "finished": finished}, progress_dir)
 
     if is_resumed:
         logger.info("resuming after the stages %s", finished)

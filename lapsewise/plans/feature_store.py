@@ -1,12 +1,15 @@
 """Jobs that maintain a feature view's source and its serving table."""
 
+import json
 import logging
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.times import add_days, instant
+from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.events import latest_time
 from lapsewise.operators.feature_view import (
     USER_STATS,
@@ -14,11 +17,16 @@ from lapsewise.operators.feature_view import (
     conform_to_view,
     distinct_snapshots,
     latest_snapshot,
+    point_in_time_lookup,
 )
-from lapsewise.plans.events import report_untimed
+from lapsewise.plans.backfill import MONTHLY_USER_STATS, backfill_monthly_snapshots
+from lapsewise.plans.events import read_anchors, report_untimed
 from lapsewise.plans.result import JobResult
-from lapsewise.sources.tables import read_table
-from lapsewise.sources.versioned import Load, VersionedTable
+from lapsewise.session import in_parallel
+from lapsewise.sources import files
+from lapsewise.sources.parquet import write_table
+from lapsewise.sources.tables import first_existing, read_table
+from lapsewise.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -28,14 +36,17 @@ def repair_feature_export(
 ) -> JobResult:
     """Replace a working copy of an export by the same rows in the view's types.
 
-    The first run makes the copy. The copy stays readable until the repaired table is complete, and
-    a second run changes nothing.
+    The copy is made anew whenever the export has changed, and stays readable until the repaired
+    table is complete. A second run on the same export changes nothing.
     """
     export = read_table(spark, export_path, [view.time])
+    delivery = files.fingerprint(spark, export_path)
     working = VersionedTable(spark, working_path)
-    working.replace(export, Load("copy"))
+    if working.properties.get("export") != delivery:
+        working.replace(export, export=delivery, is_repaired=False)
     before = working.read()
-    working.replace(conform_to_view(before, view), Load("repair"))
+    if not working.properties["is_repaired"]:
+        working.replace(conform_to_view(before, view), is_repaired=True)
     after = working.read()
     report = {"types_before": dict(before.dtypes), "types_after": dict(after.dtypes)}
     logger.info("repaired %s: %s", working_path, report)
@@ -51,23 +62,62 @@ def merge_export_into_snapshots(
 ) -> JobResult:
     """Repair an export and upsert it into a copy of the snapshots, one row per entity and time.
 
-    The first run makes the copy. ``action`` tells what last happened to a row: ``kept`` from the
-    snapshots, or ``inserted`` or ``updated`` by an export.
+    The copy is renewed whenever the snapshots have changed; rows from this and earlier exports
+    still win. ``action`` tells whether a row is ``kept`` from the snapshots, ``updated`` by an
+    export, or ``inserted`` by one. A second run on the same inputs changes nothing.
     """
     export = conform_to_view(read_table(spark, export_path), view)
+    snapshots = read_table(spark, snapshots_path, [view.time])
+    report = {
+        "n_untimed_export_rows": report_untimed(export, export_path, view.time),
+        "n_untimed_snapshot_rows": report_untimed(snapshots, snapshots_path, view.time),
+    }
     merged = VersionedTable(spark, merged_path, keys=[view.key, view.time])
-    report = {"n_untimed_export_rows": report_untimed(export, export_path, view.time)}
-    if not merged.exists:
-        snapshots = read_table(spark, snapshots_path, [view.time])
-        report["n_untimed_snapshot_rows"] = report_untimed(snapshots, snapshots_path, view.time)
-        merged.replace(distinct_snapshots(snapshots, view).withColumn("action", F.lit("kept")))
-
-    known = merged.read().select(*merged.keys, F.lit("updated").alias("action"))
-    changes = distinct_snapshots(export, view).join(known, merged.keys, "left")
-    merged.upsert(changes.fillna({"action": "inserted"}))
+
+    def with_action(exported: DataFrame, published: DataFrame) -> DataFrame:
+        known = published.select(*merged.keys, F.lit("updated").alias("action"))
+        return exported.join(known, merged.keys, "left").fillna({"action": "inserted"})
+
+    source = files.fingerprint(spark, snapshots_path)
+    if merged.properties.get("snapshots") != source:
+        rows = distinct_snapshots(snapshots, view).withColumn("action", F.lit("kept"))
+        if merged.exists:
+            earlier = merged.read().where("action <> 'kept'").drop("action")
+            rows = rows.join(earlier, merged.keys, "anti").unionByName(with_action(earlier, rows))
+        merged.replace(rows, snapshots=source)
+
+    delivery = files.fingerprint(spark, export_path)
+    if merged.properties.get("export") != delivery:
+        published = merged.read(to_join=export).where("action <> 'inserted'")
+        merged.upsert(with_action(distinct_snapshots(export, view), published), export=delivery)
     return JobResult(merged.read(), report)
 
 
+def serve_features_from_log(
+    spark: SparkSession, events_path: str, anchors_path: str, output_dir: str
+) -> JobResult:
+    """Publish monthly snapshots of the log as the view's source, and serve them.
+
+    Writes ``served_features``, each entity row with the values valid at its time, and replaces the
+    table ``serving``. Each state of the log gets a source folder of its own, named in the report,
+    so a stopped run resumes and a changed log leaves nothing stale.
+    """
+    entities = read_anchors(spark, anchors_path).select(*ANCHOR_KEY)
+    log = json.dumps(files.fingerprint(spark, first_existing(spark, [events_path])))
+    source_path = files.join(output_dir, "snapshots", sha256(log.encode()).hexdigest()[:16])
+    backfill = backfill_monthly_snapshots(spark, events_path, source_path)
+    source = read_table(spark, source_path) if files.exists(spark, source_path) else backfill.table
+
+    serving = ServingTable(spark, files.join(output_dir, "serving"), MONTHLY_USER_STATS)
+    served, _ = in_parallel(
+        spark,
+        lambda: point_in_time_lookup(entities, source, MONTHLY_USER_STATS),
+        lambda: serving.table.replace(latest_snapshot(source, MONTHLY_USER_STATS)),
+    )
+    written = write_table(served, files.join(output_dir, "served_features"))
+    return JobResult(written, {"source": source_path, **backfill.report})
+
+
 class ServingTable:
     """Each entity's newest snapshot: the rows that an online store is loaded from."""
 
@@ -84,7 +134,8 @@ class ServingTable:
         """
         newest = latest_snapshot(source, self.view, start, end)
         if self.table.exists:
-            served = self.table.read().select(self.view.key, self.view.precedence.alias("served"))
+            served = self.table.read(to_join=newest)
+            served = served.select(self.view.key, self.view.precedence.alias("served"))
             is_newer = F.col("served").isNull() | (self.view.precedence > F.col("served"))
             newest = newest.join(served, self.view.key, "left").where(is_newer).drop("served")
         self.table.upsert(newest)

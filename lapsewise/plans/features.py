@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators.anchors import LAST, PENULTIMATE
+from lapsewise.operators.census import LogCensus
 from lapsewise.operators.features import user_features, user_features_at, user_features_inclusive
 from lapsewise.operators.profiling import (
     INCLUSIVE_LIMITS,
@@ -17,7 +18,7 @@ from lapsewise.operators.profiling import (
 )
 from lapsewise.operators.splits import sample_entities
 from lapsewise.operators.windows import WINDOWS
-from lapsewise.plans.events import read_anchors, read_events, report_untimed
+from lapsewise.plans.events import read_anchors, read_events
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
@@ -49,15 +50,17 @@ def build_feature_table(
     Suspect columns are reported but never dropped. ``with_sample`` also writes ``entity_sample``.
     """
     events, path = read_events(spark, events_path), files.join(output_dir, feature_table_name(n))
-    features = user_features(events, n, keep=["n_events_later"])
+    census = LogCensus.take(events)
+    features = user_features(events, n, keep=["n_events_later"], census=census)
     table = write_table(features.drop("n_events_later"), path)
     too_short = features.where(F.col("n_events_total") + F.col("n_events_later") < n)
     summary, n_untimed, n_too_short = in_parallel(
         spark,
         lambda: feature_table_summary(table, limits),
-        lambda: report_untimed(events, events_path),
+        census.count_untimed,
         too_short.count,
     )
+    logger.info("%s: leaving out %d row(s) without event_ts", events_path, n_untimed)
     logger.info("%d user(s) have fewer than %d events and keep their last one", n_too_short, n)
     report = summary | {
         "nth_from_last": n,

@@ -9,7 +9,7 @@ from lapsewise.operators.events import drop_invalid_timestamps, is_purchase, pur
 from lapsewise.operators.joins import join_by_key
 from lapsewise.operators.windows import WINDOWS, attach_aggregates, summarize_users, window_columns
 from lapsewise.sources import files
-from lapsewise.sources.scratch import materialize
+from lapsewise.sources.scratch import key_filter, materialize
 from lapsewise.sources.versioned import Load, VersionedTable
 
 _MEASURES = ("num_orders", "sum_amount", "avg_amount", "std_amount", "active_days")
@@ -33,11 +33,14 @@ class IncrementalFeatures:
         if self.features.has(load):
             return
         events = drop_invalid_timestamps(events)
-        self.purchases.append(purchases(events), load)
-
         number = self.features.properties.get("n_loads", 0) + 1
         users = materialize(self._running_totals(events).withColumn("load_number", F.lit(number)))
-        windows = summarize_users(_in_reach(self.purchases.read(), users, "inner"))
+        if not self.purchases.has(load):
+            recent = _in_reach(purchases(events), users, "inner")
+            self.purchases.append(recent.drop("as_of_ts"), load)
+
+        stored = key_filter(users, ["user_id"])(self.purchases.read())
+        windows = summarize_users(_in_reach(stored, users, "inner"))
         changed = attach_aggregates(users, windows.select(*ANCHOR_KEY, *window_columns(*_MEASURES)))
         self.features.upsert(changed, load, n_loads=number)
 
@@ -56,9 +59,10 @@ class IncrementalFeatures:
         )
         if not self.features.exists:
             return arrived.withColumn("action", F.lit("inserted"))
+        arrived = materialize(arrived)
         return (
             arrived.alias("new")
-            .join(self.features.read().alias("old"), "user_id", "left")
+            .join(self.features.read(to_join=arrived).alias("old"), "user_id", "left")
             .selectExpr(
                 "user_id",
                 "greatest(new.as_of_ts, old.as_of_ts) AS as_of_ts",

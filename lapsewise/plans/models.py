@@ -4,10 +4,12 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.errors import TrainingError
+from lapsewise.errors import InputError, TrainingError
 from lapsewise.models import training
 from lapsewise.models.boosting import Boosting
 from lapsewise.models.churn_model import FEATURE_LIST_FILE, ChurnModel, feature_importance
@@ -30,11 +32,12 @@ from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
 from lapsewise.sources.reports import records
 from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import read_table
+from lapsewise.sources.tables import first_existing, read_table
 
 logger = logging.getLogger(__name__)
 
 EXAMPLE_TIME = "event_timestamp"
+MAX_LISTED_FEATURES = 100_000
 
 # Folders that the jobs write inside their output folder.
 BASELINE_MODEL = "baseline_model"
@@ -66,6 +69,29 @@ def split_examples(
     return examples, split
 
 
+def read_feature_list(spark: SparkSession, path: str) -> list[str]:
+    """The names in a ``.json`` list, or in a table of ``feature_name`` and ``list_order``.
+
+    A missing or unreadable list gives a warning and no names, which selects the default features.
+    """
+    try:
+        if str(path).endswith(".json"):
+            names = files.read_json(spark, first_existing(spark, [path]))
+        else:
+            listed = read_table(spark, path, ["feature_name", "list_order"])
+            listed = listed.dropna(subset=["feature_name"])
+            rows = listed.orderBy("list_order", "feature_name").take(MAX_LISTED_FEATURES + 1)
+            names = [row.feature_name for row in rows]
+        if not isinstance(names, list) or not all(isinstance(name, str) for name in names):
+            raise ValueError("it is not a list of names")
+    except (ValueError, PySparkException, Py4JJavaError) as error:
+        logger.warning("cannot read the feature list %s: %s", path, str(error).partition("\n")[0])
+        return []
+    if len(names) > MAX_LISTED_FEATURES:
+        raise InputError(f"{path} lists over {MAX_LISTED_FEATURES} features")
+    return names
+
+
 def prepare_features(
     spark: SparkSession, examples_path: str, output_dir: str, scale: bool, time: str = EXAMPLE_TIME
 ) -> JobResult:
@@ -177,13 +203,13 @@ def calibrate_churn_model(
     """Fit and calibrate a classifier on a saved feature list, less the features that are too flat.
 
     The list defaults to that of the baseline model in ``output_dir``, and to the seven default
-    features if it matches nothing. Saves ``calibrated_model`` and ``calibration_report.json``, and
-    returns the validation scores.
+    features if it is unreadable or matches nothing. Saves ``calibrated_model`` and
+    ``calibration_report.json``, and returns the validation scores.
     """
     if saved_features is None:
-        baseline_list = files.join(output_dir, BASELINE_MODEL, FEATURE_LIST_FILE)
-        has_baseline = files.exists(spark, baseline_list)
-        saved_features = files.read_json(spark, baseline_list) if has_baseline else []
+        saved_features = read_feature_list(
+            spark, files.join(output_dir, BASELINE_MODEL, FEATURE_LIST_FILE)
+        )
     examples, split = split_examples(spark, examples_path, time)
     train, listed = examples.where(split.is_train), listed_features(examples, saved_features)
     profile = exact_column_profile(train, listed)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators import calibration
 from lapsewise.operators.anchors import ANCHOR_KEY
-from lapsewise.operators.events import drop_invalid_timestamps, latest_time
+from lapsewise.operators.events import drop_invalid_timestamps, latest_time, stored_purchases
 from lapsewise.operators.joins import attach_to_groups, join_by_key
 from lapsewise.operators.labels import known_label, next_purchase
 from lapsewise.operators.metrics import scored_rows, squared_error, usable_rows
@@ -49,7 +49,8 @@ def recalibration_report(spark: SparkSession, scores_path: str, output_dir: str)
     """Per model, whether a curve fitted on earlier scores lowers the Brier score of later ones."""
     scores = usable_rows(read_scores(spark, scores_path, "scored_ts"))
     scores = drop_invalid_timestamps(scores, "scored_ts")
-    scores = scores.select(*BY_MODEL, "score", "label", F.unix_micros("scored_ts").alias("at"))
+    at = F.unix_micros("scored_ts").alias("at")
+    scores = materialize(scores.select(*BY_MODEL, "score", "label", at))
     cutoffs = grouped_quantiles(scores, BY_MODEL, "at", {"cutoff": TRAIN_SHARE}).drop("n_values")
     is_early = F.col("at") <= F.col("cutoff")
     enough = F.count_if(is_early & (F.col("label") == 1)) >= calibration.ISOTONIC_MIN_POSITIVES
@@ -59,7 +60,8 @@ def recalibration_report(spark: SparkSession, scores_path: str, output_dir: str)
 
     def calibrated_by(method: str) -> DataFrame:
         (fit, apply), rows = _METHODS[method], scores.where(F.col("method") == method)
-        return apply(rows, materialize(fit(rows.where(is_early), BY_MODEL)), BY_MODEL)
+        fit_rows = materialize(rows.where(is_early).select(*BY_MODEL, "score", "label"))
+        return apply(rows, materialize(fit(fit_rows, BY_MODEL)), BY_MODEL)
 
     isotonic, sigmoid = in_parallel(
         spark, lambda: calibrated_by("isotonic"), lambda: calibrated_by("sigmoid")
@@ -82,23 +84,27 @@ def settle_score_outcomes(
 ) -> JobResult:
     """Fill in missing labels, as far as the event log can tell, in a copy of the score log.
 
-    The first run makes the copy. Recorded labels are never touched, so running again on the same
-    log changes nothing. Returns the rows that had no label, with what was found for them.
+    The copy is renewed in one step whenever either log has changed, so new scores, newly recorded
+    labels and late purchases all count. Recorded labels are never touched, and a second run on the
+    same logs changes nothing. Returns the rows without a recorded label, with what was found.
     """
     events = read_events(spark, events_path)
-    settled = VersionedTable(spark, settled_path, keys=["score_id"])
-    if not settled.exists:
-        settled.replace(read_scores(spark, scores_path, "score_id", "user_id", "scored_ts"))
+    scores = read_scores(spark, scores_path, "score_id", "user_id", "scored_ts")
+    inputs = [files.fingerprint(spark, path) for path in (scores_path, events_path)]
 
-    scores = settled.read()
     unlabelled = scores.where(F.col("label").isNull()).withColumn("as_of_ts", F.col("scored_ts"))
     found, log_end = in_parallel(
-        spark, lambda: next_purchase(events, unlabelled), lambda: latest_time(events)
+        spark,
+        lambda: next_purchase(stored_purchases(events, with_amounts=False), unlabelled),
+        lambda: latest_time(events),
     )
     label = known_label(log_end).cast(scores.schema["label"].dataType)
     outcomes = join_by_key(unlabelled, found, ANCHOR_KEY, "left", is_costly=True)
-    outcomes = materialize(outcomes.withColumn("label", label))
-    decided = outcomes.where(F.col("label").isNotNull()).select(*scores.columns)
-    if n_decided := decided.count():
-        settled.upsert(decided)
-    return JobResult(outcomes.drop("as_of_ts"), {"n_settled": n_decided})
+    outcomes = materialize(outcomes.withColumn("label", label).drop("as_of_ts"))
+
+    settled = VersionedTable(spark, settled_path, keys=["score_id"])
+    if settled.properties.get("inputs") == inputs:
+        return JobResult(outcomes, {"n_settled": 0})
+    recorded = scores.where(F.col("label").isNotNull())
+    settled.replace(recorded.unionByName(outcomes.select(*scores.columns)), inputs=inputs)
+    return JobResult(outcomes, {"n_settled": outcomes.where("label IS NOT NULL").count()})

@@ -12,7 +12,7 @@ from lapsewise.functions.features import active_day_share
 from lapsewise.functions.numbers import quoted
 from lapsewise.operators.anchors import ANCHOR_KEY, LAST, PENULTIMATE
 from lapsewise.operators.columns import dedupe_column_names
-from lapsewise.operators.events import drop_invalid_timestamps, purchases
+from lapsewise.operators.events import drop_invalid_timestamps, stored_purchases
 from lapsewise.operators.feature_view import USER_STATS, snapshots_as_of
 from lapsewise.operators.labels import CHURN_HORIZON_DAYS, churn_labels
 from lapsewise.operators.selection import candidate_features, partition_features, select_informative
@@ -54,7 +54,7 @@ def build_training_dataset(
     usable, labels, n_untimed_rows, n_untimed_events = in_parallel(
         spark,
         lambda: usable_features(timed),
-        lambda: churn_labels(events, timed, horizon_days),
+        lambda: churn_labels(stored_purchases(events, with_amounts=False), timed, horizon_days),
         lambda: report_untimed(features, source, "as_of_ts"),
         lambda: report_untimed(events, events_path),
     )
@@ -102,10 +102,10 @@ def build_purchase_level_training_set(
     spark: SparkSession, events_path: str, output_dir: str
 ) -> JobResult:
     """Write a training row at every distinct purchase time, instead of one per user."""
-    events = read_events(spark, events_path)
-    anchors = purchases(events).select("user_id", F.col("event_ts").alias("as_of_ts"))
+    orders = stored_purchases(read_events(spark, events_path))
+    anchors = orders.select("user_id", F.col("event_ts").alias("as_of_ts"))
     windows, labels = in_parallel(
-        spark, lambda: trailing_aggregates(events, anchors), lambda: churn_labels(events, anchors)
+        spark, lambda: trailing_aggregates(orders, anchors), lambda: churn_labels(orders, anchors)
     )
     rows = windows.join(labels, ANCHOR_KEY).select(
         *ANCHOR_KEY,
@@ -122,10 +122,11 @@ def build_feature_view_training_set(
 ) -> JobResult:
     """Write, per distinct anchor, the stored features as of then, the label and the time split."""
     anchors = read_anchors(spark, anchors_path)
+    orders = stored_purchases(read_events(spark, events_path), with_amounts=False)
     features, labels = in_parallel(
         spark,
         lambda: snapshots_as_of(anchors, read_table(spark, snapshots_path)),
-        lambda: materialize(churn_labels(read_events(spark, events_path), anchors)),
+        lambda: materialize(churn_labels(orders, anchors)),
     )
     split = temporal_split(labels, "as_of_ts")
     rows = features.join(labels, ANCHOR_KEY).select(

@@ -18,6 +18,12 @@ def audit_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit_training_set(spark, data.path(data_dir, "churn_examples")).table
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed feature's null share, median and distribution, training against validation."""
+    examples, saved = data.path(data_dir, "churn_examples"), data.path(data_dir, "feature_list")
+    return jobs.feature_drift_report(spark, examples, saved).table
+
+
 def feature_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse, null-heavy and uninformative columns, under the strict and the inclusive limits."""
     n_distinct = F.when(F.col("is_numeric"), F.col("n_distinct"))

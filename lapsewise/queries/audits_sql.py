@@ -1,7 +1,12 @@
 """The audit queries in DuckDB SQL."""
 
 from lapsewise.queries.events_sql import number
-from lapsewise.queries.preparation_sql import FEATURES, TRAINING_ROWS
+from lapsewise.queries.preparation_sql import (
+    FEATURES,
+    LISTED_FEATURES,
+    SPLIT_EXAMPLES,
+    TRAINING_ROWS,
+)
 
 _OTHER_COLUMNS = ("event_timestamp", "last_order_ts", "agent_note")
 
@@ -101,3 +106,28 @@ DROP_LOW_VARIANCE_FEATURES = f"""
                 WHEN zero_frac >= 0.995 THEN 'zeros' WHEN std < 1e-8 THEN 'deviation'
                 ELSE 'keep' END AS verdict
     FROM ({_cells(FEATURES, "train")}) GROUP BY feature"""
+
+FEATURE_DRIFT_REPORT = f"""
+    WITH examples AS MATERIALIZED ({SPLIT_EXAMPLES}),
+    cells AS MATERIALIZED (
+        SELECT * FROM (
+            SELECT split, unnest({FEATURES}) AS feature,
+                   unnest([{", ".join(map(number, FEATURES))}]) AS x
+            FROM examples)
+        WHERE list_contains(({LISTED_FEATURES}), feature)),
+    shares AS (
+        SELECT feature,
+               count(*) FILTER (split = 'train') OVER so_far
+               / nullif(count(*) FILTER (split = 'train') OVER whole, 0) AS of_train,
+               count(*) FILTER (split = 'valid') OVER so_far
+               / nullif(count(*) FILTER (split = 'valid') OVER whole, 0) AS of_valid
+        FROM cells WHERE x IS NOT NULL
+        WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x))
+    SELECT feature, avg((x IS NULL)::INT) FILTER (split = 'train') AS null_frac_train,
+           avg((x IS NULL)::INT) FILTER (split = 'valid') AS null_frac_valid,
+           median(x) FILTER (split = 'train') AS median_train,
+           median(x) FILTER (split = 'valid') AS median_valid, any_value(gap) AS ks_distance
+    FROM cells
+    LEFT JOIN (SELECT feature, max(abs(of_train - of_valid)) AS gap FROM shares GROUP BY feature)
+        USING (feature)
+    GROUP BY feature"""

@@ -16,6 +16,7 @@ from lapsewise.operators.feature_view import (
     lookup_coverage,
     point_in_time_lookup,
 )
+from lapsewise.plans import audits
 from lapsewise.plans import feature_store as jobs
 from lapsewise.plans.backfill import backfill_monthly_snapshots
 from lapsewise.queries import data_folder as data
@@ -67,6 +68,18 @@ def monthly_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_monthly_snapshots(spark, log, scratch_path(spark, "snapshots")).table
 
 
+def serve_features_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entity row with the monthly snapshot, made from the log, that was valid at its time."""
+    log, anchors = data.path(data_dir, "activity_log"), data.path(data_dir, "entity_anchors")
+    return jobs.serve_features_from_log(spark, log, anchors, scratch_path(spark, "served")).table
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and feature, how far the published snapshots differ from what the log gives."""
+    snapshots, log = data.path(data_dir, "stat_snapshots"), data.path(data_dir, "activity_log")
+    return audits.training_serving_skew(spark, snapshots, log).table
+
+
 def rollup_beside_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's lifetime rollup, then their newest snapshot, whose field names get a suffix."""
     newest = latest_snapshot(data.snapshots(spark, data_dir)).drop(USER_STATS.time)

@@ -81,6 +81,35 @@ MONTHLY_FEATURE_BACKFILL = f"""
            coalesce(mean, median(mean) OVER (PARTITION BY a)) AS avg_order_value, last_order_ts
     FROM buyers"""
 
+SERVE_FEATURES_FROM_LOG = f"""
+    WITH entities AS (
+        SELECT row_number() OVER () AS id, user_id, make_timestamp(epoch_us(as_of_ts)) AS as_of_ts
+        FROM entity_anchors)
+    SELECT e.user_id, as_of_ts, snapshot_ts, {FIELDS}
+    FROM entities e LEFT JOIN ({MONTHLY_FEATURE_BACKFILL}) s
+        ON s.user_id = e.user_id AND snapshot_ts BETWEEN as_of_ts - INTERVAL 90 DAY AND as_of_ts
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_ts DESC) = 1"""
+
+TRAINING_SERVING_SKEW = f"""
+    WITH published AS MATERIALIZED (
+        SELECT row_number() OVER () AS id, epoch_us(event_ts) AS a, * FROM ({SNAPSHOTS})),
+    logged AS (
+        SELECT id, count(*) FILTER (t >= a - 30 * {DAY} AND t < a) AS n_orders,
+               avg(order_value) FILTER (t >= a - 60 * {DAY} AND t < a) AS mean, max(t) AS latest
+        FROM published p
+        LEFT JOIN ({TIMED_LOG}) log ON log.user_id = p.user_id AND is_purchase = 1 AND t <= a
+        GROUP BY id),
+    pairs AS (
+        SELECT date_trunc('month', event_ts)::DATE AS month,
+               unnest(['orders_30d', 'avg_order_value', 'last_order_ts']) AS feature,
+               unnest([orders_30d, avg_order_value, (epoch_us(last_order_ts) - a) / {DAY}]) AS x,
+               unnest([n_orders, mean, (latest - a) / {DAY}]) AS y
+        FROM published JOIN logged USING (id))
+    SELECT month, feature, count(*) AS n_snapshots, count(x) - count(x - y) AS n_only_published,
+           count(y) - count(x - y) AS n_only_log, count(x - y) AS n_both,
+           count(*) FILTER (abs(x - y) > 1e-6) AS n_different, avg(abs(x - y)) AS mean_gap
+    FROM pairs GROUP BY month, feature"""
+
 ROLLUP_BESIDE_SNAPSHOT = f"""
     SELECT r.*, s.orders_30d AS orders_30d_dup1, s.avg_order_value AS avg_order_value_dup1,
            s.last_order_ts AS last_order_ts_dup1

@@ -10,7 +10,7 @@ from lapsewise.functions.times import instant
 from lapsewise.operators import timeline
 from lapsewise.operators.anchors import ANCHOR_KEY, LAST, PENULTIMATE, with_anchor
 from lapsewise.operators.buckets import equal_width_bucket, quantile_bucket
-from lapsewise.operators.events import drop_invalid_timestamps, normalize_events
+from lapsewise.operators.events import drop_invalid_timestamps, normalize_events, stored_purchases
 from lapsewise.operators.windows import compare_window_profiles, one_row_per_window, window_columns
 from lapsewise.plans import features as jobs
 from lapsewise.plans.incremental import IncrementalFeatures
@@ -68,14 +68,14 @@ def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_windows_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase aggregates over the five windows that end just before each supplied anchor."""
-    events, anchors = data.events(spark, data_dir), data.anchors(spark, data_dir)
-    return one_row_per_window(timeline.trailing_aggregates(events, anchors))
+    orders, anchors = stored_purchases(data.events(spark, data_dir)), data.anchors(spark, data_dir)
+    return one_row_per_window(timeline.trailing_aggregates(orders, anchors))
 
 
 def trailing_windows_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase aggregates over the five windows that include each supplied anchor; none is null."""
-    events, anchors = data.events(spark, data_dir), data.anchors(spark, data_dir)
-    windows = one_row_per_window(timeline.trailing_aggregates(events, anchors, inclusive=True))
+    orders, anchors = stored_purchases(data.events(spark, data_dir)), data.anchors(spark, data_dir)
+    windows = one_row_per_window(timeline.trailing_aggregates(orders, anchors, inclusive=True))
     return windows.drop("active_days", "last_order_ts").fillna(0.0, ["avg_amount"])
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.features import recency_bucket, recency_days, sudden_drop_flag
 from lapsewise.operators.anchors import ANCHOR_KEY, PENULTIMATE
-from lapsewise.operators.events import events_by_rule, latest_time
+from lapsewise.operators.events import events_by_rule, latest_time, stored_purchases
 from lapsewise.operators.features import user_features
 from lapsewise.operators.labels import (
     OUTCOME_COLUMNS,
@@ -62,7 +62,8 @@ def combined_log_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_labels_at_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next purchase and the churn label at every supplied anchor."""
-    return churn_labels(data.events(spark, data_dir), data.anchors(spark, data_dir))
+    orders = stored_purchases(data.events(spark, data_dir), with_amounts=False)
+    return churn_labels(orders, data.anchors(spark, data_dir))
 
 
 def build_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

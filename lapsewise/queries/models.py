@@ -127,6 +127,16 @@ def time_series_cross_validation(
     return jobs.cross_validate(spark, examples, boosting=boosting).table
 
 
+def baseline_from_log(
+    spark: SparkSession, data_dir: str, boosting: Boosting = BASELINE_BOOSTING
+) -> DataFrame:
+    """The baseline's score and decision for each validation user, from the log alone."""
+    log, output_dir = data.path(data_dir, "activity_log"), scratch_path(spark, "baseline")
+    trained = end_to_end.baseline_from_log(spark, log, output_dir, boosting)
+    n_features = F.lit(len(trained.report["features"])).cast("long").alias("n_features")
+    return trained.table.select("user_id", "as_of_ts", "label", n_features, "score", "predicted")
+
+
 def churn_end_to_end(
     spark: SparkSession, data_dir: str, boosting: Boosting = CLASSIFIER_BOOSTING
 ) -> DataFrame:

@@ -72,13 +72,15 @@ TIME_SERIES_FOLDS = """
 
 _VALUES = ", ".join(f"coalesce({number(name)}, 0)" for name in FEATURES)
 
+LISTED_FEATURES = f"""
+    SELECT coalesce(
+        list(feature_name ORDER BY list_order, feature_name),
+        ['avg_order_value_7d', 'avg_order_value_30d', 'avg_order_value_60d', 'pct_active_60d',
+         'orders_30d', 'avg_order_value', 'num_orders_60d']) AS names
+    FROM feature_list WHERE list_contains({FEATURES}, feature_name)"""
+
 MODEL_FRAME = f"""
-    WITH chosen AS (
-        SELECT coalesce(
-            list(feature_name ORDER BY list_order, feature_name),
-            ['avg_order_value_7d', 'avg_order_value_30d', 'avg_order_value_60d', 'pct_active_60d',
-             'orders_30d', 'avg_order_value', 'num_orders_60d']) AS names
-        FROM feature_list WHERE list_contains({FEATURES}, feature_name))
+    WITH chosen AS ({LISTED_FEATURES})
     SELECT user_id, label, len(names) AS n_features,
            list_select([{_VALUES}], [list_position({FEATURES}, name) FOR name IN names]) AS features
     FROM (SELECT *, (SELECT names FROM chosen) AS names FROM churn_examples)"""

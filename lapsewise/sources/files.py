@@ -85,3 +85,18 @@ def publish_json(spark: SparkSession, document: Any, path: str) -> None:
     system, location = locate(spark, path)
     if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"another writer has published {path}")
+
+
+def publish_next(spark: SparkSession, document: Any, folder: str) -> None:
+    """Add a document to the numbered series in a folder, whole or not at all."""
+    publish_json(spark, document, join(folder, f"{len(_series(spark, folder)):010d}.json"))
+
+
+def read_newest(spark: SparkSession, folder: str) -> Any:
+    """The last document of the numbered series in a folder; None if there is none."""
+    names = _series(spark, folder)
+    return read_json(spark, join(folder, names[-1])) if names else None
+
+
+def _series(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, folder) if name.endswith(".json")]

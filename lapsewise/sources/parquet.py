@@ -1,37 +1,50 @@
 """Reading and writing plain Parquet tables with UTC times."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.functions.numbers import floor_div, quoted
-from lapsewise.session import session_setting
+from lapsewise.session import NANOS_AS_LONG, session_setting
 from lapsewise.sources import files
 
 _NANOSECOND_TYPE = "TIMESTAMP(NANOS"
-_NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a table. Nanosecond times, as pandas writes them, are cut to microseconds."""
+    return from_nanoseconds(*read_as_stored(spark, path))
+
+
+def read_as_stored(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """A table, and the names of the integer columns in it that are nanosecond times.
+
+    Such times need a session that allows them, and then all files must have them.
+    """
     try:
         table = spark.read.parquet(path)
     except AnalysisException as error:
         if _NANOSECOND_TYPE not in str(error):
             raise
-        # The setting has to stay on, because the scan runs later.
-        spark.conf.set(_NANOS_AS_LONG, "true")
-        table = spark.read.parquet(path)
-    if spark.conf.get(_NANOS_AS_LONG) != "true":
-        return table
-    names = _nanosecond_columns(table)
-    return table.withColumns(
-        {name: F.timestamp_micros(floor_div(F.col(quoted(name)), 1000)) for name in names}
-    )
+        raise InputError(f"{path} has nanosecond times; set {NANOS_AS_LONG} to true") from None
+    names = _nanosecond_columns(table) if spark.conf.get(NANOS_AS_LONG) == "true" else []
+    if names:
+        try:
+            table = spark.read.parquet(path, mergeSchema=True)
+        except Py4JJavaError as error:
+            raise InputError(f"the files of {path} disagree on their column types") from error
+    return table, names
+
+
+def from_nanoseconds(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    times = {name: F.timestamp_micros(floor_div(F.col(quoted(name)), 1000)) for name in names}
+    return table.withColumns(times) if times else table
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
@@ -62,11 +75,11 @@ def _reads_from(table: DataFrame, path: str) -> bool:
 
 
 def _nanosecond_columns(table: DataFrame) -> list[str]:
-    """Spark reads nanosecond times only as plain integers, so a file footer has to name them."""
+    """Spark reads such times as plain integers, so ask the footer that it took the schema from."""
     spark, stored = table.sparkSession, table.inputFiles()
     if not stored:
         return []
-    system, location = files.locate(spark, unquote(stored[0]))
+    system, location = files.locate(spark, unquote(min(stored)))
     reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
     fields = reader.readFooter(system.getConf(), location).getFileMetaData().getSchema().getFields()
     return [field.getName() for field in fields if _NANOSECOND_TYPE in field.toString()]

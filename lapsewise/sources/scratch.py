@@ -1,17 +1,19 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 _RUN_FOLDER = files.unique_name("lapsewise")
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -82,6 +84,18 @@ def small_copy(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFram
     return table.sparkSession.createDataFrame(head, table.schema)
 
 
+def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that spares a later join with ``batch`` from shuffling all of a large table.
+
+    It keeps the rows with one of the batch's keys, which are broadcast. If the batch has too many
+    keys for that, it keeps all rows.
+    """
+    wanted = small_copy(batch.select(*keys).distinct(), MAX_BROADCAST_KEYS)
+    if wanted is None:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(wanted), list(keys), "left_semi").select(rows["*"])
+
+
 def pin(table: DataFrame) -> DataFrame:
     """Compute a table now and cut its lineage: in memory if it proves small, else written whole."""
     small = small_copy(table)

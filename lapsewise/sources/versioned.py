@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from lapsewise.errors import InputError
 from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
+from lapsewise.sources.scratch import key_filter
 
 # At this many parts the changes are folded into one. They are folded into the first part, which
 # rewrites the table, only once they have grown to this share of its size.
@@ -25,6 +26,10 @@ REWRITE_SHARE = 0.25
 _DELETED = "_deleted"
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Load(NamedTuple):
     """Identifies a delivery, so that repeating it changes nothing. Streams number their batches."""
 
@@ -43,7 +48,7 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str] = (),
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        condense: Callable[[DataFrame], DataFrame] = _unchanged,
     ):
         self.spark, self.path, self._condense = spark, str(path), condense
         self.version = self._newest_version()
@@ -68,23 +73,28 @@ class VersionedTable:
     def has(self, load: Load | None) -> bool:
         return load is not None and self._manifest["loads"].get(load.name, -1) >= load.number
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes do not affect the returned DataFrame."""
+    def read(self, to_join: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later changes do not affect the returned DataFrame.
+
+        Naming the batch ``to_join`` them with lets rows of other keys be left out before anything
+        is shuffled.
+        """
         if not self.exists:
             raise InputError(f"no table at {self.path}")
+        narrow = _unchanged if to_join is None else key_filter(to_join, self._keys_in(to_join))
         first, *later = self._folders
-        original = self.spark.read.schema(self._schema).parquet(first)
+        original = narrow(self.spark.read.schema(self._schema).parquet(first))
         if not later:
             return original
-        changes = self._changes()
+        changes = self._changes(narrow)
         if self.keys:
             original = original.join(changes, self.keys, "left_anti")
             changes = changes.where(F.col(_DELETED).isNull()).drop(_DELETED)
         return changes.unionByName(original)
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+    def replace(self, rows: DataFrame, load: Load | None = None, **properties: Any) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._commit(rows, [], load)
+        self._commit(rows, [], load, **properties)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         if self.keys:
@@ -121,15 +131,18 @@ class VersionedTable:
     def _folders(self) -> list[str]:
         return [files.join(self.path, part) for part in self._manifest["parts"]]
 
-    def _changes(self) -> DataFrame:
+    def _keys_in(self, batch: DataFrame) -> list[str]:
+        return [key for key in self.keys if key in batch.columns]
+
+    def _changes(self, narrow: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
         """What followed the first part: appended rows, or each key's last upsert or deletion."""
         later = self._folders[1:]
         if not self.keys:
-            return self.spark.read.schema(self._schema).parquet(*later)
+            return narrow(self.spark.read.schema(self._schema).parquet(*later))
         reader = self.spark.read.schema(self._schema.add(_DELETED, "boolean"))
         parts = [reader.parquet(part).withColumn("_part", F.lit(n)) for n, part in enumerate(later)]
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
-        numbered = reduce(DataFrame.unionByName, parts).withColumn("_place", place)
+        numbered = narrow(reduce(DataFrame.unionByName, parts)).withColumn("_place", place)
         return numbered.where("_place = 1").drop("_part", "_place")
 
     def _compact_if_due(self) -> None:

@@ -9,7 +9,7 @@ from lapsewise.functions.times import add_days, epoch_day, instant
 from lapsewise.operators.events import purchases
 from lapsewise.operators.labels import CHURN_HORIZON_DAYS
 from lapsewise.sources import files
-from lapsewise.sources.scratch import materialize
+from lapsewise.sources.scratch import key_filter, materialize
 from lapsewise.sources.versioned import Load, VersionedTable
 from lapsewise.streaming import io
 from lapsewise.streaming.io import CATCH_UP, Pace
@@ -52,8 +52,9 @@ class LapseAlerts:
             add_days("last_order_ts", self.horizon_days).between(previous_clock, instant(clock))
         )
         users = materialize(orders.select("user_id").union(now_due.select("user_id")).distinct())
-        current = materialize(self._lapses(periods.join(users, "user_id", "left_semi"), clock))
-        stored = self.alerts.read().join(users, "user_id", "left_semi")
+        touched = key_filter(users, ["user_id"])(periods).join(users, "user_id", "left_semi")
+        current = materialize(self._lapses(touched, clock))
+        stored = self.alerts.read(to_join=users).join(users, "user_id", "left_semi")
         withdrawn = stored.join(current, self.alerts.keys, "left_anti")
         self.alerts.upsert(current.subtract(stored), load, deletions=withdrawn, clock=clock)
 
@@ -77,7 +78,7 @@ def maintain_lapse_alerts(
     spark: SparkSession, events_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep ``LapseAlerts`` current."""
-    events = io.arriving_files(spark, events_dir, io.EVENT_SCHEMA, pace)
+    events = io.arriving_events(spark, events_dir, pace)
     return io.for_each_batch(events, LapseAlerts(spark, output_dir).load, output_dir, pace)
 
 

@@ -38,7 +38,7 @@ def maintain_lifetime_rollup(
     spark: SparkSession, events_dir: str, table_path: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep a ``VersionedTable`` of lifetime rollups. The state is one fixed-size row per user."""
-    events = normalize_events(io.arriving_files(spark, events_dir, io.EVENT_SCHEMA, pace))
+    events = io.arriving_events(spark, events_dir, pace)
     table = VersionedTable(spark, table_path, keys=["user_id"])
     return io.upsert_aggregate(lifetime_rollup(events), table, pace)
 
@@ -51,5 +51,5 @@ def maintain_user_features(
     Recent purchases live in a table, not in per-user stream state, because one user's 90 days may
     be far more than a state row can hold.
     """
-    events = normalize_events(io.arriving_files(spark, events_dir, io.EVENT_SCHEMA, pace))
+    events = io.arriving_events(spark, events_dir, pace)
     return io.for_each_batch(events, IncrementalFeatures(spark, output_dir).load, output_dir, pace)

@@ -1,16 +1,20 @@
 """File sources, triggers and sinks that the streaming jobs share."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType, TimestampType
 
-from lapsewise.operators.events import latest_time
+from lapsewise.errors import InputError
+from lapsewise.functions.numbers import quoted
+from lapsewise.operators.events import TIME_NAMES, latest_time, normalize_events, repair_timestamps
 from lapsewise.sources import files
-from lapsewise.sources.parquet import microsecond_times
+from lapsewise.sources.parquet import from_nanoseconds, microsecond_times, read_as_stored
 from lapsewise.sources.scratch import scratch_scope
 from lapsewise.sources.tables import first_existing
 from lapsewise.sources.versioned import Load, VersionedTable
@@ -23,6 +27,18 @@ SCORE_SCHEMA = "model_name string, scored_ts timestamp, score double, label long
 
 POLL_SECONDS = 5
 
+# For each column type, a value that no real row has.
+_ABSENCE_MARKS = {
+    "int": "-2147483629",
+    "bigint": "-9223372036854775783L",
+    "float": "-3.14159E38F",
+    "double": "-1.41421356237E308D",
+    "string": "'(this file has no such column)'",
+    "date": "DATE '9999-12-13'",
+    "timestamp": "TIMESTAMP '9999-12-13 01:02:03.456789Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-13 01:02:03.456789'",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,16 +57,76 @@ CATCH_UP = Pace()
 def arriving_files(
     spark: SparkSession, path: str, schema: StructType | str, pace: Pace
 ) -> DataFrame:
-    """A stream of the Parquet files in a folder, or of a single file."""
-    path = first_existing(spark, [path])
-    if files.is_file(spark, path):
-        # The file source wants a folder or a pattern, so name the file by a pattern.
-        folder, name = posixpath.split(path)
-        path = files.join(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(schema)
-    if pace.max_files:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    return reader.parquet(path)
+    """A stream of the Parquet files in a folder, or of a single file, in a declared schema.
+
+    The files present at the start decide how times and numbers are stored; they are converted as
+    in a batch job. If these files lack a column, that is an ``InputError``. A later file that lacks
+    one, or stores it in another type, fails the stream.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    inbox = _Inbox(spark, path, declared)
+    rows = inbox.stream(declared.names, pace)
+    for field in declared:
+        name, stored = field.name, rows.schema[field.name].dataType
+        if isinstance(field.dataType, TimestampType):
+            rows = repair_timestamps(rows, [name])
+        elif isinstance(field.dataType, NumericType) and isinstance(stored, NumericType):
+            rows = rows.withColumn(name, F.col(quoted(name)).cast(field.dataType))
+        elif stored != field.dataType:
+            raise InputError(f"{path} has {stored.simpleString()} for {field.simpleString()}")
+    return rows
+
+
+def arriving_events(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """A stream of standard events from files in any form that ``normalize_events`` takes.
+
+    The files present at the start decide the form, and a later file that lacks one of their
+    columns fails the stream. An empty folder is expected to fill with standard events.
+    """
+    inbox = _Inbox(spark, path, StructType.fromDDL(EVENT_SCHEMA))
+    time = next((name for name in TIME_NAMES if name in inbox.stored.names), TIME_NAMES[0])
+    optional = [name for name in ("is_purchase", "order_value") if name in inbox.stored.names]
+    return normalize_events(inbox.stream(["user_id", time, *optional], pace))
+
+
+class _Inbox:
+    """A place where files arrive, with the schema of those that are there already."""
+
+    def __init__(self, spark: SparkSession, path: str, if_empty: StructType):
+        self._spark, self._path = spark, first_existing(spark, [path])
+        try:
+            table, self._nanosecond_times = read_as_stored(spark, self._path)
+            self.stored = table.schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            self.stored, self._nanosecond_times = if_empty, []
+
+    def stream(self, names: Sequence[str], pace: Pace) -> DataFrame:
+        """Spark gives a column that a file lacks its default value, here a mark to look out for."""
+        if missing := [name for name in names if name not in self.stored.names]:
+            raise InputError(f"{self._path} lacks the column(s) {', '.join(missing)}")
+        schema, is_whole = StructType(), F.lit(True)
+        for name in names:
+            kind = self.stored[name].dataType
+            mark = _ABSENCE_MARKS.get(kind.simpleString())
+            schema.add(name, kind, metadata={"EXISTS_DEFAULT": mark} if mark else None)
+            if mark:
+                failure = F.raise_error(f"a file in {self._path} lacks the column {name}")
+                is_whole = F.when(F.col(quoted(name)) == F.expr(mark), failure).otherwise(is_whole)
+        reader = self._spark.readStream.schema(schema)
+        if pace.max_files:
+            reader = reader.option("maxFilesPerTrigger", pace.max_files)
+        rows = reader.parquet(self._pattern()).where(is_whole)
+        rows = rows.select(*(F.col(quoted(name)).alias(name, metadata={}) for name in names))
+        return from_nanoseconds(rows, [name for name in names if name in self._nanosecond_times])
+
+    def _pattern(self) -> str:
+        """The file source wants a folder or a pattern, so a single file is named by a pattern."""
+        if not files.is_file(self._spark, self._path):
+            return self._path
+        folder, name = posixpath.split(self._path)
+        return files.join(folder, f"{{{name}}}")
 
 
 def append_to_parquet(stream: DataFrame, output_dir: str, name: str, pace: Pace) -> StreamingQuery:

@@ -69,6 +69,6 @@ def maintain_churn_labels(
 ) -> StreamingQuery:
     """Keep ``ChurnLabels`` current. Both inputs share one query, and so one checkpoint."""
     anchors = io.arriving_files(spark, anchors_dir, io.ANCHOR_SCHEMA, pace)
-    events = io.arriving_files(spark, events_dir, io.EVENT_SCHEMA, pace)
+    events = io.arriving_events(spark, events_dir, pace)
     arrivals = events.unionByName(anchors, allowMissingColumns=True)
     return io.for_each_batch(arrivals, ChurnLabels(spark, output_dir).load, output_dir, pace)

@@ -43,18 +43,19 @@ def look_up_features(
     snapshots_path: str,
     table_path: str,
     pace: Pace = CATCH_UP,
+    view: FeatureView = USER_STATS,
 ) -> StreamingQuery:
     """Append entity rows to a ``VersionedTable`` with their features and those features' age."""
     snapshots, enriched = read_table(spark, snapshots_path), VersionedTable(spark, table_path)
-    USER_STATS.check(snapshots)
+    view.check(snapshots)
     n_snapshots = snapshots.count()
 
     def enrich(entities: DataFrame, load: Load) -> None:
         source = snapshots
         if entities.count() < n_snapshots * SMALL_BATCH_SHARE:
-            lifetimes = add_days("as_of_ts", -USER_STATS.ttl_days), F.col("as_of_ts")
-            source = materialize(within_reach(source, "event_ts", entities, *lifetimes))
-        rows = point_in_time_lookup(entities, source)
+            lifetimes = add_days("as_of_ts", -view.ttl_days), F.col("as_of_ts")
+            source = materialize(within_reach(source, view.time, entities, *lifetimes))
+        rows = point_in_time_lookup(entities, source, view)
         enriched.append(rows.withColumn("age_days", days_between("snapshot_ts", "as_of_ts")), load)
 
     entities = io.arriving_files(spark, anchors_dir, io.ANCHOR_SCHEMA, pace)
