@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from lapsewise.session import create_session
+from lapsewise.session import create_session, session_setting
 from tests.odd_tables import write_odd_tables
+from tests.skewed_tables import write_skewed_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +37,21 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def skewed_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("skewed")
+    write_skewed_tables(spark, folder)
+    return str(folder)
+
+
+@pytest.fixture
+def nothing_is_small(spark):
+    """Plan as on a large cluster, where no input is small enough to be broadcast or coalesced."""
+    with (
+        session_setting(spark, "spark.sql.files.minPartitionNum", "8"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield

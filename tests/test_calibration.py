@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lapsewise.errors import TrainingError
 from lapsewise.operators import calibration
 from lapsewise.plans.monitoring import calibrate_scores, settle_score_outcomes
 from lapsewise.queries.scores import calibrate_isotonic, calibrate_sigmoid, recalibration_report
@@ -140,3 +141,24 @@ def test_settling_touches_only_missing_labels_and_only_once(spark, tmp_path):
     assert VersionedTable(spark, settled).version == version
     labels = rows_of(read_table(spark, settled), "score_id", "label")
     assert labels == list(enumerate([1, 0, 1, None, None]))
+
+
+def test_settling_again_takes_in_new_scores_recorded_labels_and_late_purchases(spark, tmp_path):
+    schema = "score_id long, user_id long, model_name string, scored_ts timestamp, " + SCORES
+    log, scores, settled = tmp_path / "log", tmp_path / "scores.parquet", tmp_path / "settled"
+
+    def settle(*recorded):
+        write_rows(scores, schema, [(n, n, "m", NOON, 0.5, one) for n, one in enumerate(recorded)])
+        found = settle_score_outcomes(spark, scores, log, settled).table
+        return found.count(), rows_of(read_table(spark, settled), "score_id", "label")
+
+    write_rows(log / "first", EVENTS, [(9, day(50), 0, None)])
+    assert settle(None, None) == (2, [(0, 1), (1, 1)])
+    write_rows(log / "late", EVENTS, [(0, day(3), 1, 5.0)])
+    assert settle(None, 0, None) == (2, [(0, 0), (1, 0), (2, 1)])
+
+
+def test_an_unsettled_sigmoid_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(TrainingError, match="not settled"):
+        calibration.fit_sigmoid(table(spark, SCORES, [(0.1, 0), (0.4, 1), (0.5, 0), (0.9, 1)]))

@@ -3,9 +3,11 @@ import json
 import pytest
 
 from lapsewise.cli import main
+from lapsewise.operators.selection import DEFAULT_FEATURES
 from lapsewise.queries.streams_sql import DAILY_MODEL_QUALITY
 from lapsewise.sources.tables import read_table
 from tests.comparison import assert_same_table, run_sql
+from tests.tables import rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -61,3 +63,33 @@ def test_merged_snapshots_feed_the_serving_table(spark, run, tmp_path):
 def test_a_stream_command_catches_up_and_stops(spark, run, odd_dir, tmp_path):
     run("stream-quality --scores {data}/score_log.parquet --out {out}")
     assert_same_table(read_table(spark, tmp_path), run_sql(DAILY_MODEL_QUALITY, odd_dir))
+
+
+def test_backfilled_snapshots_feed_the_serving_table(spark, run, tmp_path):
+    run("backfill --events {data}/activity_log.parquet --out {out}/months")
+    for command in ("materialize", "stream-serving"):
+        run(f"{command} --snapshots {{out}}/months --time snapshot_ts --out {{out}}/{command}")
+        newest = read_table(spark, tmp_path / "months").groupBy("user_id")
+        served = read_table(spark, tmp_path / command).select("user_id", "snapshot_ts")
+        assert rows_of(served) == rows_of(newest.agg({"snapshot_ts": "max"})) != []
+
+
+@pytest.mark.parametrize(
+    ("name", "content", "is_usable"),
+    [
+        ("list.json", '["tenure_days", "gone"]', True),
+        ("list.json", '["tenure_da', False),
+        ("list.json", '{"tenure_days": 1}', False),
+        ("list.parquet", "made up: no Parquet file", False),
+        ("list.json", None, False),
+    ],
+)
+def test_an_unreadable_feature_list_falls_back_with_a_warning(
+    run, tmp_path, caplog, name, content, is_usable
+):
+    if content:
+        (tmp_path / name).write_text(content)
+    examples = "--examples {data}/churn_examples.parquet --show 0"
+    used = json.loads(run(f"drift {examples} --feature-list {{out}}/{name}"))["features"]
+    assert used == (["tenure_days"] if is_usable else list(DEFAULT_FEATURES))
+    assert ("cannot read the feature list" in caplog.text) != is_usable

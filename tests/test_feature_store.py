@@ -11,6 +11,7 @@ from lapsewise.plans.feature_store import (
     ServingTable,
     merge_export_into_snapshots,
     repair_feature_export,
+    serve_features_from_log,
 )
 from lapsewise.plans.incremental import IncrementalFeatures
 from lapsewise.sources import versioned
@@ -93,6 +94,39 @@ def test_merging_again_after_a_stop_changes_no_feature(spark, odd_dir, tmp_path)
     assert_same_table(merge().table.drop("action"), first.table.drop("action"))
 
 
+def test_repair_and_merge_follow_their_inputs_as_these_grow(spark, tmp_path):
+    export, snapshots = tmp_path / "export", tmp_path / "snapshots"
+
+    def deliver(folder, name, users, orders):
+        write_rows(folder / name, SNAPSHOTS, [(user, NOON, orders, None, None) for user in users])
+
+    def run():
+        repaired = repair_feature_export(spark, export, tmp_path / "repaired").table
+        merged = merge_export_into_snapshots(spark, export, snapshots, tmp_path / "merged").table
+        versions = [VersionedTable(spark, tmp_path / one).version for one in ("repaired", "merged")]
+        return repaired.count(), rows_of(merged, "user_id", "orders_30d", "action"), versions
+
+    deliver(export, "first", [1, 2], 9.0)
+    deliver(snapshots, "first", [2, 3], 1.0)
+    assert run()[:2] == (2, [(1, 9, "inserted"), (2, 9, "updated"), (3, 1, "kept")])
+    deliver(export, "second", [3, 4], 8.0)
+    deliver(snapshots, "second", [1, 5], 2.0)
+    grown, updated = run(), [(1, 9, "updated"), (2, 9, "updated"), (3, 8, "updated")]
+    assert grown[:2] == (4, [*updated, (4, 8, "inserted"), (5, 2, "kept")])
+    assert run() == grown
+
+
+def test_serving_from_a_changed_log_leaves_nothing_stale(spark, tmp_path):
+    anchors = write_rows(tmp_path / "anchors.parquet", ANCHORS, [(1, day(40)), (2, day(40))])
+    for buyer, amount in ((1, 10.0), (2, 30.0), (None, None)):
+        rows = [(buyer, NOON, 1, amount), (3, day(35), 0, None)] if buyer else []
+        log = write_rows(tmp_path / "log.parquet", EVENTS, rows)
+        served = serve_features_from_log(spark, log, anchors, tmp_path).table
+        expected = [(buyer, amount)] if buyer else []
+        for found in (served.dropna(), read_table(spark, tmp_path / "serving")):
+            assert rows_of(found, "user_id", "avg_order_value") == expected
+
+
 def test_serving_never_goes_back_in_time(spark, tmp_path):
     rows = [(1, day(1), 9.0, 9.0, NOON), (1, day(5), None, 5.0, None), (2, day(2), 2.0, 2.0, None)]
     source = table(spark, SNAPSHOTS, [*rows, (2, day(7), 7.0, 7.0, None)])

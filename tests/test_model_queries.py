@@ -4,6 +4,7 @@ The odd examples have a planted signal in ``orders_30d`` and ``visit_trend``, an
 """
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ QUERIES = {
     models.calibrate_churn_model: CLASSIFIER,
     models.calibrate_cross_validated: CLASSIFIER,
     models.time_series_cross_validation: CLASSIFIER,
+    models.baseline_from_log: BASELINE,
     models.churn_end_to_end: CLASSIFIER,
     models.score_current_users: CLASSIFIER,
     streams.stream_score_examples: CLASSIFIER,
@@ -140,3 +142,16 @@ def test_the_log_queries_give_every_timed_user_a_probability(results, odd_dir):
     for name in ("churn_end_to_end", "score_current_users"):
         assert results[name].index.equals(users.index)
         assert results[name].churn_probability.between(0, 1).all()
+    later = users[users.as_of_ts > users.as_of_ts.quantile(0.8)]
+    assert results["baseline_from_log"].label.equals(later.label)
+
+
+def test_models_reach_their_quality_marks_at_their_real_settings(spark, shop_dir):
+    larger_shop = str(Path(shop_dir).with_name("sf0.01"))
+    baseline, classifier = in_parallel(
+        spark,
+        lambda: models.train_baseline_model(spark, larger_shop).toArrow(),
+        lambda: models.train_classifier(spark, larger_shop).toArrow(),
+    )
+    assert 0.75 <= auc(baseline["label"], baseline["score"]) <= 0.95
+    assert 0.70 <= auc(classifier["label"], classifier["churn_probability"]) <= 0.92

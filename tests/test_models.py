@@ -288,3 +288,54 @@ def test_a_leak_that_nulls_hide_from_the_screen_is_kept_with_a_warning(spark, ca
     )
     assert training.screen_features(examples, ["stage"]) == (["stage"], {})
     assert "keeping stage, a likely leak: accuracy 0.9970" in caplog.text
+
+
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    examples = spark.range(100_000).selectExpr(
+        "id AS user_id",
+        "hash(id) / 2e9 AS signal",
+        "bigint(signal + hash(id, 1) / 2e9 > 0) AS label",
+    )
+    scores = []
+    for n_cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        model = training.train_classifier(examples.repartition(n_cores), ["signal"], SMALL)
+        scores.append(model.score(examples).select("user_id", "score"))
+    assert_same_table(*scores)
+
+
+@pytest.mark.parametrize(("learning_rate", "budgets"), [(0.9, [8]), (0.3, [8, 24])])
+def test_early_stopping_refits_at_most_once_and_equals_one_full_fit(
+    spark, examples_path, monkeypatch, learning_rate, budgets
+):
+    examples = jobs.read_examples(spark, examples_path)
+    rows = examples.where("user_id >= 500"), examples.where("user_id < 500"), ["signal", "noise"]
+    boosting = Boosting(n_trees=24, max_depth=3, learning_rate=learning_rate, loss="squared")
+    _, full = training.train_baseline(*rows, boosting, patience=24)
+
+    fitted, estimator = [], Boosting.estimator
+    monkeypatch.setattr(Boosting, "estimator", lambda b: fitted.append(b.n_trees) or estimator(b))
+    _, curve = training.train_baseline(*rows, boosting, patience=4)
+    assert fitted == budgets
+    assert curve.valid == pytest.approx(full.valid[: stopping_point(full.valid, 4)], abs=1e-12)
+
+
+def test_a_stop_during_a_second_save_leaves_the_first_model(spark, baseline, tmp_path):
+    first = ChurnModel.load(spark, baseline[1] / "baseline_model")
+    second = replace(first, members=first.members * 2)
+    first.save(spark, tmp_path)
+    with stopped_at("descriptions"):
+        second.save(spark, tmp_path)
+    assert len(ChurnModel.load(spark, tmp_path).members) == 1
+    second.save(spark, tmp_path)
+    assert len(ChurnModel.load(spark, tmp_path).members) == 2
+
+
+def test_the_baseline_learns_from_the_log_without_any_outcome_column(spark, tmp_path):
+    log = write_shop_log(tmp_path / "log.parquet")
+    result = end_to_end.baseline_from_log(spark, log, tmp_path, replace(SMALL, loss="squared"))
+    assert result.table.where("as_of_ts IS NOT NULL").count() == 180
+    assert 0.75 < result.report["validation"]["auc"] < 0.97
+    considered = {*result.report["features"], *result.report["dropped_features"]}
+    assert not {"user_id", "days_to_next", "label"} & considered
+    assert ChurnModel.load(spark, tmp_path / "baseline_model").features == result.report["features"]

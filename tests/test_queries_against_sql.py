@@ -59,9 +59,12 @@ EXPECTED = {
     feature_store.point_in_time_features: feature_store_sql.POINT_IN_TIME_FEATURES,
     feature_store.feature_view_coverage: feature_store_sql.FEATURE_VIEW_COVERAGE,
     feature_store.monthly_feature_backfill: feature_store_sql.MONTHLY_FEATURE_BACKFILL,
+    feature_store.serve_features_from_log: feature_store_sql.SERVE_FEATURES_FROM_LOG,
+    feature_store.training_serving_skew: feature_store_sql.TRAINING_SERVING_SKEW,
     feature_store.rollup_beside_snapshot: feature_store_sql.ROLLUP_BESIDE_SNAPSHOT,
     feature_store.future_leak_check: feature_store_sql.FUTURE_LEAK_CHECK,
     audits.audit_training_set: audits_sql.AUDIT_TRAINING_SET,
+    audits.feature_drift_report: audits_sql.FEATURE_DRIFT_REPORT,
     audits.feature_diagnostics: audits_sql.FEATURE_DIAGNOSTICS,
     audits.label_correlations: audits_sql.LABEL_CORRELATIONS,
     audits.threshold_leak_scan: audits_sql.THRESHOLD_LEAK_SCAN,

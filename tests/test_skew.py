@@ -18,57 +18,16 @@ from lapsewise.queries import (
     preparation,
     scores,
 )
-from lapsewise.session import session_setting
-from lapsewise.sources.parquet import write_table
 from tests.comparison import assert_same_table, run_sql
+from tests.skewed_tables import CLOCKLESS, GUEST, N_EVENTS, largest_task, plan_of
 from tests.tables import NOON, SNAPSHOTS, day, rows_of, table
 
-GUEST, CLOCKLESS = 0, -1
-N_EVENTS = 60_000
-
-
-@pytest.fixture(scope="module")
-def skewed_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("skewed")
-    log = spark.range(N_EVENTS, numPartitions=8).selectExpr(
-        f"IF(id % 3 = 0, {GUEST}, IF(id % 7 = 0, {CLOCKLESS}, 1 + id % 1999)) AS user_id",
-        f"timestamp_seconds(IF(user_id = {CLOCKLESS}, NULL, pmod(hash(id), 3e7))) AS event_ts",
-        "bigint(pmod(hash(id, 1), 4) = 0) AS is_purchase",
-        "pmod(hash(id, 2), 4000) / 4 AS order_value",
-    )
-    log = write_table(log, folder / "activity_log.parquet")
-    anchors = log.where("order_value < 10").selectExpr("user_id", "event_ts AS as_of_ts")
-    write_table(anchors, folder / "entity_anchors.parquet")
-    return str(folder)
-
 
 @pytest.fixture
 def events(spark, skewed_dir):
     return read_events(spark, f"{skewed_dir}/activity_log.parquet")
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    """Plan as on a large cluster, where no input is small enough to be broadcast or coalesced."""
-    with (
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
-        yield
-
-
-def plan_of(frame, capsys) -> str:
-    capsys.readouterr()
-    frame.explain("formatted")
-    return capsys.readouterr().out
-
-
-def largest_task(frame) -> int:
-    """The most rows in one task. Hashing all columns keeps Spark from pruning a join away."""
-    tasks = frame.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(F.hash("*")))
-    return max(task.n for task in tasks.collect())
-
-
 def test_heavy_users_are_found(events):
     heavy = events.where(has_heavy_key(events, ["user_id"])).select("user_id").distinct()
     assert rows_of(heavy) == [(CLOCKLESS,), (GUEST,)]

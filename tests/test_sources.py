@@ -6,7 +6,7 @@ import pytest
 
 from lapsewise.errors import InputError
 from lapsewise.operators.columns import dedupe_column_names
-from lapsewise.session import in_parallel, session_setting
+from lapsewise.session import NANOS_AS_LONG, in_parallel, session_setting
 from lapsewise.sources import files, scratch, versioned
 from lapsewise.sources.parquet import write_table
 from lapsewise.sources.reports import write_report
@@ -30,11 +30,16 @@ def test_the_first_existing_table_is_read_and_checked(spark, tmp_path):
 def test_nanosecond_times_are_read_again_and_again(spark, tmp_path):
     times = pd.to_datetime([NOON]).as_unit("ns") + pd.Timedelta(999, "ns")
     pd.DataFrame({"time": times, "count": [2**60]}).to_parquet(tmp_path / "nano times.parquet")
-    try:
-        for _ in range(2):
-            assert rows_of(read_table(spark, tmp_path / "nano times.parquet")) == [(NOON, 2**60)]
-    finally:
-        spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")
+    for _ in range(2):
+        assert rows_of(read_table(spark, tmp_path / "nano times.parquet")) == [(NOON, 2**60)]
+
+    with session_setting(spark, NANOS_AS_LONG, "false"):
+        with pytest.raises(InputError, match=f"set {NANOS_AS_LONG}"):
+            read_table(spark, tmp_path)
+        assert spark.conf.get(NANOS_AS_LONG) == "false"
+    write_rows(tmp_path / "other.parquet", "time timestamp, count long", [(NOON, 1)])
+    with pytest.raises(InputError, match="disagree"):
+        read_table(spark, tmp_path)
 
 
 def test_a_table_is_never_overwritten_with_rows_read_from_it(spark, tmp_path):

@@ -5,10 +5,13 @@ Whatever happened, the final table must be what SQL gives over all rows.
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapsewise.errors import InputError
+from lapsewise.operators.events import lifetime_rollup
 from lapsewise.operators.labels import labelled_users
 from lapsewise.plans.events import read_events
 from lapsewise.plans.feature_store import ServingTable
@@ -202,3 +205,55 @@ def test_a_failed_half_of_the_ingestion_stops_the_other(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="no user_id"):
         await_all(*queries)
     assert not any(query.isActive for query in queries)
+
+
+@pytest.mark.parametrize(
+    ("name", "times"),
+    [
+        ("ts", pa.array([day(0), day(1), day(40)], pa.timestamp("us", "UTC"))),
+        ("ts", pa.array(["2024-04-01T12:00:00Z", "2024-04-02 12:00:00", "1715428800"])),
+        ("event_ts", pa.array([day(0), day(1), day(40)], pa.timestamp("ns", "UTC"))),
+    ],
+    ids=["ts", "text", "nanoseconds"],
+)
+def test_streams_read_every_form_of_log_that_batch_jobs_read(spark, tmp_path, name, times):
+    log = str(tmp_path / "log.parquet")
+    users = pa.array([1, 1, 1], pa.int32())
+    pq.write_table(pa.table({"user_id": users, name: times, "order_value": [1.0, 2.0, 6.0]}), log)
+    await_all(
+        events.maintain_lifetime_rollup(spark, log, tmp_path / "rollup"),
+        alerts.maintain_lapse_alerts(spark, log, tmp_path / "alerts"),
+    )
+    batch = rows_of(lifetime_rollup(read_events(spark, log)))
+    assert rows_of(read_table(spark, tmp_path / "rollup")) == batch == [(1, 3, 3.0, day(40))]
+    raised = alerts.LapseAlerts(spark, tmp_path / "alerts").read()
+    assert rows_of(raised) == [(1, day(1), day(31), day(40))]
+
+
+def test_a_file_that_lacks_a_column_is_never_read_as_nulls(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_rows(inbox / "0.parquet", EVENTS, [(1, NOON, 1, 5.0), (1, None, None, None)])
+    with pytest.raises(InputError, match="lacks the column.*model_name"):
+        serving.maintain_model_quality(spark, inbox, tmp_path / "quality")
+    events.maintain_lifetime_rollup(spark, inbox, tmp_path / "rollup").awaitTermination()
+
+    write_rows(inbox / "1.parquet", EVENTS.replace("event_ts", "ts"), [(1, NOON, 1, 5.0)])
+    with pytest.raises(StreamingQueryException, match="lacks the column event_ts"):
+        events.maintain_lifetime_rollup(spark, inbox, tmp_path / "rollup").awaitTermination()
+    assert rows_of(read_table(spark, tmp_path / "rollup")) == [(1, 1, 5.0, NOON)]
+
+
+def test_a_stream_can_start_on_an_empty_folder(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    query = events.maintain_lifetime_rollup(
+        spark, tmp_path / "inbox", tmp_path / "rollup", Pace(interval="1 second")
+    )
+    try:
+        written = write_rows(tmp_path / "in_transit", EVENTS, [(1, NOON, 1, 5.0)])
+        Path(written).rename(tmp_path / "inbox" / "0.parquet")
+        # The first wait may end with a look at the folder that began before the file came.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(read_table(spark, tmp_path / "rollup")) == [(1, 1, 5.0, NOON)]
