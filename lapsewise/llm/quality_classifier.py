@@ -32,7 +32,7 @@ def train_quality_classifier(
     outcomes = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     outcomes = outcomes.agg(F.avg((F.col("quality") == 1).cast("int")).alias("outcome"))
     present = outcomes.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = materialize(present.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    sample = _lowest_hashes(materialize(present), max_rows)
 
     def feature_lists(texts: pa.StringArray) -> pa.Array:
         return as_lists(text_features(texts).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
@@ -64,3 +64,10 @@ def text_features(texts: pa.StringArray) -> np.ndarray:
     signals["mean_word_chars"] = signals["word_chars"] / np.maximum(n_words, 1)
     signals["log_words_per_line"] = np.log1p(n_words / np.maximum(signals["n_lines"], 1))
     return np.column_stack([signals[name] for name in FEATURES])
+
+
+def _lowest_hashes(rows: DataFrame, size: int) -> DataFrame:
+    """A generous cut by hash comes first, so that the final sort sees about twice ``size`` rows."""
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    contenders = rows.where(place * rows.count() <= 2 * size + 100)
+    return materialize(contenders.orderBy(F.xxhash64("doc_id")).limit(size))
