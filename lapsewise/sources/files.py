@@ -70,10 +70,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, document: Any, path: str) -> None:
     """Write one JSON document, overwriting the file."""
     content = json.dumps(document, indent=2, ensure_ascii=False) + "\n"
+    write_bytes(spark, content.encode(), path)
+
+
+def write_bytes(spark: SparkSession, content: bytes, path: str) -> None:
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
 

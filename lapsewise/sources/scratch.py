@@ -35,15 +35,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def run_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
+    folder = files.join(shared_folder(spark), _RUN_FOLDER)
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path, which lasts until the application or its ``scratch_scope`` ends."""
-    folder = _scope_folder.get()
-    if folder is None:
-        folder = files.join(shared_folder(spark), _RUN_FOLDER)
-        system, location = files.locate(spark, folder)
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-    return files.join(folder, files.unique_name(purpose))
+    return files.join(_scope_folder.get() or run_folder(spark), files.unique_name(purpose))
 
 
 @contextmanager
