@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.frames import share_count
+from lapsewise.llm.shipping import ship_package
 from lapsewise.operators.joins import join_by_key
 from lapsewise.sources.scratch import materialize
 
@@ -20,6 +21,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     to stars, then points every link at its root's root, which halves all chains. Links are dealt by
     their larger end, so the root of a huge component gathers nothing in one task.
     """
+    ship_package()
     while True:
         links = materialize(links)
         n_shares = share_count(links, F.lit(1), links_per_task)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import quoted
 from lapsewise.llm.batches import slices
+from lapsewise.llm.shipping import ship_package
 from lapsewise.operators.ordering import with_position
 from lapsewise.sources.scratch import materialize
 
@@ -32,6 +33,7 @@ def per_text(
 
     It is declared nondeterministic only to keep the optimiser from copying it into filters.
     """
+    ship_package()
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(texts)])

@@ -27,6 +27,7 @@ from lapsewise.llm.batches import (
     window_hashes,
 )
 from lapsewise.llm.frames import as_struct, per_text, whole_text, with_fields
+from lapsewise.llm.shipping import ship_package
 from lapsewise.operators.joins import attach_to_groups
 from lapsewise.sources.scratch import materialize
 
@@ -103,6 +104,7 @@ def learn_languages(docs: DataFrame, max_entries: int = MAX_ENTRIES) -> Language
     The classifier keeps the at most ``max_entries`` units that are most frequent within their
     language and level, which bounds its broadcast. Rarer words are scored by their n-grams.
     """
+    ship_package()
     labelled = docs.where(F.col("lang").isNotNull())
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     words = texts.mapInArrow(_count_words, "lang string, word string, count long")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lapsewise.llm.attention import Architecture, Attention
 from lapsewise.llm.batches import remainder, segment_sums, slices, tally
 from lapsewise.llm.frames import per_text, share_count, whole_text
+from lapsewise.llm.shipping import ship_package
 from lapsewise.llm.subwords import Subwords
 from lapsewise.operators.joins import has_heavy_key
 
@@ -157,6 +158,7 @@ def log10_probability(docs: DataFrame, model: LanguageModel) -> Column:
 
 
 def _after_wave(model: LanguageModel, rows: DataFrame, n_shares: int) -> LanguageModel:
+    ship_package()
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def learn(share: pa.Table) -> pa.Table:

@@ -20,6 +20,7 @@ from lapsewise.errors import InputError
 from lapsewise.functions.numbers import quoted
 from lapsewise.llm.batches import as_blobs, offsets_of, owners, ranges, slices
 from lapsewise.llm.frames import StoredRows, private_name, whole_text
+from lapsewise.llm.shipping import ship_package
 from lapsewise.llm.subwords import Subwords
 from lapsewise.sources.reports import local_table
 
@@ -69,6 +70,7 @@ def cut_pieces(docs: DataFrame, subwords: Subwords, end_id: int, capacity: int)
                 )
                 doc_ids = doc_ids[len(texts) :]
 
+    ship_package()
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import quoted
 from lapsewise.llm.frames import private_name
+from lapsewise.llm.shipping import ship_package
 from lapsewise.operators.joins import attach_to_groups, join_by_key
 from lapsewise.sources.scratch import materialize
 
@@ -104,6 +105,7 @@ def calibrate_rules(
     def choose(histogram: pa.Table) -> pa.Table:
         return _choose_cutoff(histogram, risk, level)
 
+    ship_package()
     return materialize(histograms.groupBy("stratum", "rule").applyInArrow(choose, _CUTOFFS))
 
 

@@ -28,6 +28,7 @@ from lapsewise.llm.batches import (
     window_hashes,
 )
 from lapsewise.llm.frames import whole_text
+from lapsewise.llm.shipping import ship_package
 
 BLOCK_BYTES = 4 << 20
 
@@ -53,6 +54,7 @@ def shared_shingles(docs: DataFrame, width: int, n_blocks: int) -> DataFrame:
         digests = pa.array([hashlib.sha256(text).digest() for text in encoded], pa.binary())
         return _BlockShingles.of(block, width).sets(levels).add_column(0, "digest", digests)
 
+    ship_package()
     texts = docs.select(whole_text().alias("text")).mapInArrow(_without_copies, "text string")
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks)))
     blocks = dealt.repartition("block").distinct().groupBy("block")

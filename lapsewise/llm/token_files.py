@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lapsewise.errors import InputError
 from lapsewise.llm.batches import as_blobs, slices, spans
 from lapsewise.llm.frames import whole_text
+from lapsewise.llm.shipping import ship_package
 from lapsewise.llm.subwords import Subwords
 from lapsewise.sources import files
 
@@ -45,6 +46,7 @@ def write_token_files(
     A null or empty text gives the end id alone. Null ids come first. Rows with the same id all
     stay, ordered by a hash of their text. Other columns are ignored. No rows give no parts.
     """
+    ship_package()
     spark = docs.sparkSession
     manifest = files.join(folder, "manifest")
     if files.exists(spark, files.join(manifest, "_SUCCESS")):
@@ -80,6 +82,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents. ``ids`` holds little-endian unsigned 32-bit
     integers, whatever their width in the files.
     """
+    ship_package()
     uri = files.absolute_uri(spark, folder)
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

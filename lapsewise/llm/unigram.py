@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm.batches import Parts, as_lists, slices
 from lapsewise.llm.frames import StoredRows, as_struct, per_text, private_name, whole_text
+from lapsewise.llm.shipping import ship_package
 from lapsewise.operators.joins import join_by_key
 from lapsewise.sources.scratch import materialize
 
@@ -38,6 +39,7 @@ class WordCounts:
 
 def count_words(docs: DataFrame) -> WordCounts:
     """Count all tokens. A null text has the end mark alone, and repeated rows count repeatedly."""
+    ship_package()
     partial = docs.select(whole_text()).mapInArrow(_count, "word string, count long")
     table = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
     ends = F.when(F.col("word") == _END, F.col("count"))
