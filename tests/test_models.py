@@ -304,7 +304,7 @@ def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     assert_same_table(*scores)
 
 
-@pytest.mark.parametrize(("learning_rate", "budgets"), [(0.9, [8]), (0.3, [8, 24])])
+@pytest.mark.parametrize(("learning_rate", "budgets"), [(0.9, [8]), (0.05, [8, 24])])
 def test_early_stopping_refits_at_most_once_and_equals_one_full_fit(
     spark, examples_path, monkeypatch, learning_rate, budgets
 ):
