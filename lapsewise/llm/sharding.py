@@ -77,7 +77,8 @@ def assign_shards(
     if current and (current.key, len(current.shard_of)) != (list(key), n_slots):
         raise InputError(f"{map_folder} has {len(current.shard_of)} slots by {current.key}")
 
-    slot = F.pmod(F.xxhash64(*map(quoted, key)), F.lit(n_slots)).cast("int")
+    key_hash = F.xxhash64(*map(quoted, key))
+    slot = F.pmod(key_hash, F.lit(n_slots)).cast("int")
     stored = StoredRows(records.withColumn("virtual_slot", slot))
     slot_bytes, slot_rows = [0] * n_slots, [0] * n_slots
     totals = stored.table.groupBy("virtual_slot").agg(F.sum(size), F.count("*"))
@@ -91,8 +92,7 @@ def assign_shards(
 
     shard_starts = [0, *accumulate(_per_shard(slot_rows, shard_of, n_shards))]
     shard = constant(shard_of, "array<int>")[F.col("virtual_slot")]
-    order = [shard, F.col("virtual_slot"), *(F.col(quoted(name)) for name in key)]
-    return stored.numbered(order, "position").withColumns(
+    return stored.numbered([shard, F.col("virtual_slot"), key_hash], "position").withColumns(
         {
             "shard": shard,
             "position": F.col("position") - constant(shard_starts, "array<long>")[shard],
@@ -101,6 +101,16 @@ def assign_shards(
     )
 
 
+def write_shards(assigned: DataFrame, folder: str) -> None:
+    """Write a new folder with a part ``shard=N`` per shard, whose files follow ``position``.
+
+    Tasks take ranges of positions, so a large shard is written by many of them.
+    """
+    ordered = assigned.repartitionByRange("shard", "position")
+    ordered = ordered.sortWithinPartitions("shard", "position")
+    ordered.write.parquet(str(folder), partitionBy="shard")
+
+
 def balance_slots(
     slot_bytes: Sequence[int],
     n_shards: int,

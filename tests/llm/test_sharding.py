@@ -2,13 +2,14 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
-from lapsewise.llm.sharding import SlotMap, assign_shards, balance_slots
+from lapsewise.llm.sharding import SlotMap, assign_shards, balance_slots, write_shards
 from tests.llm.corpus import assert_extra_columns_survive, docs_of, odd_rows, with_clashing_columns
 from tests.tables import rows_of
 
@@ -69,6 +70,11 @@ def test_odd_rows_all_get_a_place(spark, tmp_path):
     assert_gapless(assigned)
     assert_extra_columns_survive(assigned, "shard", "position")
 
+    write_shards(assigned, tmp_path / "shards")
+    shards = [pq.read_table(folder) for folder in (tmp_path / "shards").glob("shard=*")]
+    assert sum(map(len, shards)) == len(odd_rows())
+    assert all(shard["position"].to_pylist() == list(range(len(shard))) for shard in shards)
+
 
 def test_no_records_give_an_even_map(spark, tmp_path):
     assigned = assign_shards(docs_of(spark, []), F.length("text"), ["doc_id"], 4, tmp_path, 8)
