@@ -29,6 +29,7 @@ from lapsewise.llm.frames import whole_text
 from lapsewise.llm.shipping import ship_package
 from lapsewise.llm.subwords import Subwords
 from lapsewise.sources import files
+from lapsewise.sources.scratch import materialize
 
 IDS_PER_READ = 1 << 20
 
@@ -49,7 +50,7 @@ def write_token_files(
     ship_package()
     spark = docs.sparkSession
     manifest = files.join(folder, "manifest")
-    if files.exists(spark, files.join(manifest, "_SUCCESS")):
+    if files.exists(spark, manifest):
         raise InputError(f"{folder} already holds token files")
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
@@ -69,9 +70,10 @@ def write_token_files(
     sizing = [n_parts] if n_parts else []
     ordered = rows.repartitionByRange(*sizing, "doc_id", "tie", "origin")
     parts = ordered.sortWithinPartitions("doc_id", "tie").mapInArrow(write_part, _PART)
+    # The prefix sum runs in one task, over one row per part.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     base = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
-    parts = parts.withColumns({"base": base, "id_bytes": F.lit(id_bytes)})
+    parts = materialize(parts).withColumns({"base": base, "id_bytes": F.lit(id_bytes)})
     parts.write.parquet(manifest)
     return spark.read.schema(parts.schema).parquet(manifest)
 
