@@ -8,12 +8,14 @@ In every stage a null text counts as empty, long texts are read whole, and no ro
 The first three return the columns they were given, extra ones included, and change no value.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import quoted
 from lapsewise.llm.jaccard_join import drop_near_duplicates
-from lapsewise.llm.packing import cut_pieces, pack_pieces
+from lapsewise.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from lapsewise.llm.quality_classifier import score_quality, train_quality_classifier
 from lapsewise.llm.quality_rules import apply_rules, calibrate_rules
 from lapsewise.llm.queries import (
@@ -25,6 +27,7 @@ from lapsewise.llm.queries import (
 )
 from lapsewise.llm.signals import with_signals
 from lapsewise.llm.subwords import Subwords, vocabulary_path
+from lapsewise.session import create_session
 from lapsewise.sources.scratch import materialize
 
 
@@ -98,3 +101,15 @@ def _other_columns(docs: DataFrame) -> Column:
 
 def _as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select("text", "others.*").select(*map(quoted, docs.columns))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(create_session(), args.data)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
