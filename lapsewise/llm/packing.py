@@ -45,7 +45,8 @@ def cut_pieces(docs: DataFrame, subwords: Subwords, end_id: int, capacity: int)
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (within the document), ``length`` and ``ids``
     (little-endian unsigned 32-bit integers). A null or empty text is one piece with the end id
-    alone. Every row is cut, also a repeated one or one without an id. Other columns are ignored.
+    alone, and a long one as many as it takes. Every row is cut, also a repeated one or one without
+    an id. Other columns are ignored. No rows give no pieces.
     """
     if capacity < 1:
         raise ValueError("the capacity must be positive")
@@ -78,21 +79,23 @@ def cut_pieces(docs: DataFrame, subwords: Subwords, end_id: int, capacity: int)
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add each piece's ``sequence_id`` (gapless from 0) and its ``offset`` in that sequence.
 
-    Reads ``doc_id``, ``piece`` and ``length``; other columns ride along. Pieces of equal length
-    are taken in order of id, nulls first, and copies of a row get different places. A length that
-    is null or not between 1 and ``capacity`` raises ``InputError``.
+    Reads ``doc_id``, ``piece`` and ``length``; other columns ride along, unless they have one of
+    the two new names. Pieces of equal length are taken in order of id, nulls first, and copies of
+    a row get different places. A piece whose length is null or 0 needs no room and gets nulls. One
+    that exceeds ``capacity`` raises ``InputError``. No rows give no rows.
     """
     stored = StoredRows(pieces)
-    length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(stored.table.groupBy(length).count().collect())
-    if None in counts:
-        raise InputError(f"{counts[None]} piece(s) have no length between 1 and {capacity}")
+    length = F.when(F.col("length") > 0, F.least("length", F.lit(capacity + 1)))
+    counts = dict(stored.table.where(length.isNotNull()).groupBy(length).count().collect())
+    if capacity + 1 in counts:
+        raise InputError(f"{counts[capacity + 1]} piece(s) are longer than {capacity}")
 
     position, place = private_name("position"), private_name("place")
     schema = ", ".join(f"{quoted(name)} long" for name in Placement._fields)
     placements = [placement._asdict() for placement in plan_packing(counts, capacity)]
     plan = local_table(pieces.sparkSession, placements, schema).select(F.struct("*").alias(place))
-    numbered = stored.numbered([F.col("length"), F.col("doc_id"), F.col("piece")], position)
+    order = [F.coalesce(length, F.lit(capacity + 1)), F.col("doc_id"), F.col("piece")]
+    numbered = stored.numbered(order, position)
 
     run, rank = F.col(place), F.col(position) - F.col(place)["first"]
     is_in_run = (F.col("length") == run["length"]) & (rank >= 0) & (F.col(position) < run["end"])
@@ -100,13 +103,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         "sequence_id": run["sequence"] + F.call_function("div", rank, run["per_sequence"]),
         "offset": run["offset"] + rank % run["per_sequence"] * run["length"],
     }
-    return numbered.join(F.broadcast(plan), is_in_run).withColumns(places).drop(position, place)
+    placed = numbered.join(F.broadcast(plan), is_in_run, "left")
+    return placed.withColumns(places).drop(position, place)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    gathered = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
+    placed = packed.where("sequence_id IS NOT NULL")
+    gathered = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     return gathered.select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
