@@ -26,7 +26,8 @@ def fingerprint(text: Column | str = "text", typical_bytes: int = TYPICAL_BYTES)
 
     Each holds a 49-bit digest above the chunk's length in bytes. Chunks have a quarter of
     ``typical_bytes`` to four times as many, and the last may be shorter. A null or empty text has
-    no chunks. Equal texts have equal fingerprints, and no other column or row plays a part.
+    no chunks, and a long one is chunked to its end. Equal texts have equal fingerprints, since no
+    other column or row plays a part. No rows give no rows.
     """
     if typical_bytes.bit_count() != 1 or not 4 * WINDOW_BYTES <= typical_bytes <= LENGTH_MASK // 4:
         raise ValueError("the typical size must be a power of two from 64 to 4096")

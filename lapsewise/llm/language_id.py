@@ -134,7 +134,9 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Add ``lang_pred`` and ``score``, its share from 0 to 1 among all languages. Reads ``text``.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every text if no language
-    was learned. A tie goes to the language that comes first in the alphabet.
+    was learned. A tie goes to the language that comes first in the alphabet. All words of a long
+    text count, repeated rows get equal results, and no rows give no rows. Other columns stay,
+    unless they have one of the two new names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     verdict = per_text(lambda texts: shared.value.predict(texts), "lang_pred string, score double")

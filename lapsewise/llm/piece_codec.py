@@ -44,6 +44,9 @@ class PieceCodec:
 
     Every ``check_every``-th row of a batch is compared with the library's own result, and a
     difference fails the job. By default that is every row; raise it once a model has proved itself.
+
+    A result depends on its own value alone, of any length: other columns play no part, repeated
+    rows get equal results, and no rows give no rows.
     """
 
     model: bytes = field(repr=False)

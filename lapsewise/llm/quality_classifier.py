@@ -49,7 +49,9 @@ def train_quality_classifier(
 def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, the probability that a text is good, and ``predicted``: 1 from the threshold.
 
-    Only ``text`` is read. A null text is scored as an empty one, whose signals are all 0.
+    Only ``text`` is read, all of it. A null text is scored as an empty one, whose signals are all
+    0. Repeated rows get equal scores, and no rows give no rows. Other columns stay, unless they
+    have one of the two new names.
     """
     score = per_text(lambda texts: pa.array(model.probabilities(text_features(texts))), "double")
     scored = docs.withColumn("score", score)

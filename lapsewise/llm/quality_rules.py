@@ -114,6 +114,8 @@ def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang")
 
     A share that equals its cutoff passes. A stratum that is null or has no cutoffs of its own takes
     those of the pool, and without a pool, or without any labels, only the base rules apply.
+    A null or empty text fails those, and a long one is measured whole. Repeated rows get equal
+    verdicts, and no rows give no rows. Other columns stay, unless they have one of the new names.
     """
     rules = sorted(row.rule for row in cutoffs.select("rule").distinct().collect())
     pooled = dict(cutoffs.where("stratum IS NULL").select("rule", "step").collect())

@@ -68,7 +68,7 @@ def assign_shards(
 
     A null size counts as 0, and a null key hashes like any other. Records with equal keys all stay
     and share a shard, so balance is limited by the heaviest slot. No records give no rows, and a
-    map that deals the slots out in turn.
+    map that deals the slots out in turn. Other columns stay, unless they have one of the new names.
     """
     if not 0 < n_shards <= n_slots:
         raise ValueError(f"the number of shards must be between 1 and {n_slots}")

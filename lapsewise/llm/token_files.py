@@ -44,8 +44,9 @@ def write_token_files(
     ``folder`` must be reachable by PyArrow on every executor and hold no manifest yet. Without
     ``n_parts``, the session's shuffle settings size the parts.
 
-    A null or empty text gives the end id alone. Null ids come first. Rows with the same id all
-    stay, ordered by a hash of their text. Other columns are ignored. No rows give no parts.
+    A null or empty text gives the end id alone, and a long one is never cut. Null ids come first.
+    Rows with the same id all stay, ordered by a hash of their text. Other columns are ignored. No
+    rows give no parts.
     """
     ship_package()
     spark = docs.sparkSession

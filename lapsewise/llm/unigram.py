@@ -55,7 +55,10 @@ def score_by_word_counts(
     A token counted c times has probability (c + 0.1) / (N + 0.1 * (V + 1)), for N tokens of V
     kinds. Short words with a share of 1 / ``max_common_words`` or more, of which there cannot be
     more than that, are broadcast. All others are looked up by a join, so the result is exact.
-    With no counts at all, every token is unknown and has probability 1.
+
+    With no counts at all, every token is unknown and has probability 1. A null or empty text is the
+    end mark alone. Repeated rows all stay, with equal scores, and no rows give no rows. Other
+    columns stay, unless they have one of the new names.
     """
     is_common = (F.col("count") >= counts.n_tokens / max_common_words) & (
         F.octet_length("word") <= MAX_COMMON_WORD_BYTES
