@@ -25,9 +25,11 @@ def fingerprint(text: Column | str = "text", typical_bytes: int = TYPICAL_BYTES)
     """The set of a text's chunks, as an array of longs in a fixed order.
 
     Each holds a 49-bit digest above the chunk's length in bytes. Chunks have a quarter of
-    ``typical_bytes`` to four times as many, and the last may be shorter. A null or empty text has
-    no chunks, and a long one is chunked to its end. Equal texts have equal fingerprints, since no
-    other column or row plays a part. No rows give no rows.
+    ``typical_bytes`` to four times as many. A shorter rest joins the last chunk, because on its own
+    it would match unrelated texts by chance.
+
+    A null or empty text has no chunks, and a long one is chunked to its end. Equal texts have equal
+    fingerprints, since no other column or row plays a part. No rows give no rows.
     """
     if typical_bytes.bit_count() != 1 or not 4 * WINDOW_BYTES <= typical_bytes <= LENGTH_MASK // 4:
         raise ValueError("the typical size must be a power of two from 64 to 4096")
@@ -79,7 +81,7 @@ def _fingerprints(texts: pa.StringArray, typical: int) -> pa.ListArray:
                 or find_loose(1, start + typical - 1, start + longest) + 1
                 or start + longest
             )
-            if end > text_end:
+            if end + shortest > text_end:
                 end = text_end
             chunks.add(xxh3_64_intdigest(data[start:end]) & ~LENGTH_MASK | end - start)
             start = end

@@ -18,6 +18,8 @@ def chunks_byte_by_byte(content: bytes, typical: int) -> list[bytes]:
         if is_bound or size == 4 * typical or end == len(content):
             chunks.append(content[start:end])
             start, rolling = end, 0
+    if len(chunks) > 1 and len(chunks[-1]) < typical // 4:
+        chunks[-2:] = [chunks[-2] + chunks[-1]]
     return chunks
 
 
