@@ -19,6 +19,7 @@ import xxhash
 SLICE_BYTES = 4 << 20
 MEMO_BYTES = 64 << 20
 
+_MEMO_PAGES = 32
 # 2^64 divided by the golden ratio, an odd multiplier that spreads bits well.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,10 +64,12 @@ def spans(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(offsets) - 1])
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.StringArray]:
-    """Cut a batch into runs of whole texts, so that memory follows bytes instead of rows."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut a batch into runs of whole texts or blobs, so that memory follows bytes, not rows."""
+    is_text = texts.type in (pa.string(), pa.large_string())
     for first, end in spans(offsets_of(pc.binary_length(texts).to_numpy()), size):
-        yield texts[first:end].cast(pa.string())
+        yield texts[first:end].cast(pa.string() if is_text else pa.binary())
+    pa.default_memory_pool().release_unused()
 
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
@@ -202,24 +205,39 @@ def marked_pairs(content: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 class Memo:
-    """Remembers a costly function of single strings across batches, within a memory limit."""
+    """Remembers a costly function of single strings across batches, within a memory limit.
+
+    Entries are kept in pages, so that growing copies little. When the memo is full, it drops the
+    later half of them: common strings turn up early.
+    """
 
     def __init__(self, compute: Callable[[pa.StringArray], pa.Array], max_bytes: int = MEMO_BYTES):
         self._compute, self._max_bytes = compute, max_bytes
-        self._known = pa.array([], pa.string())
-        self._answers = compute(self._known)
+        self._pages: list[pa.RecordBatch] = []
 
     def __call__(self, distinct: pa.StringArray) -> pa.Array:
-        places = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(places >= 0)
-        rows = np.full(len(distinct), -1)
-        rows[places[hits]] = hits
-        new = distinct.filter(rows < 0)
-        if len(new):
-            rows[rows < 0] = len(self._known) + np.arange(len(new))
-            self._answers = pa.concat_arrays([self._answers, self._compute(new)])
-            self._known = pa.concat_arrays([self._known, new])
-        answers = self._answers.take(rows)
-        if self._known.nbytes + self._answers.nbytes > self._max_bytes:
-            self._known, self._answers = distinct, answers
-        return answers
+        known = pa.chunked_array([page["string"] for page in self._pages], pa.string())
+        found, places, answers = pc.index_in(known, distinct).combine_chunks(), [], []
+        for page in self._pages:
+            here, found = found[: len(page)], found[len(page) :]
+            places.append(here.drop_null().to_numpy())
+            answers.append(page["answer"].filter(here.is_valid()))
+
+        is_new = np.ones(len(distinct), bool)
+        for answered in places:
+            is_new[answered] = False
+        new = distinct.filter(is_new)
+        places.append(np.flatnonzero(is_new))
+        answers.append(self._compute(new))
+        self._remember(pa.record_batch({"string": new, "answer": answers[-1]}))
+
+        rows = np.empty(len(distinct), np.int64)
+        rows[np.concatenate(places)] = np.arange(len(distinct))
+        return pa.concat_arrays(answers).take(rows)
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        if self._pages and self._pages[-1].nbytes < self._max_bytes / _MEMO_PAGES:
+            entries = pa.concat_batches([self._pages.pop(), entries])
+        self._pages.append(entries)
+        if sum(page.nbytes for page in self._pages) > self._max_bytes:
+            del self._pages[len(self._pages) // 2 :]

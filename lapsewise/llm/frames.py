@@ -29,16 +29,20 @@ def fold(n_folds: int) -> Column:
 def per_text(
     compute: Callable[[pa.StringArray], pa.Array], result_type: str, text: Column | str = "text"
 ) -> Column:
-    """Apply a function of many texts to a column, a few megabytes at a time.
+    return per_value(compute, result_type, whole_text(text))
+
+
+def per_value(compute: Callable[[pa.Array], pa.Array], result_type: str, column: Column) -> Column:
+    """Apply a function of many strings or blobs, none of them null, a few megabytes at a time.
 
     It is declared nondeterministic only to keep the optimiser from copying it into filters.
     """
     ship_package()
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts)])
+    def over_slices(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(part) for part in slices(values)])
 
-    return F.arrow_udf(over_slices, result_type).asNondeterministic()(whole_text(text))
+    return F.arrow_udf(over_slices, result_type).asNondeterministic()(column)
 
 
 def as_struct(fields: Mapping[str, np.ndarray | pa.Array]) -> pa.StructArray:

@@ -4,9 +4,10 @@ A softmax over the vocabulary would cost a thousand times the rest of the model,
 factored. Attention over a window predicts the next id's class, its remainder by the number of
 classes. Corpus counts then share the class out among its ids, given a hash of the id before.
 
-Training makes one pass. The corpus is dealt into shares of a few megabytes, and the shares into
-waves. Every share of a wave learns from the same weights, and their mean starts the next wave.
-Shares depend on the rows alone, so the model does not depend on the size of the cluster.
+Texts are encoded once, and both training and scoring read the ids. Training makes one pass. The
+corpus is dealt into shares of a few million tokens, and the shares into waves. Every share of a
+wave learns from the same weights, and their mean starts the next wave. Shares depend on the rows
+alone, so the model does not depend on the size of the cluster.
 """
 
 from dataclasses import dataclass, replace
@@ -19,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.attention import Architecture, Attention
-from lapsewise.llm.batches import remainder, segment_sums, slices, tally
-from lapsewise.llm.frames import per_text, share_count, whole_text
+from lapsewise.llm.batches import as_blobs, blob_values, remainder, segment_sums, slices, tally
+from lapsewise.llm.frames import per_text, per_value, share_count
 from lapsewise.llm.shipping import ship_package
 from lapsewise.llm.subwords import Subwords
 from lapsewise.operators.joins import has_heavy_key
 
-SHARE_BYTES = 8 << 20
+SHARE_TOKENS = 3_000_000
 N_WAVES = 3
 # The id before a token is reduced modulo this prime, which bounds the table of pair counts.
 N_CONTEXTS = 251
@@ -34,14 +35,16 @@ SMOOTHING = 0.1
 # Shares report in fixed point, so that sums do not depend on the order of adding.
 _WEIGHT_UNIT = 2.0**-20
 _SQUARE_UNIT = 2.0**-4
-_STEP, _SQUARE, _PAIR = range(3)
+_LESSONS = "is_pair boolean, place int, amount long, squares long"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Its size is bounded by the vocabulary: weights, and at most 251 pair counts per id."""
+    """A model of the ids below ``end_id`` and that end mark.
+
+    Its size is bounded by the vocabulary: weights, and at most 251 pair counts per id.
+    """
 
-    subwords: Subwords
     shape: Architecture
     end_id: int
     parameters: np.ndarray
@@ -50,18 +53,16 @@ class LanguageModel:
     pair_counts: np.ndarray
 
     @classmethod
-    def untrained(cls, subwords: Subwords, shape: Architecture) -> "LanguageModel":
-        end_id, nothing = subwords.n_ids, np.zeros(0, np.int64)
-        parameters = Attention(shape, end_id + 1).parameters
-        return cls(subwords, shape, end_id, parameters, np.zeros_like(parameters), nothing, nothing)
+    def untrained(cls, end_id: int, shape: Architecture) -> "LanguageModel":
+        parameters, nothing = Attention(shape, end_id + 1).parameters, np.zeros(0, np.int64)
+        return cls(shape, end_id, parameters, np.zeros_like(parameters), nothing, nothing)
 
     @property
     def padding(self) -> int:
         return self.end_id + 1
 
-    def windows(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        ids, offsets = self.subwords.encode(pc.ascii_lower(texts), self.end_id)
-        return self.shape.windows(ids, offsets, self.padding)
+    def windows(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        return self.shape.windows(*blob_values(texts, _id_type(self.end_id)), self.padding)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural log probability of each target in the windows; 0 for padding."""
@@ -69,38 +70,42 @@ class LanguageModel:
         is_real = windows[:, -self.shape.stride :] != self.padding
         return (of_class + self._within_class.take(self._pairs_in(windows))) * is_real
 
-    def score(self, texts: pa.StringArray) -> pa.Array:
+    def score(self, texts: pa.BinaryArray) -> pa.Array:
         windows, offsets = self.windows(texts)
         sums = segment_sums(self.log_probabilities(windows).ravel(), offsets * self.shape.stride)
         return pa.array(sums / np.log(10))
 
-    def lessons(self, texts: pa.Array) -> pa.Table:
-        """What one share teaches: rows of ``kind``, ``place`` and ``amount`` to be summed."""
+    def lessons(self, texts: pa.BinaryArray) -> pa.Table:
+        """What one share teaches, as rows to be summed: pair counts, and changes of weights."""
         layer = Attention(self.shape, self.padding, self.parameters.copy())
-        squares, lessons = self.squares.copy(), []
+        squares, pairs = self.squares.copy(), []
         for some in slices(texts):
             windows, _ = self.windows(some)
-            order = np.random.default_rng(0).permutation(len(windows))
-            layer.learn(windows.take(order, axis=0), squares)
-            is_real = windows[:, -self.shape.stride :] != self.padding
-            lessons.append(_lesson(_PAIR, *tally(self._pairs_in(windows)[is_real])))
+            windows = windows.take(np.random.default_rng(0).permutation(len(windows)), axis=0)
+            layer.learn(windows, squares)
+            pairs.append(self._pairs_in(windows)[windows[:, -self.shape.stride :] != self.padding])
+        seen, counts = tally(np.concatenate(pairs))
         changed = np.flatnonzero(layer.parameters != self.parameters)
-        steps, gained = layer.parameters - self.parameters, squares - self.squares
-        lessons.append(_lesson(_STEP, changed, np.rint(steps[changed] / _WEIGHT_UNIT)))
-        lessons.append(_lesson(_SQUARE, changed, np.rint(gained[changed] / _SQUARE_UNIT)))
-        return pa.concat_tables(lessons)
+        steps = np.rint((layer.parameters - self.parameters)[changed] / _WEIGHT_UNIT)
+        gained = np.rint((squares - self.squares)[changed] / _SQUARE_UNIT)
+        return pa.table(
+            {
+                "is_pair": np.arange(len(seen) + len(changed)) < len(seen),
+                "place": np.append(seen, changed).astype(np.int32),
+                "amount": np.append(counts, steps.astype(np.int64)),
+                "squares": np.append(np.zeros_like(counts), gained.astype(np.int64)),
+            }
+        )
 
     def taught(self, sums: pa.Table, n_shares: int) -> "LanguageModel":
         """The model after a wave of ``n_shares`` shares, whose lessons add up to ``sums``."""
-        kind, place, amount = (column.to_numpy() for column in sums.columns)
+        is_pair, place, amount, gained = (column.to_numpy() for column in sums.columns)
         parameters, squares = self.parameters.copy(), self.squares.copy()
-        parameters[place[kind == _STEP]] += amount[kind == _STEP] * _WEIGHT_UNIT / n_shares
-        squares[place[kind == _SQUARE]] += amount[kind == _SQUARE] * _SQUARE_UNIT / n_shares
-        pairs, pair = np.unique(np.append(self.pairs, place[kind == _PAIR]), return_inverse=True)
-        counts = np.bincount(pair, np.append(self.pair_counts, amount[kind == _PAIR]))
-        return replace(
-            self, parameters=parameters, squares=squares, pairs=pairs, pair_counts=counts
-        )
+        parameters[place[~is_pair]] += amount[~is_pair] * _WEIGHT_UNIT / n_shares
+        squares[place[~is_pair]] += gained[~is_pair] * _SQUARE_UNIT / n_shares
+        pairs, pair = np.unique(np.append(self.pairs, place[is_pair]), return_inverse=True)
+        counts = np.bincount(pair, np.append(self.pair_counts, amount[is_pair]))
+        return LanguageModel(self.shape, self.end_id, parameters, squares, pairs, counts)
 
     def _pairs_in(self, windows: np.ndarray) -> np.ndarray:
         before = remainder(windows[:, self.shape.overlap : -1].copy(), N_CONTEXTS)
@@ -121,40 +126,57 @@ class LanguageModel:
         return table
 
 
+def subword_ids(subwords: Subwords, text: Column | str = "text") -> Column:
+    """A text as the model reads it: the packed ids of it with A to Z in lower case, and the end.
+
+    A null or empty text is the end mark alone. Store the result as the column ``ids``.
+    """
+    end_id = subwords.n_ids
+
+    def encode(texts: pa.StringArray) -> pa.Array:
+        ids, offsets = subwords.encode(pc.ascii_lower(texts), end_id)
+        return as_blobs(ids.astype(_id_type(end_id)), offsets)
+
+    return per_text(encode, "binary", text)
+
+
 def train_language_model(
-    docs: DataFrame,
+    encoded: DataFrame,
     subwords: Subwords,
     shape: Architecture = Architecture(),
-    share_bytes: int = SHARE_BYTES,
+    share_tokens: int = SHARE_TOKENS,
     n_waves: int = N_WAVES,
 ) -> LanguageModel:
-    """Learn from every token of every row, with A to Z in lower case. Each wave scans ``docs``.
+    """Learn from every token of rows with ``doc_id`` and ``ids``. Each wave scans them.
 
-    A null text is the end mark alone, and repeated rows count repeatedly. No rows give the
-    untrained model. Thousands of rows with one id are dealt by the partition they were read in.
+    Repeated rows count repeatedly, and no rows give the untrained model. Thousands of rows with
+    one id are dealt by the partition they were read in.
     """
-    n_shares = share_count(docs, F.octet_length(whole_text()) + 1, share_bytes)
-    key = [F.col("doc_id"), whole_text()]
-    if (is_heavy := has_heavy_key(docs, ["doc_id"])) is not None:
+    id_bytes = np.dtype(_id_type(subwords.n_ids)).itemsize
+    n_shares = share_count(encoded, F.length("ids"), share_tokens * id_bytes * n_waves)
+    key = [F.col("doc_id"), F.col("ids")]
+    if (is_heavy := has_heavy_key(encoded, ["doc_id"])) is not None:
         key.append(F.when(is_heavy, F.spark_partition_id()))
-    wave = F.pmod(F.xxhash64(whole_text()), F.lit(n_waves))
 
-    model = LanguageModel.untrained(subwords, shape)
-    for number in range(n_waves):
-        rows = docs.where(wave == number)
-        rows = rows.select(whole_text().alias("text"), F.xxhash64(*key).alias("key"))
-        model = _after_wave(model, rows, -(-n_shares // n_waves))
+    model = LanguageModel.untrained(subwords.n_ids, shape)
+    for wave in range(n_waves):
+        rows = encoded.where(F.pmod(F.hash("doc_id"), F.lit(n_waves)) == wave)
+        model = _after_wave(model, rows.select("ids", F.xxhash64(*key).alias("key")), n_shares)
     return model
 
 
-def log10_probability(docs: DataFrame, model: LanguageModel) -> Column:
-    """The log10 probability of the ``text`` of ``docs``: all its subwords, then the end mark.
+def log10_probability(encoded: DataFrame, model: LanguageModel) -> Column:
+    """The log10 probability of the ``ids`` of each row: all its subwords, then the end mark.
 
-    Each token is scored once, from the tokens before it in its window. A null or empty text has
-    the probability of the end mark. No other column or row plays a part.
+    Each token is scored once, from the tokens before it in its window. No other column or row
+    plays a part.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model))
-    return per_text(lambda texts: shared.value.score(texts), "double")
+    shared = encoded.sparkSession.sparkContext.broadcast(replace(model))
+    return per_value(lambda texts: shared.value.score(texts), "double", F.col("ids"))
+
+
+def _id_type(end_id: int) -> str:
+    return "<u2" if end_id < 1 << 16 else "<u4"
 
 
 def _after_wave(model: LanguageModel, rows: DataFrame, n_shares: int) -> LanguageModel:
@@ -162,18 +184,9 @@ def _after_wave(model: LanguageModel, rows: DataFrame, n_shares: int) -> Languag
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def learn(share: pa.Table) -> pa.Table:
-        return shared.value.lessons(share.sort_by("key")["text"].combine_chunks())
+        return shared.value.lessons(share.sort_by("key")["ids"].combine_chunks())
 
     dealt = rows.withColumn("share", F.pmod("key", F.lit(n_shares)))
-    lessons = dealt.groupBy("share").applyInArrow(learn, "kind int, place int, amount long")
-    return model.taught(lessons.groupBy("kind", "place").agg(F.sum("amount")).toArrow(), n_shares)
-
-
-def _lesson(kind: int, places: np.ndarray, amounts: np.ndarray) -> pa.Table:
-    return pa.table(
-        {
-            "kind": np.full(len(places), kind, np.int32),
-            "place": places.astype(np.int32),
-            "amount": amounts.astype(np.int64),
-        }
-    )
+    lessons = dealt.groupBy("share").applyInArrow(learn, _LESSONS)
+    sums = lessons.groupBy("is_pair", "place").sum("amount", "squares")
+    return model.taught(sums.toArrow(), n_shares)

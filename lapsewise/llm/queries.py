@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsewise.llm.frames import fold, with_fields
 from lapsewise.llm.jaccard_join import similar_groups
 from lapsewise.llm.language_id import identify_languages, learn_languages
-from lapsewise.llm.language_model import log10_probability, train_language_model
+from lapsewise.llm.language_model import log10_probability, subword_ids, train_language_model
 from lapsewise.llm.packing import cut_pieces, pack_pieces
 from lapsewise.llm.piece_codec import PieceCodec
 from lapsewise.llm.quality_classifier import score_quality, train_quality_classifier
@@ -21,6 +21,7 @@ from lapsewise.llm.signals import with_signals
 from lapsewise.llm.subwords import Subwords, vocabulary_path
 from lapsewise.llm.token_files import read_token_files, write_token_files
 from lapsewise.llm.unigram import count_words, score_by_word_counts
+from lapsewise.operators.joins import join_by_key
 from lapsewise.sources import files
 from lapsewise.sources.scratch import materialize, scratch_path
 from lapsewise.sources.tables import read_table
@@ -107,12 +108,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability by attention and by word counts, learned from nine tenths."""
-    docs = read_documents(spark, data_dir)
-    docs = docs.select("doc_id", "text", (fold(10) == 0).alias("held_out"))
-    training = docs.where("NOT held_out")
-    counts = count_words(training)
-    model = train_language_model(training, Subwords.load(vocabulary_path(WORD_VOCABULARY)))
-    scored = score_by_word_counts(docs.withColumn("score", log10_probability(docs, model)), counts)
+    held_out, key = fold(10) == 0, F.struct("doc_id", F.xxhash64("text")).alias("key")
+    docs = read_documents(spark, data_dir).select(key, "doc_id", "text", held_out.alias("held_out"))
+    counts = count_words(docs.where("NOT held_out"))
+    by_counts = score_by_word_counts(docs, counts)
+
+    subwords = Subwords.load(vocabulary_path(WORD_VOCABULARY))
+    encoded = materialize(docs.withColumn("ids", subword_ids(subwords)).drop("text"))
+    model = train_language_model(encoded.where("NOT held_out"), subwords)
+    scores = encoded.select("key", log10_probability(encoded, model).alias("score"))
+    scores = materialize(scores.groupBy("key").agg(F.max("score").alias("score")))
+
+    scored = join_by_key(materialize(by_counts), scores, ["key"])
     train_tokens = F.lit(counts.n_tokens).cast("long").alias("train_tokens")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"

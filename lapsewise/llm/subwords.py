@@ -16,6 +16,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lapsewise.errors import InputError
@@ -31,7 +32,6 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _LOCAL_SPLITTERS = (
-    {"type": "Whitespace"},
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {
         "type": "Split",
@@ -97,13 +97,31 @@ class _Encoder:
         return words.chain(self._word_ids(words.distinct))
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """A space and letters are one unit to the library, so such words go faster as one text."""
+        is_plain = pc.match_substring_regex(words, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        is_plain = is_plain & self._cuts.any()
         ids, lengths = [], [np.zeros(0, np.int64)]
-        for some in batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        for as_text in (False, True):
+            alike = words.filter(is_plain == as_text).to_numpy(zero_copy_only=False)
+            for some in batched(alike, WORDS_PER_CALL):
+                some_ids, some_lengths = self._call_library(some, as_text)
+                ids.append(some_ids)
+                lengths.append(some_lengths)
         flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        return as_lists(flat, offsets_of(np.concatenate(lengths)))
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return as_lists(flat, offsets_of(np.concatenate(lengths))).take(places)
+
+    def _call_library(self, words: tuple[str, ...], as_text: bool) -> tuple[list[int], np.ndarray]:
+        encoding = self._tokenizer.encode(
+            "".join(words) if as_text else words,
+            is_pretokenized=not as_text,
+            add_special_tokens=False,
+        )
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        if len(lengths) > len(words):
+            # Lower-casing can turn a letter into a letter and a mark, and so one unit into several.
+            return self._call_library(words, as_text=False)
+        return encoding.ids, lengths
 
 
 @lru_cache(maxsize=2)

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from lapsewise.llm import attention
 from lapsewise.llm.attention import Architecture, Attention, rough_exp
 from lapsewise.llm.batches import offsets_of
-from lapsewise.llm.language_model import log10_probability, train_language_model
+from lapsewise.llm.language_model import log10_probability, subword_ids, train_language_model
 from lapsewise.llm.unigram import count_words, score_by_word_counts
+from lapsewise.sources.scratch import materialize
 from tests.llm.corpus import (
     assert_extra_columns_survive,
     docs_of,
@@ -28,8 +29,13 @@ TRAINING = [*((seed, prose(seed, 300)) for seed in range(200)), (None, None)]
 
 
 @pytest.fixture(scope="module")
-def model(spark, subwords):
-    return train_language_model(docs_of(spark, TRAINING), subwords, share_bytes=80_000)
+def encode(spark, subwords):
+    return lambda rows: materialize(docs_of(spark, rows).withColumn("ids", subword_ids(subwords)))
+
+
+@pytest.fixture(scope="module")
+def model(encode, subwords):
+    return train_language_model(encode(TRAINING), subwords, share_tokens=30_000)
 
 
 @given(st.lists(st.lists(st.integers(0, 8), min_size=1, max_size=40), min_size=1))
@@ -73,8 +79,8 @@ def test_attention_learns_what_only_an_earlier_position_tells():
     assert after_the_first_three.mean() > math.log(0.7)
 
 
-def test_probabilities_sum_to_one_and_ignore_later_ids(model):
-    [window, *_] = model.windows(pa.array([prose(999, 20)]))[0]
+def test_probabilities_sum_to_one_and_ignore_later_ids(encode, model):
+    [window, *_] = model.windows(pa.array([encode([(1, prose(999, 20))]).first().ids]))[0]
     place = 6
     variants = np.tile(window, (model.padding, 1))
     variants[:, SHAPE.overlap + 1 + place] = np.arange(model.padding)
@@ -83,28 +89,28 @@ def test_probabilities_sum_to_one_and_ignore_later_ids(model):
     assert np.ptp(log_probabilities[:, :place], axis=0).max() < 1e-5
 
 
-def test_held_out_prose_beats_its_own_scrambled_letters(spark, model):
+def test_held_out_prose_beats_its_own_scrambled_letters(encode, model):
     texts = [prose(seed, 100) for seed in range(500, 520)]
     scrambled = ["".join(random.Random(0).sample(text, len(text))) for text in texts]
-    docs = docs_of(spark, list(enumerate(texts + scrambled)))
+    docs = encode(list(enumerate(texts + scrambled)))
     scores = np.array(rows_of(docs.select("doc_id", log10_probability(docs, model))))[:, 1]
     assert (scores[20:] < 1.5 * scores[:20]).all()
 
 
-def test_training_sees_every_token_and_ignores_partitioning(spark, model, subwords, library_ids):
+def test_training_sees_every_token_and_ignores_partitioning(encode, model, subwords, library_ids):
     assert model.pair_counts.sum() == sum(len(library_ids(text)) + 1 for _, text in TRAINING)
-    docs = docs_of(spark, TRAINING[::-1]).repartition(5)
-    again = train_language_model(with_clashing_columns(docs), subwords, share_bytes=80_000)
+    docs = encode(TRAINING[::-1]).repartition(5)
+    again = train_language_model(with_clashing_columns(docs), subwords, share_tokens=30_000)
     assert np.array_equal(again.parameters, model.parameters)
 
 
-def test_odd_rows_score_as_they_would_alone(spark, model):
-    docs = with_clashing_columns(docs_of(spark, odd_rows()))
-    rows = docs.select("text", log10_probability(docs, model)).collect()
+def test_odd_rows_score_as_they_would_alone(encode, model):
+    docs = with_clashing_columns(encode(odd_rows()))
+    rows = docs.select("text", "ids", log10_probability(docs, model)).collect()
     assert len(rows) == len(odd_rows())
-    for text, score in rows:
-        assert -math.inf < score < 0
-        assert score == pytest.approx(model.score(pa.array([text or ""]))[0].as_py(), rel=1e-5)
+    for text, ids, score in rows:
+        assert -math.inf < score < 0 and (len(ids) == 2) == (not text)
+        assert score == pytest.approx(model.score(pa.array([ids]))[0].as_py(), rel=1e-5)
 
 
 @pytest.mark.parametrize("max_common_words", [10**6, 50, 1])
@@ -123,10 +129,10 @@ def test_word_scores_are_exact_however_few_words_are_broadcast(spark, max_common
         assert score == pytest.approx(sum(math.log10((c + 0.1) / total) for c in seen), rel=1e-10)
 
 
-def test_empty_tables(spark, subwords, model):
-    nothing, one = docs_of(spark, []), docs_of(spark, [(1, "two words")])
+def test_empty_tables(encode, subwords, model):
+    nothing, one = encode([]), encode([(1, "two words")])
     untrained = train_language_model(nothing, subwords)
     assert -40 < one.select(log10_probability(one, untrained)).first()[0] < 0
     assert rows_of(nothing.select(log10_probability(nothing, model))) == []
-    assert rows_of(score_by_word_counts(one, count_words(nothing))) == [(1, 3, 0, 0.0)]
+    assert rows_of(score_by_word_counts(one.drop("ids"), count_words(nothing))) == [(1, 3, 0, 0.0)]
     assert rows_of(score_by_word_counts(nothing, count_words(one))) == []
