@@ -53,7 +53,7 @@ def similar_groups(
     """
     rows, texts = _group_texts(docs, threshold, shingle_words, sets_per_block)
     component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
-    joined = join_by_key(rows, texts, ["digest"], is_costly=True)
+    joined = join_by_key(rows, materialize(texts), ["digest"])
     return joined.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
@@ -98,7 +98,7 @@ def _group_texts(
             }
         )
     )
-    linkable = sets.where("shared IS NOT NULL").select("node", "n_shingles", "shared")
+    linkable = sets.where("shared IS NOT NULL").drop("digest")
     roots = connected_components(join.likely_links(linkable))
     roots = connected_components(roots.union(join.remaining_links(_with_group(linkable, roots))))
 
@@ -106,7 +106,7 @@ def _group_texts(
     texts = materialize(_with_group(sets.drop("shared"), roots).join(first_ids, "digest"))
     first = F.min(F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "digest"))
     firsts = texts.groupBy("group").agg(first.alias("first"))
-    texts = join_by_key(texts, firsts, ["group"], is_costly=True)
+    texts = join_by_key(texts, materialize(firsts), ["group"])
     return rows, texts.select("digest", "n_shingles", "first")
 
 
@@ -129,20 +129,30 @@ class _TreeJoin:
         return (F.size("shared") - overlap + 1).cast("int")
 
     def likely_links(self, sets: DataFrame) -> DataFrame:
-        """A large group's two cells are cut into blocks differently, which joins the blocks."""
+        """Links among sets with the same least or greatest shingle.
+
+        A large group's two cells are cut into blocks differently, which joins the blocks. A cell's
+        most typical set visits all its blocks, in case the others are each close only to it.
+        """
         cell = F.explode(F.array(F.array_min("shared"), F.bitwise_not(F.array_max("shared"))))
-        members = sets.withColumn("cell", cell)
-        cells = members.groupBy("cell").agg(self._n_blocks().alias("n"), F.count("*").alias("size"))
-        members = join_by_key(members, cells.where("size > 1"), ["cell"], is_costly=True)
-        block = F.pmod(F.xxhash64("node", "cell"), "n")
-        return self._links(members.withColumns({"group": F.col("node"), "task": block}))
+        members = materialize(sets.select("node", "n_shingles", "commonness", cell.alias("cell")))
+        cells = members.groupBy("cell").agg(
+            F.count("*").alias("size"),
+            self._n_blocks().alias("n_blocks"),
+            F.max_by("node", "commonness").alias("centre"),
+        )
+        members = join_by_key(members, materialize(cells.where("size > 1")), ["cell"])
+        own_block = F.array(F.pmod(F.xxhash64("node", "cell"), "n_blocks"))
+        all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+        tasks = F.when(F.col("node") == F.col("centre"), all_blocks).otherwise(own_block)
+        alone = sets.withColumn("group", F.col("node"))
+        return self._links(alone, members.withColumn("tasks", tasks))
 
     def remaining_links(self, sets: DataFrame) -> DataFrame:
         """Links between the groups found so far, enough to join all that any link joins."""
         sets = materialize(sets)
         members = materialize(self._open_cells(sets))
-        tasks = self._tasks(members).select("node", "cell", "tasks")
-        return self._links(tasks.join(sets, "node").withColumn("task", F.explode("tasks")))
+        return self._links(sets, self._tasks(members))
 
     def _open_cells(self, sets: DataFrame) -> DataFrame:
         """Which sets must meet in which cell.
@@ -165,7 +175,7 @@ class _TreeJoin:
             F.max(F.struct("n", "group"))["group"].alias("cell"),
             ((F.count("*") > 1) & F.bool_or("leads")).alias("is_open"),
         )
-        met = join_by_key(holders, shingles.where("is_open"), ["shingle"], is_costly=True)
+        met = join_by_key(holders, materialize(shingles.where("is_open")), ["shingle"])
         return met.groupBy("cell", "node", "group", "n_shingles").agg(
             F.bool_or("leads").alias("leads")
         )
@@ -203,13 +213,14 @@ class _TreeJoin:
             .when(is_leader, meetings((leaders, rest), (start, end)))
             .otherwise(meetings((rest, end), (start, rest)))
         )
-        return join_by_key(members, cells, ["cell"], is_costly=True).withColumn("tasks", tasks)
+        return join_by_key(members, materialize(cells), ["cell"]).withColumn("tasks", tasks)
 
     def _n_blocks(self, is_counted: Column | None = None) -> Column:
         weight = self._weight if is_counted is None else self._weight * is_counted.cast("int")
         return F.ceil(F.sum(weight) / self._sets_per_block)
 
-    def _links(self, members: DataFrame) -> DataFrame:
+    def _links(self, sets: DataFrame, members: DataFrame) -> DataFrame:
+        """Shingles join their members last, so they travel by task and never by whole cell."""
         threshold = self.threshold
 
         def traverse(block: pa.Table) -> pa.Table:
@@ -223,5 +234,7 @@ class _TreeJoin:
             ends = np.array(list(merged.items()), np.int64).reshape(-1, 2)
             return pa.table({"node": ends[:, 0], "root": ends[:, 1]})
 
-        blocks = members.select("cell", "task", "group", "n_shingles", "shared")
+        placed = members.select("node", "cell", "tasks").join(sets, "node")
+        task = F.explode("tasks").alias("task")
+        blocks = placed.select("cell", task, "group", "n_shingles", "shared")
         return blocks.groupBy("cell", "task").applyInArrow(traverse, LINKS)

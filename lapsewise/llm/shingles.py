@@ -43,6 +43,7 @@ def shared_shingles(docs: DataFrame, width: int, n_blocks: int) -> DataFrame:
     """One row per distinct text: its ``digest``, ``n_shingles``, and the ``shared`` ones.
 
     ``shared`` lists 64-bit hashes in an order that all texts agree on, the rarest first.
+    ``commonness`` grows with the mean log frequency of the text's shingles.
     """
 
     def ask(block: pa.Table) -> pa.Table:
@@ -63,7 +64,7 @@ def shared_shingles(docs: DataFrame, width: int, n_blocks: int) -> DataFrame:
         _answer, "block long, bucket long, levels binary"
     )
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        keep_shared, "digest binary, n_shingles long, shared array<long>"
+        keep_shared, "digest binary, n_shingles long, commonness double, shared array<long>"
     )
 
 
@@ -113,9 +114,11 @@ class _BlockShingles:
         text, shingle = self.text[level > 0], self.shingle[level > 0]
         rarest_first = np.argsort(text << 8 | level[level > 0], kind="stable")
         shared = self.distinct.take(shingle[rarest_first]).view(np.int64)
+        n_shingles = np.bincount(self.text, minlength=self.n_texts)
         return pa.table(
             {
-                "n_shingles": np.bincount(self.text, minlength=self.n_texts),
+                "n_shingles": n_shingles,
+                "commonness": np.bincount(self.text, level, self.n_texts) / n_shingles.clip(1),
                 "shared": as_lists(shared, offsets_of(np.bincount(text, minlength=self.n_texts))),
             }
         )

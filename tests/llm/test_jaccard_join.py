@@ -140,6 +140,14 @@ def test_huge_groups_stay_whole_and_spread(spark):
     assert max(size for _, size in tasks.collect()) < 1500
 
 
+def test_variants_that_are_close_only_to_their_original_need_no_block_pairs(spark, monkeypatch):
+    no_links, original = docs_of(spark, [], LINKS), run_of("a", 0, 24)
+    monkeypatch.setattr(jaccard_join._TreeJoin, "remaining_links", lambda *_: no_links)
+    rows = [(n, f"{original} {run_of(f'v{n}_', 0, 5)}") for n in range(100)] + [(100, original)]
+    found = similar_groups(docs_of(spark, rows), sets_per_block=8)
+    assert rows_of(found, "component_id") == [(0,)] * 101
+
+
 def test_components_converge_over_many_small_shares(spark):
     nodes = random.Random(0).sample(range(1000), 120)
     paths = nodes[:80], nodes[80:]
