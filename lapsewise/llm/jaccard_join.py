@@ -25,6 +25,7 @@ from lapsewise.llm.frames import private_name, share_count
 from lapsewise.llm.shingles import BLOCK_BYTES, shared_shingles, text_digest
 from lapsewise.llm.signature_tree import merge_similar_groups
 from lapsewise.operators.joins import join_by_key
+from lapsewise.session import session_setting
 from lapsewise.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -33,6 +34,8 @@ SETS_PER_BLOCK = 1024
 # A set counts as one more towards its block for every so many shingles.
 SHINGLES_PER_SET = 1024
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def similar_groups(
     docs: DataFrame,
@@ -90,14 +93,15 @@ def _group_texts(
         )
     )
     n_blocks = share_count(rows, F.col("n_bytes"), BLOCK_BYTES)
-    sets = materialize(
-        shared_shingles(docs, shingle_words, n_blocks).withColumns(
-            {
-                "node": F.monotonically_increasing_id(),
-                "shared": F.when(join.prefix_length(join.threshold) > 0, F.col("shared")),
-            }
-        )
+    sets = shared_shingles(docs, shingle_words, n_blocks).withColumns(
+        {
+            "node": F.monotonically_increasing_id(),
+            "shared": F.when(join.prefix_length(join.threshold) > 0, F.col("shared")),
+        }
     )
+    # These shuffles are twice the size of the corpus, too large to wait for a garbage collection.
+    with session_setting(docs.sparkSession, _RELEASE_SHUFFLES, "true"):
+        sets = materialize(sets)
     linkable = sets.where("shared IS NOT NULL").drop("digest")
     roots = connected_components(join.likely_links(linkable))
     roots = connected_components(roots.union(join.remaining_links(_with_group(linkable, roots))))
