@@ -8,7 +8,8 @@ Signature trees find every link. To keep each tree small, sets are first dealt i
 3. Two linked sets have a shingle in common among the rarest few of each. Every such shingle whose
    holders are not all joined yet brings them together in a cell, so no link is missed.
 
-A cell too large for one task is cut into blocks, and in step 3 blocks then meet pairwise.
+A cell too large for one task is cut into blocks, and in step 3 blocks then meet pairwise. That
+is the one quadratic case: a great many sets that nearly link, and mostly do not.
 """
 
 from fractions import Fraction
@@ -50,9 +51,9 @@ def similar_groups(
     included, and ``component_id`` is the smallest id that links lead to. Shingles are compared by
     64-bit hashes. ``sets_per_block`` bounds the work of a task and never changes the result.
 
-    A text that is null or has no word links with nothing. Rows are linked by their texts alone,
-    whatever their ids; a group whose ids are all null has a null ``component_id``. Other columns
-    are ignored.
+    A text that is null or has no word links with nothing, and a long one counts whole. Rows are
+    linked by their texts alone, so repeated rows all stay, in one group. A group whose ids are all
+    null has a null ``component_id``. Other columns are ignored. No rows give no rows.
     """
     rows, texts = _group_texts(docs, threshold, shingle_words, sets_per_block)
     component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
