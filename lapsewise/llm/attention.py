@@ -6,6 +6,7 @@ matrix without loss, so the embeddings themselves serve as keys and values.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from math import log, prod
 from typing import NamedTuple
 
@@ -69,8 +70,9 @@ class Architecture:
 
 
 class _Weights(NamedTuple):
+    """``from_own`` turns a position's embedding into its query, then its part of the logits."""
+
     embedding: np.ndarray
-    query: np.ndarray
     position: np.ndarray
     from_own: np.ndarray
     from_context: np.ndarray
@@ -78,12 +80,18 @@ class _Weights(NamedTuple):
 
 
 class _Forward(NamedTuple):
+    """``queries``, ``context`` and ``odds`` have a column per target: NumPy is slow on short rows.
+
+    ``attention`` and ``odds`` are not normalised; ``scale`` is one over the former's sums.
+    """
+
     keys: np.ndarray
     own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    scale: np.ndarray
     context: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
     targets: np.ndarray
 
 
@@ -94,9 +102,8 @@ class Attention:
         self.shape, self.padding = shape, padding
         self._layout = _Weights(
             embedding=(padding + 1, shape.width),
-            query=(shape.width, shape.width),
             position=(shape.stride, shape.context),
-            from_own=(shape.n_classes, shape.width),
+            from_own=(shape.width + shape.n_classes, shape.width),
             from_context=(shape.n_classes, shape.width),
             bias=(shape.n_classes, 1),
         )
@@ -113,7 +120,7 @@ class Attention:
         picked = []
         for first in range(0, len(windows), WINDOWS_PER_BATCH):
             forward = self._forward(windows[first : first + WINDOWS_PER_BATCH])
-            picked.append(forward.probabilities.take(forward.targets))
+            picked.append(forward.odds.take(forward.targets) / forward.odds.sum(axis=0))
         return np.log(np.concatenate(picked)).reshape(len(windows), -1)
 
     def learn(self, windows: np.ndarray, squares: np.ndarray) -> None:
@@ -132,18 +139,23 @@ class Attention:
     def gradients(self, windows: np.ndarray) -> tuple[np.ndarray, _Weights]:
         """The ids in the windows, and the loss's gradients; for the embedding, only their rows."""
         weights, shape, seen = self._weights, self.shape, self._forward(windows)
-        by_logit = seen.probabilities
-        by_logit.ravel()[seen.targets] -= 1
-        by_logit *= (windows[:, -shape.stride :] != self.padding).astype(by_logit.dtype).ravel()
-
-        by_context = (by_logit.T @ weights.from_context).reshape(seen.queries.shape)
-        by_score = by_context @ seen.keys.mT
-        by_score -= self._row_sums(by_score * seen.attention)
+        by_projected = np.empty((len(weights.from_own), len(seen.own)), seen.own.dtype)
+        by_query, by_logit = by_projected[: shape.width], by_projected[shape.width :]
+        is_real = (windows[:, -shape.stride :] != self.padding).ravel()
+        np.multiply(seen.odds, is_real / seen.odds.sum(axis=0), out=by_logit)
+        by_logit.ravel()[seen.targets] -= is_real
+
+        per_window = partial(_per_window, n_windows=len(windows))
+        by_context = weights.from_context.T @ by_logit * seen.scale
+        by_score = per_window(by_context).mT @ seen.keys.mT
+        by_score -= (by_context * seen.context).sum(axis=0).reshape(len(windows), -1, 1)
         by_score *= seen.attention
-        by_query = (by_score @ seen.keys).reshape(seen.own.shape)
-        by_own = by_logit.T @ weights.from_own + by_query @ weights.query.T
-        by_key = seen.attention.mT @ by_context + by_score.mT @ seen.queries
-        by_key[:, shape.overlap :] += by_own.reshape(seen.queries.shape)
+        np.matmul(seen.keys.mT, by_score.mT, out=per_window(by_query))
+        by_key, by_value = np.empty((2, shape.width, windows[:, 1:].size), seen.own.dtype)
+        np.matmul(per_window(seen.queries), by_score, out=per_window(by_key))
+        np.matmul(per_window(by_context), seen.attention, out=per_window(by_value))
+        by_input = by_key + by_value
+        per_window(by_input)[..., shape.overlap :] += per_window(weights.from_own.T @ by_projected)
 
         inputs = windows[:, :-1].astype(np.intp).ravel()
         is_used = np.zeros(self.padding + 1, bool)
@@ -151,46 +163,45 @@ class Attention:
         ids, row_of = np.flatnonzero(is_used), np.empty(self.padding + 1, np.intp)
         row_of[ids] = np.arange(len(ids))
         rows = row_of.take(inputs)
-        by_id = [np.bincount(rows, column) for column in by_key.reshape(-1, shape.width).T]
+        by_id = np.array([np.bincount(rows, part) for part in by_input])
         return ids, _Weights(
-            embedding=np.stack(by_id, axis=1, dtype=by_key.dtype),
-            query=seen.own.T @ by_query,
+            embedding=by_id.T.astype(by_input.dtype, order="C"),
             position=by_score.sum(axis=0),
-            from_own=by_logit @ seen.own,
-            from_context=by_logit @ seen.context,
+            from_own=by_projected @ seen.own,
+            from_context=by_logit @ seen.context.T,
             bias=by_logit.sum(axis=1, keepdims=True),
         )
 
     def _forward(self, windows: np.ndarray) -> _Forward:
-        """Class probabilities come as a row per class, because NumPy is slow on short rows."""
         weights, shape = self._weights, self.shape
         keys = weights.embedding.take(windows[:, :-1], axis=0)
         own = keys[:, shape.overlap :].reshape(-1, shape.width)
-        queries = (own @ weights.query).reshape(len(windows), shape.stride, shape.width)
-        attention = queries @ keys.mT
-        attention += weights.position
-        attention = rough_exp(attention)
-        attention *= self._is_visible
-        attention *= 1 / self._row_sums(attention)
-        context = (attention @ keys).reshape(own.shape)
-
-        logits = weights.from_own @ own.T
-        logits += weights.from_context @ context.T
+        projected = weights.from_own @ own.T
+        queries, logits = projected[: shape.width], projected[shape.width :]
+
+        attention = rough_exp(_per_window(queries, len(windows)).mT @ keys.mT)
+        attention *= rough_exp(weights.position.copy()) * self._is_visible
+        scale = 1 / (attention.reshape(-1, shape.context) @ self._ones)
+        context = np.empty_like(queries)
+        np.matmul(keys.mT, attention.mT, out=_per_window(context, len(windows)))
+        context *= scale
+
+        logits += weights.from_context @ context
         logits += weights.bias
-        probabilities = rough_exp(logits)
-        probabilities *= 1 / probabilities.sum(axis=0)
         classes = remainder(windows[:, -shape.stride :].ravel(), shape.n_classes)
         targets = classes * len(own) + np.arange(len(own))
-        return _Forward(keys, own, queries, attention, context, probabilities, targets)
-
-    def _row_sums(self, per_key: np.ndarray) -> np.ndarray:
-        return (per_key.reshape(-1, len(self._ones)) @ self._ones).reshape(*per_key.shape[:2], 1)
+        return _Forward(keys, own, queries, attention, scale, context, rough_exp(logits), targets)
 
     def _views(self, flat: np.ndarray) -> _Weights:
         parts = np.split(flat, np.cumsum([prod(shape) for shape in self._layout])[:-1])
         return _Weights(*(part.reshape(shape) for part, shape in zip(parts, self._layout)))
 
 
+def _per_window(columns: np.ndarray, n_windows: int) -> np.ndarray:
+    """A matrix with a column per position, viewed as one small matrix per window."""
+    return columns.reshape(len(columns), n_windows, -1).swapaxes(0, 1)
+
+
 def _adagrad_step(weights: np.ndarray, squares: np.ndarray, gradients: np.ndarray) -> None:
     squares += gradients * gradients
     weights -= LEARNING_RATE * gradients / np.sqrt(1 + squares)

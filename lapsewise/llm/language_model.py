@@ -10,12 +10,12 @@ wave learns from the same weights, and their mean starts the next wave. Shares d
 alone, so the model does not depend on the size of the cluster.
 """
 
+import string
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +35,10 @@ SMOOTHING = 0.1
 # Shares report in fixed point, so that sums do not depend on the order of adding.
 _WEIGHT_UNIT = 2.0**-20
 _SQUARE_UNIT = 2.0**-4
+_PLAIN_BYTES = bytes.maketrans(
+    (string.ascii_uppercase + string.whitespace).encode(),
+    (string.ascii_lowercase + " " * len(string.whitespace)).encode(),
+)
 _LESSONS = "is_pair boolean, place int, amount long, squares long"
 
 
@@ -127,14 +131,17 @@ class LanguageModel:
 
 
 def subword_ids(subwords: Subwords, text: Column | str = "text") -> Column:
-    """A text as the model reads it: the packed ids of it with A to Z in lower case, and the end.
+    """A text as the model reads it: its packed ids and the end mark. Store it as ``ids``.
 
-    A null or empty text is the end mark alone. Store the result as the column ``ids``.
+    A to Z are put in lower case, and all that parts words counts as a space. A null or empty text
+    is the end mark alone, and a long one is encoded whole.
     """
     end_id = subwords.n_ids
 
     def encode(texts: pa.StringArray) -> pa.Array:
-        ids, offsets = subwords.encode(pc.ascii_lower(texts), end_id)
+        content, bounds = blob_values(texts)
+        plain = np.frombuffer(content.tobytes().translate(_PLAIN_BYTES), np.uint8)
+        ids, offsets = subwords.encode(as_blobs(plain, bounds).view(pa.string()), end_id)
         return as_blobs(ids.astype(_id_type(end_id)), offsets)
 
     return per_text(encode, "binary", text)
@@ -153,6 +160,7 @@ def train_language_model(
     one id are dealt by the partition they were read in.
     """
     id_bytes = np.dtype(_id_type(subwords.n_ids)).itemsize
+    encoded = encoded.select("doc_id", _ids_or_end(subwords.n_ids).alias("ids"))
     n_shares = share_count(encoded, F.length("ids"), share_tokens * id_bytes * n_waves)
     key = [F.col("doc_id"), F.col("ids")]
     if (is_heavy := has_heavy_key(encoded, ["doc_id"])) is not None:
@@ -168,17 +176,21 @@ def train_language_model(
 def log10_probability(encoded: DataFrame, model: LanguageModel) -> Column:
     """The log10 probability of the ``ids`` of each row: all its subwords, then the end mark.
 
-    Each token is scored once, from the tokens before it in its window. No other column or row
-    plays a part.
+    Each token is scored once, from the tokens before it in its window. Null counts as an empty
+    text. No other column or row plays a part, so repeated rows score alike. No rows give no rows.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(replace(model))
-    return per_value(lambda texts: shared.value.score(texts), "double", F.col("ids"))
+    return per_value(lambda texts: shared.value.score(texts), "double", _ids_or_end(model.end_id))
 
 
 def _id_type(end_id: int) -> str:
     return "<u2" if end_id < 1 << 16 else "<u4"
 
 
+def _ids_or_end(end_id: int) -> Column:
+    return F.coalesce("ids", F.lit(np.array([end_id], _id_type(end_id)).tobytes()))
+
+
 def _after_wave(model: LanguageModel, rows: DataFrame, n_shares: int) -> LanguageModel:
     ship_package()
     shared = rows.sparkSession.sparkContext.broadcast(model)

@@ -132,16 +132,15 @@ def _encoder(subwords: Subwords) -> _Encoder:
 def _safe_cuts(definition: dict[str, Any]) -> np.ndarray:
     """The pairs of bytes between which a text may be cut without changing its ids.
 
-    These are a visible character before white space, and a letter before closing punctuation.
+    These are a visible character before white space, and a letter before punctuation, unless the
+    pair occurs in a special token.
     """
     cuts = np.zeros((256, 256), bool)
-    if not _treats_words_alone(definition):
-        return cuts
-    cuts[ord("!") :, list(string.whitespace.encode())] = True
-    cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,:;!?)"))] = True
-    for token in definition["added_tokens"]:
-        if marked_pairs(np.frombuffer(token["content"].encode(), np.uint8), cuts).any():
-            return np.zeros_like(cuts)
+    if _treats_words_alone(definition):
+        cuts[ord("!") :, list(string.whitespace.encode())] = True
+        cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+    for content in (token["content"].encode() for token in definition["added_tokens"]):
+        cuts[list(content[:-1]), list(content[1:])] = False
     return cuts
 
 
@@ -161,6 +160,7 @@ def _treats_words_alone(definition: dict[str, Any]) -> bool:
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and all(is_among(step, _LOCAL_NORMALIZERS) for step in steps("normalizer", "normalizers"))
         and not any(token[option] for token in definition["added_tokens"] for option in reaching)
+        and not any(" " in token["content"] for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
 

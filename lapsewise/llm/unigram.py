@@ -25,6 +25,8 @@ MAX_COMMON_WORD_BYTES = 32
 
 # No word is empty, so the empty string can stand for the end mark.
 _END = ""
+# Multiples of this add up without rounding, so a sum does not depend on the order of its rows.
+_GAIN_UNIT = 2.0**-34
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,9 @@ def count_words(docs: DataFrame) -> WordCounts:
     """Count all tokens. A null text has the end mark alone, and repeated rows count repeatedly."""
     ship_package()
     partial = docs.select(whole_text()).mapInArrow(_count, "word string, count long")
-    table = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    # Whole batches are counted already, so adding up again before the shuffle gains little.
+    table = partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
+    table = materialize(table)
     ends = F.when(F.col("word") == _END, F.col("count"))
     totals = table.agg(F.sum("count"), F.count("*"), F.sum(ends)).first()
     return WordCounts(table, *(total or 0 for total in totals))
@@ -73,10 +77,11 @@ def score_by_word_counts(
     stored = StoredRows(docs.withColumn(seen, looked_up).drop("text"))
 
     rare_words = stored.table.select(stored.id, F.explode(f"{seen}.rare").alias("word"))
-    # Summed as decimals, the gains do not depend on the order in which rows arrive.
-    gain = F.log10(1 + F.col("count") / SMOOTHING).cast("decimal(16, 14)")
-    sums = F.struct(F.count("*").alias("n_known"), F.sum(gain).cast("double").alias("gain"))
-    known = join_by_key(rare_words, counts.table, ["word"])
+    gain = F.rint(F.log10(1 + F.col("count") / SMOOTHING) / _GAIN_UNIT) * _GAIN_UNIT
+    gains = counts.table.where(~is_common).select("word", gain.alias("gain"))
+    # The vocabulary has one row per key and is the smaller side, so hashing it beats sorting both.
+    known = join_by_key(rare_words, gains.hint("shuffle_hash"), ["word"])
+    sums = F.struct(F.count("*").alias("n_known"), F.sum("gain").alias("gain"))
     rare = known.groupBy(stored.id).agg(sums.alias(joined))
 
     def total(name: str) -> Column:
@@ -97,9 +102,13 @@ def score_by_word_counts(
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"word": [_END], "count": [batch.num_rows]})
+        counted = []
         for texts in slices(batch.column(0)):
             words = Parts.words(pc.ascii_lower(texts))
-            yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.index)})
+            counted.append(pa.table({"word": words.distinct, "count": np.bincount(words.index)}))
+        by_word = pa.concat_tables(counted).group_by("word", use_threads=False)
+        sums = by_word.aggregate([("count", "sum")]).select(["word", "count_sum"])
+        yield from sums.rename_columns(["word", "count"]).to_batches()
 
 
 def _look_up(texts: pa.StringArray, common: pa.Table) -> pa.StructArray:

@@ -98,15 +98,17 @@ def test_held_out_prose_beats_its_own_scrambled_letters(encode, model):
 
 
 def test_training_sees_every_token_and_ignores_partitioning(encode, model, subwords, library_ids):
-    assert model.pair_counts.sum() == sum(len(library_ids(text)) + 1 for _, text in TRAINING)
+    texts = [" ".join(lower_words(text)) for _, text in TRAINING]
+    assert model.pair_counts.sum() == sum(len(library_ids(text)) + 1 for text in texts)
     docs = encode(TRAINING[::-1]).repartition(5)
     again = train_language_model(with_clashing_columns(docs), subwords, share_tokens=30_000)
     assert np.array_equal(again.parameters, model.parameters)
 
 
 def test_odd_rows_score_as_they_would_alone(encode, model):
-    docs = with_clashing_columns(encode(odd_rows()))
-    rows = docs.select("text", "ids", log10_probability(docs, model)).collect()
+    docs = with_clashing_columns(encode(odd_rows())).withColumnRenamed("ids", "all_ids")
+    docs = docs.selectExpr("*", "IF(text IS NULL, NULL, all_ids) AS ids")
+    rows = docs.select("text", "all_ids", log10_probability(docs, model)).collect()
     assert len(rows) == len(odd_rows())
     for text, ids, score in rows:
         assert -math.inf < score < 0 and (len(ids) == 2) == (not text)
