@@ -304,13 +304,13 @@ def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     assert_same_table(*scores)
 
 
-@pytest.mark.parametrize(("learning_rate", "budgets"), [(0.9, [8]), (0.05, [8, 24])])
+@pytest.mark.parametrize(("depth", "rate", "budgets"), [(3, 0.9, [8]), (1, 0.1, [8, 24])])
 def test_early_stopping_refits_at_most_once_and_equals_one_full_fit(
-    spark, examples_path, monkeypatch, learning_rate, budgets
+    spark, examples_path, monkeypatch, depth, rate, budgets
 ):
     examples = jobs.read_examples(spark, examples_path)
     rows = examples.where("user_id >= 500"), examples.where("user_id < 500"), ["signal", "noise"]
-    boosting = Boosting(n_trees=24, max_depth=3, learning_rate=learning_rate, loss="squared")
+    boosting = Boosting(n_trees=24, max_depth=depth, learning_rate=rate, loss="squared")
     _, full = training.train_baseline(*rows, boosting, patience=24)
 
     fitted, estimator = [], Boosting.estimator
