@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reported as groups of linked documents.
+"""An exact Jaccard self-join on word shingles, reported as groups or as pairs of documents.
 
 Signature trees find every link. To keep each tree small, sets are first dealt into cells:
 
@@ -13,10 +13,11 @@ is the one quadratic case: a great many sets that nearly link, and mostly do not
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import floor_div
@@ -24,7 +25,7 @@ from lapsewise.llm.batches import list_values
 from lapsewise.llm.components import LINKS, connected_components
 from lapsewise.llm.frames import private_name, share_count
 from lapsewise.llm.shingles import BLOCK_BYTES, shared_shingles, text_digest
-from lapsewise.llm.signature_tree import merge_similar_groups
+from lapsewise.llm.signature_tree import merge_similar_groups, similar_set_pairs
 from lapsewise.operators.joins import join_by_key
 from lapsewise.session import session_setting
 from lapsewise.sources.scratch import materialize
@@ -36,6 +37,20 @@ SETS_PER_BLOCK = 1024
 SHINGLES_PER_SET = 1024
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PAIR = np.dtype([("node", "i8"), ("partner", "i8"), ("jaccard", "f8")])
+
+
+class SimilarPairs(NamedTuple):
+    """The whole result of the join, with copies of a text standing behind one representative.
+
+    ``members`` has a row per document: ``doc_id``, ``representative`` (the smallest id with the
+    same text) and ``n_links`` (how many other rows it links with, copies included). ``pairs`` has a
+    row per link of two different texts: their representatives, ``doc_id`` and ``other_id`` in
+    ascending order with null last, and their ``jaccard`` similarity.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
 
 
 def similar_groups(
@@ -61,6 +76,41 @@ def similar_groups(
     return joined.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    sets_per_block: int = SETS_PER_BLOCK,
+) -> SimilarPairs:
+    """Every link behind ``similar_groups``, for reviewing what deduplication would remove.
+
+    Equal texts cost one row each, but a thousand different texts that all link are half a million
+    pairs; use ``similar_groups`` where the groups are enough.
+
+    A text that is null or has no word has no links, and a long one counts whole. Repeated rows all
+    stay, and link with each other. A text whose ids are all null has a null representative. Other
+    columns are ignored. No rows give no rows.
+    """
+    join = _TreeJoin(threshold, sets_per_block)
+    rows, sets = _shingle_sets(docs, join, shingle_words)
+    copies = rows.groupBy("digest").agg(
+        F.min("doc_id").alias("representative"), F.count("*").alias("n_copies")
+    )
+    texts = materialize(sets.select("digest", "node", "n_shingles").join(copies, "digest"))
+    partners = texts.selectExpr("node AS partner", "representative AS other", "n_copies AS n_other")
+    links = materialize(join_by_key(materialize(join.all_links(_linkable(sets))), texts, ["node"]))
+    links = materialize(join_by_key(links.drop("digest"), partners, ["partner"]))
+    ids = F.array_sort(F.array("representative", "other"))
+    pairs = links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
+
+    ends = links.select("node", "n_other").union(links.select("partner", "n_copies"))
+    reached = ends.groupBy("node").agg(F.sum("n_other").alias("n_other"))
+    n_links = F.expr("IF(n_shingles > 0, n_copies - 1 + coalesce(n_other, 0), 0) AS n_links")
+    counted = texts.join(reached, "node", "left").select("digest", "representative", n_links)
+    members = join_by_key(rows, materialize(counted), ["digest"])
+    return SimilarPairs(members.select("doc_id", "representative", "n_links"), pairs)
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -82,9 +132,26 @@ def _group_texts(
     docs: DataFrame, threshold: float, shingle_words: int, sets_per_block: int
 ) -> tuple[DataFrame, DataFrame]:
     """The id and digest of each row; and per digest, its set's size and its group's first row."""
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
-    join = _TreeJoin(Fraction(threshold).limit_denominator(1_000_000), sets_per_block)
+    join = _TreeJoin(threshold, sets_per_block)
+    rows, sets = _shingle_sets(docs, join, shingle_words)
+    linkable = _linkable(sets)
+    roots = connected_components(join.likely_links(linkable))
+    roots = connected_components(roots.union(join.remaining_links(_with_group(linkable, roots))))
+
+    first_ids = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    texts = materialize(_with_group(sets.drop("shared"), roots).join(first_ids, "digest"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "digest"))
+    firsts = texts.groupBy("group").agg(first.alias("first"))
+    texts = join_by_key(texts, materialize(firsts), ["group"])
+    return rows, texts.select("digest", "n_shingles", "first")
+
+
+def _shingle_sets(
+    docs: DataFrame, join: "_TreeJoin", shingle_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The id and digest of each row, and the set of each distinct text, numbered as a ``node``."""
+    if shingle_words < 1:
+        raise ValueError("a shingle needs a word")
     rows = materialize(
         docs.select(
             "doc_id",
@@ -102,17 +169,11 @@ def _group_texts(
     )
     # These shuffles are twice the size of the corpus, too large to wait for a garbage collection.
     with session_setting(docs.sparkSession, _RELEASE_SHUFFLES, "true"):
-        sets = materialize(sets)
-    linkable = sets.where("shared IS NOT NULL").drop("digest")
-    roots = connected_components(join.likely_links(linkable))
-    roots = connected_components(roots.union(join.remaining_links(_with_group(linkable, roots))))
+        return rows, materialize(sets)
 
-    first_ids = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    texts = materialize(_with_group(sets.drop("shared"), roots).join(first_ids, "digest"))
-    first = F.min(F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "digest"))
-    firsts = texts.groupBy("group").agg(first.alias("first"))
-    texts = join_by_key(texts, materialize(firsts), ["group"])
-    return rows, texts.select("digest", "n_shingles", "first")
+
+def _linkable(sets: DataFrame) -> DataFrame:
+    return sets.where("shared IS NOT NULL").drop("digest")
 
 
 def _with_group(sets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -120,9 +181,18 @@ def _with_group(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "node")).drop("root")
 
 
+def _sets_in(block: pa.Table) -> tuple[list[np.ndarray], list[int], list[int]]:
+    """The shared shingles, the full size and the group of each set in a block."""
+    shingles, offsets = list_values(block["shared"].combine_chunks())
+    sizes, groups = block["n_shingles"].to_pylist(), block["group"].to_pylist()
+    return np.split(shingles, offsets[1:-1]), sizes, groups
+
+
 class _TreeJoin:
-    def __init__(self, threshold: Fraction, sets_per_block: int):
-        self.threshold = threshold
+    def __init__(self, threshold: float, sets_per_block: int):
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must lie in (0, 1]")
+        self.threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._sets_per_block = sets_per_block
         weight = 1 + floor_div(F.col("n_shingles"), SHINGLES_PER_SET)
         self._weight = F.least(weight, F.lit(max(sets_per_block // 4, 1)))
@@ -159,6 +229,18 @@ class _TreeJoin:
         members = materialize(self._open_cells(sets))
         return self._links(sets, self._tasks(members))
 
+    def all_links(self, sets: DataFrame) -> DataFrame:
+        """Each link once: a ``node``, a greater ``partner`` and their ``jaccard`` similarity."""
+        threshold = self.threshold
+
+        def traverse(block: pa.Table) -> pa.Table:
+            pairs = np.array(similar_set_pairs(*_sets_in(block), threshold), _PAIR)
+            return pa.table({name: pairs[name] for name in _PAIR.names})
+
+        alone = sets.withColumn("group", F.col("node"))
+        blocks = self._blocks(alone, self._tasks(materialize(self._open_cells(alone))))
+        return blocks.applyInArrow(traverse, "node long, partner long, jaccard double").distinct()
+
     def _open_cells(self, sets: DataFrame) -> DataFrame:
         """Which sets must meet in which cell.
 
@@ -225,21 +307,19 @@ class _TreeJoin:
         return F.ceil(F.sum(weight) / self._sets_per_block)
 
     def _links(self, sets: DataFrame, members: DataFrame) -> DataFrame:
-        """Shingles join their members last, so they travel by task and never by whole cell."""
         threshold = self.threshold
 
         def traverse(block: pa.Table) -> pa.Table:
-            shingles, offsets = list_values(block["shared"].combine_chunks())
-            merged = merge_similar_groups(
-                np.split(shingles, offsets[1:-1]),
-                block["n_shingles"].to_pylist(),
-                block["group"].to_pylist(),
-                threshold,
-            )
+            merged = merge_similar_groups(*_sets_in(block), threshold)
             ends = np.array(list(merged.items()), np.int64).reshape(-1, 2)
             return pa.table({"node": ends[:, 0], "root": ends[:, 1]})
 
+        return self._blocks(sets, members).applyInArrow(traverse, LINKS)
+
+    @staticmethod
+    def _blocks(sets: DataFrame, members: DataFrame) -> GroupedData:
+        """Shingles join their members last, so they travel by task and never by whole cell."""
         placed = members.select("node", "cell", "tasks").join(sets, "node")
         task = F.explode("tasks").alias("task")
         blocks = placed.select("cell", task, "group", "n_shingles", "shared")
-        return blocks.groupBy("cell", "task").applyInArrow(traverse, LINKS)
+        return blocks.groupBy("cell", "task")

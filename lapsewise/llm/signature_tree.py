@@ -49,6 +49,21 @@ def merge_similar_groups(
     return {group: root for group in set(groups) if (root := traversal.root(group)) != group}
 
 
+def similar_set_pairs(
+    token_sets: Sequence[np.ndarray],
+    sizes: Sequence[int],
+    names: Sequence[int],
+    threshold: Fraction,
+) -> list[tuple[int, int, float]]:
+    """Every two sets that reach the threshold: the smaller name, the larger, and their similarity.
+
+    Sets are given as to ``merge_similar_groups``, each with a name of its own.
+    """
+    listing = _Listing(threshold, names)
+    listing.within(_build(_leaves(token_sets, sizes, names)))
+    return listing.pairs
+
+
 def _leaves(
     token_sets: Sequence[np.ndarray], sizes: Sequence[int], groups: Sequence[int]
 ) -> list[_Node]:
@@ -117,9 +132,14 @@ class _Traversal:
             for child in one.children:
                 self._between(child, other)
             self._settle(one)
-        elif self._suffices(len(np.intersect1d(one.tokens, other.tokens, True)), one, other):
-            smaller, larger = sorted([self.root(one.group), self.root(other.group)])
-            self._parent[larger] = smaller
+            return
+        overlap = len(np.intersect1d(one.tokens, other.tokens, True))
+        if self._suffices(overlap, one, other):
+            self._link(one, other, overlap)
+
+    def _link(self, one: _Node, other: _Node, overlap: int) -> None:
+        smaller, larger = sorted([self.root(one.group), self.root(other.group)])
+        self._parent[larger] = smaller
 
     def _suffices(self, overlap: int, one: _Node, other: _Node) -> bool:
         least_union = max(one.smallest, overlap) + max(other.smallest, overlap) - overlap
@@ -133,3 +153,15 @@ class _Traversal:
     def _settle(self, node: _Node) -> None:
         if node.group is None and self._are_joined(*node.children):
             node.group = node.children[0].group
+
+
+class _Listing(_Traversal):
+    """Notes each link instead of merging its ends, so that no pair is skipped as joined."""
+
+    def __init__(self, threshold: Fraction, names: Sequence[int]):
+        super().__init__(threshold, names)
+        self.pairs: list[tuple[int, int, float]] = []
+
+    def _link(self, one: _Node, other: _Node, overlap: int) -> None:
+        similarity = overlap / (one.smallest + other.smallest - overlap)
+        self.pairs.append((*sorted([one.group, other.group]), similarity))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm import jaccard_join
 from lapsewise.llm.components import LINKS, connected_components
-from lapsewise.llm.jaccard_join import drop_near_duplicates, similar_groups
-from lapsewise.llm.signature_tree import merge_similar_groups
+from lapsewise.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
+from lapsewise.llm.signature_tree import merge_similar_groups, similar_set_pairs
 from tests.llm.corpus import (
     assert_extra_columns_survive,
     docs_of,
@@ -22,21 +23,29 @@ from tests.llm.corpus import (
 from tests.tables import rows_of
 
 
+def shingles_of(text: str | None, width: int = 5) -> set[tuple]:
+    words = lower_words(text)
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return {tuple(words[start : start + width]) for start in starts}
+
+
+def links_by_all_pairs(sets: list[set], threshold: Fraction) -> list[tuple[int, int, float]]:
+    return [
+        (one, other, common / len(ours | theirs))
+        for (one, ours), (other, theirs) in combinations(enumerate(sets), 2)
+        if (common := len(ours & theirs)) and Fraction(common, len(ours | theirs)) >= threshold
+    ]
+
+
 def roots_by_all_pairs(sets: list[set], threshold: Fraction, groups: list[int]) -> list[int]:
-    for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
-        common = len(ours & theirs)
-        if common and Fraction(common, len(ours) + len(theirs) - common) >= threshold:
-            low, high = sorted([groups[one], groups[other]])
-            groups = [low if group == high else group for group in groups]
+    for one, other, _ in links_by_all_pairs(sets, threshold):
+        low, high = sorted([groups[one], groups[other]])
+        groups = [low if group == high else group for group in groups]
     return groups
 
 
 def groups_by_all_pairs(rows: list[tuple], threshold: float = 0.75, width: int = 5) -> list[tuple]:
-    sets = []
-    for _, text in rows:
-        words = lower_words(text)
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[start : start + width]) for start in starts})
+    sets = [shingles_of(text, width) for _, text in rows]
     roots = roots_by_all_pairs(sets, Fraction(str(threshold)), list(range(len(rows))))
     named = [(row[0], root) for row, root in zip(rows, roots) if row[0] is not None]
     first = {root: doc_id for doc_id, root in sorted(named, reverse=True)}
@@ -73,6 +82,8 @@ def test_the_tree_finds_what_all_pairs_find(members, threshold, bits_per_token):
         patch.setattr("lapsewise.llm.signature_tree.BITS_PER_TOKEN", bits_per_token)
         tokens = [np.array(list(one)) for one in sets]
         merged = merge_similar_groups(tokens, list(map(len, sets)), groups, threshold)
+        pairs = similar_set_pairs(tokens, list(map(len, sets)), range(len(sets)), threshold)
+    assert sorted(pairs) == links_by_all_pairs(sets, threshold)
     assert [merged.get(one, one) for one in groups] == roots_by_all_pairs(sets, threshold, groups)
 
 
@@ -123,6 +134,29 @@ def test_no_link_is_lost_between_blocks(
     assert rows_of(found) == expected
 
 
+def test_pairs_and_link_counts_equal_those_of_all_pairs(spark):
+    families = [(doc_id + 1000, text) for doc_id, text in drifting_families(150)]
+    copies = [(doc_id + 5000, text) for doc_id, text in families[::7]]
+    rows = [*odd_rows(), *families, *copies, (None, families[0][1].upper())]
+    found = similar_pairs(with_clashing_columns(docs_of(spark, rows)), sets_per_block=8)
+
+    texts = [text or "" for _, text in rows]
+    named = [(row[0], text) for row, text in zip(rows, texts) if row[0] is not None]
+    first = {text: doc_id for doc_id, text in sorted(named, reverse=True)}
+    links = links_by_all_pairs(list(map(shingles_of, texts)), Fraction(3, 4))
+    n_links = Counter(end for *ends, _ in links for end in ends)
+    members = [(row[0], first.get(texts[n]), n_links[n]) for n, row in enumerate(rows)]
+    assert Counter(rows_of(found.members)) == Counter(members)
+
+    between = {frozenset([texts[one], texts[other]]): value for one, other, value in links}
+    pairs = [
+        (*sorted(map(first.get, ends), key=lambda doc_id: (doc_id is None, doc_id)), value)
+        for ends, value in between.items()
+        if len(ends) == 2
+    ]
+    assert len(pairs) > 50 and Counter(rows_of(found.pairs)) == Counter(pairs)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_huge_groups_stay_whole_and_spread(spark):
     docs = spark.range(9000, numPartitions=8).selectExpr(
@@ -159,3 +193,4 @@ def test_components_converge_over_many_small_shares(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert rows_of(similar_groups(docs_of(spark, []))) == []
+    assert list(map(rows_of, similar_pairs(docs_of(spark, [])))) == [[], []]
