@@ -57,8 +57,12 @@ class ChurnLabels:
         return add_days("as_of_ts", self.horizon_days)
 
     def _anchors_to_revisit(self, orders: DataFrame, clock: int | None) -> DataFrame:
-        stored = self.labels.read()
-        now_due = stored.where(F.col("label").isNull() & (self._deadline <= instant(clock)))
+        """Both kinds are picked by key columns, so that no other stored label is shuffled."""
+        falls_due = F.col("as_of_ts") <= add_days(instant(clock), -self.horizon_days)
+        if (previous := self.labels.properties["clock"]) is not None:
+            falls_due &= F.col("as_of_ts") > add_days(instant(previous), -self.horizon_days)
+        now_due = self.labels.read().where(falls_due & F.col("label").isNull())
+        stored = self.labels.read(to_join=orders)
         horizon_start = add_days("event_ts", -self.horizon_days)
         preceding = within_reach(stored, "as_of_ts", orders, horizon_start, F.col("event_ts"))
         return now_due.unionByName(preceding).select(*ANCHOR_KEY)

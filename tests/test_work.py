@@ -10,6 +10,7 @@ from lapsewise.plans.incremental import IncrementalFeatures
 from lapsewise.queries import features, labels, scores
 from lapsewise.sources.parquet import write_table
 from lapsewise.sources.versioned import Load
+from lapsewise.streaming.labels import ChurnLabels
 from tests.metering import metered
 from tests.skewed_tables import CLOCKLESS, GUEST, N_EVENTS, largest_task, plan_of
 from tests.tables import EVENTS, NOON, SNAPSHOTS, day, rows_of, table, write_rows
@@ -102,3 +103,19 @@ def test_a_small_refresh_shuffles_little_and_old_purchases_are_not_stored(spark,
     assert 0 < work.shuffled_rows < 1000
     changed = stored.read().where("action <> 'kept'")
     assert rows_of(changed, "user_id", "n_events_total", "num_orders_7d") == [(-5, 1, 0), (5, 3, 1)]
+
+
+def test_a_few_events_do_not_shuffle_the_stored_labels(spark, tmp_path):
+    def arrivals(anchors, events):
+        return table(spark, EVENTS, events).unionByName(anchors, allowMissingColumns=True)
+
+    moment = F.when(F.col("id") == 7, F.lit(day(-25))).otherwise(F.lit(NOON))
+    anchors = spark.range(N_STORED).select(F.col("id").alias("user_id"), moment.alias("as_of_ts"))
+    stored = ChurnLabels(spark, tmp_path / "labels")
+    for half in (0, 1):
+        some = anchors.where(F.col("user_id") % 2 == half)
+        stored.load(arrivals(some, [(1, day(1), 0, None)]), Load("feed", half))
+    with metered(spark, tmp_path / "log") as work:
+        stored.load(arrivals(anchors.limit(0), [(5, day(5), 1, 9.0)]), Load("feed", 2))
+    assert 0 < work.shuffled_rows < 200
+    assert rows_of(stored.read(), "user_id", "label") == [(5, 0), (7, 1)]
