@@ -63,6 +63,8 @@ def backfill_monthly_snapshots(
     def folder(month: date) -> str:
         return files.join(snapshots_path, f"month={month}")
 
+    for month in pending:
+        files.require_replaceable(spark, folder(month))
     for batch in batched(pending, months_per_write):
         snapshots = monthly_snapshots(events, log_end, batch)
         with microsecond_times(spark):

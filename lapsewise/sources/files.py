@@ -2,11 +2,18 @@
 
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from lapsewise.errors import InputError
+
+# How the names begin that a Spark write leaves in its folder, finished or not, checksums included.
+_SPARK_OUTPUT = re.compile(r"\.?(part-\d+-|_SUCCESS|_temporary|__magic|spark-staging-)")
 
 
 def join(folder: str, *names: str) -> str:
@@ -46,15 +53,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a job overwrite a path that holds anything but an earlier Spark output."""
+    for name in list_names(spark, path):
+        if not _SPARK_OUTPUT.match(name):
+            raise InputError(f"cannot overwrite {path}: {name} is not part of a job's output")
+
+
+def size(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
-    """A description of a file or folder that changes when files are added or rewritten."""
+    """A description of a file or folder that changes when files are added, renamed or rewritten.
+
+    No content is read. A folder's stamp covers the name, size and time of each data file below it.
+    """
     system, location = locate(spark, path)
     content = system.getContentSummary(location)
+    if system.isFile(location):
+        stamp = system.getFileStatus(location).getModificationTime()
+    else:
+        listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+        stamp = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return {
         "path": absolute_uri(spark, path),
         "files": content.getFileCount(),
         "bytes": content.getLength(),
-        "modified": system.getFileStatus(location).getModificationTime(),
+        "stamp": stamp,
     }
 
 

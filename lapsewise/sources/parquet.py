@@ -50,11 +50,13 @@ def from_nanoseconds(table: DataFrame, names: Sequence[str]) -> DataFrame:
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table, with times as UTC microseconds, and return what was written.
 
-    Refuses a path that ``table`` reads from: Spark would clear it before reading it.
+    Refuses a path that ``table`` reads from, which Spark would clear before reading it, and one
+    that holds other files than those of an earlier write.
     """
     spark, path = table.sparkSession, str(path)
     if files.exists(spark, path) and _reads_from(table, path):
         raise InputError(f"cannot overwrite {path} with rows that are read from it")
+    files.require_replaceable(spark, path)
     with microsecond_times(spark):
         table.write.mode("overwrite").parquet(path)
     return spark.read.schema(table.schema).parquet(path)

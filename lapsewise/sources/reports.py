@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapsewise.sources import files
+
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of JSON lines, nulls spelt out, and return what was written."""
+    files.require_replaceable(report.sparkSession, path)
     report.write.json(str(path), mode="overwrite", ignoreNullFields=False)
     return report.sparkSession.read.schema(report.schema).json(str(path))
 

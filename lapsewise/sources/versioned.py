@@ -148,7 +148,7 @@ class VersionedTable:
     def _compact_if_due(self) -> None:
         if len(self._folders) < MAX_PARTS:
             return
-        first, *later = (files.fingerprint(self.spark, part)["bytes"] for part in self._folders)
+        first, *later = (files.size(self.spark, part) for part in self._folders)
         if sum(later) < first * REWRITE_SHARE:
             self._commit(self._changes(), self._manifest["parts"][:1])
         else:

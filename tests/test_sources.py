@@ -1,3 +1,4 @@
+import os
 from contextlib import ExitStack
 from types import SimpleNamespace
 
@@ -52,6 +53,32 @@ def test_a_table_is_never_overwritten_with_rows_read_from_it(spark, tmp_path):
     assert rows_of(write_table(table(spark, PAIRS, [(2, "b")]), path)) == [(2, "b")]
 
 
+@pytest.mark.parametrize("write", [write_table, write_report])
+def test_only_an_earlier_output_is_ever_overwritten(spark, tmp_path, write):
+    rows = table(spark, PAIRS, [(2, "b")])
+    own_file = write_rows(tmp_path / "mine" / "kept.parquet", PAIRS, [(1, "a")])
+    VersionedTable(spark, tmp_path / "versioned").append(table(spark, PAIRS, [(1, "a")]))
+    for target in (own_file, tmp_path / "mine", tmp_path / "versioned"):
+        with pytest.raises(InputError, match="not part of a job's output"):
+            write(rows, target)
+        assert rows_of(read_table(spark, target)) == [(1, "a")]
+
+    write(rows, tmp_path / "output")
+    (tmp_path / "output" / "_temporary").mkdir()
+    assert rows_of(write(rows, tmp_path / "output")) == [(2, "b")]
+
+
+def test_a_fingerprint_notices_a_nested_file_rewritten_at_the_same_size(spark, tmp_path):
+    assert files.fingerprint(spark, tmp_path)["files"] == 0
+    nested = tmp_path / "day=1" / "my rows.parquet"
+    os.utime(write_rows(nested, PAIRS, [(1, "a")]), (0, NOON.timestamp()))
+    before = files.fingerprint(spark, tmp_path)
+    assert files.fingerprint(spark, tmp_path) == before
+    write_rows(nested, PAIRS, [(1, "b")])
+    after = files.fingerprint(spark, tmp_path)
+    assert after["bytes"] == before["bytes"] and after != before
+
+
 def test_reports_survive_the_trip_through_json(spark, tmp_path):
     report = table(spark, "name string, share double", [("a", 0.1 + 0.2), ("b", None)])
     assert rows_of(write_report(report, tmp_path / "report")) == rows_of(report)
