@@ -1,0 +1,115 @@
+"""The language model's output layer: how a class is shared among its ids, given the id before.
+
+Every pair of neighbouring ids in the corpus is counted exactly. The pairs then hash to a fixed
+number of slots, and each slot keeps its most frequent one, which bounds the model and makes a
+lookup one probe. The counts of the others go to the ids' overall frequencies, together with the
+Witten-Bell allowance for unseen pairs, so the shares of a class always sum to one.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapsewise.functions.numbers import floor_div
+from lapsewise.llm.batches import blob_values, remainder, slices
+from lapsewise.llm.shipping import ship_package
+from lapsewise.sources.scratch import materialize
+
+# A prime, so that all bits of a pair take part in choosing its slot.
+N_SLOTS = 2_097_143
+SMOOTHING = 0.1
+
+
+@dataclass(frozen=True)
+class ClassShares:
+    """Natural log shares. An id's class is its remainder by ``n_classes``; the last id ends a text.
+
+    A pair is ``before * n_ids + id``. Those in ``pairs`` have the share ``of_pair``. Any other has
+    its id's overall share ``of_id`` of the ``rest`` that its class has left after ``before``.
+    """
+
+    n_classes: int
+    n_slots: int
+    pairs: np.ndarray
+    of_pair: np.ndarray
+    of_id: np.ndarray
+    rest: np.ndarray
+
+    def log_shares(self, runs: np.ndarray) -> np.ndarray:
+        """The share of each id but the first of every row. Padding counts as the end mark."""
+        n_ids, (stored_pairs, stored_shares) = len(self.of_id), self._slots
+        runs = np.minimum(runs, n_ids - 1)
+        before, ids = runs[:, :-1].astype(self.pairs.dtype), runs[:, 1:].astype(self.pairs.dtype)
+        pairs = before * n_ids + ids
+        slots = remainder(pairs, self.n_slots).astype(np.intp)
+        shares = stored_shares.take(slots)
+
+        missed = np.flatnonzero(stored_pairs.take(slots) != pairs)
+        before, ids = before.take(missed), ids.take(missed)
+        rest = self.rest.take(before * self.n_classes + remainder(ids, self.n_classes))
+        shares.put(missed, rest + self.of_id.take(ids))
+        return shares
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.full(self.n_slots, len(self.of_id) ** 2, self.pairs.dtype)
+        shares, filled = np.zeros(self.n_slots, np.float32), self.pairs % self.n_slots
+        pairs[filled], shares[filled] = self.pairs, self.of_pair
+        return pairs, shares
+
+
+def count_class_shares(
+    texts: DataFrame, id_type: str, n_ids: int, n_classes: int, n_slots: int = N_SLOTS
+) -> ClassShares:
+    """Learn from a column of packed ids in which every text closes with the end mark.
+
+    At most ``n_slots`` pairs and ``n_classes + 1`` totals per id are collected. Of equally frequent
+    pairs a slot keeps the greater. With no rows, all ids of a class get equal shares.
+    """
+    pair_type = np.uint32 if n_ids < 1 << 16 else np.int64
+    counts = materialize(_count_pairs(texts, id_type, n_ids, pair_type))
+    pair, count = F.col("pair"), F.col("count")
+    context = floor_div(pair, n_ids) * n_classes + pair % n_ids % n_classes
+    frequency = _dense(counts.groupBy(pair % n_ids).agg(F.sum(count)), n_ids) + SMOOTHING
+    totals = _dense(counts.groupBy(context).agg(F.sum(count + 1)), n_ids * n_classes).clip(1)
+    kept = counts.groupBy(pair % n_slots).agg(F.max(F.struct(count, pair)).alias("best"))
+    seen, pairs = (column.to_numpy() for column in kept.select("best.*").toArrow().columns)
+
+    classes = np.arange(n_ids) % n_classes
+    of_id = frequency / np.bincount(classes, frequency)[classes]
+    before, ids = np.divmod(pairs, n_ids)
+    contexts = before * n_classes + classes[ids]
+    rest = (totals - np.bincount(contexts, seen, len(totals))) / totals
+    of_pair = seen / totals[contexts] + rest[contexts] * of_id[ids]
+    logs = (np.log(shares).astype(np.float32) for shares in (of_pair, of_id, rest))
+    return ClassShares(n_classes, n_slots, pairs.astype(pair_type), *logs)
+
+
+def _count_pairs(texts: DataFrame, id_type: str, n_ids: int, pair_type: type) -> DataFrame:
+    """Each text follows the end mark of another, and the first of a slice that of the last."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tallies = []
+            for some in slices(batch.column(0)):
+                ids = blob_values(some, id_type)[0].astype(pair_type)
+                tallies.append(np.unique_counts(np.roll(ids, 1) * n_ids + ids))
+            pairs, counts = map(np.concatenate, zip(*tallies))
+            distinct, place = np.unique(pairs, return_inverse=True)
+            sums = np.bincount(place, counts).astype(np.int64)
+            yield pa.record_batch({"pair": distinct.astype(np.int64), "count": sums})
+
+    ship_package()
+    # Whole batches are counted already, so adding up again before the shuffle gains little.
+    partial = texts.mapInArrow(count, "pair long, count long").repartition("pair")
+    return partial.groupBy("pair").agg(F.sum("count").alias("count"))
+
+
+def _dense(sums: DataFrame, length: int) -> np.ndarray:
+    places, amounts = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.bincount(places, amounts, length)

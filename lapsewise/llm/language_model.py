@@ -2,7 +2,7 @@
 
 A softmax over the vocabulary would cost a thousand times the rest of the model, so the output is
 factored. Attention over a window predicts the next id's class, its remainder by the number of
-classes. Corpus counts then share the class out among its ids, given a hash of the id before.
+classes. Corpus counts then share the class out among its ids, given the id before.
 
 Texts are encoded once, and both training and scoring read the ids. Training makes one pass. The
 corpus is dealt into shares of a few million tokens, and the shares into waves. Every share of a
@@ -11,8 +11,7 @@ alone, so the model does not depend on the size of the cluster.
 """
 
 import string
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.attention import Architecture, Attention
-from lapsewise.llm.batches import as_blobs, blob_values, remainder, segment_sums, slices, tally
+from lapsewise.llm.batches import as_blobs, blob_values, segment_sums, slices
+from lapsewise.llm.class_shares import N_SLOTS, ClassShares, count_class_shares
 from lapsewise.llm.frames import per_text, per_value, share_count
 from lapsewise.llm.shipping import ship_package
 from lapsewise.llm.subwords import Subwords
@@ -28,9 +28,6 @@ from lapsewise.operators.joins import has_heavy_key
 
 SHARE_TOKENS = 3_000_000
 N_WAVES = 3
-# The id before a token is reduced modulo this prime, which bounds the table of pair counts.
-N_CONTEXTS = 251
-SMOOTHING = 0.1
 
 # Shares report in fixed point, so that sums do not depend on the order of adding.
 _WEIGHT_UNIT = 2.0**-20
@@ -39,27 +36,25 @@ _PLAIN_BYTES = bytes.maketrans(
     (string.ascii_uppercase + string.whitespace).encode(),
     (string.ascii_lowercase + " " * len(string.whitespace)).encode(),
 )
-_LESSONS = "is_pair boolean, place int, amount long, squares long"
+_LESSONS = "place int, amount long, squares long"
+# The place, of no weight, under which a share reports how many tokens it has learned from.
+_TOKEN_COUNT = -1
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A model of the ids below ``end_id`` and that end mark.
-
-    Its size is bounded by the vocabulary: weights, and at most 251 pair counts per id.
-    """
+class Network:
+    """The attention layer after ``n_tokens`` tokens, over the ids up to the end mark ``end_id``."""
 
     shape: Architecture
     end_id: int
     parameters: np.ndarray
     squares: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
+    n_tokens: int = 0
 
     @classmethod
-    def untrained(cls, end_id: int, shape: Architecture) -> "LanguageModel":
-        parameters, nothing = Attention(shape, end_id + 1).parameters, np.zeros(0, np.int64)
-        return cls(shape, end_id, parameters, np.zeros_like(parameters), nothing, nothing)
+    def untrained(cls, end_id: int, shape: Architecture) -> "Network":
+        parameters = Attention(shape, end_id + 1).parameters
+        return cls(shape, end_id, parameters, np.zeros_like(parameters))
 
     @property
     def padding(self) -> int:
@@ -68,66 +63,58 @@ class LanguageModel:
     def windows(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         return self.shape.windows(*blob_values(texts, _id_type(self.end_id)), self.padding)
 
-    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The natural log probability of each target in the windows; 0 for padding."""
-        of_class = Attention(self.shape, self.padding, self.parameters).log_probabilities(windows)
-        is_real = windows[:, -self.shape.stride :] != self.padding
-        return (of_class + self._within_class.take(self._pairs_in(windows))) * is_real
-
-    def score(self, texts: pa.BinaryArray) -> pa.Array:
-        windows, offsets = self.windows(texts)
-        sums = segment_sums(self.log_probabilities(windows).ravel(), offsets * self.shape.stride)
-        return pa.array(sums / np.log(10))
-
     def lessons(self, texts: pa.BinaryArray) -> pa.Table:
-        """What one share teaches, as rows to be summed: pair counts, and changes of weights."""
+        """What one share teaches, as rows to be summed: changes of weights, and its token count."""
         layer = Attention(self.shape, self.padding, self.parameters.copy())
-        squares, pairs = self.squares.copy(), []
+        squares, n_tokens = self.squares.copy(), 0
         for some in slices(texts):
             windows, _ = self.windows(some)
             windows = windows.take(np.random.default_rng(0).permutation(len(windows)), axis=0)
             layer.learn(windows, squares)
-            pairs.append(self._pairs_in(windows)[windows[:, -self.shape.stride :] != self.padding])
-        seen, counts = tally(np.concatenate(pairs))
+            n_tokens += np.count_nonzero(windows[:, -self.shape.stride :] != self.padding)
         changed = np.flatnonzero(layer.parameters != self.parameters)
         steps = np.rint((layer.parameters - self.parameters)[changed] / _WEIGHT_UNIT)
         gained = np.rint((squares - self.squares)[changed] / _SQUARE_UNIT)
         return pa.table(
             {
-                "is_pair": np.arange(len(seen) + len(changed)) < len(seen),
-                "place": np.append(seen, changed).astype(np.int32),
-                "amount": np.append(counts, steps.astype(np.int64)),
-                "squares": np.append(np.zeros_like(counts), gained.astype(np.int64)),
+                "place": np.append(changed, _TOKEN_COUNT).astype(np.int32),
+                "amount": np.append(steps.astype(np.int64), n_tokens),
+                "squares": np.append(gained.astype(np.int64), 0),
             }
         )
 
-    def taught(self, sums: pa.Table, n_shares: int) -> "LanguageModel":
-        """The model after a wave of ``n_shares`` shares, whose lessons add up to ``sums``."""
-        is_pair, place, amount, gained = (column.to_numpy() for column in sums.columns)
+    def taught(self, sums: pa.Table, n_shares: int) -> "Network":
+        """The network after a wave of ``n_shares`` shares, whose lessons add up to ``sums``."""
+        place, amount, gained = (column.to_numpy() for column in sums.columns)
+        is_weight = place != _TOKEN_COUNT
         parameters, squares = self.parameters.copy(), self.squares.copy()
-        parameters[place[~is_pair]] += amount[~is_pair] * _WEIGHT_UNIT / n_shares
-        squares[place[~is_pair]] += gained[~is_pair] * _SQUARE_UNIT / n_shares
-        pairs, pair = np.unique(np.append(self.pairs, place[is_pair]), return_inverse=True)
-        counts = np.bincount(pair, np.append(self.pair_counts, amount[is_pair]))
-        return LanguageModel(self.shape, self.end_id, parameters, squares, pairs, counts)
-
-    def _pairs_in(self, windows: np.ndarray) -> np.ndarray:
-        before = remainder(windows[:, self.shape.overlap : -1].copy(), N_CONTEXTS)
-        return windows[:, -self.shape.stride :] * N_CONTEXTS + before
-
-    @cached_property
-    def _within_class(self) -> np.ndarray:
-        """By id and context, the log share of its class, with Witten-Bell smoothing."""
-        n_classes = self.shape.n_classes
-        ids, contexts = np.divmod(self.pairs, N_CONTEXTS)
-        overall = np.bincount(ids, self.pair_counts, self.padding) + SMOOTHING
-        table = np.zeros((self.padding + 1, N_CONTEXTS), np.float32)
-        table[ids, contexts] = self.pair_counts
-        for first in range(n_classes):
-            counts, prior = table[first:-1:n_classes], overall[first::n_classes]
-            counts += np.outer(prior / prior.sum(), np.maximum((counts > 0).sum(axis=0), 1))
-            counts[:] = np.log(counts / counts.sum(axis=0, dtype=np.float64))
-        return table
+        parameters[place[is_weight]] += amount[is_weight] * _WEIGHT_UNIT / n_shares
+        squares[place[is_weight]] += gained[is_weight] * _SQUARE_UNIT / n_shares
+        n_tokens = self.n_tokens + int(amount[~is_weight].sum())
+        return Network(self.shape, self.end_id, parameters, squares, n_tokens)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A network that predicts each id's class, and the shares of the ids within their classes.
+
+    Its size is bounded by the vocabulary and the number of slots for pairs.
+    """
+
+    network: Network
+    within_class: ClassShares
+
+    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """The natural log probability of each target in the windows; 0 for padding."""
+        shape, padding = self.network.shape, self.network.padding
+        of_class = Attention(shape, padding, self.network.parameters).log_probabilities(windows)
+        of_id = self.within_class.log_shares(windows[:, shape.overlap :])
+        return (of_class + of_id) * (windows[:, -shape.stride :] != padding)
+
+    def score(self, texts: pa.BinaryArray) -> pa.Array:
+        windows, offsets = self.network.windows(texts)
+        bounds = offsets * self.network.shape.stride
+        return pa.array(segment_sums(self.log_probabilities(windows).ravel(), bounds) / np.log(10))
 
 
 def subword_ids(subwords: Subwords, text: Column | str = "text") -> Column:
@@ -153,24 +140,29 @@ def train_language_model(
     shape: Architecture = Architecture(),
     share_tokens: int = SHARE_TOKENS,
     n_waves: int = N_WAVES,
+    n_pair_slots: int = N_SLOTS,
 ) -> LanguageModel:
     """Learn from every token of rows with ``doc_id`` and ``ids``. Each wave scans them.
 
     Repeated rows count repeatedly, and no rows give the untrained model. Thousands of rows with
     one id are dealt by the partition they were read in.
     """
-    id_bytes = np.dtype(_id_type(subwords.n_ids)).itemsize
+    id_type = _id_type(subwords.n_ids)
+    id_bytes = np.dtype(id_type).itemsize
     encoded = encoded.select("doc_id", _ids_or_end(subwords.n_ids).alias("ids"))
     n_shares = share_count(encoded, F.length("ids"), share_tokens * id_bytes * n_waves)
     key = [F.col("doc_id"), F.col("ids")]
     if (is_heavy := has_heavy_key(encoded, ["doc_id"])) is not None:
         key.append(F.when(is_heavy, F.spark_partition_id()))
 
-    model = LanguageModel.untrained(subwords.n_ids, shape)
+    network = Network.untrained(subwords.n_ids, shape)
     for wave in range(n_waves):
         rows = encoded.where(F.pmod(F.hash("doc_id"), F.lit(n_waves)) == wave)
-        model = _after_wave(model, rows.select("ids", F.xxhash64(*key).alias("key")), n_shares)
-    return model
+        network = _after_wave(network, rows.select("ids", F.xxhash64(*key).alias("key")), n_shares)
+    within_class = count_class_shares(
+        encoded.select("ids"), id_type, subwords.n_ids + 1, shape.n_classes, n_pair_slots
+    )
+    return LanguageModel(network, within_class)
 
 
 def log10_probability(encoded: DataFrame, model: LanguageModel) -> Column:
@@ -179,8 +171,9 @@ def log10_probability(encoded: DataFrame, model: LanguageModel) -> Column:
     Each token is scored once, from the tokens before it in its window. Null counts as an empty
     text. No other column or row plays a part, so repeated rows score alike. No rows give no rows.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(replace(model))
-    return per_value(lambda texts: shared.value.score(texts), "double", _ids_or_end(model.end_id))
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    ids = _ids_or_end(model.network.end_id)
+    return per_value(lambda texts: shared.value.score(texts), "double", ids)
 
 
 def _id_type(end_id: int) -> str:
@@ -191,14 +184,14 @@ def _ids_or_end(end_id: int) -> Column:
     return F.coalesce("ids", F.lit(np.array([end_id], _id_type(end_id)).tobytes()))
 
 
-def _after_wave(model: LanguageModel, rows: DataFrame, n_shares: int) -> LanguageModel:
+def _after_wave(network: Network, rows: DataFrame, n_shares: int) -> Network:
     ship_package()
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(network)
 
     def learn(share: pa.Table) -> pa.Table:
         return shared.value.lessons(share.sort_by("key")["ids"].combine_chunks())
 
     dealt = rows.withColumn("share", F.pmod("key", F.lit(n_shares)))
     lessons = dealt.groupBy("share").applyInArrow(learn, _LESSONS)
-    sums = lessons.groupBy("is_pair", "place").sum("amount", "squares")
-    return model.taught(sums.toArrow(), n_shares)
+    sums = lessons.groupBy("place").sum("amount", "squares")
+    return network.taught(sums.toArrow(), n_shares)

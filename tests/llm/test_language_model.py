@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from lapsewise.llm import attention
 from lapsewise.llm.attention import Architecture, Attention, rough_exp
 from lapsewise.llm.batches import offsets_of
+from lapsewise.llm.class_shares import count_class_shares
 from lapsewise.llm.language_model import log10_probability, subword_ids, train_language_model
 from lapsewise.llm.unigram import count_words, score_by_word_counts
 from lapsewise.sources.scratch import materialize
@@ -80,15 +82,35 @@ def test_attention_learns_what_only_an_earlier_position_tells():
 
 
 def test_probabilities_sum_to_one_and_ignore_later_ids(encode, model):
-    [window, *_] = model.windows(pa.array([encode([(1, prose(999, 20))]).first().ids]))[0]
+    [window, *_] = model.network.windows(pa.array([encode([(1, prose(999, 20))]).first().ids]))[0]
     place = 6
-    variants = np.tile(window, (model.padding, 1))
-    variants[:, SHAPE.overlap + 1 + place] = np.arange(model.padding)
+    variants = np.tile(window, (model.network.padding, 1))
+    variants[:, SHAPE.overlap + 1 + place] = np.arange(model.network.padding)
     log_probabilities = model.log_probabilities(variants)
     assert np.exp(log_probabilities[:, place]).sum() == pytest.approx(1, abs=1e-4)
     assert np.ptp(log_probabilities[:, :place], axis=0).max() < 1e-5
 
 
+@pytest.mark.parametrize(("n_ids", "n_slots"), [(9, 101), (9, 7), (70_000, 13)])
+def test_shares_within_a_class_equal_those_counted_by_hand(spark, n_ids, n_slots):
+    draw, end = random.Random(0), n_ids - 1
+    texts = [[*draw.choices(range(6), range(1, 7), k=length), end] for length in range(30)]
+    packed = spark.createDataFrame(pa.table({"ids": [np.uint32(ids).tobytes() for ids in texts]}))
+    shares = count_class_shares(packed.coalesce(2), "<u4", n_ids, 2, n_slots)
+
+    pairs = Counter(pair for ids in texts for pair in zip([end, *ids], ids))
+    ascending = sorted(pairs, key=lambda pair: (pairs[pair], pair))
+    kept = {(before * n_ids + one) % n_slots: (before, one) for before, one in ascending}.values()
+    frequency = np.bincount(np.concatenate(texts)) + 0.1
+    for before, first in product([0, 5, 7, end], [0, 1]):
+        ids = np.arange(first, n_ids, 2)
+        total = sum(n + 1 for pair, n in pairs.items() if (pair[0], pair[1] % 2) == (before, first))
+        own = np.array([pairs[before, one] * ((before, one) in kept) for one in ids.tolist()])
+        expected = own + (max(total, 1) - own.sum()) * frequency[ids] / frequency[ids].sum()
+        found = np.exp(shares.log_shares(np.column_stack([np.full_like(ids, before), ids])))
+        assert np.allclose(found.ravel(), expected / max(total, 1), rtol=1e-5, atol=0)
+
+
 def test_held_out_prose_beats_its_own_scrambled_letters(encode, model):
     texts = [prose(seed, 100) for seed in range(500, 520)]
     scrambled = ["".join(random.Random(0).sample(text, len(text))) for text in texts]
@@ -99,10 +121,11 @@ def test_held_out_prose_beats_its_own_scrambled_letters(encode, model):
 
 def test_training_sees_every_token_and_ignores_partitioning(encode, model, subwords, library_ids):
     texts = [" ".join(lower_words(text)) for _, text in TRAINING]
-    assert model.pair_counts.sum() == sum(len(library_ids(text)) + 1 for text in texts)
+    assert model.network.n_tokens == sum(len(library_ids(text)) + 1 for text in texts)
     docs = encode(TRAINING[::-1]).repartition(5)
     again = train_language_model(with_clashing_columns(docs), subwords, share_tokens=30_000)
-    assert np.array_equal(again.parameters, model.parameters)
+    assert np.array_equal(again.network.parameters, model.network.parameters)
+    assert np.array_equal(again.within_class.rest, model.within_class.rest)
 
 
 def test_odd_rows_score_as_they_would_alone(encode, model):
