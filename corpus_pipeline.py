@@ -28,7 +28,7 @@ from lapsewise.llm.queries import (
 from lapsewise.llm.signals import with_signals
 from lapsewise.llm.subwords import Subwords, vocabulary_path
 from lapsewise.session import create_session
-from lapsewise.sources.scratch import materialize
+from lapsewise.sources.scratch import key_filter, materialize
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +36,9 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A null language takes the pooled cutoffs. Without labels, only the base rules apply.
     """
-    labelled = with_signals(read_documents(spark, sf_dir))
-    cutoffs = calibrate_rules(labelled, read_labels(spark, sf_dir))
+    labels = read_labels(spark, sf_dir)
+    labelled = key_filter(labels, ["doc_id"])(read_documents(spark, sf_dir))
+    cutoffs = calibrate_rules(with_signals(labelled), labels)
     rows = docs.select("lang", "text", _other_columns(docs))
     return _as_given(apply_rules(with_signals(rows), cutoffs).where("kept"), docs)
 

@@ -61,3 +61,12 @@ def test_without_labels_the_classifier_removes_nothing(spark, tmp_path):
     write_rows(tmp_path / "labels.parquet", LABELS, [])
     docs = docs_of(spark, rows, WITH_LANGUAGE)
     assert rows_of(corpus_pipeline.filter_by_classifier(spark, docs, str(tmp_path))) == rows
+
+
+@pytest.mark.parametrize("labels", [[], [(None, 1), (1, None), (9, 0), (9, 0)]])
+def test_without_labelled_documents_only_the_base_rules_apply(spark, tmp_path, labels):
+    rows = [(1, prose(1, 80), "aa"), (2, prose(2, 80).upper(), None), (3, "too short", "aa")]
+    write_rows(tmp_path / "documents.parquet", WITH_LANGUAGE, rows)
+    write_rows(tmp_path / "labels.parquet", LABELS, labels)
+    docs = docs_of(spark, rows, WITH_LANGUAGE)
+    assert rows_of(corpus_pipeline.filter_by_rules(spark, docs, str(tmp_path))) == rows[:2]
