@@ -1,9 +1,9 @@
 """The language model's output layer: how a class is shared among its ids, given the id before.
 
-Every pair of neighbouring ids in the corpus is counted exactly. The pairs then hash to a fixed
-number of slots, and each slot keeps its most frequent one, which bounds the model and makes a
-lookup one probe. The counts of the others go to the ids' overall frequencies, together with the
-Witten-Bell allowance for unseen pairs, so the shares of a class always sum to one.
+Every pair of neighbouring ids in the corpus is counted exactly, and every count is used. The pairs
+hash to a fixed number of slots, and the most frequent one of each slot is broadcast, which makes
+most lookups one probe. The others stay in a table and are looked up by a join. The Witten-Bell
+allowance for unseen pairs goes to the ids' overall frequencies, so a class's shares sum to one.
 """
 
 from collections.abc import Iterator
@@ -24,13 +24,17 @@ from lapsewise.sources.scratch import materialize
 N_SLOTS = 2_097_143
 SMOOTHING = 0.1
 
+# Multiples of this add up without rounding, so a sum does not depend on the order of its rows.
+_LOG_UNIT = 2.0**-24
+
 
 @dataclass(frozen=True)
 class ClassShares:
     """Natural log shares. An id's class is its remainder by ``n_classes``; the last id ends a text.
 
-    A pair is ``before * n_ids + id``. Those in ``pairs`` have the share ``of_pair``. Any other has
-    its id's overall share ``of_id`` of the ``rest`` that its class has left after ``before``.
+    A pair is ``before * n_ids + id``. Those in ``pairs`` have the share ``of_pair``. An unseen one
+    has its id's overall share ``of_id`` of the ``rest`` that its class has left after ``before``.
+    A seen pair's gain is how far its log share lies above that.
     """
 
     n_classes: int
@@ -40,8 +44,11 @@ class ClassShares:
     of_id: np.ndarray
     rest: np.ndarray
 
-    def log_shares(self, runs: np.ndarray) -> np.ndarray:
-        """The share of each id but the first of every row. Padding counts as the end mark."""
+    def look_up(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The share of each id but the first of every row, and the places and pairs not in a slot.
+
+        Those have the share of an unseen pair so far. Padding counts as the end mark.
+        """
         n_ids, (stored_pairs, stored_shares) = len(self.of_id), self._slots
         runs = np.minimum(runs, n_ids - 1)
         before, ids = runs[:, :-1].astype(self.pairs.dtype), runs[:, 1:].astype(self.pairs.dtype)
@@ -53,41 +60,72 @@ class ClassShares:
         before, ids = before.take(missed), ids.take(missed)
         rest = self.rest.take(before * self.n_classes + remainder(ids, self.n_classes))
         shares.put(missed, rest + self.of_id.take(ids))
-        return shares
+        return shares, missed, pairs.take(missed)
 
     @cached_property
     def _slots(self) -> tuple[np.ndarray, np.ndarray]:
         pairs = np.full(self.n_slots, len(self.of_id) ** 2, self.pairs.dtype)
-        shares, filled = np.zeros(self.n_slots, np.float32), self.pairs % self.n_slots
+        shares, filled = np.zeros(self.n_slots), self.pairs % self.n_slots
         pairs[filled], shares[filled] = self.pairs, self.of_pair
         return pairs, shares
 
 
 def count_class_shares(
     texts: DataFrame, id_type: str, n_ids: int, n_classes: int, n_slots: int = N_SLOTS
-) -> ClassShares:
+) -> tuple[ClassShares, DataFrame]:
     """Learn from a column of packed ids in which every text closes with the end mark.
 
-    At most ``n_slots`` pairs and ``n_classes + 1`` totals per id are collected. Of equally frequent
-    pairs a slot keeps the greater. With no rows, all ids of a class get equal shares.
+    Returns the shares to broadcast, and the stored ``gain`` of every ``pair`` that got no slot. At
+    most ``n_slots`` pairs and ``2 * n_classes + 1`` totals per id are collected. With no rows, all
+    ids of a class get equal shares.
     """
     pair_type = np.uint32 if n_ids < 1 << 16 else np.int64
     counts = materialize(_count_pairs(texts, id_type, n_ids, pair_type))
     pair, count = F.col("pair"), F.col("count")
-    context = floor_div(pair, n_ids) * n_classes + pair % n_ids % n_classes
-    frequency = _dense(counts.groupBy(pair % n_ids).agg(F.sum(count)), n_ids) + SMOOTHING
-    totals = _dense(counts.groupBy(context).agg(F.sum(count + 1)), n_ids * n_classes).clip(1)
-    kept = counts.groupBy(pair % n_slots).agg(F.max(F.struct(count, pair)).alias("best"))
-    seen, pairs = (column.to_numpy() for column in kept.select("best.*").toArrow().columns)
-
-    classes = np.arange(n_ids) % n_classes
-    of_id = frequency / np.bincount(classes, frequency)[classes]
+    by_context = counts.groupBy(floor_div(pair, n_ids) * n_classes + pair % n_ids % n_classes)
+    n_seen, n_kinds = _dense(by_context.agg(F.sum(count), F.count("*")), n_ids * n_classes)
+    [frequency] = _dense(counts.groupBy(pair % n_ids).agg(F.sum(count)), n_ids) + SMOOTHING
+
+    classes, allowance = np.arange(n_ids) % n_classes, n_kinds.clip(1)
+    overall = frequency / np.bincount(classes, frequency)[classes]
+    of_id, rest = _rounded_log(overall), _rounded_log(allowance / (n_seen + allowance))
+    gain = _Gain(n_classes, overall, allowance.astype(np.int32))
+
+    best = counts.groupBy(pair % n_slots).agg(F.max(F.struct(count, pair)).alias("best"))
+    seen, pairs = (column.to_numpy() for column in best.select("best.*").toArrow().columns)
     before, ids = np.divmod(pairs, n_ids)
-    contexts = before * n_classes + classes[ids]
-    rest = (totals - np.bincount(contexts, seen, len(totals))) / totals
-    of_pair = seen / totals[contexts] + rest[contexts] * of_id[ids]
-    logs = (np.log(shares).astype(np.float32) for shares in (of_pair, of_id, rest))
-    return ClassShares(n_classes, n_slots, pairs.astype(pair_type), *logs)
+    of_pair = rest[before * n_classes + classes[ids]] + of_id[ids] + gain(pairs, seen)
+    shares = ClassShares(n_classes, n_slots, pairs.astype(pair_type), of_pair, of_id, rest)
+    return shares, materialize(_gains_without_slot(counts, shares, gain))
+
+
+@dataclass(frozen=True)
+class _Gain:
+    """The gains of pairs, from each id's ``overall`` share and each context's ``allowance``."""
+
+    n_classes: int
+    overall: np.ndarray
+    allowance: np.ndarray
+
+    def __call__(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        before, ids = np.divmod(pairs, len(self.overall))
+        allowance = self.allowance[before * self.n_classes + ids % self.n_classes]
+        return _rounded_log(1 + counts / (allowance * self.overall[ids]))
+
+
+def _gains_without_slot(counts: DataFrame, shares: ClassShares, gain: _Gain) -> DataFrame:
+    holders = np.zeros(shares.n_slots, shares.pairs.dtype)
+    holders[shares.pairs % shares.n_slots] = shares.pairs
+    shared = counts.sparkSession.sparkContext.broadcast((holders, gain))
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders, gain = shared.value
+        for batch in batches:
+            pairs, seen = batch["pair"].to_numpy(), batch["count"].to_numpy()
+            lost = holders.take(pairs % len(holders)) != pairs
+            yield pa.record_batch({"pair": pairs[lost], "gain": gain(pairs[lost], seen[lost])})
+
+    return counts.mapInArrow(others, "pair long, gain double")
 
 
 def _count_pairs(texts: DataFrame, id_type: str, n_ids: int, pair_type: type) -> DataFrame:
@@ -111,5 +149,9 @@ def _count_pairs(texts: DataFrame, id_type: str, n_ids: int, pair_type: type) ->
 
 
 def _dense(sums: DataFrame, length: int) -> np.ndarray:
-    places, amounts = (column.to_numpy() for column in sums.toArrow().columns)
-    return np.bincount(places, amounts, length)
+    places, *columns = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.array([np.bincount(places, amounts, length) for amounts in columns])
+
+
+def _rounded_log(values: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(values) / _LOG_UNIT) * _LOG_UNIT

@@ -10,6 +10,7 @@ wave learns from the same weights, and their mean starts the next wave. Shares d
 alone, so the model does not depend on the size of the cluster.
 """
 
+import math
 import string
 from dataclasses import dataclass
 
@@ -19,12 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.attention import Architecture, Attention
-from lapsewise.llm.batches import as_blobs, blob_values, segment_sums, slices
+from lapsewise.llm.batches import as_blobs, as_lists, blob_values, segment_sums, slices, tally
 from lapsewise.llm.class_shares import N_SLOTS, ClassShares, count_class_shares
-from lapsewise.llm.frames import per_text, per_value, share_count
+from lapsewise.llm.frames import (
+    StoredRows,
+    as_struct,
+    per_text,
+    per_value,
+    private_name,
+    share_count,
+)
 from lapsewise.llm.shipping import ship_package
 from lapsewise.llm.subwords import Subwords
-from lapsewise.operators.joins import has_heavy_key
+from lapsewise.operators.joins import has_heavy_key, join_by_key
 
 SHARE_TOKENS = 3_000_000
 N_WAVES = 3
@@ -98,23 +106,48 @@ class Network:
 class LanguageModel:
     """A network that predicts each id's class, and the shares of the ids within their classes.
 
-    Its size is bounded by the vocabulary and the number of slots for pairs.
+    Both are broadcast, and bounded by the vocabulary and the number of slots for pairs. The pairs
+    without a slot stay in the table ``other_pairs``, which may be of any size.
     """
 
+    network: Network
+    within_class: ClassShares
+    other_pairs: DataFrame
+
+    @property
+    def scorer(self) -> "Scorer":
+        return Scorer(self.network, self.within_class)
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """The broadcast part of a model. It names the pairs whose gains are still to be added."""
+
     network: Network
     within_class: ClassShares
 
-    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The natural log probability of each target in the windows; 0 for padding."""
+    def log_probabilities(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each target's natural log probability (0 for padding), and the open places and pairs."""
         shape, padding = self.network.shape, self.network.padding
         of_class = Attention(shape, padding, self.network.parameters).log_probabilities(windows)
-        of_id = self.within_class.log_shares(windows[:, shape.overlap :])
-        return (of_class + of_id) * (windows[:, -shape.stride :] != padding)
-
-    def score(self, texts: pa.BinaryArray) -> pa.Array:
+        logs, places, pairs = self.within_class.look_up(windows[:, shape.overlap :])
+        is_real = windows[:, -shape.stride :] != padding
+        logs += of_class
+        logs *= is_real
+        is_open = is_real.take(places)
+        return logs, places[is_open], pairs[is_open]
+
+    def look_up(self, texts: pa.BinaryArray) -> pa.StructArray:
+        """Each text's natural log probability so far, and how many times it has each open pair."""
         windows, offsets = self.network.windows(texts)
-        bounds = offsets * self.network.shape.stride
-        return pa.array(segment_sums(self.log_probabilities(windows).ravel(), bounds) / np.log(10))
+        bounds, n_pairs = offsets * self.network.shape.stride, self.network.padding**2
+        logs, places, pairs = self.log_probabilities(windows)
+        rows = np.searchsorted(bounds, places, "right") - 1
+        distinct, times = tally(rows * n_pairs + pairs)
+        rows, pairs = np.divmod(distinct, n_pairs)
+        starts = np.searchsorted(rows, np.arange(len(bounds)))
+        still_open = as_lists(as_struct({"pair": pairs, "times": times}), starts)
+        return as_struct({"log": segment_sums(logs.ravel(), bounds), "open": still_open})
 
 
 def subword_ids(subwords: Subwords, text: Column | str = "text") -> Column:
@@ -159,21 +192,37 @@ def train_language_model(
     for wave in range(n_waves):
         rows = encoded.where(F.pmod(F.hash("doc_id"), F.lit(n_waves)) == wave)
         network = _after_wave(network, rows.select("ids", F.xxhash64(*key).alias("key")), n_shares)
-    within_class = count_class_shares(
+    within_class, other_pairs = count_class_shares(
         encoded.select("ids"), id_type, subwords.n_ids + 1, shape.n_classes, n_pair_slots
     )
-    return LanguageModel(network, within_class)
+    return LanguageModel(network, within_class, other_pairs)
+
 
+def score_by_language_model(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replace ``ids`` by ``score``, the log10 probability of all subwords and then the end mark.
 
-def log10_probability(encoded: DataFrame, model: LanguageModel) -> Column:
-    """The log10 probability of the ``ids`` of each row: all its subwords, then the end mark.
+    Each token is scored once, from the tokens before it in its window. Pairs that are not broadcast
+    are looked up by a join, once per row, so the score does not depend on the number of slots.
 
-    Each token is scored once, from the tokens before it in its window. Null counts as an empty
-    text. No other column or row plays a part, so repeated rows score alike. No rows give no rows.
+    Null counts as an empty text. Repeated rows all stay and score alike, and no rows give no rows.
+    Other columns stay, unless they are named ``score``.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
-    ids = _ids_or_end(model.network.end_id)
-    return per_value(lambda texts: shared.value.score(texts), "double", ids)
+    shared = encoded.sparkSession.sparkContext.broadcast(model.scorer)
+    seen, gained = private_name("seen"), private_name("gained")
+    looked_up = per_value(
+        lambda texts: shared.value.look_up(texts),
+        "log double, open array<struct<pair long, times long>>",
+        _ids_or_end(model.network.end_id),
+    )
+    stored = StoredRows(encoded.withColumn(seen, looked_up).drop("ids"))
+
+    open_pairs = stored.table.select(stored.id, F.inline(f"{seen}.open"))
+    # The gains have one row per key and are the smaller side, so hashing them beats sorting both.
+    known = join_by_key(open_pairs, model.other_pairs.hint("shuffle_hash"), ["pair"])
+    gains = known.groupBy(stored.id).agg(F.sum(F.col("times") * F.col("gain")).alias(gained))
+    score = (F.col(seen)["log"] + F.zeroifnull(gained)) / math.log(10)
+    scored = stored.table.join(gains, stored.id, "left").withColumn("score", score)
+    return scored.drop(stored.id, seen, gained)
 
 
 def _id_type(end_id: int) -> str:

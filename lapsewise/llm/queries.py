@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsewise.llm.frames import fold, with_fields
 from lapsewise.llm.jaccard_join import similar_groups
 from lapsewise.llm.language_id import identify_languages, learn_languages
-from lapsewise.llm.language_model import log10_probability, subword_ids, train_language_model
+from lapsewise.llm.language_model import score_by_language_model, subword_ids, train_language_model
 from lapsewise.llm.packing import cut_pieces, pack_pieces
 from lapsewise.llm.piece_codec import PieceCodec
 from lapsewise.llm.quality_classifier import score_quality, train_quality_classifier
@@ -116,7 +116,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     subwords = Subwords.load(vocabulary_path(WORD_VOCABULARY))
     encoded = materialize(docs.withColumn("ids", subword_ids(subwords)).drop("text"))
     model = train_language_model(encoded.where("NOT held_out"), subwords)
-    scores = encoded.select("key", log10_probability(encoded, model).alias("score"))
+    scores = score_by_language_model(encoded.select("key", "ids"), model)
     scores = materialize(scores.groupBy("key").agg(F.max("score").alias("score")))
 
     scored = join_by_key(materialize(by_counts), scores, ["key"])

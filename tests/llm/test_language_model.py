@@ -1,6 +1,6 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from lapsewise.llm import attention
 from lapsewise.llm.attention import Architecture, Attention, rough_exp
 from lapsewise.llm.batches import offsets_of
-from lapsewise.llm.class_shares import count_class_shares
-from lapsewise.llm.language_model import log10_probability, subword_ids, train_language_model
+from lapsewise.llm.class_shares import N_SLOTS, count_class_shares
+from lapsewise.llm.language_model import score_by_language_model, subword_ids, train_language_model
 from lapsewise.llm.unigram import count_words, score_by_word_counts
 from lapsewise.sources.scratch import materialize
 from tests.llm.corpus import (
@@ -40,6 +40,12 @@ def model(encode, subwords):
     return train_language_model(encode(TRAINING), subwords, share_tokens=30_000)
 
 
+def with_gains(looked_up: tuple, gains: dict[int, float]) -> np.ndarray:
+    logs, places, pairs = looked_up
+    logs.flat[places] += [gains.get(pair, 0) for pair in pairs.tolist()]
+    return logs
+
+
 @given(st.lists(st.lists(st.integers(0, 8), min_size=1, max_size=40), min_size=1))
 @settings(deadline=None)
 def test_each_id_is_a_target_once_and_follows_its_own_text(texts):
@@ -86,7 +92,8 @@ def test_probabilities_sum_to_one_and_ignore_later_ids(encode, model):
     place = 6
     variants = np.tile(window, (model.network.padding, 1))
     variants[:, SHAPE.overlap + 1 + place] = np.arange(model.network.padding)
-    log_probabilities = model.log_probabilities(variants)
+    gains = dict(model.other_pairs.collect())
+    log_probabilities = with_gains(model.scorer.log_probabilities(variants), gains)
     assert np.exp(log_probabilities[:, place]).sum() == pytest.approx(1, abs=1e-4)
     assert np.ptp(log_probabilities[:, :place], axis=0).max() < 1e-5
 
@@ -96,26 +103,54 @@ def test_shares_within_a_class_equal_those_counted_by_hand(spark, n_ids, n_slots
     draw, end = random.Random(0), n_ids - 1
     texts = [[*draw.choices(range(6), range(1, 7), k=length), end] for length in range(30)]
     packed = spark.createDataFrame(pa.table({"ids": [np.uint32(ids).tobytes() for ids in texts]}))
-    shares = count_class_shares(packed.coalesce(2), "<u4", n_ids, 2, n_slots)
+    shares, others = count_class_shares(packed.coalesce(2), "<u4", n_ids, 2, n_slots)
+    gains = dict(others.collect())
 
     pairs = Counter(pair for ids in texts for pair in zip([end, *ids], ids))
-    ascending = sorted(pairs, key=lambda pair: (pairs[pair], pair))
-    kept = {(before * n_ids + one) % n_slots: (before, one) for before, one in ascending}.values()
+    assert len(shares.pairs) <= n_slots and len(shares.pairs) + len(gains) == len(pairs)
     frequency = np.bincount(np.concatenate(texts)) + 0.1
     for before, first in product([0, 5, 7, end], [0, 1]):
         ids = np.arange(first, n_ids, 2)
         total = sum(n + 1 for pair, n in pairs.items() if (pair[0], pair[1] % 2) == (before, first))
-        own = np.array([pairs[before, one] * ((before, one) in kept) for one in ids.tolist()])
+        own = np.array([pairs[before, one] for one in ids.tolist()])
         expected = own + (max(total, 1) - own.sum()) * frequency[ids] / frequency[ids].sum()
-        found = np.exp(shares.log_shares(np.column_stack([np.full_like(ids, before), ids])))
+        runs = np.column_stack([np.full_like(ids, before), ids])
+        found = np.exp(with_gains(shares.look_up(runs), gains))
         assert np.allclose(found.ravel(), expected / max(total, 1), rtol=1e-5, atol=0)
 
 
+@pytest.mark.parametrize("n_slots", [N_SLOTS, 101, 1])
+def test_scores_use_every_pair_however_few_are_broadcast(encode, subwords, n_slots):
+    training = encode(TRAINING[-9:])
+    docs = encode([*TRAINING[-3:], *TRAINING[-3:], (7, prose(999, 50) * 3)])
+    model = train_language_model(training, subwords, n_waves=1, n_pair_slots=n_slots)
+    scored = score_by_language_model(docs.selectExpr("ids", "ids AS packed"), model)
+
+    end, n_classes = subwords.n_ids, SHAPE.n_classes
+    texts = [np.frombuffer(row.ids, "<u2").tolist() for row in training.collect()]
+    following = defaultdict(Counter)
+    for before, one in (pair for ids in texts for pair in zip([end, *ids], ids)):
+        following[before, one % n_classes][one] += 1
+    frequency = np.bincount(np.concatenate(texts)) + 0.1
+    layer = Attention(SHAPE, end + 1, model.network.parameters)
+    assert scored.count() == docs.count()
+    for packed, score in scored.collect():
+        ids = np.frombuffer(packed, "<u2").tolist()
+        of_class = layer.log_probabilities(model.network.windows(pa.array([packed]))[0])
+        expected = of_class.ravel()[: len(ids)].sum(dtype=float)
+        for before, one in zip([end, *ids], ids):
+            seen = following[before, one % n_classes]
+            overall = frequency[one] / frequency[one % n_classes :: n_classes].sum()
+            allowance = max(len(seen), 1)
+            expected += math.log((seen[one] + allowance * overall) / (seen.total() + allowance))
+        assert score == pytest.approx(expected / math.log(10), rel=1e-6)
+
+
 def test_held_out_prose_beats_its_own_scrambled_letters(encode, model):
     texts = [prose(seed, 100) for seed in range(500, 520)]
     scrambled = ["".join(random.Random(0).sample(text, len(text))) for text in texts]
     docs = encode(list(enumerate(texts + scrambled)))
-    scores = np.array(rows_of(docs.select("doc_id", log10_probability(docs, model))))[:, 1]
+    scores = np.array(rows_of(score_by_language_model(docs, model), "doc_id", "score"))[:, 1]
     assert (scores[20:] < 1.5 * scores[:20]).all()
 
 
@@ -131,11 +166,13 @@ def test_training_sees_every_token_and_ignores_partitioning(encode, model, subwo
 def test_odd_rows_score_as_they_would_alone(encode, model):
     docs = with_clashing_columns(encode(odd_rows())).withColumnRenamed("ids", "all_ids")
     docs = docs.selectExpr("*", "IF(text IS NULL, NULL, all_ids) AS ids")
-    rows = docs.select("text", "all_ids", log10_probability(docs, model)).collect()
+    scored, gains = score_by_language_model(docs, model), dict(model.other_pairs.collect())
+    rows = scored.select("text", "all_ids", "score").collect()
     assert len(rows) == len(odd_rows())
     for text, ids, score in rows:
         assert -math.inf < score < 0 and (len(ids) == 2) == (not text)
-        assert score == pytest.approx(model.score(pa.array([ids]))[0].as_py(), rel=1e-5)
+        alone = model.scorer.log_probabilities(model.network.windows(pa.array([ids]))[0])
+        assert score == pytest.approx(with_gains(alone, gains).sum() / math.log(10), rel=1e-5)
 
 
 @pytest.mark.parametrize("max_common_words", [10**6, 50, 1])
@@ -157,7 +194,7 @@ def test_word_scores_are_exact_however_few_words_are_broadcast(spark, max_common
 def test_empty_tables(encode, subwords, model):
     nothing, one = encode([]), encode([(1, "two words")])
     untrained = train_language_model(nothing, subwords)
-    assert -40 < one.select(log10_probability(one, untrained)).first()[0] < 0
-    assert rows_of(nothing.select(log10_probability(nothing, model))) == []
+    assert -40 < score_by_language_model(one, untrained).first().score < 0
+    assert rows_of(score_by_language_model(nothing, model)) == []
     assert rows_of(score_by_word_counts(one.drop("ids"), count_words(nothing))) == [(1, 3, 0, 0.0)]
     assert rows_of(score_by_word_counts(nothing, count_words(one))) == []
