@@ -2,33 +2,45 @@
 
 A word that any language knows is scored by its log frequency in each language. An unseen word is
 scored by the mean over its known 5-grams, failing those its 4-grams, and so on down to single
-letters. A language that lacks a known unit gets a fixed low frequency for it. Here a word is a
-lower-cased run of letters and combining marks.
+letters. A language that lacks a known unit gets a fixed low frequency for it, and no frequency
+counts as lower than that. Here a word is a lower-cased run of letters and combining marks.
 """
 
 import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.batches import (
     Parts,
+    as_lists,
     code_points,
     hash_strings,
     in_categories,
+    list_values,
+    owners,
     slices,
+    tally,
     window_hashes,
 )
-from lapsewise.llm.frames import as_struct, per_text, whole_text, with_fields
+from lapsewise.llm.frames import (
+    StoredRows,
+    as_struct,
+    per_text,
+    private_name,
+    whole_text,
+    with_fields,
+)
 from lapsewise.llm.shipping import ship_package
-from lapsewise.operators.joins import attach_to_groups
+from lapsewise.operators.joins import attach_to_groups, join_by_key
 from lapsewise.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -39,6 +51,15 @@ UNSEEN_LOG_FREQUENCY = -8.0
 # A level is the length of an n-gram, or 0 for whole words. They are tried in this order.
 _LEVELS = (0, 5, 4, 3, 2, 1)
 _GRADES_PER_DECADE = 100
+# Multiples of this add up without rounding, so a sum does not depend on the order of its rows.
+_GAIN_UNIT = 2.0**-28
+# Distinct words have many n-grams for their size, so they are taken in smaller slices than texts.
+_WORD_BYTES = 1 << 19
+_TEXT_EVIDENCE = (
+    "n_words long, has_letter boolean, gains array<double>, "
+    "open array<struct<word string, key long, times long>>"
+)
+_WORD_EVIDENCE = "key long, level int, n_known long, gains array<double>, open array<long>"
 
 
 @dataclass(frozen=True)
@@ -46,39 +67,73 @@ class LanguageProfiles:
     """For each level, the entries ``unit`` (a hash), ``language`` (a place) and ``gain``.
 
     The gain is how far the unit's log10 frequency in the language lies above that of an unseen one.
+    ``entries`` is broadcast, and has all of a unit's entries or none. The units that do not fit, if
+    any, are in the table ``others``, as ``level``, ``unit`` and a map ``gains`` by language name.
     """
 
     languages: list[str]
     entries: dict[int, pa.Table]
+    others: DataFrame | None = None
 
-    def predict(self, texts: pa.StringArray) -> pa.StructArray:
+    def _predict(self, texts: pa.StringArray) -> pa.StructArray:
         words = _letter_words(texts)
-        gains = np.zeros((len(texts), max(len(self.languages), 1)))
-        matches = list(self._back_off(words.distinct))
+        gains = self._text_gains(words, list(self._back_off(words.distinct, _LEVELS)))
+        return _verdicts(self.languages, gains, words.counts, _has_letter(texts))
+
+    def _look_up_words(self, texts: pa.StringArray) -> pa.StructArray:
+        """Each text's gains from broadcast words, and how many times it has each other word."""
+        words = _letter_words(texts)
+        [match] = self._back_off(words.distinct, _LEVELS[:1])
+        missed = words.where(match.n_known == 0)
+        distinct, times = tally(owners(missed.offsets) * len(missed.distinct) + missed.index)
+        rows, places = np.divmod(distinct, len(missed.distinct))
+        keys = hash_strings(missed.distinct).view(np.int64).take(places)
+        counted = as_struct({"word": missed.distinct.take(places), "key": keys, "times": times})
+        return as_struct(
+            {
+                "n_words": words.counts,
+                "has_letter": _has_letter(texts),
+                "gains": _as_rows(self._text_gains(words, [match])),
+                "open": as_lists(counted, np.searchsorted(rows, np.arange(len(texts) + 1))),
+            }
+        )
+
+    def _look_up_grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each word and level, down to the first level with a broadcast n-gram."""
+        for words in (some for batch in batches for some in slices(batch["word"], _WORD_BYTES)):
+            keys = hash_strings(words).view(np.int64)
+            for match in self._back_off(words, _LEVELS[1:]):
+                missed = match.units.where(~match.is_known)
+                sums = [match.total_gains(language) for language in range(len(self.languages))]
+                yield pa.record_batch(
+                    {
+                        "key": keys.take(match.words),
+                        "level": np.full(len(match.words), match.level, np.int32),
+                        "n_known": match.n_known,
+                        "gains": _as_rows(np.column_stack(sums)),
+                        "open": as_lists(missed.distinct.take(missed.index), missed.offsets),
+                    }
+                )
+
+    def _text_gains(self, words: Parts, matches: list["_Match"]) -> np.ndarray:
+        gains = np.zeros((len(words.counts), max(len(self.languages), 1)))
         for language in range(len(self.languages)):
             word_gains = np.zeros(len(words.distinct))
             for match in matches:
                 word_gains[match.words] += match.mean_gains(language)
             gains[:, language] = words.total(word_gains)
-        # Words of a text are not independent, so evidence counts by the root of their number.
-        evidence = gains / np.sqrt(np.maximum(words.counts, 1))[:, None]
-        share = 1 / (10 ** (evidence - evidence.max(axis=1, keepdims=True))).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        is_decided = has_letter & bool(self.languages)
-        choice = np.where(is_decided, gains.argmax(axis=1), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED]).take(choice)
-        return as_struct({"lang_pred": names, "score": share * is_decided})
-
-    def _back_off(self, words: pa.StringArray) -> Iterator["_Match"]:
+        return gains
+
+    def _back_off(self, words: pa.StringArray, levels: Sequence[int]) -> Iterator["_Match"]:
         unseen = np.arange(len(words))
-        for level in _LEVELS:
+        for level in levels:
             units, entries = _units(words.take(unseen), level), self.entries[level]
             place = pc.index_in(entries["unit"], units.distinct)
             hits = entries.append_column("place", place).filter(place.is_valid())
             is_known = np.zeros(len(units.distinct), bool)
             is_known[hits["place"].to_numpy()] = True
             n_known = units.total(is_known)
-            yield _Match(unseen, units, n_known, hits)
+            yield _Match(level, unseen, units, is_known, n_known, hits)
             unseen = unseen[n_known == 0]
 
 
@@ -86,23 +141,29 @@ class LanguageProfiles:
 class _Match:
     """The words still unseen at one level, their units there, and the entries that these hit."""
 
+    level: int
     words: np.ndarray
     units: Parts
+    is_known: np.ndarray
     n_known: np.ndarray
     hits: pa.Table
 
-    def mean_gains(self, language: int) -> np.ndarray:
+    def total_gains(self, language: int) -> np.ndarray:
         hits = self.hits.filter(pc.equal(self.hits["language"], language))
         gains = np.zeros(len(self.units.distinct))
         gains[hits["place"].to_numpy()] = hits["gain"].to_numpy()
-        return self.units.total(gains) / np.maximum(self.n_known, 1)
+        return self.units.total(gains)
+
+    def mean_gains(self, language: int) -> np.ndarray:
+        means = self.total_gains(language) / np.maximum(self.n_known, 1)
+        return np.rint(means / _GAIN_UNIT) * _GAIN_UNIT
 
 
 def learn_languages(docs: DataFrame, max_entries: int = MAX_ENTRIES) -> LanguageProfiles:
     """Count the words and n-grams of every text with a ``lang``; repeated rows count repeatedly.
 
-    The classifier keeps the at most ``max_entries`` units that are most frequent within their
-    language and level, which bounds its broadcast. Rarer words are scored by their n-grams.
+    Every entry is kept. At most ``max_entries``, those of the units that are most frequent within a
+    language and level, are broadcast. The others are looked up by joins, with the same results.
     """
     ship_package()
     labelled = docs.where(F.col("lang").isNotNull())
@@ -113,34 +174,141 @@ def learn_languages(docs: DataFrame, max_entries: int = MAX_ENTRIES) -> Language
     units = materialize(units.groupBy("lang", "level", "unit").agg(F.sum("count").alias("count")))
 
     totals = units.groupBy("lang", "level").agg(F.sum("count").alias("total"))
-    gain = F.log10(F.col("count") / F.col("total")) - UNSEEN_LOG_FREQUENCY
-    graded = attach_to_groups(units, totals, ["lang", "level"]).withColumns(
-        {"gain": gain, "grade": F.floor(gain * _GRADES_PER_DECADE)}
-    )
-    grades = sorted(graded.where("gain > 0").groupBy("grade").count().collect(), reverse=True)
-    sizes = accumulate(count for _, count in grades)
-    fitting = [grade for (grade, _), size in zip(grades, sizes) if size <= max_entries]
-    is_kept = F.col("grade") >= min(fitting, default=sys.maxsize)
-    kept = graded.where(is_kept).select("lang", "level", "unit", "gain").toArrow()
-
-    languages = kept["lang"].unique().sort()
+    gain = F.greatest(F.log10(F.col("count") / F.col("total")) - UNSEEN_LOG_FREQUENCY, F.lit(0.0))
+    common = attach_to_groups(units, totals, ["lang", "level"])
+    common, others = common.select("lang", "level", "unit", _rounded(gain).alias("gain")), None
+    if units.count() > max_entries:
+        common, others = _split_entries(common, max_entries)
+    kept = common.toArrow()
+
+    languages = units.select("lang").distinct().toArrow()["lang"].combine_chunks().sort()
     kept = kept.append_column("language", pc.index_in(kept["lang"], languages))
     entries = kept.select(["unit", "language", "gain"])
     by_level = {n: entries.filter(pc.equal(kept["level"], n)).combine_chunks() for n in _LEVELS}
-    return LanguageProfiles(languages.to_pylist(), by_level)
+    return LanguageProfiles(languages.to_pylist(), by_level, others)
 
 
-def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, profiles: LanguageProfiles, keep_text: bool = True
+) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its share from 0 to 1 among all languages. Reads ``text``.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every text if no language
     was learned. A tie goes to the language that comes first in the alphabet. All words of a long
     text count, repeated rows get equal results, and no rows give no rows. Other columns stay,
     unless they have one of the two new names.
+
+    If not all entries are broadcast, the rows are stored and joined, which costs far less without
+    ``keep_text``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(replace(profiles, others=None))
+    languages, verdict_type = profiles.languages, "lang_pred string, score double"
+    unwanted = [] if keep_text else ["text"]
+    if profiles.others is None:
+        verdict = per_text(lambda texts: shared.value._predict(texts), verdict_type)
+        return with_fields(docs, verdict).drop(*unwanted)
+
+    seen, gained = private_name("seen"), private_name("gained")
+    looked_up = per_text(lambda texts: shared.value._look_up_words(texts), _TEXT_EVIDENCE)
+    stored = StoredRows(docs.withColumn(seen, looked_up).drop(*unwanted))
+    open_words = stored.table.select(stored.id, F.inline(f"{seen}.open"))
+    known = _with_word_gains(open_words, profiles, shared)
+    sums = known.groupBy(stored.id).agg(_sum_gains(languages, F.col("times")).alias(gained))
+
+    def decide(gains: pa.Array, n_words: pa.Array, has_letter: pa.Array) -> pa.Array:
+        rows = list_values(gains)[0].reshape(-1, len(languages))
+        return _verdicts(languages, rows, n_words.to_numpy(), has_letter)
+
+    own = F.col(seen)
+    gains = F.coalesce(F.zip_with(own["gains"], gained, lambda a, b: a + b), own["gains"])
+    verdict = F.arrow_udf(decide, verdict_type).asNondeterministic()
+    joined = stored.table.join(sums, stored.id, "left")
+    decided = with_fields(joined, verdict(gains, own["n_words"], own["has_letter"]))
+    return decided.drop(stored.id, seen, gained)
+
+
+def _split_entries(entries: DataFrame, max_entries: int) -> tuple[DataFrame, DataFrame]:
+    """At most ``max_entries`` entries of the most frequent units, and the other units' gains."""
+    # Most units have one entry, so gathering them before the shuffle gains little.
+    by_unit = entries.repartition("level", "unit").groupBy("level", "unit")
+    units = by_unit.agg(
+        F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains"),
+        F.floor(F.max("gain") * _GRADES_PER_DECADE).alias("grade"),
+    )
+    units = materialize(units)
+    grades = sorted(units.groupBy("grade").agg(F.sum(F.size("gains"))).collect(), reverse=True)
+    sizes = accumulate(count for _, count in grades)
+    fitting = [grade for (grade, _), size in zip(grades, sizes) if size <= max_entries]
+    is_common = F.col("grade") >= min(fitting, default=sys.maxsize)
+    common = units.where(is_common).select("level", "unit", F.explode("gains"))
+    return common.toDF("level", "unit", "lang", "gain"), units.where(~is_common).drop("grade")
+
+
+def _with_word_gains(words: DataFrame, profiles: LanguageProfiles, shared: Broadcast) -> DataFrame:
+    """Replace ``word`` and its hash ``key`` by ``gains``: its own, or else those of its n-grams.
+
+    A word of which not even a letter is known gains nothing, and is left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-    verdict = per_text(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
-    return with_fields(docs, verdict)
+    vocabulary = profiles.others.where("level = 0").select(F.col("unit").alias("key"), "gains")
+    # The vocabulary has one row per key and is the smaller side, so hashing it beats sorting both.
+    found = join_by_key(words, vocabulary.hint("shuffle_hash"), ["key"], "left")
+    is_unseen = F.col("gains").isNull()
+    found = materialize(found.withColumn("word", F.when(is_unseen, F.col("word"))))
+    own = found.where(~is_unseen).withColumn("gains", _in_order(profiles.languages)).drop("word")
+
+    unseen = found.where(is_unseen).drop("gains")
+    by_grams = _gram_gains(unseen.select("word").distinct(), profiles, shared)
+    backed_off = join_by_key(unseen.drop("word"), by_grams, ["key"], is_costly=True)
+    return own.unionByName(backed_off).drop("key")
+
+
+def _gram_gains(words: DataFrame, profiles: LanguageProfiles, shared: Broadcast) -> DataFrame:
+    """For each word's ``key``, the mean ``gains`` of its longest known n-grams."""
+    grams = words.mapInArrow(lambda batches: shared.value._look_up_grams(batches), _WORD_EVIDENCE)
+    grams = materialize(grams)
+    open_grams = grams.select("key", "level", F.explode("open").alias("unit"))
+    joined = join_by_key(open_grams, profiles.others.where("level > 0"), ["level", "unit"])
+    joined = joined.withColumns({"n_known": F.lit(1), "gains": _in_order(profiles.languages)})
+    known = grams.where("n_known > 0").drop("open").unionByName(joined.drop("unit"))
+    # One shuffle by word serves both aggregates and the join that follows.
+    by_level = known.repartition("key").groupBy("key", "level")
+    sums = by_level.agg(
+        F.sum("n_known").alias("n_known"), _sum_gains(profiles.languages).alias("gains")
+    )
+    means = F.transform("gains", lambda total: _rounded(total / F.col("n_known")))
+    return sums.groupBy("key").agg(F.max_by(means, "level").alias("gains"))
+
+
+def _in_order(languages: list[str]) -> Column:
+    return F.array(*(F.zeroifnull(F.col("gains")[name]) for name in languages))
+
+
+def _sum_gains(languages: list[str], times: Column | int = 1) -> Column:
+    return F.array(*(F.sum(F.col("gains")[place] * times) for place in range(len(languages))))
+
+
+def _rounded(gain: Column) -> Column:
+    return F.rint(gain / _GAIN_UNIT) * _GAIN_UNIT
+
+
+def _as_rows(matrix: np.ndarray) -> pa.ListArray:
+    return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _has_letter(texts: pa.StringArray) -> pa.BooleanArray:
+    return pc.match_substring_regex(texts, r"\pL")
+
+
+def _verdicts(
+    languages: list[str], gains: np.ndarray, n_words: np.ndarray, has_letter: pa.BooleanArray
+) -> pa.StructArray:
+    # Words of a text are not independent, so evidence counts by the root of their number.
+    evidence = gains / np.sqrt(np.maximum(n_words, 1))[:, None]
+    share = 1 / (10 ** (evidence - evidence.max(axis=1, keepdims=True))).sum(axis=1)
+    is_decided = has_letter.to_numpy(zero_copy_only=False) & bool(languages)
+    choice = np.where(is_decided, gains.argmax(axis=1), len(languages))
+    names = pa.array([*languages, UNDETERMINED]).take(choice)
+    return as_struct({"lang_pred": names, "score": share * is_decided})
 
 
 @cache

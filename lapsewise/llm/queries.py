@@ -98,7 +98,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = read_documents(spark, data_dir).withColumn("held_out", fold(5) == 0)
     profiles = learn_languages(docs.where("NOT held_out"))
-    return identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_languages(docs.select("doc_id", "held_out", "text"), profiles, keep_text=False)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,20 @@ def test_short_held_out_texts_are_recognised_also_by_a_small_model(spark, max_en
     assert predicted.where("lang = lang_pred").count() >= 0.98 * len(HELD_OUT)
 
 
+@pytest.mark.parametrize("max_entries", [400, 0])
+def test_results_are_the_same_however_few_entries_are_broadcast(spark, max_entries):
+    # Made up for the test: a word that is common in one language and rare in another.
+    training = docs_of(spark, [*TRAINING, ("quux " * 50, "zz"), ("quux", "aa")], LABELLED)
+    texts = [text for text, _ in HELD_OUT + TRAINING] + ["quux", "xnx xnx", "qqq h", "привет"]
+    docs = with_clashing_columns(docs_of(spark, [*enumerate(texts), *odd_rows()]))
+    small, whole = learn_languages(training, max_entries), learn_languages(training)
+    found, expected = (identify_languages(docs, profiles) for profiles in (small, whole))
+    assert found.columns == expected.columns
+    columns = "doc_id", "text", "lang_pred", "score"
+    assert rows_of(found, *columns) == rows_of(expected, *columns)
+    assert rows_of(identify_languages(docs_of(spark, []), small)) == []
+
+
 def test_odd_rows_get_a_learned_language_unless_they_have_no_letter(spark, profiles):
     predicted = identify_languages(with_clashing_columns(docs_of(spark, odd_rows())), profiles)
     assert_extra_columns_survive(predicted, "lang_pred", "score")
