@@ -47,7 +47,7 @@ def from_nanoseconds(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.withColumns(times) if times else table
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
+def write_table(table: DataFrame, path: str, **options: str) -> DataFrame:
     """Overwrite a Parquet table, with times as UTC microseconds, and return what was written.
 
     Refuses a path that ``table`` reads from, which Spark would clear before reading it, and one
@@ -58,7 +58,7 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
         raise InputError(f"cannot overwrite {path} with rows that are read from it")
     files.require_replaceable(spark, path)
     with microsecond_times(spark):
-        table.write.mode("overwrite").parquet(path)
+        table.write.options(**options).mode("overwrite").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
+from lapsewise.sources.skipping import MAX_RANGES, can_skip_by, covering_ranges, in_ranges
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
@@ -88,15 +89,27 @@ def small_copy(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFram
 
 
 def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A step that spares a later join with ``batch`` from shuffling all of a large table.
+    """A step that spares a later join with ``batch`` from reading and shuffling a large table.
 
-    It keeps the rows with one of the batch's keys, which are broadcast. If the batch has too many
-    keys for that, it keeps all rows.
+    It keeps the rows with one of the batch's keys, which are broadcast. Ranges around the keys
+    reach the scan, so key-sorted files are read only there. If the batch has too many keys to
+    broadcast, the step keeps all rows between its least and its greatest key.
     """
-    wanted = small_copy(batch.select(*keys).distinct(), MAX_BROADCAST_KEYS)
-    if wanted is None:
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(wanted), list(keys), "left_semi").select(rows["*"])
+    wanted = batch.select(*keys).distinct()
+    values = wanted.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    is_small = values.num_rows <= MAX_BROADCAST_KEYS
+    if not is_small:
+        extremes = (F.struct(*(end(key).alias(key) for key in keys)) for end in (F.min, F.max))
+        values = batch.agg(F.array(*extremes).alias("ends")).select(F.inline("ends")).toArrow()
+
+    is_near = F.lit(True)
+    for key in filter(can_skip_by, wanted.schema):
+        numbers = values[key.name].drop_null().cast("int64").to_numpy()
+        is_near &= in_ranges(key, covering_ranges(numbers, MAX_RANGES if is_small else 1))
+    if not is_small:
+        return lambda rows: rows.where(is_near)
+    listed = F.broadcast(batch.sparkSession.createDataFrame(values, wanted.schema))
+    return lambda rows: rows.where(is_near).join(listed, list(keys), "left_semi").select(rows["*"])
 
 
 def pin(table: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 Every change goes to a new folder and becomes visible when a small manifest that names it is
 published. An upsert therefore costs what it changes, not what the table holds, and no stored file
 is ever rewritten or removed. One writer at a time may change a table.
+
+A table with keys is stored in key order, so a batch reads only the pages that hold its keys.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,8 +17,10 @@ from pyspark.sql.types import StructType
 
 from lapsewise.errors import InputError
 from lapsewise.sources import files
+from lapsewise.sources.observed import observe_write
 from lapsewise.sources.parquet import write_table
-from lapsewise.sources.scratch import key_filter
+from lapsewise.sources.scratch import MAX_BROADCAST_KEYS, key_filter
+from lapsewise.sources.skipping import SMALL_PAGES, sorted_by_key
 
 # At this many parts the changes are folded into one. They are folded into the first part, which
 # rewrites the table, only once they have grown to this share of its size.
@@ -76,8 +80,8 @@ class VersionedTable:
     def read(self, to_join: DataFrame | None = None) -> DataFrame:
         """The current rows. Later changes do not affect the returned DataFrame.
 
-        Naming the batch ``to_join`` them with lets rows of other keys be left out before anything
-        is shuffled.
+        Naming the batch ``to_join`` them with lets rows of other keys be left out, most of them
+        unread.
         """
         if not self.exists:
             raise InputError(f"no table at {self.path}")
@@ -88,7 +92,10 @@ class VersionedTable:
             return original
         changes = self._changes(narrow)
         if self.keys:
-            original = original.join(changes, self.keys, "left_anti")
+            n_changes = self._manifest.get("n_changes")
+            are_few = n_changes is not None and n_changes <= MAX_BROADCAST_KEYS
+            superseded = F.broadcast(changes.select(*self.keys)) if are_few else changes
+            original = original.join(superseded, self.keys, "left_anti")
             changes = changes.where(F.col(_DELETED).isNull()).drop(_DELETED)
         return changes.unionByName(original)
 
@@ -118,6 +125,12 @@ class VersionedTable:
         self._commit(rows, self._manifest["parts"], load, **properties)
         self._compact_if_due()
 
+    def apply(self, changes: DataFrame, **properties: Any) -> None:
+        """Upsert and delete, in one step, as a stored result of ``changes.compare_rows`` says."""
+        rows = changes.where("after IS NOT NULL").select("after.*")
+        deletions = changes.where("after IS NULL").select("before.*")
+        self.upsert(rows, deletions=deletions, **properties)
+
     def unused_folders(self) -> list[str]:
         """Superseded and half-written parts, which may be removed once no reader needs them."""
         names = set(files.list_names(self.spark, self.path)) - set(self._manifest["parts"])
@@ -170,17 +183,26 @@ class VersionedTable:
                 f"{self.path} holds {schema.simpleString()}, not {given.simpleString()}"
             )
         part = files.unique_name(f"part-{self.version + 1:010d}")
-        write_table(rows, files.join(self.path, part))
+        n_rows = self._write_part(rows, files.join(self.path, part))
+        n_earlier = self._manifest.get("n_changes") if len(kept_parts) > 1 else 0
         manifest = {
             "keys": self.keys,
             "schema": schema.jsonValue(),
             "parts": [*kept_parts, part],
+            "n_changes": n_earlier + n_rows if kept_parts and n_earlier is not None else None,
             "loads": self._manifest["loads"] | (dict([load]) if load else {}),
             "properties": {**self.properties, **properties},
         }
         files.publish_json(self.spark, manifest, self._manifest_path(self.version + 1))
         self.version, self._manifest = self.version + 1, manifest
 
+    def _write_part(self, rows: DataFrame, folder: str) -> int:
+        """Returns the number of rows."""
+        write = partial(write_table, path=folder)
+        if self.keys:
+            rows, write = sorted_by_key(rows, self.keys), partial(write, **SMALL_PAGES)
+        return observe_write(rows, write, n_rows=F.count("*"))[1]["n_rows"]
+
     def _manifest_path(self, version: int) -> str:
         return files.join(self.path, "_versions", f"{version:010d}.json")
 

@@ -15,7 +15,7 @@ from lapsewise.functions.numbers import quoted
 from lapsewise.operators.events import TIME_NAMES, latest_time, normalize_events, repair_timestamps
 from lapsewise.sources import files
 from lapsewise.sources.parquet import from_nanoseconds, microsecond_times, read_as_stored
-from lapsewise.sources.scratch import scratch_scope
+from lapsewise.sources.scratch import materialize, scratch_scope
 from lapsewise.sources.tables import first_existing
 from lapsewise.sources.versioned import Load, VersionedTable
 
@@ -139,8 +139,14 @@ def append_to_parquet(stream: DataFrame, output_dir: str, name: str, pace: Pace)
 
 def upsert_aggregate(aggregate: DataFrame, table: VersionedTable, pace: Pace) -> StreamingQuery:
     """Upsert the groups that each batch changes. A replayed batch writes the same values again."""
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        # Sorting reads the rows twice, but the state must be updated only once.
+        with scratch_scope(changed.sparkSession):
+            table.upsert(materialize(changed))
+
     writer = _writer(aggregate, table.path, "state", pace).outputMode("update")
-    return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
+    return writer.foreachBatch(upsert).start()
 
 
 def for_each_batch(

@@ -18,14 +18,25 @@ class Work:
 
     @property
     def shuffled_rows(self) -> int:
-        return sum(
-            int(metric["Value"])
-            for metric in self._stage_metrics()
-            if metric["Name"] == "internal.metrics.shuffle.write.recordsWritten"
-        )
+        return self._total("internal.metrics.shuffle.write.recordsWritten")
+
+    @property
+    def written_rows(self) -> int:
+        """Rows written to files of any kind, intermediate tables included."""
+        return self._total("internal.metrics.output.recordsWritten")
 
     def scans_of(self, table: str) -> int:
         """How many stages read rows from files whose path has ``table`` in it."""
+        return len(self._rows_by_scan(table))
+
+    def rows_read_from(self, table: str) -> int:
+        """How many rows of such files were decoded: all that Parquet's statistics did not skip."""
+        return sum(self._rows_by_scan(table))
+
+    def _total(self, name: str) -> int:
+        return sum(int(one["Value"]) for one in self._stage_metrics() if one["Name"] == name)
+
+    def _rows_by_scan(self, table: str) -> list[int]:
         counters = {
             metric["accumulatorId"]
             for event in self.events
@@ -34,7 +45,7 @@ class Work:
             for metric in node["metrics"]
             if metric["name"] == "number of output rows"
         }
-        return sum(metric["ID"] in counters for metric in self._stage_metrics())
+        return [int(one["Value"]) for one in self._stage_metrics() if one["ID"] in counters]
 
     def _stage_metrics(self) -> Iterator[dict]:
         for event in self.events:
