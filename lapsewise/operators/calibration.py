@@ -16,30 +16,42 @@ from lapsewise.functions.numbers import logistic
 from lapsewise.operators.joins import attach_to_groups
 from lapsewise.operators.metrics import usable_rows
 from lapsewise.operators.ordering import BLOCK, Blocks, with_count_below
-from lapsewise.sources.scratch import pin
+from lapsewise.sources.scratch import materialize, pin
 
 # An isotonic curve needs this many positives; with fewer, a sigmoid is the safer choice.
 ISOTONIC_MIN_POSITIVES = 200
 
+BINS_PER_OCTAVE = 128
+HISTOGRAM_STEPS = 100
 MAX_NEWTON_STEPS = 100
 NEWTON_TOLERANCE = 1e-6
 LONGEST_FIRST_STEP = 4
 MAX_BROADCAST_KNOTS = 1_000_000
 
+_NEWTON_STATE = "high_target low_target centre inverse_spread a b loss step_a step_b".split()
+
 
 def fit_sigmoid(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the ``slope`` and ``intercept`` of a logistic curve (Platt, 1999).
 
     The curve minimises cross-entropy against the targets (P + 1) / (P + 2) and 1 / (N + 2), which
-    keeps it finite even for separable scores. Each Newton step is one aggregate over all groups.
-    A fit that does not settle raises ``TrainingError``.
+    keeps it finite even for separable scores. It is found on a histogram of the scores and finished
+    by Newton steps over the rows themselves, one of which is usually enough. Groups that need more
+    are written down first, so ``scores`` is read three times at most. A fit that does not settle
+    raises ``TrainingError``.
     """
-    rows = usable_rows(scores).select(*by, "score", "label")
-    state = pin(_first_newton_step(rows, by))
-    for _ in range(MAX_NEWTON_STEPS):
-        if state.where(F.greatest(F.abs("step_a"), F.abs("step_b")) > NEWTON_TOLERANCE).isEmpty():
+    rows = usable_rows(scores).select(*by, F.col("score").cast("double"), "label")
+    state = pin(_warm_start(rows, by))
+    is_moving = F.greatest(F.abs("step_a"), F.abs("step_b")) > NEWTON_TOLERANCE
+    for n_steps in range(MAX_NEWTON_STEPS):
+        if state.where(is_moving).isEmpty():
             break
-        state = pin(_next_newton_step(attach_to_groups(rows, state, by), state.columns))
+        unsettled = attach_to_groups(rows, state, by).where(is_moving)
+        if n_steps == 1:
+            rows = materialize(unsettled.select(*rows.columns))
+            unsettled = attach_to_groups(rows, state, by)
+        stepped = _next_newton_step(unsettled, state.columns)
+        state = pin(state.where(~is_moving).unionByName(stepped))
     else:
         raise TrainingError(f"a sigmoid fit had not settled after {MAX_NEWTON_STEPS} steps")
     slope = F.expr("(a + step_a) * inverse_spread")
@@ -97,36 +109,63 @@ def apply_isotonic(scores: DataFrame, curves: DataFrame, by: Sequence[str] = ())
     return rows.withColumn("calibrated", F.when(score.isNotNull(), between)).drop("knots", "levels")
 
 
-def _first_newton_step(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The flat curve at the mean target, and the step from it, which has a closed form.
+def _score_histogram(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, label and bin, the count and the moments of the scores.
 
-    The search runs on standardised scores. ``a`` and ``b`` are the best coefficients so far, with
-    their ``loss``; the next pass tries them plus ``step_a`` and ``step_b``.
+    Bins are equally wide on a logarithmic scale, so no scan is needed to place them, and the range
+    of a double bounds their number.
     """
-    moments = rows.groupBy(*by).agg(
+    octaves = F.floor(F.log2(F.abs("score")) * BINS_PER_OCTAVE)
+    return rows.groupBy(*by, "label", F.signum("score").alias("sign"), octaves.alias("bin")).agg(
         F.count("*").alias("n"),
-        F.sum("label").alias("positives"),
-        F.avg("score").alias("centre"),
-        F.expr("IF(min(score) < max(score), stddev_pop(score), 0)").alias("spread"),
-        F.covar_pop("score", "label").alias("covariance"),
+        F.avg("score").alias("mean"),
+        F.stddev_pop("score").alias("deviation"),
+        F.min("score").alias("lowest"),
+        F.max("score").alias("highest"),
     )
-    n, positives = F.col("n"), F.col("positives")
-    high, low = (positives + 1) / (positives + 2), 1 / (n - positives + 2)
-    mean = low + (high - low) * positives / n
-    inverse_spread = F.coalesce(F.try_divide(F.lit(1.0), "spread"), F.lit(0.0))
-    step = (high - low) * F.col("covariance") * inverse_spread / (mean * (1 - mean))
-    state = {
-        "high_target": high,
-        "low_target": low,
-        "centre": F.col("centre"),
-        "inverse_spread": inverse_spread,
-        "a": F.lit(0.0),
-        "b": F.log(mean / (1 - mean)),
-        "loss": -mean * F.log(mean) - (1 - mean) * F.log1p(-mean),
-        "step_a": step,
-        "step_b": F.lit(0.0),
-    }
-    return _with_limited_step(moments.where(n > 0).withColumns(state).select(*by, *state))
+
+
+def _warm_start(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The flat curve at the mean target, and the step from it to the histogram's best curve.
+
+    Each bin stands in as two points with its mean and its deviation. The search runs on
+    standardised scores. ``a`` and ``b`` are the best coefficients so far, with their exact
+    ``loss``; the next pass tries them plus ``step_a`` and ``step_b``.
+    """
+
+    # Nested, so that it travels with the task and executors need not have this package installed.
+    def search(bins: pa.Table) -> pa.Table:
+        n, mean, deviation, label, lowest, highest = (
+            bins[name].to_numpy().astype(float)
+            for name in ("n", "mean", "deviation", "label", "lowest", "highest")
+        )
+        positives, negatives = n @ label, n @ (1 - label)
+        high, low = (positives + 1) / (positives + 2), 1 / (negatives + 2)
+        points, weight = np.append(mean - deviation, mean + deviation), np.tile(n / n.sum() / 2, 2)
+        target, centre = np.tile(np.where(label, high, low), 2), weight @ points
+        spread = np.sqrt(weight @ (points - centre) ** 2)
+        inverse_spread = 1 / spread if spread and lowest.min() < highest.max() else 0.0
+        design = np.stack([(points - centre) * inverse_spread, np.ones(len(points))])
+
+        def loss(curve: np.ndarray) -> float:
+            return weight @ (np.logaddexp(0, curve @ design) - target * (curve @ design))
+
+        best = flat = np.array([0, np.log(weight @ target) - np.log(weight @ (1 - target))])
+        for _ in range(HISTOGRAM_STEPS):
+            fitted = np.exp(-np.logaddexp(0, -best @ design))
+            curvature = design * (weight * fitted * (1 - fitted)) @ design.T
+            step = np.linalg.pinv(curvature) @ design @ (weight * (target - fitted))
+            while loss(best + step) > loss(best) * (1 + 1e-12):
+                step /= 2
+            best = best + step
+            if np.abs(step).max() < NEWTON_TOLERANCE / 100:
+                break
+        values = (high, low, centre, inverse_spread, *flat, loss(flat), *(best - flat))
+        state = {name: [float(value)] for name, value in zip(_NEWTON_STATE, values)}
+        return pa.table({name: bins[name][:1] for name in by} | state)
+
+    schema = rows.select(*by, *(F.lit(0.0).alias(name) for name in _NEWTON_STATE)).schema
+    return _score_histogram(rows, by).groupBy(*by).applyInArrow(search, schema.toNullable())
 
 
 def _next_newton_step(rows: DataFrame, state: Sequence[str]) -> DataFrame:
