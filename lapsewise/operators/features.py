@@ -20,7 +20,7 @@ from lapsewise.operators.census import LogCensus
 from lapsewise.operators.events import drop_invalid_timestamps, purchases, stored_purchases
 from lapsewise.operators.joins import join_by_key
 from lapsewise.operators.quantiles import distributions, quantile
-from lapsewise.operators.timeline import history_summary, trailing_aggregates
+from lapsewise.operators.timeline import history_summary, stored_history, trailing_aggregates
 from lapsewise.operators.windows import summarize_users, window_columns
 from lapsewise.session import in_parallel
 from lapsewise.sources.scratch import materialize
@@ -93,6 +93,7 @@ def user_features(
 
 def user_features_at(events: DataFrame, anchors: DataFrame) -> DataFrame:
     """The strict table at every distinct supplied anchor, also for users without events."""
+    events = stored_history(events, anchors)
     orders = stored_purchases(events)
     history, trailing = in_parallel(
         events.sparkSession,

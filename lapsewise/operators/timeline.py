@@ -4,8 +4,8 @@ Joining anchors to events would pair every anchor of a user with every one of th
 the anchors are placed on the user's timeline and read running aggregates, so the work grows with
 anchors plus events, and a heavy user's timeline is split over many tasks.
 
-These operators read their inputs several times. Those that need only purchases are best given
-``events.stored_purchases``, so that the log itself is read once.
+These operators read their inputs several times. They are best given ``stored_history``, or
+``events.stored_purchases`` where purchases are enough, so that the log itself is read once.
 """
 
 from collections.abc import Sequence
@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import floor_div
-from lapsewise.functions.times import DAY
+from lapsewise.functions.times import DAY, instant
 from lapsewise.operators.anchors import ANCHOR_KEY
-from lapsewise.operators.events import drop_invalid_timestamps, is_purchase, purchases
+from lapsewise.operators.events import drop_invalid_timestamps, is_purchase, latest_time, purchases
 from lapsewise.operators.joins import has_heavy_key, salted_join
 from lapsewise.operators.ordering import Measure, greatest, least, running_aggregates, tally, total
 from lapsewise.operators.windows import WINDOWS
 from lapsewise.session import in_parallel
+from lapsewise.sources.scratch import key_filter, materialize
 
 # What describes the purchases in a stretch of time: how many there are, how many have an amount,
 # the amounts' sum and their squared deviations from the mean, the dates covered, the latest time.
@@ -55,6 +56,22 @@ def around_anchors(
     )
 
 
+def stored_history(events: DataFrame, anchors: DataFrame, with_amounts: bool = True) -> DataFrame:
+    """The part of a log that the anchors look back on, written down in one scan.
+
+    Events after the last anchor are left out, and so are users without an anchor if the others are
+    few enough to list. Only purchases keep their amount.
+    """
+    of_anchored_users, last_anchor = in_parallel(
+        events.sparkSession,
+        lambda: key_filter(anchors, ["user_id"]),
+        lambda: latest_time(anchors, "as_of_ts"),
+    )
+    history = of_anchored_users(events.where(F.col("event_ts") <= instant(last_anchor)))
+    amount = F.when(is_purchase() & F.lit(with_amounts), F.col("order_value"))
+    return materialize(history.withColumn("order_value", amount))
+
+
 def history_summary(events: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per distinct anchor, the user's event count and first and last order through that moment."""
     time = F.col("event_ts")
