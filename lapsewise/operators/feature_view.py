@@ -168,6 +168,14 @@ def lookup_coverage(
     )
 
 
+def missed_anchors(
+    anchors: DataFrame, source: DataFrame, view: FeatureView = USER_STATS
+) -> DataFrame:
+    """The distinct anchors without a live snapshot, with the ``snapshot_ts`` of an expired one."""
+    missed = _newest_before(anchors, source, view).where("is_alive IS NOT TRUE")
+    return missed.select(view.key, "as_of_ts", F.col("snapshot")[view.time].alias("snapshot_ts"))
+
+
 def _newest_before(anchors: DataFrame, source: DataFrame, view: FeatureView) -> DataFrame:
     """Each distinct anchor's newest ``snapshot`` of any age, and whether it still ``is_alive``."""
     newest = greatest("snapshot", F.when(F.col(view.time).isNotNull(), view.precedence))

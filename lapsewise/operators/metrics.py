@@ -14,6 +14,7 @@ from lapsewise.operators.buckets import even_quantiles
 from lapsewise.operators.joins import attach_to_groups
 from lapsewise.operators.ordering import running_aggregates, tally, with_count_below
 from lapsewise.operators.quantiles import approx_quantiles, grouped_quantiles
+from lapsewise.sources.scratch import materialize
 
 DECISION_THRESHOLD = 0.5
 CALIBRATION_BINS = 10
@@ -123,6 +124,37 @@ def classification_report(
     return contributions.groupBy(*by, "class_name").agg(*means, F.sum("support").alias("support"))
 
 
+def threshold_sweep(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """With each distinct score as the ``threshold``, the rows flagged and how right that is.
+
+    A ratio of 0/0 is 0. ``is_best`` marks each group's greatest F1, ties going to the lowest
+    threshold. The scores are shuffled once, in blocks, so no group is sorted in a single task.
+    """
+    score = F.col("score").cast("double")
+    threshold = F.when(score == 0, 0.0).otherwise(score).alias("threshold")
+    rows = usable_rows(scores).select(*by, threshold, "label")
+    tallies = [tally("rows", F.lit(True)), tally("positives", F.col("label") == 1)]
+    counts = running_aggregates(rows, by, ["threshold"], after=tallies).selectExpr(
+        *by, "threshold", "rows + rows_after AS n_flagged", "positives + positives_after AS tp"
+    )
+    counts = materialize(counts)
+    classes = counts.groupBy(*by).agg(
+        F.max("tp").alias("positives"), F.expr("max(n_flagged - tp) AS negatives")
+    )
+    sweep = attach_to_groups(counts, classes, by).selectExpr(
+        *counts.columns,
+        "tp / n_flagged AS precision",
+        "coalesce(try_divide(tp, positives), 0) AS recall",
+        "coalesce(try_divide(n_flagged - tp, negatives), 0) AS false_positive_rate",
+        "2 * tp / (n_flagged + positives) AS f1",
+    )
+    # The lower a threshold, the more rows it flags.
+    merit = F.struct("f1", "n_flagged")
+    best = sweep.groupBy(*by).agg(F.max(merit)["n_flagged"].alias("best"))
+    is_best = F.col("n_flagged") == F.col("best")
+    return attach_to_groups(sweep, best, by).withColumn("is_best", is_best).drop("best")
+
+
 def brier_score(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The Brier score. Scores that are no probabilities are counted and left out, not clipped."""
     return (

@@ -70,3 +70,21 @@ def test_the_estimated_auc_query_stays_close_on_odd_scores(spark, odd_dir):
     exact = run_sql(ROC_AUC, odd_dir).sort_by("model_name").to_pylist()
     estimated = rows_of(approx_roc_auc(spark, odd_dir))
     assert estimated == [pytest.approx(tuple(row.values()), abs=0.002) for row in exact]
+
+
+def test_the_sweep_merges_ties_and_zeros_and_prefers_the_lowest_best_threshold(spark):
+    rows = [("a", 2.0, 1), ("a", 0.5, 0), ("a", 0.0, 0), ("a", -0.0, 1), ("a", 9.0, None)]
+    rows += [("a", NAN, 1), ("b", 0.1, 0), ("b", -0.0, 0), ("c", 0.3, 1)]
+    scores = table(spark, "model string, score double, label long", rows)
+    sweep = rows_of(metrics.threshold_sweep(scores, ["model"]))
+    assert sweep == [
+        ("a", 0.0, 4, 2, 0.5, 1.0, 1.0, 2 / 3, True),
+        ("a", 0.5, 2, 1, 0.5, 0.5, 0.5, 0.5, False),
+        ("a", 2.0, 1, 1, 1.0, 0.5, 0.0, 2 / 3, False),
+        ("b", 0.0, 2, 0, 0.0, 0.0, 1.0, 0.0, True),
+        ("b", 0.1, 1, 0, 0.0, 0.0, 0.5, 0.0, False),
+        ("c", 0.3, 1, 1, 1.0, 1.0, 0.0, 1.0, True),
+    ]
+    assert "-0.0" not in str(sweep)
+    assert metrics.threshold_sweep(scores).where("is_best").count() == 1
+    assert metrics.threshold_sweep(scores.limit(0)).isEmpty()
