@@ -6,7 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,7 @@ from lapsewise.models.boosting import Boosting
 from lapsewise.operators.anchors import PENULTIMATE
 from lapsewise.operators.feature_view import USER_STATS
 from lapsewise.operators.labels import CHURN_HORIZON_DAYS
+from lapsewise.operators.metrics import threshold_sweep
 from lapsewise.operators.profiling import STRICT_LIMITS, SparsityLimits
 from lapsewise.plans import (
     audits,
@@ -26,12 +27,15 @@ from lapsewise.plans import (
     features,
     models,
     monitoring,
+    outcomes,
+    serving,
     training_sets,
 )
 from lapsewise.plans.incremental import IncrementalFeatures
 from lapsewise.plans.result import JobResult
 from lapsewise.queries.labels import orders_churn_entry
 from lapsewise.session import create_session
+from lapsewise.sources.reports import local_table
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import Load
 from lapsewise.streaming.alerts import maintain_lapse_alerts
@@ -57,6 +61,7 @@ PATH_HELP = {
     "examples": "a table with one labelled row per user",
     "export": "an exported feature file",
     "snapshots": "the feature view's source",
+    "serving": "the folder of a serving table",
     "scores": "the log of served scores",
     "model": "the folder of a saved model",
     "out": "the folder to write to",
@@ -196,11 +201,22 @@ def _add_feature_store_commands(add: AddCommand) -> None:
     command.add_argument("--end", type=datetime.fromisoformat)
     _add_view_time(command)
 
+    summary = "load the serving table from where the last catch-up ended"
+    command = add("catch-up", summary, "snapshots out", _catch_up)
+    command.add_argument("--end", type=datetime.fromisoformat, help="(default: now)")
+    command.add_argument("--late-days", type=float, default=0, help="how much further to look back")
+    _add_view_time(command)
+
+    command = add("lookup", "show what is served for some users", "serving", _look_up, show=1000)
+    command.add_argument("--users", nargs="+", type=int, required=True)
+    command.add_argument("--now", type=datetime.fromisoformat, help="the time to judge expiry by")
+    _add_view_time(command)
+
     add(
         "serve-from-log",
         "publish monthly snapshots of the log and serve them to entity rows",
         "events anchors out",
-        lambda spark, a: feature_store.serve_features_from_log(spark, a.events, a.anchors, a.out),
+        lambda spark, a: serving.serve_features_from_log(spark, a.events, a.anchors, a.out),
     )
 
     add(
@@ -210,6 +226,13 @@ def _add_feature_store_commands(add: AddCommand) -> None:
         lambda spark, a: backfill.backfill_monthly_snapshots(spark, a.events, a.out, a.months),
     ).add_argument("--months", nargs="+", type=date.fromisoformat, help="rebuild only these")
 
+    add(
+        "refresh-snapshots",
+        "rewrite the monthly snapshots that changes in the log bear on",
+        "events out",
+        lambda spark, a: backfill.refresh_monthly_snapshots(spark, a.events, a.out),
+    )
+
 
 def _add_model_commands(add: AddCommand) -> None:
     def add_training(name: str, summary: str, paths: str, job: Job, defaults: Boosting):
@@ -270,6 +293,16 @@ def _add_model_commands(add: AddCommand) -> None:
         training.CLASSIFIER_BOOSTING,
     )
 
+    add_training(
+        "score-from-view",
+        "learn from the feature view's past values, then score the users that it serves",
+        "anchors snapshots events out",
+        lambda spark, a: end_to_end.score_from_feature_view(
+            spark, a.anchors, a.snapshots, a.events, a.out, _trees(a)
+        ),
+        training.CLASSIFIER_BOOSTING,
+    )
+
     add(
         "score",
         "score a table with a saved model",
@@ -313,11 +346,31 @@ def _add_monitoring_commands(add: AddCommand) -> None:
     )
     _add_view_time(command)
 
+    command = add(
+        "miss-causes",
+        "tell why the feature view has nothing for some anchors",
+        "anchors snapshots events out",
+        lambda spark, a: audits.feature_view_miss_causes(
+            spark, a.anchors, a.snapshots, a.events, a.out, a.view
+        ),
+    )
+    _add_view_time(command)
+
+    add(
+        "late-arrivals",
+        "find anchors whose windows count purchases that had not yet arrived",
+        "anchors events out",
+        lambda spark, a: audits.late_arrival_leak_audit(spark, a.anchors, a.events, a.out),
+        show=1000,
+    )
+
+    add("thresholds", "show each model's cutoff with the best F1", "scores", _thresholds, show=100)
+
     add(
         "settle",
         "fill in the outcomes of served scores, in a copy of their log",
         "scores events out",
-        lambda spark, a: monitoring.settle_score_outcomes(spark, a.scores, a.events, a.out),
+        lambda spark, a: outcomes.settle_score_outcomes(spark, a.scores, a.events, a.out),
     )
 
     add(
@@ -378,9 +431,26 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> JobResult:
 
 
 def _materialize(spark: SparkSession, args: argparse.Namespace) -> JobResult:
-    table = feature_store.ServingTable(spark, args.out, args.view)
-    table.materialize(read_table(spark, args.snapshots), args.start, args.end)
-    return JobResult(table.read())
+    table = serving.ServingTable(spark, args.out, args.view)
+    changed = table.materialize(read_table(spark, args.snapshots), args.start, args.end)
+    return JobResult(table.read(), {"n_changed": changed.count()})
+
+
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    table, end = serving.ServingTable(spark, args.out, args.view), args.end or datetime.now(UTC)
+    changed = table.catch_up(read_table(spark, args.snapshots), end, args.late_days)
+    return JobResult(changed, {"n_changed": changed.count()})
+
+
+def _look_up(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    users = local_table(spark, [{"user_id": user} for user in args.users], "user_id long")
+    table = serving.ServingTable(spark, args.serving, args.view)
+    return JobResult(table.look_up(users, args.now or datetime.now(UTC)))
+
+
+def _thresholds(spark: SparkSession, args: argparse.Namespace) -> JobResult:
+    sweep = threshold_sweep(monitoring.read_scores(spark, args.scores), monitoring.BY_MODEL)
+    return JobResult(sweep.where("is_best").drop("is_best"))
 
 
 def _calibrate(spark: SparkSession, args: argparse.Namespace) -> JobResult:

@@ -86,13 +86,19 @@ def train_baseline(
 
 
 def train_classifier(
-    train: DataFrame, features: Sequence[str], boosting: Boosting = CLASSIFIER_BOOSTING
+    train: DataFrame,
+    features: Sequence[str] | Preparation,
+    boosting: Boosting = CLASSIFIER_BOOSTING,
 ) -> ChurnModel:
-    """Fit all trees on zero-filled, unscaled features. Fails if the rows have one class."""
+    """Fit all trees on the features, zero-filled and unscaled unless they come prepared.
+
+    Fails if the rows have one class.
+    """
     counts = ClassCounts.of(train)
     counts.require_both("the training rows")
-    preparation = Preparation.fit(train, features)
-    trees = fit_trees(train, preparation, boosting.relaxed_for(counts, len(features)))
+    is_prepared = isinstance(features, Preparation)
+    preparation = features if is_prepared else Preparation.fit(train, features)
+    trees = fit_trees(train, preparation, boosting.relaxed_for(counts, len(preparation.names)))
     return ChurnModel(preparation, [Member(trees)])
 
 

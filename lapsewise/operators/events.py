@@ -1,6 +1,7 @@
 """The standard event log: ``user_id``, ``event_ts``, ``is_purchase`` and ``order_value``."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from lapsewise.functions.features import flag
 from lapsewise.functions.numbers import number
 from lapsewise.functions.times import to_utc
 from lapsewise.operators.columns import first_present, require_columns, with_computed_once
+from lapsewise.sources.observed import observe_write
 from lapsewise.sources.scratch import materialize
 
 EVENT_COLUMNS = ("user_id", "event_ts", "is_purchase", "order_value")
@@ -18,8 +20,10 @@ EVENT_COLUMNS = ("user_id", "event_ts", "is_purchase", "order_value")
 TIME_NAMES = ("event_ts", "ts")
 
 
-def normalize_events(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
-    """Bring a raw log into the standard form, keeping every row.
+def normalize_events(
+    raw: DataFrame, time_pattern: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Bring a raw log into the standard form, keeping every row and the columns in ``keep``.
 
     Times become UTC timestamps, or null if they cannot be read. NaN amounts become null. A missing
     purchase flag is inferred from the amount. A null ``user_id`` fails the job that meets it.
@@ -31,7 +35,7 @@ def normalize_events(raw: DataFrame, time_pattern: str | None = None) -> DataFra
     amount = number("order_value") if "order_value" in raw.columns else F.lit(None).cast("double")
     timed = _with_utc_time(raw, "event_ts", first_present(raw, TIME_NAMES), time_pattern)
     typed = timed.withColumns({"user_id": user, "order_value": amount})
-    return infer_purchases(typed).select(*EVENT_COLUMNS)
+    return infer_purchases(typed).select(*EVENT_COLUMNS, *keep)
 
 
 def unreadable_rows(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
@@ -88,8 +92,14 @@ def drop_invalid_timestamps(table: DataFrame, time: str = "event_ts") -> DataFra
     return table.where(F.col(time).isNotNull())
 
 
-def count_invalid_timestamps(table: DataFrame, time: str = "event_ts") -> int:
-    return table.where(F.col(time).isNull()).count()
+def stored_timed_rows(table: DataFrame, time: str = "event_ts") -> tuple[DataFrame, int]:
+    """The rows that have a time, written down once, and how many others that same pass dropped."""
+    stored, figures = observe_write(
+        table,
+        lambda rows: materialize(drop_invalid_timestamps(rows, time)),
+        n_dropped=F.count_if(F.col(time).isNull()),
+    )
+    return stored, figures["n_dropped"]
 
 
 def is_purchase() -> Column:
@@ -109,6 +119,34 @@ def stored_purchases(events: DataFrame, with_amounts: bool = True) -> DataFrame:
     return materialize(purchases(events))
 
 
+@dataclass(frozen=True)
+class LogExtract:
+    """A log's stored purchases, and what the one pass that stored them saw of all its events.
+
+    ``end`` is the latest event time in epoch microseconds; None if no event has a time.
+    """
+
+    purchases: DataFrame
+    n_events: int
+    n_untimed: int
+    n_purchases: int
+    end: int | None
+
+    @classmethod
+    def take(cls, events: DataFrame, with_amounts: bool = True) -> "LogExtract":
+        # No column is pruned below an observation, so unwanted amounts are left out above it.
+        needed = events.select(*EVENT_COLUMNS).drop(*([] if with_amounts else ["order_value"]))
+        stored, figures = observe_write(
+            needed,
+            lambda rows: stored_purchases(rows, with_amounts),
+            n_events=F.count("*"),
+            n_untimed=F.count_if(F.isnull("event_ts")),
+            n_purchases=F.count_if(is_purchase() & F.isnotnull("event_ts")),
+            end=F.unix_micros(F.max("event_ts")),
+        )
+        return cls(stored, **figures)
+
+
 def latest_time(table: DataFrame, time: str = "event_ts") -> int | None:
     """The latest time in a table, in epoch microseconds: how far a log has been observed."""
     return table.agg(F.unix_micros(F.max(time))).first()[0]

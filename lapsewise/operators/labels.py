@@ -26,9 +26,9 @@ def next_purchase(events: DataFrame, anchors: DataFrame) -> DataFrame:
     return found.toDF(*ANCHOR_KEY, "next_purchase_ts")
 
 
-def returned_within(horizon_days: int) -> Column:
+def returned_within(horizon_days: int, anchor: str = "as_of_ts") -> Column:
     """Whether ``next_purchase_ts`` lies within the horizon, its last instant included."""
-    in_time = F.col("next_purchase_ts") <= add_days("as_of_ts", horizon_days)
+    in_time = F.col("next_purchase_ts") <= add_days(anchor, horizon_days)
     return F.coalesce(in_time, F.lit(False))
 
 
@@ -65,10 +65,12 @@ def labelled_users(
     )
 
 
-def known_label(observed_until: int | None, horizon_days: int = CHURN_HORIZON_DAYS) -> Column:
+def known_label(
+    observed_until: int | None, horizon_days: int = CHURN_HORIZON_DAYS, anchor: str = "as_of_ts"
+) -> Column:
     """The label as far as a log that ends at ``observed_until`` can tell; null while it is open."""
-    has_elapsed = add_days("as_of_ts", horizon_days) <= instant(observed_until)
-    return F.when(returned_within(horizon_days), 0).when(has_elapsed, 1).cast("long")
+    has_elapsed = add_days(anchor, horizon_days) <= instant(observed_until)
+    return F.when(returned_within(horizon_days, anchor), 0).when(has_elapsed, 1).cast("long")
 
 
 def censoring_report(

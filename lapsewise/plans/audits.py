@@ -1,22 +1,36 @@
-"""Jobs that look for what is wrong with features, labels or a saved model. They change nothing."""
+"""Jobs that look for what is wrong with features, labels or a saved model. They change no input."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.models.churn_model import ChurnModel
+from lapsewise.operators import availability
+from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.columns import join_per_column, numeric_columns
 from lapsewise.operators.drift import feature_drift, serving_skew
+from lapsewise.operators.events import (
+    drop_invalid_timestamps,
+    is_purchase,
+    normalize_events,
+    repair_timestamps,
+    stored_purchases,
+)
 from lapsewise.operators.feature_view import USER_STATS, FeatureView
 from lapsewise.operators.leakage import label_correlations, rank_correlations
 from lapsewise.operators.metrics import SCORE_QUANTILES, roc_auc, score_distribution
 from lapsewise.operators.profiling import exact_column_profile
 from lapsewise.operators.selection import listed_features, with_standard_label
-from lapsewise.plans.events import read_events
+from lapsewise.operators.windows import window_columns
+from lapsewise.plans.events import read_anchors, read_events
 from lapsewise.plans.models import EXAMPLE_TIME, read_feature_list, split_examples
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
+from lapsewise.sources import files
+from lapsewise.sources.observed import observe_write
+from lapsewise.sources.parquet import write_table
 from lapsewise.sources.reports import local_table
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table
@@ -101,3 +115,51 @@ def training_serving_skew(
     """Recompute every published snapshot from the event log and compare, month by month."""
     snapshots, events = read_table(spark, snapshots_path), read_events(spark, events_path)
     return JobResult(serving_skew(snapshots, events, view))
+
+
+def feature_view_miss_causes(
+    spark: SparkSession,
+    anchors_path: str,
+    snapshots_path: str,
+    events_path: str,
+    output_dir: str,
+    view: FeatureView = USER_STATS,
+) -> JobResult:
+    """Write ``missed_anchors``, each with the cause that the log shows, and count them by cause."""
+    anchors, source = read_anchors(spark, anchors_path), read_table(spark, snapshots_path)
+    view.check(source)
+    orders = stored_purchases(read_events(spark, events_path), with_amounts=False)
+    table, report = observe_write(
+        availability.miss_causes(anchors, source, orders, view),
+        partial(write_table, path=files.join(output_dir, "missed_anchors")),
+        **{cause: F.count_if(F.col("cause") == cause) for cause in availability.MISS_CAUSES},
+    )
+    logger.info("anchors that view %s misses: %s", view.name, report)
+    return JobResult(table, report)
+
+
+def late_arrival_leak_audit(
+    spark: SparkSession, anchors_path: str, events_path: str, output_dir: str
+) -> JobResult:
+    """Per month and window, the purchases that features count although they arrived too late.
+
+    Features rebuilt from the full log then know more than could be known at their anchor. Such
+    anchors are written to ``leaking_anchors`` and reported with a warning; the job does not fail.
+    """
+    raw = read_table(spark, events_path, ["user_id", "received_ts"])
+    events = normalize_events(repair_timestamps(raw, ["received_ts"]), keep=["received_ts"])
+    orders = drop_invalid_timestamps(events).where(is_purchase())
+    orders = materialize(orders.select("user_id", "event_ts", "received_ts"))
+    per_anchor = materialize(availability.late_orders(orders, read_anchors(spark, anchors_path)))
+
+    late = window_columns("num_late")
+    is_leaking = F.greatest(*late) > 0
+    _, report = observe_write(
+        per_anchor.select(*ANCHOR_KEY, *late),
+        lambda rows: write_table(rows.where(is_leaking), files.join(output_dir, "leaking_anchors")),
+        n_anchors=F.count("*"),
+        n_anchors_leaking=F.count_if(is_leaking),
+    )
+    if report["n_anchors_leaking"]:
+        logger.warning("windows count purchases that had not arrived at their anchor: %s", report)
+    return JobResult(availability.late_orders_by_month(per_anchor), report)

@@ -1,40 +1,75 @@
 """Backfilling the feature view's source with monthly snapshots made from the event log."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.functions.times import DAY, add_days, instant, utc_midnight, utc_month
-from lapsewise.operators.events import latest_time, purchases
+from lapsewise.functions.times import DAY, add_days, epoch_day, instant, utc_midnight, utc_month
+from lapsewise.operators.changes import hash_total
+from lapsewise.operators.events import LogExtract, purchases
 from lapsewise.operators.feature_view import USER_STATS
 from lapsewise.operators.joins import attach_to_groups
 from lapsewise.operators.quantiles import grouped_quantiles
 from lapsewise.plans.events import read_events
 from lapsewise.plans.result import JobResult
-from lapsewise.sources import files
-from lapsewise.sources.parquet import microsecond_times, write_table
-from lapsewise.sources.reports import local_table
+from lapsewise.sources.monthly import MONTHS_PER_WRITE, NO_INPUT, MonthlyTable
 from lapsewise.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 # The feature view over the backfilled snapshots.
 MONTHLY_USER_STATS = USER_STATS.timed_by("snapshot_ts")
 
 # A user counts as a recent buyer for as long as the view would serve a snapshot.
 BUYER_DAYS = USER_STATS.ttl_days
 
-MONTHS_PER_WRITE = 24
 SNAPSHOT_SCHEMA = (
     "user_id long, snapshot_ts timestamp, orders_30d double, avg_order_value double,"
     " last_order_ts timestamp"
 )
 
 
+class MonthlySnapshots:
+    """Snapshots of the event log, in one folder ``month=YYYY-MM-01`` for each month that it covers.
+
+    Each month is recorded with a digest of the purchases that it was made from. Both kinds of run
+    read the log once and, after a stop, resume at the first unfinished month.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, months_per_write: int = MONTHS_PER_WRITE):
+        self.table = MonthlyTable(spark, path, SNAPSHOT_SCHEMA)
+        self._months_per_write = months_per_write
+
+    def backfill(self, events: DataFrame, months: Sequence[date] | None = None) -> list[str]:
+        """Add the missing months, or rebuild exactly the named ones. Returns those written.
+
+        Other finished months stay as they are, also if the log no longer reaches back to them.
+        """
+        log = LogExtract.take(events)
+        digests = month_digests(log)
+        if months is None:
+            pending = digests.keys() - self.table.digests.keys()
+        else:
+            pending = {str(month.replace(day=1)) for month in months}
+        return self._write(log, {month: digests.get(month, NO_INPUT) for month in pending})
+
+    def refresh(self, events: DataFrame) -> list[str]:
+        """Make all months what a fresh backfill of this log gives. Returns those written.
+
+        A purchase that was added, corrected or withdrawn costs the four months at most that it
+        bears on. Other kinds of event, and a log that was only moved to other files, cost none.
+        """
+        log = LogExtract.take(events)
+        return self._write(log, self.table.outdated(month_digests(log)))
+
+    def _write(self, log: LogExtract, digests: dict[str, str]) -> list[str]:
+        def build(months: Sequence[str]) -> DataFrame:
+            starts = list(map(date.fromisoformat, months))
+            return monthly_snapshots(log.purchases, instant(log.end), starts)
+
+        return self.table.write(digests, build, self._months_per_write)
+
+
 def backfill_monthly_snapshots(
     spark: SparkSession,
     events_path: str,
@@ -42,44 +77,33 @@ def backfill_monthly_snapshots(
     months: Sequence[date] | None = None,
     months_per_write: int = MONTHS_PER_WRITE,
 ) -> JobResult:
-    """Write one folder ``month=YYYY-MM-01`` of snapshots per month that the log covers.
+    """Add the missing months to ``MonthlySnapshots``, or rebuild the named ``months``."""
+    snapshots = MonthlySnapshots(spark, snapshots_path, months_per_write)
+    written = snapshots.backfill(read_events(spark, events_path), months)
+    return JobResult(snapshots.table.read(), {"months_written": written})
+
+
+def refresh_monthly_snapshots(
+    spark: SparkSession, events_path: str, snapshots_path: str
+) -> JobResult:
+    """Rewrite the months of ``MonthlySnapshots`` that the log's changes bear on."""
+    snapshots = MonthlySnapshots(spark, snapshots_path)
+    written = snapshots.refresh(read_events(spark, events_path))
+    return JobResult(snapshots.table.read(), {"months_written": written})
+
+
+def month_digests(log: LogExtract) -> dict[str, str]:
+    """For each month with a purchase in its reach, a digest of those purchases.
 
-    Finished months are recorded, so that a later run, also after a stop, only adds the others.
-    Naming ``months`` rebuilds exactly those, for instance after late events.
+    The purchases of a day reach the same months, but for those at midnight sharp. So their hashes
+    are summed first, and only the sums are repeated for each month.
     """
-    events = read_events(spark, events_path)
-    log_end = instant(latest_time(events))
-    progress_dir = files.join(snapshots_path, "_finished")
-    records = [name for name in files.list_names(spark, progress_dir) if name.endswith(".json")]
-    finished = {
-        date.fromisoformat(month)
-        for name in records
-        for month in files.read_json(spark, files.join(progress_dir, name))
-    }
-    if months is None:
-        months = _covered_months(events, log_end) - finished
-    pending = sorted({month.replace(day=1) for month in months})
-
-    def folder(month: date) -> str:
-        return files.join(snapshots_path, f"month={month}")
-
-    for month in pending:
-        files.require_replaceable(spark, folder(month))
-    for batch in batched(pending, months_per_write):
-        snapshots = monthly_snapshots(events, log_end, batch)
-        with microsecond_times(spark):
-            writer = snapshots.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(str(snapshots_path), mode="overwrite", partitionBy="month")
-        # A dynamic overwrite passes over a month without rows, which could leave a stale folder.
-        for month in set(batch) - _months_of(snapshots):
-            write_table(local_table(spark, [], SNAPSHOT_SCHEMA), folder(month))
-        record = files.join(progress_dir, files.unique_name("months") + ".json")
-        files.publish_json(spark, [str(month) for month in batch], record)
-        finished.update(batch)
-        logger.info("backfilled %d month(s) through %s", len(batch), batch[-1])
-
-    table = spark.read.schema(SNAPSHOT_SCHEMA).parquet(*map(folder, sorted(finished)))
-    return JobResult(table, {"months_written": [str(month) for month in pending]})
+    orders = log.purchases.select("user_id", "event_ts", "order_value")
+    days = orders.groupBy(epoch_day("event_ts"), F.unix_micros("event_ts") % DAY == 0).agg(
+        F.min("event_ts").alias("event_ts"), hash_total(orders).alias("hashes")
+    )
+    months = _with_months(days, instant(log.end)).groupBy(F.col("month").cast("string"))
+    return dict(months.agg(F.sum("hashes").cast("string")).collect())
 
 
 def monthly_snapshots(events: DataFrame, log_end: Column, months: Sequence[date]) -> DataFrame:
@@ -112,17 +136,6 @@ def monthly_snapshots(events: DataFrame, log_end: Column, months: Sequence[date]
     )
 
 
-def _covered_months(events: DataFrame, log_end: Column) -> set[date]:
-    """The months with a snapshot. A month's first and last purchase reach as far as any other."""
-    extremes = F.array(F.min("event_ts"), F.max("event_ts")).alias("extremes")
-    by_month = purchases(events).groupBy(utc_month("event_ts")).agg(extremes)
-    return _months_of(_with_months(by_month.selectExpr("explode(extremes) AS event_ts"), log_end))
-
-
-def _months_of(rows: DataFrame) -> set[date]:
-    return {row.month for row in rows.select("month").distinct().collect()}
-
-
 def _with_months(orders: DataFrame, log_end: Column) -> DataFrame:
     """Repeat each purchase for the month starts, four at most, that lie within its lifetime."""
     reach = F.least(add_days("event_ts", BUYER_DAYS), log_end)

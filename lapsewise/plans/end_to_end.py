@@ -5,13 +5,19 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.functions.features import recency_days
+from lapsewise.functions.times import instant
 from lapsewise.models import training
 from lapsewise.models.boosting import Boosting
 from lapsewise.models.churn_model import ChurnModel
+from lapsewise.models.preparation import Preparation, PreparedFeature
 from lapsewise.operators.anchors import ANCHOR_KEY, LAST, PENULTIMATE
+from lapsewise.operators.events import latest_time
+from lapsewise.operators.feature_view import USER_STATS
+from lapsewise.operators.metrics import roc_auc
 from lapsewise.plans.features import build_feature_table
 from lapsewise.plans.models import (
     CALIBRATED_MODEL,
@@ -21,15 +27,33 @@ from lapsewise.plans.models import (
     train_baseline_model,
 )
 from lapsewise.plans.result import JobResult
-from lapsewise.plans.training_sets import TRAINING_FEATURES, TRAINING_SET, build_training_dataset
+from lapsewise.plans.serving import ServingTable
+from lapsewise.plans.training_sets import (
+    TRAINING_FEATURES,
+    TRAINING_SET,
+    build_feature_view_training_set,
+    build_training_dataset,
+)
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
+from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import first_existing, read_table
 
 logger = logging.getLogger(__name__)
 
 PROBABILITIES = "churn_probabilities"
+CURRENT_SCORES = "current_scores"
+VIEW_MODEL = "view_model"
+
+# The inputs of the model that learns from the feature view, and what it reads for a missing value.
+VIEW_INPUTS = Preparation(
+    (
+        PreparedFeature("orders_30d", fill=0.0),
+        PreparedFeature("avg_order_value", fill=0.0),
+        PreparedFeature("recency_days", fill=9999.0),
+    )
+)
 
 
 def churn_end_to_end(
@@ -111,10 +135,51 @@ def score_current_users(
     scores = model.score(current.table).select(
         *ANCHOR_KEY, "num_orders_90d", F.col("score").alias("churn_probability"), "predicted"
     )
-    written = write_table(scores, files.join(output_dir, "current_scores"))
+    written = write_table(scores, files.join(output_dir, CURRENT_SCORES))
     return JobResult(written, {"features": model.features})
 
 
+def score_from_feature_view(
+    spark: SparkSession,
+    anchors_path: str,
+    snapshots_path: str,
+    events_path: str,
+    output_dir: str,
+    boosting: Boosting = training.CLASSIFIER_BOOSTING,
+) -> JobResult:
+    """Learn from the view's point-in-time values, then score users from its serving table.
+
+    Training and serving thus read the same stored features. Writes ``view_model``, the table
+    ``serving`` and ``current_scores``: every user whose snapshot is alive at the time of the newest
+    one. Returns those rows, as split ``serve``, together with the scored validation rows.
+    """
+    inputs = anchors_path, snapshots_path, events_path
+    serving = ServingTable(spark, files.join(output_dir, "serving"))
+    model_path = files.join(output_dir, VIEW_MODEL)
+    examples = build_feature_view_training_set(spark, *inputs, output_dir).table
+    train = examples.where("split = 'train'").withColumn("recency_days", recency_days())
+    training.train_classifier(train, VIEW_INPUTS, boosting).save(spark, model_path)
+    saved = ChurnModel.load(spark, model_path)
+
+    def scored(rows: DataFrame) -> DataFrame:
+        probability = F.col("score").alias("churn_probability")
+        rows = saved.score(rows.withColumn("recency_days", recency_days()))
+        return rows.select("split", *ANCHOR_KEY, *saved.features, "label", probability, "predicted")
+
+    valid = materialize(scored(examples.where("split = 'valid'")))
+    ranking = roc_auc(valid.withColumnRenamed("churn_probability", "score")).first()
+    report = {"features": saved.features, "validation_auc": ranking.auc}
+    logger.info("trained on view %s: %s", USER_STATS.name, report)
+
+    serving.restate(read_table(spark, snapshots_path))
+    now = instant(latest_time(serving.read(), USER_STATS.time))
+    unknown = F.lit(None).cast("long")
+    alive = serving.read_with_expiry().where("NOT expired")
+    alive = alive.withColumns({"split": F.lit("serve"), "as_of_ts": now, "label": unknown})
+    current = write_table(scored(alive), files.join(output_dir, CURRENT_SCORES))
+    return JobResult(valid.unionByName(current), report)
+
+
 def run_stages(
     spark: SparkSession,
     stages: Mapping[str, Callable[[], Any]],

@@ -2,25 +2,27 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.operators.events import (
-    count_invalid_timestamps,
     drop_invalid_timestamps,
     events_by_rule,
     lifetime_rollup,
     normalize_events,
     repair_timestamps,
+    stored_timed_rows,
     unreadable_rows,
 )
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
+from lapsewise.sources.observed import observe_write
 from lapsewise.sources.parquet import write_table
+from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -36,28 +38,34 @@ def read_anchors(spark: SparkSession, path: str) -> DataFrame:
     return repair_timestamps(read_table(spark, path, ["user_id", "as_of_ts"]), ["as_of_ts"])
 
 
-def report_untimed(table: DataFrame, source: str, time: str = "event_ts") -> int:
-    """Count and log the rows that a job leaves out for lack of a time."""
-    untimed = count_invalid_timestamps(table, time)
-    logger.info("%s: leaving out %d row(s) without %s", source, untimed, time)
-    return untimed
+def log_untimed(source: str, n_untimed: int, time: str = "event_ts") -> None:
+    logger.info("%s: leaving out %d row(s) without %s", source, n_untimed, time)
 
 
 def combine_logs(spark: SparkSession, paths: Sequence[str]) -> JobResult:
-    """Several logs, each in its own raw form, as one; reports the rows dropped from each."""
-    logs = [read_events(spark, path) for path in paths]
-    dropped = {str(path): report_untimed(log, path) for path, log in zip(paths, logs)}
-    combined = drop_invalid_timestamps(reduce(DataFrame.unionByName, logs))
-    return JobResult(combined, {"n_dropped": dropped})
+    """Several logs, each in its own raw form, as one; reports the rows dropped from each.
+
+    Each is read, parsed and counted in a single pass.
+    """
+    passes = (partial(stored_timed_rows, read_events(spark, path)) for path in paths)
+    logs, counts = zip(*in_parallel(spark, *passes))
+    dropped = dict(zip(map(str, paths), counts))
+    for path, n_untimed in dropped.items():
+        log_untimed(path, n_untimed)
+    return JobResult(reduce(DataFrame.unionByName, logs), {"n_dropped": dropped})
 
 
 def read_typed_events(spark: SparkSession, path: str, purchase_rule: Column) -> JobResult:
     """A log of ``event_id``, ``user_id``, ``ts`` and ``value`` in which a rule marks purchases."""
-    raw = read_table(spark, path)
-    events = events_by_rule(
-        raw, purchase_rule, user="user_id", time="ts", amount="value", keep=["event_id"]
-    )
-    n_dropped = raw.count() - events.count()
+
+    def store(raw: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        events = events_by_rule(
+            raw, purchase_rule, user="user_id", time="ts", amount="value", keep=["event_id"]
+        )
+        return observe_write(events, materialize, n_rows=F.count("*"))
+
+    (events, kept), read = observe_write(read_table(spark, path), store, n_rows=F.count("*"))
+    n_dropped = read["n_rows"] - kept["n_rows"]
     logger.info("%s: leaving out %d row(s) without a user or a time", path, n_dropped)
     return JobResult(events, {"n_dropped": n_dropped})
 

@@ -1,31 +1,30 @@
-"""Jobs that maintain a feature view's source and its serving table."""
+"""Jobs that maintain a feature view's source."""
 
-import json
 import logging
-from datetime import datetime
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.functions.times import add_days, instant
-from lapsewise.operators.anchors import ANCHOR_KEY
-from lapsewise.operators.events import latest_time
+from lapsewise.functions.times import utc_date
+from lapsewise.operators.changes import (
+    changed_periods,
+    compare_rows,
+    count_undated,
+    in_periods,
+    period_digests,
+)
+from lapsewise.operators.events import stored_timed_rows
 from lapsewise.operators.feature_view import (
     USER_STATS,
     FeatureView,
     conform_to_view,
     distinct_snapshots,
-    latest_snapshot,
-    point_in_time_lookup,
 )
-from lapsewise.plans.backfill import MONTHLY_USER_STATS, backfill_monthly_snapshots
-from lapsewise.plans.events import read_anchors, report_untimed
+from lapsewise.plans.events import log_untimed
 from lapsewise.plans.result import JobResult
-from lapsewise.session import in_parallel
 from lapsewise.sources import files
-from lapsewise.sources.parquet import write_table
-from lapsewise.sources.tables import first_existing, read_table
+from lapsewise.sources.scratch import materialize
+from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -62,93 +61,50 @@ def merge_export_into_snapshots(
 ) -> JobResult:
     """Repair an export and upsert it into a copy of the snapshots, one row per entity and time.
 
-    The copy is renewed whenever the snapshots have changed; rows from this and earlier exports
-    still win. ``action`` tells whether a row is ``kept`` from the snapshots, ``updated`` by an
-    export, or ``inserted`` by one. A second run on the same inputs changes nothing.
+    When the snapshots have changed, the days whose digests differ are compared with the copy, and
+    only the rows that differ are written; rows from this and earlier exports still win. ``action``
+    tells whether a row is ``kept`` from the snapshots, ``updated`` by an export, or ``inserted`` by
+    one. An input whose files have not changed is not read again.
     """
     export = conform_to_view(read_table(spark, export_path), view)
     snapshots = read_table(spark, snapshots_path, [view.time])
-    report = {
-        "n_untimed_export_rows": report_untimed(export, export_path, view.time),
-        "n_untimed_snapshot_rows": report_untimed(snapshots, snapshots_path, view.time),
-    }
     merged = VersionedTable(spark, merged_path, keys=[view.key, view.time])
 
     def with_action(exported: DataFrame, published: DataFrame) -> DataFrame:
         known = published.select(*merged.keys, F.lit("updated").alias("action"))
         return exported.join(known, merged.keys, "left").fillna({"action": "inserted"})
 
-    source = files.fingerprint(spark, snapshots_path)
-    if merged.properties.get("snapshots") != source:
-        rows = distinct_snapshots(snapshots, view).withColumn("action", F.lit("kept"))
-        if merged.exists:
-            earlier = merged.read().where("action <> 'kept'").drop("action")
+    def as_kept(published: DataFrame) -> DataFrame:
+        return distinct_snapshots(published, view).withColumn("action", F.lit("kept"))
+
+    source, known_days = files.fingerprint(spark, snapshots_path), merged.properties.get("days")
+    if known_days is None or merged.properties["snapshots"] != source:
+        view.check(snapshots)
+        days = period_digests(snapshots.select(*view.schema.names), utc_date(view.time))
+        if not merged.exists:
+            merged.replace(as_kept(snapshots), snapshots=source, days=days)
+        else:
+            differs = F.lit(True)
+            if known_days is not None:
+                differs = in_periods(utc_date(view.time), changed_periods(known_days, days))
+            stored = materialize(merged.read().where(differs))
+            rows = materialize(as_kept(snapshots.where(differs)))
+            earlier = stored.where("action <> 'kept'").drop("action")
             rows = rows.join(earlier, merged.keys, "anti").unionByName(with_action(earlier, rows))
-        merged.replace(rows, snapshots=source)
+            changes = materialize(compare_rows(stored, rows, merged.keys))
+            merged.apply(changes, snapshots=source, days=days)
 
     delivery = files.fingerprint(spark, export_path)
-    if merged.properties.get("export") != delivery:
-        published = merged.read(to_join=export).where("action <> 'inserted'")
-        merged.upsert(with_action(distinct_snapshots(export, view), published), export=delivery)
-    return JobResult(merged.read(), report)
-
-
-def serve_features_from_log(
-    spark: SparkSession, events_path: str, anchors_path: str, output_dir: str
-) -> JobResult:
-    """Publish monthly snapshots of the log as the view's source, and serve them.
-
-    Writes ``served_features``, each entity row with the values valid at its time, and replaces the
-    table ``serving``. Each state of the log gets a source folder of its own, named in the report,
-    so a stopped run resumes and a changed log leaves nothing stale.
-    """
-    entities = read_anchors(spark, anchors_path).select(*ANCHOR_KEY)
-    log = json.dumps(files.fingerprint(spark, first_existing(spark, [events_path])))
-    source_path = files.join(output_dir, "snapshots", sha256(log.encode()).hexdigest()[:16])
-    backfill = backfill_monthly_snapshots(spark, events_path, source_path)
-    source = read_table(spark, source_path) if files.exists(spark, source_path) else backfill.table
-
-    serving = ServingTable(spark, files.join(output_dir, "serving"), MONTHLY_USER_STATS)
-    served, _ = in_parallel(
-        spark,
-        lambda: point_in_time_lookup(entities, source, MONTHLY_USER_STATS),
-        lambda: serving.table.replace(latest_snapshot(source, MONTHLY_USER_STATS)),
-    )
-    written = write_table(served, files.join(output_dir, "served_features"))
-    return JobResult(written, {"source": source_path, **backfill.report})
+    if merged.properties.get("delivery") != delivery:
+        timed, n_untimed = stored_timed_rows(export, view.time)
+        published = merged.read(to_join=timed).where("action <> 'inserted'")
+        rows = with_action(distinct_snapshots(timed, view), published)
+        merged.upsert(rows, delivery=delivery, n_untimed=n_untimed)
 
-
-class ServingTable:
-    """Each entity's newest snapshot: the rows that an online store is loaded from."""
-
-    def __init__(self, spark: SparkSession, path: str, view: FeatureView = USER_STATS):
-        self.view = view
-        self.table = VersionedTable(spark, path, keys=[view.key])
-
-    def materialize(
-        self, source: DataFrame, start: datetime | None = None, end: datetime | None = None
-    ) -> None:
-        """Upsert the newest snapshots of a time range, but only over older ones.
-
-        Loads may therefore be repeated and come in any order.
-        """
-        newest = latest_snapshot(source, self.view, start, end)
-        if self.table.exists:
-            served = self.table.read(to_join=newest)
-            served = served.select(self.view.key, self.view.precedence.alias("served"))
-            is_newer = F.col("served").isNull() | (self.view.precedence > F.col("served"))
-            newest = newest.join(served, self.view.key, "left").where(is_newer).drop("served")
-        self.table.upsert(newest)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def read_with_expiry(self, now: datetime | None = None) -> DataFrame:
-        """Add ``expired``: the snapshot has outlived the view's time-to-live.
-
-        ``now`` defaults to the newest snapshot's time. Deciding this on reading spares every load
-        from rewriting the rows that have merely aged.
-        """
-        served = self.read()
-        clock = instant(now or latest_time(served, self.view.time))
-        return served.withColumn("expired", add_days(self.view.time, self.view.ttl_days) < clock)
+    report = {
+        "n_untimed_export_rows": merged.properties["n_untimed"],
+        "n_untimed_snapshot_rows": count_undated(merged.properties["days"]),
+    }
+    for path, n_untimed in zip((export_path, snapshots_path), report.values()):
+        log_untimed(path, n_untimed, view.time)
+    return JobResult(merged.read(), report)

@@ -1,4 +1,4 @@
-"""Jobs on the log of served scores: settling outcomes, calibrating and testing calibration."""
+"""Jobs on the log of served scores: calibrating them, and testing whether that helps."""
 
 from typing import Literal
 
@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators import calibration
-from lapsewise.operators.anchors import ANCHOR_KEY
-from lapsewise.operators.events import drop_invalid_timestamps, latest_time, stored_purchases
-from lapsewise.operators.joins import attach_to_groups, join_by_key
-from lapsewise.operators.labels import known_label, next_purchase
+from lapsewise.operators.events import drop_invalid_timestamps
+from lapsewise.operators.joins import attach_to_groups
 from lapsewise.operators.metrics import scored_rows, squared_error, usable_rows
 from lapsewise.operators.quantiles import grouped_quantiles
 from lapsewise.operators.splits import TRAIN_SHARE
-from lapsewise.plans.events import read_events
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
@@ -21,7 +18,6 @@ from lapsewise.sources.parquet import write_table
 from lapsewise.sources.reports import write_report
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table
-from lapsewise.sources.versioned import VersionedTable
 
 BY_MODEL = ["model_name"]
 
@@ -77,34 +73,3 @@ def recalibration_report(spark: SparkSession, scores_path: str, output_dir: str)
         )
     )
     return JobResult(write_report(report, files.join(output_dir, "recalibration_report")))
-
-
-def settle_score_outcomes(
-    spark: SparkSession, scores_path: str, events_path: str, settled_path: str
-) -> JobResult:
-    """Fill in missing labels, as far as the event log can tell, in a copy of the score log.
-
-    The copy is renewed in one step whenever either log has changed, so new scores, newly recorded
-    labels and late purchases all count. Recorded labels are never touched, and a second run on the
-    same logs changes nothing. Returns the rows without a recorded label, with what was found.
-    """
-    events = read_events(spark, events_path)
-    scores = read_scores(spark, scores_path, "score_id", "user_id", "scored_ts")
-    inputs = [files.fingerprint(spark, path) for path in (scores_path, events_path)]
-
-    unlabelled = scores.where(F.col("label").isNull()).withColumn("as_of_ts", F.col("scored_ts"))
-    found, log_end = in_parallel(
-        spark,
-        lambda: next_purchase(stored_purchases(events, with_amounts=False), unlabelled),
-        lambda: latest_time(events),
-    )
-    label = known_label(log_end).cast(scores.schema["label"].dataType)
-    outcomes = join_by_key(unlabelled, found, ANCHOR_KEY, "left", is_costly=True)
-    outcomes = materialize(outcomes.withColumn("label", label).drop("as_of_ts"))
-
-    settled = VersionedTable(spark, settled_path, keys=["score_id"])
-    if settled.properties.get("inputs") == inputs:
-        return JobResult(outcomes, {"n_settled": 0})
-    recorded = scores.where(F.col("label").isNotNull())
-    settled.replace(recorded.unionByName(outcomes.select(*scores.columns)), inputs=inputs)
-    return JobResult(outcomes, {"n_settled": outcomes.where("label IS NOT NULL").count()})

@@ -12,14 +12,19 @@ from lapsewise.functions.features import active_day_share
 from lapsewise.functions.numbers import quoted
 from lapsewise.operators.anchors import ANCHOR_KEY, LAST, PENULTIMATE
 from lapsewise.operators.columns import dedupe_column_names
-from lapsewise.operators.events import drop_invalid_timestamps, stored_purchases
+from lapsewise.operators.events import (
+    LogExtract,
+    drop_invalid_timestamps,
+    stored_purchases,
+    stored_timed_rows,
+)
 from lapsewise.operators.feature_view import USER_STATS, snapshots_as_of
 from lapsewise.operators.labels import CHURN_HORIZON_DAYS, churn_labels
 from lapsewise.operators.selection import candidate_features, partition_features, select_informative
 from lapsewise.operators.splits import label_balance, temporal_split
 from lapsewise.operators.timeline import trailing_aggregates
 from lapsewise.operators.windows import window_columns
-from lapsewise.plans.events import read_anchors, read_events, report_untimed
+from lapsewise.plans.events import log_untimed, read_anchors, read_events
 from lapsewise.plans.features import feature_table_name
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
@@ -46,21 +51,24 @@ def build_training_dataset(
 
     Without ``features_path``, the penultimate table in ``output_dir`` is read, or else the
     last-event one. A training set from the penultimate table gets a second copy under its own name.
+    The log is read once; the rows that it and the feature table lose are counted in passing.
     """
     stored = [files.join(output_dir, feature_table_name(n)) for n in (PENULTIMATE, LAST)]
     source = first_existing(spark, [features_path] if features_path else stored)
     features, events = read_anchors(spark, source), read_events(spark, events_path)
     timed = drop_invalid_timestamps(features, "as_of_ts")
-    usable, labels, n_untimed_rows, n_untimed_events = in_parallel(
+    usable, log, (anchors, n_untimed_rows) = in_parallel(
         spark,
         lambda: usable_features(timed),
-        lambda: churn_labels(stored_purchases(events, with_amounts=False), timed, horizon_days),
-        lambda: report_untimed(features, source, "as_of_ts"),
-        lambda: report_untimed(events, events_path),
+        lambda: LogExtract.take(events, with_amounts=False),
+        lambda: stored_timed_rows(features.select(*ANCHOR_KEY), "as_of_ts"),
     )
+    log_untimed(source, n_untimed_rows, "as_of_ts")
+    log_untimed(events_path, log.n_untimed)
     if not usable:
         raise TrainingError(f"{source} has no usable feature")
 
+    labels = churn_labels(log.purchases, anchors, horizon_days)
     labelled = timed.select(*ANCHOR_KEY, *map(quoted, usable)).join(labels, ANCHOR_KEY)
     dataset = write_table(dedupe_column_names(labelled), files.join(output_dir, TRAINING_SET))
     if feature_table_name(PENULTIMATE) in source:
@@ -68,7 +76,9 @@ def build_training_dataset(
     report = training_set_summary(dataset, usable, horizon_days) | {
         "feature_source": source,
         "n_untimed_feature_rows": n_untimed_rows,
-        "n_untimed_events": n_untimed_events,
+        "n_events": log.n_events,
+        "n_untimed_events": log.n_untimed,
+        "n_purchases": log.n_purchases,
     }
     files.write_json(spark, usable, files.join(output_dir, TRAINING_FEATURES))
     files.write_json(spark, report, files.join(output_dir, f"{TRAINING_SET}.json"))

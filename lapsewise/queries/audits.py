@@ -98,3 +98,9 @@ def drop_low_variance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     verdicts = selection.drop_low_variance(train, features).drop("dropped")
     return join_per_column(profile, verdicts, "feature")
+
+
+def late_arrival_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and window, the anchors that count purchases which had not yet arrived."""
+    anchors, log = data.path(data_dir, "entity_anchors"), data.path(data_dir, "activity_log")
+    return jobs.late_arrival_leak_audit(spark, anchors, log, scratch_path(spark, "audit")).table

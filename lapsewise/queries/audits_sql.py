@@ -1,6 +1,7 @@
 """The audit queries in DuckDB SQL."""
 
-from lapsewise.queries.events_sql import number
+from lapsewise.queries.events_sql import DAY, number
+from lapsewise.queries.features_sql import SUPPLIED_ANCHORS, per_window
 from lapsewise.queries.preparation_sql import (
     FEATURES,
     LISTED_FEATURES,
@@ -131,3 +132,19 @@ FEATURE_DRIFT_REPORT = f"""
     LEFT JOIN (SELECT feature, max(abs(of_train - of_valid)) AS gap FROM shares GROUP BY feature)
         USING (feature)
     GROUP BY feature"""
+
+LATE_ARRIVAL_LEAK_AUDIT = f"""
+    WITH orders AS (
+        SELECT user_id, epoch_us(event_ts) AS t, epoch_us(received_ts) AS received
+        FROM activity_log WHERE is_purchase = 1),
+    windows AS (
+        SELECT *, unnest([{per_window("$W::BIGINT")}]) AS window_days FROM ({SUPPLIED_ANCHORS})),
+    counted AS (
+        SELECT a, window_days, count(t) AS n, count(*) FILTER (received > a) AS n_late
+        FROM windows w
+        LEFT JOIN orders o ON o.user_id = w.user_id AND t >= a - window_days * {DAY} AND t < a
+        GROUP BY w.user_id, a, window_days)
+    SELECT date_trunc('month', make_timestamp(a))::DATE AS month, window_days,
+           count(*) AS n_anchors, count(*) FILTER (n_late > 0) AS n_anchors_leaking,
+           sum(n)::BIGINT AS n_orders, sum(n_late)::BIGINT AS n_late_orders
+    FROM counted GROUP BY month, window_days"""

@@ -1,13 +1,21 @@
 """The standard tables of a data folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsewise.functions.times import instant
+from lapsewise.operators.events import normalize_events
 from lapsewise.plans.events import read_anchors, read_events
 from lapsewise.plans.models import read_examples, split_examples
 from lapsewise.plans.monitoring import read_scores
 from lapsewise.sources import files
 from lapsewise.sources.tables import read_table
 
+# Queries that show a rerun take the tables first as they stood at this time, and then whole.
+EARLIER_RUN = datetime(2025, 6, 1, tzinfo=UTC)
+
 
 def path(data_dir: str, table: str) -> str:
     return files.join(data_dir, f"{table}.parquet")
@@ -17,6 +25,13 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, path(data_dir, "activity_log"))
 
 
+def events_known_at(spark: SparkSession, data_dir: str, time: datetime) -> DataFrame:
+    """The events received before a time. One without ``received_ts`` has always been known."""
+    log = read_table(spark, path(data_dir, "activity_log"), ["received_ts"])
+    is_known = F.isnull("received_ts") | (F.col("received_ts") < instant(time))
+    return normalize_events(log.where(is_known))
+
+
 def anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_anchors(spark, path(data_dir, "entity_anchors"))
 

@@ -29,6 +29,9 @@ WHOLE_LOG = f"""
 
 TIMED_LOG = f"{WHOLE_LOG} WHERE event_ts IS NOT NULL"
 
+EARLIER_RUN = "epoch_us(TIMESTAMP '2025-06-01')"
+KNOWN_EARLIER = f"coalesce(epoch_us(received_ts) < {EARLIER_RUN}, true)"
+
 _ISO_PARTS = r"""regexp_extract(
     text,
     '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)'

@@ -5,20 +5,23 @@ from datetime import UTC, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsewise.functions.times import utc_date
 from lapsewise.operators import profiling
 from lapsewise.operators.anchors import ANCHOR_KEY
+from lapsewise.operators.changes import in_periods
 from lapsewise.operators.columns import dedupe_column_names
-from lapsewise.operators.events import lifetime_rollup
+from lapsewise.operators.events import latest_time, lifetime_rollup
 from lapsewise.operators.feature_view import (
     USER_STATS,
     latest_snapshot,
     lookup_coverage,
     point_in_time_lookup,
 )
-from lapsewise.plans import audits
+from lapsewise.plans import audits, serving
 from lapsewise.plans import feature_store as jobs
-from lapsewise.plans.backfill import backfill_monthly_snapshots
+from lapsewise.plans.backfill import MonthlySnapshots, backfill_monthly_snapshots
 from lapsewise.queries import data_folder as data
 from lapsewise.sources.parquet import write_table
 from lapsewise.sources.scratch import scratch_path
@@ -44,11 +47,29 @@ def materialize_feature_view(
     spark: SparkSession, data_dir: str, bounds: Sequence[datetime] = LOAD_BOUNDS
 ) -> DataFrame:
     """The serving table after loading each user's newest snapshot, one time range after another."""
-    serving = jobs.ServingTable(spark, scratch_path(spark, "serving"))
+    table = serving.ServingTable(spark, scratch_path(spark, "serving"))
     snapshots = data.snapshots(spark, data_dir)
     for start, end in pairwise(bounds):
-        serving.materialize(snapshots, start, end)
-    return serving.read()
+        table.materialize(snapshots, start, end)
+    return table.read()
+
+
+def serving_table_changes(
+    spark: SparkSession, data_dir: str, earlier_run: datetime = data.EARLIER_RUN
+) -> DataFrame:
+    """The rows to send to an online store when its serving table catches up with all snapshots."""
+    table = serving.ServingTable(spark, scratch_path(spark, "serving"))
+    snapshots = data.snapshots(spark, data_dir)
+    table.catch_up(snapshots, earlier_run)
+    return table.catch_up(snapshots, datetime.max)
+
+
+def online_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entity row with what the serving table holds for its user at the newest snapshot."""
+    table = serving.ServingTable(spark, scratch_path(spark, "serving"))
+    table.materialize(data.snapshots(spark, data_dir))
+    entities = data.anchors(spark, data_dir).select(*ANCHOR_KEY)
+    return table.look_up(entities, latest_time(table.read(), USER_STATS.time))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +83,38 @@ def feature_view_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_coverage(data.anchors(spark, data_dir), data.snapshots(spark, data_dir))
 
 
+def feature_view_miss_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anchor that the view misses, and whether a longer lifetime or a snapshot would help."""
+    names = ("entity_anchors", "stat_snapshots", "activity_log")
+    inputs = (data.path(data_dir, name) for name in names)
+    return audits.feature_view_miss_causes(spark, *inputs, scratch_path(spark, "misses")).table
+
+
 def monthly_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot per recent buyer and month, made from the event log."""
     log = data.path(data_dir, "activity_log")
     return backfill_monthly_snapshots(spark, log, scratch_path(spark, "snapshots")).table
 
 
+def monthly_snapshot_refresh(
+    spark: SparkSession, data_dir: str, earlier_run: datetime = data.EARLIER_RUN
+) -> DataFrame:
+    """Monthly snapshots of the events received before a date, refreshed from the whole log.
+
+    ``action`` tells whether the refresh ``added``, ``rebuilt`` or ``kept`` a row's month.
+    """
+    snapshots = MonthlySnapshots(spark, scratch_path(spark, "snapshots"))
+    first = snapshots.refresh(data.events_known_at(spark, data_dir, earlier_run))
+    second = snapshots.refresh(data.events(spark, data_dir))
+    month = utc_date("snapshot_ts")
+    action = F.when(~in_periods(month, first), "added").when(in_periods(month, second), "rebuilt")
+    return snapshots.table.read().withColumn("action", action.otherwise("kept"))
+
+
 def serve_features_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity row with the monthly snapshot, made from the log, that was valid at its time."""
     log, anchors = data.path(data_dir, "activity_log"), data.path(data_dir, "entity_anchors")
-    return jobs.serve_features_from_log(spark, log, anchors, scratch_path(spark, "served")).table
+    return serving.serve_features_from_log(spark, log, anchors, scratch_path(spark, "served")).table
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:

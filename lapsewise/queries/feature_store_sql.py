@@ -1,6 +1,14 @@
 """The feature-view queries in DuckDB SQL."""
 
-from lapsewise.queries.events_sql import DAY, LIFETIME_ROLLUP, TIMED_LOG, epoch_micros, number
+from lapsewise.queries.events_sql import (
+    DAY,
+    EARLIER_RUN,
+    KNOWN_EARLIER,
+    LIFETIME_ROLLUP,
+    TIMED_LOG,
+    epoch_micros,
+    number,
+)
 
 FIELDS = "orders_30d, avg_order_value, last_order_ts"
 
@@ -43,6 +51,20 @@ MATERIALIZE_FEATURE_VIEW = newest_snapshots(
     "event_ts BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-06-01'"
 )
 
+SERVING_TABLE_CHANGES = f"""
+    SELECT now.*, earlier.event_ts AS previous_ts
+    FROM ({newest_snapshots(f"epoch_us(event_ts) > {EARLIER_RUN}")}) now
+    LEFT JOIN ({newest_snapshots(f"epoch_us(event_ts) <= {EARLIER_RUN}")}) earlier
+        ON earlier.user_id = now.user_id"""
+
+ONLINE_FEATURE_LOOKUP = f"""
+    SELECT user_id, make_timestamp(epoch_us(as_of_ts)) AS as_of_ts, event_ts AS snapshot_ts,
+           {", ".join(f"IF(alive, {name}, NULL) AS {name}" for name in FIELDS.split(", "))},
+           CASE alive WHEN true THEN 'served' WHEN false THEN 'expired' ELSE 'unknown' END AS status
+    FROM entity_anchors LEFT JOIN (
+        SELECT *, event_ts + INTERVAL 90 DAY >= max(event_ts) OVER () AS alive
+        FROM ({newest_snapshots()})) USING (user_id)"""
+
 POINT_IN_TIME_FEATURES = f"""
     WITH entities AS (
         SELECT row_number() OVER () AS id, user_id, make_timestamp(epoch_us(as_of_ts)) AS as_of_ts
@@ -63,6 +85,21 @@ FEATURE_VIEW_COVERAGE = f"""
         WHERE as_of_ts IS NOT NULL GROUP BY 1, 2)
     GROUP BY month"""
 
+FEATURE_VIEW_MISS_CAUSES = f"""
+    WITH missed AS (
+        SELECT e.user_id, epoch_us(as_of_ts) AS a, max(epoch_us(event_ts)) AS published
+        FROM entity_anchors e
+        LEFT JOIN stat_snapshots s ON s.user_id = e.user_id AND event_ts <= as_of_ts
+        WHERE as_of_ts IS NOT NULL GROUP BY 1, 2
+        HAVING published IS NULL OR published < a - 90 * {DAY})
+    SELECT m.user_id, make_timestamp(a) AS as_of_ts, make_timestamp(published) AS snapshot_ts,
+           (a - published) / {DAY} AS ttl_needed_days, count(t) AS n_unpublished_orders,
+           IF(published IS NULL, IF(count(t) = 0, 'no_purchases', 'never_published'),
+              IF(count(t) = 0, 'ttl_too_short', 'not_refreshed')) AS cause
+    FROM missed m LEFT JOIN ({TIMED_LOG} AND is_purchase = 1) log
+        ON log.user_id = m.user_id AND t <= a AND t > coalesce(published, t - 1)
+    GROUP BY m.user_id, a, published"""
+
 MONTHLY_FEATURE_BACKFILL = f"""
     WITH log AS ({TIMED_LOG}),
     months AS (
@@ -81,6 +118,18 @@ MONTHLY_FEATURE_BACKFILL = f"""
            coalesce(mean, median(mean) OVER (PARTITION BY a)) AS avg_order_value, last_order_ts
     FROM buyers"""
 
+MONTHLY_SNAPSHOT_REFRESH = f"""
+    WITH snapshots AS MATERIALIZED ({MONTHLY_FEATURE_BACKFILL}),
+    log AS (
+        SELECT epoch_us(event_ts) AS t, is_purchase, {KNOWN_EARLIER} AS known FROM activity_log),
+    months AS (
+        SELECT make_timestamp(a) AS snapshot_ts, bool_and(known) AS unchanged,
+               bool_or(known) AND a <= (SELECT max(t) FROM log WHERE known) AS existed
+        FROM (SELECT DISTINCT epoch_us(snapshot_ts) AS a FROM snapshots)
+        JOIN log ON is_purchase = 1 AND t BETWEEN a - 90 * {DAY} AND a GROUP BY a)
+    SELECT snapshots.*, IF(existed, IF(unchanged, 'kept', 'rebuilt'), 'added') AS action
+    FROM snapshots JOIN months USING (snapshot_ts)"""
+
 SERVE_FEATURES_FROM_LOG = f"""
     WITH entities AS (
         SELECT row_number() OVER () AS id, user_id, make_timestamp(epoch_us(as_of_ts)) AS as_of_ts

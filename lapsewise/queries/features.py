@@ -1,6 +1,6 @@
 """Feature tables, trailing windows and spend buckets."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ from lapsewise.sources.scratch import scratch_path
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import Load
 
-SECOND_LOAD_FROM = datetime(2025, 6, 1, tzinfo=UTC)
-
 _SUMMARY_SCHEMA = """
     n_rows long, n_users long, n_numeric long,
     high_zero array<string>, nan_heavy array<string>, low_unique array<string>,
@@ -63,7 +61,9 @@ def feature_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event count and the first and last order through each supplied anchor."""
-    return timeline.history_summary(data.events(spark, data_dir), data.anchors(spark, data_dir))
+    anchors = data.anchors(spark, data_dir)
+    history = timeline.stored_history(data.events(spark, data_dir), anchors, with_amounts=False)
+    return timeline.history_summary(history, anchors)
 
 
 def trailing_windows_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def window_profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_feature_refresh(
-    spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_LOAD_FROM
+    spark: SparkSession, data_dir: str, second_load_from: datetime = data.EARLIER_RUN
 ) -> DataFrame:
     """A feature table built from the events received before a date, then updated with the rest."""
     log = read_table(spark, data.path(data_dir, "activity_log"), ["received_ts"])

@@ -1,11 +1,14 @@
 """Churn labels, training sets and reports on the label itself."""
 
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.features import recency_bucket, recency_days, sudden_drop_flag
 from lapsewise.operators.anchors import ANCHOR_KEY, PENULTIMATE
-from lapsewise.operators.events import events_by_rule, latest_time, stored_purchases
+from lapsewise.operators.events import LogExtract, events_by_rule, latest_time, stored_purchases
 from lapsewise.operators.features import user_features
 from lapsewise.operators.labels import (
     OUTCOME_COLUMNS,
@@ -19,9 +22,10 @@ from lapsewise.operators.leakage import LEAK_CORRELATION, label_correlations
 from lapsewise.operators.selection import candidate_features
 from lapsewise.operators.windows import WINDOWS, window_columns
 from lapsewise.plans import training_sets as jobs
-from lapsewise.plans.events import combine_logs
+from lapsewise.plans.events import combine_logs, read_events
 from lapsewise.plans.features import build_feature_table
 from lapsewise.queries import data_folder as data
+from lapsewise.session import in_parallel
 from lapsewise.sources import files
 from lapsewise.sources.reports import local_table
 from lapsewise.sources.scratch import scratch_path
@@ -29,6 +33,9 @@ from lapsewise.sources.tables import read_table
 
 PENDING_ORDER = "P"
 
+_INPUT_REPORT_SCHEMA = """
+    source string, n_events long, n_untimed long, n_purchases long, log_end timestamp
+"""
 _SUMMARY_SCHEMA = """
     n_rows long, n_features long, n_positive long, n_negative long, n_no_next long,
     churn_window_days long
@@ -89,6 +96,17 @@ def training_set_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, [summary], _SUMMARY_SCHEMA)
 
 
+def label_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log, what labelling keeps and drops, as seen by the pass that stores its purchases."""
+
+    def figures(source: str) -> dict[str, Any]:
+        log = LogExtract.take(read_events(spark, data.path(data_dir, source)), with_amounts=False)
+        return {**vars(log), "source": source, "log_end": log.end}
+
+    reports = in_parallel(spark, *(partial(figures, log) for log in ("activity_log", "event_feed")))
+    return local_table(spark, reports, _INPUT_REPORT_SCHEMA)
+
+
 def purchase_level_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training row with trailing features and the churn label at every purchase."""
     log, output_dir = data.path(data_dir, "activity_log"), scratch_path(spark, "training-set")

@@ -63,6 +63,15 @@ PURCHASE_LEVEL_TRAINING_SET = f"""
            pct_active_60d, days_to_next, label
     FROM ({aggregates("SELECT DISTINCT user_id, t AS a FROM log", _PURCHASES)})"""
 
+LABEL_INPUT_REPORT = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, (SELECT count(*) FROM {source}) AS n_events,
+           (SELECT count(*) FROM {source}) - count(*) AS n_untimed,
+           count(*) FILTER (is_purchase = 1) AS n_purchases, make_timestamp(max(t)) AS log_end
+    FROM ({timed})"""
+    for source, timed in (("activity_log", TIMED_LOG), ("event_feed", FEED_LOG))
+)
+
 FEATURE_VIEW_TRAINING_SET = f"""
     SELECT DISTINCT user_id, as_of_ts, {FIELDS}, label,
            IF(5 * epoch_us(as_of_ts) <= {cutoff(f"SELECT a AS t FROM ({SUPPLIED_ANCHORS})")},

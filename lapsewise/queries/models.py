@@ -153,6 +153,15 @@ def score_current_users(
     return end_to_end.score_current_users(spark, log, output_dir, boosting).table
 
 
+def score_from_feature_view(
+    spark: SparkSession, data_dir: str, boosting: Boosting = CLASSIFIER_BOOSTING
+) -> DataFrame:
+    """Churn probabilities from stored features, for validation anchors and for served users."""
+    names = ("entity_anchors", "stat_snapshots", "activity_log")
+    inputs, output_dir = (data.path(data_dir, name) for name in names), scratch_path(spark, "view")
+    return end_to_end.score_from_feature_view(spark, *inputs, output_dir, boosting).table
+
+
 def _train_baseline(
     spark: SparkSession, data_dir: str, boosting: Boosting
 ) -> tuple[JobResult, str]:

@@ -1,11 +1,15 @@
 """Quality and calibration of the scores that models have served."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsewise.functions.times import utc_month
+from lapsewise.functions.times import instant, utc_month
 from lapsewise.operators import metrics
 from lapsewise.operators.events import drop_invalid_timestamps
 from lapsewise.plans import monitoring as jobs
+from lapsewise.plans import outcomes
 from lapsewise.plans.monitoring import BY_MODEL
 from lapsewise.queries import data_folder as data
 from lapsewise.sources.scratch import scratch_path
@@ -31,6 +35,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(data.scores(spark, data_dir), BY_MODEL)
 
 
+def decision_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every possible cutoff, how many rows each model flags and how many churners it finds."""
+    return metrics.threshold_sweep(data.scores(spark, data_dir), BY_MODEL)
+
+
 def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's Brier score, and how many of its scores are no probabilities."""
     return metrics.brier_score(data.scores(spark, data_dir), BY_MODEL)
@@ -77,5 +86,26 @@ def recalibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def settle_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every unlabelled score, as far as the event log can tell."""
     scores, log = data.path(data_dir, "score_log"), data.path(data_dir, "activity_log")
-    outcomes = jobs.settle_score_outcomes(spark, scores, log, scratch_path(spark, "scores")).table
-    return outcomes.select("score_id", "next_purchase_ts", "label")
+    settled = outcomes.settle_score_outcomes(spark, scores, log, scratch_path(spark, "scores"))
+    return settled.table.select("score_id", "next_purchase_ts", "label")
+
+
+def score_outcome_changes(
+    spark: SparkSession, data_dir: str, earlier_run: datetime = data.EARLIER_RUN
+) -> DataFrame:
+    """The rows that settling both whole logs writes, after a run on what was known at a date.
+
+    They are the new scores, the outcomes that have since come due, and those that a later or a late
+    purchase has changed.
+    """
+    scores = data.scores(spark, data_dir)
+    served_by_then = F.isnull("scored_ts") | (F.col("scored_ts") < instant(earlier_run))
+    settled = outcomes.SettledScores(spark, scratch_path(spark, "scores"))
+    settled.update(scores.where(served_by_then), data.events_known_at(spark, data_dir, earlier_run))
+    return settled.update(scores, data.events(spark, data_dir)).selectExpr(
+        "after.score_id",
+        "change",
+        "before.label AS previous_label",
+        "after.label",
+        "after.next_purchase_ts",
+    )

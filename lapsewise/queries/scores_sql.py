@@ -1,7 +1,6 @@
 """The score queries in DuckDB SQL."""
 
-from lapsewise.queries.events_sql import DAY
-from lapsewise.queries.labels_sql import LOG_END
+from lapsewise.queries.events_sql import DAY, EARLIER_RUN, KNOWN_EARLIER
 
 USABLE_SCORES = """
     SELECT *, (score >= 0.5)::BIGINT AS predicted,
@@ -56,6 +55,51 @@ CLASSIFICATION_REPORT = f"""
            sum(support)::BIGINT
     FROM classes GROUP BY model_name"""
 
+DECISION_THRESHOLD_SWEEP = f"""
+    SELECT model_name, threshold, n_flagged, tp, tp / n_flagged AS "precision",
+           coalesce(tp / nullif(p, 0), 0) AS recall,
+           coalesce((n_flagged - tp) / nullif(n, 0), 0) AS false_positive_rate,
+           2 * tp / (n_flagged + p) AS f1,
+           row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold) = 1 AS is_best
+    FROM (
+        SELECT DISTINCT model_name, score + 0 AS threshold, count(*) OVER flagged AS n_flagged,
+               (sum(label) OVER flagged)::BIGINT AS tp,
+               sum(label) OVER model AS p, sum(1 - label) OVER model AS n
+        FROM ({USABLE_SCORES})
+        WINDOW model AS (PARTITION BY model_name), flagged AS (model ORDER BY score DESC))"""
+
+# Forty Newton steps from a flat curve, on standardised scores, none of them longer than 2.
+CALIBRATE_SIGMOID = f"""
+    WITH RECURSIVE models AS MATERIALIZED (
+        SELECT model_name, (sum(label) + 1) / (sum(label) + 2) AS high,
+               1 / (sum(1 - label) + 2) AS low, avg(score) AS centre,
+               IF(min(score) < max(score), 1 / stddev_pop(score), 0) AS scale
+        FROM ({USABLE_SCORES}) GROUP BY model_name),
+    points AS MATERIALIZED (
+        SELECT model_name, (score - centre) * scale AS x, IF(label = 1, high, low) AS target
+        FROM ({USABLE_SCORES}) JOIN models USING (model_name)),
+    curves AS (
+        SELECT model_name, 0 AS steps, 0::DOUBLE AS a, 0::DOUBLE AS b FROM models
+        UNION ALL
+        SELECT model_name, steps + 1, a + da / damping, b + db / damping
+        FROM (
+            SELECT *, (hbb * ga - hab * gb) / (haa * hbb - hab * hab) AS da,
+                   (haa * gb - hab * ga) / (haa * hbb - hab * hab) AS db,
+                   greatest(1, sqrt(da * da + db * db) / 2) AS damping
+            FROM (
+                SELECT model_name, steps, a, b, sum((target - p) * x) AS ga, sum(target - p) AS gb,
+                       sum(p * (1 - p) * x * x) + 1e-12 AS haa, sum(p * (1 - p) * x) AS hab,
+                       sum(p * (1 - p)) AS hbb
+                FROM (
+                    SELECT *, 1 / (1 + exp(-a * x - b)) AS p
+                    FROM curves JOIN points USING (model_name) WHERE steps < 40)
+                GROUP BY model_name, steps, a, b)))
+    SELECT score_id, model_name, 1 / (1 + exp(-a * (score - centre) * scale - b)) AS calibrated
+    FROM score_log
+    LEFT JOIN (SELECT * FROM curves JOIN models USING (model_name) WHERE steps = 40)
+        USING (model_name)
+    WHERE NOT isnan(score)"""
+
 BRIER_SCORE = f"""
     SELECT model_name, count(error) AS n_rows, count(*) - count(error) AS n_out_of_range,
            avg(error) AS brier
@@ -81,13 +125,33 @@ MONTHLY_MODEL_QUALITY = f"""
            avg((label = predicted)::INT) AS accuracy, avg(error) AS brier
     FROM ({_ranked(_MONTHLY_SCORES, "model_name, month")}) GROUP BY model_name, month"""
 
-SETTLE_SCORE_OUTCOMES = f"""
-    SELECT score_id, make_timestamp(bought) AS next_purchase_ts,
-           CASE WHEN bought <= deadline THEN 0 WHEN deadline <= {LOG_END} THEN 1 END::BIGINT
-               AS label
-    FROM (
-        SELECT score_id, epoch_us(scored_ts) + 30 * {DAY} AS deadline,
-               min(epoch_us(event_ts)) AS bought
-        FROM score_log s LEFT JOIN (SELECT * FROM activity_log WHERE is_purchase = 1) e
-            ON e.user_id = s.user_id AND event_ts > scored_ts
-        WHERE s.label IS NULL GROUP BY 1, 2)"""
+
+def _settled(is_served: str = "true", is_known: str = "true") -> str:
+    """The outcomes of the unlabelled scores served so far, from the events known so far."""
+    log = f"(SELECT * FROM activity_log WHERE {is_known})"
+    return f"""
+        SELECT score_id, make_timestamp(bought) AS next_purchase_ts,
+               CASE WHEN bought <= deadline THEN 0
+                    WHEN deadline <= (SELECT max(epoch_us(event_ts)) FROM {log}) THEN 1
+               END::BIGINT AS label
+        FROM (
+            SELECT score_id, epoch_us(scored_ts) + 30 * {DAY} AS deadline,
+                   min(epoch_us(event_ts)) AS bought
+            FROM score_log s LEFT JOIN (SELECT * FROM {log} WHERE is_purchase = 1) e
+                ON e.user_id = s.user_id AND event_ts > scored_ts
+            WHERE s.label IS NULL AND {is_served} GROUP BY 1, 2)"""
+
+
+SETTLE_SCORE_OUTCOMES = _settled()
+
+_SERVED_EARLIER = f"coalesce(epoch_us(scored_ts) < {EARLIER_RUN}, true)"
+
+SCORE_OUTCOME_CHANGES = f"""
+    SELECT score_id, IF({_SERVED_EARLIER}, 'updated', 'inserted') AS change,
+           earlier.label AS previous_label, coalesce(s.label, now.label) AS label,
+           now.next_purchase_ts
+    FROM score_log s
+    LEFT JOIN ({SETTLE_SCORE_OUTCOMES}) now USING (score_id)
+    LEFT JOIN ({_settled(_SERVED_EARLIER, KNOWN_EARLIER)}) earlier USING (score_id)
+    WHERE change = 'inserted' OR now.label IS DISTINCT FROM earlier.label
+        OR now.next_purchase_ts IS DISTINCT FROM earlier.next_purchase_ts"""

@@ -10,7 +10,7 @@ from lapsewise.models.boosting import Boosting
 from lapsewise.models.training import CLASSIFIER_BOOSTING
 from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.windows import window_columns
-from lapsewise.plans.feature_store import ServingTable
+from lapsewise.plans.serving import ServingTable
 from lapsewise.plans.incremental import IncrementalFeatures
 from lapsewise.plans.models import CLASSIFIER_MODEL, train_classifier
 from lapsewise.queries import data_folder as data

@@ -11,7 +11,7 @@ from lapsewise.operators.events import drop_invalid_timestamps
 from lapsewise.operators.feature_view import USER_STATS, FeatureView, point_in_time_lookup
 from lapsewise.operators.joins import within_reach
 from lapsewise.operators.metrics import brier, confusion_counts, usable_rows
-from lapsewise.plans.feature_store import ServingTable
+from lapsewise.plans.serving import ServingTable
 from lapsewise.sources.scratch import materialize
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import Load, VersionedTable

@@ -4,10 +4,12 @@ import pytest
 
 from lapsewise.errors import TrainingError
 from lapsewise.operators import calibration
-from lapsewise.plans.monitoring import calibrate_scores, settle_score_outcomes
+from lapsewise.plans.monitoring import calibrate_scores
+from lapsewise.plans.outcomes import settle_score_outcomes
 from lapsewise.queries.scores import calibrate_isotonic, calibrate_sigmoid, recalibration_report
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import VersionedTable
+from tests.metering import metered
 from tests.tables import EVENTS, NOON, by_key, day, rows_of, table, write_rows
 
 SCORES = "score double, label long"
@@ -135,9 +137,10 @@ def test_settling_touches_only_missing_labels_and_only_once(spark, tmp_path):
         [(number, "trees", 0.5, *row) for number, row in enumerate(served)],
     )
     settled = tmp_path / "settled"
-    assert settle_score_outcomes(spark, scores, log, settled).report == {"n_settled": 2}
+    counts = {"n_settled": 2, "n_inserted": 5, "n_updated": 0, "n_deleted": 0}
+    assert settle_score_outcomes(spark, scores, log, settled).report == counts
     version = VersionedTable(spark, settled).version
-    assert settle_score_outcomes(spark, scores, log, settled).report == {"n_settled": 0}
+    assert settle_score_outcomes(spark, scores, log, settled).report == dict.fromkeys(counts, 0)
     assert VersionedTable(spark, settled).version == version
     labels = rows_of(read_table(spark, settled), "score_id", "label")
     assert labels == list(enumerate([1, 0, 1, None, None]))
@@ -162,3 +165,23 @@ def test_an_unsettled_sigmoid_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(calibration, "MAX_NEWTON_STEPS", 1)
     with pytest.raises(TrainingError, match="not settled"):
         calibration.fit_sigmoid(table(spark, SCORES, [(0.1, 0), (0.4, 1), (0.5, 0), (0.9, 1)]))
+
+
+@pytest.mark.parametrize(("offset", "scale"), [(1000, 0.01), (0.5, 1e-4), (0, 1e-9), (-3, 1e6)])
+def test_the_sigmoid_is_exact_however_the_scores_fall_into_bins(spark, tmp_path, offset, scale):
+    draw = np.random.default_rng(0)
+    spread = draw.exponential(size=3000) - 1
+    labels = (draw.random(3000) < 1 / (1 + np.exp(-3 * spread))).astype(int).tolist()
+    rows = [("moved", offset + scale * x, label) for x, label in zip(spread, labels)]
+    rows += [("plain", x, label) for x, label in zip(spread, labels)]
+    path = write_rows(tmp_path / "scores.parquet", f"model_name string, {SCORES}", rows)
+    with metered(spark, tmp_path / "log") as work:
+        moved, plain = rows_of(calibration.fit_sigmoid(read_table(spark, path), ["model_name"]))
+    assert work.scans_of("scores.parquet") <= 3
+    expected = brute_sigmoid(pd.DataFrame({"score": spread, "label": labels}))(spread)
+    for (_, slope, intercept), scores in ((moved, offset + scale * spread), (plain, spread)):
+        assert 1 / (1 + np.exp(-slope * scores - intercept)) == pytest.approx(expected, abs=1e-8)
+
+
+def test_no_usable_scores_give_no_sigmoid(spark):
+    assert rows_of(calibration.fit_sigmoid(table(spark, SCORES, [(None, 1), (0.5, None)]))) == []

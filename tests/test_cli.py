@@ -93,3 +93,22 @@ def test_an_unreadable_feature_list_falls_back_with_a_warning(
     used = json.loads(run(f"drift {examples} --feature-list {{out}}/{name}"))["features"]
     assert used == (["tenure_days"] if is_usable else list(DEFAULT_FEATURES))
     assert ("cannot read the feature list" in caplog.text) != is_usable
+
+
+def test_a_serving_table_catches_up_and_answers_lookups(run):
+    load = "catch-up --snapshots {data}/stat_snapshots.parquet --out {out}"
+    assert json.loads(run(f"{load} --end 2025-03-01"))["n_changed"] > 0
+    assert json.loads(run(load))["n_changed"] > 0
+    assert json.loads(run(f"{load} --late-days 30000")) == {"n_changed": 0}
+    shown = run("lookup --serving {out} --users 1 12345 --now 2025-07-01")
+    assert "served" in shown and "unknown" in shown
+
+
+def test_the_availability_audits_and_the_best_thresholds_are_reported(run):
+    inputs = "--anchors {data}/entity_anchors.parquet --events {data}/activity_log.parquet"
+    months = "--events {data}/activity_log.parquet --out {out}/months"
+    assert json.loads(run(f"refresh-snapshots {months}"))["months_written"]
+    view = "--snapshots {out}/months --time snapshot_ts --out {out}"
+    assert json.loads(run(f"miss-causes {inputs} {view}"))["no_purchases"] > 0
+    assert json.loads(run(f"late-arrivals {inputs} --out {{out}} --show 0"))["n_anchors_leaking"]
+    assert "separable" in run("thresholds --scores {data}/score_log.parquet")

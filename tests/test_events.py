@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.operators.anchors import history_as_of, last_event_anchor, nth_from_last_anchors
-from lapsewise.operators.events import normalize_events
+from lapsewise.operators.events import LogExtract, normalize_events, stored_timed_rows
 from lapsewise.plans import events as jobs
+from lapsewise.sources.observed import observe_write
+from lapsewise.sources.scratch import materialize
 from tests.comparison import assert_same_table
 from tests.tables import EVENTS, NAN, NOON, day, rows_of, table, write_rows
 
@@ -101,3 +103,20 @@ def test_tied_rows_take_separate_places_and_short_histories_fall_back(spark):
 def test_history_takes_an_anchor_table_as_well(spark, odd_dir):
     events = jobs.read_events(spark, f"{odd_dir}/activity_log.parquet")
     assert_same_table(history_as_of(events, last_event_anchor(events)), history_as_of(events, 1))
+
+
+@pytest.mark.parametrize("with_amounts", [True, False])
+def test_an_extract_counts_all_events_while_it_stores_the_purchases(spark, with_amounts):
+    rows = [(1, NOON, 1, 2.0), (1, NOON, 1, 2.0), (1, None, 1, 3.0), (2, day(1), None, None)]
+    log = LogExtract.take(table(spark, EVENTS, rows), with_amounts)
+    assert (log.n_events, log.n_untimed, log.n_purchases) == (4, 1, 2)
+    assert log.end == day(1).timestamp() * 1e6
+    assert rows_of(log.purchases) == [(1, NOON, 1, 2.0 if with_amounts else None)] * 2
+
+
+def test_rows_are_counted_even_where_the_optimiser_needs_none_of_them(spark):
+    events = table(spark, EVENTS, [(1, None, 1, 3.0)])
+    assert stored_timed_rows(events.limit(0))[1] == 0
+    assert stored_timed_rows(events.withColumn("event_ts", F.lit(None).cast("timestamp")))[1] == 1
+    _, seen = observe_write(events, lambda rows: materialize(rows.where("false")), n=F.count("*"))
+    assert seen == {"n": 1}

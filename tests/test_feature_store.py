@@ -7,13 +7,9 @@ from lapsewise.operators.feature_view import USER_STATS, conform_to_view, point_
 from lapsewise.operators.labels import labelled_users
 from lapsewise.plans.backfill import backfill_monthly_snapshots
 from lapsewise.plans.events import read_events
-from lapsewise.plans.feature_store import (
-    ServingTable,
-    merge_export_into_snapshots,
-    repair_feature_export,
-    serve_features_from_log,
-)
+from lapsewise.plans.feature_store import merge_export_into_snapshots, repair_feature_export
 from lapsewise.plans.incremental import IncrementalFeatures
+from lapsewise.plans.serving import ServingTable, serve_features_from_log
 from lapsewise.sources import versioned
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versioned import Load, VersionedTable

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from lapsewise.models.boosting import Boosting
-from lapsewise.queries import audits_sql, labels_sql, models, streams
+from lapsewise.queries import audits_sql, labels_sql, models, streams, streams_sql
 from lapsewise.session import in_parallel
 from tests.comparison import run_sql
 
@@ -31,6 +31,7 @@ QUERIES = {
     models.baseline_from_log: BASELINE,
     models.churn_end_to_end: CLASSIFIER,
     models.score_current_users: CLASSIFIER,
+    models.score_from_feature_view: CLASSIFIER,
     streams.stream_score_examples: CLASSIFIER,
 }
 
@@ -146,6 +147,31 @@ def test_the_log_queries_give_every_timed_user_a_probability(results, odd_dir):
     assert results["baseline_from_log"].label.equals(later.label)
 
 
+def test_the_view_model_scores_validation_anchors_and_served_users_alike(results, odd_dir):
+    scored, stored = results["score_from_feature_view"], ["orders_30d", "avg_order_value"]
+
+    def ordered(rows, *columns):
+        rows = rows.reset_index().assign(at=rows.as_of_ts.astype("int64").to_numpy())
+        return rows.sort_values(["user_id", "at"], ignore_index=True)[["user_id", "at", *columns]]
+
+    examples = run_sql(labels_sql.FEATURE_VIEW_TRAINING_SET, odd_dir).to_pandas()
+    valid = [rows.query("split == 'valid'") for rows in (scored, examples)]
+    valid = [ordered(rows, *stored, "label") for rows in valid]
+    pd.testing.assert_frame_equal(*valid, check_dtype=False)
+
+    alive = run_sql(streams_sql.ONLINE_FEATURES, odd_dir).to_pandas().query("not expired")
+    alive = alive.assign(as_of_ts=alive.event_ts.max())
+    alive["recency_days"] = (alive.as_of_ts - alive.last_order_ts) / pd.Timedelta(days=1)
+    served = scored.query("split == 'serve'")
+    inputs = [*stored, "recency_days"]
+    pd.testing.assert_frame_equal(ordered(served, *inputs), ordered(alive, *inputs))
+
+    assert served.label.isna().all() and scored.churn_probability.between(0, 1).all()
+    assert (scored.predicted == (scored.churn_probability >= 0.5)).all()
+    filled = scored.fillna({"orders_30d": 0, "avg_order_value": 0, "recency_days": 9999})
+    assert filled.groupby(inputs).churn_probability.nunique().max() == 1
+
+
 def test_models_reach_their_quality_marks_at_their_real_settings(spark, shop_dir):
     larger_shop = str(Path(shop_dir).with_name("sf0.01"))
     baseline, classifier = in_parallel(

@@ -48,6 +48,7 @@ EXPECTED = {
     labels.churn_labels_at_anchors: labels_sql.CHURN_LABELS_AT_ANCHORS,
     labels.build_training_dataset: labels_sql.BUILD_TRAINING_DATASET,
     labels.training_set_summary: labels_sql.TRAINING_SET_SUMMARY,
+    labels.label_input_report: labels_sql.LABEL_INPUT_REPORT,
     labels.purchase_level_training_set: labels_sql.PURCHASE_LEVEL_TRAINING_SET,
     labels.feature_view_training_set: labels_sql.FEATURE_VIEW_TRAINING_SET,
     labels.label_censoring_report: labels_sql.LABEL_CENSORING_REPORT,
@@ -56,9 +57,13 @@ EXPECTED = {
     feature_store.repair_feature_export: feature_store_sql.REPAIR_FEATURE_EXPORT,
     feature_store.merge_export_into_snapshots: feature_store_sql.MERGE_EXPORT_INTO_SNAPSHOTS,
     feature_store.materialize_feature_view: feature_store_sql.MATERIALIZE_FEATURE_VIEW,
+    feature_store.serving_table_changes: feature_store_sql.SERVING_TABLE_CHANGES,
+    feature_store.online_feature_lookup: feature_store_sql.ONLINE_FEATURE_LOOKUP,
     feature_store.point_in_time_features: feature_store_sql.POINT_IN_TIME_FEATURES,
     feature_store.feature_view_coverage: feature_store_sql.FEATURE_VIEW_COVERAGE,
+    feature_store.feature_view_miss_causes: feature_store_sql.FEATURE_VIEW_MISS_CAUSES,
     feature_store.monthly_feature_backfill: feature_store_sql.MONTHLY_FEATURE_BACKFILL,
+    feature_store.monthly_snapshot_refresh: feature_store_sql.MONTHLY_SNAPSHOT_REFRESH,
     feature_store.serve_features_from_log: feature_store_sql.SERVE_FEATURES_FROM_LOG,
     feature_store.training_serving_skew: feature_store_sql.TRAINING_SERVING_SKEW,
     feature_store.rollup_beside_snapshot: feature_store_sql.ROLLUP_BESIDE_SNAPSHOT,
@@ -72,6 +77,7 @@ EXPECTED = {
     audits.drop_near_constant_features: audits_sql.DROP_NEAR_CONSTANT_FEATURES,
     audits.drop_leaky_features: audits_sql.DROP_LEAKY_FEATURES,
     audits.drop_low_variance_features: audits_sql.DROP_LOW_VARIANCE_FEATURES,
+    audits.late_arrival_leak_audit: audits_sql.LATE_ARRIVAL_LEAK_AUDIT,
     preparation.temporal_split: preparation_sql.TEMPORAL_SPLIT,
     preparation.label_balance: preparation_sql.LABEL_BALANCE,
     preparation.stratified_folds: preparation_sql.STRATIFIED_FOLDS,
@@ -82,11 +88,14 @@ EXPECTED = {
     scores.roc_auc: scores_sql.ROC_AUC,
     scores.confusion_matrix: scores_sql.CONFUSION_MATRIX,
     scores.classification_report: scores_sql.CLASSIFICATION_REPORT,
+    scores.decision_threshold_sweep: scores_sql.DECISION_THRESHOLD_SWEEP,
     scores.brier_score: scores_sql.BRIER_SCORE,
     scores.calibration_curve: scores_sql.CALIBRATION_CURVE,
     scores.score_distribution: scores_sql.SCORE_DISTRIBUTION,
     scores.monthly_model_quality: scores_sql.MONTHLY_MODEL_QUALITY,
+    scores.calibrate_sigmoid: scores_sql.CALIBRATE_SIGMOID,
     scores.settle_score_outcomes: scores_sql.SETTLE_SCORE_OUTCOMES,
+    scores.score_outcome_changes: scores_sql.SCORE_OUTCOME_CHANGES,
     streams.stream_ingest_event_feed: streams_sql.INGESTED_EVENTS,
     streams.stream_lifetime_rollup: events_sql.LIFETIME_ROLLUP,
     streams.stream_user_features: streams_sql.CURRENT_USER_FEATURES,

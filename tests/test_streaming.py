@@ -14,7 +14,7 @@ from lapsewise.errors import InputError
 from lapsewise.operators.events import lifetime_rollup
 from lapsewise.operators.labels import labelled_users
 from lapsewise.plans.events import read_events
-from lapsewise.plans.feature_store import ServingTable
+from lapsewise.plans.serving import ServingTable
 from lapsewise.plans.incremental import IncrementalFeatures
 from lapsewise.queries import events_sql, streams_sql
 from lapsewise.sources.tables import read_table

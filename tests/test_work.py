@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators.joins import attach_to_groups, has_heavy_key
 from lapsewise.plans.events import read_events
-from lapsewise.plans.feature_store import ServingTable, merge_export_into_snapshots
+from lapsewise.plans.feature_store import merge_export_into_snapshots
 from lapsewise.plans.incremental import IncrementalFeatures
-from lapsewise.queries import features, labels, scores
+from lapsewise.plans.serving import ServingTable
+from lapsewise.queries import events, feature_store, features, labels, scores
 from lapsewise.sources.parquet import write_table
 from lapsewise.sources.versioned import Load
 from lapsewise.streaming.labels import ChurnLabels
@@ -32,11 +33,14 @@ def many_snapshots(spark, n_users: int, time):
     [
         (features.user_features_penultimate, 4),
         (features.user_features_inclusive, 4),
-        (features.user_features_at_anchors, 5),
+        (features.user_features_at_anchors, 1),
+        (features.history_summary, 1),
         (features.trailing_windows_strict, 1),
         (labels.churn_labels_at_anchors, 1),
-        (labels.build_training_dataset, 6),
+        (labels.build_training_dataset, 5),
         (labels.purchase_level_training_set, 1),
+        (feature_store.monthly_feature_backfill, 1),
+        (feature_store.serve_features_from_log, 1),
     ],
     ids=lambda value: getattr(value, "__name__", value),
 )
@@ -52,9 +56,34 @@ def test_newton_steps_do_not_reread_the_score_log(spark, odd_dir, tmp_path):
     assert work.scans_of("score_log.parquet") == 1
 
 
+@pytest.mark.parametrize("folder", ["shop_dir", "odd_dir"])
+def test_a_sigmoid_is_fitted_in_two_scans_and_applied_in_one(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    with metered(spark, tmp_path / "log") as work:
+        scores.calibrate_sigmoid(spark, data_dir).toArrow()
+    assert work.scans_of("score_log.parquet") == 3
+
+
+@pytest.mark.parametrize(
+    ("query", "source"),
+    [
+        (labels.combined_log_churn_labels, "event_feed"),
+        (labels.label_input_report, "activity_log"),
+        (events.normalize_typed_events, "events"),
+        (feature_store.merge_export_into_snapshots, "stat_exports"),
+        (scores.settle_score_outcomes, "activity_log"),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_counting_what_a_source_loses_costs_no_scan(spark, odd_dir, tmp_path, query, source):
+    with metered(spark, tmp_path / "log") as work:
+        query(spark, odd_dir).toArrow()
+    assert work.scans_of(f"/{source}.parquet") == 1
+
+
 def test_the_filter_for_heavy_users_reaches_the_scan(spark, skewed_dir, capsys):
-    events = read_events(spark, f"{skewed_dir}/activity_log.parquet")
-    plan = plan_of(events.where(has_heavy_key(events, ["user_id"])), capsys)
+    log = read_events(spark, f"{skewed_dir}/activity_log.parquet")
+    plan = plan_of(log.where(has_heavy_key(log, ["user_id"])), capsys)
     assert f"In(user_id, [{CLOCKLESS},{GUEST}])" in plan
 
 
@@ -119,3 +148,19 @@ def test_a_few_events_do_not_shuffle_the_stored_labels(spark, tmp_path):
         stored.load(arrivals(anchors.limit(0), [(5, day(5), 1, 9.0)]), Load("feed", 2))
     assert 0 < work.shuffled_rows < 200
     assert rows_of(stored.read(), "user_id", "label") == [(5, 0), (7, 1)]
+
+
+def test_corrected_snapshots_rewrite_only_their_own_rows(spark, tmp_path):
+    snapshots, merged = tmp_path / "snapshots", tmp_path / "merged"
+    rows = [(user, day(user % 200), 0.0, 0.0, None) for user in range(N_STORED)]
+    export = write_rows(tmp_path / "export.parquet", SNAPSHOTS, FEW_SNAPSHOTS)
+    merge_export_into_snapshots(spark, export, write_rows(snapshots, SNAPSHOTS, rows), merged)
+    corrected = [(1, day(1), 7.0, 0.0, None), (5, day(2), 0.0, 0.0, None), (6, None, 0, 0, None)]
+    write_rows(snapshots, SNAPSHOTS, [*corrected, *rows[2:]])
+    with metered(spark, tmp_path / "log") as work:
+        result = merge_export_into_snapshots(spark, export, snapshots, merged)
+    assert work.written_rows < 1000 and work.shuffled_rows < N_STORED / 4
+    assert work.scans_of("export.parquet") == 0
+    assert result.report == {"n_untimed_export_rows": 0, "n_untimed_snapshot_rows": 1}
+    found = rows_of(result.table.where("user_id IN (0, 1, 5)"), "user_id", "orders_30d", "action")
+    assert found == [(1, 7, "kept"), (5, 0, "kept"), (5, 1, "updated")]
