@@ -43,9 +43,10 @@ ODD_TEXTS = [
 CLASHING_NAMES = """
     score predicted kept lang_pred n_words n_tokens shard position offset sequence_id digest key_0
     row group node word count stratum others _block _place _order_0 a.b
+    terms vector part block total item value rank place depth length symbol slot root tip
 """.split()
 
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -53,7 +54,24 @@ def words_of(text: str | None) -> list[str]:
 
 
 def lower_words(text: str | None) -> list[str]:
-    return words_of((text or "").translate(_LOWER))
+    return words_of((text or "").translate(LOWER))
+
+
+def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    """The kind and place of what the base rules of the secret scan find, by the regex engine."""
+    names = "password|passwd|secret|token|api_?key"
+    rules = {
+        "assign": (rf"""(?ai:{names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    spans = [
+        (kind, *match.span(1))
+        for kind, (pattern, least) in rules.items()
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= least
+    ]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def prose(seed: int, n_words: int, language: str = "aa") -> str:
