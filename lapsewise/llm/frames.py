@@ -1,18 +1,22 @@
 """DataFrame helpers that the corpus operators share."""
 
+import hashlib
 import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import quoted
 from lapsewise.llm.batches import slices
 from lapsewise.llm.shipping import ship_package
-from lapsewise.operators.ordering import with_position
+from lapsewise.operators.joins import attach_to_groups
+from lapsewise.operators.ordering import BLOCK, Blocks, with_position
 from lapsewise.sources.scratch import materialize
 
 
@@ -67,6 +71,49 @@ def share_count(sizes: DataFrame, size: Column, share_size: int) -> int:
     return max(1, math.ceil((sizes.agg(F.sum(size)).first()[0] or 0) / share_size))
 
 
+def with_rank(
+    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()
+) -> DataFrame:
+    """Number each group's rows from 1. A large group is cut along ``order`` and sorted in parts.
+
+    The columns in ``ties`` decide between rows of equal order, and may be large.
+    """
+    blocks = Blocks.choose(rows, by, order)
+    rows, keys = blocks.assign(rows), [*by, BLOCK]
+    sizes = rows.where(blocks.in_cut_group).groupBy(*keys).agg(F.count("*").alias("_size"))
+    earlier = F.sum("_size").over(Window.partitionBy(*by).orderBy(BLOCK)) - F.col("_size")
+    starts = sizes.select(*keys, earlier.alias("_earlier")).where("_earlier > 0")
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, *ties))
+    rank = F.zeroifnull("_earlier") + within
+    return attach_to_groups(rows, starts, keys).withColumn(name, rank).drop(BLOCK, "_earlier")
+
+
+def list_digests(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key``, the ``sha256`` in hex of its values in ascending order, joined by commas.
+
+    A long list is sorted and joined in parts by many tasks. Hashing cannot be shared out, so the
+    parts then stream past one task, which holds only a few of them at a time.
+    """
+    rows = materialize(rows.select(key, value))
+    blocks = Blocks.choose(rows, [key], [value])
+    listed = F.array_join(F.sort_array(F.collect_list(value)).cast("array<string>"), ",")
+    short = rows.where(~blocks.in_cut_group).groupBy(key).agg(F.sha2(listed, 256).alias("sha256"))
+    if not blocks.n_cuts:
+        return short
+
+    def hash_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in zip(batch[key], batch["text"].to_pylist()))
+        for name, own in groupby(parts, itemgetter(0)):
+            digest = hashlib.sha256()
+            for index, (_, text) in enumerate(own):
+                digest.update(f",{text}".encode() if index else text.encode())
+            yield pa.record_batch({key: pa.repeat(name, 1), "sha256": [digest.hexdigest()]})
+
+    parts = blocks.assign(rows.where(blocks.in_cut_group)).groupBy(key, BLOCK)
+    parts = parts.agg(listed.alias("text")).repartition(key).sortWithinPartitions(key, BLOCK)
+    return short.union(parts.mapInArrow(hash_parts, short.schema.toNullable()))
+
+
 class StoredRows:
     """Rows written to shared storage, each with an id of its own that tells copies apart."""
 

@@ -1,23 +1,26 @@
 """Named corpus queries, each a function of ``(spark, data_dir)``.
 
-They read ``documents.parquet`` (``doc_id``, ``text``, ``lang``) and ``labels.parquet``
+They read ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``) and ``labels.parquet``
 (``doc_id``, ``quality``) from the folder, and vocabularies from the one that TOKENIZER_DIR names.
 Bulky outputs such as token ids are reported as checksums, so that runs are easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm.frames import fold, with_fields
+from lapsewise.llm.frames import fold, list_digests, with_fields
 from lapsewise.llm.jaccard_join import similar_groups
 from lapsewise.llm.language_id import identify_languages, learn_languages
 from lapsewise.llm.language_model import score_by_language_model, subword_ids, train_language_model
 from lapsewise.llm.packing import cut_pieces, pack_pieces
 from lapsewise.llm.piece_codec import PieceCodec
+from lapsewise.llm.prefix_trie import prefix_trie
 from lapsewise.llm.quality_classifier import score_quality, train_quality_classifier
 from lapsewise.llm.quality_rules import apply_rules, calibrate_rules
+from lapsewise.llm.secret_scan import BASE_RULES, scan_secrets
 from lapsewise.llm.sharding import assign_shards
 from lapsewise.llm.signals import with_signals
+from lapsewise.llm.source_divergence import source_divergence
 from lapsewise.llm.subwords import Subwords, vocabulary_path
 from lapsewise.llm.token_files import read_token_files, write_token_files
 from lapsewise.llm.unigram import count_words, score_by_word_counts
@@ -45,6 +48,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, files.join(data_dir, "labels.parquet"), ["doc_id", "quality"])
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["conv_id", "turn", "role", "text"]
+    return read_table(spark, files.join(data_dir, "conversations.parquet"), columns)
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report each one's place and ids as read back."""
     folder = scratch_path(spark, "tokens")
@@ -149,3 +157,45 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).withColumn("held_out", fold(4) == 2)
     model = train_quality_classifier(docs.where("NOT held_out"), read_labels(spark, data_dir))
     return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its divergence from each other source and its 200 telltale terms."""
+    return source_divergence(read_documents(spark, data_dir))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(names, ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def prefix_trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of ``prefix_trie``, with a digest of the conversations that end at each.
+
+    Savings are counted for a tokenizer that takes every byte as a token.
+    """
+    trie = prefix_trie(turns, conversations)
+    return trie.nodes.join(list_digests(trie.ends, "node", "conv_id"), "node", "left").select(
+        F.col("conv_id").cast("long"),
+        "depth",
+        F.col("parent_conv_id").cast("long"),
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )

@@ -11,11 +11,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lapsewise.llm import queries
-from lapsewise.llm.queries_sql import NEAR_DUPLICATE_GROUPS
+from lapsewise.llm.queries_sql import NEAR_DUPLICATE_GROUPS, SOURCE_DIVERGENCES
 from lapsewise.llm.subwords import vocabulary_path
 from lapsewise.session import in_parallel
-from tests.comparison import run_sql
-from tests.llm.corpus import words_of
+from tests.comparison import assert_same_table, run_sql
+from tests.llm.corpus import base_secrets, words_of
 
 QUERIES = [
     queries.token_file_index,
@@ -27,6 +27,7 @@ QUERIES = [
     queries.language_model_scores,
     queries.quality_rule_verdicts,
     queries.quality_scores,
+    queries.secret_findings,
 ]
 
 
@@ -126,3 +127,18 @@ def test_quality_scores(results, docs, shop_dir):
     labels = by_id(pd.read_parquet(f"{shop_dir}/labels.parquet"))
     tested = found[found.held_out].join(labels, how="inner")
     assert (tested.predicted == tested.quality).mean() >= 0.85
+
+
+def test_source_divergences(spark, shop_dir):
+    expected = run_sql(SOURCE_DIVERGENCES, shop_dir)
+    assert set(expected["part"].to_pylist()) == {"pair", "term"}
+    assert_same_table(queries.source_divergences(spark, shop_dir), expected)
+
+
+def test_secret_findings(results, docs):
+    found, spans = results[queries.secret_findings], list(map(base_secrets, docs.text))
+    listed = [",".join(":".join(map(str, span)) for span in own) for own in spans]
+    assert list(found.spans) == listed and any(listed)
+    assert list(found.base_sha256) == [hashlib.sha256(text.encode()).hexdigest() for text in listed]
+    for kind in ("assign", "access", "hex"):
+        assert list(found[f"n_{kind}"]) == [text.count(kind) for text in listed]
