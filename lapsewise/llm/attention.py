@@ -1,4 +1,4 @@
-"""One layer of causal self-attention that predicts the class of the next id.
+"""One layer of causal self-attention that predicts the next id.
 
 It is small enough to learn from, and to score, every token of a corpus on CPUs. With a single
 head, the key matrix can be folded into the query matrix and the value matrix into the output
@@ -7,36 +7,18 @@ matrix without loss, so the embeddings themselves serve as keys and values.
 
 from dataclasses import dataclass
 from functools import partial
-from math import log, prod
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
-from lapsewise.llm.batches import offsets_of, ranges, remainder
+from lapsewise.llm.batches import offsets_of, ranges
+from lapsewise.llm.tree_softmax import IdTree, as_records, bounded_exp
 
-WINDOWS_PER_BATCH = 384
-LEARNING_RATE = 0.2
+WINDOWS_PER_BATCH = 640
+LEARNING_RATE = 0.3
 
 _INITIAL_SPREAD = 0.3
-# Exponents are clipped here, which keeps every weight of a softmax finite and above zero.
-_EXPONENT_LIMIT = 30.0
-_MANTISSA_BITS = 23
-_BITS_OF_ONE = np.float32(1).view(np.int32)
-
-
-def rough_exp(exponents: np.ndarray) -> np.ndarray:
-    """Overwrite 32-bit floats with their exponentials, to about one percent.
-
-    Adding to the bits of 1.0 interpolates between powers of two, and in the quotient of two such
-    values most of the error cancels. This takes a quarter of the time of the exact function, and a
-    softmax that is built on it still sums to one.
-    """
-    exponents.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=exponents)
-    exponents *= (1 << _MANTISSA_BITS) / (2 * log(2))
-    half = exponents.astype(np.int32)
-    np.add(_BITS_OF_ONE, half, out=exponents.view(np.int32))
-    exponents /= np.subtract(_BITS_OF_ONE, half, out=half).view(np.float32)
-    return exponents
 
 
 @dataclass(frozen=True)
@@ -46,7 +28,8 @@ class Architecture:
     width: int = 8
     stride: int = 12
     overlap: int = 4
-    n_classes: int = 16
+    state_width: int = 16
+    n_branches: int = 32
 
     @property
     def context(self) -> int:
@@ -69,20 +52,26 @@ class Architecture:
         return rows[ranges(starts[:-1], n_windows, self.stride)], offsets_of(n_windows)
 
 
-class _Weights(NamedTuple):
-    """``from_own`` turns a position's embedding into its query, then its part of the logits."""
+class Weights(NamedTuple):
+    """``position`` is added to the attention scores, for each target and place in the window.
+
+    ``from_own`` and ``from_context`` turn a position's embedding, and the mean of the embeddings
+    that it attends to, into its state. The last element of a state is always 1, so the last row of
+    each of the tree's ``output`` matrices is a bias.
+    """
 
     embedding: np.ndarray
+    output: np.ndarray
     position: np.ndarray
+    query: np.ndarray
     from_own: np.ndarray
     from_context: np.ndarray
-    bias: np.ndarray
 
 
 class _Forward(NamedTuple):
-    """``queries``, ``context`` and ``odds`` have a column per target: NumPy is slow on short rows.
+    """``queries`` and ``context`` have a column per target: NumPy is slow on short rows.
 
-    ``attention`` and ``odds`` are not normalised; ``scale`` is one over the former's sums.
+    ``attention`` is not normalised; ``scale`` is one over its sums.
     """
 
     keys: np.ndarray
@@ -91,110 +80,117 @@ class _Forward(NamedTuple):
     attention: np.ndarray
     scale: np.ndarray
     context: np.ndarray
-    odds: np.ndarray
+    states: np.ndarray
     targets: np.ndarray
 
 
 class Attention:
-    """The layer over ids up to ``padding``. All its weights are views of ``parameters``."""
+    """The layer over the ids of a tree. All its ``weights`` are views of ``parameters``.
 
-    def __init__(self, shape: Architecture, padding: int, parameters: np.ndarray | None = None):
-        self.shape, self.padding = shape, padding
-        self._layout = _Weights(
-            embedding=(padding + 1, shape.width),
+    Before it has learned anything, it gives each id its share of the tree's counts.
+    """
+
+    def __init__(self, shape: Architecture, tree: IdTree, parameters: np.ndarray | None = None):
+        self.shape, self.tree = shape, tree
+        layout = Weights(
+            embedding=(tree.padding + 1, shape.width),
+            output=(len(tree.log_shares), shape.state_width, shape.n_branches),
             position=(shape.stride, shape.context),
-            from_own=(shape.width + shape.n_classes, shape.width),
-            from_context=(shape.n_classes, shape.width),
-            bias=(shape.n_classes, 1),
+            query=(shape.width, shape.width),
+            from_own=(shape.width, shape.state_width),
+            from_context=(shape.width, shape.state_width),
         )
-        if parameters is None:
-            draws = np.random.default_rng(0).standard_normal(sum(map(prod, self._layout)))
-            parameters = (_INITIAL_SPREAD * draws).astype(np.float32)
+        *cuts, size = np.cumsum([prod(part) for part in layout])
+        is_new = parameters is None
+        if is_new:
+            draws = np.random.default_rng(0).standard_normal(size, np.float32)
+            parameters = _INITIAL_SPREAD * draws
         self.parameters = parameters
-        self._weights = self._views(parameters)
+        self.weights = Weights(*map(np.reshape, np.split(parameters, cuts), layout))
+        if is_new:
+            self.weights.output[:] = 0
+            self.weights.output[:, -1] = tree.log_shares
         self._is_visible = np.tri(shape.stride, shape.context, shape.overlap, parameters.dtype)
         self._ones = np.ones(shape.context, parameters.dtype)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """For each target, the natural log of the probability given to its class."""
-        picked = []
+        """The natural log probability of each window's targets; 0 for padding."""
+        logs = []
         for first in range(0, len(windows), WINDOWS_PER_BATCH):
-            forward = self._forward(windows[first : first + WINDOWS_PER_BATCH])
-            picked.append(forward.odds.take(forward.targets) / forward.odds.sum(axis=0))
-        return np.log(np.concatenate(picked)).reshape(len(windows), -1)
+            seen = self._forward(windows[first : first + WINDOWS_PER_BATCH])
+            logs.append(self.tree.log_probabilities(self.weights.output, seen.states, seen.targets))
+        return np.concatenate(logs).reshape(len(windows), -1)
 
     def learn(self, windows: np.ndarray, squares: np.ndarray) -> None:
         """Take Adagrad steps over the windows. ``squares`` sums each parameter's past gradients."""
-        history = self._views(squares)
+        history = Attention(self.shape, self.tree, squares).weights
         for first in range(0, len(windows), WINDOWS_PER_BATCH):
-            ids, gradients = self.gradients(windows[first : first + WINDOWS_PER_BATCH])
-            for weight, past, gradient in zip(self._weights[1:], history[1:], gradients[1:]):
-                _adagrad_step(weight, past, gradient)
-            tables = self._weights.embedding, history.embedding
-            used = [table.take(ids, axis=0) for table in tables]
-            _adagrad_step(*used, gradients.embedding)
-            for table, rows in zip(tables, used):
-                _as_records(table)[ids] = _as_records(rows)
-
-    def gradients(self, windows: np.ndarray) -> tuple[np.ndarray, _Weights]:
-        """The ids in the windows, and the loss's gradients; for the embedding, only their rows."""
-        weights, shape, seen = self._weights, self.shape, self._forward(windows)
-        by_projected = np.empty((len(weights.from_own), len(seen.own)), seen.own.dtype)
-        by_query, by_logit = by_projected[: shape.width], by_projected[shape.width :]
-        is_real = (windows[:, -shape.stride :] != self.padding).ravel()
-        np.multiply(seen.odds, is_real / seen.odds.sum(axis=0), out=by_logit)
-        by_logit.ravel()[seen.targets] -= is_real
+            used, gradients = self.gradients(windows[first : first + WINDOWS_PER_BATCH])
+            for rows, *tables, gradient in zip(used, self.weights, history, gradients):
+                taken = [table.take(rows, axis=0) for table in tables]
+                _adagrad_step(*taken, gradient)
+                for table, stepped in zip(tables, taken):
+                    as_records(table)[rows] = as_records(stepped)
+            for dense in list(zip(self.weights, history, gradients))[len(used) :]:
+                _adagrad_step(*dense)
+
+    def gradients(self, windows: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], Weights]:
+        """The ids and the tree's nodes that the windows use, and the loss's gradients.
+
+        Those of ``embedding`` and ``output`` have only the rows of these ids and nodes.
+        """
+        weights, shape, seen = self.weights, self.shape, self._forward(windows)
+        by_state, nodes, by_node = self.tree.gradients(weights.output, seen.states, seen.targets)
+        by_state[:, -1] = 0
 
         per_window = partial(_per_window, n_windows=len(windows))
-        by_context = weights.from_context.T @ by_logit * seen.scale
+        by_context = weights.from_context @ by_state.T * seen.scale
         by_score = per_window(by_context).mT @ seen.keys.mT
         by_score -= (by_context * seen.context).sum(axis=0).reshape(len(windows), -1, 1)
         by_score *= seen.attention
+        by_query = np.empty_like(seen.queries)
         np.matmul(seen.keys.mT, by_score.mT, out=per_window(by_query))
         by_key, by_value = np.empty((2, shape.width, windows[:, 1:].size), seen.own.dtype)
         np.matmul(per_window(seen.queries), by_score, out=per_window(by_key))
         np.matmul(per_window(by_context), seen.attention, out=per_window(by_value))
         by_input = by_key + by_value
-        per_window(by_input)[..., shape.overlap :] += per_window(weights.from_own.T @ by_projected)
+        by_own = weights.query.T @ by_query + weights.from_own @ by_state.T
+        per_window(by_input)[..., shape.overlap :] += per_window(by_own)
 
         inputs = windows[:, :-1].astype(np.intp).ravel()
-        is_used = np.zeros(self.padding + 1, bool)
+        is_used = np.zeros(len(weights.embedding), bool)
         is_used[inputs] = True
-        ids, row_of = np.flatnonzero(is_used), np.empty(self.padding + 1, np.intp)
+        ids, row_of = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
         row_of[ids] = np.arange(len(ids))
         rows = row_of.take(inputs)
         by_id = np.array([np.bincount(rows, part) for part in by_input])
-        return ids, _Weights(
+        return (ids, nodes), Weights(
             embedding=by_id.T.astype(by_input.dtype, order="C"),
+            output=by_node,
             position=by_score.sum(axis=0),
-            from_own=by_projected @ seen.own,
-            from_context=by_logit @ seen.context.T,
-            bias=by_logit.sum(axis=1, keepdims=True),
+            query=by_query @ seen.own,
+            from_own=seen.own.T @ by_state,
+            from_context=seen.context @ by_state,
         )
 
     def _forward(self, windows: np.ndarray) -> _Forward:
-        weights, shape = self._weights, self.shape
+        weights, shape = self.weights, self.shape
         keys = weights.embedding.take(windows[:, :-1], axis=0)
         own = keys[:, shape.overlap :].reshape(-1, shape.width)
-        projected = weights.from_own @ own.T
-        queries, logits = projected[: shape.width], projected[shape.width :]
+        queries = weights.query @ own.T
 
-        attention = rough_exp(_per_window(queries, len(windows)).mT @ keys.mT)
-        attention *= rough_exp(weights.position.copy()) * self._is_visible
+        attention = bounded_exp(_per_window(queries, len(windows)).mT @ keys.mT)
+        attention *= bounded_exp(weights.position.copy()) * self._is_visible
         scale = 1 / (attention.reshape(-1, shape.context) @ self._ones)
         context = np.empty_like(queries)
         np.matmul(keys.mT, attention.mT, out=_per_window(context, len(windows)))
         context *= scale
 
-        logits += weights.from_context @ context
-        logits += weights.bias
-        classes = remainder(windows[:, -shape.stride :].ravel(), shape.n_classes)
-        targets = classes * len(own) + np.arange(len(own))
-        return _Forward(keys, own, queries, attention, scale, context, rough_exp(logits), targets)
-
-    def _views(self, flat: np.ndarray) -> _Weights:
-        parts = np.split(flat, np.cumsum([prod(shape) for shape in self._layout])[:-1])
-        return _Weights(*(part.reshape(shape) for part, shape in zip(parts, self._layout)))
+        states = own @ weights.from_own
+        states += context.T @ weights.from_context
+        states[:, -1] = 1
+        targets = windows[:, -shape.stride :].astype(np.intp).ravel()
+        return _Forward(keys, own, queries, attention, scale, context, states, targets)
 
 
 def _per_window(columns: np.ndarray, n_windows: int) -> np.ndarray:
@@ -205,8 +201,3 @@ def _per_window(columns: np.ndarray, n_windows: int) -> np.ndarray:
 def _adagrad_step(weights: np.ndarray, squares: np.ndarray, gradients: np.ndarray) -> None:
     squares += gradients * gradients
     weights -= LEARNING_RATE * gradients / np.sqrt(1 + squares)
-
-
-def _as_records(matrix: np.ndarray) -> np.ndarray:
-    """A view with one element per row, which NumPy scatters much faster than short rows."""
-    return matrix.view(f"V{matrix.strides[0]}").ravel()

@@ -1,18 +1,19 @@
 """Training a causal self-attention language model on a whole corpus, and scoring texts with it.
 
-A softmax over the vocabulary would cost a thousand times the rest of the model, so the output is
-factored. Attention over a window predicts the next id's class, its remainder by the number of
-classes. Corpus counts then share the class out among its ids, given the id before.
-
-Texts are encoded once, and both training and scoring read the ids. Training makes one pass. The
-corpus is dealt into shares of a few million tokens, and the shares into waves. Every share of a
-wave learns from the same weights, and their mean starts the next wave. Shares depend on the rows
-alone, so the model does not depend on the size of the cluster.
+Texts are encoded once, and both training and scoring read the ids. Counts of single ids shape the
+output tree; all that the model knows of their order, it learns by gradient steps.
+
+Training makes one pass over every token. The corpus is dealt into shares of a few million tokens,
+and the shares into waves, each four times the size of the one before. All shares of a wave learn
+from the same weights. Each weight then takes the mean step of the shares that changed it, so a rare
+id learns as fast in a large wave as in a small one. Shares depend on the rows alone, so the model
+does not depend on the size of the cluster.
 """
 
 import math
 import string
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.attention import Architecture, Attention
-from lapsewise.llm.batches import as_blobs, as_lists, blob_values, segment_sums, slices, tally
-from lapsewise.llm.class_shares import N_SLOTS, ClassShares, count_class_shares
-from lapsewise.llm.frames import (
-    StoredRows,
-    as_struct,
-    per_text,
-    per_value,
-    private_name,
-    share_count,
-)
+from lapsewise.llm.batches import as_blobs, blob_values, offsets_of, segment_sums, slices, tally
+from lapsewise.llm.frames import per_text, per_value
 from lapsewise.llm.shipping import ship_package
 from lapsewise.llm.subwords import Subwords
-from lapsewise.operators.joins import has_heavy_key, join_by_key
+from lapsewise.llm.tree_softmax import IdTree
+from lapsewise.operators.joins import has_heavy_key
 
-SHARE_TOKENS = 3_000_000
-N_WAVES = 3
+SHARE_TOKENS = 2_000_000
+WAVE_GROWTH = 4
 
 # Shares report in fixed point, so that sums do not depend on the order of adding.
 _WEIGHT_UNIT = 2.0**-20
@@ -44,110 +38,72 @@ _PLAIN_BYTES = bytes.maketrans(
     (string.ascii_uppercase + string.whitespace).encode(),
     (string.ascii_lowercase + " " * len(string.whitespace)).encode(),
 )
-_LESSONS = "place int, amount long, squares long"
-# The place, of no weight, under which a share reports how many tokens it has learned from.
-_TOKEN_COUNT = -1
+_LESSON = np.dtype([("place", "i4"), ("n_shares", "i4"), ("step", "i8"), ("squares", "i8")])
+_REPORTS = "part long, lessons binary, n_tokens long"
+_PART_WEIGHTS = 1 << 12
 
 
 @dataclass(frozen=True)
-class Network:
-    """The attention layer after ``n_tokens`` tokens, over the ids up to the end mark ``end_id``."""
+class LanguageModel:
+    """The attention layer after ``n_tokens`` tokens. The vocabulary alone bounds its size."""
 
     shape: Architecture
-    end_id: int
+    tree: IdTree
     parameters: np.ndarray
     squares: np.ndarray
     n_tokens: int = 0
 
     @classmethod
-    def untrained(cls, end_id: int, shape: Architecture) -> "Network":
-        parameters = Attention(shape, end_id + 1).parameters
-        return cls(shape, end_id, parameters, np.zeros_like(parameters))
+    def untrained(cls, counts: np.ndarray, shape: Architecture) -> "LanguageModel":
+        """The model that goes by the ids' counts alone. The last id is the end mark."""
+        tree = IdTree.of(counts, shape.n_branches)
+        parameters = Attention(shape, tree).parameters
+        return cls(shape, tree, parameters, np.zeros_like(parameters))
 
     @property
-    def padding(self) -> int:
-        return self.end_id + 1
+    def end_id(self) -> int:
+        return self.tree.padding - 1
 
     def windows(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        return self.shape.windows(*blob_values(texts, _id_type(self.end_id)), self.padding)
+        return self.shape.windows(*blob_values(texts, _id_type(self.end_id)), self.tree.padding)
+
+    def scores(self, texts: pa.BinaryArray) -> pa.Array:
+        windows, offsets = self.windows(texts)
+        logs = Attention(self.shape, self.tree, self.parameters).log_probabilities(windows)
+        return pa.array(segment_sums(logs.ravel(), offsets * self.shape.stride) / math.log(10))
 
-    def lessons(self, texts: pa.BinaryArray) -> pa.Table:
-        """What one share teaches, as rows to be summed: changes of weights, and its token count."""
-        layer = Attention(self.shape, self.padding, self.parameters.copy())
+    def report_on(self, texts: pa.BinaryArray) -> pa.Table:
+        """What one share teaches, as a row for each part of the weights that it changes."""
+        layer = Attention(self.shape, self.tree, self.parameters.copy())
         squares, n_tokens = self.squares.copy(), 0
         for some in slices(texts):
             windows, _ = self.windows(some)
             windows = windows.take(np.random.default_rng(0).permutation(len(windows)), axis=0)
             layer.learn(windows, squares)
-            n_tokens += np.count_nonzero(windows[:, -self.shape.stride :] != self.padding)
+            n_tokens += np.count_nonzero(windows[:, -self.shape.stride :] != self.tree.padding)
         changed = np.flatnonzero(layer.parameters != self.parameters)
-        steps = np.rint((layer.parameters - self.parameters)[changed] / _WEIGHT_UNIT)
-        gained = np.rint((squares - self.squares)[changed] / _SQUARE_UNIT)
+        lessons = np.ones(len(changed), _LESSON)
+        lessons["place"] = changed
+        lessons["step"] = np.rint((layer.parameters - self.parameters)[changed] / _WEIGHT_UNIT)
+        lessons["squares"] = np.rint((squares - self.squares)[changed] / _SQUARE_UNIT)
+        parts, sizes = tally(changed // _PART_WEIGHTS)
+        # A last row, without lessons, carries the count of tokens.
         return pa.table(
             {
-                "place": np.append(changed, _TOKEN_COUNT).astype(np.int32),
-                "amount": np.append(steps.astype(np.int64), n_tokens),
-                "squares": np.append(gained.astype(np.int64), 0),
+                "part": np.append(parts, 0),
+                "lessons": as_blobs(lessons, offsets_of(np.append(sizes, 0))),
+                "n_tokens": np.append(np.zeros_like(parts), n_tokens),
             }
         )
 
-    def taught(self, sums: pa.Table, n_shares: int) -> "Network":
-        """The network after a wave of ``n_shares`` shares, whose lessons add up to ``sums``."""
-        place, amount, gained = (column.to_numpy() for column in sums.columns)
-        is_weight = place != _TOKEN_COUNT
+    def taught(self, sums: pa.Table) -> "LanguageModel":
+        """The model after a wave whose shares' reports add up to ``sums``."""
+        lessons, _ = blob_values(sums["lessons"].combine_chunks(), _LESSON)
         parameters, squares = self.parameters.copy(), self.squares.copy()
-        parameters[place[is_weight]] += amount[is_weight] * _WEIGHT_UNIT / n_shares
-        squares[place[is_weight]] += gained[is_weight] * _SQUARE_UNIT / n_shares
-        n_tokens = self.n_tokens + int(amount[~is_weight].sum())
-        return Network(self.shape, self.end_id, parameters, squares, n_tokens)
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """A network that predicts each id's class, and the shares of the ids within their classes.
-
-    Both are broadcast, and bounded by the vocabulary and the number of slots for pairs. The pairs
-    without a slot stay in the table ``other_pairs``, which may be of any size.
-    """
-
-    network: Network
-    within_class: ClassShares
-    other_pairs: DataFrame
-
-    @property
-    def scorer(self) -> "Scorer":
-        return Scorer(self.network, self.within_class)
-
-
-@dataclass(frozen=True)
-class Scorer:
-    """The broadcast part of a model. It names the pairs whose gains are still to be added."""
-
-    network: Network
-    within_class: ClassShares
-
-    def log_probabilities(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each target's natural log probability (0 for padding), and the open places and pairs."""
-        shape, padding = self.network.shape, self.network.padding
-        of_class = Attention(shape, padding, self.network.parameters).log_probabilities(windows)
-        logs, places, pairs = self.within_class.look_up(windows[:, shape.overlap :])
-        is_real = windows[:, -shape.stride :] != padding
-        logs += of_class
-        logs *= is_real
-        is_open = is_real.take(places)
-        return logs, places[is_open], pairs[is_open]
-
-    def look_up(self, texts: pa.BinaryArray) -> pa.StructArray:
-        """Each text's natural log probability so far, and how many times it has each open pair."""
-        windows, offsets = self.network.windows(texts)
-        bounds, n_pairs = offsets * self.network.shape.stride, self.network.padding**2
-        logs, places, pairs = self.log_probabilities(windows)
-        rows = np.searchsorted(bounds, places, "right") - 1
-        distinct, times = tally(rows * n_pairs + pairs)
-        rows, pairs = np.divmod(distinct, n_pairs)
-        starts = np.searchsorted(rows, np.arange(len(bounds)))
-        still_open = as_lists(as_struct({"pair": pairs, "times": times}), starts)
-        return as_struct({"log": segment_sums(logs.ravel(), bounds), "open": still_open})
+        parameters[lessons["place"]] += lessons["step"] * _WEIGHT_UNIT / lessons["n_shares"]
+        squares[lessons["place"]] += lessons["squares"] * _SQUARE_UNIT / lessons["n_shares"]
+        n_tokens = self.n_tokens + sum(sums["n_tokens"].to_pylist())
+        return replace(self, parameters=parameters, squares=squares, n_tokens=n_tokens)
 
 
 def subword_ids(subwords: Subwords, text: Column | str = "text") -> Column:
@@ -172,57 +128,48 @@ def train_language_model(
     subwords: Subwords,
     shape: Architecture = Architecture(),
     share_tokens: int = SHARE_TOKENS,
-    n_waves: int = N_WAVES,
-    n_pair_slots: int = N_SLOTS,
 ) -> LanguageModel:
     """Learn from every token of rows with ``doc_id`` and ``ids``. Each wave scans them.
 
-    Repeated rows count repeatedly, and no rows give the untrained model. Thousands of rows with
-    one id are dealt by the partition they were read in.
+    Null counts as an empty text and repeated rows count repeatedly. No rows give a model to which
+    all ids are equally likely. Thousands of rows with one id are dealt by the partition they were
+    read in. Other columns play no part.
     """
-    id_type = _id_type(subwords.n_ids)
-    id_bytes = np.dtype(id_type).itemsize
+    ship_package()
     encoded = encoded.select("doc_id", _ids_or_end(subwords.n_ids).alias("ids"))
-    n_shares = share_count(encoded, F.length("ids"), share_tokens * id_bytes * n_waves)
+    counts = _id_counts(encoded, subwords.n_ids)
+    n_shares = math.ceil(counts.sum() / share_tokens)
     key = [F.col("doc_id"), F.col("ids")]
     if (is_heavy := has_heavy_key(encoded, ["doc_id"])) is not None:
         key.append(F.when(is_heavy, F.spark_partition_id()))
+    dealt = encoded.select("ids", F.xxhash64(*key).alias("key"))
+    dealt = dealt.withColumn("share", F.pmod("key", F.lit(n_shares)))
+
+    model = LanguageModel.untrained(counts, shape)
+    for shares in waves(n_shares):
+        model = _after_wave(model, dealt, shares)
+    return model
+
 
-    network = Network.untrained(subwords.n_ids, shape)
-    for wave in range(n_waves):
-        rows = encoded.where(F.pmod(F.hash("doc_id"), F.lit(n_waves)) == wave)
-        network = _after_wave(network, rows.select("ids", F.xxhash64(*key).alias("key")), n_shares)
-    within_class, other_pairs = count_class_shares(
-        encoded.select("ids"), id_type, subwords.n_ids + 1, shape.n_classes, n_pair_slots
-    )
-    return LanguageModel(network, within_class, other_pairs)
+def waves(n_shares: int) -> Iterator[range]:
+    """The shares that learn side by side, wave after wave."""
+    first, size = 0, 1
+    while first < n_shares:
+        yield range(first, min(first + size, n_shares))
+        first, size = first + size, size * WAVE_GROWTH
 
 
 def score_by_language_model(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace ``ids`` by ``score``, the log10 probability of all subwords and then the end mark.
 
-    Each token is scored once, from the tokens before it in its window. Pairs that are not broadcast
-    are looked up by a join, once per row, so the score does not depend on the number of slots.
+    Each token is scored once, from the tokens before it in its window. Nothing is shuffled.
 
     Null counts as an empty text. Repeated rows all stay and score alike, and no rows give no rows.
     Other columns stay, unless they are named ``score``.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model.scorer)
-    seen, gained = private_name("seen"), private_name("gained")
-    looked_up = per_value(
-        lambda texts: shared.value.look_up(texts),
-        "log double, open array<struct<pair long, times long>>",
-        _ids_or_end(model.network.end_id),
-    )
-    stored = StoredRows(encoded.withColumn(seen, looked_up).drop("ids"))
-
-    open_pairs = stored.table.select(stored.id, F.inline(f"{seen}.open"))
-    # The gains have one row per key and are the smaller side, so hashing them beats sorting both.
-    known = join_by_key(open_pairs, model.other_pairs.hint("shuffle_hash"), ["pair"])
-    gains = known.groupBy(stored.id).agg(F.sum(F.col("times") * F.col("gain")).alias(gained))
-    score = (F.col(seen)["log"] + F.zeroifnull(gained)) / math.log(10)
-    scored = stored.table.join(gains, stored.id, "left").withColumn("score", score)
-    return scored.drop(stored.id, seen, gained)
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    score = per_value(lambda texts: shared.value.scores(texts), "double", _ids_or_end(model.end_id))
+    return encoded.withColumn("score", score).drop("ids")
 
 
 def _id_type(end_id: int) -> str:
@@ -233,14 +180,45 @@ def _ids_or_end(end_id: int) -> Column:
     return F.coalesce("ids", F.lit(np.array([end_id], _id_type(end_id)).tobytes()))
 
 
-def _after_wave(network: Network, rows: DataFrame, n_shares: int) -> Network:
-    ship_package()
-    shared = rows.sparkSession.sparkContext.broadcast(network)
+def _id_counts(encoded: DataFrame, end_id: int) -> np.ndarray:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(end_id + 1, np.int64)
+        for batch in batches:
+            for some in slices(batch["ids"]):
+                counts += np.bincount(blob_values(some, _id_type(end_id))[0], minlength=end_id + 1)
+        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    sums = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").sum("n")
+    ids, n_uses = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.bincount(ids, n_uses, end_id + 1)
 
-    def learn(share: pa.Table) -> pa.Table:
-        return shared.value.lessons(share.sort_by("key")["ids"].combine_chunks())
 
-    dealt = rows.withColumn("share", F.pmod("key", F.lit(n_shares)))
-    lessons = dealt.groupBy("share").applyInArrow(learn, _LESSONS)
-    sums = lessons.groupBy("place").sum("amount", "squares")
-    return network.taught(sums.toArrow(), n_shares)
+def _after_wave(model: LanguageModel, dealt: DataFrame, shares: range) -> LanguageModel:
+    shared = dealt.sparkSession.sparkContext.broadcast(model)
+
+    def learn(share: pa.Table) -> pa.Table:
+        return shared.value.report_on(share.sort_by("key")["ids"].combine_chunks())
+
+    rows = dealt.where(F.col("share").between(shares[0], shares[-1]))
+    rows = rows.withColumn("share", (F.col("share") - shares[0]).cast("int"))
+    # A share is small to shuffle but long to learn, so each gets a task of its own.
+    rows = rows.repartitionById(len(shares), "share")
+    reports = rows.groupBy("share").applyInArrow(learn, _REPORTS)
+    sums = reports.groupBy("part").applyInArrow(_summed_reports, _REPORTS).toArrow()
+    shared.unpersist()
+    return model.taught(sums)
+
+
+def _summed_reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Any number of shares' reports on one part of the weights, as a single one."""
+    sums, n_tokens = np.zeros(_PART_WEIGHTS, _LESSON), 0
+    for batch in batches:
+        lessons, _ = blob_values(batch["lessons"], _LESSON)
+        places = lessons["place"] % _PART_WEIGHTS
+        sums["place"][places] = lessons["place"]
+        for name in ("n_shares", "step", "squares"):
+            np.add.at(sums[name], places, lessons[name])
+        part, n_tokens = batch["part"][:1], n_tokens + sum(batch["n_tokens"].to_pylist())
+    sums = sums[sums["n_shares"] > 0]
+    lessons = as_blobs(sums, np.array([0, len(sums)]))
+    yield pa.record_batch({"part": part, "lessons": lessons, "n_tokens": [n_tokens]})

@@ -1,19 +1,26 @@
 import math
 import random
-from collections import Counter, defaultdict
-from itertools import product
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lapsewise.llm import attention
-from lapsewise.llm.attention import Architecture, Attention, rough_exp
+from lapsewise.llm.attention import Architecture, Attention
 from lapsewise.llm.batches import offsets_of
-from lapsewise.llm.class_shares import N_SLOTS, count_class_shares
-from lapsewise.llm.language_model import score_by_language_model, subword_ids, train_language_model
+from lapsewise.llm.language_model import (
+    LanguageModel,
+    _summed_reports,
+    score_by_language_model,
+    subword_ids,
+    train_language_model,
+    waves,
+)
+from lapsewise.llm.tree_softmax import IdTree
 from lapsewise.llm.unigram import count_words, score_by_word_counts
 from lapsewise.sources.scratch import materialize
 from tests.llm.corpus import (
@@ -40,10 +47,25 @@ def model(encode, subwords):
     return train_language_model(encode(TRAINING), subwords, share_tokens=30_000)
 
 
-def with_gains(looked_up: tuple, gains: dict[int, float]) -> np.ndarray:
-    logs, places, pairs = looked_up
-    logs.flat[places] += [gains.get(pair, 0) for pair in pairs.tolist()]
-    return logs
+def score_token_by_token(model: LanguageModel, ids: list[int]) -> float:
+    """The model written out for one position at a time, without windows, tiles or masks."""
+    weights = Attention(model.shape, model.tree, model.parameters.astype(float)).weights
+
+    def softmax(logits):
+        return np.exp(logits) / np.exp(logits).sum()
+
+    padded, total = [model.tree.padding] * (SHAPE.overlap + 1) + ids, 0.0
+    for place, target in enumerate(ids):
+        row = place % SHAPE.stride
+        seen = weights.embedding[padded[place - row : place + SHAPE.overlap + 1]]
+        attention = softmax(seen @ weights.query @ seen[-1] + weights.position[row, : len(seen)])
+        state = seen[-1] @ weights.from_own + attention @ seen @ weights.from_context
+        for step in model.tree.paths[:, target]:
+            if step >= 0:
+                node, branch = divmod(step, SHAPE.n_branches)
+                logits = np.append(state[:-1], 1) @ weights.output[node]
+                total += math.log10(softmax(logits)[branch])
+    return total
 
 
 @given(st.lists(st.lists(st.integers(0, 8), min_size=1, max_size=40), min_size=1))
@@ -56,94 +78,89 @@ def test_each_id_is_a_target_once_and_follows_its_own_text(texts):
         assert (rows[0, :lead] == 9).all() and (rows[1:, :lead] == rows[:-1, -lead:]).all()
 
 
-def test_the_rough_exponential_is_close_and_finite():
-    exponents = np.linspace(-30, 30, 10_001, dtype=np.float32)
-    assert np.allclose(rough_exp(exponents.copy()), np.exp(exponents), rtol=0.011, atol=0)
-    assert np.isfinite(np.log(rough_exp(np.float32([-1e30, 1e30])))).all()
-
-
-def test_gradients_equal_finite_differences(monkeypatch):
-    monkeypatch.setattr(attention, "rough_exp", np.exp)
-    shape, draw = Architecture(width=3, stride=4, overlap=2, n_classes=3), np.random.default_rng(0)
-    layer = Attention(shape, 6, 3 * Attention(shape, 6).parameters.astype(np.float64))
+@given(st.lists(st.integers(0, 10**6), min_size=2, max_size=60), st.integers(2, 7))
+@settings(deadline=None)
+def test_an_untrained_model_gives_each_id_its_share_of_the_counts(counts, n_branches):
+    shape, counts = Architecture(n_branches=n_branches), np.array(counts)
+    layer = Attention(shape, IdTree.of(counts, n_branches))
+    windows, _ = shape.windows(np.arange(len(counts)), np.array([0, len(counts)]), len(counts))
+    found = np.exp(layer.log_probabilities(windows).ravel()[: len(counts)])
+    assert found == pytest.approx((counts + 0.1) / (counts + 0.1).sum(), rel=1e-4)
+
+
+def test_vast_weights_still_give_finite_scores():
+    tree = IdTree.of(np.arange(99), SHAPE.n_branches)
+    layer = Attention(SHAPE, tree, 1000 * (Attention(SHAPE, tree).parameters + 0.1))
+    windows, _ = SHAPE.windows(np.arange(99), np.array([0, 99]), 99)
+    assert np.isfinite(layer.log_probabilities(windows)).all()
+
+
+def test_gradients_equal_finite_differences():
+    shape = Architecture(width=3, stride=4, overlap=2, state_width=4, n_branches=3)
+    tree, draw = IdTree.of(np.arange(6) ** 2, 3), np.random.default_rng(0)
+    start = Attention(shape, tree).parameters
+    layer = Attention(shape, tree, start + 0.7 * draw.standard_normal(len(start)))
     windows, _ = shape.windows(draw.integers(0, 6, 50), np.array([0, 21, 50]), 6)
 
     def loss(change: np.ndarray) -> float:
-        changed = Attention(shape, 6, layer.parameters + change)
-        return -changed.log_probabilities(windows)[windows[:, -4:] != 6].sum()
+        return -Attention(shape, tree, layer.parameters + change).log_probabilities(windows).sum()
 
     steps = 1e-6 * np.eye(len(layer.parameters))
     measured = [(loss(step) - loss(-step)) / 2e-6 for step in steps]
-    derived = np.concatenate([gradient.ravel() for gradient in layer.gradients(windows)[1]])
-    assert np.allclose(derived, measured, atol=1e-5)
+    (_, nodes), gradients = layer.gradients(windows)
+    gradients = gradients._replace(output=gradients.output[np.argsort(nodes)])
+    assert np.allclose(np.concatenate([one.ravel() for one in gradients]), measured, atol=1e-5)
 
 
 def test_attention_learns_what_only_an_earlier_position_tells():
     ids = np.tile(np.random.default_rng(0).integers(0, 16, (20_000, 3)), 16)
     windows, _ = SHAPE.windows(ids.ravel(), offsets_of([48] * len(ids)), 16)
-    layer = Attention(SHAPE, 16)
+    layer = Attention(SHAPE, IdTree.of(np.ones(16), SHAPE.n_branches))
     layer.learn(windows[400:], np.zeros_like(layer.parameters))
     after_the_first_three = layer.log_probabilities(windows[:400]).reshape(-1, 48)[:, 3:]
     assert after_the_first_three.mean() > math.log(0.7)
 
 
 def test_probabilities_sum_to_one_and_ignore_later_ids(encode, model):
-    [window, *_] = model.network.windows(pa.array([encode([(1, prose(999, 20))]).first().ids]))[0]
+    [window, *_] = model.windows(pa.array([encode([(1, prose(999, 20))]).first().ids]))[0]
     place = 6
-    variants = np.tile(window, (model.network.padding, 1))
-    variants[:, SHAPE.overlap + 1 + place] = np.arange(model.network.padding)
-    gains = dict(model.other_pairs.collect())
-    log_probabilities = with_gains(model.scorer.log_probabilities(variants), gains)
+    variants = np.tile(window, (model.tree.padding, 1))
+    variants[:, SHAPE.overlap + 1 + place] = np.arange(model.tree.padding)
+    log_probabilities = Attention(SHAPE, model.tree, model.parameters).log_probabilities(variants)
     assert np.exp(log_probabilities[:, place]).sum() == pytest.approx(1, abs=1e-4)
     assert np.ptp(log_probabilities[:, :place], axis=0).max() < 1e-5
 
 
-@pytest.mark.parametrize(("n_ids", "n_slots"), [(9, 101), (9, 7), (70_000, 13)])
-def test_shares_within_a_class_equal_those_counted_by_hand(spark, n_ids, n_slots):
-    draw, end = random.Random(0), n_ids - 1
-    texts = [[*draw.choices(range(6), range(1, 7), k=length), end] for length in range(30)]
-    packed = spark.createDataFrame(pa.table({"ids": [np.uint32(ids).tobytes() for ids in texts]}))
-    shares, others = count_class_shares(packed.coalesce(2), "<u4", n_ids, 2, n_slots)
-    gains = dict(others.collect())
-
-    pairs = Counter(pair for ids in texts for pair in zip([end, *ids], ids))
-    assert len(shares.pairs) <= n_slots and len(shares.pairs) + len(gains) == len(pairs)
-    frequency = np.bincount(np.concatenate(texts)) + 0.1
-    for before, first in product([0, 5, 7, end], [0, 1]):
-        ids = np.arange(first, n_ids, 2)
-        total = sum(n + 1 for pair, n in pairs.items() if (pair[0], pair[1] % 2) == (before, first))
-        own = np.array([pairs[before, one] for one in ids.tolist()])
-        expected = own + (max(total, 1) - own.sum()) * frequency[ids] / frequency[ids].sum()
-        runs = np.column_stack([np.full_like(ids, before), ids])
-        found = np.exp(with_gains(shares.look_up(runs), gains))
-        assert np.allclose(found.ravel(), expected / max(total, 1), rtol=1e-5, atol=0)
-
-
-@pytest.mark.parametrize("n_slots", [N_SLOTS, 101, 1])
-def test_scores_use_every_pair_however_few_are_broadcast(encode, subwords, n_slots):
-    training = encode(TRAINING[-9:])
-    docs = encode([*TRAINING[-3:], *TRAINING[-3:], (7, prose(999, 50) * 3)])
-    model = train_language_model(training, subwords, n_waves=1, n_pair_slots=n_slots)
-    scored = score_by_language_model(docs.selectExpr("ids", "ids AS packed"), model)
-
-    end, n_classes = subwords.n_ids, SHAPE.n_classes
-    texts = [np.frombuffer(row.ids, "<u2").tolist() for row in training.collect()]
-    following = defaultdict(Counter)
-    for before, one in (pair for ids in texts for pair in zip([end, *ids], ids)):
-        following[before, one % n_classes][one] += 1
-    frequency = np.bincount(np.concatenate(texts)) + 0.1
-    layer = Attention(SHAPE, end + 1, model.network.parameters)
-    assert scored.count() == docs.count()
-    for packed, score in scored.collect():
-        ids = np.frombuffer(packed, "<u2").tolist()
-        of_class = layer.log_probabilities(model.network.windows(pa.array([packed]))[0])
-        expected = of_class.ravel()[: len(ids)].sum(dtype=float)
-        for before, one in zip([end, *ids], ids):
-            seen = following[before, one % n_classes]
-            overall = frequency[one] / frequency[one % n_classes :: n_classes].sum()
-            allowance = max(len(seen), 1)
-            expected += math.log((seen[one] + allowance * overall) / (seen.total() + allowance))
-        assert score == pytest.approx(expected / math.log(10), rel=1e-6)
+def test_held_out_texts_beat_their_subword_counts_and_need_attention(encode, subwords, shop_dir):
+    rows = list(enumerate(pq.read_table(f"{shop_dir}/documents.parquet")["text"].to_pylist()))
+    training, texts = encode(rows[20:]), encode(rows[:20]).toArrow()["ids"]
+    model = train_language_model(training, subwords)
+    ids = np.frombuffer(b"".join(row.ids for row in training.collect()), "<u2")
+    counted = LanguageModel.untrained(np.bincount(ids), SHAPE)
+    unattending = replace(model, parameters=model.parameters.copy())
+    Attention(SHAPE, model.tree, unattending.parameters).weights.from_context[:] = 0
+    learned, *others = (
+        sum(one.scores(texts.combine_chunks()).to_pylist()) for one in (model, counted, unattending)
+    )
+    assert max(others) < 1.05 * learned < 0
+
+
+def test_a_weight_takes_the_mean_step_of_just_the_shares_that_changed_it():
+    start = LanguageModel.untrained(np.ones(9), SHAPE)
+    shares = [pa.array([np.array([*ids * 9, 8], "<u2").tobytes()]) for ids in ([0, 1], [1, 2])]
+    start = start.taught(start.report_on(pa.concat_arrays(shares)))
+    reports = [start.report_on(share) for share in shares]
+    together = pa.Table.from_batches(_summed_reports(pa.concat_tables(reports).to_batches()))
+    one, other, both = (start.taught(sums).parameters for sums in (*reports, together))
+    steps = np.stack([one, other]) - start.parameters
+    n_changing = np.count_nonzero(steps, axis=0)
+    assert set(n_changing) == {0, 1, 2}
+    assert np.allclose(both - start.parameters, steps.sum(axis=0) / n_changing.clip(1), atol=1e-5)
+
+
+def test_a_larger_corpus_gets_more_waves_and_every_share_is_in_one():
+    assert [share for wave in waves(100) for share in wave] == list(range(100))
+    assert [len(list(waves(n_shares))) for n_shares in (0, 1, 5, 6, 10**7)] == [0, 1, 2, 3, 13]
 
 
 def test_held_out_prose_beats_its_own_scrambled_letters(encode, model):
@@ -156,23 +173,23 @@ def test_held_out_prose_beats_its_own_scrambled_letters(encode, model):
 
 def test_training_sees_every_token_and_ignores_partitioning(encode, model, subwords, library_ids):
     texts = [" ".join(lower_words(text)) for _, text in TRAINING]
-    assert model.network.n_tokens == sum(len(library_ids(text)) + 1 for text in texts)
+    assert model.n_tokens == sum(len(library_ids(text)) + 1 for text in texts)
     docs = encode(TRAINING[::-1]).repartition(5)
     again = train_language_model(with_clashing_columns(docs), subwords, share_tokens=30_000)
-    assert np.array_equal(again.network.parameters, model.network.parameters)
-    assert np.array_equal(again.within_class.rest, model.within_class.rest)
+    assert np.array_equal(again.parameters, model.parameters)
 
 
-def test_odd_rows_score_as_they_would_alone(encode, model):
+def test_odd_rows_score_as_they_do_token_by_token(encode, model):
     docs = with_clashing_columns(encode(odd_rows())).withColumnRenamed("ids", "all_ids")
     docs = docs.selectExpr("*", "IF(text IS NULL, NULL, all_ids) AS ids")
-    scored, gains = score_by_language_model(docs, model), dict(model.other_pairs.collect())
+    scored = score_by_language_model(docs, model)
+    assert_extra_columns_survive(scored, "score")
     rows = scored.select("text", "all_ids", "score").collect()
     assert len(rows) == len(odd_rows())
     for text, ids, score in rows:
         assert -math.inf < score < 0 and (len(ids) == 2) == (not text)
-        alone = model.scorer.log_probabilities(model.network.windows(pa.array([ids]))[0])
-        assert score == pytest.approx(with_gains(alone, gains).sum() / math.log(10), rel=1e-5)
+        alone = score_token_by_token(model, np.frombuffer(ids, "<u2").tolist())
+        assert score == pytest.approx(alone, rel=1e-5)
 
 
 @pytest.mark.parametrize("max_common_words", [10**6, 50, 1])
