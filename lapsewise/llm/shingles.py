@@ -5,11 +5,16 @@ are dealt into blocks of a few megabytes, and shingles by hash into as many buck
 sends each bucket one row with four bytes and a count per shingle, and gets back one byte per
 shingle that says how common it is. Two shingles that agree in those bytes only seem commoner than
 they are, which never loses a match.
+
+No task sends more than a fixed number of rows. Where there are more buckets than that, questions
+travel in several hops, each of which merges the questions of many senders and splits them by a
+further digit of the bucket. The answers return by the same way.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +30,18 @@ from lapsewise.llm.batches import (
     hash_strings,
     offsets_of,
     owners,
+    tally,
     window_hashes,
 )
 from lapsewise.llm.frames import whole_text
 from lapsewise.llm.shipping import ship_package
 
 BLOCK_BYTES = 4 << 20
+MAX_FAN_OUT = 8192
 
 _LEVELS_PER_DOUBLING = 4
+_QUESTIONS = "sender long, receiver long, keys binary, counts binary"
+_ANSWERS = "sender long, receiver long, levels binary"
 
 
 def text_digest() -> Column:
@@ -45,12 +54,15 @@ def shared_shingles(docs: DataFrame, width: int, n_blocks: int) -> DataFrame:
     ``shared`` lists 64-bit hashes in an order that all texts agree on, the rarest first.
     ``commonness`` grows with the mean log frequency of the text's shingles.
     """
+    route = Route.between(n_blocks)
 
     def ask(block: pa.Table) -> pa.Table:
-        return _BlockShingles.of(block, width).questions(block["block"][0], n_blocks)
+        shingles = _BlockShingles.of(block, width)
+        counts = np.bincount(shingles.shingle)
+        return route.questions(1, block["block"][0].as_py(), shingles.distinct, counts)
 
     def keep_shared(block: pa.Table, answers: pa.Table) -> pa.Table:
-        levels, _ = blob_values(answers.sort_by("bucket")["levels"].combine_chunks())
+        levels = _in_order_asked(answers)
         encoded = block["text"].cast(pa.binary()).to_pylist()
         digests = pa.array([hashlib.sha256(text).digest() for text in encoded], pa.binary())
         return _BlockShingles.of(block, width).sets(levels).add_column(0, "digest", digests)
@@ -59,11 +71,8 @@ def shared_shingles(docs: DataFrame, width: int, n_blocks: int) -> DataFrame:
     texts = docs.select(whole_text().alias("text")).mapInArrow(_without_copies, "text string")
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks)))
     blocks = dealt.repartition("block").distinct().groupBy("block")
-    questions = blocks.applyInArrow(ask, "block long, bucket long, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(
-        _answer, "block long, bucket long, levels binary"
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    answers = route.answers(blocks.applyInArrow(ask, _QUESTIONS))
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(
         keep_shared, "digest binary, n_shingles long, commonness double, shared array<long>"
     )
 
@@ -77,6 +86,69 @@ def shingle_hashes(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.nd
     return window_hashes(padded, offsets_of(words.counts + missing), width)
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way from blocks to buckets, in ``n_hops`` shuffles that each fan out so many ways.
+
+    Tasks are numbered in that base. Each hop drops the last digit of the sending block's number,
+    and adds one more of the bucket's, which the upper half of a shingle's hash spells out.
+    """
+
+    n_hops: int
+    fan_out: int
+
+    @classmethod
+    def between(cls, n_blocks: int) -> "Route":
+        n_hops = next(n for n in count(1) if MAX_FAN_OUT**n >= n_blocks)
+        return cls(n_hops, next(n for n in count(1) if n**n_hops >= n_blocks))
+
+    def questions(self, hop: int, sender: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A sender's ascending hashes as a run for each receiver. The last hop halves them."""
+        digits = (hashes >> np.uint64(32)).astype(np.int64) * self.fan_out**hop >> 32
+        digits, sizes = tally(digits)
+        n_origins = self.fan_out ** (self.n_hops - hop)
+        return pa.table(
+            {
+                "sender": np.full(len(digits), sender),
+                "receiver": digits * n_origins + sender // self.fan_out % n_origins,
+                "keys": as_blobs(hashes.astype(self._key_type(hop)), offsets_of(sizes)),
+                "counts": as_blobs(np.minimum(counts, 255).astype(np.uint8), offsets_of(sizes)),
+            }
+        )
+
+    def answers(self, questions: DataFrame, hop: int = 1) -> DataFrame:
+        """Grade each shingle by the logarithm of its frequency; 0 means that one text has it."""
+
+        def merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            keys, _ = blob_values(asked["keys"].combine_chunks(), self._key_type(hop))
+            distinct, places = np.unique(keys, return_inverse=True)
+            counts, _ = blob_values(asked["counts"].combine_chunks())
+            return distinct, np.bincount(places, counts), places
+
+        def reply(asked: pa.Table, levels: np.ndarray) -> pa.Table:
+            answers = as_blobs(levels, blob_values(asked["counts"].combine_chunks())[1])
+            return asked.select(["sender", "receiver"]).append_column("levels", answers)
+
+        def grade(asked: pa.Table) -> pa.Table:
+            _, counts, places = merged(asked)
+            return reply(asked, (_LEVELS_PER_DOUBLING * np.log2(counts)).astype(np.uint8)[places])
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            return self.questions(hop + 1, asked["receiver"][0].as_py(), *merged(asked)[:2])
+
+        def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+            return reply(asked, _in_order_asked(answered).take(merged(asked)[2]))
+
+        received = questions.groupBy("receiver")
+        if hop == self.n_hops:
+            return received.applyInArrow(grade, _ANSWERS)
+        answers = self.answers(received.applyInArrow(pass_on, _QUESTIONS), hop + 1)
+        return received.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+
+    def _key_type(self, hop: int) -> str:
+        return "u4" if hop == self.n_hops else "u8"
+
+
 @dataclass(frozen=True)
 class _BlockShingles:
     """The ascending ``distinct`` shingles of a block, and which ``text`` has which ``shingle``."""
@@ -94,21 +166,6 @@ class _BlockShingles:
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return cls(block.num_rows, distinct, pairs >> 32, pairs & 0xFFFFFFFF)
 
-    def questions(self, block: pa.Scalar, n_buckets: int) -> pa.Table:
-        """The upper half of a hash picks its bucket, so each bucket is a run of ``distinct``."""
-        bucket = (self.distinct >> np.uint64(32)).astype(np.int64) * n_buckets >> 32
-        firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        bounds = np.append(firsts, len(bucket))
-        counts = np.minimum(np.bincount(self.shingle), 255).astype(np.uint8)
-        return pa.table(
-            {
-                "block": pa.repeat(block, len(firsts)),
-                "bucket": bucket[firsts],
-                "keys": as_blobs(self.distinct.astype(np.uint32), bounds),
-                "counts": as_blobs(counts, bounds),
-            }
-        )
-
     def sets(self, levels: np.ndarray) -> pa.Table:
         level = levels.take(self.shingle)
         text, shingle = self.text[level > 0], self.shingle[level > 0]
@@ -130,11 +187,5 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"text": batch["text"].unique()})
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Grade each shingle by the logarithm of its frequency; 0 means that one text alone has it."""
-    keys, bounds = blob_values(questions["keys"].combine_chunks(), "u4")
-    counts, _ = blob_values(questions["counts"].combine_chunks())
-    _, shingle = np.unique(keys, return_inverse=True)
-    levels = (_LEVELS_PER_DOUBLING * np.log2(np.bincount(shingle, counts))).astype(np.uint8)
-    answers = as_blobs(levels.take(shingle), bounds)
-    return questions.select(["block", "bucket"]).append_column("levels", answers)
+def _in_order_asked(answers: pa.Table) -> np.ndarray:
+    return blob_values(answers.sort_by("receiver")["levels"].combine_chunks())[0]

@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapsewise.llm import jaccard_join
+from lapsewise.llm import jaccard_join, shingles
 from lapsewise.llm.components import LINKS, connected_components
 from lapsewise.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
+from lapsewise.llm.shingles import Route, shared_shingles
 from lapsewise.llm.signature_tree import merge_similar_groups, similar_set_pairs
 from tests.llm.corpus import (
     assert_extra_columns_survive,
@@ -134,6 +135,27 @@ def test_no_link_is_lost_between_blocks(
     assert rows_of(found) == expected
 
 
+def test_shared_shingles_do_not_depend_on_the_number_of_hops(spark, monkeypatch):
+    docs = docs_of(spark, [*drifting_families(250), *odd_rows()])
+    direct = rows_of(shared_shingles(docs, 5, 20))
+    monkeypatch.setattr(shingles, "MAX_FAN_OUT", 3)
+    assert Route.between(20) == Route(n_hops=3, fan_out=3)
+    assert rows_of(shared_shingles(docs, 5, 20)) == direct and any(row[-1] for row in direct)
+
+
+@pytest.mark.parametrize("n_blocks", [1, 200, 8192, 8193, 250_000, 25_000_000, 10**8])
+def test_the_rows_that_a_task_sends_stay_bounded_as_blocks_multiply(n_blocks):
+    route, draw, sender = Route.between(n_blocks), np.random.default_rng(0), n_blocks - 1
+    low, high = 0, 2**64 - 1
+    for hop in range(1, route.n_hops + 1):
+        hashes = np.sort(draw.integers(low, high, 600_000, np.uint64))
+        asked = route.questions(hop, sender, hashes, np.ones(len(hashes)))
+        assert len(asked) <= shingles.MAX_FAN_OUT
+        sender = asked["receiver"][-1].as_py()
+        low, high = hashes[-len(asked["counts"][-1].as_py())], hashes[-1]
+    assert sender < route.fan_out**route.n_hops < 1.1 * n_blocks
+
+
 def test_pairs_and_link_counts_equal_those_of_all_pairs(spark):
     families = [(doc_id + 1000, text) for doc_id, text in drifting_families(150)]
     copies = [(doc_id + 5000, text) for doc_id, text in families[::7]]
