@@ -10,6 +10,7 @@ checks the results batch by batch.
 import re
 from dataclasses import dataclass, field
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -143,7 +144,7 @@ class _Coder:
         ids, offsets = stretches.chain(self._stretch_ids(stretches.distinct))
         for row in range(0, len(strings), self._check_every):
             if ids[offsets[row] : offsets[row + 1]].tolist() != self._library.encode(strings[row]):
-                raise InputError(f"merging by score does not encode {strings[row][:60]!r} rightly")
+                raise InputError(f"merging by score does not encode {_described(strings[row])}")
         if add_end:
             ids = np.insert(ids, offsets[1:], self._library.eos_id())
             offsets = offsets + np.arange(len(offsets))
@@ -159,7 +160,7 @@ class _Coder:
         for row in range(0, len(texts), self._check_every):
             expected = self._library.decode(ids[offsets[row] : offsets[row + 1]].tolist())
             if texts[row] != (expected or ""):
-                raise InputError(f"the library does not decode these ids to {texts[row][:60]!r}")
+                raise InputError(f"the library does not decode ids to {_described(texts[row])}")
         return pa.array(texts, pa.string())
 
     def _register(self, number: int) -> bytes:
@@ -211,3 +212,8 @@ def _lenient_text(content: bytes) -> str:
     except UnicodeDecodeError:
         escaped = content.decode(errors="surrogateescape")
         return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", escaped)
+
+
+def _described(text: str) -> str:
+    """Enough to find a text by, without putting any of it into a log."""
+    return f"the text of {len(text)} characters with SHA-256 {sha256(text.encode()).hexdigest()}"

@@ -69,7 +69,7 @@ def test_any_ids_are_decoded_as_the_library_does(spark, codec, library):
 
 def test_a_disagreement_with_the_library_is_an_error(codec, monkeypatch):
     monkeypatch.setattr(piece_codec, "merge_symbols", lambda stretch, costs: list(stretch))
-    with pytest.raises(InputError, match="does not encode 'hello'"):
+    with pytest.raises(InputError, match="encode the text of 5 characters with SHA-256 2cf24d"):
         piece_codec._Coder(codec).encode(pa.array(["", "hello"]), add_end=True)
 
 
