@@ -1,16 +1,20 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-A rule rejects a document if one of its shares exceeds a cutoff. The rules and the grid of possible
-cutoffs are fixed beforehand, so the labelled documents are a holdout for testing them. For each
-stratum and rule, cutoffs are tested from loose to strict with an exact binomial test, until one
-cannot be shown to keep within the rule's part of the risk. Testing in a fixed sequence needs no
-correction; across rules and strata, the Bonferroni correction applies. Of the cutoffs that pass,
-the one that best separates bad from good documents is used.
+A rule rejects a document if one of its shares exceeds a cutoff. A tenth of the labelled documents
+lay out a single path of cutoffs, from loose to strict, on which all rules tighten together. The
+others are the holdout. In each stratum the path is followed for as long as an exact binomial test
+shows that the rules together keep within the risk. Testing in a fixed sequence needs no correction;
+across strata, the Bonferroni correction applies. Looser cutoffs reject no more, so each rule is
+then eased to where it best separates bad from good documents.
+
+The whole corpus is tested as one more stratum. Its cutoffs serve the strata that have too few
+labels for a test of their own, and the results mark those.
 
 Two base rules, on length and repetition, need no labels. They come first, and the guarantee is
 about the documents that pass them.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,11 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import quoted
-from lapsewise.llm.frames import private_name
+from lapsewise.llm.frames import fold, private_name
 from lapsewise.llm.shipping import ship_package
 from lapsewise.operators.joins import attach_to_groups, join_by_key
 from lapsewise.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 RULES = (
@@ -38,8 +44,13 @@ RULES = (
 # Cutoffs are multiples of one over this number, from 0 to 1.
 GRID_STEPS = 200
 
+# One document in so many lays out the path. On it, the rules' cutoffs are in the proportion of this
+# quantile of their shares among the good ones.
+PATH_FOLDS = 10
+PATH_QUANTILE = 0.95
+
 _CUTOFFS = (
-    "stratum string, rule string, step int, cutoff double, "
+    "stratum string, rule string, is_proven boolean, n_holdout long, step int, cutoff double, "
     "n_good long, n_good_rejected long, n_bad long, n_bad_rejected long"
 )
 
@@ -76,64 +87,74 @@ def calibrate_rules(
     ``measured`` comes from ``with_signals``. ``labels`` has ``doc_id`` and ``quality``, 1 for good.
     Null labels are ignored, one good label among several decides, and repeated rows count once.
 
-    Strata with too few good documents to pass any test are pooled with the null stratum and
-    reported as null; the guarantee then holds for the pool. Where no cutoff passes or none helps,
-    it is 1 and rejects nothing.
+    The null stratum is the whole corpus, to which alone a document without a stratum belongs; so do
+    all if the column is absent. ``is_proven`` is false where the ``n_holdout`` good documents are
+    too few for any test, which is also logged. There, and where no cutoff helps, the cutoff is 1.
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or(F.col("quality") == 1).alias("is_good"))
     candidates = measured.where(~fails_base_rules()).select(
         "doc_id",
-        F.col(quoted(stratum)).cast("string").alias("stratum"),
+        _stratum_of(measured, stratum).alias("stratum"),
         F.array(*map(_step, rules)).alias("steps"),
     )
-    holdout = materialize(join_by_key(materialize(candidates.distinct()), verdicts, ["doc_id"]))
-
-    sizes = holdout.groupBy("stratum").agg(F.count_if("is_good").alias("n_good"))
-    n_tests = (sizes.where("stratum IS NOT NULL").count() + 1) * len(rules)
-    risk, level = guarantee.max_false_rejection / len(rules), (1 - guarantee.confidence) / n_tests
-    stands_alone = F.col("n_good") >= math.log(level) / math.log1p(-risk)
-    steps = attach_to_groups(holdout, sizes, ["stratum"]).select(
-        F.when(stands_alone, F.col("stratum")).alias("stratum"),
-        F.explode(F.map_from_arrays(F.lit(list(rules)), "steps")).alias("rule", "step"),
-        "is_good",
-    )
-    histograms = steps.groupBy("stratum", "rule", "step").agg(
-        F.count_if("is_good").alias("n_good"), F.count_if(~F.col("is_good")).alias("n_bad")
-    )
-
-    def choose(histogram: pa.Table) -> pa.Table:
-        return _choose_cutoff(histogram, risk, level)
+    labelled = materialize(join_by_key(materialize(candidates.distinct()), verdicts, ["doc_id"]))
+
+    lays_out_path = fold(PATH_FOLDS) == 0
+    pooled = _histograms(labelled, lays_out_path.alias("lays_out_path")).toArrow()
+    good = _as_arrays(pooled.filter(pooled["lays_out_path"]), len(rules))[0].cumsum(axis=1)
+    scales = np.argmax(good >= PATH_QUANTILE * good[:, -1:], axis=1).clip(1)
+    pooled_good, pooled_bad = map(_rejected, _as_arrays(pooled, len(rules)))
+    n_tests = labelled.select("stratum").dropna().distinct().count() + 1
+    test = _Test(tuple(rules), scales, pooled_bad - pooled_good, guarantee, n_tests)
+
+    # How far along the path a document is still kept counts as the step of one more rule.
+    reaches = (F.expr(f"ceil(steps[{n}] * {GRID_STEPS} / {one})") for n, one in enumerate(scales))
+    on_path = F.when(F.col("is_good") & ~lays_out_path, F.array_max(F.array(*reaches)).cast("int"))
+    strata = F.array_distinct(F.array("stratum", F.lit(None)))
+    rows = labelled.withColumn("steps", F.array_compact(F.array_append("steps", on_path)))
+    histograms = _histograms(rows.withColumn("stratum", F.explode(strata)), F.col("stratum"))
 
     ship_package()
-    return materialize(histograms.groupBy("stratum", "rule").applyInArrow(choose, _CUTOFFS))
+    cutoffs = histograms.groupBy("stratum").applyInArrow(lambda own: test.cutoffs(own), _CUTOFFS)
+    cutoffs = materialize(cutoffs)
+    unproven = cutoffs.where("NOT is_proven").select("stratum", "n_holdout").distinct().take(10)
+    if unproven:
+        logger.warning("strata with too few good labels for a guarantee: %s", dict(unproven))
+    return cutoffs
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Add ``base_failed``, the names of the ``failed_rules``, and ``kept``: neither applies.
+    """Add ``base_failed``, the names of the ``failed_rules``, ``kept`` (neither) and ``guarantee``.
+
+    The last is ``stratum`` where a document's stratum has proven cutoffs. Any other, be it small,
+    null or unseen, takes those of the whole ``corpus``. If even these are unproven it is ``none``,
+    and only the base rules apply. A share that equals its cutoff passes.
 
-    A share that equals its cutoff passes. A stratum that is null or has no cutoffs of its own takes
-    those of the pool, and without a pool, or without any labels, only the base rules apply.
-    A null or empty text fails those, and a long one is measured whole. Repeated rows get equal
-    verdicts, and no rows give no rows. Other columns stay, unless they have one of the new names.
+    A null or empty text fails the base rules, and a long one is measured whole. Repeated rows get
+    equal verdicts, and no rows give no rows. Other columns stay, unless they have a new one's name.
     """
-    rules = sorted(row.rule for row in cutoffs.select("rule").distinct().collect())
-    pooled = dict(cutoffs.where("stratum IS NULL").select("rule", "step").collect())
+    proven = cutoffs.where("is_proven")
+    rules = sorted(row.rule for row in proven.select("rule").distinct().collect())
+    overall = dict(proven.where("stratum IS NULL").select("rule", "step").collect())
     key, limits = private_name("stratum"), private_name("limits")
-    per_stratum = cutoffs.groupBy(F.col("stratum").alias(key)).agg(
+    per_stratum = proven.where("stratum IS NOT NULL").groupBy(F.col("stratum").alias(key))
+    per_stratum = per_stratum.agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias(limits)
     )
-    rows = measured.withColumn(key, F.col(quoted(stratum)).cast("string"))
+    rows = measured.withColumn(key, _stratum_of(measured, stratum))
 
     def name_if_failed(rule: str) -> Column:
         own = F.try_element_at(limits, F.lit(rule))
-        return F.when(_step(rule) > F.coalesce(own, F.lit(pooled.get(rule, GRID_STEPS))), rule)
+        return F.when(_step(rule) > F.coalesce(own, F.lit(overall.get(rule, GRID_STEPS))), rule)
 
     failed = F.array_compact(F.array(*map(name_if_failed, rules)).cast("array<string>"))
+    fallback = "corpus" if overall else "none"
     verdicts = {
         "base_failed": fails_base_rules(),
         "failed_rules": failed,
         "kept": ~fails_base_rules() & (F.size(failed) == 0),
+        "guarantee": F.when(F.isnull(limits), fallback).otherwise("stratum"),
     }
     return attach_to_groups(rows, per_stratum, [key]).withColumns(verdicts).drop(key, limits)
 
@@ -160,26 +181,80 @@ def _step(rule: str) -> Column:
     return F.ceil(F.round(F.col(quoted(rule)) * GRID_STEPS, 9)).cast("int")
 
 
-def _choose_cutoff(histogram: pa.Table, risk: float, level: float) -> pa.Table:
-    """Among equally good cutoffs the middle one is taken, which leaves a margin on both sides."""
-    totals, rejected = {}, {}
-    for kind in ("n_good", "n_bad"):
-        counts = np.zeros(GRID_STEPS + 1, np.int64)
-        counts[histogram["step"].to_numpy()] = histogram[kind].to_numpy()
-        totals[kind], rejected[kind] = counts.sum(), counts.sum() - counts.cumsum()
-    is_proven = rejected["n_good"] <= allowed_rejections(int(totals["n_good"]), risk, level)
-    benefit = np.where(is_proven, rejected["n_bad"] - rejected["n_good"], 0)
-    best = np.flatnonzero(benefit == benefit.max())
-    step = best[len(best) // 2] if benefit.max() > 0 else GRID_STEPS
-    return pa.table(
-        {
-            "stratum": histogram["stratum"][:1],
-            "rule": histogram["rule"][:1],
-            "step": pa.array([step], pa.int32()),
-            "cutoff": [step / GRID_STEPS],
-            "n_good": [totals["n_good"]],
-            "n_good_rejected": [rejected["n_good"][step]],
-            "n_bad": [totals["n_bad"]],
-            "n_bad_rejected": [rejected["n_bad"][step]],
-        }
+def _stratum_of(measured: DataFrame, name: str) -> Column:
+    return (F.col(quoted(name)) if name in measured.columns else F.lit(None)).cast("string")
+
+
+def _histograms(labelled: DataFrame, by: Column) -> DataFrame:
+    """The good and the bad documents at each ``step`` of each ``rule``, which goes by number."""
+    steps = labelled.select(by, "is_good", F.posexplode("steps").alias("rule", "step"))
+    return steps.groupBy(steps.columns[0], "rule", "step").agg(
+        F.count_if("is_good").alias("n_good"), F.count_if(~F.col("is_good")).alias("n_bad")
     )
+
+
+def _as_arrays(histograms: pa.Table, n_rules: int) -> np.ndarray:
+    """The counts of good and of bad documents, each by rule and step."""
+    counts = np.zeros((2, n_rules, GRID_STEPS + 1), np.int64)
+    places = histograms["rule"].to_numpy(), histograms["step"].to_numpy()
+    for table, kind in zip(counts, ("n_good", "n_bad")):
+        np.add.at(table, places, histograms[kind].to_numpy())
+    return counts
+
+
+def _rejected(counts: np.ndarray) -> np.ndarray:
+    """For each rule and cutoff, the documents above it."""
+    return counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
+
+
+@dataclass(frozen=True)
+class _Test:
+    """At place p of the path, the rules' steps are ``p * scales // GRID_STEPS``.
+
+    ``pooled_benefit`` is how many more bad than good documents each cutoff rejects in the corpus.
+    """
+
+    rules: tuple[str, ...]
+    scales: np.ndarray
+    pooled_benefit: np.ndarray
+    guarantee: Guarantee
+    n_tests: int
+
+    def cutoffs(self, histograms: pa.Table) -> pa.Table:
+        """One stratum's rows of ``calibrate_rules``.
+
+        The corpus decides between cutoffs that do equally well in the stratum. Of those that are
+        still tied the middle one is taken, which leaves a margin on both sides.
+        """
+        is_path = histograms["rule"].to_numpy() == len(self.rules)
+        path = histograms.filter(is_path).sort_by("step")
+        n_at = path["n_good"].to_numpy()
+        risk, level = self.guarantee.max_false_rejection, 1 - self.guarantee.confidence
+        allowed = allowed_rejections(int(n_at.sum()), risk, level / self.n_tests)
+        strictest = np.full(len(self.rules), GRID_STEPS)
+        if allowed >= 0:
+            place = path["step"].to_numpy()[np.argmax(n_at.sum() - n_at.cumsum() <= allowed)]
+            strictest = np.minimum(place * self.scales // GRID_STEPS, GRID_STEPS)
+
+        good, bad = _as_arrays(histograms.filter(~is_path), len(self.rules))
+        steps, benefit = [], _rejected(bad) - _rejected(good)
+        for least, own, pooled in zip(strictest, benefit.tolist(), self.pooled_benefit.tolist()):
+            merits = list(zip(own, pooled))
+            top = max(merits[least:])
+            best = [step for step in range(least, GRID_STEPS + 1) if merits[step] == top]
+            steps.append(best[len(best) // 2] if top > (0, 0) else GRID_STEPS)
+        chosen = np.arange(len(steps)), steps
+        return pa.table(
+            {
+                "stratum": pa.repeat(histograms["stratum"][0], len(steps)),
+                "rule": self.rules,
+                "is_proven": [allowed >= 0] * len(steps),
+                "n_holdout": [int(n_at.sum())] * len(steps),
+                "step": pa.array(steps, pa.int32()),
+                "cutoff": np.array(steps) / GRID_STEPS,
+                "n_good": good.sum(axis=1),
+                "n_good_rejected": _rejected(good)[chosen],
+                "n_bad": bad.sum(axis=1),
+                "n_bad_rejected": _rejected(bad)[chosen],
+            }
+        )

@@ -8,7 +8,8 @@ Bulky outputs such as token ids are reported as checksums, so that runs are easy
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm.frames import fold, list_digests, with_fields
+from lapsewise.llm.fingerprints import containment, fingerprint
+from lapsewise.llm.frames import fold, list_digests, whole_text, with_fields
 from lapsewise.llm.jaccard_join import similar_groups
 from lapsewise.llm.language_id import identify_languages, learn_languages
 from lapsewise.llm.language_model import score_by_language_model, subword_ids, train_language_model
@@ -40,8 +41,9 @@ N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, files.join(data_dir, "documents.parquet"), ["doc_id", "text"])
+def read_documents(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
+    columns = ["doc_id", "text", *required]
+    return read_table(spark, files.join(data_dir, "documents.parquet"), columns)
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
-    docs = read_documents(spark, data_dir).withColumn("held_out", fold(5) == 0)
+    docs = read_documents(spark, data_dir, "lang").withColumn("held_out", fold(5) == 0)
     profiles = learn_languages(docs.where("NOT held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), profiles, keep_text=False)
 
@@ -136,7 +138,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the base rules and the rules calibrated for its language."""
-    docs = read_documents(spark, data_dir).select("doc_id", "lang", "text")
+    docs = read_documents(spark, data_dir)
+    docs = docs.select(*(name for name in ("doc_id", "lang", "text") if name in docs.columns))
     measured = materialize(with_signals(docs).drop("text"))
     cutoffs = calibrate_rules(measured, read_labels(spark, data_dir))
     return apply_rules(measured, cutoffs).select(
@@ -149,6 +152,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_failed",
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
+        "guarantee",
     )
 
 
@@ -183,6 +187,35 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revision_report(texts: DataFrame) -> DataFrame:
+    """How much of each ``text`` its revision, ``edited``, and the ``next_text`` contain.
+
+    Fingerprints are given as hex. A null text is an empty one, which only another empty one
+    contains. Long texts count whole, every row stays, and other columns but ``doc_id`` are dropped.
+    """
+
+    def as_text(chunks: str) -> Column:
+        return F.array_join(F.transform(chunks, lambda chunk: F.hex(chunk)), " ")
+
+    chunks = texts.select(
+        "doc_id",
+        F.length(whole_text()).cast("long").alias("n_chars"),
+        F.sha2(whole_text("edited"), 256).alias("edited_sha256"),
+        fingerprint("text").alias("own"),
+        fingerprint("edited").alias("of_edited"),
+        fingerprint("next_text").alias("of_next"),
+    )
+    return chunks.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_text("own").alias("fingerprint"),
+        as_text("of_edited").alias("edited_fingerprint"),
+        containment("own", "of_edited").alias("near_edited"),
+        containment("own", "of_next").alias("near_next"),
+    )
+
+
 def prefix_trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """The nodes of ``prefix_trie``, with a digest of the conversations that end at each.
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lapsewise.llm.fingerprints import LENGTH_MASK, containment, fingerprint
+from lapsewise.llm.queries import revision_report
 from tests.llm.corpus import docs_of, odd_rows, prose, with_clashing_columns
 from tests.tables import rows_of
 
@@ -56,6 +57,22 @@ def test_containment_survives_shifts_and_measures_the_shared_share(spark):
     assert pairs.select(containment("a", F.lit(None).cast("array<long>"))).first()[0] is None
 
 
+def test_the_revision_report_equals_containment_by_hand_on_odd_rows(spark):
+    def share(part: str | None, whole: str | None) -> float:
+        own, other = (set(chunks_byte_by_byte((one or "").encode(), 64)) for one in (part, whole))
+        return sum(map(len, own & other)) / sum(map(len, own)) if own else float(not other)
+
+    rows = [
+        (doc_id, text, text and text[: len(text) // 2] + (following or ""), following)
+        for (doc_id, text), (_, following) in zip(odd_rows(), odd_rows()[1:] + odd_rows()[:1])
+    ]
+    texts = docs_of(spark, rows, "doc_id long, text string, edited string, next_text string")
+    report = revision_report(with_clashing_columns(texts))
+    found = report.select("doc_id", "n_chars", "near_edited", "near_next").collect()
+    assert found == [(n, len(text or ""), share(text, a), share(text, b)) for n, text, a, b in rows]
+    assert revision_report(texts.limit(0)).isEmpty()
+
+
 def test_broken_utf8_counts_as_the_replacement_character(spark):
     # Made up: a text with a byte that UTF-8 never has.
     texts = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS a, CAST(X'61EFBFBD62' AS STRING) AS b")

@@ -1,7 +1,11 @@
+import random
+import zlib
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
-from math import comb
+from functools import partial
+from itertools import accumulate, takewhile
+from math import ceil, comb
+from operator import gt
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +83,7 @@ def test_the_guarantee_holds_where_bad_documents_tempt_a_strict_cutoff(spark):
     )
     cutoffs = calibrate_rules(rows, rows, guarantee=Guarantee(0.1, 0.95), rules=["share"])
     found = np.array(rows_of(cutoffs, "cutoff"))
-    assert len(found) == 20 and (found >= 0.9).all() and (found < 0.96).all()
+    assert len(found) == 20 + 1 and (found >= 0.9).all() and (found < 0.96).all()
 
 
 def test_rules_learned_on_a_holdout_sort_the_other_documents(spark):
@@ -88,13 +92,70 @@ def test_rules_learned_on_a_holdout_sort_the_other_documents(spark):
     measured = materialize(with_signals(docs_of(spark, docs + docs[:50], WITH_LANGUAGE)))
     known = [*labels[:1800], *labels[:9], (1, 0), (None, 1), (2000, None)]
     cutoffs = calibrate_rules(measured, docs_of(spark, known, LABELS))
-    strata = rows_of(cutoffs.select("stratum", "n_good").distinct())
-    assert [stratum for stratum, _ in strata] == ["aa", "bb", None]
-    assert sum(n_good for _, n_good in strata) == 1800 * 4 // 5
+    strata = rows_of(cutoffs.select("stratum", "is_proven", "n_good").distinct())
+    assert [row[:2] for row in strata] == [("aa", True), ("bb", True), ("cc", False), (None, True)]
+    assert strata[-1][2] == 1800 * 4 // 5
     verdicts = apply_rules(measured, cutoffs).select("doc_id", F.col("kept").cast("int"))
     assert rows_of(verdicts.distinct()) == labels
 
 
+def cutoffs_by_plain_search(rows: list[tuple]) -> dict[str | None, list[int]]:
+    """The steps of each proven stratum, for rows of id, stratum, label and one step per rule."""
+    strata, rules = {row[1] for row in rows} | {None}, range(len(rows[0]) - 3)
+    on_path = [row for row in rows if row[2] and zlib.crc32(str(row[0]).encode()) % 10 == 0]
+    scales = [sorted(row[3 + n] for row in on_path)[ceil(0.95 * len(on_path)) - 1] for n in rules]
+
+    def passes(holdout, steps):
+        n, risk = len(holdout), Fraction(1, 10)
+        n_rejected = sum(any(map(gt, row[3:], steps)) for row in holdout)
+        tail = sum(comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in range(n_rejected + 1))
+        return tail <= Fraction(1, 20) / len(strata)
+
+    def benefit(members, rule, step):
+        return sum(1 - 2 * row[2] for row in members if row[3 + rule] > step)
+
+    found, places = {}, range(200 * 200, -1, -1)
+    path = dict.fromkeys(tuple(min(p * max(one, 1) // 200, 200) for one in scales) for p in places)
+    for stratum in strata:
+        members = [row for row in rows if stratum in (None, row[1])]
+        holdout = [row for row in members if row[2] and row not in on_path]
+        if proven := list(takewhile(partial(passes, holdout), path)):
+            found[stratum] = []
+            for rule, least in zip(rules, proven[-1]):
+                steps = range(least, 201)
+                merits = [(benefit(members, rule, s), benefit(rows, rule, s)) for s in steps]
+                best = [step for step, merit in zip(steps, merits) if merit == max(merits)]
+                found[stratum].append(best[len(best) // 2] if max(merits) > (0, 0) else 200)
+    return found
+
+
+def test_a_small_stratum_beside_large_ones_is_filtered_as_a_plain_search_says(spark, caplog):
+    draw, sizes = random.Random(2), {"large": 700, "small": 110, "tiny": 20, None: 30}
+    strata = [stratum for stratum, size in sizes.items() for _ in range(size)]
+    rows = []
+    for doc_id, stratum in enumerate(strata):
+        steps, is_good = [int(draw.expovariate(1 / 4)), draw.randrange(40, 90)], doc_id % 5 > 0
+        steps[doc_id % 2] += 0 if is_good else draw.randrange(10, 100)
+        rows.append((doc_id, stratum, int(is_good), *steps))
+    unlabelled = [(9000, "unseen", None, 150, 50), (9001, "unseen", None, 1, 50)]
+    schema = "doc_id long, lang string, quality int, a long, b long"
+    measured = docs_of(spark, rows + unlabelled, schema).selectExpr(
+        "* EXCEPT (a, b)", "a / 200 AS a", "b / 200 AS b", "99 AS n_words", "0 AS n_repeat_words"
+    )
+    cutoffs = calibrate_rules(measured, measured, rules=["a", "b"])
+    expected = cutoffs_by_plain_search(rows)
+    assert expected.keys() == {"large", "small", None} and "'tiny'" in caplog.text
+    found = rows_of(cutoffs.where("is_proven"), "stratum", "rule", "step")
+    assert set(found) == {(s, *one) for s, steps in expected.items() for one in zip("ab", steps)}
+
+    verdicts = rows_of(apply_rules(measured, cutoffs), "doc_id", "kept", "guarantee")
+    for (_, stratum, _, *steps), (_, kept, scope) in zip(rows + unlabelled, verdicts, strict=True):
+        assert kept == (not any(map(gt, steps, expected.get(stratum, expected[None]))))
+        assert scope == ("stratum" if stratum in ("large", "small") else "corpus")
+    filtered = {row[1] for row, (_, kept, _) in zip(rows + unlabelled, verdicts) if not kept}
+    assert filtered == {*sizes, "unseen"}
+
+
 def test_without_enough_labels_only_the_base_rules_apply(spark):
     def numbers(count):
         return " ".join(map(str, range(count)))
@@ -105,7 +166,7 @@ def test_without_enough_labels_only_the_base_rules_apply(spark):
     measured = with_signals(with_clashing_columns(docs_of(spark, rows, WITH_LANGUAGE)))
     for labels in ([], [(501, 0), (502, 1)]):
         verdicts = apply_rules(measured, calibrate_rules(measured, docs_of(spark, labels, LABELS)))
-        assert verdicts.where("kept <> base_failed").count() == len(rows)
+        assert verdicts.where("kept <> base_failed AND guarantee = 'none'").count() == len(rows)
         assert rows_of(verdicts.where("kept"), "doc_id") == [(92,), (501,), (502,)]
     assert_extra_columns_survive(verdicts, "n_words", "kept")
 
