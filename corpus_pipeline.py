@@ -34,12 +34,13 @@ from lapsewise.sources.scratch import key_filter, materialize
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules. Null and short texts go; copies stay.
 
-    A null language takes the pooled cutoffs. Without labels, only the base rules apply.
+    A language that is null, absent or short of labels takes the cutoffs of the whole corpus.
+    Without labels, only the base rules apply.
     """
     labels = read_labels(spark, sf_dir)
     labelled = key_filter(labels, ["doc_id"])(read_documents(spark, sf_dir))
     cutoffs = calibrate_rules(with_signals(labelled), labels)
-    rows = docs.select("lang", "text", _other_columns(docs))
+    rows = docs.select(*({"lang"} & set(docs.columns)), "text", _other_columns(docs))
     return _as_given(apply_rules(with_signals(rows), cutoffs).where("kept"), docs)
 
 
@@ -56,14 +57,19 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies, once."""
+    """Keep the document with the smallest id of each group of exact and near copies, once.
+
+    A null id counts as the greatest, and a hash of the text decides between equal ids. Null and
+    blank texts link with nothing and all stay, but of rows with the same id and text only one does.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its ``ids`` and its place in a 4,096-token sequence.
 
-    Every row is packed, also an empty or repeated one. Other columns are dropped.
+    Every row is packed, also an empty or repeated one. Pieces of equal length are alike to the
+    packer, and each takes one of the places for that length. Other columns are dropped.
     """
     subwords = Subwords.load(vocabulary_path(WORD_VOCABULARY))
     pieces = cut_pieces(docs, subwords, SEQUENCE_END_ID, SEQUENCE_TOKENS)
