@@ -108,7 +108,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Null and repeated ids are listed like any others, and a piece without a place is left out. No
+    pieces give no rows. Other columns are dropped.
+    """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     placed = packed.where("sequence_id IS NOT NULL")
     gathered = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))

@@ -104,7 +104,8 @@ def assign_shards(
 def write_shards(assigned: DataFrame, folder: str) -> None:
     """Write a new folder with a part ``shard=N`` per shard, whose files follow ``position``.
 
-    Tasks take ranges of positions, so a large shard is written by many of them.
+    Tasks take ranges of positions, so a large shard is written by many of them. Every row is
+    written as it is, with its nulls and extra columns. No rows give a folder without parts.
     """
     ordered = assigned.repartitionByRange("shard", "position")
     ordered = ordered.sortWithinPartitions("shard", "position")

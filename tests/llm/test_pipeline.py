@@ -70,3 +70,12 @@ def test_without_labelled_documents_only_the_base_rules_apply(spark, tmp_path, l
     write_rows(tmp_path / "labels.parquet", LABELS, labels)
     docs = docs_of(spark, rows, WITH_LANGUAGE)
     assert rows_of(corpus_pipeline.filter_by_rules(spark, docs, str(tmp_path))) == rows[:2]
+
+
+def test_documents_without_a_language_column_are_one_stratum(spark, tmp_path):
+    docs, labels = labelled_corpus(200)
+    rows = [row[:2] for row in docs]
+    write_rows(tmp_path / "documents.parquet", DOCS, rows)
+    write_rows(tmp_path / "labels.parquet", LABELS, labels)
+    kept = corpus_pipeline.filter_by_rules(spark, docs_of(spark, rows), str(tmp_path))
+    assert rows_of(kept) == [row for row in rows if row[0] % 5]

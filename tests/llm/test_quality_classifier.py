@@ -1,3 +1,6 @@
+import math
+from itertools import combinations, product
+
 import numpy as np
 import pytest
 
@@ -14,6 +17,56 @@ from tests.llm.corpus import (
 from tests.tables import rows_of
 
 
+def boosted_row_by_row(bins: list[list[int]], outcomes: list[float], settings: Boosting) -> list:
+    """Each row's fitted probability, from trees that try every cut on the rows themselves."""
+    rows = range(len(outcomes))
+    log_odds = [math.log((sum(outcomes) + 0.5) / (len(rows) - sum(outcomes) + 0.5))] * len(rows)
+
+    def fitted(row):
+        return 1 / (1 + math.exp(-log_odds[row]))
+
+    def value(leaf):
+        curvature = sum(fitted(row) * (1 - fitted(row)) for row in leaf) + settings.shrinkage
+        return sum(outcomes[row] - fitted(row) for row in leaf) / curvature
+
+    def gain(leaves):
+        return sum(value(leaf) * sum(outcomes[r] - fitted(r) for r in leaf) for leaf in leaves)
+
+    def tree(members, term, depth):
+        options = [[members]]
+        inner_cuts = (sorted({bins[r][one] for r in members})[:-1] for one in term)
+        for cuts in product(*inner_cuts) if depth else ():
+            sides = {r: tuple(bins[r][one] > cut for one, cut in zip(term, cuts)) for r in members}
+            options.append([[r for r in members if sides[r] == s] for s in set(sides.values())])
+        best = max(options, key=gain)
+        return best if len(best) == 1 else [leaf for p in best for leaf in tree(p, term, depth - 1)]
+
+    def cycle(terms, n_cycles):
+        for term in terms * n_cycles:
+            for leaf in tree(list(rows), term, 2):
+                step = settings.learning_rate * value(leaf)
+                for row in leaf:
+                    log_odds[row] += step
+
+    features = range(len(bins[0]))
+    cycle(list(combinations(features, 1)), settings.n_cycles)
+    pairs = sorted(combinations(features, 2), key=lambda pair: -gain(tree(list(rows), pair, 1)))
+    cycle(pairs[: settings.n_pairs], settings.n_pair_cycles)
+    return list(map(fitted, rows))
+
+
+def test_the_lookup_tables_add_up_to_trees_boosted_row_by_row():
+    draw = np.random.default_rng(2)
+    features = draw.uniform(-1, 1, (200, 3))
+    signal = features[:, 0] * features[:, 2] + features[:, 1] / 3
+    outcomes = (signal > draw.normal(0, 0.2, 200)).astype(float)
+    settings = Boosting(n_bins=5, n_cycles=4, n_pairs=2, n_pair_cycles=3, learning_rate=0.4)
+    model = fit_additive_model(features, outcomes, settings)
+    bins = [[sum(edges < value) for edges, value in zip(model.edges, row)] for row in features]
+    expected = boosted_row_by_row(bins, outcomes.tolist(), settings)
+    assert model.probabilities(features) == pytest.approx(expected, abs=1e-12)
+
+
 def test_tables_recover_a_bent_effect_and_ignore_noise():
     draw = np.random.default_rng(0)
     features = np.column_stack([draw.uniform(-1, 1, (20_000, 2)), np.ones(20_000)])
@@ -57,3 +110,11 @@ def test_without_both_classes_every_text_scores_alike(spark, labels, score):
     docs = docs_of(spark, [(1, "some words"), (2, None)])
     model = train_quality_classifier(docs, docs_of(spark, labels, LABELS))
     assert rows_of(score_quality(docs, model), "score") == [(pytest.approx(score),)] * 2
+
+
+def test_a_score_exactly_at_the_threshold_is_predicted_good(spark):
+    docs = docs_of(spark, [(1, "some words")])
+    undecided = train_quality_classifier(docs, docs_of(spark, [], LABELS))
+    for threshold, predicted in ((0.5, 1), (math.nextafter(0.5, 1), 0)):
+        scored = score_quality(docs, undecided, threshold)
+        assert rows_of(scored, "score", "predicted") == [(0.5, predicted)]

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from lapsewise.errors import InputError
 from lapsewise.llm.sharding import SlotMap, assign_shards, balance_slots, write_shards
@@ -63,6 +64,29 @@ def test_the_map_is_versioned_and_edited_only_when_needed(spark, tmp_path, capsy
     assert not any(word in capsys.readouterr().out for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_a_first_assignment_equals_one_dealt_by_hand(spark, tmp_path):
+    records = spark.range(3000).selectExpr("id AS doc_id", "1 + id * id % 997 AS size")
+    assigned = assign_shards(records, F.col("size"), ["doc_id"], 5, tmp_path, n_slots=256)
+
+    slots = defaultdict(list)
+    for doc_id, size in rows_of(records):
+        # Spark hashes a long with seed 42 and reads the result as signed.
+        key = int.from_bytes(xxh64_digest(doc_id.to_bytes(8, "little"), 42), signed=True)
+        slots[key % 256].append((key % 256, key, doc_id, size))
+
+    def n_bytes(rows):
+        return sum(size for *_, size in rows)
+
+    shards = [[] for _ in range(5)]
+    for slot in sorted(slots, key=lambda slot: (-n_bytes(slots[slot]), slot)):
+        min(shards, key=n_bytes).extend(slots[slot])
+    assert rows_of(assigned, "shard", "position", "virtual_slot", "doc_id") == [
+        (shard, position, slot, doc_id)
+        for shard, rows in enumerate(shards)
+        for position, (slot, _, doc_id, _) in enumerate(sorted(rows))
+    ]
+
+
 def test_odd_rows_all_get_a_place(spark, tmp_path):
     docs = with_clashing_columns(docs_of(spark, odd_rows()))
     assigned = assign_shards(docs, F.octet_length("text"), ["doc_id"], 40, tmp_path)
@@ -80,3 +104,5 @@ def test_no_records_give_an_even_map(spark, tmp_path):
     assigned = assign_shards(docs_of(spark, []), F.length("text"), ["doc_id"], 4, tmp_path, 8)
     assert rows_of(assigned) == []
     assert SlotMap.read(spark, tmp_path).shard_of == [0, 1, 2, 3] * 2
+    write_shards(assigned, tmp_path / "shards")
+    assert (tmp_path / "shards").is_dir() and not list((tmp_path / "shards").glob("shard=*"))
