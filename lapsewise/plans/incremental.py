@@ -25,7 +25,10 @@ class IncrementalFeatures:
     def __init__(self, spark: SparkSession, path: str):
         self.features = VersionedTable(spark, files.join(path, "features"), keys=["user_id"])
         self.purchases = VersionedTable(
-            spark, files.join(path, "recent_purchases"), condense=self._without_old_purchases
+            spark,
+            files.join(path, "recent_purchases"),
+            condense=self._without_old_purchases,
+            order=["user_id"],
         )
 
     def load(self, events: DataFrame, load: Load) -> None:

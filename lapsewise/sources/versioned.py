@@ -4,7 +4,7 @@ Every change goes to a new folder and becomes visible when a small manifest that
 published. An upsert therefore costs what it changes, not what the table holds, and no stored file
 is ever rewritten or removed. One writer at a time may change a table.
 
-A table with keys is stored in key order, so a batch reads only the pages that hold its keys.
+Each part is stored in key order, so a batch reads only the pages that hold its keys.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -45,6 +45,7 @@ class VersionedTable:
     """The newest published state of the table at ``path``. With ``keys``, each key has one row.
 
     ``condense`` may merge or drop rows that are no longer needed whenever the table is rewritten.
+    A table without keys is sorted only if ``order`` names the columns that it is searched by.
     """
 
     def __init__(
@@ -53,8 +54,9 @@ class VersionedTable:
         path: str,
         keys: Sequence[str] = (),
         condense: Callable[[DataFrame], DataFrame] = _unchanged,
+        order: Sequence[str] = (),
     ):
-        self.spark, self.path, self._condense = spark, str(path), condense
+        self.spark, self.path, self._condense, self._order = spark, str(path), condense, order
         self.version = self._newest_version()
         if self.exists:
             self._manifest = files.read_json(spark, self._manifest_path(self.version))
@@ -199,8 +201,8 @@ class VersionedTable:
     def _write_part(self, rows: DataFrame, folder: str) -> int:
         """Returns the number of rows."""
         write = partial(write_table, path=folder)
-        if self.keys:
-            rows, write = sorted_by_key(rows, self.keys), partial(write, **SMALL_PAGES)
+        if order := self.keys or self._order:
+            rows, write = sorted_by_key(rows, order), partial(write, **SMALL_PAGES)
         return observe_write(rows, write, n_rows=F.count("*"))[1]["n_rows"]
 
     def _manifest_path(self, version: int) -> str:

@@ -26,7 +26,7 @@ class ChurnLabels:
     def __init__(self, spark: SparkSession, path: str, horizon_days: int = CHURN_HORIZON_DAYS):
         self.horizon_days = horizon_days
         self.labels = VersionedTable(spark, files.join(path, "labels"), keys=ANCHOR_KEY)
-        self.purchases = VersionedTable(spark, files.join(path, "purchases"))
+        self.purchases = VersionedTable(spark, files.join(path, "purchases"), order=["user_id"])
 
     def load(self, arrivals: DataFrame, load: Load) -> None:
         """Take a batch in which each row is a standard event, or an anchor with ``as_of_ts``."""
