@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,6 @@ QUERIES = [
     queries.language_model_scores,
     queries.quality_rule_verdicts,
     queries.quality_scores,
-    queries.secret_findings,
 ]
 
 
@@ -135,8 +135,10 @@ def test_source_divergences(spark, shop_dir):
     assert_same_table(queries.source_divergences(spark, shop_dir), expected)
 
 
-def test_secret_findings(results, docs):
-    found, spans = results[queries.secret_findings], list(map(base_secrets, docs.text))
+def test_secret_findings(spark, shop_dir):
+    larger_shop = str(Path(shop_dir).with_name("sf0.01"))
+    found = by_id(queries.secret_findings(spark, larger_shop).toArrow().to_pandas())
+    spans = map(base_secrets, by_id(pd.read_parquet(f"{larger_shop}/documents.parquet")).text)
     listed = [",".join(":".join(map(str, span)) for span in own) for own in spans]
     assert list(found.spans) == listed and any(listed)
     assert list(found.base_sha256) == [hashlib.sha256(text.encode()).hexdigest() for text in listed]
