@@ -27,12 +27,16 @@ from lapsewise.llm.frames import private_name, share_count
 from lapsewise.llm.shingles import BLOCK_BYTES, shared_shingles, text_digest
 from lapsewise.llm.signature_tree import merge_similar_groups, similar_set_pairs
 from lapsewise.operators.joins import join_by_key
-from lapsewise.session import session_setting
+from lapsewise.session import even_share_count, session_setting
 from lapsewise.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 SETS_PER_BLOCK = 1024
+# Where full blocks would leave tasks idle they shrink, down to this size. A set is shipped to every
+# block that it must meet, so shrinking cuts no cell into more than so many blocks that meet.
+MIN_SETS_PER_BLOCK = 32
+MAX_SHRUNK_BLOCKS = 32
 # A set counts as one more towards its block for every so many shingles.
 SHINGLES_PER_SET = 1024
 
@@ -213,7 +217,7 @@ class _TreeJoin:
         members = materialize(sets.select("node", "n_shingles", "commonness", cell.alias("cell")))
         cells = members.groupBy("cell").agg(
             F.count("*").alias("size"),
-            self._n_blocks().alias("n_blocks"),
+            F.ceil(F.sum(self._weight) / self._block_size(members)).alias("n_blocks"),
             F.max_by("node", "commonness").alias("centre"),
         )
         members = join_by_key(members, materialize(cells.where("size > 1")), ["cell"])
@@ -276,11 +280,18 @@ class _TreeJoin:
         """
         is_own = F.col("group") == F.col("cell")
         is_leader, is_rest = ~is_own & F.col("leads"), ~is_own & ~F.col("leads")
+        whole = F.sum(self._weight)
+        size = F.least(whole / MAX_SHRUNK_BLOCKS, F.lit(self._sets_per_block))
+        size = F.greatest(size, F.lit(self._block_size(members)))
+
+        def n_blocks(is_counted: Column) -> Column:
+            return F.ceil(F.sum(self._weight * is_counted.cast("int")) / size)
+
         cells = members.groupBy("cell").agg(
-            (self._n_blocks() == 1).alias("is_small"),
-            self._n_blocks(is_own).alias("n_own"),
-            self._n_blocks(is_leader).alias("n_leaders"),
-            self._n_blocks(is_rest).alias("n_rest"),
+            (whole <= 2 * size).alias("is_small"),
+            n_blocks(is_own).alias("n_own"),
+            n_blocks(is_leader).alias("n_leaders"),
+            n_blocks(is_rest).alias("n_rest"),
         )
         leaders = F.col("n_own")
         rest = leaders + F.col("n_leaders")
@@ -302,9 +313,10 @@ class _TreeJoin:
         )
         return join_by_key(members, materialize(cells), ["cell"]).withColumn("tasks", tasks)
 
-    def _n_blocks(self, is_counted: Column | None = None) -> Column:
-        weight = self._weight if is_counted is None else self._weight * is_counted.cast("int")
-        return F.ceil(F.sum(weight) / self._sets_per_block)
+    def _block_size(self, members: DataFrame) -> int:
+        weight = members.agg(F.sum(self._weight)).first()[0] or 0
+        even_share = weight // even_share_count(members.sparkSession)
+        return min(max(even_share, MIN_SETS_PER_BLOCK), self._sets_per_block)
 
     def _links(self, sets: DataFrame, members: DataFrame) -> DataFrame:
         threshold = self.threshold
