@@ -28,7 +28,6 @@ class Architecture:
     width: int = 8
     stride: int = 12
     overlap: int = 4
-    state_width: int = 16
     n_branches: int = 32
 
     @property
@@ -55,16 +54,15 @@ class Architecture:
 class Weights(NamedTuple):
     """``position`` is added to the attention scores, for each target and place in the window.
 
-    ``from_own`` and ``from_context`` turn a position's embedding, and the mean of the embeddings
-    that it attends to, into its state. The last element of a state is always 1, so the last row of
-    each of the tree's ``output`` matrices is a bias.
+    A position's state is its own embedding plus, through ``from_context``, the mean of those that
+    it attends to. The last element of a state is then set to 1, so the last row of each of the
+    tree's ``output`` matrices is a bias.
     """
 
     embedding: np.ndarray
     output: np.ndarray
     position: np.ndarray
     query: np.ndarray
-    from_own: np.ndarray
     from_context: np.ndarray
 
 
@@ -94,11 +92,10 @@ class Attention:
         self.shape, self.tree = shape, tree
         layout = Weights(
             embedding=(tree.padding + 1, shape.width),
-            output=(len(tree.log_shares), shape.state_width, shape.n_branches),
+            output=(len(tree.log_shares), shape.width, shape.n_branches),
             position=(shape.stride, shape.context),
             query=(shape.width, shape.width),
-            from_own=(shape.width, shape.state_width),
-            from_context=(shape.width, shape.state_width),
+            from_context=(shape.width, shape.width),
         )
         *cuts, size = np.cumsum([prod(part) for part in layout])
         is_new = parameters is None
@@ -141,10 +138,11 @@ class Attention:
         """
         weights, shape, seen = self.weights, self.shape, self._forward(windows)
         by_state, nodes, by_node = self.tree.gradients(weights.output, seen.states, seen.targets)
-        by_state[:, -1] = 0
+        by_state = by_state.T.copy()
+        by_state[-1] = 0
 
         per_window = partial(_per_window, n_windows=len(windows))
-        by_context = weights.from_context @ by_state.T * seen.scale
+        by_context = weights.from_context @ by_state * seen.scale
         by_score = per_window(by_context).mT @ seen.keys.mT
         by_score -= (by_context * seen.context).sum(axis=0).reshape(len(windows), -1, 1)
         by_score *= seen.attention
@@ -154,7 +152,7 @@ class Attention:
         np.matmul(per_window(seen.queries), by_score, out=per_window(by_key))
         np.matmul(per_window(by_context), seen.attention, out=per_window(by_value))
         by_input = by_key + by_value
-        by_own = weights.query.T @ by_query + weights.from_own @ by_state.T
+        by_own = weights.query.T @ by_query + by_state
         per_window(by_input)[..., shape.overlap :] += per_window(by_own)
 
         inputs = windows[:, :-1].astype(np.intp).ravel()
@@ -169,8 +167,7 @@ class Attention:
             output=by_node,
             position=by_score.sum(axis=0),
             query=by_query @ seen.own,
-            from_own=seen.own.T @ by_state,
-            from_context=seen.context @ by_state,
+            from_context=seen.context @ by_state.T,
         )
 
     def _forward(self, windows: np.ndarray) -> _Forward:
@@ -186,8 +183,8 @@ class Attention:
         np.matmul(keys.mT, attention.mT, out=_per_window(context, len(windows)))
         context *= scale
 
-        states = own @ weights.from_own
-        states += context.T @ weights.from_context
+        states = context.T @ weights.from_context
+        states += own
         states[:, -1] = 1
         targets = windows[:, -shape.stride :].astype(np.intp).ravel()
         return _Forward(keys, own, queries, attention, scale, context, states, targets)

@@ -8,12 +8,11 @@ its branches. An id's probability is the product along its path, on average abou
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from lapsewise.llm.batches import offsets_of, ranges
-
 SMOOTHING = 0.1
 
 # Exponents are clipped here, which keeps every weight of a softmax finite and above zero.
@@ -26,18 +25,16 @@ def bounded_exp(exponents: np.ndarray) -> np.ndarray:
 
 
 class _Level(NamedTuple):
-    """The choices that the ``targets`` still under way make at one level of the tree.
+    """The choices that the targets still under way make at one level of the tree.
 
-    They are sorted by node into equal tiles, so that one batched product serves all nodes. Target
-    ``n`` has row ``slots[n]`` of the tiles, and its branch is element ``chosen[n]`` of ``odds``.
+    ``rows`` picks them from the level above, in such an order that each of the ``nodes`` has one of
+    the ``runs``. A target's branch is at its ``chosen`` place in the flattened ``odds``.
     """
 
-    targets: np.ndarray
+    rows: np.ndarray
     nodes: np.ndarray
-    n_tiles: np.ndarray
-    slots: np.ndarray
+    runs: list[slice]
     states: np.ndarray
-    matrices: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
     chosen: np.ndarray
@@ -82,69 +79,60 @@ class IdTree:
         self, matrices: np.ndarray, states: np.ndarray, ids: np.ndarray
     ) -> np.ndarray:
         """The natural log probability of each id, given its row of ``states``; 0 for padding."""
-        logs = np.zeros(len(ids), states.dtype)
+        logs, targets = np.zeros(len(ids), states.dtype), np.arange(len(ids))
         for level in self._levels(matrices, states, ids):
-            logs[level.targets] += np.log(level.odds.take(level.chosen) / level.totals)
+            targets = targets.take(level.rows)
+            np.add.at(logs, targets, np.log(level.odds.take(level.chosen) / level.totals))
         return logs
 
     def gradients(
         self, matrices: np.ndarray, states: np.ndarray, ids: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The loss's gradient by the states; the nodes passed, and that by their matrices."""
-        by_state, nodes, by_matrix = np.zeros_like(states), [], []
+        levels, by_states, by_matrices = [], [np.zeros_like(states)], []
         for level in self._levels(matrices, states, ids):
             by_logit = level.odds
             by_logit.ravel()[level.chosen] -= level.totals
-            scale = np.zeros((*by_logit.shape[:2], 1), states.dtype)
-            scale.ravel()[level.slots] = 1 / level.totals
-            by_logit *= scale
-
-            by_slot = (by_logit @ level.matrices.mT).reshape(-1, states.shape[1])
-            summed = by_state.take(level.targets, axis=0) + by_slot.take(level.slots, axis=0)
-            as_records(by_state)[level.targets] = as_records(summed)
-            nodes.append(level.nodes)
-            by_matrix.append(_run_sums(level.states.mT @ by_logit, level.n_tiles))
-        return by_state, np.concatenate(nodes), np.concatenate(by_matrix)
+            by_logit *= (1 / level.totals)[:, None]
+            by_state = np.empty_like(level.states)
+            by_matrix = np.empty((len(level.nodes), *matrices.shape[1:]), states.dtype)
+            for node, run, by_own_matrix in zip(level.nodes.tolist(), level.runs, by_matrix):
+                by_logit[run].dot(matrices[node].T, by_state[run])
+                level.states[run].T.dot(by_logit[run], by_own_matrix)
+            levels.append(level[:2])
+            by_states.append(by_state)
+            by_matrices.append(by_matrix)
+
+        rows, nodes = zip(*levels)
+        for picked, (above, below) in reversed(list(zip(rows, pairwise(by_states)))):
+            below += above.take(picked, axis=0)
+            as_records(above)[picked] = as_records(below)
+        return by_states[0], np.concatenate(nodes), np.concatenate(by_matrices)
 
     def _levels(
         self, matrices: np.ndarray, states: np.ndarray, ids: np.ndarray
     ) -> Iterator[_Level]:
         n_nodes, _, n_branches = matrices.shape
-        targets, ones = np.arange(len(ids)), np.ones(n_branches, states.dtype)
+        ones = np.ones(n_branches, states.dtype)
         for path in self.paths:
             steps = path.take(ids)
-            under_way = np.flatnonzero(steps >= 0)
-            if not len(under_way):
+            # Those that have reached their leaf come first, as node 0.
+            numbers = (steps // n_branches + 1).astype(np.min_scalar_type(n_nodes))
+            rows = np.argsort(numbers, kind="stable")[len(ids) - np.count_nonzero(numbers) :]
+            if not len(rows):
                 return
-            node = (steps.take(under_way) // n_branches).astype(np.min_scalar_type(n_nodes))
-            order = under_way.take(np.argsort(node, kind="stable"))
-            targets, ids, steps = targets.take(order), ids.take(order), steps.take(order)
-
-            sizes = np.bincount(node)
-            nodes = np.flatnonzero(sizes)
-            tile = max(len(ids) // (4 * len(nodes)), 2)
-            n_tiles = -(-sizes[nodes] // tile)
-            bounds = offsets_of(n_tiles)
-            slots = ranges(bounds[:-1] * tile, sizes[nodes])
-            rows = np.zeros((bounds[-1], tile), np.intp)
-            rows.ravel()[slots] = targets
-
-            tiled = states.take(rows, axis=0), matrices.take(nodes.repeat(n_tiles), axis=0)
-            odds = bounded_exp(np.matmul(*tiled))
-            totals = (odds.reshape(-1, n_branches) @ ones).take(slots)
-            chosen = (slots - steps // n_branches) * n_branches + steps
-            yield _Level(targets, nodes, n_tiles, slots, *tiled, odds, totals, chosen)
+            ids, steps, states = ids.take(rows), steps.take(rows), states.take(rows, axis=0)
+            node = steps // n_branches
+            bounds = [0, *(np.flatnonzero(node[1:] != node[:-1]) + 1).tolist(), len(rows)]
+            nodes, runs = node.take(bounds[:-1]), list(map(slice, bounds, bounds[1:]))
+
+            odds = np.empty((len(rows), n_branches), states.dtype)
+            for one, run in zip(nodes.tolist(), runs):
+                states[run].dot(matrices[one], odds[run])
+            chosen = (np.arange(len(rows)) - node) * n_branches + steps
+            yield _Level(rows, nodes, runs, states, odds, bounded_exp(odds) @ ones, chosen)
 
 
 def as_records(table: np.ndarray) -> np.ndarray:
     """A view with one element per row, which NumPy scatters much faster than short rows."""
     return table.reshape(len(table), -1).view(f"V{table[0].nbytes}").ravel()
-
-
-def _run_sums(tiles: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The sum of each run of tiles. For matrices, this is several times as fast as ``reduceat``."""
-    starts = offsets_of(lengths)[:-1]
-    sums = tiles.take(starts, axis=0)
-    for run in np.flatnonzero(lengths > 1):
-        np.add.reduce(tiles[starts[run] : starts[run] + lengths[run]], out=sums[run])
-    return sums

@@ -59,7 +59,7 @@ def score_token_by_token(model: LanguageModel, ids: list[int]) -> float:
         row = place % SHAPE.stride
         seen = weights.embedding[padded[place - row : place + SHAPE.overlap + 1]]
         attention = softmax(seen @ weights.query @ seen[-1] + weights.position[row, : len(seen)])
-        state = seen[-1] @ weights.from_own + attention @ seen @ weights.from_context
+        state = seen[-1] + attention @ seen @ weights.from_context
         for step in model.tree.paths[:, target]:
             if step >= 0:
                 node, branch = divmod(step, SHAPE.n_branches)
@@ -96,7 +96,7 @@ def test_vast_weights_still_give_finite_scores():
 
 
 def test_gradients_equal_finite_differences():
-    shape = Architecture(width=3, stride=4, overlap=2, state_width=4, n_branches=3)
+    shape = Architecture(width=4, stride=4, overlap=2, n_branches=3)
     tree, draw = IdTree.of(np.arange(6) ** 2, 3), np.random.default_rng(0)
     start = Attention(shape, tree).parameters
     layer = Attention(shape, tree, start + 0.7 * draw.standard_normal(len(start)))
