@@ -1,7 +1,7 @@
 """Preparing a text corpus for language-model training.
 
-The operators read a table of documents with an integer ``doc_id`` and a ``text``. Unless a
-docstring says otherwise, they share these rules:
+The operators read a table of documents with an integer ``doc_id`` and a ``text``, and name any
+other input that they need. Unless a docstring says otherwise, they share these rules:
 
 - A null text counts as an empty one, and every text is processed whole, however long it is.
 - Rows are independent: a repeated row, or a null or repeated ``doc_id``, is a row like any other.

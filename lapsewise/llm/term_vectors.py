@@ -5,9 +5,9 @@ the documents into sparse vectors. These are summed per group as a ``Summarizer`
 each task and then across tasks, except that the sums stay sparse: dense ones would cost every task
 the whole vocabulary for each source.
 
-A vectorizer holds its vocabulary on the driver and broadcasts it. So the size is checked first, and
-the terms of a language with too many are dealt by hash to several vectorizers. Rare languages share
-one, with their terms tagged apart. Neither changes a count, as every term is judged on its own.
+A vectorizer collects its vocabulary and broadcasts it. So the size is checked first, and the terms
+of a language with too many are dealt by hash to several vectorizers. Rare languages share one, with
+their terms tagged apart. Neither changes a count, as every term is judged on its own.
 """
 
 import math

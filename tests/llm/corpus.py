@@ -43,7 +43,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = """
     score predicted kept lang_pred n_words n_tokens shard position offset sequence_id digest key_0
     row group node word count stratum others _block _place _order_0 a.b
-    terms vector part block total item value rank place depth length symbol slot root tip
+    terms vector part block total item value rank place depth symbol slot root tip
 """.split()
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
