@@ -8,6 +8,7 @@ its branches. An id's probability is the product along its path, on average abou
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,22 +19,26 @@ SMOOTHING = 0.1
 # Exponents are clipped here, which keeps every weight of a softmax finite and above zero.
 EXPONENT_LIMIT = 30.0
 
+# The odds of this many choices stay in a processor's cache while they are worked on.
+BLOCK_CHOICES = 3072
+
 
 def bounded_exp(exponents: np.ndarray) -> np.ndarray:
-    """Overwrite the numbers with their exponentials."""
-    return np.exp(exponents.clip(-EXPONENT_LIMIT, EXPONENT_LIMIT, out=exponents), out=exponents)
+    """Overwrite the numbers with their exponentials. Finding the extremes is faster than a clip."""
+    if exponents.min() < -EXPONENT_LIMIT or exponents.max() > EXPONENT_LIMIT:
+        exponents.clip(-EXPONENT_LIMIT, EXPONENT_LIMIT, out=exponents)
+    return np.exp(exponents, out=exponents)
 
 
-class _Level(NamedTuple):
-    """The choices that the targets still under way make at one level of the tree.
+class _Block(NamedTuple):
+    """Some ``choices`` of a branch, each with a row of ``states`` and one of ``odds``.
 
-    ``rows`` picks them from the level above, in such an order that each of the ``nodes`` has one of
-    the ``runs``. A target's branch is at its ``chosen`` place in the flattened ``odds``.
+    ``runs`` has each node with the rows that choose there. A row's branch is at its ``chosen``
+    place in the flattened ``odds``.
     """
 
-    rows: np.ndarray
-    nodes: np.ndarray
-    runs: list[slice]
+    choices: slice
+    runs: list[tuple[int, slice]]
     states: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
@@ -79,58 +84,72 @@ class IdTree:
         self, matrices: np.ndarray, states: np.ndarray, ids: np.ndarray
     ) -> np.ndarray:
         """The natural log probability of each id, given its row of ``states``; 0 for padding."""
-        logs, targets = np.zeros(len(ids), states.dtype), np.arange(len(ids))
-        for level in self._levels(matrices, states, ids):
-            targets = targets.take(level.rows)
-            np.add.at(logs, targets, np.log(level.odds.take(level.chosen) / level.totals))
-        return logs
+        levels, steps = self._choices(ids)
+        targets = np.concatenate(levels)
+        blocks = _blocks(matrices, states, targets, steps)
+        shares = np.concatenate([block.odds.take(block.chosen) / block.totals for block in blocks])
+        return np.bincount(targets, np.log(shares), len(ids))
 
     def gradients(
         self, matrices: np.ndarray, states: np.ndarray, ids: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The loss's gradient by the states; the nodes passed, and that by their matrices."""
-        levels, by_states, by_matrices = [], [np.zeros_like(states)], []
-        for level in self._levels(matrices, states, ids):
-            by_logit = level.odds
-            by_logit.ravel()[level.chosen] -= level.totals
-            by_logit *= (1 / level.totals)[:, None]
-            by_state = np.empty_like(level.states)
-            by_matrix = np.empty((len(level.nodes), *matrices.shape[1:]), states.dtype)
-            for node, run, by_own_matrix in zip(level.nodes.tolist(), level.runs, by_matrix):
-                by_logit[run].dot(matrices[node].T, by_state[run])
-                level.states[run].T.dot(by_logit[run], by_own_matrix)
-            levels.append(level[:2])
-            by_states.append(by_state)
-            by_matrices.append(by_matrix)
-
-        rows, nodes = zip(*levels)
-        for picked, (above, below) in reversed(list(zip(rows, pairwise(by_states)))):
-            below += above.take(picked, axis=0)
-            as_records(above)[picked] = as_records(below)
-        return by_states[0], np.concatenate(nodes), np.concatenate(by_matrices)
-
-    def _levels(
-        self, matrices: np.ndarray, states: np.ndarray, ids: np.ndarray
-    ) -> Iterator[_Level]:
-        n_nodes, _, n_branches = matrices.shape
-        ones = np.ones(n_branches, states.dtype)
+        levels, steps = self._choices(ids)
+        by_choice, by_node = np.empty((len(steps), states.shape[1]), states.dtype), {}
+        for block in _blocks(matrices, states, np.concatenate(levels), steps):
+            by_logit, by_own_state = block.odds, by_choice[block.choices]
+            by_logit.ravel()[block.chosen] -= block.totals
+            by_logit *= (1 / block.totals)[:, None]
+            for node, run in block.runs:
+                by_logit[run].dot(matrices[node].T.copy(), by_own_state[run])
+                by_matrix = block.states[run].T.dot(by_logit[run])
+                by_node[node] = by_node[node] + by_matrix if node in by_node else by_matrix
+
+        by_state = np.zeros_like(states)
+        for targets in levels:
+            own, by_choice = by_choice[: len(targets)], by_choice[len(targets) :]
+            own += by_state.take(targets, axis=0)
+            as_records(by_state)[targets] = as_records(own)
+        return by_state, np.array([*by_node]), np.array([*by_node.values()])
+
+    @cached_property
+    def _leaf_ranks(self) -> np.ndarray:
+        """Each id's place in an order in which the ids below any one node lie side by side."""
+        return np.argsort(np.lexsort(self.paths[::-1])).astype(np.min_scalar_type(self.padding))
+
+    def _choices(self, ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """For each level the targets that reach it, node by node; and the steps of all in turn."""
+        targets = np.argsort(self._leaf_ranks.take(ids), kind="stable")
+        ids, levels, steps = ids.take(targets), [], []
         for path in self.paths:
-            steps = path.take(ids)
-            # Those that have reached their leaf come first, as node 0.
-            numbers = (steps // n_branches + 1).astype(np.min_scalar_type(n_nodes))
-            rows = np.argsort(numbers, kind="stable")[len(ids) - np.count_nonzero(numbers) :]
-            if not len(rows):
-                return
-            ids, steps, states = ids.take(rows), steps.take(rows), states.take(rows, axis=0)
-            node = steps // n_branches
-            bounds = [0, *(np.flatnonzero(node[1:] != node[:-1]) + 1).tolist(), len(rows)]
-            nodes, runs = node.take(bounds[:-1]), list(map(slice, bounds, bounds[1:]))
-
-            odds = np.empty((len(rows), n_branches), states.dtype)
-            for one, run in zip(nodes.tolist(), runs):
-                states[run].dot(matrices[one], odds[run])
-            chosen = (np.arange(len(rows)) - node) * n_branches + steps
-            yield _Level(rows, nodes, runs, states, odds, bounded_exp(odds) @ ones, chosen)
+            step = path.take(ids)
+            goes_on = step >= 0
+            targets, ids = targets[goes_on], ids[goes_on]
+            if not len(ids):
+                break
+            levels.append(targets)
+            steps.append(step[goes_on])
+        return levels, np.concatenate(steps)
+
+
+def _blocks(
+    matrices: np.ndarray, states: np.ndarray, targets: np.ndarray, steps: np.ndarray
+) -> Iterator[_Block]:
+    """The odds of the targets' steps. Each block overwrites those of the one before."""
+    n_branches = matrices.shape[2]
+    space = np.empty((BLOCK_CHOICES, n_branches), states.dtype)
+    ones, row_starts = np.ones(n_branches, states.dtype), np.arange(0, space.size, n_branches)
+    all_nodes = steps // n_branches
+    branches = steps - all_nodes * n_branches
+    for first in range(0, len(steps), BLOCK_CHOICES):
+        choices = slice(first, first + BLOCK_CHOICES)
+        nodes, own_states = all_nodes[choices], states.take(targets[choices], axis=0)
+        bounds = [0, *((nodes[1:] != nodes[:-1]).nonzero()[0] + 1).tolist(), len(nodes)]
+        runs = [(nodes.item(start), slice(start, end)) for start, end in pairwise(bounds)]
+        odds, chosen = space[: len(nodes)], row_starts[: len(nodes)] + branches[choices]
+        for node, run in runs:
+            own_states[run].dot(matrices[node], odds[run])
+        yield _Block(choices, runs, own_states, odds, bounded_exp(odds).dot(ones), chosen)
 
 
 def as_records(table: np.ndarray) -> np.ndarray:
