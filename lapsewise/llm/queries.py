@@ -24,8 +24,7 @@ from lapsewise.llm.signals import with_signals
 from lapsewise.llm.source_divergence import source_divergence
 from lapsewise.llm.subwords import Subwords, vocabulary_path
 from lapsewise.llm.token_files import read_token_files, write_token_files
-from lapsewise.llm.unigram import count_words, score_by_word_counts
-from lapsewise.operators.joins import join_by_key
+from lapsewise.llm.unigram import WordLookup, count_words
 from lapsewise.sources import files
 from lapsewise.sources.scratch import materialize, scratch_path
 from lapsewise.sources.tables import read_table
@@ -118,18 +117,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability by attention and by word counts, learned from nine tenths."""
-    held_out, key = fold(10) == 0, F.struct("doc_id", F.xxhash64("text")).alias("key")
-    docs = read_documents(spark, data_dir).select(key, "doc_id", "text", held_out.alias("held_out"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    docs = docs.withColumn("held_out", fold(10) == 0)
     counts = count_words(docs.where("NOT held_out"))
-    by_counts = score_by_word_counts(docs, counts)
-
     subwords = Subwords.load(vocabulary_path(WORD_VOCABULARY))
-    encoded = materialize(docs.withColumn("ids", subword_ids(subwords)).drop("text"))
-    model = train_language_model(encoded.where("NOT held_out"), subwords)
-    scores = score_by_language_model(encoded.select("key", "ids"), model)
-    scores = materialize(scores.groupBy("key").agg(F.max("score").alias("score")))
-
-    scored = join_by_key(materialize(by_counts), scores, ["key"])
+    lookup = WordLookup(docs, counts, ids=subword_ids(subwords))
+    model = train_language_model(lookup.rows.where("NOT held_out"), subwords)
+    scored = lookup.with_scores(materialize(score_by_language_model(lookup.rows, model)))
     train_tokens = F.lit(counts.n_tokens).cast("long").alias("train_tokens")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"

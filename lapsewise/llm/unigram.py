@@ -64,39 +64,60 @@ def score_by_word_counts(
     end mark alone. Repeated rows all stay, with equal scores, and no rows give no rows. Other
     columns stay, unless they have one of the new names.
     """
-    is_common = (F.col("count") >= counts.n_tokens / max_common_words) & (
-        F.octet_length("word") <= MAX_COMMON_WORD_BYTES
-    )
-    common = counts.table.where(is_common).toArrow().combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-    seen, joined = private_name("common"), private_name("rare")
-    looked_up = per_text(
-        lambda texts: _look_up(texts, shared.value),
-        "n_words long, n_known long, gain double, rare array<string>",
-    )
-    stored = StoredRows(docs.withColumn(seen, looked_up).drop("text"))
-
-    rare_words = stored.table.select(stored.id, F.explode(f"{seen}.rare").alias("word"))
-    gain = F.rint(F.log10(1 + F.col("count") / SMOOTHING) / _GAIN_UNIT) * _GAIN_UNIT
-    gains = counts.table.where(~is_common).select("word", gain.alias("gain"))
-    # The vocabulary has one row per key and is the smaller side, so hashing it beats sorting both.
-    known = join_by_key(rare_words, gains.hint("shuffle_hash"), ["word"])
-    sums = F.struct(F.count("*").alias("n_known"), F.sum("gain").alias("gain"))
-    rare = known.groupBy(stored.id).agg(sums.alias(joined))
-
-    def total(name: str) -> Column:
-        return F.col(seen)[name] + F.zeroifnull(F.col(joined)[name])
-
-    n_tokens = F.col(seen)["n_words"] + 1
-    end_gain = math.log10(1 + counts.n_texts / SMOOTHING)
-    unknown = math.log10(SMOOTHING / (counts.n_tokens + SMOOTHING * (counts.n_distinct + 1)))
-    scores = {
-        "n_tokens": n_tokens,
-        "n_known": total("n_known") + int(counts.n_texts > 0),
-        "base_score": n_tokens * unknown + total("gain") + end_gain,
-    }
-    scored = stored.table.join(rare, stored.id, "left").withColumns(scores)
-    return scored.drop(stored.id, seen, joined)
+    lookup = WordLookup(docs, counts, max_common_words)
+    return lookup.with_scores(lookup.rows)
+
+
+class WordLookup:
+    """The two halves of ``score_by_word_counts``, for jobs that want more from the same texts.
+
+    One pass looks up the common words and computes the ``further`` columns. It leaves ``rows`` on
+    shared storage, without ``text``. Bulky columns may be used up before the second half shuffles.
+    """
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        counts: WordCounts,
+        max_common_words: int = MAX_COMMON_WORDS,
+        **further: Column,
+    ):
+        self._counts, self._seen = counts, private_name("common")
+        self._is_common = (F.col("count") >= counts.n_tokens / max_common_words) & (
+            F.octet_length("word") <= MAX_COMMON_WORD_BYTES
+        )
+        common = counts.table.where(self._is_common).toArrow().combine_chunks()
+        shared = docs.sparkSession.sparkContext.broadcast(common)
+        looked_up = per_text(
+            lambda texts: _look_up(texts, shared.value),
+            "n_words long, n_known long, gain double, rare array<string>",
+        )
+        stored = StoredRows(docs.withColumns({self._seen: looked_up, **further}).drop("text"))
+        self.rows, self._id = stored.table, stored.id
+
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Finish the scores of ``rows``, which have kept this lookup's working columns."""
+        counts, seen, joined = self._counts, self._seen, private_name("rare")
+        rare_words = self.rows.select(self._id, F.explode(f"{seen}.rare").alias("word"))
+        gain = F.rint(F.log10(1 + F.col("count") / SMOOTHING) / _GAIN_UNIT) * _GAIN_UNIT
+        gains = counts.table.where(~self._is_common).select("word", gain.alias("gain"))
+        # The vocabulary has one row per key and is the smaller side, so hashing it beats sorting.
+        known = join_by_key(rare_words, gains.hint("shuffle_hash"), ["word"])
+        sums = F.struct(F.count("*").alias("n_known"), F.sum("gain").alias("gain"))
+        rare = known.groupBy(self._id).agg(sums.alias(joined))
+
+        def total(name: str) -> Column:
+            return F.col(seen)[name] + F.zeroifnull(F.col(joined)[name])
+
+        n_tokens = F.col(seen)["n_words"] + 1
+        end_gain = math.log10(1 + counts.n_texts / SMOOTHING)
+        unknown = math.log10(SMOOTHING / (counts.n_tokens + SMOOTHING * (counts.n_distinct + 1)))
+        scores = {
+            "n_tokens": n_tokens,
+            "n_known": total("n_known") + int(counts.n_texts > 0),
+            "base_score": n_tokens * unknown + total("gain") + end_gain,
+        }
+        return rows.join(rare, self._id, "left").withColumns(scores).drop(self._id, seen, joined)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from lapsewise.llm.language_model import (
     waves,
 )
 from lapsewise.llm.tree_softmax import IdTree
-from lapsewise.llm.unigram import count_words, score_by_word_counts
+from lapsewise.llm.unigram import WordLookup, count_words, score_by_word_counts
 from lapsewise.sources.scratch import materialize
 from tests.llm.corpus import (
     assert_extra_columns_survive,
@@ -208,6 +208,17 @@ def test_word_scores_are_exact_however_few_words_are_broadcast(spark, max_common
         assert score == pytest.approx(sum(math.log10((c + 0.1) / total) for c in seen), rel=1e-10)
 
 
+def test_one_pass_over_the_texts_serves_both_models(spark, subwords, model):
+    docs = with_clashing_columns(docs_of(spark, odd_rows()))
+    counts, ids = count_words(docs_of(spark, odd_rows()[::2])), subword_ids(subwords)
+    lookup = WordLookup(docs, counts, max_common_words=50, ids=ids)
+    together = lookup.with_scores(score_by_language_model(lookup.rows, model))
+    apart = score_by_word_counts(score_by_language_model(docs.withColumn("ids", ids), model), counts)
+    columns = "doc_id", "n_tokens", "n_known", "base_score", "score"
+    assert sorted(together.columns) == sorted(apart.columns)
+    assert rows_of(together, *columns) == [pytest.approx(row) for row in rows_of(apart, *columns)]
+
+
 def test_empty_tables(encode, subwords, model):
     nothing, one = encode([]), encode([(1, "two words")])
     untrained = train_language_model(nothing, subwords)
