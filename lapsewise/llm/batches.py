@@ -6,7 +6,7 @@ Many texts are handled at once as one flat array with offsets: segment ``i`` of
 
 import sys
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -18,6 +18,7 @@ import xxhash
 
 SLICE_BYTES = 4 << 20
 MEMO_BYTES = 64 << 20
+SUM_BYTES = 32 << 20
 
 _MEMO_PAGES = 32
 # 2^64 divided by the golden ratio, an odd multiplier that spreads bits well.
@@ -72,6 +73,34 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     pa.default_memory_pool().release_unused()
 
 
+def summed_counts(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SUM_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Add up ``count`` over rows that agree in all other columns, as far as memory allows.
+
+    Sums that fill half of ``max_bytes`` are passed on, so a key may come out more than once.
+    """
+
+    def add_up(some: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(some)
+        groups = rows.group_by(rows.drop_columns("count").column_names, use_threads=False)
+        sums = groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        return sums.select(rows.column_names).combine_chunks().to_batches()
+
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes > max_bytes:
+            held = add_up(held)
+            n_bytes = sum(one.nbytes for one in held)
+            if n_bytes > max_bytes / 2:
+                yield from held
+                held, n_bytes = [], 0
+    if held:
+        yield from add_up(held)
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

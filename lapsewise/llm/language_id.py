@@ -19,6 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.errors import InputError
+from lapsewise.functions.numbers import constant
 from lapsewise.llm.batches import (
     Parts,
     as_lists,
@@ -28,6 +30,7 @@ from lapsewise.llm.batches import (
     list_values,
     owners,
     slices,
+    summed_counts,
     tally,
     window_hashes,
 )
@@ -45,6 +48,8 @@ from lapsewise.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_ENTRIES = 2_000_000
+# More than ISO 639 has codes for.
+MAX_LANGUAGES = 10_000
 # The log10 frequency of a unit in a language that lacks it.
 UNSEEN_LOG_FREQUENCY = -8.0
 
@@ -164,28 +169,30 @@ def learn_languages(docs: DataFrame, max_entries: int = MAX_ENTRIES) -> Language
 
     Every entry is kept. At most ``max_entries``, those of the units that are most frequent within a
     language and level, are broadcast. The others are looked up by joins, with the same results.
+    A ``lang`` column with over 10,000 values cannot hold languages, and is refused.
     """
     ship_package()
     labelled = docs.where(F.col("lang").isNotNull())
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     words = texts.mapInArrow(_count_words, "lang string, word string, count long")
     words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    units = words.mapInArrow(_count_units, "lang string, level int, unit long, count long")
-    units = materialize(units.groupBy("lang", "level", "unit").agg(F.sum("count").alias("count")))
-
-    totals = units.groupBy("lang", "level").agg(F.sum("count").alias("total"))
-    gain = F.greatest(F.log10(F.col("count") / F.col("total")) - UNSEEN_LOG_FREQUENCY, F.lit(0.0))
-    common = attach_to_groups(units, totals, ["lang", "level"])
-    common, others = common.select("lang", "level", "unit", _rounded(gain).alias("gain")), None
-    if units.count() > max_entries:
-        common, others = _split_entries(common, max_entries)
-    kept = common.toArrow()
-
-    languages = units.select("lang").distinct().toArrow()["lang"].combine_chunks().sort()
-    kept = kept.append_column("language", pc.index_in(kept["lang"], languages))
+    units = words.mapInArrow(
+        lambda batches: summed_counts(_count_units(batches)),
+        "lang string, level int, unit long, count long",
+    )
+    # Tasks have added up their own counts, so one shuffle finishes the sums and gathers a unit's.
+    sums = units.repartition("level", "unit").groupBy("level", "unit", "lang")
+    sums = sums.agg(F.sum("count").alias("count")).groupBy("level", "unit")
+    counts = F.map_from_entries(F.collect_list(F.struct("lang", "count")))
+    units = materialize(sums.agg(counts.alias("counts")))
+
+    totals = _totals(units)
+    common, others = _split_entries(_with_gains(units, totals), max_entries)
+    kept, languages = common.toArrow(), sorted(totals[0])
+    kept = kept.append_column("language", pc.index_in(kept["lang"], pa.array(languages, "string")))
     entries = kept.select(["unit", "language", "gain"])
     by_level = {n: entries.filter(pc.equal(kept["level"], n)).combine_chunks() for n in _LEVELS}
-    return LanguageProfiles(languages.to_pylist(), by_level, others)
+    return LanguageProfiles(languages, by_level, others)
 
 
 def identify_languages(
@@ -227,21 +234,36 @@ def identify_languages(
     return decided.drop(stored.id, seen, gained)
 
 
-def _split_entries(entries: DataFrame, max_entries: int) -> tuple[DataFrame, DataFrame]:
-    """At most ``max_entries`` entries of the most frequent units, and the other units' gains."""
-    # Most units have one entry, so gathering them before the shuffle gains little.
-    by_unit = entries.repartition("level", "unit").groupBy("level", "unit")
-    units = by_unit.agg(
-        F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains"),
-        F.floor(F.max("gain") * _GRADES_PER_DECADE).alias("grade"),
-    )
-    units = materialize(units)
-    grades = sorted(units.groupBy("grade").agg(F.sum(F.size("gains"))).collect(), reverse=True)
+def _totals(units: DataFrame) -> list[dict[str, int]]:
+    """For each level, how many units were counted in each language."""
+    entries = units.select("level", F.explode("counts").alias("lang", "count"))
+    sums = entries.groupBy("lang", "level").sum("count")
+    sums = sums.take(MAX_LANGUAGES * len(_LEVELS) + 1)
+    if len({row.lang for row in sums}) > MAX_LANGUAGES:
+        raise InputError(f"lang has more than {MAX_LANGUAGES} different values")
+    return [{lang: total for lang, level, total in sums if level == n} for n in sorted(_LEVELS)]
+
+
+def _with_gains(units: DataFrame, totals: list[dict[str, int]]) -> DataFrame:
+    """Replace each unit's ``counts`` by its ``gains``."""
+    total = constant(totals, "array<map<string, long>>")[F.col("level")]
+
+    def gain(lang: Column, count: Column) -> Column:
+        return _rounded(F.greatest(F.log10(count / total[lang]) - UNSEEN_LOG_FREQUENCY, F.lit(0.0)))
+
+    return units.select("level", "unit", F.transform_values("counts", gain).alias("gains"))
+
+
+def _split_entries(units: DataFrame, max_entries: int) -> tuple[DataFrame, DataFrame | None]:
+    """At most ``max_entries`` entries of the most frequent units, and the other units, if any."""
+    grade = F.floor(F.array_max(F.map_values("gains")) * _GRADES_PER_DECADE)
+    grades = sorted(units.groupBy(grade).agg(F.sum(F.size("gains"))).collect(), reverse=True)
     sizes = accumulate(count for _, count in grades)
-    fitting = [grade for (grade, _), size in zip(grades, sizes) if size <= max_entries]
-    is_common = F.col("grade") >= min(fitting, default=sys.maxsize)
+    fitting = [value for (value, _), size in zip(grades, sizes) if size <= max_entries]
+    is_common = grade >= min(fitting, default=sys.maxsize)
     common = units.where(is_common).select("level", "unit", F.explode("gains"))
-    return common.toDF("level", "unit", "lang", "gain"), units.where(~is_common).drop("grade")
+    others = units.where(~is_common) if len(fitting) < len(grades) else None
+    return common.toDF("level", "unit", "lang", "gain"), others
 
 
 def _with_word_gains(words: DataFrame, profiles: LanguageProfiles, shared: Broadcast) -> DataFrame:
@@ -253,7 +275,8 @@ def _with_word_gains(words: DataFrame, profiles: LanguageProfiles, shared: Broad
     # The vocabulary has one row per key and is the smaller side, so hashing it beats sorting both.
     found = join_by_key(words, vocabulary.hint("shuffle_hash"), ["key"], "left")
     is_unseen = F.col("gains").isNull()
-    found = materialize(found.withColumn("word", F.when(is_unseen, F.col("word"))))
+    still_needed = {name: F.when(is_unseen, F.col(name)) for name in ("word", "key")}
+    found = materialize(found.withColumns(still_needed))
     own = found.where(~is_unseen).withColumn("gains", _in_order(profiles.languages)).drop("word")
 
     unseen = found.where(is_unseen).drop("gains")

@@ -1,9 +1,13 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import regex
 
+from lapsewise.errors import InputError
+from lapsewise.llm import language_id
+from lapsewise.llm.batches import summed_counts
 from lapsewise.llm.language_id import UNSEEN_LOG_FREQUENCY, identify_languages, learn_languages
 from tests.llm.corpus import (
     SYLLABLES,
@@ -104,6 +108,25 @@ def test_an_unknown_script_is_a_tie_that_the_first_language_wins(spark, profiles
     assert rows_of(predicted, "lang_pred", "score") == [("aa", 1 / 3)]
 
 
+def test_a_column_with_more_values_than_there_are_languages_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", len(SYLLABLES) - 1)
+    with pytest.raises(InputError, match="different values"):
+        learn_languages(docs_of(spark, TRAINING, LABELLED))
+
+
+@pytest.mark.parametrize("max_bytes", [1, 400, 10**6])
+def test_a_task_loses_no_count_however_little_memory_it_has(max_bytes):
+    rows = [{"lang": "ab"[n % 2], "count": n, "unit": n % 3} for n in range(200)]
+    batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=7)
+    sums = pa.Table.from_batches(summed_counts(batches, max_bytes)).to_pylist()
+    found, expected = (
+        sum((Counter({(row["lang"], row["unit"]): row["count"]}) for row in some), Counter())
+        for some in (sums, rows)
+    )
+    assert found == expected
+    assert (len(sums) == len(expected)) == (max_bytes > 1)
+
+
 def test_empty_tables(spark, profiles):
     nothing_learned = learn_languages(docs_of(spark, [], LABELLED))
     predicted = identify_languages(docs_of(spark, [(1, "words")]), nothing_learned)
