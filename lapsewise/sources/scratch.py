@@ -4,13 +4,21 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
-from lapsewise.sources.skipping import MAX_RANGES, can_skip_by, covering_ranges, in_ranges
+from lapsewise.sources.skipping import (
+    MAX_RANGES,
+    Extent,
+    can_skip_by,
+    covering_ranges,
+    in_ranges,
+    ranges_by_scan,
+)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
@@ -88,12 +96,15 @@ def small_copy(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFram
     return table.sparkSession.createDataFrame(head, table.schema)
 
 
-def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[..., DataFrame]:
     """A step that spares a later join with ``batch`` from reading and shuffling a large table.
 
     It keeps the rows with one of the batch's keys, which are broadcast. Ranges around the keys
     reach the scan, so key-sorted files are read only there. If the batch has too many keys to
     broadcast, the step keeps all rows between its least and its greatest key.
+
+    Given the ``Extent`` of such files after their rows, the step opens none of them unless a key
+    lies within it, and shares many scattered keys out among several scans.
     """
     wanted = batch.select(*keys).distinct()
     values = wanted.limit(MAX_BROADCAST_KEYS + 1).toArrow()
@@ -102,14 +113,26 @@ def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], D
         extremes = (F.struct(*(end(key).alias(key) for key in keys)) for end in (F.min, F.max))
         values = batch.agg(F.array(*extremes).alias("ends")).select(F.inline("ends")).toArrow()
 
-    is_near = F.lit(True)
-    for key in filter(can_skip_by, wanted.schema):
-        numbers = values[key.name].drop_null().cast("int64").to_numpy()
-        is_near &= in_ranges(key, covering_ranges(numbers, MAX_RANGES if is_small else 1))
+    fields = {key.name: key for key in wanted.schema if can_skip_by(key)}
+    numbers = {name: values[name].drop_null().cast("int64").to_numpy() for name in fields}
+    is_near = {
+        name: in_ranges(key, covering_ranges(numbers[name], MAX_RANGES if is_small else 1))
+        for name, key in fields.items()
+    }
     if not is_small:
-        return lambda rows: rows.where(is_near)
+        return lambda rows, extent=None: reduce(DataFrame.where, is_near.values(), rows)
     listed = F.broadcast(batch.sparkSession.createDataFrame(values, wanted.schema))
-    return lambda rows: rows.where(is_near).join(listed, list(keys), "left_semi").select(rows["*"])
+
+    def narrow(rows: DataFrame, extent: Extent | None = None) -> DataFrame:
+        conditions = dict(is_near)
+        if extent and extent.key in conditions:
+            del conditions[extent.key]
+            key, scans = fields[extent.key], ranges_by_scan(numbers[extent.key], extent) or [[]]
+            rows = reduce(DataFrame.union, (rows.where(in_ranges(key, one)) for one in scans))
+        near = reduce(DataFrame.where, conditions.values(), rows)
+        return near.join(listed, list(keys), "left_semi").select(rows["*"])
+
+    return narrow
 
 
 def pin(table: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ page for each, however large the table has grown.
 """
 
 from collections.abc import Sequence
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,11 +20,27 @@ from lapsewise.functions.numbers import quoted
 PAGE_ROWS = 2048
 SMALL_PAGES = {"parquet.page.row.count.limit": str(PAGE_ROWS)}
 
+# The condition of one scan names at most this many ranges. More are shared out among several.
 MAX_RANGES = 64
+MAX_SCANS = 32
+
+# A scan is reckoned to cost as much as reading this many rows for its plan, and this share of all
+# rows for opening each file.
+SCAN_ROWS = 100_000
+OPENING_SHARE = 0.01
 
 Range = tuple[int, int]
 
 
+class Extent(NamedTuple):
+    """Of files that are sorted by the integer ``key``: their rows, and the key's extremes."""
+
+    key: str
+    n_rows: int
+    least: int
+    greatest: int
+
+
 def sorted_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in tasks, and so in files, that each hold one stretch of the key order."""
     names = [quoted(key) for key in keys]
@@ -47,6 +65,25 @@ def covering_ranges(values: np.ndarray, max_ranges: int = MAX_RANGES) -> list[Ra
     return list(zip(starts.tolist(), ends.tolist()))
 
 
+def ranges_by_scan(values: np.ndarray, extent: Extent) -> list[Sequence[Range]]:
+    """Disjoint ranges around the integers that lie within the extent, a group for each scan.
+
+    The scans are doubled in number if the rows that they skip pay for them, the stored keys being
+    taken as evenly spread. That guess affects what is read, never what is found.
+    """
+    values = values[(extent.least <= values) & (values <= extent.greatest)]
+    rows_per_key = extent.n_rows / (extent.greatest - extent.least + 1)
+    scan_cost = SCAN_ROWS + OPENING_SHARE * extent.n_rows
+
+    def cost(scans: list[Sequence[Range]]) -> float:
+        widths = [end - start for ranges in scans for start, end in ranges]
+        return len(scans) * scan_cost + len(widths) * PAGE_ROWS + sum(widths) * rows_per_key
+
+    most_scans = min(int(extent.n_rows / scan_cost) + 1, MAX_SCANS)
+    choices = (covering_ranges(values, MAX_RANGES << n) for n in range(most_scans.bit_length()))
+    return min((list(batched(ranges, MAX_RANGES)) for ranges in choices), key=cost)
+
+
 def in_ranges(key: StructField, ranges: Sequence[Range]) -> Column:
     """Whether the key lies in one of the ascending ranges, in a form that reaches a Parquet scan.
 

@@ -13,14 +13,15 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from lapsewise.errors import InputError
+from lapsewise.functions.numbers import quoted
 from lapsewise.sources import files
 from lapsewise.sources.observed import observe_write
 from lapsewise.sources.parquet import write_table
 from lapsewise.sources.scratch import MAX_BROADCAST_KEYS, key_filter
-from lapsewise.sources.skipping import SMALL_PAGES, sorted_by_key
+from lapsewise.sources.skipping import SMALL_PAGES, Extent, sorted_by_key
 
 # At this many parts the changes are folded into one. They are folded into the first part, which
 # rewrites the table, only once they have grown to this share of its size.
@@ -30,7 +31,7 @@ REWRITE_SHARE = 0.25
 _DELETED = "_deleted"
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
+def _unchanged(rows: DataFrame, extent: Extent | None = None) -> DataFrame:
     return rows
 
 
@@ -89,7 +90,7 @@ class VersionedTable:
             raise InputError(f"no table at {self.path}")
         narrow = _unchanged if to_join is None else key_filter(to_join, self._keys_in(to_join))
         first, *later = self._folders
-        original = narrow(self.spark.read.schema(self._schema).parquet(first))
+        original = narrow(self.spark.read.schema(self._schema).parquet(first), self._extents[0])
         if not later:
             return original
         changes = self._changes(narrow)
@@ -146,18 +147,24 @@ class VersionedTable:
     def _folders(self) -> list[str]:
         return [files.join(self.path, part) for part in self._manifest["parts"]]
 
+    @property
+    def _extents(self) -> list[Extent | None]:
+        known = self._manifest.get("extents", {})
+        return [Extent(*known[part]) if part in known else None for part in self._manifest["parts"]]
+
     def _keys_in(self, batch: DataFrame) -> list[str]:
         return [key for key in self.keys if key in batch.columns]
 
-    def _changes(self, narrow: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
+    def _changes(self, narrow: Callable[..., DataFrame] = _unchanged) -> DataFrame:
         """What followed the first part: appended rows, or each key's last upsert or deletion."""
         later = self._folders[1:]
         if not self.keys:
             return narrow(self.spark.read.schema(self._schema).parquet(*later))
         reader = self.spark.read.schema(self._schema.add(_DELETED, "boolean"))
-        parts = [reader.parquet(part).withColumn("_part", F.lit(n)) for n, part in enumerate(later)]
+        narrowed = map(narrow, map(reader.parquet, later), self._extents[1:])
+        parts = [rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(narrowed)]
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
-        numbered = narrow(reduce(DataFrame.unionByName, parts)).withColumn("_place", place)
+        numbered = reduce(DataFrame.unionByName, parts).withColumn("_place", place)
         return numbered.where("_place = 1").drop("_part", "_place")
 
     def _compact_if_due(self) -> None:
@@ -185,12 +192,14 @@ class VersionedTable:
                 f"{self.path} holds {schema.simpleString()}, not {given.simpleString()}"
             )
         part = files.unique_name(f"part-{self.version + 1:010d}")
-        n_rows = self._write_part(rows, files.join(self.path, part))
+        n_rows, extent = self._write_part(rows, files.join(self.path, part))
+        extents = dict(zip(kept_parts, self._extents)) | {part: extent}
         n_earlier = self._manifest.get("n_changes") if len(kept_parts) > 1 else 0
         manifest = {
             "keys": self.keys,
             "schema": schema.jsonValue(),
             "parts": [*kept_parts, part],
+            "extents": {name: one for name, one in extents.items() if one},
             "n_changes": n_earlier + n_rows if kept_parts and n_earlier is not None else None,
             "loads": self._manifest["loads"] | (dict([load]) if load else {}),
             "properties": {**self.properties, **properties},
@@ -198,12 +207,16 @@ class VersionedTable:
         files.publish_json(self.spark, manifest, self._manifest_path(self.version + 1))
         self.version, self._manifest = self.version + 1, manifest
 
-    def _write_part(self, rows: DataFrame, folder: str) -> int:
-        """Returns the number of rows."""
-        write = partial(write_table, path=folder)
+    def _write_part(self, rows: DataFrame, folder: str) -> tuple[int, Extent | None]:
+        """Returns the number of rows, and their extent if the first key has integer values."""
+        write, measures = partial(write_table, path=folder), {"n_rows": F.count("*")}
         if order := self.keys or self._order:
             rows, write = sorted_by_key(rows, order), partial(write, **SMALL_PAGES)
-        return observe_write(rows, write, n_rows=F.count("*"))[1]["n_rows"]
+        if self.keys and isinstance(rows.schema[order[0]].dataType, IntegralType):
+            measures |= {"least": F.min(quoted(order[0])), "greatest": F.max(quoted(order[0]))}
+        _, figures = observe_write(rows, write, **measures)
+        has_extent = figures.get("least") is not None
+        return figures["n_rows"], Extent(order[0], **figures) if has_extent else None
 
     def _manifest_path(self, version: int) -> str:
         return files.join(self.path, "_versions", f"{version:010d}.json")
