@@ -25,24 +25,31 @@ from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.llm.batches import as_blobs, slices, spans
-from lapsewise.llm.frames import whole_text
+from lapsewise.llm.frames import share_count, whole_text
 from lapsewise.llm.shipping import ship_package
 from lapsewise.llm.subwords import Subwords
 from lapsewise.sources import files
 from lapsewise.sources.scratch import materialize
 
+PART_BYTES = 256 << 20
 IDS_PER_READ = 1 << 20
 
 _PART = "part int, name string, n_documents long, n_null_ids long, n_tokens long"
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, subwords: Subwords, end_id: int, n_parts: int | None = None
+    docs: DataFrame,
+    folder: str,
+    subwords: Subwords,
+    end_id: int,
+    n_parts: int | None = None,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Encode each document, append ``end_id``, and write the files. Returns the manifest.
 
     ``folder`` must be reachable by PyArrow on every executor and hold no manifest yet. Without
-    ``n_parts``, the session's shuffle settings size the parts.
+    ``n_parts``, there is a part for every ``part_bytes`` of text. If that gives fewer parts than
+    the session has shuffle partitions, its settings size them instead.
 
     A null or empty text gives the end id alone, and a long one is never cut. Null ids come first.
     Rows with the same id all stay, ordered by a hash of their text. Other columns are ignored. No
@@ -68,6 +75,7 @@ def write_token_files(
         F.xxhash64(whole_text()).alias("tie"),
         F.spark_partition_id().alias("origin"),
     )
+    n_parts = n_parts or _part_count(docs, part_bytes)
     sizing = [n_parts] if n_parts else []
     ordered = rows.repartitionByRange(*sizing, "doc_id", "tie", "origin")
     parts = ordered.sortWithinPartitions("doc_id", "tie").mapInArrow(write_part, _PART)
@@ -98,6 +106,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return parts.mapInArrow(read_parts, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _part_count(docs: DataFrame, part_bytes: int) -> int | None:
+    """None for a corpus that the session's own shuffle cuts finely enough."""
+    n_parts = share_count(docs, F.octet_length("text"), part_bytes)
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return n_parts if n_parts > n_partitions else None
+
+
 def _write_part(
     batches: Iterator[pa.RecordBatch], uri: str, subwords: Subwords, end_id: int, id_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -40,6 +40,15 @@ def test_copies_of_one_row_spread_over_parts(spark, tmp_path, subwords):
     assert sum(sizes) == 3000 and max(sizes) < 1500
 
 
+@pytest.mark.parametrize("n_documents", [1200, 2400])
+def test_a_larger_corpus_has_more_parts_and_not_larger_ones(spark, tmp_path, subwords, n_documents):
+    docs = spark.range(n_documents).selectExpr("id AS doc_id", "'some words' AS text")
+    manifest = write_token_files(docs, tmp_path, subwords, 2, part_bytes=1000)
+    sizes = [size for (size,) in rows_of(manifest, "n_documents")]
+    assert len(sizes) == n_documents // 100
+    assert sum(sizes) == n_documents and max(sizes) < 150
+
+
 def test_readers_trust_the_manifest_alone(spark, tmp_path, subwords):
     docs = docs_of(spark, [(1, "some words")])
     [(name,)] = rows_of(write_token_files(docs, tmp_path, subwords, 2), "name")
