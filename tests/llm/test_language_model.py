@@ -213,7 +213,8 @@ def test_one_pass_over_the_texts_serves_both_models(spark, subwords, model):
     counts, ids = count_words(docs_of(spark, odd_rows()[::2])), subword_ids(subwords)
     lookup = WordLookup(docs, counts, max_common_words=50, ids=ids)
     together = lookup.with_scores(score_by_language_model(lookup.rows, model))
-    apart = score_by_word_counts(score_by_language_model(docs.withColumn("ids", ids), model), counts)
+    by_attention = score_by_language_model(docs.withColumn("ids", ids), model)
+    apart = score_by_word_counts(by_attention, counts)
     columns = "doc_id", "n_tokens", "n_known", "base_score", "score"
     assert sorted(together.columns) == sorted(apart.columns)
     assert rows_of(together, *columns) == [pytest.approx(row) for row in rows_of(apart, *columns)]
