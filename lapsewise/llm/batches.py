@@ -18,7 +18,7 @@ import xxhash
 
 SLICE_BYTES = 4 << 20
 MEMO_BYTES = 64 << 20
-SUM_BYTES = 32 << 20
+SUM_BYTES = 16 << 20
 
 _MEMO_PAGES = 32
 # 2^64 divided by the golden ratio, an odd multiplier that spreads bits well.
