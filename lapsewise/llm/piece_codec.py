@@ -8,6 +8,7 @@ checks the results batch by batch.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import sha256
@@ -35,6 +36,9 @@ from lapsewise.llm.frames import as_struct, per_text
 
 IDS_PER_SLICE = 1 << 20
 
+# The library takes and gives Python lists, so it checks a batch about this many ids at a time.
+IDS_PER_CHECK = 1 << 16
+
 _SPACE_MARK = "▁"
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -110,7 +114,7 @@ def merge_symbols(stretch: str, costs: dict[str, float]) -> list[str]:
 
 class _Coder:
     def __init__(self, codec: PieceCodec):
-        self._library = library = SentencePieceProcessor(model_proto=codec.model)
+        self._library = library = SentencePieceProcessor(model_proto=codec.model, num_threads=1)
         self._check_every = codec.check_every
         self._n_ids = library.get_piece_size()
         self._id_of: dict[str, int] = {}
@@ -138,13 +142,14 @@ class _Coder:
 
     def encode(self, texts: pa.StringArray, add_end: bool) -> pa.ListArray:
         strings = texts.to_pylist()
-        spelt = [self._library.normalize(text).replace(_SPACE_MARK, " ") for text in strings]
+        spelt = [text.replace(_SPACE_MARK, " ") for text in self._library.normalize(strings)]
         normal = pa.array(spelt, pa.string())
         stretches = Parts.cut(normal, marked_pairs(blob_values(normal)[0], self._cuts))
         ids, offsets = stretches.chain(self._stretch_ids(stretches.distinct))
-        for row in range(0, len(strings), self._check_every):
-            if ids[offsets[row] : offsets[row + 1]].tolist() != self._library.encode(strings[row]):
-                raise InputError(f"merging by score does not encode {_described(strings[row])}")
+        for some, lists in self._to_check(strings, ids, offsets):
+            for text, own, expected in zip(some, lists, self._library.encode(some), strict=True):
+                if own != expected:
+                    raise InputError(f"merging by score does not encode {_described(text)}")
         if add_end:
             ids = np.insert(ids, offsets[1:], self._library.eos_id())
             offsets = offsets + np.arange(len(offsets))
@@ -157,12 +162,21 @@ class _Coder:
         texts: list[str] = []
         for first, end in spans(offsets, IDS_PER_SLICE):
             texts += map(_lenient_text, self._spell(*list_values(lists[first:end])))
-        for row in range(0, len(texts), self._check_every):
-            expected = self._library.decode(ids[offsets[row] : offsets[row + 1]].tolist())
-            if texts[row] != (expected or ""):
-                raise InputError(f"the library does not decode ids to {_described(texts[row])}")
+        for some, checked in self._to_check(texts, ids, offsets):
+            for text, expected in zip(some, self._library.decode(checked), strict=True):
+                if text != expected:
+                    raise InputError(f"the library does not decode ids to {_described(text)}")
         return pa.array(texts, pa.string())
 
+    def _to_check(
+        self, texts: list[str], ids: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[list[str], list[list[int]]]]:
+        """The rows that are due for a check, as texts and ids for one call of the library each."""
+        for first, end in spans(offsets, IDS_PER_CHECK):
+            if rows := range(first + -first % self._check_every, end, self._check_every):
+                lists = [ids[offsets[row] : offsets[row + 1]].tolist() for row in rows]
+                yield [texts[row] for row in rows], lists
+
     def _register(self, number: int) -> bytes:
         """Note an id under its kind, and return the bytes that it stands for within a text."""
         piece = self._library.id_to_piece(number)

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -73,5 +74,24 @@ def test_a_disagreement_with_the_library_is_an_error(codec, monkeypatch):
         piece_codec._Coder(codec).encode(pa.array(["", "hello"]), add_end=True)
 
 
+@pytest.mark.parametrize("check_every", [1, 7])
+def test_the_library_checks_every_due_row_in_a_few_calls(codec, library, monkeypatch, check_every):
+    monkeypatch.setattr(piece_codec, "IDS_PER_CHECK", 500)
+    texts = [f"row {n} " * (n % 5) for n in range(200)]
+    coder = piece_codec._Coder(PieceCodec(codec.model, check_every))
+    coder._library = spy = Mock(wraps=library)
+    coder.decode(coder.encode(pa.array(texts), add_end=False))
+    due = texts[::check_every]
+    for method, expected in ((spy.encode, due), (spy.decode, library.encode(due))):
+        assert 1 < method.call_count < 10
+        assert [row for call in method.call_args_list for row in call.args[0]] == expected
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["", ""], ["", "a"]])
+def test_batches_that_start_without_ids_are_checked_too(codec, texts):
+    coder = piece_codec._coder(codec)
+    assert coder.decode(coder.encode(pa.array(texts, pa.string()), False)).to_pylist() == texts
+
+
 def test_no_documents_give_no_rows(spark, codec):
     assert rows_of(docs_of(spark, []).select(codec.decode(codec.encode("text")))) == []
