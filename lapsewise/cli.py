@@ -207,6 +207,14 @@ def _add_feature_store_commands(add: AddCommand) -> None:
     command.add_argument("--late-days", type=float, default=0, help="how much further to look back")
     _add_view_time(command)
 
+    command = add(
+        "sync",
+        "make the serving table follow its source, reading only new files where it can",
+        "snapshots out",
+        lambda spark, a: serving.sync_serving_table(spark, a.snapshots, a.out, a.view),
+    )
+    _add_view_time(command)
+
     command = add("lookup", "show what is served for some users", "serving", _look_up, show=1000)
     command.add_argument("--users", nargs="+", type=int, required=True)
     command.add_argument("--now", type=datetime.fromisoformat, help="the time to judge expiry by")

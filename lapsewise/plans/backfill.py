@@ -6,14 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.functions.times import DAY, add_days, epoch_day, instant, utc_midnight, utc_month
-from lapsewise.operators.changes import hash_total
-from lapsewise.operators.events import LogExtract, purchases
+from lapsewise.functions.times import DAY, add_days, instant, utc_midnight, utc_month
+from lapsewise.operators.events import purchases
 from lapsewise.operators.feature_view import USER_STATS
 from lapsewise.operators.joins import attach_to_groups
 from lapsewise.operators.quantiles import grouped_quantiles
 from lapsewise.plans.events import read_events
+from lapsewise.plans.purchase_log import PurchaseLog
 from lapsewise.plans.result import JobResult
+from lapsewise.sources import files
 from lapsewise.sources.monthly import MONTHS_PER_WRITE, NO_INPUT, MonthlyTable
 from lapsewise.sources.scratch import materialize
 
@@ -32,8 +33,8 @@ SNAPSHOT_SCHEMA = (
 class MonthlySnapshots:
     """Snapshots of the event log, in one folder ``month=YYYY-MM-01`` for each month that it covers.
 
-    Each month is recorded with a digest of the purchases that it was made from. Both kinds of run
-    read the log once and, after a stop, resume at the first unfinished month.
+    Each month is recorded with a digest of the purchases that it was made from. After a stop,
+    every kind of run resumes at the first unfinished month.
     """
 
     def __init__(self, spark: SparkSession, path: str, months_per_write: int = MONTHS_PER_WRITE):
@@ -45,7 +46,7 @@ class MonthlySnapshots:
 
         Other finished months stay as they are, also if the log no longer reaches back to them.
         """
-        log = LogExtract.take(events)
+        log = PurchaseLog.of(events)
         digests = month_digests(log)
         if months is None:
             pending = digests.keys() - self.table.digests.keys()
@@ -59,13 +60,25 @@ class MonthlySnapshots:
         A purchase that was added, corrected or withdrawn costs the four months at most that it
         bears on. Other kinds of event, and a log that was only moved to other files, cost none.
         """
-        log = LogExtract.take(events)
+        return self._refresh(PurchaseLog.of(events))
+
+    def follow(self, events_path: str) -> list[str]:
+        """``refresh`` from a stored log, of which only some files are opened.
+
+        They are the files that are new since the last call, and those with a purchase that bears on
+        a month which has to be written.
+        """
+        ledger = files.join(self.table.path, "_log_files")
+        return self._refresh(PurchaseLog.follow(self.table.spark, events_path, ledger))
+
+    def _refresh(self, log: PurchaseLog) -> list[str]:
         return self._write(log, self.table.outdated(month_digests(log)))
 
-    def _write(self, log: LogExtract, digests: dict[str, str]) -> list[str]:
+    def _write(self, log: PurchaseLog, digests: dict[str, str]) -> list[str]:
         def build(months: Sequence[str]) -> DataFrame:
-            starts = list(map(date.fromisoformat, months))
-            return monthly_snapshots(log.purchases, instant(log.end), starts)
+            starts, end = list(map(date.fromisoformat, months)), instant(log.end)
+            days = _with_months(log.days, end).where(F.col("month").isin(starts))
+            return monthly_snapshots(log.read(days), end, starts)
 
         return self.table.write(digests, build, self._months_per_write)
 
@@ -88,21 +101,17 @@ def refresh_monthly_snapshots(
 ) -> JobResult:
     """Rewrite the months of ``MonthlySnapshots`` that the log's changes bear on."""
     snapshots = MonthlySnapshots(spark, snapshots_path)
-    written = snapshots.refresh(read_events(spark, events_path))
+    written = snapshots.follow(events_path)
     return JobResult(snapshots.table.read(), {"months_written": written})
 
 
-def month_digests(log: LogExtract) -> dict[str, str]:
+def month_digests(log: PurchaseLog) -> dict[str, str]:
     """For each month with a purchase in its reach, a digest of those purchases.
 
-    The purchases of a day reach the same months, but for those at midnight sharp. So their hashes
-    are summed first, and only the sums are repeated for each month.
+    The purchases of a day reach the same months, but for those at midnight sharp. So only the sums
+    of their hashes are repeated for each month.
     """
-    orders = log.purchases.select("user_id", "event_ts", "order_value")
-    days = orders.groupBy(epoch_day("event_ts"), F.unix_micros("event_ts") % DAY == 0).agg(
-        F.min("event_ts").alias("event_ts"), hash_total(orders).alias("hashes")
-    )
-    months = _with_months(days, instant(log.end)).groupBy(F.col("month").cast("string"))
+    months = _with_months(log.days, instant(log.end)).groupBy(F.col("month").cast("string"))
     return dict(months.agg(F.sum("hashes").cast("string")).collect())
 
 

@@ -7,31 +7,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import quoted
-from lapsewise.functions.times import utc_date
+from lapsewise.functions.times import instant, utc_date
 from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.changes import (
+    Digests,
     change_counts,
     changed_periods,
     compare_rows,
     in_periods,
-    period_digests,
     row_changes,
 )
-from lapsewise.operators.events import LogExtract
 from lapsewise.operators.joins import join_by_key
 from lapsewise.operators.labels import known_label, next_purchase
-from lapsewise.plans.events import read_events
 from lapsewise.plans.monitoring import read_scores
+from lapsewise.plans.purchase_log import PurchaseLog
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
+from lapsewise.sources.ledger import Arrivals, arrivals
 from lapsewise.sources.scratch import key_filter, materialize
+from lapsewise.sources.tables import first_existing
 from lapsewise.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 _KEY = ["score_id"]
 _ADDED = ("next_purchase_ts", "is_recorded")
+_LEDGERS = ("_score_files", "_log_files")
 
 
 class SettledScores:
@@ -54,52 +56,91 @@ class SettledScores:
 
         If the score log has other columns than last time, all its rows count as inserted.
         """
-        scores, log = scores.drop(*_ADDED), LogExtract.take(events, with_amounts=False)
+        log = PurchaseLog.of(events, with_amounts=False)
+        return self._update(Arrivals(scores), log, **properties)
 
-        def digest_days() -> dict[str, str]:
-            return period_digests(log.purchases.select("user_id", "event_ts"), utc_date("event_ts"))
+    def follow(self, scores_path: str, events_path: str, **properties: Any) -> DataFrame:
+        """``update`` from stored logs, of which only some files are opened.
 
+        While the logs only gain files, those are the new ones, and the event files that reach up
+        to the earliest new score. After a file was rewritten or removed, all scores are compared,
+        or the purchases are read from the earliest day that has lost one.
+        """
+        spark, known = self.table.spark, self.table.properties.get("score_files")
+        score_files, log_files = (files.join(self.table.path, name) for name in _LEDGERS)
+        scores, log = in_parallel(
+            spark,
+            lambda: arrivals(spark, scores_path, score_files, known),
+            lambda: PurchaseLog.follow(spark, events_path, log_files),
+        )
+        return self._update(scores, log, **properties)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _update(self, logged: Arrivals, log: PurchaseLog, **properties: Any) -> DataFrame:
+        scores = logged.rows.drop(*_ADDED)
+        properties = {"logs": None, "score_files": logged.mark, "edition": log.edition} | properties
         known_days = self.table.properties.get("purchase_days")
         if known_days is None or _as_logged(self.read()).dtypes != scores.dtypes:
             days, rows = in_parallel(
                 scores.sparkSession,
-                digest_days,
-                lambda: _with_outcomes(scores, log.purchases, log.end),
+                log.time_digests,
+                lambda: _with_outcomes(scores, log.read(log.days), log.end),
             )
             self.table.replace(rows, purchase_days=days, **properties)
             return compare_rows(self.read().limit(0), self.read(), _KEY)
 
         days, edits = in_parallel(
-            scores.sparkSession,
-            digest_days,
-            lambda: materialize(row_changes(_as_logged(self.read()), scores, _KEY)),
+            scores.sparkSession, log.time_digests, lambda: materialize(self._edits(logged))
         )
         edited = edits.selectExpr("coalesce(after, before).score_id AS score_id")
-        affected = self._affected_by(log, changed_periods(known_days, days))
+        suspects, revised_days = self._purchase_changes(log, days)
+        affected = self._affected_by(suspects, revised_days, log.end)
         touched = materialize(edited.union(affected).distinct())
         before = materialize(self.table.read(to_join=touched).join(touched, _KEY, "left_semi"))
         revisited = _as_logged(before).join(edited, _KEY, "left_anti")
         revisited = edits.where("after IS NOT NULL").select("after.*").unionByName(revisited)
         revisited = materialize(revisited)
 
-        orders = materialize(key_filter(revisited, ["user_id"])(log.purchases))
+        orders = _candidates(log, suspects, revised_days, before, edits)
+        orders = materialize(key_filter(revisited, ["user_id"])(orders))
         after = _with_outcomes(revisited, orders, log.end)
         changes = materialize(compare_rows(before, after, _KEY))
         self.table.apply(changes, purchase_days=days, **properties)
         return changes
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def _edits(self, logged: Arrivals) -> DataFrame:
+        if logged.added is None:
+            return row_changes(_as_logged(self.read()), logged.rows, _KEY)
+        added = materialize(logged.added)
+        stored = self.table.read(to_join=added).join(added, _KEY, "left_semi")
+        return compare_rows(_as_logged(stored), added, _KEY)
+
+    def _purchase_changes(self, log: PurchaseLog, days: Digests) -> tuple[DataFrame, list[str]]:
+        """Purchases among which are all that the log has gained, and the days that may have lost.
 
-    def _affected_by(self, log: LogExtract, changed_days: list[str]) -> DataFrame:
+        A day whose older files still give its known digest has only gained, and only in new files.
+        """
+        known = self.table.properties
+        known_days, edition = known["purchase_days"], known.get("edition", 0)
+        changed, of_older_files = changed_periods(known_days, days), log.time_digests(edition)
+        revised = [name for name in changed if of_older_files.get(name) != known_days.get(name)]
+        day = utc_date("event_ts")
+        may_hold_gains = (F.col("edition") > edition) | in_periods(day, revised)
+        found = log.read(log.days.where(in_periods(day, changed) & may_hold_gains))
+        return found.where(in_periods(day, changed)), revised
+
+    def _affected_by(
+        self, suspects: DataFrame, revised_days: list[str], log_end: int | None
+    ) -> DataFrame:
         """The ids of stored scores that may have lost their next purchase or gained an earlier
         one, and of those whose label depends on where the log now ends.
         """
         derived = self.read().where("NOT is_recorded")
-        may_be_lost = in_periods(utc_date("next_purchase_ts"), changed_days)
-        lost_or_due = derived.where(may_be_lost | ~_label(log.end).eqNullSafe(F.col("label")))
+        may_be_lost = in_periods(utc_date("next_purchase_ts"), revised_days)
+        lost_or_due = derived.where(may_be_lost | ~_label(log_end).eqNullSafe(F.col("label")))
 
-        suspects = log.purchases.where(in_periods(utc_date("event_ts"), changed_days))
         buyers = suspects.groupBy("user_id").agg(
             F.min("event_ts").alias("earliest"), F.max("event_ts").alias("latest")
         )
@@ -119,14 +160,14 @@ def settle_score_outcomes(
     The report counts the rows inserted, updated and deleted, and those ``settled`` with a new label
     by this run. A second run on the same files reads neither log.
     """
-    events = read_events(spark, events_path)
-    scores = read_scores(spark, scores_path, "score_id", "user_id", "scored_ts")
+    events_path = first_existing(spark, [events_path])
+    read_scores(spark, scores_path, "score_id", "user_id", "scored_ts")
     logs = [files.fingerprint(spark, path) for path in (scores_path, events_path)]
     settled = SettledScores(spark, settled_path)
     if settled.table.properties.get("logs") == logs:
         changes = compare_rows(*[settled.read().limit(0)] * 2, _KEY)
     else:
-        changes = settled.update(scores, events, logs=logs)
+        changes = settled.follow(scores_path, events_path, logs=logs)
     is_new = "NOT (after.is_recorded OR after.label IS NULL OR after.label <=> before.label)"
     counts = changes.agg(F.expr(f"count_if({is_new}) AS n_settled"), *change_counts())
     report = counts.first().asDict()
@@ -143,6 +184,29 @@ def _as_logged(settled: DataFrame) -> DataFrame:
     return settled.withColumn("label", F.when(F.col("is_recorded"), F.col("label"))).drop(*_ADDED)
 
 
+def _candidates(
+    log: PurchaseLog,
+    suspects: DataFrame,
+    revised_days: list[str],
+    stored: DataFrame,
+    edits: DataFrame,
+) -> DataFrame:
+    """Purchases of the log, among them the next one of each of the stored and the edited scores.
+
+    A stored score keeps its next purchase or takes one of the suspects. Only a new or edited score,
+    or one that may have lost its purchase, has to search the log, and only from that time on.
+    """
+    may_be_lost = in_periods(utc_date("next_purchase_ts"), revised_days)
+    kept = stored.where(F.isnotnull("next_purchase_ts") & ~may_be_lost).selectExpr(
+        "bigint(user_id) AS user_id", "next_purchase_ts AS event_ts", "1L AS is_purchase"
+    )
+    starts = stored.where(may_be_lost).selectExpr("next_purchase_ts AS start")
+    starts = starts.union(edits.where("after.label IS NULL").select("after.scored_ts"))
+    start = instant(starts.agg(F.unix_micros(F.min("start"))).first()[0])
+    later = log.read(log.days.where(utc_date("event_ts") >= utc_date(start)))
+    return later.union(suspects).unionByName(kept, allowMissingColumns=True)
+
+
 def _with_outcomes(scores: DataFrame, orders: DataFrame, log_end: int | None) -> DataFrame:
     unlabelled = scores.where("label IS NULL")
     found = next_purchase(orders, unlabelled.select("user_id", "scored_ts").toDF(*ANCHOR_KEY))

@@ -31,10 +31,11 @@ from lapsewise.operators.feature_view import (
 )
 from lapsewise.operators.joins import join_by_key
 from lapsewise.plans.backfill import MONTHLY_USER_STATS, SNAPSHOT_SCHEMA, MonthlySnapshots
-from lapsewise.plans.events import read_anchors, read_events
+from lapsewise.plans.events import read_anchors
 from lapsewise.plans.result import JobResult
 from lapsewise.session import in_parallel
 from lapsewise.sources import files
+from lapsewise.sources.ledger import arrivals
 from lapsewise.sources.monthly import MonthlyTable
 from lapsewise.sources.scratch import key_filter, materialize
 from lapsewise.sources.tables import read_table
@@ -98,7 +99,7 @@ class ServingTable:
         Unlike a load, this may take an entity back to an older snapshot, or out of the table.
         Earlier snapshots are read only for such entities, and only rows that differ are written.
         """
-        view = self.view
+        view, properties = self.view, {"source_files": None} | properties
         if not self.table.exists:
             self.table.replace(latest_snapshot(source, view), **properties)
             return
@@ -112,6 +113,23 @@ class ServingTable:
         gone = withdrawn.join(older, view.key, "left_anti")
         self.table.upsert(rows, deletions=gone, **properties)
 
+    def follow(self, source_path: str) -> str:
+        """Keep up with a stored source, however late its snapshots come. Returns what that took.
+
+        It is ``loaded`` if the source has only gained files since the last call: those alone are
+        read, and of the table only the pages with their entities. It is ``restated`` from all files
+        on the first call and when one was rewritten or removed, and otherwise ``unchanged``.
+        """
+        ledger, known = files.join(self.table.path, "_source_files"), self.table.properties
+        source = arrivals(self.table.spark, source_path, ledger, known.get("source_files"))
+        if source.added is None:
+            self.restate(source.rows, source_files=source.mark)
+            return "restated"
+        if source.mark == known["source_files"]:
+            return "unchanged"
+        self.materialize(materialize(source.added), source_files=source.mark)
+        return "loaded"
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -146,6 +164,15 @@ class ServingTable:
         return add_days(time, self.view.ttl_days) < instant(now)
 
 
+def sync_serving_table(
+    spark: SparkSession, source_path: str, serving_path: str, view: FeatureView = USER_STATS
+) -> JobResult:
+    """Let a ``ServingTable`` follow the view's source, and report the ``action`` that it took."""
+    serving = ServingTable(spark, serving_path, view)
+    action = serving.follow(source_path)
+    return JobResult(serving.read(), {"action": action})
+
+
 def serve_features_from_log(
     spark: SparkSession, events_path: str, anchors_path: str, output_dir: str
 ) -> JobResult:
@@ -162,7 +189,7 @@ def serve_features_from_log(
     source, view = snapshots.table, MONTHLY_USER_STATS
     months_written, asked = in_parallel(
         spark,
-        lambda: snapshots.refresh(read_events(spark, events_path)),
+        lambda: snapshots.follow(events_path),
         lambda: period_digests(entities, utc_month("as_of_ts")),
     )
     if source.digests:

@@ -64,6 +64,12 @@ def serving_table_changes(
     return table.catch_up(snapshots, datetime.max)
 
 
+def sync_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's newest snapshot, in a serving table that follows the source file by file."""
+    source = data.path(data_dir, "stat_snapshots")
+    return serving.sync_serving_table(spark, source, scratch_path(spark, "serving")).table
+
+
 def online_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity row with what the serving table holds for its user at the newest snapshot."""
     table = serving.ServingTable(spark, scratch_path(spark, "serving"))

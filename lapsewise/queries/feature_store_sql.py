@@ -57,6 +57,8 @@ SERVING_TABLE_CHANGES = f"""
     LEFT JOIN ({newest_snapshots(f"epoch_us(event_ts) <= {EARLIER_RUN}")}) earlier
         ON earlier.user_id = now.user_id"""
 
+SYNC_SERVING_TABLE = newest_snapshots()
+
 ONLINE_FEATURE_LOOKUP = f"""
     SELECT user_id, make_timestamp(epoch_us(as_of_ts)) AS as_of_ts, event_ts AS snapshot_ts,
            {", ".join(f"IF(alive, {name}, NULL) AS {name}" for name in FIELDS.split(", "))},

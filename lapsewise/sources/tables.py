@@ -18,6 +18,10 @@ def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
     raise InputError(f"no table at {' or '.join(map(str, paths))}")
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    return not files.is_file(spark, path) and VersionedTable(spark, path).exists
+
+
 def read_table(
     spark: SparkSession, paths: str | Sequence[str], required: Sequence[str] = ()
 ) -> DataFrame:

@@ -112,3 +112,9 @@ def test_the_availability_audits_and_the_best_thresholds_are_reported(run):
     assert json.loads(run(f"miss-causes {inputs} {view}"))["no_purchases"] > 0
     assert json.loads(run(f"late-arrivals {inputs} --out {{out}} --show 0"))["n_anchors_leaking"]
     assert "separable" in run("thresholds --scores {data}/score_log.parquet")
+
+
+def test_a_serving_table_is_synced_with_its_source(run):
+    sync = "sync --snapshots {data}/stat_snapshots.parquet --out {out}"
+    assert [json.loads(run(sync))["action"] for _ in range(2)] == ["restated", "unchanged"]
+    assert "error: no table at" in run("sync --snapshots {data}/gone --out {out}", status=1)

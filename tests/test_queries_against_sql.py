@@ -58,6 +58,7 @@ EXPECTED = {
     feature_store.merge_export_into_snapshots: feature_store_sql.MERGE_EXPORT_INTO_SNAPSHOTS,
     feature_store.materialize_feature_view: feature_store_sql.MATERIALIZE_FEATURE_VIEW,
     feature_store.serving_table_changes: feature_store_sql.SERVING_TABLE_CHANGES,
+    feature_store.sync_serving_table: feature_store_sql.SYNC_SERVING_TABLE,
     feature_store.online_feature_lookup: feature_store_sql.ONLINE_FEATURE_LOOKUP,
     feature_store.point_in_time_features: feature_store_sql.POINT_IN_TIME_FEATURES,
     feature_store.feature_view_coverage: feature_store_sql.FEATURE_VIEW_COVERAGE,
