@@ -6,7 +6,7 @@ own small automaton read on to the end of the match. Nothing backtracks, and not
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -28,6 +28,7 @@ class Rule:
     A rule's matches are the leftmost and longest ones that do not overlap. Those whose secret has
     under ``min_length`` bytes are dropped afterwards, which keeps the automaton far smaller than
     counted repeats would. With ``at_word_start``, no match begins after an ASCII letter or digit.
+    A span covers the secret alone or, with ``with_lead``, the whole match.
     """
 
     kind: str
@@ -35,6 +36,7 @@ class Rule:
     lead: str = ""
     min_length: int = 1
     at_word_start: bool = False
+    with_lead: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -66,12 +68,16 @@ FORMAT_RULES = (
 
 RULES = BASE_RULES + FORMAT_RULES
 
+# A report points at a whole assignment, name included, whereas redacting takes only its value.
+REPORT_RULES = tuple(replace(rule, with_lead=True) for rule in BASE_RULES) + FORMAT_RULES
+
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in ``text``.
 
-    Places count code points from 0, the end being exclusive, and leave out a rule's lead. Spans are
-    ordered by start, ties by the order of the rules. Spans of different rules may overlap.
+    Places count code points from 0, the end being exclusive, and leave out a rule's lead unless it
+    has ``with_lead``. Spans are ordered by start, ties by the order of the rules. Spans of
+    different rules may overlap.
 
     A null or empty text has none, and a long one is scanned to its end. Repeated rows get equal
     spans, and no rows give no rows. Other columns stay, unless one is called ``secrets``.
@@ -153,7 +159,7 @@ class Scanner:
                 tails = self._secrets[number].match_lengths(match[::-1])
                 length = next(tail for tail in tails if len(match) - tail in leads)
             if length >= rule.min_length:
-                yield end - length, end
+                yield (start if rule.with_lead else end - length), end
             index = starts.searchsorted(end)
 
 

@@ -57,7 +57,7 @@ def lower_words(text: str | None) -> list[str]:
     return words_of((text or "").translate(LOWER))
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, with_lead: bool = False) -> list[tuple[str, int, int]]:
     """The kind and place of what the base rules of the secret scan find, by the regex engine."""
     names = "password|passwd|secret|token|api_?key"
     rules = {
@@ -66,7 +66,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         "hex": ("([0-9a-f]+)", 24),
     }
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if with_lead else 1))
         for kind, (pattern, least) in rules.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least

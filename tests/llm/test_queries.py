@@ -135,10 +135,21 @@ def test_source_divergences(spark, shop_dir):
     assert_same_table(queries.source_divergences(spark, shop_dir), expected)
 
 
+def test_a_reported_assignment_starts_at_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["é🙂 Token = '" + "0a" * 12 + "'", "password=abcde", "api_key:abcdef", None]
+    pd.DataFrame({"doc_id": range(4), "text": texts}).to_parquet(tmp_path / "documents.parquet")
+    found = by_id(queries.secret_findings(spark, str(tmp_path)).toArrow().to_pandas())
+    listed = ["assign:3:36,hex:12:36", "", "assign:0:14", ""]
+    assert list(found.spans) == listed and list(found.n_assign) == [1, 0, 1, 0]
+    assert list(found.base_sha256) == [hashlib.sha256(text.encode()).hexdigest() for text in listed]
+
+
 def test_secret_findings(spark, shop_dir):
     larger_shop = str(Path(shop_dir).with_name("sf0.01"))
     found = by_id(queries.secret_findings(spark, larger_shop).toArrow().to_pandas())
-    spans = map(base_secrets, by_id(pd.read_parquet(f"{larger_shop}/documents.parquet")).text)
+    texts = by_id(pd.read_parquet(f"{larger_shop}/documents.parquet")).text
+    spans = (base_secrets(text, with_lead=True) for text in texts)
     listed = [",".join(":".join(map(str, span)) for span in own) for own in spans]
     assert list(found.spans) == listed and any(listed)
     assert list(found.base_sha256) == [hashlib.sha256(text.encode()).hexdigest() for text in listed]
