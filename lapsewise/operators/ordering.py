@@ -5,6 +5,7 @@ similar size, so a large group spreads over many tasks, and each block is told i
 what its group holds before and after it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -15,12 +16,13 @@ from pyspark.sql.types import ArrayType
 
 from lapsewise.functions.numbers import constant
 from lapsewise.operators.columns import with_computed_once
-from lapsewise.session import even_share_count
+from lapsewise.session import SHARES_PER_PARTITION, even_share_count
 
 BLOCK = "_block"
 MAX_BLOCKS = 32_768
 MIN_BLOCK_ROWS = 128
 DRAWS_PER_BLOCK = 32
+ROWS_PER_SORT = 500_000
 
 _SIDE = "_side"
 
@@ -62,6 +64,7 @@ class Blocks:
 
     The cuts come from a bounded sample. They balance the work and never affect a result.
     ``has_heavy_ties`` says that the sample met so many copies of a place that no cut can part them.
+    ``n_sorts`` is the number of tasks that it takes to keep each one's sort small.
     """
 
     place: Column
@@ -69,14 +72,17 @@ class Blocks:
     n_cuts: int
     in_cut_group: Column
     has_heavy_ties: bool
+    n_sorts: int
 
     @classmethod
     def choose(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Blocks":
         n_rows = rows.count()
-        wanted = min(even_share_count(rows.sparkSession), MAX_BLOCKS, n_rows // MIN_BLOCK_ROWS)
+        n_sorts = math.ceil(n_rows / ROWS_PER_SORT)
+        n_shares = max(even_share_count(rows.sparkSession), SHARES_PER_PARTITION * n_sorts)
+        wanted = min(n_shares, MAX_BLOCKS, n_rows // MIN_BLOCK_ROWS)
         place = F.struct(*by, *order)
         if wanted < 2:
-            return cls(place, F.lit(None), 0, F.lit(False), False)
+            return cls(place, F.lit(None), 0, F.lit(False), False, n_sorts)
 
         draws = rows.select(*by, *order).sample(wanted * DRAWS_PER_BLOCK / n_rows, seed=0)
         spaced = draws.agg(F.sort_array(F.collect_list(place)).alias("draws")).selectExpr(
@@ -92,7 +98,8 @@ class Blocks:
         place_type = spaced.schema["cuts"].dataType.elementType.toNullable()
         literal = F.sort_array(F.from_json(F.lit(text), ArrayType(place_type)))
         in_cut_group = F.hash(F.lit(0), *by).isin(sorted(set(groups)))
-        return cls(place.cast(place_type), literal, len(groups), in_cut_group, has_heavy_ties)
+        place = place.cast(place_type)
+        return cls(place, literal, len(groups), in_cut_group, has_heavy_ties, n_sorts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's block number. Tied rows share a block, and so does an uncut group.
@@ -111,6 +118,12 @@ class Blocks:
         placed = rows.withColumn("_place", F.when(self.in_cut_group, self.place))
         return placed.withColumn(BLOCK, block).drop("_place")
 
+    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Deal assigned rows to more tasks if the session's shuffle would give each too many."""
+        if self.n_sorts <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            return rows
+        return rows.repartition(self.n_sorts, *by, BLOCK)
+
 
 def with_count_below(
     rows: DataFrame, name: str, ascending: Column, value: Column, max_length: int
@@ -167,9 +180,11 @@ def running_aggregates(
 
     place = [*by, BLOCK, _SIDE, *order]
     if blocks.has_heavy_ties:
-        rows = rows.groupBy(*place).agg(*collapsed)
+        rows = blocks.spread(rows.groupBy(*place).agg(*collapsed), by)
     elif probes is None:
-        rows = rows.repartition(*by, BLOCK).groupBy(*place).agg(*collapsed)
+        rows = blocks.spread(rows.repartition(*by, BLOCK), by).groupBy(*place).agg(*collapsed)
+    else:
+        rows = blocks.spread(rows, by)
     rows = rows.withColumns(running).where(f"{_SIDE} = 0")
     if probes is not None:
         rows = rows.where(probes).drop(*measures).distinct()

@@ -25,6 +25,11 @@ class Work:
         """Rows written to files of any kind, intermediate tables included."""
         return self._total("internal.metrics.output.recordsWritten")
 
+    @property
+    def most_rows_shuffled_to_a_task(self) -> int:
+        tasks = (event["Task Metrics"] for event in self.events if "Task Metrics" in event)
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
     def scans_of(self, table: str) -> int:
         """How many stages read rows from files whose path has ``table`` in it."""
         return len(self._rows_by_scan(table))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
+from lapsewise.operators import ordering
 from lapsewise.operators.availability import late_orders
 from lapsewise.operators.events import purchases
 from lapsewise.operators.timeline import trailing_aggregates
@@ -85,3 +86,19 @@ def test_a_heavy_users_anchors_are_not_paired_with_their_purchases(spark, skewed
     counts = ["user_id", "as_of_ts", *window_columns("num_orders")]
     assert_same_table(found.select(counts), trailing_aggregates(orders, anchors).select(*counts))
     assert found.select(window_columns("num_late")).columns == found.select(counts[2:]).columns
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_long_log_is_sorted_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, monkeypatch):
+    orders = spark.range(60_000).selectExpr(
+        "IF(id % 3 = 0, 0, id % 5000) AS user_id",
+        "timestamp_seconds(id * 100) AS event_ts",
+        "timestamp_seconds(id * 100 + 90000) AS received_ts",
+    )
+    anchors = spark.range(200).selectExpr("id AS user_id", "timestamp_seconds(3e6) AS as_of_ts")
+    expected = late_orders(orders, anchors).toArrow()
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT", 3000)
+    with metered(spark, tmp_path / "log") as work:
+        found = late_orders(orders, anchors).toArrow()
+    assert work.most_rows_shuffled_to_a_task < 10_000
+    assert_same_table(found, expected)
