@@ -22,11 +22,12 @@ Trees = GBTClassificationModel | GBTRegressionModel
 
 VECTOR = "_features"
 
-# Every tree level is a Spark job over all rows. Tasks stay small until there are enough of them
-# to keep a cluster busy, and then grow.
+# Every tree level is a Spark job over all rows, in which each task shuffles a full set of
+# histograms and reports back, however few rows it has. So tasks grow before their number does.
 MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 2_000_000
-ENOUGH_TASKS = 512
+MAX_ROWS_PER_TASK = 1_000_000
+# Tasks are added by the dozen, which most counts of executors and cores share evenly.
+TASK_STEP = 12
 
 # With fewer positives, or no more features, than this a leaf may hold a single row.
 FEW_POSITIVES = 10
@@ -135,9 +136,9 @@ def _training_rows(train: DataFrame, preparation: Preparation, boosting: Boostin
     counts = ClassCounts.of(train)
     if not counts.rows:
         raise TrainingError("there are no training rows")
-    n_tasks = max(
-        min(math.ceil(counts.rows / MIN_ROWS_PER_TASK), ENOUGH_TASKS),
-        math.ceil(counts.rows / MAX_ROWS_PER_TASK),
+    n_tasks = min(
+        math.ceil(counts.rows / MIN_ROWS_PER_TASK),
+        math.ceil(counts.rows / (MAX_ROWS_PER_TASK * TASK_STEP)) * TASK_STEP,
     )
     layout = F.xxhash64(*sorted({"user_id", "as_of_ts", "label"} & set(train.columns)), VECTOR)
     rows = preparation.assemble(train, VECTOR).select("label", VECTOR, layout.alias("layout"))

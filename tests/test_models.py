@@ -20,6 +20,7 @@ from lapsewise.plans.audits import audit_saved_model
 from lapsewise.sources.tables import read_table
 from lapsewise.streaming.serving import score_rows
 from tests.comparison import assert_same_table
+from tests.metering import metered
 from tests.stops import stopped_at
 from tests.tables import EVENTS, NAN, by_key, day, rows_of, table, write_rows
 
@@ -339,3 +340,15 @@ def test_the_baseline_learns_from_the_log_without_any_outcome_column(spark, tmp_
     considered = {*result.report["features"], *result.report["dropped_features"]}
     assert not {"user_id", "days_to_next", "label"} & considered
     assert ChurnModel.load(spark, tmp_path / "baseline_model").features == result.report["features"]
+
+
+def test_three_times_the_rows_shuffle_no_more_histograms(spark, tmp_path):
+    beyond_the_rows = []
+    for n_rows in (300_000, 900_000):
+        examples = spark.range(n_rows).selectExpr(
+            "id AS user_id", "id % 8 AS signal", "bigint(pmod(hash(id), 9) <= id % 8) AS label"
+        )
+        with metered(spark, tmp_path / str(n_rows)) as work:
+            training.train_classifier(examples, ["signal"], replace(SMALL, max_depth=2))
+        beyond_the_rows.append(work.shuffled_rows - n_rows)
+    assert 0 < beyond_the_rows[1] <= beyond_the_rows[0]
