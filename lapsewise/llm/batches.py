@@ -4,6 +4,7 @@ Many texts are handled at once as one flat array with offsets: segment ``i`` of
 ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+import ctypes
 import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
@@ -73,6 +74,13 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     pa.default_memory_pool().release_unused()
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on into other jobs' tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def summed_counts(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SUM_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,10 @@ MIN_SETS_PER_BLOCK = 32
 MAX_SHRUNK_BLOCKS = 32
 # A set counts as one more towards its block for every so many shingles.
 SHINGLES_PER_SET = 1024
+# Batches for Python lie outside the JVM's heap, in several copies on either side.
+BATCH_BYTES = 1 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PAIR = np.dtype([("node", "i8"), ("partner", "i8"), ("jaccard", "f8")])
 
@@ -172,7 +175,10 @@ def _shingle_sets(
         }
     )
     # These shuffles are twice the size of the corpus, too large to wait for a garbage collection.
-    with session_setting(docs.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with (
+        session_setting(docs.sparkSession, _RELEASE_SHUFFLES, "true"),
+        session_setting(docs.sparkSession, _BATCH_LIMIT, str(BATCH_BYTES)),
+    ):
         return rows, materialize(sets)
 
 

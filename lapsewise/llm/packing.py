@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.functions.numbers import quoted
-from lapsewise.llm.batches import as_blobs, offsets_of, owners, ranges, slices
+from lapsewise.llm.batches import (
+    as_blobs,
+    offsets_of,
+    owners,
+    ranges,
+    release_freed_memory,
+    slices,
+)
 from lapsewise.llm.frames import StoredRows, private_name, whole_text
 from lapsewise.llm.shipping import ship_package
 from lapsewise.llm.subwords import Subwords
@@ -70,6 +77,7 @@ def cut_pieces(docs: DataFrame, subwords: Subwords, end_id: int, capacity: int)
                     }
                 )
                 doc_ids = doc_ids[len(texts) :]
+        release_freed_memory()
 
     ship_package()
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

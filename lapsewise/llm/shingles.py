@@ -30,6 +30,7 @@ from lapsewise.llm.batches import (
     hash_strings,
     offsets_of,
     owners,
+    slices,
     tally,
     window_hashes,
 )
@@ -38,6 +39,8 @@ from lapsewise.llm.shipping import ship_package
 
 BLOCK_BYTES = 4 << 20
 MAX_FAN_OUT = 8192
+HASHED_BYTES = 1 << 20
+MAX_REMEMBERED_TEXTS = 100_000
 
 _LEVELS_PER_DOUBLING = 4
 _QUESTIONS = "sender long, receiver long, keys binary, counts binary"
@@ -160,11 +163,18 @@ class _BlockShingles:
 
     @classmethod
     def of(cls, block: pa.Table, width: int) -> "_BlockShingles":
-        hashes, offsets = shingle_hashes(block["text"].combine_chunks(), width)
-        distinct, shingle = np.unique(hashes, return_inverse=True)
-        pairs = np.sort(owners(offsets) << 32 | shingle)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return cls(block.num_rows, distinct, pairs >> 32, pairs & 0xFFFFFFFF)
+        hashes, offsets = _hashes_in_parts(block["text"].combine_chunks(), width)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        is_new = _starts_run(hashes)
+        distinct = hashes[is_new]
+        pairs = owners(offsets)[order]
+        del hashes, order
+        pairs <<= 32
+        pairs |= np.cumsum(is_new, dtype=np.uint32) - np.uint32(1)
+        pairs.sort()
+        pairs = pairs[_starts_run(pairs)]
+        return cls(block.num_rows, distinct, pairs >> 32, pairs.astype(np.uint32))
 
     def sets(self, levels: np.ndarray) -> pa.Table:
         level = levels.take(self.shingle)
@@ -181,10 +191,29 @@ class _BlockShingles:
         )
 
 
+def _hashes_in_parts(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_hashes``, a part at a time: splitting takes many times a text's size in memory."""
+    hashes, offsets = zip(*(shingle_hashes(part, width) for part in slices(texts, HASHED_BYTES)))
+    return np.concatenate(hashes), offsets_of(np.concatenate(list(map(np.diff, offsets))))
+
+
+def _starts_run(ascending: np.ndarray) -> np.ndarray:
+    is_first = np.ones(len(ascending), bool)
+    is_first[1:] = ascending[1:] != ascending[:-1]
+    return is_first
+
+
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge copies before the shuffle, so that a much-copied text does not flood its block."""
+    seen: set[bytes] = set()
     for batch in batches:
-        yield pa.record_batch({"text": batch["text"].unique()})
+        texts = batch["text"].unique()
+        digests = [hashlib.sha256(text.as_buffer()).digest() for text in texts]
+        is_new = pa.array([digest not in seen for digest in digests], pa.bool_())
+        yield pa.record_batch({"text": texts.filter(is_new)})
+        if len(seen) > MAX_REMEMBERED_TEXTS:
+            seen.clear()
+        seen.update(digests)
 
 
 def _in_order_asked(answers: pa.Table) -> np.ndarray:
