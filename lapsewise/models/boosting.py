@@ -29,6 +29,9 @@ MAX_ROWS_PER_TASK = 1_000_000
 # Tasks are added by the dozen, which most counts of executors and cores share evenly.
 TASK_STEP = 12
 
+# With more training rows than this, the loss seldom levels off within a short first fit.
+MAX_SHORT_FIT_ROWS = 1_000_000
+
 # With fewer positives, or no more features, than this a leaf may hold a single row.
 FEW_POSITIVES = 10
 FEW_FEATURES = 3
@@ -90,6 +93,7 @@ def fit_trees_with_early_stopping(
 
     MLlib can neither wait out a plateau nor continue a fit. So it first fits twice the patience.
     Only if the loss is still falling then does a full fit follow, whose first trees are the same.
+    A large training set goes straight to the full fit, with the same result.
     """
     rows = _training_rows(train, preparation, boosting)
 
@@ -104,7 +108,8 @@ def fit_trees_with_early_stopping(
         return trees, LossCurve(tuple(losses(trees, rows)), ())
 
     valid_rows = _training_rows(valid, preparation, boosting)
-    for budget in sorted({min(2 * patience, boosting.n_trees), boosting.n_trees}):
+    first_budget = 2 * patience if rows.count() <= MAX_SHORT_FIT_ROWS else boosting.n_trees
+    for budget in sorted({min(first_budget, boosting.n_trees), boosting.n_trees}):
         trees = replace(boosting, n_trees=budget).estimator().fit(rows)
         valid_losses = losses(trees, valid_rows)
         if stop := stopping_point(valid_losses, patience):

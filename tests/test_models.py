@@ -352,3 +352,16 @@ def test_three_times_the_rows_shuffle_no_more_histograms(spark, tmp_path):
             training.train_classifier(examples, ["signal"], replace(SMALL, max_depth=2))
         beyond_the_rows.append(work.shuffled_rows - n_rows)
     assert 0 < beyond_the_rows[1] <= beyond_the_rows[0]
+
+
+def test_a_large_training_set_fits_no_tree_twice(spark, examples_path, monkeypatch):
+    examples = jobs.read_examples(spark, examples_path)
+    rows = examples.where("user_id >= 500"), examples.where("user_id < 500"), ["signal"]
+    boosting = Boosting(n_trees=4, max_depth=1, loss="squared")
+    _, refitted = training.train_baseline(*rows, boosting, patience=1)
+
+    fitted, estimator = [], Boosting.estimator
+    monkeypatch.setattr(Boosting, "estimator", lambda b: fitted.append(b.n_trees) or estimator(b))
+    monkeypatch.setattr("lapsewise.models.boosting.MAX_SHORT_FIT_ROWS", 2000)
+    _, curve = training.train_baseline(*rows, boosting, patience=1)
+    assert fitted == [4] and curve == refitted
