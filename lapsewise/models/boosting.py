@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.errors import TrainingError
+from lapsewise.models.block_boosting import BlockBoosting
 from lapsewise.models.preparation import Preparation
 from lapsewise.operators.splits import SEED, ClassCounts
 from lapsewise.sources.scratch import checkpoint
@@ -29,6 +30,10 @@ MAX_ROWS_PER_TASK = 1_000_000
 # Tasks are added by the dozen, which most counts of executors and cores share evenly.
 TASK_STEP = 12
 
+# Boosting in blocks costs less per row than MLlib's own fit, but more per tree level and per node.
+MIN_BLOCK_FIT_ROWS = 750_000
+MAX_BLOCK_FIT_DEPTH = 8
+
 # With more training rows than this, the loss seldom levels off within a short first fit.
 MAX_SHORT_FIT_ROWS = 1_000_000
 
@@ -83,7 +88,11 @@ class LossCurve:
 
 
 def fit_trees(train: DataFrame, preparation: Preparation, boosting: Boosting) -> Trees:
-    return boosting.estimator().fit(_training_rows(train, preparation, boosting))
+    rows = _training_rows(train, preparation, boosting)
+    if not _suits_blocks(rows, boosting):
+        return boosting.estimator().fit(rows)
+    fit = BlockBoosting(boosting.estimator(), rows)
+    return fit.model(list(fit.grow()))
 
 
 def fit_trees_with_early_stopping(
@@ -133,6 +142,11 @@ def _best_size(losses: Sequence[float]) -> int:
     return losses.index(min(losses)) + 1
 
 
+def _suits_blocks(rows: DataFrame, boosting: Boosting) -> bool:
+    is_plain = 0 < boosting.max_depth <= MAX_BLOCK_FIT_DEPTH and not boosting.balance_classes
+    return is_plain and rows.count() >= MIN_BLOCK_FIT_ROWS
+
+
 def _training_rows(train: DataFrame, preparation: Preparation, boosting: Boosting) -> DataFrame:
     """Label and vector in a layout that follows from their values alone.
 
