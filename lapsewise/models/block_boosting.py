@@ -101,6 +101,12 @@ class BlockBoosting:
         finally:
             blocks.unpersist()
 
+    def losses(self, trees: Sequence[np.ndarray], blocks: RDD) -> list[float]:
+        """The mean loss of the blocks' rows after each of the trees."""
+        n_rows = blocks.map(lambda block: len(block[1])).sum()
+        sums = blocks.map(partial(histograms.summed_losses, trees, self._weights(), self.loss))
+        return (sums.sum() / n_rows).tolist()
+
     def model(self, trees: Sequence[np.ndarray]) -> GBTClassificationModel | GBTRegressionModel:
         """The trees as an MLlib model, which can be had only by loading it from its saved form."""
         spark = self.rows.sparkSession

@@ -3,7 +3,9 @@
 import logging
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
+from itertools import islice
 from typing import Literal
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -88,11 +90,7 @@ class LossCurve:
 
 
 def fit_trees(train: DataFrame, preparation: Preparation, boosting: Boosting) -> Trees:
-    rows = _training_rows(train, preparation, boosting)
-    if not _suits_blocks(rows, boosting):
-        return boosting.estimator().fit(rows)
-    fit = BlockBoosting(boosting.estimator(), rows)
-    return fit.model(list(fit.grow()))
+    return _fit_all_trees(_training_rows(train, preparation, boosting), boosting)
 
 
 def fit_trees_with_early_stopping(
@@ -102,7 +100,8 @@ def fit_trees_with_early_stopping(
 
     MLlib can neither wait out a plateau nor continue a fit. So it first fits twice the patience.
     Only if the loss is still falling then does a full fit follow, whose first trees are the same.
-    A large training set goes straight to the full fit, with the same result.
+    A large training set is boosted in blocks, which ends right at the stopping point, or else goes
+    straight to the full fit. The result is the same.
     """
     rows = _training_rows(train, preparation, boosting)
 
@@ -113,10 +112,12 @@ def fit_trees_with_early_stopping(
 
     if valid.isEmpty():
         logger.warning("there are no validation rows, so boosting cannot stop early")
-        trees = boosting.estimator().fit(rows)
+        trees = _fit_all_trees(rows, boosting)
         return trees, LossCurve(tuple(losses(trees, rows)), ())
 
     valid_rows = _training_rows(valid, preparation, boosting)
+    if _suits_blocks(rows, boosting):
+        return _stop_early_in_blocks(rows, valid_rows, boosting, patience)
     first_budget = 2 * patience if rows.count() <= MAX_SHORT_FIT_ROWS else boosting.n_trees
     for budget in sorted({min(first_budget, boosting.n_trees), boosting.n_trees}):
         trees = replace(boosting, n_trees=budget).estimator().fit(rows)
@@ -142,6 +143,29 @@ def _best_size(losses: Sequence[float]) -> int:
     return losses.index(min(losses)) + 1
 
 
+def _fit_all_trees(rows: DataFrame, boosting: Boosting) -> Trees:
+    if not _suits_blocks(rows, boosting):
+        return boosting.estimator().fit(rows)
+    fit = BlockBoosting(boosting.estimator(), rows)
+    return fit.model(list(fit.grow()))
+
+
+def _stop_early_in_blocks(
+    rows: DataFrame, valid_rows: DataFrame, boosting: Boosting, patience: int
+) -> tuple[Trees, LossCurve]:
+    """Grow as many trees as the patience still allows, look at their losses, and so on."""
+    fit = BlockBoosting(boosting.estimator(), rows)
+    trees, best_size, stop = [], 1, None
+    with closing(fit.grow()) as growing, fit.blocks_of(valid_rows) as valid_blocks:
+        while not stop and len(trees) < boosting.n_trees:
+            trees += islice(growing, max(best_size + patience - len(trees), 1))
+            valid_losses = fit.losses(trees, valid_blocks)
+            best_size, stop = _best_size(valid_losses), stopping_point(valid_losses, patience)
+    with fit.blocks_of(rows) as blocks:
+        curve = LossCurve(tuple(fit.losses(trees, blocks)), tuple(valid_losses))
+    return fit.model(trees[:best_size]), curve
+
+
 def _suits_blocks(rows: DataFrame, boosting: Boosting) -> bool:
     is_plain = 0 < boosting.max_depth <= MAX_BLOCK_FIT_DEPTH and not boosting.balance_classes
     return is_plain and rows.count() >= MIN_BLOCK_FIT_ROWS

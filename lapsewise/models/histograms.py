@@ -63,6 +63,20 @@ def targets(loss: str | None, labels: np.ndarray, scores: np.ndarray) -> np.ndar
     return 2.0 * (labels - scores) if loss == "squared" else labels
 
 
+def summed_losses(
+    trees: Sequence[np.ndarray], weights: Sequence[float], loss: str, block: Block
+) -> np.ndarray:
+    """The sum of the rows' losses after each tree."""
+    sums = []
+    for tree, weight in zip(trees, weights):
+        _, labels, scores = block = add_tree(tree, weight, block)
+        if loss == "logistic":
+            sums.append(2.0 * np.logaddexp(0.0, -2.0 * labels * scores).sum())
+        else:
+            sums.append(np.square(labels - scores).sum())
+    return np.array(sums)
+
+
 def level_histograms(
     tree: np.ndarray, n_open: int, n_bins: Sequence[int], loss: str | None, blocks: Iterable[Block]
 ) -> list[np.ndarray]:

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from lapsewise.models import training
+from lapsewise.models.block_boosting import BlockBoosting
 from lapsewise.models.boosting import Boosting
 from lapsewise.models.churn_model import ChurnModel, feature_importance
 from tests.metering import metered
@@ -61,3 +62,22 @@ def test_a_large_fit_shuffles_one_record_per_task_feature_and_level(spark, tmp_p
         training.train_classifier(planted(spark, n_rows), FEATURES, boosting)
     # Counting the rows and finding the bin edges shuffle up to 150 records.
     assert 0 < work.shuffled_rows - n_rows <= 150 + 2 * 5 * len(FEATURES)
+
+
+@pytest.mark.parametrize(("loss", "n_trees"), [("squared", 30), ("logistic", 3)])
+def test_blocks_grow_no_tree_beyond_the_stopping_point(spark, monkeypatch, loss, n_trees):
+    examples = planted(spark, 3000)
+    rows = examples.where("user_id >= 600"), examples.where("user_id < 600"), FEATURES
+    boosting = replace(SMALL, n_trees=n_trees, learning_rate=0.9, loss=loss)
+    plain, expected = training.train_baseline(*rows, boosting, patience=3)
+
+    use_blocks(monkeypatch)
+    grown, grow = [], BlockBoosting.grow
+    monkeypatch.setattr(BlockBoosting, "grow", lambda b: (grown.append(t) or t for t in grow(b)))
+    cached = set(spark._jsc.getPersistentRDDs())
+    model, curve = training.train_baseline(*rows, boosting, patience=3)
+    assert len(grown) == len(expected.valid) < 30
+    assert curve.train == pytest.approx(expected.train, abs=1e-12)
+    assert curve.valid == pytest.approx(expected.valid, abs=1e-12)
+    assert scores(model, examples) == pytest.approx(scores(plain, examples), abs=1e-10)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
