@@ -11,7 +11,7 @@ import pickle
 import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -143,11 +143,13 @@ class BlockBoosting:
 
     def _grow_tree(self, blocks: RDD, loss: str | None) -> np.ndarray:
         tree, n_open = np.array([histograms.leaf(1j)], histograms.NODE), 1
-        for _ in range(self.estimator.getMaxDepth()):
+        levels = []
+        for depth in range(self.estimator.getMaxDepth()):
             children = []
-            cuts_by_node = zip(*self._best_cuts(blocks, tree, n_open, loss))
+            levels.append(self._level_sums(blocks, tree.copy(), n_open, depth, loss))
+            cuts_by_node = zip(*self._best_cuts(levels, tree))
             for number, cuts in enumerate(cuts_by_node, start=len(tree) - n_open):
-                feature = np.argmax([gain for gain, *_ in cuts])
+                feature = histograms.first_best(np.array([gain for gain, *_ in cuts]))
                 gain, cut, left, right = cuts[feature]
                 tree[number] = node = histograms.leaf(left + right)
                 # Rows with equal targets show a gain too, made of rounding errors.
@@ -159,21 +161,36 @@ class BlockBoosting:
             tree, n_open = np.append(tree, np.array(children, histograms.NODE)), len(children)
         return tree
 
-    def _best_cuts(self, blocks: RDD, tree: np.ndarray, n_open: int, loss: str | None) -> list:
-        """Per feature, its best cut in each node of the tree's last level."""
+    def _level_sums(
+        self, blocks: RDD, tree: np.ndarray, n_open: int, depth: int, loss: str | None
+    ) -> RDD:
+        """Each task's histograms of the tree's last level, partitioned by feature."""
         n_bins = [len(cuts) + 1 for cuts in self.edges]
-        min_leaf_rows = self.estimator.getMinInstancesPerNode()
+        sums_of = partial(histograms.level_histograms, tree, n_open, n_bins, loss)
 
         def summed(task: int, own: Iterator[histograms.Block]) -> list[tuple]:
-            sums = histograms.level_histograms(tree, n_open, n_bins, loss, own)
-            return [(feature, (task, histogram)) for feature, histogram in enumerate(sums)]
+            return [(feature, (depth, task, sums)) for feature, sums in enumerate(sums_of(own))]
+
+        n_tasks = math.ceil(len(n_bins) / FEATURES_PER_TASK)
+        return blocks.mapPartitionsWithIndex(summed).partitionBy(n_tasks)
+
+    def _best_cuts(self, levels: Sequence[RDD], tree: np.ndarray) -> list:
+        """Per feature, its best cut in each node of the tree's last level.
+
+        The levels are partitioned alike, so the earlier ones are read from their shuffle files.
+        """
+        min_leaf_rows, n_levels = self.estimator.getMinInstancesPerNode(), len(levels)
+        # Naming the module inside a task would pickle all of it for every job.
+        best_cuts, last_level = histograms.best_cuts, histograms.last_level
 
         def best(parts: Iterator[tuple]) -> list[tuple]:
+            sums = [0] * n_levels
             # Added in the order of the tasks, so that every run rounds alike.
-            return histograms.best_cuts(sum(part for _, part in sorted(parts)), min_leaf_rows)
+            for depth, _, histogram in sorted(parts):
+                sums[depth] += histogram
+            return best_cuts(last_level(tree, sums), min_leaf_rows)
 
-        n_tasks = math.ceil(len(n_bins) / FEATURES_PER_TASK)
-        cuts = blocks.mapPartitionsWithIndex(summed).groupByKey(n_tasks).mapValues(best)
+        cuts = reduce(RDD.union, levels).groupByKey(levels[0].getNumPartitions()).mapValues(best)
         return [by_node for _, by_node in sorted(cuts.collect())]
 
     def _saved_nodes(self, tree: np.ndarray) -> Iterator[tuple]:

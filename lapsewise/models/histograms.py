@@ -7,6 +7,7 @@ a complex number, the sum of its rows' targets and their count, so that one pass
 
 import sys
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark import cloudpickle
@@ -16,6 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# Gains that differ by less than this share are equal, but for the order in which rows were added.
+GAIN_TOLERANCE = 1e-9
+
 NODE = np.dtype(
     [
         ("left", "i4"),
@@ -77,20 +81,67 @@ def summed_losses(
     return np.array(sums)
 
 
+def smaller_siblings(tree: np.ndarray, lefts: np.ndarray) -> np.ndarray:
+    """Of each left child and its sibling, the one with fewer rows."""
+    return lefts + (tree["n_rows"][lefts + 1] < tree["n_rows"][lefts])
+
+
+def root_histograms(
+    n_bins: Sequence[int], loss: str | None, blocks: Iterable[Block]
+) -> list[np.ndarray]:
+    """Per feature, a histogram with one line for all rows."""
+    cells = [np.zeros((1, size), complex) for size in n_bins]
+    for bins, labels, scores in blocks:
+        amounts = targets(loss, labels, scores) + 1j
+        for histogram, column in zip(cells, bins):
+            np.add.at(histogram[0], column.astype(np.intp), amounts)
+    return cells
+
+
 def level_histograms(
     tree: np.ndarray, n_open: int, n_bins: Sequence[int], loss: str | None, blocks: Iterable[Block]
 ) -> list[np.ndarray]:
-    """Per feature, a histogram with a line for each of the tree's last ``n_open`` nodes."""
-    width = max(n_bins)
-    cells = np.zeros((len(n_bins), n_open + 1, width), complex)
-    # Rows in the leaves of earlier levels go to a spare first line.
-    line_starts = np.maximum(np.arange(len(tree)) - (len(tree) - n_open - 1), 0) * width
+    """Per feature, a histogram of the tree's last ``n_open`` nodes, a line per smaller sibling.
+
+    Below the root that leaves out at least half of the rows. ``last_level`` makes up for them.
+    """
+    if len(tree) == 1:
+        return root_histograms(n_bins, loss, blocks)
+    summed = smaller_siblings(tree, np.arange(len(tree) - n_open, len(tree), 2))
+    is_summed, width = np.isin(np.arange(len(tree)), summed), max(n_bins)
+    line_starts = (is_summed.cumsum() - 1) * width
+    cells = np.zeros((len(n_bins), len(summed), width), complex)
     for bins, labels, scores in blocks:
-        starts = line_starts.take(reached_nodes(tree, bins))
-        amounts = targets(loss, labels, scores) + 1j
+        nodes = reached_nodes(tree, bins)
+        rows = np.flatnonzero(reduce(np.logical_or, (nodes == node for node in summed.tolist())))
+        starts = line_starts.take(nodes.take(rows))
+        amounts = targets(loss, labels.take(rows), scores.take(rows)) + 1j
         for histogram, column in zip(cells, bins):
-            np.add.at(histogram.reshape(-1), starts + column, amounts)
-    return [histogram[1:, :size] for histogram, size in zip(cells, n_bins)]
+            np.add.at(histogram.reshape(-1), starts + column.take(rows), amounts)
+    return [histogram[:, :size] for histogram, size in zip(cells, n_bins)]
+
+
+def last_level(tree: np.ndarray, levels: Sequence[np.ndarray]) -> np.ndarray:
+    """A line for every node of the last level, from one feature's ``level_histograms`` so far.
+
+    The larger of two siblings holds what their parent holds beyond the smaller.
+    """
+    whole, first = levels[0], 0
+    for smaller in levels[1:]:
+        lefts = tree["left"][first : first + len(whole)]
+        larger = whole[lefts >= 0] - smaller
+        # A rounding error in an empty bin would favour one of the cuts that part the rows alike.
+        larger[larger.imag == 0] = 0
+        first += len(whole)
+        lines = smaller_siblings(tree, lefts[lefts >= 0]) - first
+        whole = np.empty((2 * len(smaller), smaller.shape[1]), complex)
+        whole[lines], whole[lines ^ 1] = smaller, larger
+    return whole
+
+
+def first_best(gains: np.ndarray) -> np.ndarray:
+    """Per line, the first place with the greatest gain, rounding errors aside."""
+    return (gains >= gains.max(axis=-1, keepdims=True) * (1 - GAIN_TOLERANCE)).argmax(axis=-1)
 
 
 def best_cuts(histogram: np.ndarray, min_leaf_rows: int) -> list[tuple]:
@@ -102,6 +153,6 @@ def best_cuts(histogram: np.ndarray, min_leaf_rows: int) -> list[tuple]:
         gap = left.real / left.imag - right.real / right.imag
         gains = left.imag * right.imag * (gap / whole.imag) ** 2
     gains[np.minimum(left.imag, right.imag) < min_leaf_rows] = 0.0
-    cuts = gains.argmax(axis=1)
+    cuts = first_best(gains)
     best = np.arange(len(cuts)), cuts
     return list(zip(gains[best].tolist(), cuts.tolist(), left[best].tolist(), right[best].tolist()))

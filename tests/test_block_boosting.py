@@ -2,9 +2,10 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from lapsewise.models import training
+from lapsewise.models import histograms, training
 from lapsewise.models.block_boosting import BlockBoosting
 from lapsewise.models.boosting import Boosting
 from lapsewise.models.churn_model import ChurnModel, feature_importance
@@ -81,3 +82,30 @@ def test_blocks_grow_no_tree_beyond_the_stopping_point(spark, monkeypatch, loss,
     assert curve.valid == pytest.approx(expected.valid, abs=1e-12)
     assert scores(model, examples) == pytest.approx(scores(plain, examples), abs=1e-10)
     assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
+def test_summing_the_smaller_siblings_gives_every_nodes_histogram():
+    random = np.random.default_rng(0)
+    bins, labels = random.integers(0, 10, (2, 1000), np.uint8), random.normal(size=1000)
+    blocks, n_bins = [(bins, labels, np.zeros(1000))], [10, 10]
+    tree, members = np.array([histograms.leaf(1000j)], histograms.NODE), [np.ones(1000, bool)]
+    levels = [histograms.level_histograms(tree, 1, n_bins, None, blocks)[0]]
+    for splits in ([(0, 0, 6)], [(1, 1, 1), (2, 1, 7)], [(4, 0, 0), (5, 0, 8)]):
+        for node, feature, cut in splits:
+            tree[node] = len(tree), feature, cut, 1.0, 0.0, members[node].sum()
+            sides = [members[node] & (bins[feature] <= cut), members[node] & (bins[feature] > cut)]
+            children = [histograms.leaf(side.sum() * 1j) for side in sides]
+            tree, members = np.append(tree, np.array(children, histograms.NODE)), members + sides
+        n_open = 2 * len(splits)
+        levels.append(histograms.level_histograms(tree, n_open, n_bins, None, blocks)[0])
+        assert levels[-1].imag.sum() <= 500
+        for line, own in zip(histograms.last_level(tree, levels), members[-n_open:], strict=True):
+            assert line.imag.tolist() == np.bincount(bins[0, own], minlength=10).tolist()
+            assert line.real == pytest.approx(np.bincount(bins[0, own], labels[own], 10), abs=1e-12)
+            assert not line[line.imag == 0].any()
+
+
+def test_rounding_does_not_choose_between_cuts_of_equal_gain():
+    for last in (0.3, 0.1 + 0.2, 0.3 + 1e-14):
+        [(_, cut, *_)] = histograms.best_cuts(np.array([[0.3 + 2j, 2j, last + 2j]]), 1)
+        assert cut == 0
