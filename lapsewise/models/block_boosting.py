@@ -9,7 +9,7 @@ import json
 import math
 import pickle
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import batched
@@ -101,11 +101,31 @@ class BlockBoosting:
         finally:
             blocks.unpersist()
 
-    def losses(self, trees: Sequence[np.ndarray], blocks: RDD) -> list[float]:
-        """The mean loss of the blocks' rows after each of the trees."""
-        n_rows = blocks.map(lambda block: len(block[1])).sum()
-        sums = blocks.map(partial(histograms.summed_losses, trees, self._weights(), self.loss))
-        return (sums.sum() / n_rows).tolist()
+    @contextmanager
+    def losses_on(self, rows: DataFrame) -> Iterator[Callable[[Sequence[np.ndarray]], list[float]]]:
+        """A function that gives the rows' mean loss after each tree of a list that only grows.
+
+        The rows keep their scores from call to call, so each tree is applied to them once.
+        """
+        n_rows, means, kept = rows.count(), [], []
+
+        def losses(trees: Sequence[np.ndarray]) -> list[float]:
+            new, weights = trees[len(means) :], self._weights()[len(means) :]
+            earlier = kept[-1].keys() if kept else blocks
+            scored = earlier.map(partial(histograms.add_trees, new, weights, self.loss))
+            kept.append(scored.persist(_STORAGE))
+            if len(kept) % TREES_PER_CHECKPOINT == 0:
+                scored.checkpoint()
+            means.extend((scored.values().sum() / n_rows).tolist())
+            (kept[-2] if len(kept) > 1 else blocks).unpersist()
+            return list(means)
+
+        with self.blocks_of(rows) as blocks:
+            try:
+                yield losses
+            finally:
+                for scored in kept[-2:]:
+                    scored.unpersist()
 
     def model(self, trees: Sequence[np.ndarray]) -> GBTClassificationModel | GBTRegressionModel:
         """The trees as an MLlib model, which can be had only by loading it from its saved form."""

@@ -156,13 +156,13 @@ def _stop_early_in_blocks(
     """Grow as many trees as the patience still allows, look at their losses, and so on."""
     fit = BlockBoosting(boosting.estimator(), rows)
     trees, best_size, stop = [], 1, None
-    with closing(fit.grow()) as growing, fit.blocks_of(valid_rows) as valid_blocks:
+    with closing(fit.grow()) as growing, fit.losses_on(valid_rows) as losses:
         while not stop and len(trees) < boosting.n_trees:
             trees += islice(growing, max(best_size + patience - len(trees), 1))
-            valid_losses = fit.losses(trees, valid_blocks)
+            valid_losses = losses(trees)
             best_size, stop = _best_size(valid_losses), stopping_point(valid_losses, patience)
-    with fit.blocks_of(rows) as blocks:
-        curve = LossCurve(tuple(fit.losses(trees, blocks)), tuple(valid_losses))
+    with fit.losses_on(rows) as losses:
+        curve = LossCurve(tuple(losses(trees)), tuple(valid_losses))
     return fit.model(trees[:best_size]), curve
 
 

@@ -67,10 +67,10 @@ def targets(loss: str | None, labels: np.ndarray, scores: np.ndarray) -> np.ndar
     return 2.0 * (labels - scores) if loss == "squared" else labels
 
 
-def summed_losses(
+def add_trees(
     trees: Sequence[np.ndarray], weights: Sequence[float], loss: str, block: Block
-) -> np.ndarray:
-    """The sum of the rows' losses after each tree."""
+) -> tuple[Block, np.ndarray]:
+    """The block with the trees added, and the sum of its rows' losses after each of them."""
     sums = []
     for tree, weight in zip(trees, weights):
         _, labels, scores = block = add_tree(tree, weight, block)
@@ -78,7 +78,7 @@ def summed_losses(
             sums.append(2.0 * np.logaddexp(0.0, -2.0 * labels * scores).sum())
         else:
             sums.append(np.square(labels - scores).sum())
-    return np.array(sums)
+    return block, np.array(sums)
 
 
 def smaller_siblings(tree: np.ndarray, lefts: np.ndarray) -> np.ndarray:

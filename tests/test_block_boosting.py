@@ -109,3 +109,18 @@ def test_rounding_does_not_choose_between_cuts_of_equal_gain():
     for last in (0.3, 0.1 + 0.2, 0.3 + 1e-14):
         [(_, cut, *_)] = histograms.best_cuts(np.array([[0.3 + 2j, 2j, last + 2j]]), 1)
         assert cut == 0
+
+
+def test_early_stopping_applies_each_tree_to_the_validation_rows_once(spark, monkeypatch):
+    examples, n_valid = planted(spark, 3000), 600
+    train, valid = examples.where(f"user_id >= {n_valid}"), examples.where(f"user_id < {n_valid}")
+    n_applied, add_tree = spark.sparkContext.accumulator(0), histograms.add_tree
+
+    def counted(tree, weight, block):
+        n_applied.add(int(len(block[1]) == n_valid))
+        return add_tree(tree, weight, block)
+
+    use_blocks(monkeypatch)
+    monkeypatch.setattr(histograms, "add_tree", counted)
+    _, curve = training.train_baseline(train, valid, FEATURES, SMALL, patience=1)
+    assert n_applied.value == len(curve.valid) == SMALL.n_trees
