@@ -29,6 +29,9 @@ from lapsewise.sources.scratch import scratch_path
 
 # A task costs as much as summing millions of bins, so it gets about this many if there are enough.
 BINS_PER_TASK = 12_000_000
+# Each task shuffles a set of histograms and reports to the driver at every level. So once every
+# core has a task, tasks grow to this size before their number does.
+MAX_BINS_PER_TASK = 200_000_000
 # Finding a row's node and target costs about as much as summing this many of its bins.
 BINS_PER_ROW_VISIT = 8
 FEATURES_PER_TASK = 8
@@ -86,9 +89,9 @@ class BlockBoosting:
                 block = histograms.new_block(values, labels.to_numpy(), edges)
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-        n_parts = rows.rdd.getNumPartitions()
-        bins_per_part = rows.count() * (len(edges) + BINS_PER_ROW_VISIT) / n_parts
-        n_tasks = math.ceil(n_parts / max(BINS_PER_TASK // bins_per_part, 1))
+        n_bins = rows.count() * (len(edges) + BINS_PER_ROW_VISIT)
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = _task_count(rows.rdd.getNumPartitions(), n_bins, n_cores)
         label = F.coalesce(label, F.raise_error("a row has no label"))
         packed = rows.select(
             vector_to_array(self.estimator.getFeaturesCol()).alias("values"),
@@ -221,6 +224,12 @@ class BlockBoosting:
             yield number, value, math.nan, sums, n_rows, gain, left, right, (feature, edge, -1)
 
 
+def _task_count(n_parts: int, n_bins: int, n_cores: int) -> int:
+    """Among how many tasks to share out partitions of equal size that hold ``n_bins`` in all."""
+    fewest, most = (max(size * n_parts // n_bins, 1) for size in (BINS_PER_TASK, MAX_BINS_PER_TASK))
+    return math.ceil(n_parts / min(max(math.ceil(n_parts / n_cores), fewest), most))
+
+
 def _bin_edges(estimator: GBTClassifier | GBTRegressor, rows: DataFrame) -> list[np.ndarray]:
     """The cuts that the estimator would try, through JVM methods that PySpark does not wrap."""
     jvm = rows.sparkSession._jvm

@@ -7,8 +7,10 @@ import pytest
 
 from lapsewise.models import histograms, training
 from lapsewise.models.block_boosting import BlockBoosting
-from lapsewise.models.boosting import Boosting
+from lapsewise.models.boosting import VECTOR, Boosting
 from lapsewise.models.churn_model import ChurnModel, feature_importance
+from lapsewise.models.preparation import Preparation
+from lapsewise.sources.scratch import checkpoint
 from tests.metering import metered
 from tests.tables import rows_of
 
@@ -124,3 +126,19 @@ def test_early_stopping_applies_each_tree_to_the_validation_rows_once(spark, mon
     monkeypatch.setattr(histograms, "add_tree", counted)
     _, curve = training.train_baseline(train, valid, FEATURES, SMALL, patience=1)
     assert n_applied.value == len(curve.valid) == SMALL.n_trees
+
+
+def test_more_partitions_than_cores_shuffle_no_more_histograms(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lapsewise.models.block_boosting.BINS_PER_TASK", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    examples = planted(spark, 3000)
+    rows = Preparation.fit(examples, FEATURES).assemble(examples, VECTOR)
+    shuffled, splits = [], []
+    for n_parts in (2, 8):
+        fit = BlockBoosting(SMALL.estimator(), checkpoint(rows.repartition(n_parts)))
+        with metered(spark, tmp_path / str(n_parts)) as work:
+            splits.append([tree[["left", "feature", "cut"]].tolist() for tree in fit.grow()])
+        # Counting the rows shuffles one record per partition.
+        shuffled.append(work.shuffled_rows - n_parts)
+    assert shuffled[0] == shuffled[1] > 0
+    assert splits[0] == splits[1]
