@@ -5,9 +5,9 @@ array of ``NODE``, level by level, in which a right child follows the left one.
 a complex number, the sum of its rows' targets and their count, so that one pass adds up both.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark import cloudpickle
@@ -19,6 +19,8 @@ Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # Gains that differ by less than this share are equal, but for the order in which rows were added.
 GAIN_TOLERANCE = 1e-9
+# A joint histogram with more cells than this falls out of the processor's cache.
+MAX_JOINT_CELLS = 2**16 - 1
 
 NODE = np.dtype(
     [
@@ -45,19 +47,22 @@ def new_block(values: np.ndarray, labels: np.ndarray, edges: Sequence[np.ndarray
     return np.array(bins, np.min_scalar_type(max(map(len, edges)))), labels, np.zeros(len(labels))
 
 
-def reached_nodes(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """For each row, the number of the childless node in which it ends."""
-    nodes = np.zeros(bins.shape[1], np.min_scalar_type(len(tree)))
-    for number, (left, feature, cut, *_) in enumerate(tree.tolist()):
-        if left >= 0:
-            step = (bins[feature] > cut).view(np.uint8) + nodes.dtype.type(left - number)
-            nodes += (nodes == number).view(np.uint8) * step
-    return nodes
+def leaf_marks(tree: np.ndarray, marks: np.ndarray, bins: np.ndarray, top: int = 0) -> np.ndarray:
+    """For each row, the mark of the childless node in which it would end, starting from ``top``."""
+    left, feature, cut, *_ = tree.item(top)
+    if left < 0:
+        return marks[top]
+    lower, upper = (leaf_marks(tree, marks, bins, child) for child in (left, left + 1))
+    # Choosing by arithmetic is many times faster than ``np.where``.
+    chosen = np.multiply((bins[feature] > cut).view(np.uint8), lower ^ upper, dtype=marks.dtype)
+    chosen ^= lower
+    return chosen
 
 
 def add_tree(tree: np.ndarray, weight: float, block: Block) -> Block:
     bins, labels, scores = block
-    return bins, labels, scores + (tree["value"] * weight).take(reached_nodes(tree, bins))
+    leaves = leaf_marks(tree, np.arange(len(tree), dtype=np.min_scalar_type(len(tree))), bins)
+    return bins, labels, scores + (tree["value"] * weight).take(leaves)
 
 
 def targets(loss: str | None, labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -86,16 +91,24 @@ def smaller_siblings(tree: np.ndarray, lefts: np.ndarray) -> np.ndarray:
     return lefts + (tree["n_rows"][lefts + 1] < tree["n_rows"][lefts])
 
 
-def root_histograms(
-    n_bins: Sequence[int], loss: str | None, blocks: Iterable[Block]
-) -> list[np.ndarray]:
-    """Per feature, a histogram with one line for all rows."""
-    cells = [np.zeros((1, size), complex) for size in n_bins]
-    for bins, labels, scores in blocks:
-        amounts = targets(loss, labels, scores) + 1j
-        for histogram, column in zip(cells, bins):
-            np.add.at(histogram[0], column.astype(np.intp), amounts)
-    return cells
+def feature_groups(n_bins: Sequence[int], max_cells: int) -> list[list[int]]:
+    """The features in groups whose bins combine in at most ``max_cells`` ways, or else alone."""
+    waiting, groups = sorted(range(len(n_bins)), key=n_bins.__getitem__), []
+    while waiting:
+        group = [waiting.pop()]
+        while waiting and math.prod(n_bins[at] for at in (*group, waiting[0])) <= max_cells:
+            group.append(waiting.pop(0))
+        groups.append(group)
+    return groups
+
+
+def joint_bins(bins: np.ndarray, group: Sequence[int], n_bins: Sequence[int]) -> np.ndarray:
+    """For each row, the number of its combination of bins in a group of features."""
+    joint = bins[group[0]].astype(np.min_scalar_type(math.prod(n_bins[at] for at in group)))
+    for feature in group[1:]:
+        joint *= n_bins[feature]
+        joint += bins[feature]
+    return joint
 
 
 def level_histograms(
@@ -104,21 +117,35 @@ def level_histograms(
     """Per feature, a histogram of the tree's last ``n_open`` nodes, a line per smaller sibling.
 
     Below the root that leaves out at least half of the rows. ``last_level`` makes up for them.
+    Rows are added to one joint histogram per group of features, whose margins are the result.
     """
-    if len(tree) == 1:
-        return root_histograms(n_bins, loss, blocks)
-    summed = smaller_siblings(tree, np.arange(len(tree) - n_open, len(tree), 2))
-    is_summed, width = np.isin(np.arange(len(tree)), summed), max(n_bins)
-    line_starts = (is_summed.cumsum() - 1) * width
-    cells = np.zeros((len(n_bins), len(summed), width), complex)
+    is_root = len(tree) == 1
+    summed = [0] if is_root else smaller_siblings(tree, np.arange(len(tree) - n_open, len(tree), 2))
+    n_lines = len(summed)
+    line_of = np.full(len(tree), n_lines, np.min_scalar_type(n_lines))
+    line_of[summed] = np.arange(n_lines)
+    groups = feature_groups(n_bins, MAX_JOINT_CELLS // n_lines)
+    sizes = [math.prod(n_bins[feature] for feature in group) for group in groups]
+    joints = [np.zeros(n_lines * size, complex) for size in sizes]
     for bins, labels, scores in blocks:
-        nodes = reached_nodes(tree, bins)
-        rows = np.flatnonzero(reduce(np.logical_or, (nodes == node for node in summed.tolist())))
-        starts = line_starts.take(nodes.take(rows))
-        amounts = targets(loss, labels.take(rows), scores.take(rows)) + 1j
-        for histogram, column in zip(cells, bins):
-            np.add.at(histogram.reshape(-1), starts + column.take(rows), amounts)
-    return [histogram[:, :size] for histogram, size in zip(cells, n_bins)]
+        if not is_root:
+            lines = leaf_marks(tree, line_of, bins)
+            rows = np.flatnonzero(lines < n_lines)
+            lines = lines.take(rows).astype(np.min_scalar_type(n_lines * max(sizes)))
+            labels, scores = labels.take(rows), scores.take(rows)
+        amounts = np.empty(len(labels), complex)
+        amounts.real, amounts.imag = targets(loss, labels, scores), 1
+        for group, size, joint in zip(groups, sizes, joints):
+            cells = joint_bins(bins, group, n_bins)
+            cells = cells if is_root else lines * size + cells.take(rows)
+            np.add.at(joint, cells.astype(np.intp), amounts)
+
+    margins = {}
+    for group, joint in zip(groups, joints):
+        for feature in group:
+            joint = joint.reshape(n_lines, n_bins[feature], -1)
+            margins[feature], joint = joint.sum(axis=2), joint.sum(axis=1)
+    return [margins[feature] for feature in range(len(n_bins))]
 
 
 def last_level(tree: np.ndarray, levels: Sequence[np.ndarray]) -> np.ndarray:

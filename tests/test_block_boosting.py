@@ -1,6 +1,7 @@
 """Boosting in blocks must give the models of MLlib's own fit, for less work."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from tests.tables import rows_of
 
 FEATURES = ["signal", "visits", "rare", "flat"]
 SMALL = Boosting(n_trees=4, max_depth=3, min_leaf_rows=40)
+ROOT = np.array([histograms.leaf(1j)], histograms.NODE)
 
 
 def planted(spark, n_rows: int):
@@ -142,3 +144,28 @@ def test_more_partitions_than_cores_shuffle_no_more_histograms(spark, tmp_path,
         shuffled.append(work.shuffled_rows - n_parts)
     assert shuffled[0] == shuffled[1] > 0
     assert splits[0] == splits[1]
+
+
+@pytest.mark.parametrize(
+    ("n_bins", "n_passes"), [([255, 2, 255, 6, 1, 20], 2), ([16, 16], 1), ([400, 3, 400, 2], 2)]
+)
+def test_features_share_their_passes_over_the_rows(monkeypatch, n_bins, n_passes):
+    random = np.random.default_rng(0)
+    values, labels = random.integers(0, n_bins, (5000, len(n_bins))), random.normal(size=5000)
+    block = histograms.new_block(values, labels, [np.arange(size - 1) for size in n_bins])
+    monkeypatch.setattr(np, "add", Mock(wraps=np.add))
+    sums = histograms.level_histograms(ROOT, 1, n_bins, None, [block])
+    assert np.add.at.call_count == n_passes
+    for [line], column, size in zip(sums, values.T, n_bins, strict=True):
+        assert line.imag.tolist() == np.bincount(column, minlength=size).tolist()
+        assert line.real == pytest.approx(np.bincount(column, labels, size), abs=1e-11)
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8])
+def test_every_row_gets_the_value_of_its_leaf(depth):
+    n_inner = 2**depth - 1
+    inner = [(2 * n + 1, (n + 1).bit_length() - 1, 0, 1.0, 0.0, 1) for n in range(n_inner)]
+    tree = np.array(inner + [histograms.leaf(n + 1j) for n in range(2**depth)], histograms.NODE)
+    numbers = np.arange(256)
+    block = np.unpackbits(numbers.astype(np.uint8)[None], axis=0), numbers, np.zeros(256)
+    assert histograms.add_tree(tree, 1.0, block)[2].tolist() == (numbers >> (8 - depth)).tolist()
