@@ -36,6 +36,7 @@ MAX_BINS_PER_TASK = 200_000_000
 BINS_PER_ROW_VISIT = 8
 FEATURES_PER_TASK = 8
 BATCHES_PER_BLOCK = 8
+BLOCKS_PER_MERGE = 32
 TREES_PER_CHECKPOINT = 20
 
 _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
@@ -60,7 +61,7 @@ class BlockBoosting:
 
     def grow(self) -> Iterator[np.ndarray]:
         """The trees, one after another. Close the iterator to stop before the last."""
-        with self.blocks_of(self.rows) as blocks:
+        with self.blocks_of(self.rows, merge=True) as blocks:
             tree = self._grow_tree(blocks, loss=None)
             yield tree
             earlier = blocks
@@ -78,8 +79,11 @@ class BlockBoosting:
                 blocks.unpersist()
 
     @contextmanager
-    def blocks_of(self, rows: DataFrame) -> Iterator[RDD]:
-        """Rows binned by the training rows' edges, and kept for the length of a ``with`` block."""
+    def blocks_of(self, rows: DataFrame, merge: bool = False) -> Iterator[RDD]:
+        """Rows binned by the training rows' edges, and kept for the length of a ``with`` block.
+
+        With ``merge``, a task weights equal rows instead of keeping them all.
+        """
         edges, label = self.edges, F.col("label").cast("double")
 
         def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,6 +93,10 @@ class BlockBoosting:
                 block = histograms.new_block(values, labels.to_numpy(), edges)
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
+        def merged(own: Iterator[histograms.Block]) -> Iterator[histograms.Block]:
+            for group in batched(own, BLOCKS_PER_MERGE):
+                yield from histograms.merge_equal_rows(group)
+
         n_bins = rows.count() * (len(edges) + BINS_PER_ROW_VISIT)
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = _task_count(rows.rdd.getNumPartitions(), n_bins, n_cores)
@@ -98,6 +106,7 @@ class BlockBoosting:
             (2 * label - 1 if self.loss == "logistic" else label).alias("label"),
         ).mapInArrow(binned, "block binary")
         blocks = packed.coalesce(n_tasks).rdd.map(lambda row: pickle.loads(row.block))
+        blocks = blocks.mapPartitions(merged) if merge else blocks
         blocks.persist(_STORAGE).checkpoint()
         try:
             yield blocks

@@ -3,6 +3,7 @@
 A block is the rows' bins (one line per feature), their labels and their scores so far. A tree is an
 array of ``NODE``, level by level, in which a right child follows the left one. A histogram cell is
 a complex number, the sum of its rows' targets and their count, so that one pass adds up both.
+A block of merged rows has a fourth array, which says how many rows each of them stands for.
 """
 
 import math
@@ -15,12 +16,14 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need not have the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+Block = tuple[np.ndarray, ...]
 
 # Gains that differ by less than this share are equal, but for the order in which rows were added.
 GAIN_TOLERANCE = 1e-9
 # A joint histogram with more cells than this falls out of the processor's cache.
 MAX_JOINT_CELLS = 2**16 - 1
+# Weighting merged rows pays only if at most this share of the rows is left.
+MAX_MERGED_SHARE = 0.9
 
 NODE = np.dtype(
     [
@@ -47,6 +50,23 @@ def new_block(values: np.ndarray, labels: np.ndarray, edges: Sequence[np.ndarray
     return np.array(bins, np.min_scalar_type(max(map(len, edges)))), labels, np.zeros(len(labels))
 
 
+def merge_equal_rows(blocks: Sequence[Block]) -> Sequence[Block]:
+    """Unscored blocks with one row for all that share bins and label, as no tree can part them."""
+    bins, labels = (np.hstack([block[part] for block in blocks]) for part in (0, 1))
+    order = np.lexsort([labels, *bins])
+    bins, labels = bins.take(order, axis=1), labels.take(order)
+    differs = (bins[:, 1:] != bins[:, :-1]).any(axis=0) | (labels[1:] != labels[:-1])
+    firsts = np.flatnonzero(np.append(True, differs))
+    if len(firsts) > MAX_MERGED_SHARE * len(labels):
+        return blocks
+    copies = np.diff(firsts, append=len(labels))
+    n_blocks, merged = math.ceil(len(blocks) * len(firsts) / len(labels)), []
+    for rows, counts in zip(np.array_split(firsts, n_blocks), np.array_split(copies, n_blocks)):
+        counts = counts.astype(np.min_scalar_type(counts.max()))
+        merged.append((bins.take(rows, axis=1), labels.take(rows), np.zeros(len(rows)), counts))
+    return merged
+
+
 def leaf_marks(tree: np.ndarray, marks: np.ndarray, bins: np.ndarray, top: int = 0) -> np.ndarray:
     """For each row, the mark of the childless node in which it would end, starting from ``top``."""
     left, feature, cut, *_ = tree.item(top)
@@ -60,9 +80,9 @@ def leaf_marks(tree: np.ndarray, marks: np.ndarray, bins: np.ndarray, top: int =
 
 
 def add_tree(tree: np.ndarray, weight: float, block: Block) -> Block:
-    bins, labels, scores = block
+    bins, labels, scores, *copies = block
     leaves = leaf_marks(tree, np.arange(len(tree), dtype=np.min_scalar_type(len(tree))), bins)
-    return bins, labels, scores + (tree["value"] * weight).take(leaves)
+    return bins, labels, scores + (tree["value"] * weight).take(leaves), *copies
 
 
 def targets(loss: str | None, labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -127,14 +147,14 @@ def level_histograms(
     groups = feature_groups(n_bins, MAX_JOINT_CELLS // n_lines)
     sizes = [math.prod(n_bins[feature] for feature in group) for group in groups]
     joints = [np.zeros(n_lines * size, complex) for size in sizes]
-    for bins, labels, scores in blocks:
+    for bins, labels, scores, *copies in blocks:
         if not is_root:
             lines = leaf_marks(tree, line_of, bins)
             rows = np.flatnonzero(lines < n_lines)
             lines = lines.take(rows).astype(np.min_scalar_type(n_lines * max(sizes)))
-            labels, scores = labels.take(rows), scores.take(rows)
-        amounts = np.empty(len(labels), complex)
-        amounts.real, amounts.imag = targets(loss, labels, scores), 1
+            labels, scores, *copies = (part.take(rows) for part in (labels, scores, *copies))
+        amounts, wanted = np.empty(len(labels), complex), targets(loss, labels, scores)
+        amounts.real, amounts.imag = (wanted * copies[0], copies[0]) if copies else (wanted, 1)
         for group, size, joint in zip(groups, sizes, joints):
             cells = joint_bins(bins, group, n_bins)
             cells = cells if is_root else lines * size + cells.take(rows)

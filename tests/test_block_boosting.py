@@ -169,3 +169,21 @@ def test_every_row_gets_the_value_of_its_leaf(depth):
     numbers = np.arange(256)
     block = np.unpackbits(numbers.astype(np.uint8)[None], axis=0), numbers, np.zeros(256)
     assert histograms.add_tree(tree, 1.0, block)[2].tolist() == (numbers >> (8 - depth)).tolist()
+
+
+def test_rows_with_equal_bins_and_label_are_summed_as_one(spark, monkeypatch):
+    examples, features = planted(spark, 6000), ["visits", "flat"]
+    boosting = replace(SMALL, min_leaf_rows=700)
+    plain = training.train_classifier(examples, features, boosting)
+    n_summed, targets = spark.sparkContext.accumulator(0), histograms.targets
+
+    def counted(loss, labels, scores):
+        n_summed.add(len(labels))
+        return targets(loss, labels, scores)
+
+    use_blocks(monkeypatch)
+    monkeypatch.setattr(histograms, "targets", counted)
+    model = training.train_classifier(examples, features, boosting)
+    n_distinct = examples.select(*features, "label").distinct().count()
+    assert 0 < n_summed.value <= n_distinct * boosting.n_trees * boosting.max_depth
+    assert scores(model, examples) == pytest.approx(scores(plain, examples), abs=1e-10)
