@@ -28,7 +28,7 @@ from lapsewise.sources import files
 from lapsewise.sources.scratch import scratch_path
 
 # A task costs as much as summing millions of bins, so it gets about this many if there are enough.
-BINS_PER_TASK = 12_000_000
+BINS_PER_TASK = 3_000_000
 # Each task shuffles a set of histograms and reports to the driver at every level. So once every
 # core has a task, tasks grow to this size before their number does.
 MAX_BINS_PER_TASK = 200_000_000
@@ -199,8 +199,10 @@ class BlockBoosting:
         """Each task's histograms of the tree's last level, partitioned by feature."""
         n_bins = [len(cuts) + 1 for cuts in self.edges]
         sums_of = partial(histograms.level_histograms, tree, n_open, n_bins, loss)
+        freeze_imports = histograms.freeze_imports
 
         def summed(task: int, own: Iterator[histograms.Block]) -> list[tuple]:
+            freeze_imports()
             return [(feature, (depth, task, sums)) for feature, sums in enumerate(sums_of(own))]
 
         n_tasks = math.ceil(len(n_bins) / FEATURES_PER_TASK)

@@ -6,6 +6,7 @@ a complex number, the sum of its rows' targets and their count, so that one pass
 A block of merged rows has a fourth array, which says how many rows each of them stands for.
 """
 
+import gc
 import math
 import sys
 from collections.abc import Iterable, Sequence
@@ -24,6 +25,8 @@ GAIN_TOLERANCE = 1e-9
 MAX_JOINT_CELLS = 2**16 - 1
 # Weighting merged rows pays only if at most this share of the rows is left.
 MAX_MERGED_SHARE = 0.9
+# A worker's imported modules hold several times as many objects, and a task's own are far fewer.
+MAX_COLLECTED_OBJECTS = 10_000
 
 NODE = np.dtype(
     [
@@ -37,6 +40,16 @@ NODE = np.dtype(
 )
 
 
+def freeze_imports() -> None:
+    """Keep a worker's modules out of the garbage collection that follows each of its tasks.
+
+    Walking through them takes as long as a short task does, and a fit runs thousands of those.
+    """
+    if len(gc.get_objects()) > MAX_COLLECTED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def leaf(cell: complex) -> tuple:
     """The childless node of the rows that a cell sums up."""
     return -1, -1, -1, -1.0, cell.real / cell.imag, int(cell.imag)

@@ -1,5 +1,6 @@
 """Boosting in blocks must give the models of MLlib's own fit, for less work."""
 
+import gc
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -187,3 +188,18 @@ def test_rows_with_equal_bins_and_label_are_summed_as_one(spark, monkeypatch):
     n_distinct = examples.select(*features, "label").distinct().count()
     assert 0 < n_summed.value <= n_distinct * boosting.n_trees * boosting.max_depth
     assert scores(model, examples) == pytest.approx(scores(plain, examples), abs=1e-10)
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_every_level(spark, monkeypatch):
+    n_tasks, n_objects = (spark.sparkContext.accumulator(0) for _ in range(2))
+    level_histograms = histograms.level_histograms
+
+    def counted(*arguments):
+        n_tasks.add(1)
+        n_objects.add(len(gc.get_objects()))
+        return level_histograms(*arguments)
+
+    use_blocks(monkeypatch)
+    monkeypatch.setattr(histograms, "level_histograms", counted)
+    training.train_classifier(planted(spark, 3000), FEATURES, replace(SMALL, n_trees=1))
+    assert n_objects.value / n_tasks.value < 15_000
