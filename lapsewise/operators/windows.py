@@ -37,25 +37,26 @@ def summarize_users(
     like ``_7d``: ``num_orders``, ``sum_amount``, ``avg_amount``, ``std_amount``, ``active_days``,
     ``last_order``. Spark computes only the columns that the caller goes on to use.
     """
-    order_time = "IF(is_order AND age >= 0, event_ts, NULL)"
+    ordered, ordered_later = (f"FILTER (WHERE is_order AND age {side} 0)" for side in (">=", "<"))
     measures = [
         "count_if(age >= 0) AS n_events_total",
-        f"min({order_time}) AS first_order_ts",
-        f"max({order_time}) AS last_order_ts",
+        f"min(event_ts) {ordered} AS first_order_ts",
+        f"max(event_ts) {ordered} AS last_order_ts",
         "count_if(age < 0) AS n_events_later",
-        "min(IF(is_order AND age < 0, event_ts, NULL)) AS next_purchase_ts",
-        "max(IF(is_order AND age < 0, order_value, NULL)) AS largest_later_amount",
+        f"min(event_ts) {ordered_later} AS next_purchase_ts",
+        f"max(order_value) {ordered_later} AS largest_later_amount",
     ]
     for days in windows:
-        inside = _in_window(days, inclusive)
-        amount = f"IF({inside}, order_value, NULL)"
+        # Most events lie outside a window. Unlike a null value, a filter skips their updates.
+        inside = f"FILTER (WHERE {_in_window(days, inclusive)})"
+        amount = f"sum(order_value) {inside}"
         measures += [
-            f"count_if({inside}) AS num_orders_{days}d",
-            f"coalesce(sum({amount}), 0) AS sum_amount_{days}d",
-            f"try_divide(sum({amount}), count({amount})) AS avg_amount_{days}d",
-            f"coalesce(stddev_samp({amount}), 0) AS std_amount_{days}d",
-            f"{_count_dates(inside, days)} AS active_days_{days}d",
-            f"max(IF({inside}, event_ts, NULL)) AS last_order_{days}d",
+            f"count(*) {inside} AS num_orders_{days}d",
+            f"coalesce({amount}, 0) AS sum_amount_{days}d",
+            f"try_divide({amount}, count(order_value) {inside}) AS avg_amount_{days}d",
+            f"coalesce(stddev_samp(order_value) {inside}, 0) AS std_amount_{days}d",
+            f"{_count_dates(_in_window(days, inclusive), days)} AS active_days_{days}d",
+            f"max(event_ts) {inside} AS last_order_{days}d",
         ]
     return _with_age(anchored).groupBy(*ANCHOR_KEY).agg(*map(F.expr, measures))
 
@@ -127,5 +128,6 @@ def _count_dates(inside: str, days: int) -> str:
     counts = []
     for start in range(0, days + 1, _WORD_BITS):
         in_word = f"{inside} AND dates_back >= {start} AND dates_back < {start + _WORD_BITS}"
-        counts.append(f"bit_count(bit_or(IF({in_word}, shiftleft(1L, dates_back - {start}), 0)))")
+        word = f"bit_or(shiftleft(1L, dates_back - {start})) FILTER (WHERE {in_word})"
+        counts.append(f"coalesce(bit_count({word}), 0)")
     return f"bigint({' + '.join(counts)})"

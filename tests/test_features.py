@@ -182,3 +182,11 @@ def test_training_set_needs_a_usable_feature(spark, log_path, tmp_path):
 def test_features_at_the_third_event_from_the_end(spark, odd_dir):
     features = user_features(read_events(spark, f"{odd_dir}/activity_log.parquet"), n=3)
     assert_same_table(features, run_sql(strict_features(nth_anchor(3)), odd_dir))
+
+
+def test_events_outside_a_window_skip_its_aggregates(spark):
+    events = table(spark, EVENTS, [(1, day(-1), 0, 5.0), (1, day(-9), 1, 7.0), (1, None, 1, 3.0)])
+    summary = summarize_users(events.withColumn("as_of_ts", F.lit(NOON)), [7])
+    window = summary.select(summary.colRegex("`.*_7d`"))
+    assert tuple(window.first()) == (0, 0.0, None, 0.0, 0, None)
+    assert window._jdf.queryExecution().optimizedPlan().toString().count("FILTER (WHERE") == 6
