@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,11 @@ from lapsewise.models.boosting import Boosting
 from lapsewise.models.churn_model import ChurnModel
 from lapsewise.models.preparation import Preparation, PreparedFeature
 from lapsewise.operators.anchors import ANCHOR_KEY, LAST, PENULTIMATE
+from lapsewise.operators.census import LogCensus
 from lapsewise.operators.events import latest_time
 from lapsewise.operators.feature_view import USER_STATS
 from lapsewise.operators.metrics import roc_auc
+from lapsewise.plans.events import read_events
 from lapsewise.plans.features import build_feature_table
 from lapsewise.plans.models import (
     CALIBRATED_MODEL,
@@ -121,16 +124,16 @@ def score_current_users(
     boosting: Boosting = training.CLASSIFIER_BOOSTING,
 ) -> JobResult:
     """Learn from all penultimate-event rows, then overwrite ``current_scores`` for every user."""
+    census = LogCensus.take(read_events(spark, events_path))
+    features_at = partial(build_feature_table, spark, events_path, output_dir, census=census)
 
     def learn() -> ChurnModel:
-        build_feature_table(spark, events_path, output_dir, PENULTIMATE)
+        features_at(PENULTIMATE)
         examples = build_training_dataset(spark, events_path, output_dir).table
         features = files.read_json(spark, files.join(output_dir, TRAINING_FEATURES))
         return training.train_classifier(examples, features, boosting)
 
-    model, current = in_parallel(
-        spark, learn, lambda: build_feature_table(spark, events_path, output_dir, LAST)
-    )
+    model, current = in_parallel(spark, learn, lambda: features_at(LAST))
     model.save(spark, files.join(output_dir, CLASSIFIER_MODEL))
     scores = model.score(current.table).select(
         *ANCHOR_KEY, "num_orders_90d", F.col("score").alias("churn_probability"), "predicted"

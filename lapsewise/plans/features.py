@@ -43,14 +43,16 @@ def build_feature_table(
     n: int = PENULTIMATE,
     limits: SparsityLimits = STRICT_LIMITS,
     with_sample: bool = False,
+    census: LogCensus | None = None,
 ) -> JobResult:
     """Write the strict feature table at each user's n-th event from the end, and its metadata.
 
     Use ``n=1`` to score users and ``n=2`` to train, which leaves a later event to label from.
     Suspect columns are reported but never dropped. ``with_sample`` also writes ``entity_sample``.
+    Pass the log's ``census`` if you have taken it already.
     """
     events, path = read_events(spark, events_path), files.join(output_dir, feature_table_name(n))
-    census = LogCensus.take(events)
+    census = census or LogCensus.take(events)
     features = user_features(events, n, keep=["n_events_later"], census=census)
     table = write_table(features.drop("n_events_later"), path)
     too_short = features.where(F.col("n_events_total") + F.col("n_events_later") < n)

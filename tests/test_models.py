@@ -365,3 +365,11 @@ def test_a_large_training_set_fits_no_tree_twice(spark, examples_path, monkeypat
     monkeypatch.setattr("lapsewise.models.boosting.MAX_SHORT_FIT_ROWS", 2000)
     _, curve = training.train_baseline(*rows, boosting, patience=1)
     assert fitted == [4] and curve == refitted
+
+
+def test_scoring_current_users_takes_one_census_of_the_log(spark, tmp_path):
+    log = write_shop_log(tmp_path / "shop_log.parquet", n_users=100)
+    with metered(spark, tmp_path / "events") as work:
+        end_to_end.score_current_users(spark, log, tmp_path, replace(SMALL, n_trees=1))
+    # The census, each of the two feature tables, and the labels.
+    assert work.scans_of("shop_log") == 4
