incremental_feature_refresh: scan each load twice, not five times

Symptom: Refreshing features from a log of 4 million events read 25.2 million rows.
Evidence: The join of a load's purchases to their anchors scanned the log for a probe, for ordinary users and for heavy users, and the sorted write's sampling repeated the last scan.
Fix: The load's per-user totals already tell the heavy users, so join_by_key takes those sizes, salts the heavy users and reads the purchases once; the constant purchase flag stays out of the join, and a first load needs no key filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 495 -> 475 s, shuffle 0.48 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.43 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 146 -> 201 MB; at 6 GB of input CPU 1146 -> 1047 s, shuffle 4.97 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 22.94 -> 10.02 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 456 -> 445 s, shuffle 0.45 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 2.41 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 146 -> 201 MB.

@@ -18,13 +18,18 @@ MAX_HEAVY_KEYS = 32_768
 MAX_SALTS = 2048
 
 
-def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def has_heavy_key(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> Column | None:
     """A condition that picks out the table's heavy keys, or None if it has none.
 
     A key is heavy if it has thousands of rows and 1/32,768 of the table, which bounds their number.
     They are estimated from a 1% probe of the key columns. The estimate only decides which of two
     exact routes a key takes, so it never changes a result.
+
+    A table with one row per key and the key's number of rows in ``size`` needs no probe.
     """
+    if size:
+        large = rows.where(F.col(size) >= round(MIN_PROBE_HITS / PROBE_FRACTION))
+        return heavy_by_hits(large.select(*keys, (F.col(size) * PROBE_FRACTION).alias(HITS)), keys)
     hits = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys)
     return heavy_by_hits(hits.agg(F.count("*").alias(HITS)), keys)
 
@@ -55,13 +60,20 @@ def join_by_key(
     how: str = "inner",
     is_costly: bool = False,
     max_broadcast: int = MAX_BROADCAST_ROWS,
+    size: str | None = None,
 ) -> DataFrame:
     """Inner or left join of a skewed table to a lookup that has few rows per key.
 
     Rows of heavy keys stay where they were read and meet their lookup rows by broadcast; only the
     evenly spread rest is shuffled. If those lookup rows number over ``max_broadcast``, heavy keys
     are salted instead. The lookup is read twice, so one that ``is_costly`` is written down first.
+
+    That takes three scans of ``rows``. One is enough if the lookup's column ``size`` bounds each
+    key's rows: it tells the heavy keys, and they are salted.
     """
+    if size:
+        is_heavy = has_heavy_key(lookup, keys, size)
+        return salted_join(rows, lookup, keys, is_heavy, F.struct(*rows.columns), how)
     is_heavy = has_heavy_key(rows, keys)
     if is_heavy is None:
         return rows.join(lookup, list(keys), how)

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.times import add_days
 from lapsewise.operators.anchors import ANCHOR_KEY
-from lapsewise.operators.events import drop_invalid_timestamps, is_purchase, purchases
+from lapsewise.operators.events import (
+    EVENT_COLUMNS,
+    drop_invalid_timestamps,
+    is_purchase,
+    purchases,
+)
 from lapsewise.operators.joins import join_by_key
 from lapsewise.operators.windows import WINDOWS, attach_aggregates, summarize_users, window_columns
 from lapsewise.sources import files
@@ -13,6 +18,7 @@ from lapsewise.sources.scratch import key_filter, materialize
 from lapsewise.sources.versioned import Load, VersionedTable
 
 _MEASURES = ("num_orders", "sum_amount", "avg_amount", "std_amount", "active_days")
+_ANCHORED_COLUMNS = (*EVENT_COLUMNS, "as_of_ts")
 
 
 class IncrementalFeatures:
@@ -20,6 +26,7 @@ class IncrementalFeatures:
 
     A load touches only its own users, however late its events are. Besides the features, the folder
     keeps the purchases that may still fall into a window; earlier loads are never read again.
+    A load's events are scanned twice: for its users' totals, and for its purchases.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,10 +46,12 @@ class IncrementalFeatures:
         number = self.features.properties.get("n_loads", 0) + 1
         users = materialize(self._running_totals(events).withColumn("load_number", F.lit(number)))
         if not self.purchases.has(load):
-            recent = _in_reach(purchases(events), users, "inner")
+            recent = _in_reach(purchases(events), users, "inner", size="n_arrived")
             self.purchases.append(recent.drop("as_of_ts"), load)
 
-        stored = key_filter(users, ["user_id"])(self.purchases.read())
+        users, stored = users.drop("n_arrived"), self.purchases.read()
+        if self.features.exists:
+            stored = key_filter(users, ["user_id"])(stored)
         windows = summarize_users(_in_reach(stored, users, "inner"))
         changed = attach_aggregates(users, windows.select(*ANCHOR_KEY, *window_columns(*_MEASURES)))
         self.features.upsert(changed, load, n_loads=number)
@@ -54,14 +63,17 @@ class IncrementalFeatures:
         return self.features.read().withColumn("action", action).drop("load_number")
 
     def _running_totals(self, events: DataFrame) -> DataFrame:
-        """The anchor, event count and last order of the events' users, stored figures included."""
+        """The anchor, event count and last order of the events' users, stored figures included.
+
+        ``n_arrived`` counts only the given events.
+        """
         arrived = events.groupBy("user_id").agg(
             F.max("event_ts").alias("as_of_ts"),
             F.max(F.when(is_purchase(), F.col("event_ts"))).alias("last_order_ts"),
             F.count("*").alias("n_events_total"),
         )
         if not self.features.exists:
-            return arrived.withColumn("action", F.lit("inserted"))
+            return arrived.selectExpr("*", "'inserted' AS action", "n_events_total AS n_arrived")
         arrived = materialize(arrived)
         return (
             arrived.alias("new")
@@ -72,6 +84,7 @@ class IncrementalFeatures:
                 "greatest(new.last_order_ts, old.last_order_ts) AS last_order_ts",
                 "new.n_events_total + coalesce(old.n_events_total, 0) AS n_events_total",
                 "IF(old.as_of_ts IS NULL, 'inserted', 'updated') AS action",
+                "new.n_events_total AS n_arrived",
             )
         )
 
@@ -82,8 +95,13 @@ class IncrementalFeatures:
         return _in_reach(orders, self.features.read(), "left").drop("as_of_ts")
 
 
-def _in_reach(orders: DataFrame, users: DataFrame, how: str) -> DataFrame:
-    """Purchases with their user's anchor, less those that precede its longest window."""
-    anchored = join_by_key(orders, users.select(*ANCHOR_KEY), ["user_id"], how)
+def _in_reach(orders: DataFrame, users: DataFrame, how: str, size: str | None = None) -> DataFrame:
+    """Purchases with their user's anchor, less those that precede its longest window.
+
+    Every purchase has the flag 1, so it is put back after the join instead of being shuffled.
+    """
+    anchors = users.select(*ANCHOR_KEY, *([size] if size else []))
+    anchored = join_by_key(orders.drop("is_purchase"), anchors, ["user_id"], how, size=size)
     too_old = F.col("event_ts") < add_days("as_of_ts", -max(WINDOWS))
-    return anchored.where(~too_old.eqNullSafe(True))
+    in_reach = anchored.where(~too_old.eqNullSafe(True))
+    return in_reach.withColumn("is_purchase", F.lit(1).cast("long")).select(*_ANCHORED_COLUMNS)

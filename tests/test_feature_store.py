@@ -178,3 +178,14 @@ def test_loads_in_any_order_with_stops_and_repeats_equal_a_rebuild(
     features = stored.read().drop("action")
     assert_same_table(features, labelled_users(events, n=1).select(*features.columns))
     assert stored.purchases.read().count() < events.where("is_purchase = 1").count() * 0.8
+
+
+def test_a_refresh_takes_empty_loads_copies_and_rows_with_nulls(spark, tmp_path):
+    copies = [(1, day(-1), 1, 5.0)] * 2
+    nulls = [(1, day(-2), 1, None), (1, day(-3), None, 9.0), (1, None, 1, 9.0), (2, None, 1, 9.0)]
+    stored = IncrementalFeatures(spark, tmp_path)
+    for number, rows in enumerate([[], copies + nulls, [], [(1, NOON, 2, 9.0), *copies]]):
+        stored.load(table(spark, EVENTS, rows), Load("feed", number))
+    columns = "user_id", "as_of_ts", "n_events_total", "num_orders_7d", "sum_amount_7d", "action"
+    assert rows_of(stored.read(), *columns) == [(1, NOON, 7, 5, 20, "updated")]
+    assert "n_arrived" not in stored.read().columns

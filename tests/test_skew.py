@@ -53,6 +53,18 @@ def test_no_task_gets_a_heavy_users_events(events):
     assert largest_task(join_by_key(events, last_event_anchor(events), ["user_id"])) < N_EVENTS / 8
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_known_sizes_spread_heavy_keys_and_keep_null_keys_and_copies(spark):
+    rows = spark.range(N_EVENTS, numPartitions=8).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 500 END AS key", "id DIV 6 AS value"
+    )
+    sizes = rows.groupBy("key").count().where("key IS NULL OR key <> 7")
+    joined = join_by_key(rows, sizes, ["key"], "left", size="count")
+    assert rows_of(joined) == rows_of(rows.join(sizes, "key", "left"))
+    assert largest_task(joined) < N_EVENTS / 3
+    assert has_heavy_key(sizes.where("key > 0"), ["key"], size="count") is None
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     ("query", "sql"),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.operators.joins import attach_to_groups, has_heavy_key
+from lapsewise.operators.labels import labelled_users
 from lapsewise.plans.events import read_events
 from lapsewise.plans.feature_store import merge_export_into_snapshots
 from lapsewise.plans.incremental import IncrementalFeatures
@@ -12,6 +13,7 @@ from lapsewise.queries import events, feature_store, features, labels, scores
 from lapsewise.sources.parquet import write_table
 from lapsewise.sources.versioned import Load
 from lapsewise.streaming.labels import ChurnLabels
+from tests.comparison import assert_same_table
 from tests.metering import metered
 from tests.skewed_tables import CLOCKLESS, GUEST, N_EVENTS, largest_task, plan_of
 from tests.tables import EVENTS, NOON, SNAPSHOTS, day, rows_of, table, write_rows
@@ -134,6 +136,17 @@ def test_a_small_refresh_shuffles_little_and_old_purchases_are_not_stored(spark,
     assert rows_of(changed, "user_id", "n_events_total", "num_orders_7d") == [(-5, 1, 0), (5, 3, 1)]
 
 
+def test_a_refresh_scans_its_events_twice_also_with_a_heavy_user(spark, skewed_dir, tmp_path):
+    log = read_events(spark, f"{skewed_dir}/activity_log.parquet")
+    stored = IncrementalFeatures(spark, tmp_path / "features")
+    for half in (0, 1):
+        with metered(spark, tmp_path / f"log{half}") as work:
+            stored.load(log.where(f"pmod(hash(event_ts), 2) = {half}"), Load("feed", half))
+        assert work.scans_of("activity_log.parquet") == 2
+    found = stored.read().drop("action")
+    assert_same_table(found, labelled_users(log, n=1).select(*found.columns))
+
+
 def test_a_few_events_do_not_shuffle_the_stored_labels(spark, tmp_path):
     def arrivals(anchors, events):
         return table(spark, EVENTS, events).unionByName(anchors, allowMissingColumns=True)
