@@ -20,7 +20,12 @@ from lapsewise.operators.census import LogCensus
 from lapsewise.operators.events import drop_invalid_timestamps, purchases, stored_purchases
 from lapsewise.operators.joins import join_by_key
 from lapsewise.operators.quantiles import distributions, quantile
-from lapsewise.operators.timeline import history_summary, stored_history, trailing_aggregates
+from lapsewise.operators.timeline import (
+    history_summary,
+    sample_of,
+    stored_history,
+    trailing_aggregates,
+)
 from lapsewise.operators.windows import summarize_users, window_columns
 from lapsewise.session import in_parallel
 from lapsewise.sources.scratch import materialize
@@ -98,7 +103,7 @@ def user_features_at(events: DataFrame, anchors: DataFrame) -> DataFrame:
     history, trailing = in_parallel(
         events.sparkSession,
         lambda: history_summary(events, anchors),
-        lambda: trailing_aggregates(orders, anchors),
+        lambda: trailing_aggregates(orders, anchors, sample=sample_of(events)),
     )
     summary = materialize(history.join(trailing, ANCHOR_KEY).select(*_SUMMARY_COLUMNS))
     latest = summary.groupBy("user_id").agg(F.max("as_of_ts").alias("as_of_ts"))

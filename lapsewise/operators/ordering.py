@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from lapsewise.functions.numbers import constant
 from lapsewise.operators.columns import with_computed_once
+from lapsewise.operators.joins import PROBE_FRACTION
 from lapsewise.session import SHARES_PER_PARTITION, even_share_count
 
 BLOCK = "_block"
@@ -75,8 +76,18 @@ class Blocks:
     n_sorts: int
 
     @classmethod
-    def choose(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Blocks":
-        n_rows = rows.count()
+    def choose(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        sample: DataFrame | None = None,
+    ) -> "Blocks":
+        """Count and sample the rows, in two scans.
+
+        A random ``sample`` of ``PROBE_FRACTION`` of them spares both, unless it is too small.
+        """
+        n_rows = rows.count() if sample is None else round(sample.count() / PROBE_FRACTION)
         n_sorts = math.ceil(n_rows / ROWS_PER_SORT)
         n_shares = max(even_share_count(rows.sparkSession), SHARES_PER_PARTITION * n_sorts)
         wanted = min(n_shares, MAX_BLOCKS, n_rows // MIN_BLOCK_ROWS)
@@ -84,7 +95,10 @@ class Blocks:
         if wanted < 2:
             return cls(place, F.lit(None), 0, F.lit(False), False, n_sorts)
 
-        draws = rows.select(*by, *order).sample(wanted * DRAWS_PER_BLOCK / n_rows, seed=0)
+        fraction = wanted * DRAWS_PER_BLOCK / n_rows
+        if sample is not None and fraction <= PROBE_FRACTION:
+            rows, fraction = sample, fraction / PROBE_FRACTION
+        draws = rows.select(*by, *order).sample(fraction, seed=0)
         spaced = draws.agg(F.sort_array(F.collect_list(place)).alias("draws")).selectExpr(
             f"filter(draws, (draw, index) -> (index + 1) % {DRAWS_PER_BLOCK} = 0) AS cuts"
         )
@@ -148,6 +162,7 @@ def running_aggregates(
     before: Sequence[Measure] = (),
     after: Sequence[Measure] = (),
     probes: Column | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """One row per distinct place (``by`` and ``order``), with aggregates of its group around it.
 
@@ -158,8 +173,9 @@ def running_aggregates(
 
     The rows are shuffled once; twice if a place has so many copies that they must be merged first.
     They are scanned several times, so materialise them beforehand if they are costly to compute.
+    A ``sample``, as ``Blocks.choose`` takes it, spares two of these scans.
     """
-    blocks = Blocks.choose(rows, by, order)
+    blocks = Blocks.choose(rows, by, order, sample)
     measures = {measure.name: measure for measure in (*own, *before, *after)}
     values = [measure.value.alias(name) for name, measure in measures.items()]
     collapsed = [measure.collapse.alias(name) for name, measure in measures.items()]

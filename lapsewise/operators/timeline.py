@@ -18,7 +18,7 @@ from lapsewise.functions.numbers import floor_div
 from lapsewise.functions.times import DAY, instant
 from lapsewise.operators.anchors import ANCHOR_KEY
 from lapsewise.operators.events import drop_invalid_timestamps, is_purchase, latest_time, purchases
-from lapsewise.operators.joins import has_heavy_key, salted_join
+from lapsewise.operators.joins import PROBE_FRACTION, has_heavy_key, salted_join
 from lapsewise.operators.ordering import Measure, greatest, least, running_aggregates, tally, total
 from lapsewise.operators.windows import WINDOWS
 from lapsewise.session import in_parallel
@@ -28,6 +28,8 @@ from lapsewise.sources.scratch import key_filter, materialize
 # the amounts' sum and their squared deviations from the mean, the dates covered, the latest time.
 _PART_FIELDS = ("orders", "valued", "amount", "squares", "dates", "latest")
 
+_SAMPLED = "_sampled"
+
 
 def around_anchors(
     facts: DataFrame,
@@ -37,17 +39,29 @@ def around_anchors(
     after: Sequence[Measure] = (),
     key: str = "user_id",
     time: str = "event_ts",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """As-of aggregation: one row per distinct anchor that has a time, known key or not.
 
     ``<name>_before`` covers the key's facts at or before ``as_of_ts`` and ``<name>_after`` those
     strictly after it. Anchor rows reach the measures with nulls in all fact columns.
+    A ``sample`` of the facts, as ``sample_of`` gives it, spares two scans of them.
     """
-    facts = drop_invalid_timestamps(facts, time).withColumn("as_of_ts", F.col(time))
-    anchors = drop_invalid_timestamps(anchors.select(key, "as_of_ts"), "as_of_ts")
-    timeline = _tagged_union(anchors, facts, "is_anchor")
-    order, probes = ["as_of_ts", "is_anchor"], F.col("is_anchor")
-    places = running_aggregates(timeline, [key], order, before=before, after=after, probes=probes)
+
+    def timeline(facts: DataFrame, anchors: DataFrame) -> DataFrame:
+        facts = drop_invalid_timestamps(facts, time).withColumn("as_of_ts", F.col(time))
+        anchors = drop_invalid_timestamps(anchors.select(key, "as_of_ts"), "as_of_ts")
+        return _tagged_union(anchors, facts, "is_anchor")
+
+    places = running_aggregates(
+        timeline(facts, anchors),
+        by=[key],
+        order=["as_of_ts", "is_anchor"],
+        before=before,
+        after=after,
+        probes=F.col("is_anchor"),
+        sample=None if sample is None else timeline(sample, _some_of(anchors)),
+    )
     return places.select(
         key,
         "as_of_ts",
@@ -60,7 +74,7 @@ def stored_history(events: DataFrame, anchors: DataFrame, with_amounts: bool = T
     """The part of a log that the anchors look back on, written down in one scan.
 
     Events after the last anchor are left out, and so are users without an anchor if the others are
-    few enough to list. Only purchases keep their amount.
+    few enough to list. Only purchases keep their amount. The same scan sets ``sample_of`` aside.
     """
     of_anchored_users, last_anchor = in_parallel(
         events.sparkSession,
@@ -69,7 +83,16 @@ def stored_history(events: DataFrame, anchors: DataFrame, with_amounts: bool = T
     )
     history = of_anchored_users(events.where(F.col("event_ts") <= instant(last_anchor)))
     amount = F.when(is_purchase() & F.lit(with_amounts), F.col("order_value"))
-    return materialize(history.withColumn("order_value", amount))
+    history = history.withColumns({"order_value": amount, _SAMPLED: F.rand(0) < PROBE_FRACTION})
+    return materialize(history, split_by=_SAMPLED)
+
+
+def sample_of(events: DataFrame) -> DataFrame | None:
+    """The random 1% of a ``stored_history`` that lies in files of its own; None for other events.
+
+    It only decides how the events are shared out among tasks, and never affects a result.
+    """
+    return events.where(F.col(_SAMPLED)) if _SAMPLED in events.columns else None
 
 
 def history_summary(events: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -77,29 +100,34 @@ def history_summary(events: DataFrame, anchors: DataFrame) -> DataFrame:
     time = F.col("event_ts")
     ordered = F.when(is_purchase(), time)
     measures = [tally("n", time.isNotNull()), least("first", ordered), greatest("last", ordered)]
-    return around_anchors(events, anchors, before=measures).toDF(
+    return around_anchors(events, anchors, before=measures, sample=sample_of(events)).toDF(
         *ANCHOR_KEY, "n_events_total", "first_order_ts", "last_order_ts"
     )
 
 
 def trailing_aggregates(
-    events: DataFrame, anchors: DataFrame, windows: Sequence[int] = WINDOWS, inclusive: bool = False
+    events: DataFrame,
+    anchors: DataFrame,
+    windows: Sequence[int] = WINDOWS,
+    inclusive: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Per distinct anchor, the window columns of ``windows.summarize_users``.
 
     A window is the sum of three parts: the rest of the UTC day in which it opens, the whole days
     that follow, and the start of the day in which it closes. Parts are only ever added, never
     subtracted, so a huge amount outside a window cannot blur the figures inside it.
+    A ``sample`` of the events, as ``sample_of`` gives it, spares two scans of them.
     """
     # Times are whole microseconds, so (t - W, t] is the strict window that ends at t + 1.
     shift = int(inclusive)
     timed = drop_invalid_timestamps(anchors, "as_of_ts")
     ends = timed.selectExpr("user_id", f"unix_micros(as_of_ts) + {shift} AS at")
-    orders = purchases(events).selectExpr("user_id", "unix_micros(event_ts) AS at", "order_value")
-    ends, orders = _with_day(ends), _with_day(orders)
+    ends, orders = _with_day(ends), _dated_orders(events)
+    some_orders = None if sample is None else _dated_orders(sample)
     partial, whole, is_heavy = in_parallel(
         events.sparkSession,
-        lambda: _with_day(_partial_days(orders, ends, windows)),
+        lambda: _with_day(_partial_days(orders, ends, windows, some_orders)),
         lambda: _whole_days(orders, ends, windows),
         lambda: has_heavy_key(ends, ["user_id", "day"]),
     )
@@ -122,6 +150,16 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", floor_div(F.col("at"), DAY))
 
 
+def _dated_orders(events: DataFrame) -> DataFrame:
+    orders = purchases(events).selectExpr("user_id", "unix_micros(event_ts) AS at", "order_value")
+    return _with_day(orders)
+
+
+def _some_of(anchors: DataFrame) -> DataFrame:
+    """As large a share of the anchors as ``sample_of`` has of the events."""
+    return anchors.sample(PROBE_FRACTION, seed=0)
+
+
 def _purchase_measures() -> list[Measure]:
     def merge_squares(frame: WindowSpec) -> Column:
         # Each row adds its own squares and those due to its distance from the mean so far.
@@ -140,8 +178,8 @@ def _purchase_measures() -> list[Measure]:
     ]
 
 
-def _partial_days(orders: DataFrame, ends: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Per window end: its own day up to it (``edge_0``) and each opening day (``edge_<days>``).
+def _orders_and_edges(orders: DataFrame, ends: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """The orders, and the edges at which windows open and close, each at a ``step`` of its day.
 
     Every day is laid out twice, along the clock and against it, so that both kinds of part are
     simply what comes before an edge. Edges sort ahead of the orders that share their ``step``.
@@ -155,13 +193,21 @@ def _partial_days(orders: DataFrame, ends: DataFrame, windows: Sequence[int]) ->
         "reach > 0 AS backward",
         f"IF(reach > 0, 1 - (at - reach * {DAY}), at) AS step",
     )
+    return _tagged_union(orders, edges, "is_order")
+
+
+def _partial_days(
+    orders: DataFrame, ends: DataFrame, windows: Sequence[int], sample: DataFrame | None
+) -> DataFrame:
+    """Per window end: its own day up to it (``edge_0``) and each opening day (``edge_<days>``)."""
     measures = _purchase_measures()
     places = running_aggregates(
-        _tagged_union(orders, edges, "is_order"),
+        _orders_and_edges(orders, ends, windows),
         by=["user_id", "day", "backward"],
         order=["step", "is_order", "reach"],
         before=measures,
         probes=~F.col("is_order"),
+        sample=None if sample is None else _orders_and_edges(sample, _some_of(ends), windows),
     )
     parts = places.where("reach = 0 OR orders_before > 0").selectExpr(
         "user_id",

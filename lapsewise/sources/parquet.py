@@ -47,18 +47,20 @@ def from_nanoseconds(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.withColumns(times) if times else table
 
 
-def write_table(table: DataFrame, path: str, **options: str) -> DataFrame:
+def write_table(
+    table: DataFrame, path: str, partition_by: str | None = None, **options: str
+) -> DataFrame:
     """Overwrite a Parquet table, with times as UTC microseconds, and return what was written.
 
     Refuses a path that ``table`` reads from, which Spark would clear before reading it, and one
-    that holds other files than those of an earlier write.
+    that holds other files than those of an earlier unpartitioned write.
     """
     spark, path = table.sparkSession, str(path)
     if files.exists(spark, path) and _reads_from(table, path):
         raise InputError(f"cannot overwrite {path} with rows that are read from it")
     files.require_replaceable(spark, path)
     with microsecond_times(spark):
-        table.write.options(**options).mode("overwrite").parquet(path)
+        table.write.options(**options).mode("overwrite").parquet(path, partitionBy=partition_by)
     return spark.read.schema(table.schema).parquet(path)
 
 

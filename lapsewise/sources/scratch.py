@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.session import session_setting
 from lapsewise.sources import files
 from lapsewise.sources.parquet import write_table
 from lapsewise.sources.skipping import (
@@ -74,12 +75,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute a table once and cut its lineage by writing it to the shared folder.
 
     Unlike a checkpoint, Parquet lets later passes read single columns and tells Spark its size.
+    The files are partitioned by the boolean column ``split_by``, so that a filter on it skips some.
     """
-    return write_table(table, scratch_path(table.sparkSession, "table"))
+    path = scratch_path(table.sparkSession, "table")
+    if split_by is None:
+        return write_table(table, path)
+    # A task that may open more files than there are partitions does not sort its rows.
+    with session_setting(table.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+        return write_table(table, path, partition_by=split_by)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

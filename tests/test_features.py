@@ -85,6 +85,20 @@ def test_exactly_thirty_days_is_retained_and_a_microsecond_more_is_churn(spark):
     assert [row[-1] for row in rows_of(churn_labels(events, anchors))] == [1, 0, 1]
 
 
+def test_features_at_anchors_take_copies_nulls_odd_flags_and_empty_tables(spark):
+    copies = [(1, day(-2), 1, 5.0)] * 2
+    others = [(1, day(-3), flag, 9.0) for flag in (None, -1, 0, 2)]
+    events = table(spark, EVENTS, [*copies, *others, (1, day(-1), 1, None), (1, None, 1, 9.0)])
+    anchors = table(spark, ANCHORS, [(1, NOON), (1, NOON), (1, None), (2, NOON)])
+    columns = "user_id", "n_events_total", "first_order_ts", "num_orders_7d", "sum_amount_7d"
+    unknown = (0, None, 0, 0)
+    found = user_features_at(events, anchors)
+    assert rows_of(found, *columns) == [(1, 7, day(-2), 3, 10), (2, *unknown)]
+    without_events = user_features_at(events.limit(0), anchors)
+    assert rows_of(without_events, *columns) == [(1, *unknown), (2, *unknown)]
+    assert user_features_at(events, anchors.limit(0)).isEmpty()
+
+
 def test_later_events_change_no_feature_at_fixed_anchors(spark):
     events = table(spark, EVENTS, WORKED_LOG)
     anchors = table(spark, ANCHORS, [(user, NOON) for user in range(1, 6)])

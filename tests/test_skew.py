@@ -78,6 +78,9 @@ def test_known_sizes_spread_heavy_keys_and_keep_null_keys_and_copies(spark):
         pytest.param(
             features.trailing_windows_strict, features_sql.TRAILING_WINDOWS_STRICT, id="windows"
         ),
+        pytest.param(
+            features.user_features_at_anchors, features_sql.USER_FEATURES_AT_ANCHORS, id="anchors"
+        ),
         pytest.param(
             labels.churn_labels_at_anchors, labels_sql.CHURN_LABELS_AT_ANCHORS, id="labels"
         ),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators.joins import attach_to_groups, has_heavy_key
 from lapsewise.operators.labels import labelled_users
+from lapsewise.operators.timeline import history_summary, stored_history
 from lapsewise.plans.events import read_events
 from lapsewise.plans.feature_store import merge_export_into_snapshots
 from lapsewise.plans.incremental import IncrementalFeatures
@@ -16,7 +17,7 @@ from lapsewise.streaming.labels import ChurnLabels
 from tests.comparison import assert_same_table
 from tests.metering import metered
 from tests.skewed_tables import CLOCKLESS, GUEST, N_EVENTS, largest_task, plan_of
-from tests.tables import EVENTS, NOON, SNAPSHOTS, day, rows_of, table, write_rows
+from tests.tables import ANCHORS, EVENTS, NOON, SNAPSHOTS, day, rows_of, table, write_rows
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
@@ -52,6 +53,23 @@ def test_the_log_is_scanned_only_a_few_times(spark, skewed_dir, tmp_path, query,
     assert 0 < work.scans_of("activity_log.parquet") <= most_scans
 
 
+def test_a_stored_history_is_shared_out_evenly_without_being_scanned_for_that(spark, tmp_path):
+    n_events = 200_000
+    spark.range(n_events, numPartitions=8).selectExpr(
+        f"IF(id % 3 = 0, {GUEST}, id % 1999) AS user_id",
+        "timestamp_seconds(id) AS event_ts",
+        "bigint(id % 7 = 0) AS is_purchase",
+        "1D AS order_value",
+    ).write.parquet(str(tmp_path / "events"))
+    anchors = table(spark, ANCHORS, [(user, NOON) for user in range(1999)])
+    history = stored_history(read_events(spark, str(tmp_path / "events")), anchors)
+    with metered(spark, tmp_path / "log") as work:
+        counts = history_summary(history, anchors).toArrow()["n_events_total"]
+    assert sum(counts.to_pylist()) == n_events
+    assert 0 < work.rows_read_from("/table-") < 2.1 * n_events
+    assert work.most_rows_shuffled_to_a_task < n_events / 3
+
+
 def test_newton_steps_do_not_reread_the_score_log(spark, odd_dir, tmp_path):
     with metered(spark, tmp_path / "log") as work:
         scores.recalibration_report(spark, odd_dir).toArrow()
