@@ -369,9 +369,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(rows["text"]):
             words = _letter_words(texts)
             counts = np.bincount(words.index)
-            yield pa.record_batch(
+            counted = pa.record_batch(
                 {"lang": pa.repeat(language, len(counts)), "word": words.distinct, "count": counts}
             )
+            yield counted.take(_by_length_and_spelling(words.distinct))
+
+
+def _by_length_and_spelling(words: pa.StringArray) -> pa.Array:
+    """The places of the words in an order that makes their rows compress well in a shuffle.
+
+    Spark's partial sums and shuffle files keep the order in which words first come. In this one, a
+    row mostly repeats the one before it up to the end of its word. No result depends on it.
+    """
+    keys = pa.record_batch({"length": pc.binary_length(words), "word": words})
+    return pc.sort_indices(keys, [("length", "ascending"), ("word", "ascending")])
 
 
 def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.llm import language_id
-from lapsewise.llm.batches import summed_counts
+from lapsewise.llm.batches import hash_strings, summed_counts
 from lapsewise.llm.language_id import UNSEEN_LOG_FREQUENCY, identify_languages, learn_languages
 from tests.llm.corpus import (
     SYLLABLES,
@@ -17,6 +18,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tests.metering import metered
 from tests.tables import rows_of
 
 LABELLED = "text string, lang string"
@@ -127,6 +129,29 @@ def test_a_task_loses_no_count_however_little_memory_it_has(max_bytes):
     assert (len(sums) == len(expected)) == (max_bytes > 1)
 
 
+def test_word_counts_are_shuffled_in_fewer_bytes_than_by_a_plain_count(spark, tmp_path):
+    docs = docs_of(spark, [(prose(seed, 400, "aa"), "aa") for seed in range(200)], LABELLED)
+    docs = docs.coalesce(2)
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+    with metered(spark, tmp_path / "plain") as plain:
+        docs.withColumn("word", F.explode(words)).groupBy("lang", "word").count().toArrow()
+    with metered(spark, tmp_path / "learning") as learning:
+        learn_languages(docs)
+    assert learning.bytes_of_first_shuffle < 0.9 * plain.bytes_of_first_shuffle
+
+
+def test_words_keep_their_counts_beside_copies_and_texts_without_words(spark):
+    # Made up for the test: words whose order by length, by spelling and in the text all differ.
+    copies = [("ccc b b éé ccc ccc", "aa")] * 2
+    rows = [*copies, (None, "aa"), ("", "bb"), ("1 2", "bb"), ("b", None)]
+    profiles = learn_languages(docs_of(spark, rows, LABELLED))
+    assert profiles.languages == ["aa"]
+    units = hash_strings(pa.array(["éé", "b", "ccc"])).view("int64").tolist()
+    gains = {entry["unit"]: entry["gain"] for entry in profiles.entries[0].to_pylist()}
+    expected = [math.log10(count / 12) - UNSEEN_LOG_FREQUENCY for count in (2, 4, 6)]
+    assert gains == pytest.approx(dict(zip(units, expected)))
+
+
 def test_empty_tables(spark, profiles):
     nothing_learned = learn_languages(docs_of(spark, [], LABELLED))
     predicted = identify_languages(docs_of(spark, [(1, "words")]), nothing_learned)

@@ -20,6 +20,11 @@ class Work:
     def shuffled_rows(self) -> int:
         return self._total("internal.metrics.shuffle.write.recordsWritten")
 
+    @property
+    def bytes_of_first_shuffle(self) -> int:
+        name = "internal.metrics.shuffle.write.bytesWritten"
+        return next(int(one["Value"]) for one in self._stage_metrics() if one["Name"] == name)
+
     @property
     def written_rows(self) -> int:
         """Rows written to files of any kind, intermediate tables included."""
